@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 
 from fairfold.errors import TooLargeError
 from fairfold.functions.columns import quoted
-from fairfold.sources.scratch import materialize
+from fairfold.sources.scratch import materialize, stored_bytes
 
 MAX_COLLECTED_ROWS = 100_000
-MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_BYTES = 8 * 2**20
 SALTS = 64
 
 
@@ -45,11 +45,10 @@ class Lookup:
     Otherwise each of its rows is copied to ``SALTS`` salts, over which the rows of a hot key spread.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+    def __init__(self, table: DataFrame, on: Sequence[str]):
         self.on = list(on)
         self.table = materialize(table)
-        size = self.table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-        self.is_broadcast = size <= max_broadcast_bytes
+        self.is_broadcast = stored_bytes(self.table) <= MAX_BROADCAST_BYTES
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the table's other columns to ``rows``. A null key matches a null key."""

@@ -37,6 +37,8 @@ MAX_SAMPLED_VALUES = 2**24
 PIVOT_STEPS = 5
 # Allowance, relative to the squared spread of the rows, for rounding in the matrix products.
 ROUNDING = 1e-10
+# Distances keep this many significant bits, so that those that differ only by rounding are ties.
+DISTANCE_BITS = 32
 
 NEIGHBOURS_FIELD = "neighbours array<struct<distance double, row_id bigint, label int>>"
 
@@ -189,9 +191,8 @@ def _search(points: np.ndarray, residents: pa.Table, k: int, radius: np.ndarray)
             shortlists.append((query, found, np.sqrt(np.square(points[query] - others[found]).sum(axis=1))))
         query, found, distance = map(np.concatenate, zip(*shortlists))
 
-    # Distances that differ only by rounding are made equal, so that the smaller id wins their tie.
     mantissa, exponent = np.frexp(distance)
-    distance = np.ldexp(np.rint(mantissa * 2**40), exponent - 40)
+    distance = np.ldexp(np.rint(mantissa * 2**DISTANCE_BITS), exponent - DISTANCE_BITS)
     row_ids = residents["row_id"].to_numpy()[found]
     order = np.lexsort((row_ids, distance, query))
     place = np.arange(len(query)) - np.searchsorted(query, query)

@@ -13,9 +13,11 @@ from pyspark.sql.types import ArrayType
 
 from fairfold.functions.columns import named, quoted
 from fairfold.session import shuffle_width
-from fairfold.sources.scratch import materialize
+from fairfold.sources.scratch import materialize, stored_bytes
 
 DEFAULT_SEED = 42
+# A table that is no larger than this on disk is sorted faster than it is cut.
+ONE_SLICE_BYTES = 2 * 2**20
 SLICES_PER_TASK = 4
 MAX_SLICES = 32_768
 KEYS_SAMPLED_PER_SLICE = 16
@@ -28,7 +30,15 @@ def running_totals(
 
     ``order`` lists ascending SQL formulas that together tell the rows of a group apart.
     """
-    return _scan(_range_slices(materialize(rows), [*map(quoted, by), *order]), order, sums, by)
+    stored = materialize(rows)
+    if stored_bytes(stored) > ONE_SLICE_BYTES:
+        return _scan(_range_slices(stored, [*map(quoted, by), *order]), order, sums, by)
+    group = f"{_partition_by(by)} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING"
+    return stored.selectExpr(
+        "*",
+        *(f"sum({formula}) OVER ({group} AND CURRENT ROW) AS {name}_so_far" for name, formula in sums.items()),
+        *(f"sum({formula}) OVER ({group} AND UNBOUNDED FOLLOWING) AS {name}_total" for name, formula in sums.items()),
+    )
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -68,6 +78,10 @@ def locate(rows: DataFrame, value: str, cuts: str, max_cuts: int, output: str) -
     return located
 
 
+def _partition_by(names: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(map(quoted, names))}" if names else ""
+
+
 def _slice_count(rows: DataFrame) -> int:
     return min(SLICES_PER_TASK * shuffle_width(rows.sparkSession), MAX_SLICES)
 
@@ -100,7 +114,7 @@ def _scan(sliced: DataFrame, order: Sequence[str], sums: Mapping[str, str], by:
     weighted = sliced.selectExpr("*", *(f"{formula} AS _{name}" for name, formula in sums.items()))
 
     # These two windows see one row per slice, so at most MAX_SLICES rows of any group.
-    whole = f"PARTITION BY {', '.join(groups)}" if groups else ""
+    whole = _partition_by(by)
     earlier = f"{whole} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     carries = (
         weighted.groupBy("_slice", *groups)
@@ -114,7 +128,7 @@ def _scan(sliced: DataFrame, order: Sequence[str], sums: Mapping[str, str], by:
         )
     )
 
-    within = f"""PARTITION BY {', '.join(['_slice', *groups])}
+    within = f"""{_partition_by(['_slice', *by])}
         ORDER BY _is_carry NULLS LAST, {', '.join(order)} ROWS UNBOUNDED PRECEDING"""
     scanned = weighted.unionByName(carries, allowMissingColumns=True).selectExpr(
         *(quoted(name) for name in sliced.columns if name != "_slice"),

@@ -14,6 +14,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of one small file."""
     filesystem, location = _locate(spark, path)

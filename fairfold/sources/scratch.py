@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from fairfold.sources import filesystem
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _folders: dict[tuple[str, str], str] = {}
-_stored: WeakSet[DataFrame] = WeakSet()
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +41,7 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return them from there."""
     rows.write.parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    _stored.add(stored)
+    _paths[stored] = path
     return stored
 
 
@@ -50,6 +50,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     A written table outlives any executor, and later passes read only the columns that they need.
     """
-    if rows in _stored:
+    if rows in _paths:
         return rows
     return store(rows, f"{_scratch_folder(rows.sparkSession)}/{uuid.uuid4().hex}")
+
+
+def stored_bytes(stored: DataFrame) -> int:
+    """The size on disk of a table that :func:`store` or :func:`materialize` returned. This runs no job."""
+    return filesystem.total_bytes(stored.sparkSession, _paths[stored])
