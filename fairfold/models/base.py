@@ -1,6 +1,6 @@
 """What every family of classifiers is given, and what it gives back."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol, Self
 
@@ -18,11 +18,13 @@ class TrainingSet:
     """The encoded training rows of one or more fits.
 
     ``rows`` is a stored table of ``fit_no``, ``row_id``, ``label`` (a class number from 0), ``numeric_values``
-    and ``indicators``. ``widths`` and ``class_rows`` give each fit's number of inputs and rows per class.
+    and ``indicators``. The mappings give each fit's number of inputs, its levels per categorical feature, and
+    its rows per class.
     """
 
     rows: DataFrame
     widths: Mapping[int, int]
+    level_counts: Mapping[int, Sequence[int]]
     class_rows: Mapping[int, np.ndarray]
     seed: int
 

@@ -1,0 +1,85 @@
+"""Coarsening encoded rows into cells, so that a node's rows can be summarized by a table of counts."""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from fairfold.functions.columns import per_fit
+from fairfold.models.base import TrainingSet
+from fairfold.operators.batches import Batch, matrix
+from fairfold.operators.encoding import ENCODED
+from fairfold.operators.ordering import random_fraction
+
+SAMPLE_ROWS = 20_000
+# All numeric inputs together get about this many thresholds, and each one a number in this range.
+TOTAL_THRESHOLDS = 2048
+THRESHOLD_RANGE = (32, 255)
+
+
+class Binning:
+    """Numbers the cells of one fit: a run of cells per numeric input, then one cell per indicator.
+
+    A row has one *code* per raw column: the cell that it falls in. Input i reads ``column[i]`` and owns the
+    cells ``first[i]`` to ``last[i]``. A split at cell c sends the codes from c to ``last[i]`` to the right,
+    which are the rows whose input exceeds ``thresholds[c]``. The very last cell holds unseen levels.
+    """
+
+    def __init__(self, edges: Sequence[Sequence[float]], level_counts: Sequence[int]):
+        self.edges, self.level_counts = edges, level_counts
+        sizes = np.array([len(cuts) + 1 for cuts in edges] + [1] * sum(level_counts))
+        self.column = np.repeat(np.arange(len(edges) + len(level_counts)), [1] * len(edges) + list(level_counts))
+        self.last = np.cumsum(sizes) - 1
+        self.first = self.last - sizes + 1
+        self.n_cells = int(sizes.sum()) + 1
+        self.code_type = np.min_scalar_type(self.n_cells)
+        self.row_bytes = (len(edges) + len(level_counts)) * self.code_type.itemsize
+        # The cells of the first column, which hold every training row exactly once.
+        self.leading_cells = int(sizes[self.column == self.column[0]].sum())
+
+    @property
+    def thresholds(self) -> list[float | None]:
+        return [cut for cuts in self.edges for cut in (None, *cuts)] + [0.0] * sum(self.level_counts)
+
+    def codes(self, rows: Batch) -> np.ndarray:
+        numeric, indicators = (matrix(rows[name]) for name in ENCODED)
+        binned = [first + np.searchsorted(cuts, values) for first, cuts, values in zip(self.first, self.edges, numeric.T)]
+        levels = np.where(indicators < 0, 0, indicators - sum(self.level_counts)) + self.n_cells - 1
+        return np.column_stack([*binned, levels]).astype(self.code_type, order="C")
+
+    def pack(self, codes: np.ndarray) -> pa.Array:
+        """Each row's codes as one binary value, which is cheap to shuffle."""
+        packed = pa.Array.from_buffers(pa.binary(self.row_bytes), len(codes), [None, pa.py_buffer(codes)])
+        return packed.cast(pa.binary())
+
+    def unpack(self, packed: pa.ChunkedArray) -> np.ndarray:
+        joined = pa.concat_arrays(packed.cast(pa.binary(self.row_bytes)).chunks)
+        return np.frombuffer(joined.buffers()[1], self.code_type).reshape(len(packed), -1)
+
+
+def learn_binnings(training: TrainingSet) -> dict[int, Binning]:
+    """Per fit, take thresholds from the values, or the quantiles, of a sample of bounded size.
+
+    Thresholds are training values themselves, so a tree depends only on the order of each input's values.
+    """
+
+    def thresholds(values: np.ndarray, limit: int) -> np.ndarray:
+        distinct = np.unique(values)
+        if len(distinct) <= limit:
+            return distinct
+        return np.unique(np.sort(values)[np.arange(1, limit + 1) * len(values) // (limit + 1)])
+
+    def edges_of(rows: pa.Table) -> pa.Table:
+        numeric = matrix(rows["numeric_values"]).T
+        edges = [thresholds(values, np.clip(TOTAL_THRESHOLDS // len(numeric), *THRESHOLD_RANGE)) for values in numeric]
+        return pa.table({"fit_no": rows["fit_no"][:1], "edges": pa.array([edges], pa.list_(pa.list_(pa.float64())))})
+
+    share = per_fit({fit_no: SAMPLE_ROWS / size for fit_no, size in training.sizes.items()}, "double")
+    learned = (
+        training.rows.where(F.expr(random_fraction(training.seed, "thresholds", "row_id")) < share)
+        .select("fit_no", "numeric_values")
+        .groupBy("fit_no")
+        .applyInArrow(edges_of, "fit_no int, edges array<array<double>>")
+    )
+    return {fit_no: Binning(edges, training.level_counts[fit_no]) for fit_no, edges in learned.collect()}

@@ -116,7 +116,7 @@ def fit_candidates(training: DataFrame, problem: Problem, candidates: Candidates
     encoded = encoder.transform(rows).select(
         "fit_no", column(problem.key).cast("bigint").alias("row_id"), class_no.alias("label"), *ENCODED
     )
-    training_set = TrainingSet(materialize(encoded), encoder.widths, class_rows, seed)
+    training_set = TrainingSet(materialize(encoded), encoder.widths, encoder.level_counts, class_rows, seed)
 
     by_family: dict[type, dict[str, Recipe]] = {}
     for name, recipe in candidates.items():

@@ -2,9 +2,9 @@
 
 A fully grown forest has about as many nodes as its data has rows, so it is never brought to one process, as
 it would be by MLlib. Growth follows PLANET (Panda et al., 2009). While a node has more rows than fit one
-partition, the rows stay where they are and only their class counts per bin are shuffled; these nodes are a
-tree's *crown*. The rows under each smaller node are then shuffled to one task, which grows that *branch*.
-Scoring sends rows down the crown in the same way, to meet their branches.
+partition, the rows stay where they are and only their class counts are shuffled; these nodes are a tree's
+*crown*. The rows under each smaller node are then shuffled to one task, which grows that *branch*. Scoring
+sends rows down the crown in the same way, to meet their branches.
 """
 
 import math
@@ -20,17 +20,9 @@ from pyspark.sql import functions as F
 from fairfold.functions.columns import constant, named, quoted
 from fairfold.functions.vectors import argmax
 from fairfold.models.base import TrainingSet
-from fairfold.models.forest_growth import (
-    CROWN,
-    Crowns,
-    Grove,
-    bin_edges,
-    code_matrix,
-    grow_forests,
-    read_nodes,
-    route,
-)
-from fairfold.models.tree_nodes import HANDED_OVER, NODE_BITS, NODE_MASK, Nodes, Rules, descend, merge
+from fairfold.models.binning import Binning, learn_binnings
+from fairfold.models.forest_growth import CROWN, Grove, Wave, grow_forests, read_nodes
+from fairfold.models.tree_nodes import NODE_BITS, NODE_MASK, OPEN, Nodes, Rules, descend, merge
 from fairfold.operators.batches import extended_schema, list_array, with_columns
 from fairfold.operators.encoding import ENCODED
 from fairfold.operators.lookup import local_table
@@ -48,7 +40,7 @@ class Forest:
     """Bootstrapped trees whose class shares are averaged.
 
     Each split tries the square root, or the given share, of the inputs. ``inputs`` restricts the trees to some
-    positions of the encoded row. Thresholds are taken from up to 255 quantiles of each numeric input.
+    positions of the encoded row. Thresholds are taken from quantiles of each numeric input.
     """
 
     n_trees: int = 300
@@ -73,27 +65,24 @@ class Forest:
     @classmethod
     def fit_all(cls, recipes: Mapping[str, "Forest"], training: TrainingSet) -> "ForestModels":
         """A shallow tree is the top of a deeper one, so candidates that differ only in depth share trees."""
-        depths: dict[Forest, dict[str, int]] = {}
+        readings: dict[Forest, dict[str, int]] = {}
         for name, recipe in recipes.items():
-            depths.setdefault(replace(recipe, max_depth=MAX_DEPTH), {})[name] = recipe.max_depth
-        grown = [replace(recipe, max_depth=max(readings.values())) for recipe, readings in depths.items()]
-
-        edges = bin_edges(training)
-        forests = {}
-        for fit_no in training.widths:
-            for forest_no, recipe in enumerate(grown):
-                rules = recipe._rules(training, fit_no, edges[fit_no])
+            readings.setdefault(replace(recipe, max_depth=MAX_DEPTH), {})[name] = recipe.max_depth
+
+        binnings, forests = learn_binnings(training), {}
+        for fit_no, binning in sorted(binnings.items()):
+            for forest_no, (recipe, depths) in enumerate(readings.items()):
+                rules = replace(recipe, max_depth=max(depths.values()))._rules(training, fit_no, binning)
                 forests[Grove(fit_no, forest_no, 0, recipe.n_trees, tuple(rules.class_weights))] = rules
-        groves, waves, branches = grow_forests(training, edges, forests)
-        return ForestModels(list(depths.values()), edges, groves, waves, branches, training.n_classes)
+        return ForestModels(list(readings.values()), binnings, *grow_forests(training, forests))
 
-    def _rules(self, training: TrainingSet, fit_no: int, edges: Sequence[np.ndarray]) -> Rules:
-        usable = np.arange(len(edges)) if self.inputs is None else np.array(self.inputs)
+    def _rules(self, training: TrainingSet, fit_no: int, binning: Binning) -> Rules:
+        usable = np.arange(training.widths[fit_no]) if self.inputs is None else np.array(self.inputs)
         n_tried = math.sqrt(len(usable)) if self.max_features == "sqrt" else self.max_features * len(usable)
         return Rules(
+            binning=binning,
             usable=usable,
             n_tried=max(1, int(n_tried)),
-            n_bins=np.array([len(cuts) + 1 for cuts in edges]),
             class_weights=training.class_weights(fit_no, self.balanced),
             min_leaf=self.min_leaf,
             max_depth=self.max_depth,
@@ -107,31 +96,34 @@ class ForestModels:
     """Fitted forests. ``readings`` has, per grown forest, the depth at which each candidate reads it."""
 
     readings: Sequence[Mapping[str, int]]
-    edges: Mapping[int, Sequence[np.ndarray]]
+    binnings: Mapping[int, Binning]
     groves: Sequence[Grove]
     waves: Sequence[range]
     branches: DataFrame
-    n_classes: int
+
+    @property
+    def n_classes(self) -> int:
+        return len(self.groves[0].class_weights)
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         passed = [quoted(name) for name in encoded.columns if name not in ENCODED]
-        n_votes = self.n_classes * max(map(len, self.readings))
+        sums = [f"sum(get(_votes, {position}))" for position in range(self.n_classes * max(map(len, self.readings)))]
 
         def tally(votes: DataFrame) -> DataFrame:
-            sums = ", ".join(f"sum(get(_votes, {position}))" for position in range(n_votes))
-            return votes.groupBy(*passed, "_forest_no").agg(*named(_votes=f"array({sums})"))
+            return votes.groupBy(*passed, "_forest_no").agg(*named(_votes=f"array({', '.join(sums)})"))
 
         if len(self.waves) == 1:
-            votes = tally(self._votes(encoded, self.waves[0]))
+            votes = self._votes(encoded, self.waves[0])
         else:
             stored = materialize(encoded)
-            votes = tally(reduce(DataFrame.union, (materialize(tally(self._votes(stored, wave))) for wave in self.waves)))
+            votes = reduce(DataFrame.union, (materialize(tally(self._votes(stored, wave))) for wave in self.waves))
 
         names = F.get(constant([list(depths) for depths in self.readings], "array<array<string>>"), "_forest_no")
         own = [f"_votes[_reading * {self.n_classes} + {label}]" for label in range(self.n_classes)]
         shares = [f"coalesce(try_divide({vote}, _all_votes), 1 / {self.n_classes})" for vote in own]
         return (
-            votes.select("*", F.posexplode(names).alias("_reading", "model_name"))
+            tally(votes)
+            .select("*", F.posexplode(names).alias("_reading", "model_name"))
             .withColumn("_all_votes", F.expr(" + ".join(own)))
             .selectExpr(*passed, "model_name", f"array({', '.join(shares)}) AS probabilities")
         )
@@ -145,47 +137,44 @@ class ForestModels:
         forest_no = next(number for number, depths in enumerate(self.readings) if name in depths)
         depth = self.readings[forest_no][name]
         own = [no for no, grove in enumerate(self.groves) if (grove.fit_no, grove.forest_no) == (fit_no, forest_no)]
-        edges = constant([cuts.tolist() for cuts in self.edges[fit_no]], "array<array<double>>")
+        threshold = F.get(constant(self.binnings[fit_no].thresholds, "array<double>"), "cell")
+        splits = F.expr(f"feature >= 0 AND node_no < {1 << depth}")
         return (
             self.branches.where(F.col("grove_no").isin(own))
-            .selectExpr("tree_no", "inline(arrays_zip(node_no, feature, bin, counts))")
-            .where(f"feature != {HANDED_OVER} AND node_no < {2 << depth}")
+            .selectExpr("tree_no", "inline(arrays_zip(node_no, feature, cell, counts))")
+            .where(f"feature != {OPEN} AND node_no < {2 << depth}")
             .select(
                 "tree_no",
                 "node_no",
-                "bin",
+                F.when(splits, F.col("feature")).alias("feature"),
+                F.when(splits, threshold).alias("threshold"),
                 *named(
                     node_depth="length(bin(node_no)) - 1",
-                    feature=f"if(feature >= 0 AND node_no < {1 << depth}, feature, NULL)",
                     class_rows=f"slice(counts, 1, {self.n_classes})",
                     n_rows="aggregate(class_rows, 0L, (total, rows) -> total + rows)",
                     gini="1 - aggregate(class_rows, 0D, (total, rows) -> total + pow(rows, 2)) / pow(n_rows, 2)",
                     label=argmax("class_rows"),
                 ),
             )
-            .withColumn("threshold", F.get(F.get(edges, "feature"), "bin"))
-            .drop("bin")
         )
 
     def importances(self, name: str, fit_no: int = 0) -> DataFrame:
         """Each input's share of the impurity that a tree's splits remove, averaged over the trees that split."""
         # A node adds its impurity to its own split and takes it from its parent's.
+        terms = "stack(2, node_no, feature, n_rows * gini, node_no div 2, NULL, -n_rows * gini)"
         gains = (
             self.nodes(name, fit_no)
-            .selectExpr(
-                "tree_no",
-                "stack(2, node_no, feature, n_rows * gini, node_no div 2, NULL, -n_rows * gini) AS (node, feature, gain)",
-            )
-            .groupBy("tree_no", "node")
+            .selectExpr("tree_no", f"{terms} AS (node_no, feature, gain)")
+            .groupBy("tree_no", "node_no")
             .agg(*named(feature="max(feature)", gain="greatest(sum(gain), 0)"))
             .where("feature IS NOT NULL")
             .groupBy("tree_no", "feature")
             .agg(*named(gain="sum(gain)"))
         )
-        share = F.try_divide("gain", F.sum("gain").over(Window.partitionBy("tree_no")))
-        summed = dict(gains.select("feature", share.alias("share")).dropna().groupBy("feature").sum("share").collect())
+        share = F.try_divide("gain", F.sum("gain").over(Window.partitionBy("tree_no"))).alias("share")
+        summed = dict(gains.select("feature", share).dropna().groupBy("feature").sum("share").collect())
         total = math.fsum(summed.values()) or 1.0
-        shares = [summed.get(feature, 0.0) / total for feature in range(len(self.edges[fit_no]))]
+        shares = [summed.get(feature, 0.0) / total for feature in range(len(self.binnings[fit_no].column))]
         ranked = sorted(enumerate(shares), key=lambda entry: -entry[1])
         records = [(*entry, place) for place, entry in enumerate(ranked, start=1)]
         return local_table(self.branches.sparkSession, records, "feature int, importance double, place int")
@@ -193,10 +182,9 @@ class ForestModels:
     def save(self, run: Run) -> None:
         layout = {
             "readings": [list(depths.items()) for depths in self.readings],
-            "edges": {fit_no: [cuts.tolist() for cuts in edges] for fit_no, edges in self.edges.items()},
+            "binnings": [[fit_no, own.edges, own.level_counts] for fit_no, own in self.binnings.items()],
             "groves": [asdict(grove) for grove in self.groves],
             "waves": [[wave.start, wave.stop] for wave in self.waves],
-            "n_classes": self.n_classes,
         }
         run.write_json("layout.json", layout)
         run.write("branches", self.branches)
@@ -206,35 +194,35 @@ class ForestModels:
         layout = run.read_json("layout.json")
         return cls(
             [dict(depths) for depths in layout["readings"]],
-            {int(fit_no): [np.array(cuts) for cuts in edges] for fit_no, edges in layout["edges"].items()},
+            {fit_no: Binning(edges, level_counts) for fit_no, edges, level_counts in layout["binnings"]},
             [Grove(**grove) for grove in layout["groves"]],
             [range(*wave) for wave in layout["waves"]],
             run.read("branches"),
-            layout["n_classes"],
         )
 
-    def _votes(self, encoded: DataFrame, wave: range) -> DataFrame:
-        """Per row and grove of a wave, the summed leaf shares at each depth at which its forest is read."""
-        groves, readings, n_classes = self.groves, self.readings, self.n_classes
-        in_wave = self.branches.where(f"grove_no >= {wave.start} AND grove_no < {wave.stop}")
-        stored_crowns = in_wave.where(f"branch = {CROWN}").toArrow()
-        crowns: Crowns = dict(zip(stored_crowns["grove_no"].to_pylist(), read_nodes(stored_crowns)))
-
-        def vote(cell: int, rows: pa.Table, branches: pa.Table) -> pa.Table:
-            grove_no, branch = cell >> NODE_BITS, cell & NODE_MASK
-            forest_no = groves[grove_no].forest_no
-            depths = np.array(list(readings[forest_no].values()))
-            codes = code_matrix(rows)
-            votes = np.zeros((len(rows), len(depths) * n_classes), np.int64)
-            for tree in _with_ancestors(read_nodes(branches), crowns.get(grove_no), branch):
-                start = np.searchsorted(tree.key & NODE_MASK, branch)
-                votes += _shares_by_depth(tree, depths, groves[grove_no].class_weights)[descend(tree, codes, start)]
-            forest_nos = np.full(len(rows), forest_no, np.int32)
+    def _votes(self, encoded: DataFrame, numbers: range) -> DataFrame:
+        """Per row and grove of one wave, the summed leaf shares at each depth at which its forest is read."""
+        branches = self.branches.where(f"grove_no >= {numbers.start} AND grove_no < {numbers.stop}")
+        stored_crowns = branches.where(f"branch = {CROWN}").toArrow()
+        crowns = dict(zip(stored_crowns["grove_no"].to_pylist(), read_nodes(stored_crowns)))
+        wave, readings = Wave({no: self.groves[no] for no in numbers}, self.binnings, crowns), self.readings
+
+        def vote(cell: int, rows: pa.Table, present: pa.Table) -> pa.Table:
+            grove_no, branch = divmod(cell, 1 << NODE_BITS)
+            grove = wave.groves[grove_no]
+            binning, depths = wave.binnings[grove.fit_no], np.array(list(readings[grove.forest_no].values()))
+            codes = binning.unpack(rows["_codes"])
+            votes = np.zeros((len(rows), len(depths) * len(grove.class_weights)), np.int64)
+            for tree in _with_ancestors(read_nodes(present), crowns.get(grove_no), branch):
+                leaves = descend(tree, binning, codes, np.searchsorted(tree.key & NODE_MASK, branch))
+                votes += _shares_by_depth(tree, depths, grove.class_weights).take(leaves, axis=0)
+            forest_nos = np.full(len(rows), grove.forest_no, np.int32)
             return with_columns(rows.drop_columns("_codes"), _forest_no=forest_nos, _votes=list_array(votes))
 
+        own_cell = F.expr(f"shiftleft(bigint(grove_no), {NODE_BITS}) + branch")
         return meet(
-            route(encoded, self.edges, {grove_no: groves[grove_no] for grove_no in wave}, crowns),
-            in_wave.where(f"branch != {CROWN}").selectExpr("*", f"shiftleft(bigint(grove_no), {NODE_BITS}) + branch AS _cell"),
+            wave.route(encoded),
+            branches.where(f"branch != {CROWN}").withColumn("_cell", own_cell),
             vote,
             extended_schema(encoded, "_forest_no int, _votes array<bigint>", ENCODED),
         )
@@ -244,7 +232,7 @@ def _with_ancestors(branches: Iterator[Nodes], crown: Nodes | None, branch: int)
     """Complete a branch by its path through the crown. A leaf of the crown has only that path."""
     if crown is None:
         return branches
-    path = np.searchsorted(crown.key & NODE_MASK, branch >> np.arange(branch.bit_length()))
+    path = np.searchsorted(crown.key, crown.key[0] & ~NODE_MASK | branch >> np.arange(branch.bit_length()))
     return iter([merge([*branches, crown.take(path)])])
 
 

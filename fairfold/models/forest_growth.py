@@ -1,8 +1,8 @@
-"""The Spark jobs that grow forests: binning, crowns from shuffled counts, and branches from shuffled rows."""
+"""The Spark jobs that grow forests: crowns from shuffled counts, and branches from shuffled rows."""
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 import numpy as np
@@ -10,21 +10,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairfold.functions.columns import named, per_fit
-from fairfold.models import tree_nodes
+from fairfold.functions.columns import named
 from fairfold.models.base import TrainingSet
-from fairfold.models.tree_nodes import HANDED_OVER, LAST_BIN, NODE_BITS, NODE_MASK, Frontier, Nodes, Rules, Sample
-from fairfold.operators.batches import (
-    Batch,
-    extended_schema,
-    list_array,
-    matrix,
-    ragged_array,
-    split_by,
-    with_columns,
+from fairfold.models.binning import Binning
+from fairfold.models.tree_nodes import (
+    NODE_BITS,
+    NODE_MASK,
+    OPEN,
+    Nodes,
+    Rules,
+    count_cells,
+    descend,
+    grow,
+    merge,
+    split,
 )
+from fairfold.operators.batches import extended_schema, list_array, matrix, ragged_array, split_by, with_columns
 from fairfold.operators.encoding import ENCODED
-from fairfold.operators.ordering import random_fraction
 from fairfold.session import shuffle_width
 from fairfold.sources.scratch import materialize
 
@@ -33,19 +35,16 @@ BRANCH_BYTES = 128 * 2**20
 ROW_OVERHEAD_BYTES = 24
 # Trees are grown in waves whose crowns together have at most about this many nodes.
 WAVE_NODES = 2**22
-# A task that grows whole trees gets at most this many (tree, row) pairs, which bounds its output.
+# A task grows at most this many pairs of tree and row, which bounds its output, and this many at a time.
 GROVE_ROWS = 2**24
+STEP_ROWS = 2**16
 GROVES_PER_CORE = 2
-EDGE_SAMPLE_ROWS = 20_000
 
 # One row per tree and branch. The crown of a tree, if it has one, is stored as branch 0.
 BRANCH_SCHEMA = """grove_no int, tree_no int, branch bigint,
-    node_no array<bigint>, feature array<int>, bin array<int>, counts array<array<bigint>>"""
+    node_no array<bigint>, feature array<int>, cell array<int>, counts array<array<bigint>>"""
 CROWN, ROOT = 0, 1
 
-Crowns = Mapping[int, Nodes]
-Edges = Mapping[int, Sequence[np.ndarray]]
-
 
 @dataclass(frozen=True)
 class Grove:
@@ -62,92 +61,99 @@ class Grove:
         return (self.first_tree + np.arange(self.n_trees)) << NODE_BITS | node_no
 
 
-def bin_edges(training: TrainingSet) -> Edges:
-    """Per fit and input, the candidate thresholds: the values, or quantiles, of a sample of bounded size.
-
-    Thresholds are training values themselves, so a tree depends only on the order of each input's values.
-    """
-    share = per_fit({fit_no: EDGE_SAMPLE_ROWS / size for fit_no, size in training.sizes.items()}, "double")
-    sample = training.rows.where(F.expr(random_fraction(training.seed, "bin edges", "row_id")) < share)
-
-    def thresholds(values: np.ndarray) -> np.ndarray:
-        distinct = np.unique(values)
-        if len(distinct) <= LAST_BIN:
-            return distinct
-        return np.unique(np.sort(values)[np.arange(1, LAST_BIN + 1) * len(values) // (LAST_BIN + 1)])
-
-    def per_input(rows: pa.Table) -> pa.Table:
-        edges = [thresholds(values) for values in matrix(rows["numeric_values"]).T]
-        return pa.table({"fit_no": rows["fit_no"][:1], "edges": pa.array([edges], pa.list_(pa.list_(pa.float64())))})
-
-    grouped = sample.select("fit_no", "numeric_values").groupBy("fit_no")
-    numeric = grouped.applyInArrow(per_input, "fit_no int, edges array<array<double>>").collect()
-    return {
-        fit_no: [np.array(cuts) for cuts in edges + [[0.0]] * (training.widths[fit_no] - len(edges))]
-        for fit_no, edges in numeric
-    }
+@dataclass(frozen=True)
+class Wave:
+    """Groves, by number, whose crowns are together small enough to be sent to every task."""
 
+    groves: Mapping[int, Grove]
+    binnings: Mapping[int, Binning]
+    crowns: Mapping[int, Nodes] = field(default_factory=dict)
 
-def route(encoded: DataFrame, edges: Edges, groves: Mapping[int, Grove], crowns: Crowns) -> DataFrame:
-    """Replace the encoded columns by the row's bin ``_codes`` and its ``_cells``: its branch in each grove."""
+    def rows_of(self, encoded: DataFrame) -> DataFrame:
+        return encoded.where(F.col("fit_no").isin(sorted({grove.fit_no for grove in self.groves.values()})))
 
-    def send_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_fit(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Binning, list[int]]]:
+        """Each batch's rows of one fit, with that fit's binning and groves."""
         for batch in batches:
             for fit_no, rows in split_by(batch, "fit_no"):
-                own = [grove_no for grove_no, grove in groves.items() if grove.fit_no == fit_no]
-                codes = _bin(rows, edges[fit_no])
-                cells = np.full((len(rows), len(own)), ROOT)
-                for position, grove_no in enumerate(own):
-                    if crown := crowns.get(grove_no):
-                        cells[:, position] = crown.key[tree_nodes.descend(crown, codes)] & NODE_MASK
-                cells |= np.array(own, np.int64) << NODE_BITS
-                packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(codes.shape[1]), len(codes), [None, pa.py_buffer(codes)])
-                yield with_columns(rows.drop_columns(ENCODED), _codes=packed.cast(pa.binary()), _cells=list_array(cells))
-
-    schema = extended_schema(encoded, "_codes binary, _cells array<bigint>", ENCODED)
-    return _rows_of(encoded, groves).mapInArrow(send_down, schema)
-
-
-def code_matrix(rows: pa.Table) -> np.ndarray:
-    """The ``_codes`` of routed rows as a matrix."""
-    packed = rows["_codes"].cast(pa.binary(len(rows["_codes"][0].as_py()))).combine_chunks()
-    width = packed.type.byte_width
-    return np.frombuffer(packed.buffers()[1], np.uint8, len(rows) * width, packed.offset * width).reshape(-1, width)
-
-
-def read_nodes(branches: pa.Table) -> Iterator[Nodes]:
-    """The nodes in each row of a branch table."""
-    for tree_no, *fields, counts in zip(*branches.select(["tree_no", "node_no", "feature", "bin", "counts"]).columns):
-        node_no, feature, bins = (field.values.to_numpy() for field in fields)
-        yield Nodes(tree_no.as_py() << NODE_BITS | node_no, feature, bins, matrix(counts.values))
+                yield rows, self.binnings[fit_no], [no for no, grove in self.groves.items() if grove.fit_no == fit_no]
+
+    def route(self, encoded: DataFrame, rules: Sequence[Rules] | None = None) -> DataFrame:
+        """Replace the encoded columns by ``_codes`` and ``_cells``: ``grove_no << 32 | branch`` for each grove.
+
+        For training, pass the groves' ``rules``: a row then goes only to open branches of trees that drew it.
+        """
+
+        def send_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, binning, grove_nos in self.by_fit(batches):
+                codes = binning.codes(rows)
+                branches = np.full((len(rows), len(grove_nos)), ROOT)
+                is_sent = np.ones(branches.shape, bool)
+                for position, grove_no in enumerate(grove_nos):
+                    if crown := self.crowns.get(grove_no):
+                        reached = descend(crown, binning, codes)
+                        branches[:, position] = crown.key[reached] & NODE_MASK
+                        if rules:
+                            (draws,) = rules[grove_no].draws(crown.key[:1], rows["row_id"].to_numpy())
+                            is_sent[:, position] = (draws > 0) & (crown.feature[reached] == OPEN)
+                cells = (np.array(grove_nos) << NODE_BITS | branches)[is_sent]
+                yield with_columns(
+                    rows.drop_columns(ENCODED),
+                    _codes=binning.pack(codes),
+                    _cells=ragged_array(is_sent.sum(axis=1), pa.array(cells)),
+                )
+
+        schema = extended_schema(encoded, "_codes binary, _cells array<bigint>", ENCODED)
+        return self.rows_of(encoded).mapInArrow(send_down, schema)
 
 
 def grow_forests(
-    training: TrainingSet, edges: Edges, forests: Mapping[Grove, Rules]
-) -> tuple[list[Grove], list[range], DataFrame]:
+    training: TrainingSet, forests: Mapping[Grove, Rules]
+) -> tuple[Sequence[Grove], list[range], DataFrame]:
     """Grow whole forests. Returns the groves that they were cut into, the waves of those, and the branches."""
-    spark = training.rows.sparkSession
-    branch_rows = BRANCH_BYTES // (max(training.widths.values()) + ROW_OVERHEAD_BYTES)
-    groves, rules = zip(*_cut_into_groves(forests, training.sizes, branch_rows, spark.sparkContext.defaultParallelism))
-
-    # Each level of a crown has fewer inner nodes than its rows fill branches.
-    branches_per_tree = max(training.sizes.values()) / branch_rows
-    crown_nodes = 2 * max(tree.max_depth for tree in rules) * branches_per_tree
-    wave_size = max(1, int(WAVE_NODES / crown_nodes))
+    spark, sizes = training.rows.sparkSession, training.sizes
+    binnings = {forest.fit_no: own.binning for forest, own in forests.items()}
+    branch_rows = BRANCH_BYTES // (max(binning.row_bytes for binning in binnings.values()) + ROW_OVERHEAD_BYTES)
+    groves, rules = zip(*_cut_into_groves(forests, sizes, branch_rows, spark.sparkContext.defaultParallelism))
+
+    # Each level of a crown has fewer inner nodes than its rows would fill branches.
+    branches_per_tree = max(sizes.values()) / branch_rows
+    wave_size = max(1, int(WAVE_NODES / (2 * max(own.max_depth for own in rules) * branches_per_tree)))
     waves = [range(first, min(first + wave_size, len(groves))) for first in range(0, len(groves), wave_size)]
 
     tables = []
-    for wave in waves:
-        members = {grove_no: groves[grove_no] for grove_no in wave}
-        large = {no: grove for no, grove in members.items() if training.sizes[grove.fit_no] > branch_rows}
-        crowns = _grow_crowns(training.rows, edges, large, rules, branch_rows)
-        n_tasks = min(len(wave) * math.ceil(branches_per_tree), max(len(wave), 16 * shuffle_width(spark)))
-        table = _grow_branches(route(training.rows, edges, members, crowns), members, rules, crowns, n_tasks)
+    for numbers in waves:
+        large = {no: groves[no] for no in numbers if sizes[groves[no].fit_no] > branch_rows}
+        crowns = _grow_crowns(training.rows, Wave(large, binnings), rules, branch_rows)
+        n_tasks = min(len(numbers) * math.ceil(branches_per_tree), max(len(numbers), 16 * shuffle_width(spark)))
+        table = _grow_branches(training.rows, Wave({no: groves[no] for no in numbers}, binnings, crowns), rules, n_tasks)
         if crowns:
             stored = pa.concat_tables(_branch_table(grove_no, CROWN, crown) for grove_no, crown in crowns.items())
             table = table.union(spark.createDataFrame(stored, BRANCH_SCHEMA))
         tables.append(materialize(table))
-    return list(groves), waves, reduce(DataFrame.union, tables)
+    return groves, waves, reduce(DataFrame.union, tables)
+
+
+def read_nodes(branches: pa.Table) -> Iterator[Nodes]:
+    """The nodes in each row of a branch table."""
+    for tree_no, *fields, counts in zip(*branches.select(["tree_no", "node_no", "feature", "cell", "counts"]).columns):
+        node_no, feature, cell = (own.values.to_numpy() for own in fields)
+        yield Nodes(tree_no.as_py() << NODE_BITS | node_no, feature, cell, matrix(counts.values))
+
+
+def _branch_table(grove_no: int, branch: int, nodes: Nodes) -> pa.Table:
+    tree_nos, sizes = np.unique(nodes.key >> NODE_BITS, return_counts=True)
+    return pa.table(
+        {
+            "grove_no": np.full(len(sizes), grove_no, np.int32),
+            "tree_no": tree_nos.astype(np.int32),
+            "branch": np.full(len(sizes), branch),
+            "node_no": ragged_array(sizes, pa.array(nodes.key & NODE_MASK)),
+            "feature": ragged_array(sizes, pa.array(nodes.feature, pa.int32())),
+            "cell": ragged_array(sizes, pa.array(nodes.cell, pa.int32())),
+            "counts": ragged_array(sizes, list_array(nodes.counts)),
+        }
+    )
 
 
 def _cut_into_groves(
@@ -155,162 +161,95 @@ def _cut_into_groves(
 ) -> list[tuple[Grove, Rules]]:
     """Groves of similar cost, the most costly first."""
 
-    def cost(grove: Grove, rules: Rules) -> int:
-        return grove.n_trees * sizes[grove.fit_no] * (rules.n_tried + 4)
+    def cost(grove: Grove) -> int:
+        return grove.n_trees * sizes[grove.fit_no]
 
-    fair_share = sum(cost(*forest) for forest in forests.items()) / (GROVES_PER_CORE * n_cores)
+    fair_share = sum(map(cost, forests)) / (GROVES_PER_CORE * n_cores)
     groves = []
     for forest, rules in forests.items():
-        n_rows = sizes[forest.fit_no]
-        wanted = max(round(cost(forest, rules) / fair_share), math.ceil(forest.n_trees * n_rows / GROVE_ROWS))
-        n_groves = forest.n_trees if n_rows > branch_rows else min(wanted, forest.n_trees)
+        wanted = max(round(cost(forest) / fair_share), math.ceil(cost(forest) / GROVE_ROWS))
+        n_groves = forest.n_trees if sizes[forest.fit_no] > branch_rows else min(wanted, forest.n_trees)
         for trees in np.array_split(np.arange(forest.n_trees), n_groves):
             groves.append((replace(forest, first_tree=int(trees[0]), n_trees=len(trees)), rules))
-    return sorted(groves, key=lambda grove: -cost(*grove))
+    return sorted(groves, key=lambda entry: -cost(entry[0]))
 
 
-def _grow_crowns(
-    rows: DataFrame, edges: Edges, groves: Mapping[int, Grove], rules: Sequence[Rules], branch_rows: int
-) -> Crowns:
+def _grow_crowns(rows: DataFrame, wave: Wave, rules: Sequence[Rules], branch_rows: int) -> dict[int, Nodes]:
     """Split all nodes that are too large for one task, with one pass over the rows per level."""
-    crowns = {no: tree_nodes.unsplit(grove.keys(ROOT), len(grove.class_weights)) for no, grove in groves.items()}
-    frontiers = {no: Frontier(crown.key, np.zeros(1, np.int64)) for no, crown in crowns.items()}
+
+    def decide(cells: pa.Table) -> pa.Table:
+        grove_no, occupied = cells["grove_no"][0].as_py(), matrix(cells["counts"])
+        counts = np.zeros((occupied.shape[1], 1, rules[grove_no].binning.n_cells))
+        counts[:, 0, cells["cell"].to_numpy()] = occupied.T
+        return _branch_table(grove_no, CROWN, merge(split(rules[grove_no], cells["key"].to_numpy()[:1], counts)))
+
+    # Until it has been counted, a root is only known to be large.
+    crowns = {
+        no: Nodes(grove.keys(ROOT), np.array([OPEN]), np.array([0]), np.zeros((1, len(grove.class_weights) + 1), int))
+        for no, grove in wave.groves.items()
+    }
+    frontiers = {no: crown.key for no, crown in crowns.items()}
     while frontiers:
-        counts = _count_bins(rows, edges, {no: groves[no] for no in frontiers}, rules, crowns, frontiers)
-        for grove_no, chosen in split_by(_choose_splits(counts, rules).toArrow().sort_by("node"), "grove_no"):
-            frontier = frontiers.pop(grove_no)
-            features = rules[grove_no].features(frontier)
-            parents, successors, attempts = tree_nodes.advance(rules[grove_no], frontier, features, matrix(chosen["split"]))
-            crowns[grove_no] = tree_nodes.merge([successors, parents, crowns[grove_no]])
-            is_large = (successors.feature == HANDED_OVER) & (successors.counts[:, -1] > branch_rows)
-            if is_large.any():
-                frontiers[grove_no] = Frontier(successors.key[is_large], attempts[is_large])
+        growing = Wave({no: wave.groves[no] for no in frontiers}, wave.binnings, crowns)
+        counted = _count_frontiers(rows, growing, rules, frontiers)
+        decided = counted.groupBy("grove_no", "key").applyInArrow(decide, BRANCH_SCHEMA).toArrow()
+        frontiers = {}
+        for grove_no, own in split_by(decided, "grove_no"):
+            level = merge(read_nodes(own))
+            crowns[grove_no] = merge([level, crowns[grove_no]])
+            if len(still_large := level.key[(level.feature == OPEN) & (level.counts[:, -1] > branch_rows)]):
+                frontiers[grove_no] = still_large
     return crowns
 
 
-def _count_bins(
-    rows: DataFrame,
-    edges: Edges,
-    groves: Mapping[int, Grove],
-    rules: Sequence[Rules],
-    crowns: Crowns,
-    frontiers: Mapping[int, Frontier],
+def _count_frontiers(
+    rows: DataFrame, wave: Wave, rules: Sequence[Rules], frontiers: Mapping[int, np.ndarray]
 ) -> DataFrame:
-    """Class counts per frontier node, tried feature and bin, summed over all partitions."""
-    features = {grove_no: rules[grove_no].features(frontier) for grove_no, frontier in frontiers.items()}
-
-    def count(grove_no: int, batch: pa.RecordBatch, codes: np.ndarray) -> pa.RecordBatch:
-        crown, frontier, tree = crowns[grove_no], frontiers[grove_no], rules[grove_no]
-        reached = crown.key[tree_nodes.descend(crown, codes)]
-        draws = tree.draws(frontier.key[:1] >> NODE_BITS, batch["row_id"].to_numpy())[0]
-        row = np.flatnonzero((draws > 0) & np.isin(reached, frontier.key))
-        by_key = frontier.key.argsort()
-        visited, node = np.unique(by_key[np.searchsorted(frontier.key, reached[row], sorter=by_key)], return_inverse=True)
-        sample = Sample(node, row, draws[row])
-        slot, bins, counts = tree_nodes.count_bins(tree, features[grove_no][visited], sample, codes, _labels(batch))
-        return pa.record_batch(
-            {
-                "grove_no": np.full(len(slot), grove_no),
-                "node": visited[slot // tree.n_tried],
-                "turn": slot % tree.n_tried,
-                "bin": bins,
-                "counts": list_array(counts.T),
-            }
-        )
+    """The counts in every occupied cell of the given nodes, summed over all partitions."""
+
+    def count(grove_no: int, batch: pa.RecordBatch, codes: np.ndarray) -> Iterator[pa.RecordBatch]:
+        crown, own, labels = wave.crowns[grove_no], rules[grove_no], batch["label"].to_numpy()
+        reached = crown.key[descend(crown, own.binning, codes)]
+        (draws,) = own.draws(crown.key[:1], batch["row_id"].to_numpy())
+        for keys in own.pieces(np.intersect1d(reached, frontiers[grove_no])):
+            at = np.flatnonzero((draws > 0) & np.isin(reached, keys))
+            counts = count_cells(own, len(keys), np.searchsorted(keys, reached[at]), codes[at], labels[at], draws[at])
+            node, cell = np.nonzero(counts[-1])
+            columns = [np.full(len(node), grove_no), keys[node], cell, list_array(counts[:, node, cell].T)]
+            yield pa.record_batch(columns, ["grove_no", "key", "cell", "counts"])
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for fit_no, own in split_by(batch, "fit_no"):
-                codes = _bin(own, edges[fit_no])
-                yield from (count(no, own, codes) for no, grove in groves.items() if grove.fit_no == fit_no)
+        for batch, binning, grove_nos in wave.by_fit(batches):
+            codes = binning.codes(batch)
+            for grove_no in grove_nos:
+                yield from count(grove_no, batch, codes)
 
-    n_counts = len(next(iter(groves.values())).class_weights) + 1
-    sums = ", ".join(f"sum(counts[{position}])" for position in range(n_counts))
+    sums = ", ".join(f"sum(counts[{position}])" for position in range(len(rules[0].class_weights) + 1))
     return (
-        _rows_of(rows, groves)
-        .mapInArrow(count_partition, "grove_no bigint, node bigint, turn bigint, bin bigint, counts array<double>")
-        .groupBy("grove_no", "node", "turn", "bin")
+        wave.rows_of(rows)
+        .mapInArrow(count_partition, "grove_no bigint, key bigint, cell bigint, counts array<double>")
+        .groupBy("grove_no", "key", "cell")
         .agg(*named(counts=f"array({sums})"))
     )
 
 
-def _choose_splits(counts: DataFrame, rules: Sequence[Rules]) -> DataFrame:
-    def choose(node: pa.Table) -> pa.Table:
-        node = node.sort_by([("turn", "ascending"), ("bin", "ascending")])
-        tree = rules[node["grove_no"][0].as_py()]
-        slot = node["node"].to_numpy() * tree.n_tried + node["turn"].to_numpy()
-        split = tree_nodes.best_splits(tree, slot, node["bin"].to_numpy(), matrix(node["counts"]).T)
-        return with_columns(node.select(["grove_no", "node"])[:1], split=list_array(split))
-
-    return counts.groupBy("grove_no", "node").applyInArrow(choose, "grove_no bigint, node bigint, split array<bigint>")
-
-
-def _grow_branches(
-    routed: DataFrame, groves: Mapping[int, Grove], rules: Sequence[Rules], crowns: Crowns, n_tasks: int
-) -> DataFrame:
-    """Shuffle the rows of each branch to one task and grow it there."""
+def _grow_branches(rows: DataFrame, wave: Wave, rules: Sequence[Rules], n_tasks: int) -> DataFrame:
+    """Shuffle the rows of each branch to one task and grow it there. Branches are dealt to the tasks in turn."""
 
-    def only_needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Leave out rows that a tree did not draw, and rows that end at a leaf of its crown."""
-        for batch in batches:
-            for _, rows in split_by(batch, "fit_no"):
-                cells = matrix(rows["_cells"])
-                is_needed = np.ones(cells.shape, bool)
-                for position, grove_no in enumerate(cells[0] >> NODE_BITS):
-                    if crown := crowns.get(grove_no):
-                        draws = rules[grove_no].draws(crown.key[:1] >> NODE_BITS, rows["row_id"].to_numpy())[0]
-                        open_branches = crown.key[crown.feature == HANDED_OVER] & NODE_MASK
-                        is_needed[:, position] = (draws > 0) & np.isin(cells[:, position] & NODE_MASK, open_branches)
-                yield with_columns(rows, _cells=ragged_array(is_needed.sum(axis=1), pa.array(cells[is_needed])))
-
-    def grow(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    def grow_branch(key: tuple[pa.Scalar, ...], own: pa.Table) -> pa.Table:
         grove_no, branch = divmod(key[-1].as_py(), 1 << NODE_BITS)
-        sample = code_matrix(rows), _labels(rows), rows["row_id"].to_numpy()
-        roots = groves[grove_no].keys(branch)
-        together = max(1, tree_nodes.PIECE_VISITS // (len(rows) * rules[grove_no].n_tried))
-        grown = (tree_nodes.grow(rules[grove_no], roots[at : at + together], *sample) for at in range(0, len(roots), together))
-        return pa.concat_tables(_branch_table(grove_no, branch, nodes) for nodes in grown)
-
-    needed = routed.mapInArrow(only_needed, routed.schema) if crowns else routed
-    task = f"shiftright(_cell, {NODE_BITS}) + ((_cell & {NODE_MASK}) - {ROOT}) * {len(groves)}"
+        sample = rules[grove_no].binning.unpack(own["_codes"]), own["label"].to_numpy(), own["row_id"].to_numpy()
+        roots = wave.groves[grove_no].keys(branch)
+        steps = np.array_split(roots, min(len(roots), math.ceil(len(roots) * len(own) / STEP_ROWS)))
+        nodes = merge(grow(rules[grove_no], some, *sample) for some in steps)
+        return _branch_table(grove_no, branch, nodes.take(nodes.counts[:, -1] > 0))
+
+    turn = f"shiftright(_cell, {NODE_BITS}) + ((_cell & {NODE_MASK}) - {ROOT}) * {len(wave.groves)}"
     return (
-        needed.selectExpr("row_id", "label", "_codes", "explode(_cells) AS _cell")
-        .withColumn("_task", F.expr(f"int(pmod({task}, {n_tasks}))"))
+        wave.route(rows, rules)
+        .selectExpr("row_id", "label", "_codes", "explode(_cells) AS _cell")
+        .withColumn("_task", F.expr(f"int(pmod({turn}, {n_tasks}))"))
         .repartitionById(n_tasks, "_task")
         .groupBy("_task", "_cell")
-        .applyInArrow(grow, BRANCH_SCHEMA)
-    )
-
-
-def _rows_of(encoded: DataFrame, groves: Mapping[int, Grove]) -> DataFrame:
-    return encoded.where(F.col("fit_no").isin(sorted({grove.fit_no for grove in groves.values()})))
-
-
-def _labels(rows: Batch) -> np.ndarray:
-    return rows["label"].to_numpy().astype(np.int64)
-
-
-def _bin(rows: Batch, edges: Sequence[np.ndarray]) -> np.ndarray:
-    """One byte per row and input: how many of the input's thresholds lie below the value."""
-    numeric, indicators = (matrix(rows[name]) for name in ENCODED)
-    codes = np.zeros((len(rows), len(edges)), np.uint8)
-    for position, values in enumerate(numeric.T):
-        codes[:, position] = np.searchsorted(edges[position], values)
-    is_known = indicators >= 0
-    codes[np.nonzero(is_known)[0], numeric.shape[1] + indicators[is_known]] = 1
-    return codes
-
-
-def _branch_table(grove_no: int, branch: int, nodes: Nodes) -> pa.Table:
-    tree_nos, sizes = np.unique(nodes.key >> NODE_BITS, return_counts=True)
-    return pa.table(
-        {
-            "grove_no": np.full(len(sizes), grove_no, np.int32),
-            "tree_no": tree_nos.astype(np.int32),
-            "branch": np.full(len(sizes), branch),
-            "node_no": ragged_array(sizes, pa.array(nodes.key & NODE_MASK)),
-            "feature": ragged_array(sizes, pa.array(nodes.feature, pa.int32())),
-            "bin": ragged_array(sizes, pa.array(nodes.bin, pa.int32())),
-            "counts": ragged_array(sizes, list_array(nodes.counts)),
-        }
+        .applyInArrow(grow_branch, BRANCH_SCHEMA)
     )

@@ -1,8 +1,8 @@
-"""The arithmetic that tree tasks share: class counts per bin, the best Gini split, and the walk to a leaf.
+"""The arithmetic that tree tasks share: class counts per cell, the best Gini split, and the walk to a leaf.
 
-Features arrive as bin codes, one byte each. A node's key is ``tree_no << 32 | node_no``; the root has
-``node_no`` 1, and node i has the children 2i and 2i + 1. All randomness is a hash of the seed with a row id or
-a node key, so a tree is the same wherever, and in however many pieces, it is grown.
+A node's key is ``tree_no << 32 | node_no``; the root has ``node_no`` 1, and node i has the children 2i and
+2i + 1. All randomness is a hash of the seed with a row id or a node key, so a tree is the same wherever, and in
+however many pieces, it is grown.
 """
 
 import math
@@ -12,203 +12,202 @@ from typing import NamedTuple
 
 import numpy as np
 
+from fairfold.models.binning import Binning
+
 NODE_BITS = 32
 NODE_MASK = (1 << NODE_BITS) - 1
-LAST_BIN = 255
-# Values of ``feature`` for nodes without a split: a leaf, and a node whose subtree another task grows.
-LEAF, HANDED_OVER = -1, -2
-# Nodes are counted in pieces of about this many (row, feature) visits, which stay in the processor's cache.
-PIECE_VISITS = 2**18
+# Values of ``feature`` for nodes without a split: a leaf, and a node that may still get one.
+LEAF, OPEN = -1, -2
+# Counting proceeds in pieces that suit the processor's cache: so many pairs of node and cell, and so many rows.
+PIECE_CELLS = 2**19
+PIECE_ROWS = 2**11
 
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(16)])
 
 
 class Nodes(NamedTuple):
-    """Tree nodes. A row goes left if its code is at most ``bin``. ``counts``: draws per class, then rows."""
+    """Tree nodes, each with the input and cell at which it splits. ``counts``: draws per class, then rows."""
 
     key: np.ndarray
     feature: np.ndarray
-    bin: np.ndarray
+    cell: np.ndarray
     counts: np.ndarray
 
-    def take(self, positions: np.ndarray | slice) -> "Nodes":
+    def take(self, positions: np.ndarray) -> "Nodes":
         return Nodes(*(field[positions] for field in self))
 
 
-class Frontier(NamedTuple):
-    """Nodes that await a split, with the number of feature subsets that each has tried in vain."""
-
-    key: np.ndarray
-    attempts: np.ndarray
-
-
-class Sample(NamedTuple):
-    """Bootstrapped rows: each one's frontier position, its position among the codes, and its draws."""
-
-    node: np.ndarray
-    row: np.ndarray
-    draws: np.ndarray
-
-
 @dataclass(frozen=True)
 class Rules:
     """How the trees of one forest grow."""
 
+    binning: Binning
     usable: np.ndarray
     n_tried: int
-    n_bins: np.ndarray
     class_weights: np.ndarray
     min_leaf: int
     max_depth: int
     bootstrap: bool
     seed: int
 
-    def draws(self, tree_nos: np.ndarray, row_ids: np.ndarray) -> np.ndarray:
-        """How often each tree's resample holds each row: Poisson(1), the bootstrap of a distributed table."""
+    def draws(self, keys: np.ndarray, row_ids: np.ndarray) -> np.ndarray:
+        """How often each key's tree draws each row: Poisson(1), the bootstrap of a distributed table."""
         if not self.bootstrap:
-            return np.ones((len(tree_nos), len(row_ids)))
-        hashes = _hash(_hash(_hash(np.array([~self.seed])), tree_nos)[:, None], _hash(row_ids))
+            return np.ones((len(keys), len(row_ids)))
+        hashes = _hash(_hash(_hash(np.array([~self.seed])), keys >> NODE_BITS)[:, None], _hash(row_ids))
         return np.searchsorted(_POISSON_CDF, (hashes >> np.uint64(11)) / 2**53).astype(float)
 
-    def features(self, frontier: Frontier) -> np.ndarray:
-        """The features that each node tries next. A node without a valid split goes on to others."""
-        hashes = _hash(_hash(_hash(np.array([self.seed])), frontier.key)[:, None], self.usable)
-        turn = (frontier.attempts[:, None] * self.n_tried + np.arange(self.n_tried)) % len(self.usable)
-        return self.usable[np.take_along_axis(hashes.argsort(axis=1), turn, axis=1)]
-
-
-def count_bins(
-    rules: Rules, features: np.ndarray, sample: Sample, codes: np.ndarray, labels: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The occupied bins of every slot (a node with one of its features), in order: slot, bin and counts."""
-    sizes = rules.n_bins[features].ravel()
-    starts = np.cumsum(sizes) - sizes
-    visits = features.take(sample.node, axis=0)
-    visits += (sample.row * codes.shape[1])[:, None]
-    cells = starts.reshape(features.shape).take(sample.node, axis=0)
-    cells += codes.take(visits)
-
-    if sizes.sum() > cells.size:
-        listed, cells = np.unique(cells, return_inverse=True)
-    else:
-        listed = np.arange(sizes.sum())
-    rows = np.bincount(cells.ravel(), minlength=len(listed))
-    cells += (labels.take(sample.row) * len(listed))[:, None]
-    n_classes = len(rules.class_weights)
-    draws = np.bincount(cells.ravel(), sample.draws.repeat(rules.n_tried), n_classes * len(listed))
-
-    occupied = np.flatnonzero(rows)
-    slot = np.repeat(np.arange(len(sizes)), np.diff(np.searchsorted(listed[occupied], starts), append=len(occupied)))
-    counts = np.vstack([draws.reshape(n_classes, -1).take(occupied, axis=1), rows[occupied]])
-    return slot, listed[occupied] - starts[slot], counts
-
-
-def best_splits(rules: Rules, slot: np.ndarray, bins: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """One row per node of :func:`count_bins`: its best slot (or ``LEAF``), the bin, left and total counts."""
-    slot_starts = np.flatnonzero(np.diff(slot, prepend=-1))
-    slot_sizes = np.diff(slot_starts, append=len(slot))
-    running = counts.cumsum(axis=1)
-    left = running - (running - counts).take(slot_starts, axis=1).repeat(slot_sizes, axis=1)
-    right = running.take(slot_starts + slot_sizes - 1, axis=1).repeat(slot_sizes, axis=1) - running
-
-    def purity(side: np.ndarray) -> np.ndarray:
-        weighted = side[:-1] * rules.class_weights[:, None]
-        return (weighted * weighted).sum(axis=0) / np.maximum(weighted.sum(axis=0), 1e-300)
-
-    scores = np.where(np.minimum(left[-1], right[-1]) >= rules.min_leaf, purity(left) + purity(right), 0)
-    node_starts = slot_starts[:: rules.n_tried]
-    best = np.maximum.reduceat(scores, node_starts)
-    winners = np.flatnonzero(scores == best.repeat(np.diff(node_starts, append=len(slot))))
-    at = winners[np.searchsorted(winners, node_starts)]
-
-    totals = left[:, at] + right[:, at]
-    splits = (best > 0) & (np.count_nonzero(totals[:-1], axis=0) > 1)
-    midway = (bins[at] + bins.take(at + 1, mode="clip")) // 2
-    chosen = [np.where(splits, slot[at], LEAF), np.where(splits, midway, LAST_BIN), left[:, at], totals]
-    return np.vstack(chosen).T.astype(np.int64)
-
-
-def advance(
-    rules: Rules, frontier: Frontier, features: np.ndarray, splits: np.ndarray
-) -> tuple[Nodes, Nodes, np.ndarray]:
-    """Apply :func:`best_splits`. Returns the frontier's nodes, two successors for each, and their attempts.
-
-    A node that split is succeeded by its children; any other by itself and a blank with key 0. Successors that
-    may still split are ``HANDED_OVER``.
+    def feature_order(self, keys: np.ndarray) -> np.ndarray:
+        """The usable inputs in the random order in which each node tries them."""
+        return self.usable[_hash(_hash(_hash(np.array([self.seed])), keys)[:, None], self.usable).argsort(axis=1)]
+
+    def pieces(self, nodes: np.ndarray) -> list[np.ndarray]:
+        """Cut a list of nodes into pieces whose counts are small enough to hold at once."""
+        size = max(1, PIECE_CELLS // self.binning.n_cells)
+        return np.array_split(nodes, math.ceil(len(nodes) / size)) if len(nodes) else []
+
+    def unsplit(self, keys: np.ndarray, counts: np.ndarray) -> Nodes:
+        """New nodes: leaves if they are pure, too small or too deep, and otherwise open."""
+        is_mixed = np.count_nonzero(counts[:, :-1], axis=1) > 1
+        is_open = is_mixed & (counts[:, -1] >= 2 * self.min_leaf) & (keys & NODE_MASK < 1 << self.max_depth)
+        return Nodes(keys, np.where(is_open, OPEN, LEAF), np.zeros_like(keys), counts.astype(np.int64))
+
+
+def count_cells(
+    rules: Rules, n_nodes: int, node: np.ndarray, codes: np.ndarray, labels: np.ndarray, draws: np.ndarray
+) -> np.ndarray:
+    """The counts of the given rows, indexed by class (and last, plain rows), node and cell."""
+    n_classes, size = len(rules.class_weights), n_nodes * rules.binning.n_cells
+    counts = np.zeros((n_classes + 1) * size)
+    for start in range(0, len(node), PIECE_ROWS):
+        piece = slice(start, start + PIECE_ROWS)
+        cells = codes[piece] + node[piece, None] * rules.binning.n_cells
+        np.add.at(counts[-size:], cells.ravel(), 1.0)
+        cells += labels[piece, None] * np.int64(size)
+        np.add.at(counts, cells.ravel(), draws[piece].repeat(codes.shape[1]))
+    return counts.reshape(n_classes + 1, n_nodes, -1)
+
+
+def split(rules: Rules, keys: np.ndarray, counts: np.ndarray) -> tuple[Nodes, Nodes]:
+    """Decide nodes from their :func:`count_cells`. Returns them, and all left and then all right children.
+
+    A node tries a random subset of the inputs, and further subsets until one of them allows a split.
     """
-    left, totals = np.split(splits[:, 2:], 2, axis=1)
-    did_split = splits[:, 0] != LEAF
-    parents = Nodes(frontier.key, np.where(did_split, features.take(splits[:, 0]), LEAF), splits[:, 1], totals)
-
-    first_child = frontier.key + (frontier.key & NODE_MASK)
-    keys = np.column_stack([np.where(did_split, first_child, frontier.key), (first_child + 1) * did_split]).ravel()
-    left = np.where(did_split[:, None], left, totals)
-    counts = np.hstack([left, totals - left]).reshape(len(keys), -1)
-    attempts = np.where(did_split, 0, frontier.attempts + 1).repeat(2)
-    may_split = (
-        (np.count_nonzero(counts[:, :-1], axis=1) > 1)
-        & (counts[:, -1] >= 2 * rules.min_leaf)
-        & (keys & NODE_MASK < 1 << rules.max_depth)
-        & (attempts * rules.n_tried < len(rules.usable))
-    )
-    successors = Nodes(keys, np.where(may_split, HANDED_OVER, LEAF), np.full(len(keys), LAST_BIN), counts)
-    return parents, successors, attempts
+    totals = counts[:, :, : rules.binning.leading_cells].sum(axis=2)
+    nodes = rules.unsplit(keys, totals.T)
+    order, right = rules.feature_order(keys), np.zeros_like(totals)
+    for start in range(0, len(rules.usable), rules.n_tried):
+        waiting = np.flatnonzero(nodes.feature == OPEN)
+        if not len(waiting):
+            break
+        best = _best_cuts(rules, counts, totals, waiting, order[waiting, start : start + rules.n_tried])
+        decided, nodes.feature[decided], nodes.cell[decided], right[:, decided] = best
+    nodes.feature[nodes.feature == OPEN] = LEAF
+
+    is_inner = nodes.feature >= 0
+    left_keys = (keys + (keys & NODE_MASK))[is_inner]
+    sides = np.hstack([(totals - right)[:, is_inner], right[:, is_inner]])
+    return nodes, rules.unsplit(np.append(left_keys, left_keys + 1), sides.T)
 
 
 def grow(rules: Rules, roots: np.ndarray, codes: np.ndarray, labels: np.ndarray, row_ids: np.ndarray) -> Nodes:
     """The subtrees under some root keys, each grown from its tree's resample of the given rows."""
-    draws = rules.draws(roots >> NODE_BITS, row_ids)
-    roots, draws = roots[draws.any(axis=1)], draws[draws.any(axis=1)]
-    pending = [(Frontier(roots, np.zeros_like(roots)), Sample(*np.nonzero(draws), draws[draws > 0]))]
-    finished = [unsplit(roots[:0], len(rules.class_weights))]
-    while pending and len(roots):
-        frontier, sample = pending.pop()
-        features = rules.features(frontier)
-        splits = best_splits(rules, *count_bins(rules, features, sample, codes, labels))
-        parents, successors, attempts = advance(rules, frontier, features, splits)
-        finished += [parents.take(parents.feature >= 0), successors.take(successors.feature == LEAF)]
-
-        tested = codes.take(sample.row * codes.shape[1] + parents.feature.take(sample.node))
-        reached = 2 * sample.node + (tested > parents.bin.take(sample.node))
-        still_open = np.flatnonzero(successors.feature == HANDED_OVER)
-        is_large = len(reached) * rules.n_tried > PIECE_VISITS
-        for piece in filter(len, np.array_split(still_open, 2 if is_large else 1)):
-            position = np.full(len(attempts), -1)
-            position[piece] = np.arange(len(piece))
-            node = position.take(reached)
-            stays = np.flatnonzero(node >= 0)
-            rest = Sample(node.take(stays), sample.row.take(stays), sample.draws.take(stays))
-            pending.append((Frontier(successors.key[piece], attempts[piece]), rest))
+    resamples = rules.draws(roots, row_ids)
+    node, row = np.nonzero(resamples)
+    draws = resamples[node, row]
+    pending = [(roots, count_cells(rules, len(roots), node, codes[row], labels[row], draws), node, row, draws)]
+    finished = []
+    while pending:
+        keys, counts, node, row, draws = pending.pop()
+        parents, children = split(rules, keys, counts)
+        finished += [parents, children.take(children.feature == LEAF)]
+        inner, still_open = np.flatnonzero(parents.feature >= 0), np.flatnonzero(children.feature == OPEN)
+        if not len(still_open):
+            continue
+        exits = np.append(inner, inner + len(keys))
+        exit_taken = node + _goes_right(rules.binning, parents, node, codes, row) * len(keys)
+
+        # Only the smaller child's rows are counted. What remains of the parent's counts is the sibling's.
+        is_right_smaller = children.counts[len(inner) :, -1] < children.counts[: len(inner), -1]
+        smaller = np.arange(len(inner)) + is_right_smaller * len(inner)
+        at, node = _arrivals(exit_taken, exits[smaller], len(keys))
+        of_smaller = count_cells(rules, len(inner), node, codes.take(row[at], axis=0), labels[row[at]], draws[at])
+
+        for piece in rules.pieces(still_open):
+            is_smaller = smaller[piece % len(inner)] == piece
+            piece = np.append(piece[~is_smaller], piece[is_smaller])
+            n_larger, own = np.sum(~is_smaller), of_smaller.take(piece % len(inner), axis=1)
+            of_parents = counts.take(inner[piece[:n_larger] % len(inner)], axis=1)
+            np.subtract(of_parents, own[:, :n_larger], out=own[:, :n_larger])
+            at, node = _arrivals(exit_taken, exits[piece], len(keys))
+            pending.append((children.key[piece], own, node, row.take(at), draws.take(at)))
     return merge(finished)
 
 
-def unsplit(keys: np.ndarray, n_classes: int) -> Nodes:
-    """Nodes that have been handed over before any of their rows were counted."""
-    counts = np.zeros((len(keys), n_classes + 1), np.int64)
-    return Nodes(keys, np.full(len(keys), HANDED_OVER), np.full(len(keys), LAST_BIN), counts)
-
-
 def merge(parts: Iterable[Nodes]) -> Nodes:
-    """The nodes of all parts in key order, without blanks. Of a repeated key the first one stays."""
+    """The nodes of all parts in key order. Of a repeated key the first one stays."""
     joined = Nodes(*map(np.concatenate, zip(*parts)))
-    keys, first = np.unique(joined.key, return_index=True)
-    return joined.take(first[keys > 0])
+    return joined.take(np.unique(joined.key, return_index=True)[1])
 
 
-def descend(tree: Nodes, codes: np.ndarray, start: int = 0) -> np.ndarray:
+def descend(tree: Nodes, binning: Binning, codes: np.ndarray, start: int = 0) -> np.ndarray:
     """For each row, the position in ``tree`` of the unsplit node that it reaches from position ``start``."""
     first_child = np.searchsorted(tree.key, tree.key + (tree.key & NODE_MASK))
     reached = np.full(len(codes), start)
     row = np.arange(len(codes) if tree.feature[start] >= 0 else 0)
     node = reached[row]
     while len(row):
-        tested = codes.take(row * codes.shape[1] + tree.feature.take(node))
-        reached[row] = node = first_child.take(node) + (tested > tree.bin.take(node))
+        reached[row] = node = first_child.take(node) + _goes_right(binning, tree, node, codes, row)
         goes_on = np.flatnonzero(tree.feature.take(node) >= 0)
         row, node = row.take(goes_on), node.take(goes_on)
     return reached
 
 
+def _goes_right(binning: Binning, nodes: Nodes, node: np.ndarray, codes: np.ndarray, row: np.ndarray) -> np.ndarray:
+    code = codes.take(row * codes.shape[1] + binning.column.take(nodes.feature, mode="clip").take(node))
+    return (code >= nodes.cell.take(node)) & (code <= binning.last.take(nodes.feature, mode="clip").take(node))
+
+
+def _arrivals(exit_taken: np.ndarray, wanted: np.ndarray, n_parents: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that took one of the wanted exits, and for each of them that exit's position."""
+    position = np.full(2 * n_parents, -1)
+    position[wanted] = np.arange(len(wanted))
+    at = np.flatnonzero((position >= 0).take(exit_taken))
+    return at, position.take(exit_taken.take(at))
+
+
+def _best_cuts(rules: Rules, counts: np.ndarray, totals: np.ndarray, nodes: np.ndarray, features: np.ndarray) -> tuple:
+    """Those of ``nodes`` that their row of ``features`` can split, with the best input, cell and right counts."""
+    binning, slot_node, slot_feature = rules.binning, nodes.repeat(features.shape[1]), features.ravel()
+    sizes = (binning.last - binning.first + 1)[slot_feature]
+    ends = np.cumsum(sizes)
+    cells = np.arange(ends[-1]) + (slot_node * binning.n_cells + binning.last[slot_feature] + 1 - ends).repeat(sizes)
+    occupied = np.flatnonzero(counts[-1].take(cells) > 0)
+    cells, ends = cells.take(occupied), np.searchsorted(occupied, ends)
+    sizes = np.diff(ends, prepend=0)
+    node = slot_node.repeat(sizes)
+
+    before = np.zeros((len(counts), len(cells) + 1))
+    np.cumsum(counts.reshape(len(counts), -1).take(cells, axis=1), axis=1, out=before[:, 1:])
+    right = before.take(ends, axis=1).repeat(sizes, axis=1) - before[:, :-1]
+    left = totals.take(slot_node, axis=1).repeat(sizes, axis=1) - right
+
+    def purity(side: np.ndarray) -> np.ndarray:
+        weighted = side[:-1] * rules.class_weights[:, None]
+        return (weighted * weighted).sum(axis=0) / np.maximum(weighted.sum(axis=0), np.finfo(float).tiny)
+
+    scores = (purity(left) + purity(right)) * (np.minimum(left[-1], right[-1]) >= rules.min_leaf)
+    best = np.full(totals.shape[1], np.finfo(float).tiny)
+    np.maximum.at(best, node, scores)
+    winners = np.flatnonzero(scores == best.take(node))
+    at = winners[np.diff(node[winners], prepend=-1) > 0]
+
+    # A cut may stand anywhere in the empty cells below it; the middle generalizes best.
+    slot = np.searchsorted(ends, at, side="right")
+    cut = np.where(at > (ends - sizes)[slot], (cells[at - 1] + cells[at]) // 2 + 1, cells[at])
+    return node[at], slot_feature[slot], cut % binning.n_cells, right[:, at]
+
+
 def _hash(state: np.ndarray, values: np.ndarray | int = 1) -> np.ndarray:
     """Output number ``values`` of the SplitMix64 generator started at ``state``."""
     mixed = state.astype(np.uint64) + np.atleast_1d(values).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)

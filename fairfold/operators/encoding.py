@@ -83,13 +83,13 @@ class ColumnEncoder:
         self.roles = roles
         self.levels = levels
         self.statistics = {(entry["fit_no"], entry["feature_name"]): entry for entry in statistics}
-        self.widths: dict[int, int] = {}
+        self.level_counts: dict[int, list[int]] = {}
         for fit_no in sorted({entry["fit_no"] for entry in statistics}):
-            n_indicators = 0
+            counts = self.level_counts[fit_no] = []
             for entry in self.entries(fit_no, roles.categorical):
-                entry["first_indicator"] = n_indicators
-                n_indicators += entry["level_count"]
-            self.widths[fit_no] = len(roles.numeric) + n_indicators
+                entry["first_indicator"] = sum(counts)
+                counts.append(entry["level_count"])
+        self.widths = {fit_no: len(roles.numeric) + sum(counts) for fit_no, counts in self.level_counts.items()}
 
     def entries(self, fit_no: int, names: Sequence[str]) -> list[dict]:
         """What one fit has learned about the named features."""
@@ -203,6 +203,10 @@ class VectorEncoder:
     widths: dict[int, int]
     scaler: Scaler | None
 
+    @property
+    def level_counts(self) -> dict[int, list[int]]:
+        return {fit_no: [] for fit_no in self.widths}
+
     def transform(self, rows: DataFrame) -> DataFrame:
         if self.scaler:
             encoded = self.scaler.transform(rows, self.roles.column, "numeric_values")

@@ -36,11 +36,12 @@ ROWS_SAMPLED_PER_PIVOT = 64
 MAX_SAMPLED_VALUES = 2**24
 PIVOT_STEPS = 5
 # Allowance, relative to the squared spread of the rows, for rounding in the matrix products.
-ROUNDING = 1e-10
-# Distances keep this many significant bits, so that those that differ only by rounding are ties.
-DISTANCE_BITS = 32
+ROUNDING = 1e-9
+# Distances that differ by less than this share differ only by rounding, and are ties.
+TIE_TOLERANCE = 1e-10
 
-NEIGHBOURS_FIELD = "neighbours array<struct<distance double, row_id bigint, label int>>"
+NEIGHBOURS_TYPE = "array<struct<distance double, row_id bigint, label int>>"
+NEIGHBOURS_FIELD = f"neighbours {NEIGHBOURS_TYPE}"
 
 
 @dataclass(frozen=True)
@@ -99,6 +100,11 @@ def nearest_neighbours(
         neighbours, _ = _search(matrix(visitors["point"]), present, k, visitors["_radius"].to_numpy())
         return with_columns(visitors.drop_columns(["point", "_radius"]), neighbours=neighbours)
 
+    @F.arrow_udf(NEIGHBOURS_TYPE)
+    def best_of(lists: pa.Array) -> pa.Array:
+        query = np.arange(len(lists)).repeat(lists.value_lengths())
+        return _first_k(k, len(lists), query, *map(np.asarray, lists.flatten().flatten()))[0]
+
     passed = [quoted(name) for name in queries.columns if name != "point"]
     first = meet(
         at_home.selectExpr("* EXCEPT (_cell)", "array(_cell) AS _cells"),
@@ -116,7 +122,8 @@ def nearest_neighbours(
         first.select(*passed, "neighbours")
         .unionByName(second.where("size(neighbours) > 0"))
         .groupBy(*passed)
-        .agg(*named(neighbours=f"slice(sort_array(flatten(collect_list(neighbours))), 1, {k})"))
+        .agg(*named(neighbours="flatten(collect_list(neighbours))"))
+        .withColumn("neighbours", best_of("neighbours"))
     )
 
 
@@ -171,34 +178,42 @@ def _with_home_cell(rows: DataFrame, pivots: dict[int, _Pivots]) -> DataFrame:
 
 
 def _search(points: np.ndarray, residents: pa.Table, k: int, radius: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
-    """Each point's nearest residents within its radius, and the distance of the k-th (infinite if there is none).
+    """:func:`_first_k` of the residents within each point's radius.
 
     A matrix product draws up a shortlist, whose distances are then computed exactly.
     """
-    query = found = np.zeros(0, np.int64)
-    distance = np.zeros(0)
+    shortlists = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(residents):
         others = matrix(residents["point"])
         spread = np.square(others - others[0]).sum(axis=1).max()
-        shortlists = []
         for piece, squares in squared_distances(points, others):
             bound = radius[piece] ** 2
             if len(others) > k:
-                is_loose = np.count_nonzero(squares <= bound[:, None], axis=1) > k
-                bound[is_loose] = np.partition(squares[is_loose], k - 1, axis=1)[:, k - 1]
+                # Each run of residents has one at its minimum, so the k-th smallest minimum is far enough.
+                minima = np.minimum.reduceat(squares, np.arange(0, len(others), max(1, len(others) // (4 * k))), axis=1)
+                bound = np.minimum(bound, np.partition(minima, k - 1, axis=1)[:, k - 1])
             near = np.flatnonzero(squares <= (bound + ROUNDING * (bound + spread))[:, None])
             query, found = near // len(others) + piece.start, near % len(others)
-            shortlists.append((query, found, np.sqrt(np.square(points[query] - others[found]).sum(axis=1))))
-        query, found, distance = map(np.concatenate, zip(*shortlists))
+            shortlists.append((query, found, np.linalg.norm(points[query] - others[found], axis=1)))
+    query, found, distance = map(np.concatenate, zip(*shortlists))
+    row_ids, labels = (residents[name].to_numpy()[found] for name in ("row_id", "label"))
+    return _first_k(k, len(points), query, distance, row_ids, labels)
+
+
+def _first_k(
+    k: int, n_queries: int, query: np.ndarray, distance: np.ndarray, row_ids: np.ndarray, labels: np.ndarray
+) -> tuple[pa.ListArray, np.ndarray]:
+    """Each query's k nearest candidates, and the distance of the k-th (infinite if there is none).
 
-    mantissa, exponent = np.frexp(distance)
-    distance = np.ldexp(np.rint(mantissa * 2**DISTANCE_BITS), exponent - DISTANCE_BITS)
-    row_ids = residents["row_id"].to_numpy()[found]
-    order = np.lexsort((row_ids, distance, query))
+    Candidates come in the order of their queries.
+    """
     place = np.arange(len(query)) - np.searchsorted(query, query)
+    order = np.lexsort((distance, query))
+    is_farther = (place == 0) | (np.diff(distance[order], prepend=0) > TIE_TOLERANCE * distance[order])
+    order = order[np.lexsort((row_ids[order], is_farther.cumsum()))]
+
+    radius = np.full(n_queries, np.inf)
+    radius[query[place == k - 1]] = distance[order[place == k - 1]]
     kept = order[place < k]
-    reach = np.full(len(points), np.inf)
-    reach[query[place == k - 1]] = distance[order[place == k - 1]]
-    fields = [distance[kept], row_ids[kept], residents["label"].to_numpy()[found[kept]]]
-    neighbours = pa.StructArray.from_arrays(fields, ["distance", "row_id", "label"])
-    return ragged_array(np.bincount(query[kept], minlength=len(points)), neighbours), reach
+    entries = pa.StructArray.from_arrays([distance[kept], row_ids[kept], labels[kept]], ["distance", "row_id", "label"])
+    return ragged_array(np.bincount(query[kept], minlength=n_queries), entries), radius

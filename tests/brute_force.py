@@ -42,7 +42,7 @@ def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 def nearest(points: np.ndarray, others: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions and distances of each point's k nearest others; ties go to the earlier one."""
     apart = distances(points, others)
-    positions = np.argsort(apart.round(10), axis=1, kind="stable")[:, :k]
+    positions = np.argsort(np.square(apart).round(9), axis=1, kind="stable")[:, :k]
     return positions, np.take_along_axis(apart, positions, axis=1)
 
 
