@@ -54,7 +54,9 @@ def with_linked_figures(html: Column, figures: Column) -> Column:
 
     def tag(found: Column, figure: Column) -> Column:
         before, after = (F.array_join(F.split(found[side], ALT_ATTRIBUTE, 2), "") for side in ("before", "after"))
-        return F.format_string('<img%s alt="%s" src="%s"%s>', before, _escaped(figure["alt"]), figure["asset_path"], after)
+        return F.format_string(
+            '<img%s alt="%s" src="%s"%s>', before, _escaped(figure["alt"]), figure["asset_path"], after
+        )
 
     tags = F.zip_with(_figure_parts(html, before=BEFORE_SOURCE, after=AFTER_SOURCE), figures, tag)
     pieces = F.zip_with(F.split(html, FIGURE_TAG), tags, lambda text, next_tag: F.concat_ws("", text, next_tag))
@@ -62,7 +64,9 @@ def with_linked_figures(html: Column, figures: Column) -> Column:
 
 
 def _figure_parts(html: Column, **groups: int) -> Column:
-    return F.arrays_zip(*(F.regexp_extract_all(html, F.lit(FIGURE_TAG), group).alias(name) for name, group in groups.items()))
+    return F.arrays_zip(
+        *(F.regexp_extract_all(html, F.lit(FIGURE_TAG), group).alias(name) for name, group in groups.items())
+    )
 
 
 def _escaped(text: Column) -> Column:

@@ -44,7 +44,9 @@ class Binning:
 
     def codes(self, rows: Batch) -> np.ndarray:
         numeric, indicators = (matrix(rows[name]) for name in ENCODED)
-        binned = [first + np.searchsorted(cuts, values) for first, cuts, values in zip(self.first, self.edges, numeric.T)]
+        binned = [
+            first + np.searchsorted(cuts, values) for first, cuts, values in zip(self.first, self.edges, numeric.T)
+        ]
         levels = np.where(indicators < 0, 0, indicators - sum(self.level_counts)) + self.n_cells - 1
         return np.column_stack([*binned, levels]).astype(self.code_type, order="C")
 

@@ -16,7 +16,7 @@ from fairfold.operators.cleaning import require_columns
 from fairfold.operators.encoding import ENCODED, ColumnEncoder, FeatureRoles, VectorEncoder, VectorFeatures
 from fairfold.operators.lookup import collect_small
 from fairfold.operators.ordering import DEFAULT_SEED
-from fairfold.session import concurrently
+from fairfold.session import concurrently, side_by_side
 from fairfold.sources.results import Run
 from fairfold.sources.scratch import materialize
 
@@ -84,7 +84,8 @@ class Fitted:
     def load(cls, run: Run) -> "Fitted":
         index = run.read_json("model.json")
         encoder, *families = (
-            getattr(importlib.import_module(module), kind).load(run.section(name)) for name, module, kind in index["parts"]
+            getattr(importlib.import_module(module), kind).load(run.section(name))
+            for name, module, kind in index["parts"]
         )
         problem = Problem(index["key"], index["label"], encoder.roles, tuple(index["classes"]))
         return cls(problem, encoder, families, index["parameters"])
@@ -100,11 +101,10 @@ def fit_candidates(training: DataFrame, problem: Problem, candidates: Candidates
     require_columns(training, [problem.key, problem.label, *problem.features.columns], "the training table")
     spark = training.sparkSession
     rows = _with_fit_no(training).where(column(problem.label).isNotNull())
-
-    def count_classes(labelled: DataFrame) -> list:
-        return collect_small(labelled.groupBy("fit_no", quoted(problem.label)).count(), "pairs of fit and class")
-
-    counts, encoder = concurrently(spark, lambda learn: learn(rows), [count_classes, problem.features.fit])
+    sizes = rows.groupBy("fit_no", quoted(problem.label)).count()
+    counts, encoder = side_by_side(
+        spark, lambda: collect_small(sizes, "pairs of fit and class"), lambda: problem.features.fit(rows)
+    )
     if not counts:
         raise ValueError("there are no labelled training rows")
     problem = replace(problem, classes=tuple(problem.classes or sorted({label for _, label, _ in counts})))

@@ -1,6 +1,7 @@
 """Voting and stacking on top of a set of member classifiers."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,14 +42,14 @@ def vote_and_stack(
     predictions = materialize(fit_candidates(training, problem, members, seed).predict(unseen))
     out_of_fold, on_test = predictions.where(f"fit_no != {FULL_FIT}"), predictions.where(f"fit_no = {FULL_FIT}")
 
-    def side_by_side(rows: DataFrame) -> DataFrame:
+    def member_features(rows: DataFrame) -> DataFrame:
         in_member_order = "sort_array(collect_list(struct(model_name, probabilities))).probabilities"
         return rows.groupBy(problem.key, "actual").agg(*named(features=f"flatten({in_member_order})"))
 
     stacking = Problem(problem.key, "actual", VectorFeatures())
-    stacked = fit_candidates(materialize(side_by_side(out_of_fold)), stacking, {"stacked": Logistic()}, seed)
+    stacked = fit_candidates(materialize(member_features(out_of_fold)), stacking, {"stacked": Logistic()}, seed)
     vote = majority_vote(on_test, [problem.key, "actual"]).withColumn("model_name", F.lit("vote"))
 
-    columns = ["model_name", problem.key, "actual", "predicted"]
-    holdout = on_test.select(columns).union(vote.select(columns)).union(stacked.predict(side_by_side(on_test)).select(columns))
+    parts = on_test, vote, stacked.predict(member_features(on_test))
+    holdout = reduce(DataFrame.union, (part.select("model_name", problem.key, "actual", "predicted") for part in parts))
     return Ensemble(out_of_fold.withColumnRenamed("fit_no", "fold_no"), holdout)

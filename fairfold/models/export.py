@@ -45,7 +45,12 @@ def portable_artifact(fitted: Fitted, model_format: ModelFormat, training_rows:
         }
 
     def categorical_input(name: str) -> Document:
-        return {"name": name, **model_format.categorical[name], "default": texts[name]["fill_level"], "options": options[name]}
+        return {
+            "name": name,
+            **model_format.categorical[name],
+            "default": texts[name]["fill_level"],
+            "options": options[name],
+        }
 
     statistics = {"imputer_statistics": "fill_number", "scaler_mean": "scaler_mean", "scaler_scale": "scaler_scale"}
     indicators = [f"categorical__{name}_{level}" for name, levels in options.items() for level in levels]
@@ -75,14 +80,19 @@ def expected_cases(spark: SparkSession, artifact: Document, model_format: ModelF
     """The artifact's boundary scenarios with the results that any other scorer must reproduce."""
     table = artifact_table(spark, artifact)
     models = PortableModels(table, model_format)
-    expected = "struct(predicted, map_from_arrays(classes, probabilities) AS probabilities, logits, warnings.message AS warnings, contributions)"
+    expected = """struct(predicted, map_from_arrays(classes, probabilities) AS probabilities, logits,
+        warnings.message AS warnings, contributions)"""
     scored = models.score(models.scenarios()).selectExpr(
         "scenario", f"struct({', '.join(model_format.inputs)}) AS input", f"{expected} AS expected"
     )
     cases = sorted(collect_small(scored, "expected cases"), key=lambda case: (case.scenario, case.input))
     if not cases:
         raise VerificationError(f"the model is not portable: {validate_artifacts(table, model_format).first().status}")
-    return {**_identity(artifact), "tolerance": CASE_TOLERANCE, "cases": [case.asDict(recursive=True) for case in cases]}
+    return {
+        **_identity(artifact),
+        "tolerance": CASE_TOLERANCE,
+        "cases": [case.asDict(recursive=True) for case in cases],
+    }
 
 
 def write_export(run: Run, artifact: Document, cases: Document) -> None:

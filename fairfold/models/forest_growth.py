@@ -126,7 +126,9 @@ def grow_forests(
         large = {no: groves[no] for no in numbers if sizes[groves[no].fit_no] > branch_rows}
         crowns = _grow_crowns(training.rows, Wave(large, binnings), rules, branch_rows)
         n_tasks = min(len(numbers) * math.ceil(branches_per_tree), max(len(numbers), 16 * shuffle_width(spark)))
-        table = _grow_branches(training.rows, Wave({no: groves[no] for no in numbers}, binnings, crowns), rules, n_tasks)
+        table = _grow_branches(
+            training.rows, Wave({no: groves[no] for no in numbers}, binnings, crowns), rules, n_tasks
+        )
         if crowns:
             stored = pa.concat_tables(_branch_table(grove_no, CROWN, crown) for grove_no, crown in crowns.items())
             table = table.union(spark.createDataFrame(stored, BRANCH_SCHEMA))

@@ -18,7 +18,7 @@ from fairfold.operators.encoding import FeatureRoles
 from fairfold.operators.lookup import local_table
 from fairfold.operators.ordering import DEFAULT_SEED
 from fairfold.operators.splits import OrderedSplit
-from fairfold.session import concurrently
+from fairfold.session import side_by_side
 from fairfold.sources.scratch import materialize
 
 LATE_METRICS = ("late_ap", "late_auc", "late_balanced_accuracy", "top_1_lift", "top_10_lift")
@@ -105,15 +105,12 @@ def validate_forward(
     fitted = fit_candidates(split.early, response_problem(features), {folds.winner: candidates[folds.winner]}, seed)
     late_scores = materialize(response_scores(fitted, split.late, key).drop("fold_no"))
 
-    budgets, areas, confusion, leaderboard = concurrently(
+    budgets, areas, confusion, leaderboard = side_by_side(
         spark,
-        lambda measure: measure(),
-        [
-            lambda: materialize(ranking.budget_table(late_scores, key, ["model_name"])),
-            lambda: ranking.ranking_metrics(late_scores, ["model_name"]).first(),
-            lambda: ranking.with_balanced_accuracy(ranking.threshold_counts(late_scores)).first(),
-            folds.leaderboard.collect,
-        ],
+        lambda: materialize(ranking.budget_table(late_scores, key, ["model_name"])),
+        lambda: ranking.ranking_metrics(late_scores, ["model_name"]).first(),
+        lambda: ranking.with_balanced_accuracy(ranking.threshold_counts(late_scores)).first(),
+        folds.leaderboard.collect,
     )
     lifts = dict(budgets.select("budget_share", "lift_vs_base").collect())
     late = [areas.average_precision, areas.roc_auc, confusion.balanced_accuracy, lifts[0.01], lifts[0.10]]

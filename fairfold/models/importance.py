@@ -81,8 +81,8 @@ def _variants(encoded: DataFrame, fitted: Fitted, n_repeats: int, seed: int) ->
         return f"array({', '.join(entries)}) AS {array}" if entries else array
 
     # The join's output grows by the number of features, so its tasks must not be merged by input size.
-    width = shuffle_width(encoded.sparkSession)
-    paired = own.repartition(width, "rank_no").hint("shuffle_hash").join(donors.repartition(width, "rank_no"), "rank_no")
+    own, donors = (side.repartition(shuffle_width(encoded.sparkSession), "rank_no") for side in (own, donors))
+    paired = own.join(donors, "rank_no")
     variants = paired.selectExpr("*", f"explode(sequence(0, {len(roles.columns) - 1})) AS shuffled").selectExpr(
         "fit_no",
         key,

@@ -96,7 +96,11 @@ def assign_clusters(rows: DataFrame, point: str, clusterings: Mapping[int, Clust
             # Plain differences, unlike a matrix product, treat equal rows alike down to the last bit.
             numbers.append(np.argmin([np.square(block - anchor).sum(axis=1) for anchor in clustering.anchors], axis=0))
             distances.append(np.linalg.norm(block - clustering.centres[numbers[-1]], axis=1))
-        fields = [np.tile(np.int32(list(clusterings)), len(block)), np.int32(numbers).T.ravel(), np.ravel(distances, "F")]
+        fields = [
+            np.tile(np.int32(list(clusterings)), len(block)),
+            np.int32(numbers).T.ravel(),
+            np.ravel(distances, "F"),
+        ]
         entries = pa.StructArray.from_arrays(fields, ["k", "cluster_no", "centre_distance"])
         return ragged_array(np.full(len(block), len(clusterings)), entries)
 

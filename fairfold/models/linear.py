@@ -85,14 +85,19 @@ class LinearFit:
 
 def predict_all(rows: DataFrame, features: str, fits: Mapping[str, LinearFit]) -> DataFrame:
     """Each row once per fit, with ``model_name`` and ``predicted``."""
-    entries = [F.struct(F.lit(name).alias("model_name"), fit.predict(features).alias("predicted")) for name, fit in fits.items()]
+    entries = [
+        F.struct(F.lit(name).alias("model_name"), fit.predict(features).alias("predicted"))
+        for name, fit in fits.items()
+    ]
     return rows.select("*", F.inline(F.array(*entries)))
 
 
 class RegressionData:
     """Everything that a set of regressions needs to know about the rows, per segment, from one pass."""
 
-    def __init__(self, rows: DataFrame, features: str, outcome: str, recipes: Iterable[Ridge], segment: str | None = None):
+    def __init__(
+        self, rows: DataFrame, features: str, outcome: str, recipes: Iterable[Ridge], segment: str | None = None
+    ):
         self._is_expanded = any(recipe.polynomial for recipe in recipes)
         inputs = polynomial_terms(features) if self._is_expanded else column(features)
         labelled = rows.where(f"{quoted(outcome)} IS NOT NULL")

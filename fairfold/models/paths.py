@@ -26,6 +26,6 @@ def walk_tree(rows: DataFrame, features: str, nodes: DataFrame) -> DataFrame:
         *named(
             step_no="node_depth + 1",
             feature_value=value,
-            direction="CASE WHEN feature_value <= threshold THEN 'left' WHEN feature_value > threshold THEN 'right' END",
+            direction="CASE feature_value <= threshold WHEN true THEN 'left' WHEN false THEN 'right' END",
         ),
     )

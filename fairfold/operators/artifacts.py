@@ -99,7 +99,8 @@ def compare_with_artifact(validated: DataFrame, artifact: Mapping[str, Any], tol
             "*",
             *named(
                 same_rows="model.training_rows <=> other.training_rows",
-                same_layout="model.classes <=> other.classes AND model.transformed_features <=> other.transformed_features",
+                same_layout="""model.classes <=> other.classes
+                    AND model.transformed_features <=> other.transformed_features""",
                 statistic_gap=gap(statistics),
                 coefficient_gap=f"if(same_layout, {gap(weights)}, NULL)",
                 verified="same_rows AND same_layout AND statistic_gap = 0 AND coefficient_gap = 0",

@@ -22,7 +22,7 @@ from fairfold.operators.lookup import Lookup, collect_small, local_table
 from fairfold.operators.ordering import number_rows
 from fairfold.operators.profiling import describe, stack_columns
 from fairfold.operators.scaling import Scaler
-from fairfold.session import concurrently
+from fairfold.session import side_by_side
 from fairfold.sources.results import Run
 
 ENCODED = ("numeric_values", "indicators")
@@ -65,14 +65,11 @@ class FeatureRoles:
     def fit(self, training: DataFrame) -> "ColumnEncoder":
         """Learn medians, scaling, most frequent levels and level lists per ``fit_no``."""
         require_columns(training, self.columns, "the training table")
-
-        def numeric() -> tuple[list[dict], None]:
-            return _numeric_statistics(training, self.numeric) if self.numeric else [], None
-
-        def categorical() -> tuple[list[dict], DataFrame | None]:
-            return _level_statistics(training, self.categorical) if self.categorical else ([], None)
-
-        (numbers, _), (texts, levels) = concurrently(training.sparkSession, lambda learn: learn(), [numeric, categorical])
+        numbers, (texts, levels) = side_by_side(
+            training.sparkSession,
+            lambda: _numeric_statistics(training, self.numeric) if self.numeric else [],
+            lambda: _level_statistics(training, self.categorical) if self.categorical else ([], None),
+        )
         return ColumnEncoder(self, [*numbers, *texts], levels)
 
 
@@ -191,8 +188,12 @@ class VectorFeatures:
     def fit(self, training: DataFrame) -> "VectorEncoder":
         require_columns(training, self.columns, "the training table")
         sizes = training.groupBy("fit_no").agg(F.max(F.size(quoted(self.column))))
-        scaler = Scaler.fit(training, self.column, ["fit_no"]) if self.standardize else None
-        return VectorEncoder(self, dict(collect_small(sizes, "fits")), scaler)
+        widths, scaler = side_by_side(
+            training.sparkSession,
+            lambda: dict(collect_small(sizes, "fits")),
+            lambda: Scaler.fit(training, self.column, ["fit_no"]) if self.standardize else None,
+        )
+        return VectorEncoder(self, widths, scaler)
 
 
 @dataclass(frozen=True)

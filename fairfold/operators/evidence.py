@@ -26,7 +26,9 @@ _SHAPE, _NOTEBOOK, _PAGE, _ASSET_LIST = -3, -2, -1, 0
 
 def file_digests(files: DataFrame) -> DataFrame:
     """Replace ``payload`` by its ``sha256`` and ``n_bytes``; both are null for a null payload."""
-    return files.selectExpr("* EXCEPT (payload)", "sha2(payload, 256) AS sha256", "bigint(octet_length(payload)) AS n_bytes")
+    return files.selectExpr(
+        "* EXCEPT (payload)", "sha2(payload, 256) AS sha256", "bigint(octet_length(payload)) AS n_bytes"
+    )
 
 
 def build_bundles(reports: DataFrame) -> DataFrame:
@@ -73,13 +75,17 @@ def bundle_files(built: DataFrame) -> DataFrame:
     """The page and the figures of each good report of :func:`build_bundles`, as files."""
     page = f"struct('{PAGE_PATH}' AS file_path, binary(html) AS payload)"
     figures = "transform(figures, figure -> struct(figure.asset_path AS file_path, figure.payload AS payload))"
-    return built.where("status = 'ok'").selectExpr("report_id AS bundle_id", f"inline(concat(array({page}), {figures}))")
+    return built.where("status = 'ok'").selectExpr(
+        "report_id AS bundle_id", f"inline(concat(array({page}), {figures}))"
+    )
 
 
 def audit_assets(bundles: DataFrame, files: DataFrame) -> DataFrame:
     """The ``status`` of every entry in a manifest's asset list, whatever the manifest's other faults."""
     entries = _parsed(bundles).selectExpr("bundle_id", f"posexplode({_assets()}) AS (position, entry)")
-    return _check_claims(entries, files).selectExpr("bundle_id", "position + 1 AS asset_no", "path AS asset_path", "status")
+    return _check_claims(entries, files).selectExpr(
+        "bundle_id", "position + 1 AS asset_no", "path AS asset_path", "status"
+    )
 
 
 def verify_bundles(bundles: DataFrame, files: DataFrame, check_notebook: bool = True) -> DataFrame:
@@ -89,7 +95,8 @@ def verify_bundles(bundles: DataFrame, files: DataFrame, check_notebook: bool =
         WHEN NOT {is_object('document')} THEN 'unreadable'
         WHEN NOT {as_number(member('document', 'schema_version'))} <=> {MANIFEST_VERSION} THEN 'bad_version'
         WHEN NOT ({is_object(notebook)} AND {is_object(artifact)}) THEN 'incomplete' END"""
-    asset_list = f"if({member('document', 'artifact.assets')} IS NOT NULL AND {_assets()} IS NULL, 'bad_asset_list', NULL)"
+    has_assets = f"{member('document', 'artifact.assets')} IS NOT NULL"
+    asset_list = f"if({has_assets} AND {_assets()} IS NULL, 'bad_asset_list', NULL)"
 
     def check(number: int | str, entry: str = "NULL", fault: str = "NULL") -> str:
         return f"struct({number} AS check_no, CAST({entry} AS variant) AS entry, string({fault}) AS fault)"

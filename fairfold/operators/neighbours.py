@@ -69,7 +69,9 @@ class _Pivots:
         sizes = self.n_cells[pivot]
         cells = np.arange(sizes.sum()) + (self.first_cell[pivot] - np.cumsum(sizes) + sizes).repeat(sizes)
         is_other = cells != home_cell
-        return ragged_array(np.bincount(query.repeat(sizes)[is_other], minlength=len(points)), pa.array(cells[is_other]))
+        return ragged_array(
+            np.bincount(query.repeat(sizes)[is_other], minlength=len(points)), pa.array(cells[is_other])
+        )
 
 
 def nearest_neighbours(
@@ -174,7 +176,9 @@ def _with_home_cell(rows: DataFrame, pivots: dict[int, _Pivots]) -> DataFrame:
                 yield with_columns(own.drop_columns("_salt"), _cell=cells)
 
     identity = ", ".join(quoted(name) for name in rows.columns if name != "point")
-    return rows.selectExpr("*", f"xxhash64({identity}) AS _salt").mapInArrow(assign, extended_schema(rows, "_cell bigint"))
+    return rows.selectExpr("*", f"xxhash64({identity}) AS _salt").mapInArrow(
+        assign, extended_schema(rows, "_cell bigint")
+    )
 
 
 def _search(points: np.ndarray, residents: pa.Table, k: int, radius: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:

@@ -13,6 +13,7 @@ from fairfold.operators.artifacts import ModelFormat, validate_artifacts
 from fairfold.operators.lookup import Lookup
 
 TOP_CONTRIBUTIONS = 5
+KIND_PREFIX = "^(numeric|categorical)__"
 
 # What users are told about an input, as templates for its label, unit and training range.
 NOT_FINITE = "%s must be a finite number."
@@ -35,6 +36,7 @@ class PortableModels:
         self._numeric = list(enumerate(map(quoted, model_format.numeric)))
         self._categorical = list(enumerate(map(quoted, model_format.categorical)))
         options = "preprocessing.categorical_options"
+        first_slot = f"{len(self._numeric)} + size(flatten(slice({options}, 1, j)))"
         models = (
             validate_artifacts(artifacts, model_format)
             .selectExpr("model_id", "inline(array_compact(array(model)))")
@@ -42,13 +44,13 @@ class PortableModels:
                 "model_id",
                 *named(
                     _classes="classes",
-                    _names="transform(transformed_features, name -> regexp_replace(name, '^(numeric|categorical)__', ''))",
+                    _names=f"transform(transformed_features, name -> regexp_replace(name, '{KIND_PREFIX}', ''))",
                     _coefficients="classifier.coefficients",
                     _intercepts="classifier.intercepts",
                     _means="preprocessing.scaler_mean",
                     _scales="preprocessing.scaler_scale",
                     _options=options,
-                    _offsets=f"transform({options}, (own, j) -> {len(self._numeric)} + size(flatten(slice({options}, 1, j))))",
+                    _offsets=f"transform({options}, (own, j) -> {first_slot})",
                     _numeric=_in_feature_order("numeric"),
                     _categorical=_in_feature_order("categorical"),
                 ),
@@ -67,7 +69,9 @@ class PortableModels:
         classes = range(self.format.n_classes)
         is_acceptable = [is_finite(name) for _, name in self._numeric]
         is_acceptable += [f"_slot_{j} IS NOT NULL" for j, _ in self._categorical]
-        is_outside = [f"{name} NOT BETWEEN _numeric[{i}].observed_min AND _numeric[{i}].observed_max" for i, name in self._numeric]
+        is_outside = [
+            f"{name} NOT BETWEEN _numeric[{i}].observed_min AND _numeric[{i}].observed_max" for i, name in self._numeric
+        ]
 
         def logit(k: int) -> str:
             terms = [f"_coefficients[{k}][{i}] * _value_{i}" for i, _ in self._numeric]
@@ -152,7 +156,9 @@ class PortableModels:
         return f"array_compact({_array(problems)})"
 
     def _warnings(self, is_outside: list[str]) -> str:
-        outside = (f"if({is_outside[i]}, struct(_numeric[{i}] AS input, {name} AS value), NULL)" for i, name in self._numeric)
+        outside = (
+            f"if({is_outside[i]}, struct(_numeric[{i}] AS input, {name} AS value), NULL)" for i, name in self._numeric
+        )
         return f"""transform(array_compact({_array(outside)}), found -> struct(
             found.input.name AS feature_name,
             found.value AS feature_value,
@@ -167,27 +173,24 @@ class PortableModels:
 
         Inactive indicators contribute 0, so only those among the very first features can reach the list.
         """
-        slots = ", ".join(f"_slot_{j}" for j, _ in self._categorical)
-        terms = [(str(i), f"_coefficients[_best][{i}] * _value_{i}") for i, _ in self._numeric]
-        terms += [(f"_slot_{j}", f"_coefficients[_best][_slot_{j}]") for j, _ in self._categorical]
-        candidates = [f"struct(-abs({amount}) AS rank, {slot} AS slot, {amount} AS amount)" for slot, amount in terms]
-        candidates += [
-            f"if({slot} >= size(_names) OR array_contains(array({slots}), {slot}), NULL, struct(0D AS rank, {slot} AS slot, 0D AS amount))"
+
+        def term(slot: int | str, amount: str) -> str:
+            return f"struct(-abs({amount}) AS rank, {slot} AS slot, {amount} AS amount)"
+
+        active = [f"_slot_{j}" for j, _ in self._categorical]
+        terms = [term(i, f"_coefficients[_best][{i}] * _value_{i}") for i, _ in self._numeric]
+        terms += [term(slot, f"_coefficients[_best][{slot}]") for slot in active]
+        terms += [
+            f"if({slot} < size(_names) AND {slot} NOT IN ({', '.join(['-1', *active])}), {term(slot, '0D')}, NULL)"
             for slot in range(len(self._numeric), TOP_CONTRIBUTIONS)
         ]
-        return f"""transform(slice(sort_array(array_compact({_array(candidates)})), 1, {TOP_CONTRIBUTIONS}), term -> struct(
+        largest = f"slice(sort_array(array_compact({_array(terms)})), 1, {TOP_CONTRIBUTIONS})"
+        return f"""transform({largest}, term -> struct(
             _names[term.slot] AS feature_name,
             term.amount AS contribution,
             if(term.amount >= 0, 'supports', 'pulls against') AS direction))"""
 
 
-def entries_of(scored: DataFrame, name: str) -> DataFrame:
-    """One row per entry of ``problems``, ``warnings`` or ``contributions``, with its fields and ``place``."""
-    # An inner explode would add a filter on the list, into which Spark copies the whole scoring formula.
-    exploded = scored.selectExpr("*", f"posexplode_outer({name})").where("pos IS NOT NULL")
-    return exploded.selectExpr(f"* EXCEPT ({name}, pos, col)", "pos + 1 AS place", "col.*")
-
-
 def ranked_classes(scored: DataFrame) -> DataFrame:
     """One row per scored request and ``class_name``, with its ``probability`` and its ``place`` from 1."""
     entries = "transform(probabilities, (chance, k) -> struct(-chance AS rank, k, classes[k] AS name, chance))"

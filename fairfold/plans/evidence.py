@@ -89,7 +89,9 @@ def evidence_verify(
 
 def manifest_asset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every figure that a manifest lists: safe path, presence, digest, size and meaningful alt text."""
-    return evidence.audit_assets(EVIDENCE_BUNDLES.read(spark, data_dir, "manifest"), EVIDENCE_FILES.read(spark, data_dir))
+    return evidence.audit_assets(
+        EVIDENCE_BUNDLES.read(spark, data_dir, "manifest"), EVIDENCE_FILES.read(spark, data_dir)
+    )
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,4 +50,5 @@ class Catalog:
         return self._look_up(rows, "feature_name", "get(feature_names, feature_no - 1)")
 
     def _look_up(self, rows: DataFrame, output: str, formula: str) -> DataFrame:
-        return rows.join(F.broadcast(self._table), "dataset", "left").selectExpr(*rows.columns, f"{formula} AS {output}")
+        described = rows.join(F.broadcast(self._table), "dataset", "left")
+        return described.selectExpr(*rows.columns, f"{formula} AS {output}")

@@ -11,7 +11,7 @@ from fairfold.operators.lookup import local_table
 from fairfold.operators.scoring import PortableModels, entries_of, ranked_classes
 from fairfold.plans.inputs import complete_specimens
 from fairfold.plans.species import SOFTMAX, SPECIES
-from fairfold.session import concurrently
+from fairfold.session import side_by_side
 from fairfold.sources.results import latest_run, publish
 from fairfold.sources.scratch import materialize
 from fairfold.sources.tables import BIRD_CATEGORIES, MEASUREMENTS, MODEL_ARTIFACTS, SCORE_REQUESTS
@@ -112,7 +112,7 @@ def model_refit_verify(
             read()
             return run.write("report", local_table(spark, [("exported", *[None] * 5, True)], VERIFICATION_SCHEMA))
 
-        (artifact, cases), (refit, refit_cases) = concurrently(spark, lambda step: step(), [read, lambda: _fit(spark, data_dir)])
+        (artifact, cases), (refit, refit_cases) = side_by_side(spark, read, lambda: _fit(spark, data_dir))
         export.require_same_cases(cases, refit_cases)
         exported = export.artifact_table(spark, artifact).select(F.lit("exported").alias("origin"), "*")
         stored = MODEL_ARTIFACTS.read(spark, data_dir, "artifact").select(F.lit("stored").alias("origin"), "*")

@@ -58,7 +58,8 @@ def class_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first sample of each class in source order."""
     labelled = MATRIX_SAMPLES.read(spark, data_dir, "dataset", "class_code", "features").dropna(subset="class_code")
     first = profiling.first_per_group(labelled, "sample_id", ["dataset", "class_code"])
-    return Catalog(spark, data_dir).name_classes(first).select("dataset", "class_code", "class_name", "sample_id", "features")
+    exemplars = Catalog(spark, data_dir).name_classes(first)
+    return exemplars.select("dataset", "class_code", "class_name", "sample_id", "features")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,23 +40,24 @@ class RegressionChoice:
     baseline: LinearFit
 
 
-def choose_regression(spark: SparkSession, data_dir: str, dataset: str = DATASET, seed: int = DEFAULT_SEED) -> RegressionChoice:
+def choose_regression(
+    spark: SparkSession, data_dir: str, dataset: str = DATASET, seed: int = DEFAULT_SEED
+) -> RegressionChoice:
     """Choose by validation RMSE, refit on train and validation rows, and predict the test rows once."""
     split = materialize(split_outcomes(spark, data_dir, dataset, seed).withColumnRenamed("outcome", "actual"))
     data = RegressionData(split, "features", "actual", REGRESSION_CANDIDATES.values(), "segment")
     trained = {name: data.fit(recipe, ["train"]) for name, recipe in REGRESSION_CANDIDATES.items()}
-    validated = regression_summary(predict_all(split.where("segment = 'validation'"), "features", trained), ["model_name"])
-    errors = {row.model_name: (row.rmse, row.mae, row.r2) for row in validated.collect()}
+    validated = predict_all(split.where("segment = 'validation'"), "features", trained)
+    summary = regression_summary(validated, ["model_name"])
+    errors = {row.model_name: (row.rmse, row.mae, row.r2) for row in summary.collect()}
     winner = min(REGRESSION_CANDIDATES, key=lambda name: errors[name][0])
 
     refit = {winner: data.fit(REGRESSION_CANDIDATES[winner], REFIT_SEGMENTS)}
     tested = predict_all(split.where("segment = 'test'"), "features", refit)
     sizes = ["train_rows", "validation_rows", "test_rows"]
     test = regression_summary(tested, sizes).first()
-    records = [
-        (name, *test[: len(sizes)], *errors[name], name == winner, *((test.rmse, test.mae, test.r2) if name == winner else [None] * 3))
-        for name in REGRESSION_CANDIDATES
-    ]
+    test_errors = dict.fromkeys(REGRESSION_CANDIDATES, (None, None, None)) | {winner: (test.rmse, test.mae, test.r2)}
+    records = [(name, *test[: len(sizes)], *errors[name], name == winner, *own) for name, own in test_errors.items()]
     return RegressionChoice(
         local_table(spark, records, LEADERBOARD_SCHEMA),
         tested.selectExpr("model_name", "sample_id", "actual", "predicted", "actual - predicted AS residual"),
@@ -73,7 +74,9 @@ def _coefficient_table(spark: SparkSession, data_dir: str, dataset: str, fit: Li
         "dataset string, feature_no int, coefficient double, place int, intercept double",
     )
     magnitude = F.abs("coefficient").alias("absolute_coefficient")
-    return Catalog(spark, data_dir).name_features(table).select("feature_no", "feature_name", "coefficient", magnitude, "place", "intercept")
+    return Catalog(spark, data_dir).name_features(table).select(
+        "feature_no", "feature_name", "coefficient", magnitude, "place", "intercept"
+    )
 
 
 def linear_coefficients(spark: SparkSession, data_dir: str, *, dataset: str = DATASET) -> DataFrame:
@@ -91,7 +94,12 @@ def ridge_regression(spark: SparkSession, data_dir: str, *, dataset: str = DATAS
 
 
 def regression_study(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, dataset: str = DATASET, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    dataset: str = DATASET,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Choose among linear, ridge and polynomial ridge regression by validation error, and test the winner once.
 

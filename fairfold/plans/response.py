@@ -14,7 +14,7 @@ from fairfold.models.importance import average_precision, permutation_importance
 from fairfold.models.logistic import Baseline, Logistic
 from fairfold.operators import profiling, ranking
 from fairfold.operators.ordering import DEFAULT_SEED
-from fairfold.operators.splits import split_in_order
+from fairfold.operators.splits import OrderedSplit, split_in_order
 from fairfold.plans.campaign import (
     CATEGORICAL_FEATURES,
     CONTACT_KEY,
@@ -37,6 +37,7 @@ __all__ = [
     "logistic_binary",
     "leakage_comparison",
     "response_permutation_importance",
+    "calling_list",
 ]
 
 # The candidates that are compared by default, and the names under which they are reported.
@@ -60,6 +61,18 @@ def _evaluate(spark: SparkSession, data_dir: str, candidates: Candidates, seed:
     return evaluate_folds(split_calls(spark, data_dir, features), CONTACT_KEY, features, candidates, seed)
 
 
+def _saved_model(spark: SparkSession, model_dir: str) -> Fitted:
+    return Fitted.load(latest_run(spark, model_dir).section("model"))
+
+
+def _early_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> tuple[Fitted, OrderedSplit]:
+    """The saved model, or else a class-weighted logistic one fitted on the early calls, and the split calls."""
+    saved = _saved_model(spark, model_dir) if model_dir else None
+    features = saved.problem.features if saved else pre_call_features()
+    split = split_calls(spark, data_dir, features)
+    return saved or fit_candidates(split.early, response_problem(features), BALANCED_LOGISTIC), split
+
+
 def forward_validation(
     spark: SparkSession,
     data_dir: str,
@@ -127,8 +140,8 @@ def pooled_oof_metrics(
         pooled = run.write("pooled_scores", folds.pooled_scores)
         areas = ranking.ranking_metrics(pooled, ["model_name"])
         budgets = ranking.budget_table(pooled, CONTACT_KEY, ["model_name"]).drop("n_rows", "base_rate")
-        report = budgets.join(areas, "model_name")
-        return run.write("pooled_metrics", report.select("budget_share", *areas.columns, "contacts", "responders", "lift_vs_base"))
+        columns = ["budget_share", *areas.columns, "contacts", "responders", "lift_vs_base"]
+        return run.write("pooled_metrics", budgets.join(areas, "model_name").select(columns))
 
 
 def campaign_response_report(
@@ -179,7 +192,8 @@ def logistic_binary(spark: SparkSession, data_dir: str, *, penalties: Sequence[f
     features = pre_call_features()
     split = split_calls(spark, data_dir, features)
     candidates = {str(c): Logistic(c, balanced=True) for c in penalties}
-    scores = response_scores(fit_candidates(split.early, response_problem(features), candidates), split.late, CONTACT_KEY)
+    fitted = fit_candidates(split.early, response_problem(features), candidates)
+    scores = response_scores(fitted, split.late, CONTACT_KEY)
     return scores.selectExpr("double(model_name) AS c", "contact_id", "target", "score")
 
 
@@ -212,9 +226,25 @@ def response_permutation_importance(
     ``model_dir`` names the output of a ``forward_validation`` run whose winner is to be examined. Without it, a
     class-weighted logistic model is fitted on the early calls.
     """
-    saved = Fitted.load(latest_run(spark, model_dir).section("model")) if model_dir else None
-    features = saved.problem.features if saved else pre_call_features()
-    split = split_calls(spark, data_dir, features)
-    fitted = saved or fit_candidates(split.early, response_problem(features), BALANCED_LOGISTIC)
+    fitted, split = _early_model(spark, data_dir, model_dir)
     importance = permutation_importance(fitted, split.late, average_precision, n_repeats, seed)
     return importance.withColumnsRenamed({"n_rows": "late_rows", "baseline": "baseline_ap"})
+
+
+def calling_list(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, share: float = ranking.PRIMARY_BUDGET
+) -> DataFrame:
+    """Put a response model to work: rank contacts by its score and mark those inside the calling budget.
+
+    With ``model_dir``, the output of a ``forward_validation`` run, its winner ranks all contacts of a new table.
+    Without it, a class-weighted logistic model is fitted on the early calls and ranks the late ones.
+    """
+    if model_dir:
+        fitted = _saved_model(spark, model_dir)
+        calls = CAMPAIGN_CONTACTS.read(spark, data_dir, *CALL_COLUMNS)
+        contacts = prepare_calls(calls, CONTACT_KEY, fitted.problem.features).withColumn("row_pos", F.col("contact_id"))
+    else:
+        fitted, split = _early_model(spark, data_dir)
+        contacts = split.late
+    scores = response_scores(fitted, contacts, CONTACT_KEY).select("model_name", "contact_id", "score")
+    return ranking.flag_budget(scores, CONTACT_KEY, ["model_name"], share).drop("n_rows")

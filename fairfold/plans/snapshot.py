@@ -11,7 +11,7 @@ from fairfold.operators.lookup import local_table
 from fairfold.operators.ordering import DEFAULT_SEED
 from fairfold.plans.regression import choose_regression
 from fairfold.plans.wines import sweep_wines
-from fairfold.session import concurrently
+from fairfold.session import side_by_side
 from fairfold.sources.results import latest_run, publish
 from fairfold.sources.tables import ddl
 
@@ -34,8 +34,11 @@ DECIMALS = {"silhouette": 3, "adjusted_rand_index": 3, "test_rmse": 2, "test_r2"
 
 
 def _headline_results(spark: SparkSession, data_dir: str, seed: int) -> dict[str, Any]:
-    studies = [lambda: sweep_wines(spark, data_dir, seed=seed).summary, lambda: choose_regression(spark, data_dir, seed=seed).leaderboard]
-    clustering, regression = concurrently(spark, lambda study: study().where("selected").first().asDict(), studies)
+    clustering, regression = side_by_side(
+        spark,
+        lambda: sweep_wines(spark, data_dir, seed=seed).summary.where("selected").first().asDict(),
+        lambda: choose_regression(spark, data_dir, seed=seed).leaderboard.where("selected").first().asDict(),
+    )
     measured = clustering | regression
     return {
         "schema_version": SNAPSHOT_VERSION,
@@ -71,7 +74,7 @@ def metrics_snapshot(
     if mode == "write":
         recorded, is_current = write(), None
     elif mode == "both":
-        recorded, rebuilt = concurrently(spark, lambda step: step(), [write, build])
+        recorded, rebuilt = side_by_side(spark, write, build)
         is_current = recorded == rebuilt
     elif mode == "check" and output_dir:
         recorded, is_current = latest_run(spark, output_dir).read_json(SNAPSHOT_FILE), True

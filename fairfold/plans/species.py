@@ -85,7 +85,11 @@ def logistic_multinomial(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = fit_candidates(complete_specimens(spark, data_dir), SPECIES, SOFTMAX)
     specimens = count_missing(SPECIMENS.read(spark, data_dir), list(BIRD_COLUMNS), "gaps")
     return fitted.per_class(fitted.predict(specimens, ["gaps"])).selectExpr(
-        "specimen_id", "class AS class_name", "gaps = 0 AS was_training", "probability", "class = predicted AS is_predicted"
+        "specimen_id",
+        "class AS class_name",
+        "gaps = 0 AS was_training",
+        "probability",
+        "class = predicted AS is_predicted",
     )
 
 
@@ -166,7 +170,8 @@ def feature_ablation(
         return fitted.predict(test).select(F.lit(name).alias("feature_set"), SPECIES.key, "actual", "predicted")
 
     with publish(spark, "feature_ablation", output_dir) as run:
-        predictions = run.write("holdout_predictions", reduce(DataFrame.union, concurrently(spark, predict, FEATURE_SETS)))
+        per_set = concurrently(spark, predict, FEATURE_SETS)
+        predictions = run.write("holdout_predictions", reduce(DataFrame.union, per_set))
         return run.write("scores", holdout_scores(predictions, ["feature_set"], train.count()))
 
 

@@ -1,6 +1,7 @@
 """Trees, forests and ensembles of trees on the numeric matrices."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +80,9 @@ def decision_paths(
     fitted = fit_candidates(samples, CLASSES, {MODEL: Forest.single_tree(max_depth)})
     leaf_code = F.when(F.isnull("feature"), F.get(fitted.problem.class_labels(), "label"))
     nodes = _with_feature_names(fitted.families[0].nodes(MODEL), catalog, dataset)
-    nodes = catalog.name_classes(nodes.withColumns({"dataset": F.lit(dataset), "class_code": leaf_code}), output="predicted_class")
+    nodes = catalog.name_classes(
+        nodes.withColumns({"dataset": F.lit(dataset), "class_code": leaf_code}), output="predicted_class"
+    )
     with publish(spark, "decision_paths", output_dir) as run:
         steps = walk_tree(samples.select("sample_id", "features"), "features", run.write("nodes", nodes))
         columns = ["sample_id", "step_no", "node_no", "feature_name", "threshold", "feature_value", "direction"]
@@ -91,7 +94,7 @@ def random_forest(
 ) -> DataFrame:
     """Fit a random forest on a two-class dataset and give each unlabelled sample its probability of class 1."""
     samples = dataset_samples(spark, data_dir, dataset)
-    problem = Problem(CLASSES.key, CLASSES.label, CLASSES.features, classes=(0, 1))
+    problem = replace(CLASSES, classes=(0, 1))
     fitted = fit_candidates(samples, problem, {MODEL: Forest(n_trees)}, seed)
     predictions = fitted.predict(samples.where("class_code IS NULL"))
     return predictions.selectExpr("sample_id", "probabilities[1] AS probability", "predicted AS predicted_code")
@@ -111,23 +114,28 @@ def _tree_study(
 ) -> DataFrame:
     """Compare single trees with forests at each depth; ties go to the tree, and then to the shallower one."""
     families = {"Decision Tree": Forest.single_tree, "Random Forest": lambda depth: Forest(n_trees, depth)}
-    candidates = {f"{family}/{depth}": recipe(depth or MAX_DEPTH) for family, recipe in families.items() for depth in depths}
+    candidates = {
+        f"{family}/{depth}": recipe(depth or MAX_DEPTH) for family, recipe in families.items() for depth in depths
+    }
     catalog = Catalog(run.spark, data_dir)
     split = materialize(hold_out(dataset_samples(run.spark, data_dir, dataset), seed))
     selection = select_and_evaluate(split, CLASSES, candidates, metric, N_FOLDS, seed)
 
     leaderboard = selection.leaderboard.withColumnRenamed("model_name", "candidate").selectExpr(
-        "split_part(candidate, '/', 1) AS model_name", "split_part(candidate, '/', 2) AS max_depth", "* EXCEPT (candidate)"
+        "split_part(candidate, '/', 1) AS model_name",
+        "split_part(candidate, '/', 2) AS max_depth",
+        "* EXCEPT (candidate)",
     )
     predictions = selection.holdout_predictions.withColumn("dataset", F.lit(dataset))
     confusion = catalog.name_classes(metrics.confusion_matrix(predictions, ["dataset"]), "actual", "actual_name")
+    importances = _ranked_importances(selection.fitted, selection.winner, catalog, dataset)
     run.write_all(
         design=split.select("sample_id", "segment", "fold_no"),
         leaderboard=leaderboard,
         holdout_predictions=predictions,
         class_report=catalog.name_classes(metrics.class_report(predictions, ["dataset"])),
         confusion_matrix=catalog.name_classes(confusion, "predicted", "predicted_name"),
-        top_features=_ranked_importances(selection.fitted, selection.winner, catalog, dataset).where(f"place <= {TOP_FEATURES}"),
+        top_features=importances.where(f"place <= {TOP_FEATURES}"),
     )
     return leaderboard.drop("weighted_f1")
 

@@ -30,6 +30,9 @@ class _Points:
         self._scaler = Scaler.fit(samples, "features", ["dataset"])
         self.rows = materialize(self._scaler.transform(samples, "features", "point"))
 
+    def sweep(self, ks: Sequence[int], seed: int) -> ClusterSweep:
+        return sweep_clusters(self.rows, "sample_id", "point", "class_code", ks, N_STARTS, seed)
+
     def in_original_units(self, centres: DataFrame) -> DataFrame:
         """Add each standardized ``centre`` as ``features``."""
         return self._scaler.inverse(centres.withColumn("dataset", F.lit(self._dataset)), "centre", "features")
@@ -39,7 +42,7 @@ def sweep_wines(
     spark: SparkSession, data_dir: str, ks: Sequence[int] = CLUSTER_COUNTS, seed: int = DEFAULT_SEED
 ) -> ClusterSweep:
     """The sweep of :func:`wine_cluster_study` alone, without its reports."""
-    return sweep_clusters(_Points(spark, data_dir, DATASET).rows, "sample_id", "point", "class_code", ks, N_STARTS, seed)
+    return _Points(spark, data_dir, DATASET).sweep(ks, seed)
 
 
 def kmeans(
@@ -57,7 +60,9 @@ def kmeans(
     """
     points = _Points(spark, data_dir, dataset)
     clusterings = best_kmeans(points.rows, "sample_id", "point", [k], N_STARTS, seed)
-    assignments = assign_clusters(points.rows, "point", clusterings).select("sample_id", "cluster_no", "centre_distance")
+    assignments = assign_clusters(points.rows, "point", clusterings).select(
+        "sample_id", "cluster_no", "centre_distance"
+    )
     with publish(spark, "kmeans", output_dir) as run:
         centres = points.in_original_units(centre_table(spark, clusterings))
         return run.write_all(assignments=assignments, centres=centres)["assignments"]
@@ -77,13 +82,15 @@ def wine_cluster_study(
     centres on two principal components, and the table of ``classes_by_cluster``.
     """
     points, catalog = _Points(spark, data_dir, DATASET), Catalog(spark, data_dir)
-    sweep = sweep_clusters(points.rows, "sample_id", "point", "class_code", ks, N_STARTS, seed)
+    sweep = points.sweep(ks, seed)
     selected = {sweep.selected_k: sweep.clusterings[sweep.selected_k]}
     members = materialize(assign_clusters(points.rows, "point", selected).drop("point"))
     centres = points.in_original_units(centre_table(spark, selected))
     plane = principal_components(points.rows, "features").project("features")
     on_plane = [plane[0].alias("pc1"), plane[1].alias("pc2")]
-    labelled = members.where("class_code IS NOT NULL").selectExpr("dataset", "class_code AS actual", "cluster_no AS predicted")
+    labelled = members.where("class_code IS NOT NULL").selectExpr(
+        "dataset", "class_code AS actual", "cluster_no AS predicted"
+    )
     crosstab = metrics.crosstab(labelled, ["dataset"]).toDF("dataset", "class_code", "cluster_no", "n_rows")
     with publish(spark, "wine_cluster_study", output_dir) as run:
         run.write_all(

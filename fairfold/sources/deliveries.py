@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from fairfold.errors import VerificationError
 from fairfold.functions.columns import named, quoted
+from fairfold.operators.cleaning import require_columns
 from fairfold.operators.lookup import arrow_table
 from fairfold.operators.ordering import number_rows
 from fairfold.sources.scratch import materialize
@@ -35,7 +36,17 @@ LINE_SCHEMA = "file_id bigint, file_kind string, row_no bigint, reason string, d
 LEDGER_SCHEMA = """file_id bigint, file_kind string, status string, missing_columns string,
     good_records bigint, bad_records bigint"""
 
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, KeyError, ValueError, EOFError, OSError, RuntimeError, OverflowError)
+_UNREADABLE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    KeyError,
+    ValueError,
+    EOFError,
+    OSError,
+    RuntimeError,
+    OverflowError,
+)
 
 
 @dataclass(frozen=True)
@@ -74,6 +85,22 @@ def scan_folder(spark: SparkSession, path: str, file_kind: str, min_bytes: int |
     )
 
 
+def read_csv(spark: SparkSession, path: str, layout: CsvLayout, quoted_line_breaks: bool = False) -> DataFrame:
+    """Trusted CSV files that are too large to be payloads. They share one header, and a bad record is an error.
+
+    Unless cells may hold line breaks, each file is split among many tasks.
+    """
+    dialect = {"sep": layout.separator, "escape": '"', "multiLine": quoted_line_breaks}
+    cells = spark.read.csv(path, header=True, enforceSchema=False, mode="FAILFAST", **dialect)
+    require_columns(cells, layout.header, path)
+    return cells.selectExpr(
+        *(
+            f"CAST({_unless_missing(quoted(spelled))} AS {sql_type}) AS {quoted(name)}"
+            for spelled, (name, sql_type) in zip(layout.header, layout.columns.items())
+        )
+    )
+
+
 def check_integrity(files: DataFrame) -> DataFrame:
     """Add ``actual_bytes``, ``actual_sha256`` and ``status``. A null expectation skips its check."""
     return files.select(
@@ -146,8 +173,12 @@ def load_deliveries(files: DataFrame, layouts: Mapping[str, CsvLayout]) -> Deliv
     return Delivery(records, lines.where("reason IS NOT NULL"), ledger)
 
 
+def _unless_missing(cell: str) -> str:
+    return f"if({cell} IN {MISSING_CELLS}, NULL, {cell})"
+
+
 def _cell(position: int) -> str:
-    return f"if(cells[{position}] IN {MISSING_CELLS}, NULL, cells[{position}])"
+    return _unless_missing(f"cells[{position}]")
 
 
 def _typed_cells(layout: CsvLayout) -> list[str]:
@@ -162,9 +193,10 @@ def _unreadable_numbers(layout: CsvLayout) -> str:
     failures = ["NULL"]
     for position, (name, sql_type) in enumerate(layout.columns.items()):
         cell = _cell(position)
-        if sql_type != "string":
-            reads = f"{cell} RLIKE r'{DECIMAL_NUMBER}'" if sql_type == "double" else f"try_cast({cell} AS {sql_type}) IS NOT NULL"
-            failures.append(f"if({cell} IS NULL OR {reads}, NULL, '{name}')")
+        if sql_type == "double":
+            failures.append(f"if({cell} NOT RLIKE r'{DECIMAL_NUMBER}', '{name}', NULL)")
+        elif sql_type != "string":
+            failures.append(f"if({cell} IS NOT NULL AND try_cast({cell} AS {sql_type}) IS NULL, '{name}', NULL)")
     return f"concat_ws(', ', {', '.join(failures)})"
 
 

@@ -46,7 +46,14 @@ def best_inertia(points, k):
 def test_silhouette_is_exact_across_blocks(spark, data_dir, logged_scores, monkeypatch):
     monkeypatch.setattr(silhouette, "BLOCK_ROWS", 100)
     expected = [
-        ("wines", name, int(cluster), int(np.sum(clusters == cluster)), scores[clusters == cluster].mean(), scores.mean())
+        (
+            "wines",
+            name,
+            int(cluster),
+            int(np.sum(clusters == cluster)),
+            scores[clusters == cluster].mean(),
+            scores.mean(),
+        )
         for name, (clusters, scores) in logged_scores.items()
         for cluster in np.unique(clusters)
     ]
@@ -55,13 +62,20 @@ def test_silhouette_is_exact_across_blocks(spark, data_dir, logged_scores, monke
 
 def test_estimate_grows_its_sample_until_it_is_close(spark, data_dir, logged_scores, monkeypatch):
     monkeypatch.setattr(silhouette, "PILOT_ROWS", 30)
-    expected = [("wines", name, len(scores), len(set(clusters)), scores.mean()) for name, (clusters, scores) in logged_scores.items()]
+    expected = [
+        ("wines", name, len(scores), len(set(clusters)), scores.mean())
+        for name, (clusters, scores) in logged_scores.items()
+    ]
     assert_same_rows(prediction_logs.approx_silhouette(spark, data_dir, max_error=0.03), expected, tolerance=0.03)
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_silhouette_of_singletons_equal_points_and_a_lone_cluster(spark):
-    clusterings = {"lone": [(0, 1), (0, 2)], "equal": [(0, 0.3), (0, 0.3), (1, 0.3), (1, 0.3)], "single": [(0, 0), (0, 1), (1, 3)]}
+    clusterings = {
+        "lone": [(0, 1), (0, 2)],
+        "equal": [(0, 0.3), (0, 0.3), (1, 0.3), (1, 0.3)],
+        "single": [(0, 0), (0, 1), (1, 3)],
+    }
     rows = [(name, no, cluster, [x]) for name, own in clusterings.items() for no, (cluster, x) in enumerate(own)]
     members = local_table(spark, rows, "name string, row_id bigint, cluster int, point array<double>")
     expected = [("lone", 0, 2, None, None), ("equal", 0, 2, 0.0, 0.0), ("equal", 1, 2, 0.0, 0.0)]
@@ -79,22 +93,30 @@ def test_kmeans_refines_sampled_starts_on_all_rows(spark, data_dir, wine_points,
     assert found.cluster_no.unique().tolist() == [0, 1, 2] and np.mean(apart.argmin(axis=1) != clusters) < 0.005
     centres = latest_run(spark, str(tmp_path)).read("centres").toPandas().sort_values("cluster_no")
     np.testing.assert_allclose(np.stack(centres.features), cluster_means(np.stack(rows.features), clusters))
-    assert centres.inertia[0] == pytest.approx(np.sum(found.centre_distance**2)) and centres.inertia[0] < 1.001 * best_inertia(points, 3)
+    assert centres.inertia[0] == pytest.approx(
+        np.sum(found.centre_distance**2)
+    ) and centres.inertia[0] < 1.001 * best_inertia(points, 3)
 
 
 def test_kmeans_with_fewer_distinct_points_than_clusters(spark):
-    found = kmeans.best_kmeans(spark.range(9).selectExpr("id", "array(id % 2 * 0.1D) AS point"), "id", "point", [3], n_starts=2)[3]
+    found = kmeans.best_kmeans(
+        spark.range(9).selectExpr("id", "array(id % 2 * 0.1D) AS point"), "id", "point", [3], n_starts=2
+    )[3]
     assert found.sizes.tolist() == [5, 4] and found.inertia == pytest.approx(0)
 
 
 def test_sweep_agrees_with_its_written_assignments(spark, data_dir, wine_points, tmp_path):
     rows, points = wine_points
     sweep = wines.wine_cluster_study(spark, data_dir, str(tmp_path)).toPandas()
-    assignments = latest_run(spark, str(tmp_path)).read("assignments").toPandas().pivot(index="sample_id", columns="k", values="cluster_no")
+    assignments = latest_run(spark, str(tmp_path)).read("assignments").toPandas().pivot(
+        index="sample_id", columns="k", values="cluster_no"
+    )
     for entry in sweep.itertuples():
         clusters = assignments.loc[rows.index, entry.k].to_numpy()
         assert entry.inertia == pytest.approx(np.sum((points - cluster_means(points, clusters)[clusters]) ** 2))
         assert entry.inertia < 1.01 * best_inertia(points, entry.k)
         assert entry.silhouette == pytest.approx(brute_force.silhouette_scores(points, clusters).mean(), abs=0.01)
     assert sweep.k.tolist() == list(range(2, 9))
-    assert sweep.index[sweep.selected].tolist() == sweep.adjusted_rand_index.dropna().index.tolist() == [sweep.silhouette.idxmax()]
+    assert sweep.index[sweep.selected].tolist() == sweep.adjusted_rand_index.dropna().index.tolist() == [
+        sweep.silhouette.idxmax()
+    ]

@@ -5,8 +5,9 @@ import zipfile
 
 import pytest
 
-from fairfold.errors import VerificationError
+from fairfold.errors import MissingColumnsError, VerificationError
 from fairfold.plans import ingest
+from fairfold.sources.deliveries import read_csv
 from fairfold.sources.results import latest_run
 from fairfold.streaming.jobs import stream_file_ingest
 from tests.support import assert_same_rows, records, write_like
@@ -37,7 +38,13 @@ def read_in_memory(file: dict) -> tuple[str, str | None, list[tuple], int]:
         try:
             if None not in cells and None not in cells.values():
                 typed = zip((cells[name] for name in layout.header), layout.columns.values())
-                good.append((file["file_id"], row_no, *(None if cell in ("", "NA") else READERS[kind](cell) for cell, kind in typed)))
+                good.append(
+                    (
+                        file["file_id"],
+                        row_no,
+                        *(None if cell in ("", "NA") else READERS[kind](cell) for cell, kind in typed),
+                    )
+                )
         except ValueError:
             continue
     return "loaded", None, good, len(lines) - len(good)
@@ -55,7 +62,9 @@ def deliver(data_dir, folder, *payloads):
     return write_like(data_dir, "source_files", files, folder)
 
 
-@pytest.mark.parametrize("job, kind", [(ingest.campaign_archive_ingest, "campaign_zip"), (ingest.survey_csv_ingest, "survey_csv")])
+@pytest.mark.parametrize(
+    "job, kind", [(ingest.campaign_archive_ingest, "campaign_zip"), (ingest.survey_csv_ingest, "survey_csv")]
+)
 def test_records_equal_those_read_in_memory(spark, data_dir, job, kind):
     files = [file for file in distinct_files(data_dir) if file["file_kind"] == kind]
     assert_same_rows(job(spark, data_dir), [record for file in files for record in read_in_memory(file)[2]])
@@ -72,7 +81,7 @@ def test_streamed_ledger_equals_the_one_kept_in_memory(spark, data_dir):
 def test_odd_records_and_files_are_quarantined_with_a_reason(spark, data_dir, tmp_path):
     # These files are made up for the test, and deliberately damaged.
     lines = ['"A,""b""\nc", NA,1e1,.5,NA,,x,2021', "", "A,B,1d,2,3,4,x,2021.0", "A,B,1,2,3,4,x,3000000000", "A,B"]
-    odd = ("﻿" + "\r\n".join([HEADER, *lines])).encode()
+    odd = ("\ufeff" + "\r\n".join([HEADER, *lines])).encode()
     late_damage = (HEADER + "\nA,B,1,2,3,4,x,2021" * 1000).encode() + b"\xff"
     folder = deliver(data_dir, tmp_path / "in", odd, late_damage, b"species,sex\n", HEADER.encode(), None)
 
@@ -104,3 +113,11 @@ def test_files_can_come_straight_from_a_folder(spark, tmp_path):
         (tmp_path / f"{name}.csv").write_text(f"{HEADER}\n{name},B,1,2,3,4,x,2021\n")
     loaded = ingest.survey_csv_ingest(spark, str(tmp_path), files=str(tmp_path))
     assert_same_rows(loaded.select("file_id", "species"), [(1, "a"), (2, "b")])
+
+
+def test_large_csv_files_are_matched_by_header_name(spark, tmp_path):
+    (tmp_path / "birds.csv").write_text(f"extra,{','.join(reversed(HEADER.split(',')))}\n9,2021,,NA,3,2,1.5,B,A\n")
+    layout = ingest.LAYOUTS["survey_csv"]
+    assert_same_rows(read_csv(spark, str(tmp_path), layout), [("A", "B", 1.5, 2.0, 3.0, None, None, 2021)])
+    with pytest.raises(MissingColumnsError, match="age, campaign"):
+        read_csv(spark, str(tmp_path), ingest.LAYOUTS["campaign_zip"])

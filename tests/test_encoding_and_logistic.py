@@ -25,7 +25,10 @@ ROLES = FeatureRoles(["x"], ["colour"])
 def shapes(spark):
     """Rows whose label, 0 to 2, follows a number and a colour with some noise."""
     return spark.range(300).selectExpr(
-        "id", "sin(id) * 3 AS x", "concat('c', id % 7) AS colour", "int(x + id % 7 / 3 + cos(id * id) * 2 > 2) + int(id % 11 = 0) AS label"
+        "id",
+        "sin(id) * 3 AS x",
+        "concat('c', id % 7) AS colour",
+        "int(x + id % 7 / 3 + cos(id * id) * 2 > 2) + int(id % 11 = 0) AS label",
     )
 
 
@@ -38,7 +41,11 @@ def probabilities(fitted, rows) -> pd.Series:
 def test_encoder_handles_gaps_ties_constants_and_unseen_levels(spark, monkeypatch, max_inline_levels):
     monkeypatch.setattr(encoding, "MAX_INLINE_LEVELS", max_inline_levels)
     schema = "fit_no int, id int, `a.b` double, flat double, absent double, tied string, blank string"
-    training = [(1, 0, 1, 0.1, None, "b", None), (1, 1, 3, 0.1, None, "a", None), (1, 2, float("nan"), 0.1, None, None, None)]
+    training = [
+        (1, 0, 1, 0.1, None, "b", None),
+        (1, 1, 3, 0.1, None, "a", None),
+        (1, 2, float("nan"), 0.1, None, None, None),
+    ]
     encoder = FeatureRoles(["a.b", "flat", "absent"], ["blank", "tied"]).fit(local_table(spark, training, schema))
     unseen = [(1, 3, None, 1.1, 5, None, "new"), (1, 4, 3, None, None, "b", None), (1, 5, 2, 0.1, 0, "B", None)]
     encoded = encoder.transform(local_table(spark, unseen, schema)).select("id", *encoding.ENCODED)
@@ -52,7 +59,12 @@ def test_each_fold_is_encoded_from_its_own_training_rows(spark, small_data_dir):
     for _, fold in campaign.fold_safe_preprocess(spark, small_data_dir).toPandas().groupby("fold_no"):
         training, validation = (fold.contact_id[fold.fold_role == role] for role in ("train", "validation"))
         assert training.max() < validation.min() and len(fold) == np.sum(prepared.index <= validation.max())
-        expected = brute_force.encode(prepared.loc[training], prepared.loc[fold.contact_id], campaign.NUMERIC_FEATURES, campaign.CATEGORICAL_FEATURES)
+        expected = brute_force.encode(
+            prepared.loc[training],
+            prepared.loc[fold.contact_id],
+            campaign.NUMERIC_FEATURES,
+            campaign.CATEGORICAL_FEATURES,
+        )
         np.testing.assert_allclose(np.stack(fold.numeric_values), expected[:, :10], atol=1e-9)
         assert list(map(list, fold.active_indicators)) == [np.flatnonzero(row).tolist() for row in expected[:, 10:]]
         assert set(fold.indicator_count) == {expected.shape[1] - 10}
@@ -65,7 +77,9 @@ def test_duration_needs_an_explicit_opt_in(spark, small_data_dir):
 
 
 def test_missing_source_columns_are_named_in_order(spark, small_data_dir, tmp_path):
-    frame(small_data_dir, "campaign_contacts").drop(columns=["y", "age"]).to_parquet(tmp_path / "campaign_contacts.parquet")
+    frame(small_data_dir, "campaign_contacts").drop(columns=["y", "age"]).to_parquet(
+        tmp_path / "campaign_contacts.parquet"
+    )
     with pytest.raises(MissingColumnsError, match="age, y"):
         campaign.campaign_prepare(spark, str(tmp_path))
 
@@ -84,7 +98,9 @@ def test_wide_models_reach_the_same_optimum(spark, shapes, monkeypatch, label):
     rows, problem = shapes.selectExpr("id", "x", "colour", f"{label} AS label"), Problem("id", "label", ROLES)
     newton = probabilities(fit_candidates(rows, problem, {"m": Logistic()}), rows)
     monkeypatch.setattr(logistic, "MAX_NEWTON_PARAMETERS", 1)
-    np.testing.assert_allclose(probabilities(fit_candidates(rows, problem, {"m": Logistic()}), rows)["m"], newton["m"], atol=1e-4)
+    np.testing.assert_allclose(
+        probabilities(fit_candidates(rows, problem, {"m": Logistic()}), rows)["m"], newton["m"], atol=1e-4
+    )
 
 
 def test_baselines_and_fits_that_lack_a_class(spark, shapes):
@@ -94,7 +110,9 @@ def test_baselines_and_fits_that_lack_a_class(spark, shapes):
     asked = shapes.where("id = 1").selectExpr("*", "explode(array(0, 1, 2)) AS fit_no")
     found = {(row.model_name, row.fit_no): row.probabilities for row in fitted.predict(asked).collect()}
     assert found["softmax", 0] == found["majority", 2] == [1, 0, 0] and found["softmax", 1][2] == 0
-    assert found["priors", 2] == pytest.approx(shapes.toPandas().label.value_counts(normalize=True).sort_index().tolist())
+    assert found["priors", 2] == pytest.approx(
+        shapes.toPandas().label.value_counts(normalize=True).sort_index().tolist()
+    )
 
 
 def test_saved_models_predict_as_before(spark, shapes, tmp_path):

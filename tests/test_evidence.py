@@ -26,34 +26,56 @@ def image(data: str = "QUJD", kind: str = "png") -> str:
 
 
 def claim(file: str, **changes) -> dict:
-    return {"path": file, "sha256": sha256(FILES[file] or b""), "bytes": len(FILES[file] or b""), "alt": "A curve"} | changes
+    return {
+        "path": file,
+        "sha256": sha256(FILES[file] or b""),
+        "bytes": len(FILES[file] or b""),
+        "alt": "A curve",
+    } | changes
 
 
 def manifest(*assets, notebook=claim("n.ipynb"), **page_changes) -> dict:
-    return {"schema_version": 1, "source": {"notebook": notebook}, "artifact": claim("r.html", **{"assets": assets, **page_changes})}
+    return {
+        "schema_version": 1,
+        "source": {"notebook": notebook},
+        "artifact": claim("r.html", **{"assets": assets, **page_changes}),
+    }
 
 
 def write_bundles(data_dir, folder, manifests) -> str:
     texts = [json.dumps(document) if isinstance(document, dict) else document for document in manifests]
-    files = [{"bundle_id": no, "file_path": path, "payload": payload} for no in range(len(texts)) for path, payload in FILES.items()]
+    files = [
+        {"bundle_id": no, "file_path": path, "payload": payload}
+        for no in range(len(texts))
+        for path, payload in FILES.items()
+    ]
     write_like(data_dir, "evidence_files", files, folder)
-    return write_like(data_dir, "evidence_bundles", [{"bundle_id": no, "manifest": text} for no, text in enumerate(texts)], folder)
+    return write_like(
+        data_dir, "evidence_bundles", [{"bundle_id": no, "manifest": text} for no, text in enumerate(texts)], folder
+    )
 
 
 def test_pages_are_made_static(spark, data_dir, tmp_path):
-    head = "<head><SCRIPT a>x\n</Script><scripted/><script>open<style>URL( data:image/svg+xml;base64,AA== )</style></head>"
+    head = "<head><SCRIPT a>x\n</Script><scripted/><script>open"
+    head += "<style>URL( data:image/svg+xml;base64,AA== )</style></head>"
     body = """<IMG alt="1" id=f\n  SRC="data:image/JPEG;base64,QQ==" ALT = '2' alt="3"/><script>stays</script>"""
-    untouched = """<img data-src="data:image/png;base64,QQ=="><imgs src="data:image/png;base64,QQ==">url("data:image/png;base64,AA==")"""
+    untouched = '<img data-src="data:image/png;base64,QQ=="><imgs src="data:image/png;base64,QQ==">'
+    untouched += 'url("data:image/png;base64,AA==")'
     reports = [
         {"html": head + body + untouched + image(), "alt_texts": ["$1 \\ <&\"'>"]},
-        {"html": "</head>" + image() * 101, "tool_versions": [{"tool": "t", "tool_version": v} for v in "12"] + [None, {}]},
+        {
+            "html": "</head>" + image() * 101,
+            "tool_versions": [{"tool": "t", "tool_version": v} for v in "12"] + [None, {}],
+        },
         {"html": "</HEAD>"},
         {"html": None},
         {"html": "</head>" + image("QUJ"), "source_tree": None},
         {"html": "</head>", "source_commit": "a" * 40 + "\n"},
-        {"html": "</head>" + image(), "alt_texts": [" NO description has been provided for this image\n"]},
+        {"html": "</head>" + image(), "alt_texts": ["\N{EM SPACE}NO description has been provided for this image\n"]},
     ]
-    folder = write_like(data_dir, "report_pages", [{"report_id": no, **DIGESTS, **own} for no, own in enumerate(reports)], tmp_path)
+    folder = write_like(
+        data_dir, "report_pages", [{"report_id": no, **DIGESTS, **own} for no, own in enumerate(reports)], tmp_path
+    )
     built = sorted(evidence.evidence_build(spark, folder, str(tmp_path / "out")).collect())
 
     assert [row.status for row in built] == ["ok", "ok", "no_head", "no_head", "bad_image", "bad_digest", "bad_alt"]
@@ -70,7 +92,10 @@ def test_pages_are_made_static(spark, data_dir, tmp_path):
 
 
 def test_published_files_match_their_manifests(spark, data_dir, tmp_path):
-    built = {row.report_id: row for row in evidence.evidence_build(spark, data_dir, str(tmp_path)).where("status = 'ok'").collect()}
+    built = {
+        row.report_id: row
+        for row in evidence.evidence_build(spark, data_dir, str(tmp_path)).where("status = 'ok'").collect()
+    }
     run = latest_run(spark, str(tmp_path))
     stored = {(row.bundle_id, row.file_path): sha256(row.payload) for row in run.read("files").collect()}
     listed = {}
@@ -103,7 +128,10 @@ def test_asset_audit_names_each_entrys_first_fault(spark, data_dir, tmp_path):
         *(("missing", claim("a/f.png", path=path)) for path in ("A/F.PNG", "lost", "", None, 5)),
         ("hash_differs", claim("a/f.png", sha256=sha256(b"figure").upper())),
         *(("size_differs", claim("a/f.png", bytes=size)) for size in ("6", 7, None)),
-        *(("bad_alt", claim("a/f.png", alt=alt)) for alt in (None, " \t ", "No description has been provided for this image ")),
+        *(
+            ("bad_alt", claim("a/f.png", alt=alt))
+            for alt in (None, " \t\xa0", "No description has been provided for this image ")
+        ),
     ]
     folder = write_bundles(data_dir, tmp_path, [manifest(*(entry for _, entry in cases)) | {"schema_version": 9}])
     audit = sorted(evidence.manifest_asset_audit(spark, folder).collect())
@@ -137,11 +165,15 @@ def test_verification_names_each_bundles_first_fault(spark, data_dir, tmp_path):
 
 def test_canonical_form(spark, data_dir, tmp_path):
     cases = {
-        ' {"b": [1.0, 2E0, 0.00001, 25e15, 12345678901234567890123], "a": 0, "a": {}} ': '{"a":{},"b":[1.0,2.0,1e-05,2.5e+16,12345678901234567890123]}',
+        ' {"b": [], "a": 0, "a": {}} ': '{"a":{},"b":[]}',
+        "[1.0, 2E0, 0.00001, 25e15, 12345678901234567890123]": "[1.0,2.0,1e-05,2.5e+16,12345678901234567890123]",
         '{"\\ud835\\udefc": "\\u00e9\\/\\u001F\\n", "\\uff5a": null}': '{"ｚ":null,"𝛼":"é/\\u001f\\n"}',
         **dict.fromkeys(["[NaN]", "{} {}", '"\\ud800"', ""]),
     }
-    bundles = [{"bundle_id": no, "manifest": text, "committed_metrics": wanted} for no, (text, wanted) in enumerate(cases.items())]
+    bundles = [
+        {"bundle_id": no, "manifest": text, "committed_metrics": wanted}
+        for no, (text, wanted) in enumerate(cases.items())
+    ]
     rewritten = evidence.canonical_json(spark, write_like(data_dir, "evidence_bundles", bundles, tmp_path))
     expected = [
         (no, name, wanted, wanted and sha256(wanted.encode()))
@@ -155,7 +187,11 @@ def test_canonical_form(spark, data_dir, tmp_path):
     "left, right, expected",
     [
         ('{"a": 1, "b": [1E0]}', '{"b": [1.000000001], "a": 0, "a": 1.0}', []),
-        ('{"a": [1, "x", true, null]}', '{"a": [1.1, "X", 1, null]}', [("$.a[0]", "value"), ("$.a[1]", "value"), ("$.a[2]", "type")]),
+        (
+            '{"a": [1, "x", true, null]}',
+            '{"a": [1.1, "X", 1, null]}',
+            [("$.a[0]", "value"), ("$.a[1]", "value"), ("$.a[2]", "type")],
+        ),
         ('[{"a": 1}, [1]]', '[{"a": 2, "b": 1}, [2, 3]]', [("$[0]", "keys"), ("$[1]", "length")]),
         ("{", "{", [("$", "unreadable")]),
         ("1", None, [("$", "unreadable")]),
@@ -167,5 +203,7 @@ def test_differences(left, right, expected):
 
 def test_only_bundles_with_unequal_documents_differ(spark, data_dir):
     differing = {row.bundle_id for row in evidence.tolerance_diff(spark, data_dir).collect()}
-    digests = evidence.canonical_json(spark, data_dir).toPandas().pivot(index="bundle_id", columns="document_name", values="sha256")
+    digests = evidence.canonical_json(spark, data_dir).toPandas().pivot(
+        index="bundle_id", columns="document_name", values="sha256"
+    )
     assert differing and differing <= set(digests.index[digests.committed_metrics != digests.rebuilt_metrics])

@@ -25,7 +25,9 @@ def predict(name, training, rows):
 def test_least_squares_coefficients(spark, data_dir):
     rows = brute_force.samples(data_dir, "progression").dropna(subset="outcome")
     table = regression.linear_coefficients(spark, data_dir).toPandas().sort_values("feature_no")
-    np.testing.assert_allclose(table.coefficient, brute_force.ridge(np.stack(rows.features), rows.outcome.to_numpy(), 0), rtol=1e-9)
+    np.testing.assert_allclose(
+        table.coefficient, brute_force.ridge(np.stack(rows.features), rows.outcome.to_numpy(), 0), rtol=1e-9
+    )
     assert np.allclose(table.intercept, rows.outcome.mean())
     assert table.sort_values("place").absolute_coefficient.is_monotonic_decreasing
 
@@ -38,26 +40,40 @@ def test_collinear_features_share_the_smallest_coefficients(spark):
 
 def test_ridge_predictions(spark, data_dir):
     rows = brute_force.samples(data_dir, "progression")
-    found = regression.ridge_regression(spark, data_dir).toPandas().pivot(index="sample_id", columns="model_name", values="predicted")
+    found = regression.ridge_regression(spark, data_dir).toPandas().pivot(
+        index="sample_id", columns="model_name", values="predicted"
+    )
     for name in regression.RIDGES:
-        np.testing.assert_allclose(found[name], predict(name, rows.dropna(subset="outcome"), rows), rtol=1e-9, atol=1e-8)
+        np.testing.assert_allclose(
+            found[name], predict(name, rows.dropna(subset="outcome"), rows), rtol=1e-9, atol=1e-8
+        )
 
 
 def test_study_is_exact_for_its_written_design(spark, data_dir, tmp_path):
     board = regression.regression_study(spark, data_dir, str(tmp_path)).collect()
     run = latest_run(spark, str(tmp_path))
-    rows = brute_force.samples(data_dir, "progression").join(run.read("design").toPandas().set_index("sample_id"), how="inner")
+    rows = brute_force.samples(data_dir, "progression").join(
+        run.read("design").toPandas().set_index("sample_id"), how="inner"
+    )
 
     def errors(name, training, asked):
         residuals = asked.outcome - predict(name, training, asked)
-        return np.sqrt(np.mean(residuals**2)), residuals.abs().mean(), 1 - np.mean(residuals**2) / asked.outcome.var(ddof=0)
+        return np.sqrt(
+            np.mean(residuals**2)
+        ), residuals.abs().mean(), 1 - np.mean(residuals**2) / asked.outcome.var(ddof=0)
 
     train, validation, test = (rows[rows.segment == name] for name in ("train", "validation", "test"))
     validated = {name: errors(name, train, validation) for name in regression.REGRESSION_CANDIDATES}
     winner = min(validated, key=validated.get)
     tested = errors(winner, rows[rows.segment != "test"], test)
     sizes = len(train), len(validation), len(test)
-    assert_same_rows(board, [(name, *sizes, *own, name == winner, *(tested if name == winner else [None] * 3)) for name, own in validated.items()])
+    assert_same_rows(
+        board,
+        [
+            (name, *sizes, *own, name == winner, *(tested if name == winner else [None] * 3))
+            for name, own in validated.items()
+        ],
+    )
     assert run.read("residual_histogram").toPandas().n_rows.agg(["size", "sum"]).tolist() == [18, len(test)]
 
 

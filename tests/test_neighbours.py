@@ -10,10 +10,15 @@ from tests.support import assert_same_rows, records, write_like
 
 
 def search(spark, queries, training, k, **options):
-    asked = local_table(spark, [(0, no, point) for no, point in enumerate(queries.tolist())], "fit_no int, id int, point array<double>")
+    asked = local_table(
+        spark, [(0, no, point) for no, point in enumerate(queries.tolist())], "fit_no int, id int, point array<double>"
+    )
     known = [(0, no, no % 3, point) for no, point in enumerate(training.tolist())]
     known = local_table(spark, known, "fit_no int, row_id bigint, label int, point array<double>")
-    return [[entry.row_id for entry in row.neighbours] for row in sorted(nearest_neighbours(asked, known, k, **options).collect())]
+    return [
+        [entry.row_id for entry in row.neighbours]
+        for row in sorted(nearest_neighbours(asked, known, k, **options).collect())
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +26,9 @@ def images(data_dir):
     """The labelled and the unlabelled digits, then the standardized features of each."""
     rows = brute_force.samples(data_dir, "digits")
     known, unknown = rows.dropna(subset="class_code"), rows[rows.class_code.isna()]
-    return known, unknown, *(brute_force.standardize(np.stack(side.features), np.stack(known.features)) for side in (known, unknown))
+    return known, unknown, *(
+        brute_force.standardize(np.stack(side.features), np.stack(known.features)) for side in (known, unknown)
+    )
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -64,7 +71,9 @@ def test_grid_spans_the_unlabelled_digits_in_the_principal_plane(spark, data_dir
     directions, _ = brute_force.principal_directions(training)
     grid = digits.decision_grid(spark, data_dir, steps=30).toPandas()
     for axis, (name, coordinates) in enumerate(zip("xy", (queries @ directions).T)):
-        np.testing.assert_allclose(grid[name], np.linspace(coordinates.min() - 1, coordinates.max() + 1, 30)[grid.iloc[:, axis]], atol=1e-8)
+        np.testing.assert_allclose(
+            grid[name], np.linspace(coordinates.min() - 1, coordinates.max() + 1, 30)[grid.iloc[:, axis]], atol=1e-8
+        )
     positions, _ = brute_force.nearest(grid[["x", "y"]].to_numpy(), training @ directions, 5)
     assert len(grid) == 900 and (grid.predicted_code == brute_force.vote(known.class_code.to_numpy()[positions])).all()
 
@@ -80,12 +89,16 @@ def test_study_is_exact_for_its_written_design(spark, data_dir, images, tmp_path
     rows = images[0].join(latest_run(spark, str(tmp_path)).read("design").toPandas().set_index("sample_id"))
 
     def accuracies(training, asked):
-        points = [brute_force.standardize(np.stack(side.features), np.stack(training.features)) for side in (asked, training)]
+        points = [
+            brute_force.standardize(np.stack(side.features), np.stack(training.features)) for side in (asked, training)
+        ]
         labels = training.class_code.to_numpy()[brute_force.nearest(*points, 15)[0]]
         return [np.mean(brute_force.vote(labels[:, :k]) == asked.class_code) for k in board.index]
 
     train = rows[rows.segment == "train"]
     folds = [accuracies(train[train.fold_no != fold], train[train.fold_no == fold]) for fold in range(1, 6)]
-    np.testing.assert_allclose([board.cv_mean, board.cv_std], [np.mean(folds, axis=0), np.std(folds, axis=0)], atol=1e-11)
+    np.testing.assert_allclose(
+        [board.cv_mean, board.cv_std], [np.mean(folds, axis=0), np.std(folds, axis=0)], atol=1e-11
+    )
     assert board.sort_values(["cv_mean", "cv_std", "k"], ascending=[False, True, True]).place.is_monotonic_increasing
     assert board.accuracy.dropna().tolist() == [accuracies(train, rows[rows.segment == "test"])[board.place.argmin()]]

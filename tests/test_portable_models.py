@@ -29,8 +29,16 @@ class Outcome:
             return
         numeric, categorical = model["inputs"]["numeric"], model["inputs"]["categorical"]
         numbers = np.array([request[name] for name in MEASUREMENTS], float)
-        self.problems = [(own["name"], f"{own['label']} must be a finite number.") for own, value in zip(numeric, numbers) if not math.isfinite(value)]
-        self.problems += [(own["name"], f"{own['label']} is not a supported category.") for own in categorical if request[own["name"]] not in own["options"]]
+        self.problems = [
+            (own["name"], f"{own['label']} must be a finite number.")
+            for own, value in zip(numeric, numbers)
+            if not math.isfinite(value)
+        ]
+        self.problems += [
+            (own["name"], f"{own['label']} is not a supported category.")
+            for own in categorical
+            if request[own["name"]] not in own["options"]
+        ]
         self.status = "bad_input" if self.problems else "ok"
         if self.problems:
             return
@@ -43,13 +51,19 @@ class Outcome:
         self.species, self.chance = self.classes[self.order[0]], max(self.chances)
         names = [name.partition("__")[2] for name in model["transformed_features"]]
         self.top = sorted(zip(names, terms[self.order[0]].tolist()), key=lambda term: -abs(term[1]))[:5]
-        self.outside = [own for own in numeric if not own["observed_min"] <= request[own["name"]] <= own["observed_max"]]
+        self.outside = [
+            own for own in numeric if not own["observed_min"] <= request[own["name"]] <= own["observed_max"]
+        ]
 
 
 @pytest.fixture(scope="module")
 def models(spark, data_dir):
     valid = {row.model_id for row in portable.artifact_validation(spark, data_dir).collect() if row.status == "ok"}
-    return {row["model_id"]: json.loads(row["artifact"]) for row in records(data_dir, "model_artifacts") if row["model_id"] in valid}
+    return {
+        row["model_id"]: json.loads(row["artifact"])
+        for row in records(data_dir, "model_artifacts")
+        if row["model_id"] in valid
+    }
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +95,10 @@ def test_validation_names_the_first_fault(spark, models):
     cases = [
         ("ok", changed("schema_version", 1.0)),
         ("ok", '{"schema_version": 2, ' + json.dumps(sound)[1:]),
-        *(("not_object", text) for text in (None, "", "[]", "null", json.dumps(sound) + "x", changed("extra", math.nan))),
+        *(
+            ("not_object", text)
+            for text in (None, "", "[]", "null", json.dumps(sound) + "x", changed("extra", math.nan))
+        ),
         *(("identity", changed("schema_version", version)) for version in ("1", True, 2, None)),
         ("classes", changed("classes", "abc")),
         ("feature_order", changed("preprocessing.numeric_features", MEASUREMENTS[::-1])),
@@ -89,7 +106,10 @@ def test_validation_names_the_first_fault(spark, models):
         ("features", changed("transformed_features", "seven letters")),
         *(("not_finite", changed("classifier.intercepts", [0, 0, odd])) for odd in (None, "1", True, [1])),
         ("not_finite", changed("preprocessing.scaler_mean", [123456]).replace("123456", "1e999")),
-        *(("coefficients", changed("classifier.coefficients", odd)) for odd in (rows[:2], [*rows[:2], [1]], [1, 2, 3], [*rows[:2], None])),
+        *(
+            ("coefficients", changed("classifier.coefficients", odd))
+            for odd in (rows[:2], [*rows[:2], [1]], [1, 2, 3], [*rows[:2], None])
+        ),
     ]
     table = local_table(spark, cases, "expected string, artifact string")
     statuses = validate_artifacts(table, portable.SPECIES_FORMAT).select("expected", "status").collect()
@@ -107,14 +127,23 @@ def test_batch_scores(spark, data_dir, outcomes):
 
 def test_input_problems(spark, data_dir, outcomes):
     rejected = {request_id: own for request_id, own in outcomes.items() if own.status == "bad_input"}
-    expected = [(key, *problem, place == 0) for key, own in rejected.items() for place, problem in enumerate(own.problems)]
+    expected = [
+        (key, *problem, place == 0) for key, own in rejected.items() for place, problem in enumerate(own.problems)
+    ]
     assert_same_rows(portable.input_validation(spark, data_dir), expected)
 
 
 def test_range_warnings(spark, data_dir, scored):
     text = "{label} ({unit}) is outside the observed training range of {observed_min:.1f} to {observed_max:.1f}."
     expected = [
-        (key, known["name"], own.request[known["name"]], known["observed_min"], known["observed_max"], text.format(**known))
+        (
+            key,
+            known["name"],
+            own.request[known["name"]],
+            known["observed_min"],
+            known["observed_max"],
+            text.format(**known),
+        )
         for key, own in scored.items()
         for known in own.outside
     ]
@@ -123,7 +152,11 @@ def test_range_warnings(spark, data_dir, scored):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_ranked_probabilities(spark, data_dir, scored):
-    expected = [(key, own.classes[k], own.chances[k], place) for key, own in scored.items() for place, k in enumerate(own.order, 1)]
+    expected = [
+        (key, own.classes[k], own.chances[k], place)
+        for key, own in scored.items()
+        for place, k in enumerate(own.order, 1)
+    ]
     assert_same_rows(portable.class_probabilities(spark, data_dir), expected)
 
 
@@ -145,13 +178,18 @@ def test_boundary_scenarios(spark, data_dir, models):
             outcome = Outcome(model, case.asDict())
             assert_same_rows([case[-4:]], [(outcome.species, outcome.chance, len(outcome.outside), outcome.top[0][0])])
         mass = model["inputs"]["numeric"][-1]
-        assert [case.body_mass_g for case in own if case.scenario == "body_mass_g-above"] == [mass["observed_max"] + mass["step"]]
+        assert [case.body_mass_g for case in own if case.scenario == "body_mass_g-above"] == [
+            mass["observed_max"] + mass["step"]
+        ]
     assert {case.model_id for case in cases} == set(models)
 
 
 def test_stream_keeps_each_birds_latest_prediction(spark, data_dir, scored):
     in_time = sorted(scored.items(), key=lambda item: (item[1].request["requested_at"], item[0]))
-    latest = {own.request["bird_id"]: (key, own.request["model_id"], own.species, own.chance, len(own.outside)) for key, own in in_time}
+    latest = {
+        own.request["bird_id"]: (key, own.request["model_id"], own.species, own.chance, len(own.outside))
+        for key, own in in_time
+    }
     expected = [(bird_id, *fields) for bird_id, fields in latest.items() if bird_id is not None]
     assert_same_rows(stream_score_upsert(spark, data_dir), expected)
 
@@ -178,7 +216,9 @@ def test_exported_model_is_at_the_optimum(data_dir, exported):
     errors = chances - (birds.species.to_numpy()[:, None] == coefficients.index.to_numpy())
     assert np.abs(errors.T @ inputs + coefficients.to_numpy()).max() < 1e-8 and np.abs(errors.sum(axis=0)).max() < 1e-8
     assert set(table.training_rows) == {len(birds)}
-    assert table.groupby("feature_no").fill_value.first().dropna().tolist() == birds[list(MEASUREMENTS)].median().tolist()
+    assert table.groupby("feature_no").fill_value.first().dropna().tolist() == birds[
+        list(MEASUREMENTS)
+    ].median().tolist()
 
 
 def test_exported_file_scores_like_the_fitted_model(spark, data_dir, exported):
@@ -186,19 +226,29 @@ def test_exported_file_scores_like_the_fitted_model(spark, data_dir, exported):
     requests = species.complete_cases(spark, data_dir).selectExpr("*", "bigint(NULL) AS model_id")
     from_file = PortableModels(export.artifact_table(spark, artifact), portable.SPECIES_FORMAT).score(requests)
     fitted = species.logistic_multinomial(spark, data_dir).where("was_training AND is_predicted")
-    assert_same_rows(from_file.select("specimen_id", "predicted", "probability"), fitted.select("specimen_id", "class_name", "probability"), 1e-10)
+    assert_same_rows(
+        from_file.select("specimen_id", "predicted", "probability"),
+        fitted.select("specimen_id", "class_name", "probability"),
+        1e-10,
+    )
 
 
 def test_refit_verifies_the_export_and_no_older_model(spark, data_dir, models, exported):
     report = portable.model_refit_verify(spark, data_dir, export_dir=exported[0]).collect()
-    assert [tuple(row) for row in report if row.verified is not False] == [("exported", None, True, True, 0.0, 0.0, True)]
+    assert [tuple(row) for row in report if row.verified is not False] == [
+        ("exported", None, True, True, 0.0, 0.0, True)
+    ]
     assert {row.model_id for row in report if row.origin == "stored" and row.statistic_gap > 0} == set(models)
     assert portable.model_refit_verify(spark, "absent", export_dir=exported[0], offline=True).first().verified
 
 
 @pytest.mark.parametrize(
     "changes, is_signed, message",
-    [({"tolerance": 1}, False, "digest"), ({"artifact_id": "other"}, True, "disagree"), ({"cases": []}, True, "fewer than 42")],
+    [
+        ({"tolerance": 1}, False, "digest"),
+        ({"artifact_id": "other"}, True, "disagree"),
+        ({"cases": []}, True, "fewer than 42"),
+    ],
 )
 def test_altered_export_is_refused(spark, exported, tmp_path, changes, is_signed, message):
     (source,) = Path(exported[0]).glob("run-*")

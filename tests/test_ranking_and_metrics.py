@@ -54,7 +54,9 @@ def test_impossible_budgets_are_refused(spark, shares):
 
 def test_gains_without_responders_stay_at_zero(spark):
     gains = ranking.cumulative_gains(scored(spark, [0, 0, 0], [0.2, 0.9, 0.4]), ["id"])
-    assert_same_rows(gains.select("rank_no", "score", "responders_captured_share"), [(1, 0.9, 0.0), (2, 0.4, 0.0), (3, 0.2, 0.0)])
+    assert_same_rows(
+        gains.select("rank_no", "score", "responders_captured_share"), [(1, 0.9, 0.0), (2, 0.4, 0.0), (3, 0.2, 0.0)]
+    )
 
 
 def test_larger_calibration_bands_come_first(spark):
@@ -65,11 +67,15 @@ def test_larger_calibration_bands_come_first(spark):
 
 def test_approximate_metrics_stay_close_to_the_exact_ones(spark, data_dir):
     exact = score_logs.ranking_metrics(spark, data_dir).toPandas().set_index("model_name")
-    scores = score_logs.attach_predictions(spark, data_dir).toPandas().dropna(subset="score").groupby("model_name").score
+    scores = score_logs.attach_predictions(
+        spark, data_dir
+    ).toPandas().dropna(subset="score").groupby("model_name").score
     for row in score_logs.approx_ranking_metrics(spark, data_dir).toPandas().itertuples():
         wanted, own = exact.loc[row.model_name], scores.get_group(row.model_name)
         assert (row.n_rows, row.base_rate) == (wanted.n_rows, wanted.base_rate)
-        assert [row.average_precision, row.roc_auc] == pytest.approx([wanted.average_precision, wanted.roc_auc], abs=0.002, nan_ok=True)
+        assert [row.average_precision, row.roc_auc] == pytest.approx(
+            [wanted.average_precision, wanted.roc_auc], abs=0.002, nan_ok=True
+        )
         slack = 0.001 * len(own) + 1
         assert (own > row.top_10_cutoff).sum() + 1 - slack <= 0.1 * len(own) <= (own >= row.top_10_cutoff).sum() + slack
 
@@ -78,7 +84,9 @@ def test_approximate_metrics_resolve_scores_in_a_tiny_range(spark):
     random = np.random.default_rng(0)
     chances = random.random(12_000)
     targets, scores = (random.random(12_000) < chances).astype(int), 0.5 + chances * 1e-9
-    found = ranking.approximate_ranking_metrics(scored(spark, targets, scores).selectExpr("*", "'m' AS model"), ["model"]).first()
+    found = ranking.approximate_ranking_metrics(
+        scored(spark, targets, scores).selectExpr("*", "'m' AS model"), ["model"]
+    ).first()
     assert found.average_precision == pytest.approx(brute_force.average_precision(targets, scores), abs=0.002)
     assert found.roc_auc == pytest.approx(brute_force.roc_auc(targets, scores), abs=0.002)
 
@@ -109,7 +117,12 @@ def test_regression_summary(spark, actual, predicted, expected):
 
 @pytest.mark.parametrize(
     "actual, predicted, index",
-    [([0, 0, 1, 1], [7, 7, 3, 3], 1.0), ([0, 0, 1, 1], [0, 1, 0, 1], -0.5), ([0, 0, 0], [1, 1, 1], 1.0), ([0], [0], 1.0)],
+    [
+        ([0, 0, 1, 1], [7, 7, 3, 3], 1.0),
+        ([0, 0, 1, 1], [0, 1, 0, 1], -0.5),
+        ([0, 0, 0], [1, 1, 1], 1.0),
+        ([0], [0], 1.0),
+    ],
 )
 def test_adjusted_rand(spark, actual, predicted, index):
     assert_same_rows(metrics.adjusted_rand(predictions(spark, actual, predicted)), [(len(actual), index)])

@@ -11,7 +11,11 @@ from fairfold.sources.results import latest_run
 from tests import brute_force
 from tests.support import assert_same_rows, records, write_like
 
-FEW_CANDIDATES = {"majority": Baseline(), "logistic": Logistic(balanced=True), "forest": Forest(10, min_leaf=20, balanced=True)}
+FEW_CANDIDATES = {
+    "majority": Baseline(),
+    "logistic": Logistic(balanced=True),
+    "forest": Forest(10, min_leaf=20, balanced=True),
+}
 LINEAR_ONLY = {name: FEW_CANDIDATES[name] for name in ("majority", "logistic")}
 
 
@@ -30,7 +34,9 @@ def test_late_metrics_follow_from_the_written_scores(spark, validated):
     board, run = validated[1].toPandas(), latest_run(spark, validated[0])
     (winner,) = board[board.selected].itertuples()
     scores, folds = run.read("late_scores").toPandas(), run.read("fold_metrics").toPandas()
-    assert winner.model_name == folds.groupby("model_name").average_precision.mean().idxmax() and board.late_ap.count() == 1
+    assert winner.model_name == folds.groupby(
+        "model_name"
+    ).average_precision.mean().idxmax() and board.late_ap.count() == 1
     recalls = [np.mean((scores.score >= 0.5)[scores.target == target] == target) for target in (0, 1)]
     top_rate = responders_in_budget(scores, ["contact_id"], 0.1) / math.ceil(len(scores) * 0.1)
     assert (winner.late_rows, winner.late_base_rate) == (len(scores), scores.target.mean())
@@ -44,14 +50,18 @@ def test_late_labels_duration_and_row_order_do_not_affect_selection(spark, small
     late_scores = latest_run(spark, validated[0]).read("late_scores").select("contact_id", "score").collect()
     first_late = min(row.contact_id for row in late_scores)
     calls = [
-        call | {"duration": 1} | ({"y": "no" if call["y"] == "yes" else "yes"} if call["contact_id"] >= first_late else {})
+        call | {"duration": 1} | (
+            {"y": "no" if call["y"] == "yes" else "yes"} if call["contact_id"] >= first_late else {}
+        )
         for call in reversed(records(small_data_dir, "campaign_contacts"))
     ]
     folder = write_like(small_data_dir, "campaign_contacts", calls, tmp_path)
     flipped = response.forward_validation(spark, folder, str(tmp_path / "out"), candidates=FEW_CANDIDATES)
     early_columns = flipped.columns[: flipped.columns.index("late_base_rate")]
     assert_same_rows(flipped.select(early_columns), validated[1].select(early_columns))
-    assert_same_rows(latest_run(spark, str(tmp_path / "out")).read("late_scores").select("contact_id", "score"), late_scores)
+    assert_same_rows(
+        latest_run(spark, str(tmp_path / "out")).read("late_scores").select("contact_id", "score"), late_scores
+    )
 
 
 def test_duration_is_refused_as_a_feature(spark, small_data_dir):
@@ -95,7 +105,12 @@ def test_logistic_scores_are_those_of_the_weighted_optimum(spark, small_data_dir
     calls = campaign.campaign_prepare(spark, small_data_dir).toPandas().sort_values("contact_id")
     early, late = calls[: int(0.75 * len(calls))], calls[int(0.75 * len(calls)) :]
     known, asked = (
-        np.column_stack([brute_force.encode(early, side, campaign.NUMERIC_FEATURES, campaign.CATEGORICAL_FEATURES), np.ones(len(side))])
+        np.column_stack(
+            [
+                brute_force.encode(early, side, campaign.NUMERIC_FEATURES, campaign.CATEGORICAL_FEATURES),
+                np.ones(len(side)),
+            ]
+        )
         for side in (early, late)
     )
     row_weights = (len(early) / (2 * early.target.map(early.target.value_counts()))).to_numpy()
@@ -117,7 +132,16 @@ def test_duration_inflates_validation_scores(spark, small_data_dir):
 def test_saved_winner_gives_no_importance_to_a_constant_feature(spark, small_data_dir, validated, tmp_path):
     calls = [call | {"age": 40, "job": None} for call in records(small_data_dir, "campaign_contacts")]
     folder = write_like(small_data_dir, "campaign_contacts", calls, tmp_path)
-    table = response.response_permutation_importance(spark, folder, model_dir=validated[0]).toPandas().set_index("feature_name")
+    table = response.response_permutation_importance(
+        spark, folder, model_dir=validated[0]
+    ).toPandas().set_index("feature_name")
     assert len(table) == 20 and not table.loc[["age", "job"], ["importance_mean", "importance_std"]].any(axis=None)
     assert table.sort_values(["importance_mean", "feature_name"], ascending=[False, True]).place.is_monotonic_increasing
     assert table.importance_mean.max() > 0
+
+
+def test_saved_winner_ranks_a_whole_table(spark, small_data_dir, validated):
+    listed = response.calling_list(spark, small_data_dir, model_dir=validated[0]).toPandas().sort_values("rank_no")
+    late = latest_run(spark, validated[0]).read("late_scores").toPandas()
+    assert listed.set_index("contact_id").score[late.contact_id].tolist() == late.score.tolist()
+    assert listed.score.is_monotonic_decreasing and listed.in_budget.sum() == math.ceil(0.1 * len(listed))

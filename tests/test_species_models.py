@@ -34,7 +34,9 @@ def test_importance_agrees_with_shuffling_in_memory(spark, data_dir, tmp_path):
 
     random = np.random.default_rng(0)
     for row in species.species_permutation_importance(spark, data_dir).collect():
-        shuffled = [score(test.assign(**{row.feature_name: random.permutation(test[row.feature_name])})) for _ in range(20)]
+        shuffled = [
+            score(test.assign(**{row.feature_name: random.permutation(test[row.feature_name])})) for _ in range(20)
+        ]
         assert (row.test_rows, row.baseline_f1) == (len(test), pytest.approx(score(test)))
         assert row.importance_mean == pytest.approx(score(test) - np.mean(shuffled), abs=0.015)
         assert row.importance_std == pytest.approx(np.std(shuffled), abs=0.01)

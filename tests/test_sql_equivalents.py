@@ -6,7 +6,14 @@ from fairfold.jobs import JOBS, equivalent_sql
 from tests.support import assert_same_rows
 
 WITH_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
-SIZE_DEPENDENT = ["budget_table", "branch_budget_lift", "pr_curve", "split_summary", "describe_columns", "standard_scale"]
+SIZE_DEPENDENT = [
+    "budget_table",
+    "branch_budget_lift",
+    "pr_curve",
+    "split_summary",
+    "describe_columns",
+    "standard_scale",
+]
 
 
 def compare(spark, duck, data_dir, name):

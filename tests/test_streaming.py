@@ -25,7 +25,9 @@ def arrive(data_dir, folder, tables, part_no):
         table = pq.read_table(f"{data_dir}/{name}.parquet")
         order = random.Random(name).sample(range(len(table)), len(table))
         (folder / f"{name}.parquet").mkdir(exist_ok=True)
-        pq.write_table(table.take(order[part_no::N_PARTS] + order[:5]), folder / f"{name}.parquet" / f"{part_no}.parquet")
+        pq.write_table(
+            table.take(order[part_no::N_PARTS] + order[:5]), folder / f"{name}.parquet" / f"{part_no}.parquet"
+        )
 
 
 @pytest.mark.parametrize("job, tables", STREAMS)

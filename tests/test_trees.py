@@ -36,12 +36,17 @@ def noisy(spark):
 
 
 def test_forest_is_the_same_when_no_task_may_hold_a_tree(spark, noisy, monkeypatch, request):
-    candidates = {"deep": Forest(3, max_depth=7, min_leaf=2, balanced=True), "stump": Forest(3, max_depth=1, min_leaf=2, balanced=True)}
+    candidates = {
+        "deep": Forest(3, max_depth=7, min_leaf=2, balanced=True),
+        "stump": Forest(3, max_depth=1, min_leaf=2, balanced=True),
+    }
 
     def outcome(rows):
         fitted = fit_candidates(rows, PROBLEM, candidates)
         models = fitted.families[0]
-        return models, [table.collect() for table in (models.nodes("deep"), models.importances("deep"), fitted.predict(rows))]
+        return models, [
+            table.collect() for table in (models.nodes("deep"), models.importances("deep"), fitted.predict(rows))
+        ]
 
     _, in_one_task = outcome(noisy)
     monkeypatch.setattr(forest_growth, "BRANCH_BYTES", 2000)
@@ -55,7 +60,9 @@ def test_forest_is_the_same_when_no_task_may_hold_a_tree(spark, noisy, monkeypat
 
 def test_forest_is_grown_until_leaves_are_pure_or_too_small(spark, noisy):
     rows = noisy.where("id % 3 > 0")
-    models = fit_candidates(rows, PROBLEM, {"full": Forest(4, max_features=0.01), "leafy": Forest(4, min_leaf=9, bootstrap=False)}).families[0]
+    models = fit_candidates(
+        rows, PROBLEM, {"full": Forest(4, max_features=0.01), "leafy": Forest(4, min_leaf=9, bootstrap=False)}
+    ).families[0]
     assert models.nodes("full").where("feature IS NULL AND gini > 0").count() == 0
     assert models.nodes("leafy").agg({"n_rows": "min"}).first()[0] >= 9
 
@@ -71,7 +78,11 @@ def test_node_table_describes_the_rows_that_reach_each_node(spark, data_dir):
     for node in sorted(trees.decision_tree(spark, data_dir).collect()):
         own = reaching.pop(node.node_no)
         counts = labels[own].sum(axis=0)
-        assert (node.node_depth, node.n_rows, node.majority_code) == (node.node_no.bit_length() - 1, own.sum(), counts.argmax())
+        assert (node.node_depth, node.n_rows, node.majority_code) == (
+            node.node_no.bit_length() - 1,
+            own.sum(),
+            counts.argmax(),
+        )
         assert node.gini == pytest.approx(1 - np.sum((counts / own.sum()) ** 2)) and node.node_depth <= 5
         if node.feature_name is None:
             correct += counts.max()
@@ -107,7 +118,9 @@ def test_forest_agrees_with_one_that_tries_every_threshold(spark, data_dir):
     random, shares, gains = np.random.default_rng(1), [], np.zeros((100, values.shape[1]))
     for own_gains in gains:
         drawn = random.integers(len(values), size=len(values))
-        shares.append(brute_force.tree_shares(values[drawn], labels[drawn], np.stack(asked.features), 30, 5, random, own_gains))
+        shares.append(
+            brute_force.tree_shares(values[drawn], labels[drawn], np.stack(asked.features), 30, 5, random, own_gains)
+        )
 
     found = trees.random_forest(spark, data_dir).toPandas().set_index("sample_id").loc[asked.index]
     assert np.abs(found.probability - np.mean(shares, axis=0)[:, 1]).mean() < 0.04
@@ -125,7 +138,9 @@ def test_out_of_fold_probabilities_come_from_trees_that_never_saw_the_row(spark,
     folds = member.groupby("sample_id").fold_no.first()[rows.index].to_numpy()
     expected, subset = np.zeros_like(found), values[:, [0, 1, 3]]
     for fold in range(1, 6):
-        expected[folds == fold] = brute_force.tree_shares(subset[folds != fold], labels[folds != fold], subset[folds == fold], 30)
+        expected[folds == fold] = brute_force.tree_shares(
+            subset[folds != fold], labels[folds != fold], subset[folds == fold], 30
+        )
     accuracies = [np.mean(shares.argmax(axis=1) == labels.argmax(axis=1)) for shares in (found, expected)]
     assert np.allclose(found.sum(axis=1), 1) and accuracies[0] == pytest.approx(accuracies[1], abs=0.02)
 
@@ -147,7 +162,9 @@ def test_tree_study_tests_only_its_winner(spark, data_dir, tmp_path, study, n_ca
 def test_ensemble_votes_and_stacks_its_members(spark, data_dir, tmp_path):
     scores = trees.ensemble_study(spark, data_dir, str(tmp_path)).toPandas().set_index("model_name")
     run = latest_run(spark, str(tmp_path))
-    predicted = run.read("holdout_predictions").toPandas().pivot(index="sample_id", columns="model_name", values="predicted")
+    predicted = run.read("holdout_predictions").toPandas().pivot(
+        index="sample_id", columns="model_name", values="predicted"
+    )
     assert (predicted.vote == brute_force.vote(predicted[list(trees.SUBSET_TREES)].to_numpy())).all()
     assert not set(run.read("out_of_fold").toPandas().sample_id) & set(predicted.index)
     assert len(scores) == 5 and scores.accuracy["stacked"] >= scores.accuracy[list(trees.SUBSET_TREES)].min()
