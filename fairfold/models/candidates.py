@@ -8,6 +8,7 @@ from functools import reduce
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from fairfold.functions.columns import column, quoted
 from fairfold.functions.vectors import argmax
@@ -25,13 +26,23 @@ Candidates = Mapping[str, Recipe]
 
 @dataclass(frozen=True)
 class Problem:
-    """What is to be learned. ``key`` is a unique integer column; ``classes`` default to the training labels."""
+    """What is to be learned. ``key`` tells the rows apart, and ``classes`` default to the training labels."""
 
-    key: str
+    key: str | tuple[str, ...]
     label: str
     features: FeatureRoles | VectorFeatures
     classes: Sequence[int | str] | None = None
 
+    @property
+    def key_columns(self) -> list[str]:
+        return [self.key] if isinstance(self.key, str) else list(self.key)
+
+    def row_id(self, rows: DataFrame) -> Column:
+        """The key as the number that seeds a row's draws and breaks its ties: itself if it is one, else its hash."""
+        key = list(map(column, self.key_columns))
+        is_number = len(key) == 1 and isinstance(rows.schema[self.key_columns[0]].dataType, IntegralType)
+        return key[0].cast("bigint") if is_number else F.xxhash64(*key)
+
     def class_labels(self) -> Column:
         return F.array(*map(F.lit, self.classes))
 
@@ -49,7 +60,7 @@ class Fitted:
         """The rows' key, ``fit_no``, label (as ``actual``, if they have one), ``keep`` columns and model input."""
         label = self.problem.label
         actual = [f"{quoted(label)} AS actual"] if label in rows.columns else []
-        passed = map(quoted, dict.fromkeys(["fit_no", self.problem.key, *keep]))
+        passed = map(quoted, dict.fromkeys(["fit_no", *self.problem.key_columns, *keep]))
         return self.encoder.transform(_with_fit_no(rows)).selectExpr(*passed, *actual, *ENCODED)
 
     def predict_encoded(self, encoded: DataFrame) -> DataFrame:
@@ -72,7 +83,7 @@ class Fitted:
         parts = {"encoder": self.encoder, **{f"family_{no}": family for no, family in enumerate(self.families)}}
         concurrently(run.spark, lambda name: parts[name].save(run.section(name)), parts)
         index = {
-            "key": self.problem.key,
+            "key": self.problem.key_columns,
             "label": self.problem.label,
             "classes": list(self.problem.classes),
             "parameters": self.parameters,
@@ -87,7 +98,7 @@ class Fitted:
             getattr(importlib.import_module(module), kind).load(run.section(name))
             for name, module, kind in index["parts"]
         )
-        problem = Problem(index["key"], index["label"], encoder.roles, tuple(index["classes"]))
+        problem = Problem(tuple(index["key"]), index["label"], encoder.roles, tuple(index["classes"]))
         return cls(problem, encoder, families, index["parameters"])
 
 
@@ -98,7 +109,7 @@ def fit_candidates(training: DataFrame, problem: Problem, candidates: Candidates
     """
     if not candidates:
         raise ValueError("at least one candidate is needed")
-    require_columns(training, [problem.key, problem.label, *problem.features.columns], "the training table")
+    require_columns(training, [*problem.key_columns, problem.label, *problem.features.columns], "the training table")
     spark = training.sparkSession
     rows = _with_fit_no(training).where(column(problem.label).isNotNull())
     sizes = rows.groupBy("fit_no", quoted(problem.label)).count()
@@ -114,7 +125,7 @@ def fit_candidates(training: DataFrame, problem: Problem, candidates: Candidates
 
     class_no = (F.array_position(problem.class_labels(), column(problem.label)) - 1).cast("int")
     encoded = encoder.transform(rows).select(
-        "fit_no", column(problem.key).cast("bigint").alias("row_id"), class_no.alias("label"), *ENCODED
+        "fit_no", problem.row_id(rows).alias("row_id"), class_no.alias("label"), *ENCODED
     )
     training_set = TrainingSet(materialize(encoded), encoder.widths, encoder.level_counts, class_rows, seed)
 

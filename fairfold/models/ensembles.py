@@ -41,15 +41,16 @@ def vote_and_stack(
     unseen = fold_validation.unionByName(test.withColumn("fit_no", F.lit(FULL_FIT)))
     predictions = materialize(fit_candidates(training, problem, members, seed).predict(unseen))
     out_of_fold, on_test = predictions.where(f"fit_no != {FULL_FIT}"), predictions.where(f"fit_no = {FULL_FIT}")
+    identity = [*problem.key_columns, "actual"]
 
     def member_features(rows: DataFrame) -> DataFrame:
         in_member_order = "sort_array(collect_list(struct(model_name, probabilities))).probabilities"
-        return rows.groupBy(problem.key, "actual").agg(*named(features=f"flatten({in_member_order})"))
+        return rows.groupBy(identity).agg(*named(features=f"flatten({in_member_order})"))
 
     stacking = Problem(problem.key, "actual", VectorFeatures())
     stacked = fit_candidates(materialize(member_features(out_of_fold)), stacking, {"stacked": Logistic()}, seed)
-    vote = majority_vote(on_test, [problem.key, "actual"]).withColumn("model_name", F.lit("vote"))
+    vote = majority_vote(on_test, identity).withColumn("model_name", F.lit("vote"))
 
     parts = on_test, vote, stacked.predict(member_features(on_test))
-    holdout = reduce(DataFrame.union, (part.select("model_name", problem.key, "actual", "predicted") for part in parts))
+    holdout = reduce(DataFrame.union, (part.select("model_name", *identity, "predicted") for part in parts))
     return Ensemble(out_of_fold.withColumnRenamed("fit_no", "fold_no"), holdout)

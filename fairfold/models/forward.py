@@ -1,6 +1,6 @@
 """Forward validation: choose a ranking model on early rows only, then measure it once on the late rows.
 
-The rows of the split have a 0/1 ``target``. ``key`` names the columns that identify a row in the results.
+The rows of the split have a 0/1 ``target``. Its order columns identify a row in the results.
 """
 
 from collections.abc import Sequence
@@ -24,15 +24,16 @@ from fairfold.sources.scratch import materialize
 LATE_METRICS = ("late_ap", "late_auc", "late_balanced_accuracy", "top_1_lift", "top_10_lift")
 
 
-def response_problem(features: FeatureRoles) -> Problem:
-    """Learning the 0/1 target of an ordered split from the given features."""
-    return Problem("row_pos", "target", features, classes=(0, 1))
+def response_problem(key: Sequence[str], features: FeatureRoles) -> Problem:
+    """Learning the 0/1 ``target`` from the given features."""
+    return Problem(tuple(key), "target", features, classes=(0, 1))
 
 
-def response_scores(fitted: Fitted, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def response_scores(fitted: Fitted, rows: DataFrame) -> DataFrame:
     """Each candidate's probability of target 1 as ``score``, with ``fold_no``, the key and ``target``."""
-    return fitted.predict(rows, key).selectExpr(
-        "model_name", "fit_no AS fold_no", *map(quoted, key), "actual AS target", "probabilities[1] AS score"
+    key = map(quoted, fitted.problem.key_columns)
+    return fitted.predict(rows).selectExpr(
+        "model_name", "fit_no AS fold_no", *key, "actual AS target", "probabilities[1] AS score"
     )
 
 
@@ -79,11 +80,11 @@ class ForwardValidation:
 
 
 def evaluate_folds(
-    split: OrderedSplit, key: Sequence[str], features: FeatureRoles, candidates: Candidates, seed: int = DEFAULT_SEED
+    split: OrderedSplit, features: FeatureRoles, candidates: Candidates, seed: int = DEFAULT_SEED
 ) -> FoldEvaluation:
     """Fit every candidate on every expanding fold, and measure how it ranks the block that follows."""
-    fitted = fit_candidates(split.fold_training(), response_problem(features), candidates, seed)
-    scores = materialize(response_scores(fitted, split.fold_validation(), key))
+    fitted = fit_candidates(split.fold_training(), response_problem(split.order, features), candidates, seed)
+    scores = materialize(response_scores(fitted, split.fold_validation()))
     metrics = ranking.ranking_metrics(scores, ["model_name", "fold_no"]).select(
         "model_name",
         "fold_no",
@@ -97,17 +98,18 @@ def evaluate_folds(
 
 
 def validate_forward(
-    split: OrderedSplit, key: Sequence[str], features: FeatureRoles, candidates: Candidates, seed: int = DEFAULT_SEED
+    split: OrderedSplit, features: FeatureRoles, candidates: Candidates, seed: int = DEFAULT_SEED
 ) -> ForwardValidation:
     """Choose on the folds, refit the winner on all early rows, and score the late rows once."""
-    spark = split.rows.sparkSession
-    folds = evaluate_folds(split, key, features, candidates, seed)
-    fitted = fit_candidates(split.early, response_problem(features), {folds.winner: candidates[folds.winner]}, seed)
-    late_scores = materialize(response_scores(fitted, split.late, key).drop("fold_no"))
+    spark = split.source.sparkSession
+    folds = evaluate_folds(split, features, candidates, seed)
+    winner = {folds.winner: candidates[folds.winner]}
+    fitted = fit_candidates(split.early, response_problem(split.order, features), winner, seed)
+    late_scores = materialize(response_scores(fitted, split.late).drop("fold_no"))
 
     budgets, areas, confusion, leaderboard = side_by_side(
         spark,
-        lambda: materialize(ranking.budget_table(late_scores, key, ["model_name"])),
+        lambda: materialize(ranking.budget_table(late_scores, split.order, ["model_name"])),
         lambda: ranking.ranking_metrics(late_scores, ["model_name"]).first(),
         lambda: ranking.with_balanced_accuracy(ranking.threshold_counts(late_scores)).first(),
         folds.leaderboard.collect,

@@ -68,9 +68,9 @@ def _variants(encoded: DataFrame, fitted: Fitted, n_repeats: int, seed: int) ->
     Two independent random rankings, joined on rank, pair the rows by a uniform permutation of the whole table.
     Encoding works column by column, so swapping an encoded entry equals swapping the raw cell.
     """
-    key, roles = quoted(fitted.problem.key), fitted.problem.features
+    key, roles = fitted.problem.key_columns, fitted.problem.features
     repeated = encoded.selectExpr("*", f"explode(sequence(0, {n_repeats})) AS repeat_no")
-    ranked = shuffle_rows(repeated, fitted.problem.key, seed, "permutation", ["repeat_no"])
+    ranked = shuffle_rows(repeated, key, seed, "permutation", ["repeat_no"])
     own = ranked.where("repeat_no = 0").drop("repeat_no")
     donors = ranked.where("repeat_no > 0").selectExpr(
         "repeat_no", "rank_no", "numeric_values AS donor_numeric_values", "indicators AS donor_indicators"
@@ -85,7 +85,7 @@ def _variants(encoded: DataFrame, fitted: Fitted, n_repeats: int, seed: int) ->
     paired = own.join(donors, "rank_no")
     variants = paired.selectExpr("*", f"explode(sequence(0, {len(roles.columns) - 1})) AS shuffled").selectExpr(
         "fit_no",
-        key,
+        *map(quoted, key),
         "actual",
         "shuffled",
         "repeat_no",

@@ -15,6 +15,8 @@ from fairfold.functions.columns import named, quoted
 from fairfold.session import shuffle_width
 from fairfold.sources.scratch import materialize, stored_bytes
 
+Key = str | Sequence[str]
+
 DEFAULT_SEED = 42
 # A table that is no larger than this on disk is sorted faster than it is cut.
 ONE_SLICE_BYTES = 2 * 2**20
@@ -46,13 +48,14 @@ def number_rows(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -
     return _as_ranks(running_totals(rows, order, {"rows": "1"}, by))
 
 
-def shuffle_rows(rows: DataFrame, key: str, seed: int, purpose: str, by: Sequence[str] = ()) -> DataFrame:
+def shuffle_rows(rows: DataFrame, key: Key, seed: int, purpose: str, by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`number_rows`, in a random order that depends only on the seed, purpose, group and key."""
-    draw = random_draw(seed, purpose, *by, key)
+    key = [key] if isinstance(key, str) else key
+    draw = random_draw(seed, purpose, *by, *key)
     # Draws are uniform, so their leading bits cut even slices without a look at the data.
     bits = _slice_count(rows).bit_length() - 1
     sliced = rows.selectExpr("*", f"int(shiftright({draw}, {64 - bits})) AS _slice")
-    return _as_ranks(_scan(sliced, [draw, quoted(key)], {"rows": "1"}, by))
+    return _as_ranks(_scan(sliced, [draw, *map(quoted, key)], {"rows": "1"}, by))
 
 
 def random_draw(seed: int, purpose: str, *columns: str) -> str:

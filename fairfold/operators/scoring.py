@@ -1,14 +1,17 @@
 """Scoring and explaining requests with the portable models that they name.
 
 Everything after the model lookup is a row-wise expression, so it works on streams too and shuffles nothing.
+In the formulas, i counts numeric inputs, j categorical inputs and k classes, and a *slot* is a position in the
+encoded row.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairfold.functions.columns import named, quoted
 from fairfold.functions.formulas import is_finite
-from fairfold.functions.vectors import argmax
 from fairfold.operators.artifacts import ModelFormat, validate_artifacts
 from fairfold.operators.lookup import Lookup
 
@@ -21,10 +24,6 @@ NOT_AN_OPTION = "%s is not a supported category."
 OUT_OF_RANGE = "%s (%s) is outside the observed training range of %s to %s."
 
 
-def _array(items) -> str:
-    return f"array({', '.join(items)})"
-
-
 class PortableModels:
     """The valid models among ``artifacts`` (``model_id``, ``artifact``), ready to score requests.
 
@@ -33,30 +32,13 @@ class PortableModels:
 
     def __init__(self, artifacts: DataFrame, model_format: ModelFormat):
         self.format = model_format
-        self._numeric = list(enumerate(map(quoted, model_format.numeric)))
-        self._categorical = list(enumerate(map(quoted, model_format.categorical)))
-        options = "preprocessing.categorical_options"
-        first_slot = f"{len(self._numeric)} + size(flatten(slice({options}, 1, j)))"
-        models = (
-            validate_artifacts(artifacts, model_format)
-            .selectExpr("model_id", "inline(array_compact(array(model)))")
-            .select(
-                "model_id",
-                *named(
-                    _classes="classes",
-                    _names=f"transform(transformed_features, name -> regexp_replace(name, '{KIND_PREFIX}', ''))",
-                    _coefficients="classifier.coefficients",
-                    _intercepts="classifier.intercepts",
-                    _means="preprocessing.scaler_mean",
-                    _scales="preprocessing.scaler_scale",
-                    _options=options,
-                    _offsets=f"transform({options}, (own, j) -> {first_slot})",
-                    _numeric=_in_feature_order("numeric"),
-                    _categorical=_in_feature_order("categorical"),
-                ),
-            )
+        self._numeric = dict(enumerate(map(quoted, model_format.numeric)))
+        self._categorical = dict(enumerate(map(quoted, model_format.categorical)))
+        self._classes = range(model_format.n_classes)
+        valid = validate_artifacts(artifacts, model_format).selectExpr(
+            "model_id", "inline(array_compact(array(model)))"
         )
-        self._models = Lookup(models, ["model_id"])
+        self._models = Lookup(valid.select("model_id", *named(**self._model_columns())), ["model_id"])
 
     def score(self, requests: DataFrame) -> DataFrame:
         """Add ``status`` ('no_model', 'bad_input' or 'ok') and everything that can be said about a request.
@@ -66,98 +48,124 @@ class PortableModels:
         class), its ``probability``, ``warning_count``, ``warnings`` and the top ``contributions``. Spark computes
         only the columns that the caller goes on to select.
         """
-        classes = range(self.format.n_classes)
-        is_acceptable = [is_finite(name) for _, name in self._numeric]
-        is_acceptable += [f"_slot_{j} IS NOT NULL" for j, _ in self._categorical]
-        is_outside = [
-            f"{name} NOT BETWEEN _numeric[{i}].observed_min AND _numeric[{i}].observed_max" for i, name in self._numeric
-        ]
-
-        def logit(k: int) -> str:
-            terms = [f"_coefficients[{k}][{i}] * _value_{i}" for i, _ in self._numeric]
-            terms += [f"_coefficients[{k}][_slot_{j}]" for j, _ in self._categorical]
-            return " + ".join([f"_intercepts[{k}]", *terms])
 
         def if_scored(formula: str) -> str:
-            return f"if(status = 'ok', {formula}, NULL)"
+            return f"if(_is_scored, {formula}, NULL)"
 
-        # Exponents are taken of the distance to the top logit, so they stay finite however large the logits are.
-        weights = [f"if(logits[{k}] = _top, 1, nanvl(exp(logits[{k}] - _top), 0))" for k in classes]
-        steps = [
-            {
-                **{f"_value_{i}": f"try_divide({name} - _means[{i}], _scales[{i}])" for i, name in self._numeric},
-                **{
-                    f"_slot_{j}": f"int(_offsets[{j}] + nullif(array_position(_options[{j}], string({name})), 0) - 1)"
-                    for j, name in self._categorical
-                },
-            },
-            {
-                "status": f"""CASE WHEN _classes IS NULL THEN 'no_model'
-                                   WHEN {' AND '.join(is_acceptable)} THEN 'ok' ELSE 'bad_input' END"""
-            },
-            {"logits": if_scored(_array(map(logit, classes))), "_top": "array_max(logits)"},
-            {"_weights": _array(weights), "_total": " + ".join(f"_weights[{k}]" for k in classes)},
-            {
-                "probabilities": if_scored(_array(f"_weights[{k}] / _total" for k in classes)),
-                "_best": argmax("probabilities"),
-            },
-        ]
         working = self._models.attach(requests, "left")
-        for formulas in steps:
+        for formulas in self._softmax_steps():
             working = working.select("*", *named(**formulas))
         return working.select(
             *map(quoted, requests.columns),
-            "status",
-            "logits",
-            "probabilities",
             *named(
+                status="CASE WHEN _is_scored THEN 'ok' WHEN _classes IS NULL THEN 'no_model' ELSE 'bad_input' END",
+                problems=f"if(status = 'bad_input', {self._problems()}, NULL)",
                 classes=if_scored("_classes"),
-                predicted="_classes[_best]",
-                probability="probabilities[_best]",
-                problems=f"if(status = 'bad_input', {self._problems(is_acceptable)}, NULL)",
-                warning_count=if_scored(" + ".join(f"int({test})" for test in is_outside)),
-                warnings=if_scored(self._warnings(is_outside)),
+                logits=if_scored(_array(f"_logit_{k}" for k in self._classes)),
+                probabilities=if_scored(_array(f"_weight_{k} * _top_chance" for k in self._classes)),
+                predicted=if_scored("_classes[_best]"),
+                probability=if_scored("_top_chance"),
+                warning_count=if_scored(" + ".join(f"int({self._is_outside(i)})" for i in self._numeric)),
+                warnings=if_scored(self._warnings()),
                 contributions=if_scored(self._contributions()),
             ),
         )
 
     def scenarios(self) -> DataFrame:
         """What-if requests at the edges of each model's inputs, each named by its ``scenario``."""
+        defaults = {name: f"_categorical[{j}].default" for j, name in self._categorical.items()}
+        defaults |= {name: f"_numeric[{i}].default" for i, name in self._numeric.items()}
+        lows, medians, highs = (
+            {name: f"_numeric[{i}].observed_{statistic}" for i, name in self._numeric.items()}
+            for statistic in ("min", "median", "max")
+        )
 
-        def case(scenario: str, numbers: dict[int, str], texts: dict[int, str] | None = None) -> str:
-            cells = [f"{(texts or {}).get(j, f'_categorical[{j}].default')} AS {name}" for j, name in self._categorical]
-            cells += [f"{numbers.get(i, f'_numeric[{i}].default')} AS {name}" for i, name in self._numeric]
-            return f"struct('{scenario}' AS scenario, {', '.join(cells)})"
-
-        def all_at(statistic: str) -> dict[int, str]:
-            return {i: f"_numeric[{i}].observed_{statistic}" for i, _ in self._numeric}
+        def case(scenario: str, changes: dict[str, str]) -> str:
+            cells = ", ".join(f"{value} AS {name}" for name, value in (defaults | changes).items())
+            return f"struct('{scenario}' AS scenario, {cells})"
 
-        cases = [case("default", {}), case("small-morphology", all_at("min")), case("large-morphology", all_at("max"))]
-        for i, name in enumerate(self.format.numeric):
-            edges = {statistic: all_at(statistic)[i] for statistic in ("min", "median", "max")}
-            edges |= {"below": f"{edges['min']} - _numeric[{i}].step", "above": f"{edges['max']} + _numeric[{i}].step"}
-            cases += [case(f"{name}-{edge}", {i: value}) for edge, value in edges.items()]
+        cases = [case("default", {}), case("small-morphology", lows), case("large-morphology", highs)]
+        for (i, name), feature in zip(self._numeric.items(), self.format.numeric):
+            edges = {"min": lows[name], "median": medians[name], "max": highs[name]}
+            edges |= {"below": f"{lows[name]} - _numeric[{i}].step", "above": f"{highs[name]} + _numeric[{i}].step"}
+            cases += [case(f"{feature}-{edge}", {name: value}) for edge, value in edges.items()]
 
         combinations = self._models.table
-        for j, _ in self._categorical:
-            combinations = combinations.selectExpr("*", f"explode(_options[{j}]) AS _option_{j}")
-        combination = case("categories", all_at("median"), {j: f"_option_{j}" for j, _ in self._categorical})
+        for j in self._categorical:
+            combinations = combinations.selectExpr("*", f"explode(map_keys(_levels_{j})) AS _option_{j}")
+        combination = case("categories", medians | {name: f"_option_{j}" for j, name in self._categorical.items()})
         return self._models.table.selectExpr("model_id", f"inline({_array(cases)})").union(
             combinations.selectExpr("model_id", f"inline(array({combination}))")
         )
 
-    def _problems(self, is_acceptable: list[str]) -> str:
-        inputs = [(f"_numeric[{i}]", NOT_FINITE) for i, _ in self._numeric]
-        inputs += [(f"_categorical[{j}]", NOT_AN_OPTION) for j, _ in self._categorical]
+    def _model_columns(self) -> dict[str, str]:
+        """A model laid out for scoring. Plain columns keep the generated code small enough to be compiled."""
+        weights, options = "classifier.coefficients", "preprocessing.categorical_options"
+        columns = {
+            "_classes": "classes",
+            "_names": f"transform(transformed_features, name -> regexp_replace(name, '{KIND_PREFIX}', ''))",
+            "_coefficients": weights,
+            **{f"_intercept_{k}": f"classifier.intercepts[{k}]" for k in self._classes},
+        }
+        for kind in ("numeric", "categorical"):
+            own_input = f"get(filter(inputs.{kind}, own -> own.name = name), 0)"
+            columns[f"_{kind}"] = f"transform(preprocessing.{kind}_features, name -> {own_input})"
+        for i in self._numeric:
+            columns |= {
+                f"_mean_{i}": f"preprocessing.scaler_mean[{i}]",
+                f"_scale_{i}": f"preprocessing.scaler_scale[{i}]",
+                f"_low_{i}": f"_numeric[{i}].observed_min",
+                f"_high_{i}": f"_numeric[{i}].observed_max",
+                **{f"_slope_{i}_{k}": f"{weights}[{k}][{i}]" for k in self._classes},
+            }
+        for j in self._categorical:
+            slot = " + ".join([str(len(self._numeric)), *(f"size({options}[{before}])" for before in range(j)), "at"])
+            fields = ", ".join([f"{slot} AS slot", *(f"{weights}[{k}][{slot}] AS term_{k}" for k in self._classes)])
+            entries = f"transform({options}[{j}], (level, at) -> struct({fields}))"
+            columns[f"_levels_{j}"] = f"map_from_arrays({options}[{j}], {entries})"
+        return columns
+
+    def _softmax_steps(self) -> list[dict[str, str]]:
+        """Formulas from a request and its model to the best class. Each step builds on those before it."""
+
+        def logit(k: int) -> str:
+            terms = [f"_slope_{i}_{k} * _value_{i}" for i in self._numeric]
+            return " + ".join([f"_intercept_{k}", *terms, *(f"_level_{j}.term_{k}" for j in self._categorical)])
+
+        logits, weights = ([f"_{kind}_{k}" for k in self._classes] for kind in ("logit", "weight"))
+        return [
+            {f"_value_{i}": f"try_divide({name} - _mean_{i}, _scale_{i})" for i, name in self._numeric.items()}
+            | {f"_level_{j}": f"_levels_{j}[string({name})]" for j, name in self._categorical.items()},
+            {"_is_scored": " AND ".join(["_classes IS NOT NULL", *self._acceptance_tests()])}
+            | {logits[k]: logit(k) for k in self._classes},
+            {"_top": f"greatest({', '.join(logits)})"},
+            # Measured from the top logit, exponents stay finite however large the logits are.
+            {weights[k]: f"if({logits[k]} = _top, 1, nanvl(exp({logits[k]} - _top), 0))" for k in self._classes},
+            {
+                "_top_chance": f"1 / ({' + '.join(weights)})",
+                "_best": f"CASE 1D {' '.join(f'WHEN {weights[k]} THEN {k}' for k in self._classes)} END",
+            },
+        ]
+
+    def _acceptance_tests(self) -> list[str]:
+        return [*map(is_finite, self._numeric.values()), *(f"_level_{j} IS NOT NULL" for j in self._categorical)]
+
+    def _is_outside(self, i: int) -> str:
+        return f"({self._numeric[i]} < _low_{i} OR {self._numeric[i]} > _high_{i})"
+
+    def _problems(self) -> str:
+        inputs = [(f"_numeric[{i}]", NOT_FINITE) for i in self._numeric]
+        inputs += [(f"_categorical[{j}]", NOT_AN_OPTION) for j in self._categorical]
         problems = (
             f"if({holds}, NULL, struct({own}.name AS feature_name, format_string('{text}', {own}.label) AS message))"
-            for holds, (own, text) in zip(is_acceptable, inputs)
+            for holds, (own, text) in zip(self._acceptance_tests(), inputs)
         )
         return f"array_compact({_array(problems)})"
 
-    def _warnings(self, is_outside: list[str]) -> str:
+    def _warnings(self) -> str:
         outside = (
-            f"if({is_outside[i]}, struct(_numeric[{i}] AS input, {name} AS value), NULL)" for i, name in self._numeric
+            f"if({self._is_outside(i)}, struct(_numeric[{i}] AS input, {name} AS value), NULL)"
+            for i, name in self._numeric.items()
         )
         return f"""transform(array_compact({_array(outside)}), found -> struct(
             found.input.name AS feature_name,
@@ -174,23 +182,31 @@ class PortableModels:
         Inactive indicators contribute 0, so only those among the very first features can reach the list.
         """
 
-        def term(slot: int | str, amount: str) -> str:
-            return f"struct(-abs({amount}) AS rank, {slot} AS slot, {amount} AS amount)"
+        def term(slot: int | str, value: str) -> str:
+            return f"struct({slot} AS slot, {value} AS value)"
 
-        active = [f"_slot_{j}" for j, _ in self._categorical]
-        terms = [term(i, f"_coefficients[_best][{i}] * _value_{i}") for i, _ in self._numeric]
-        terms += [term(slot, f"_coefficients[_best][{slot}]") for slot in active]
+        active = [f"_level_{j}.slot" for j in self._categorical]
+        terms = [*(term(i, f"_value_{i}") for i in self._numeric), *(term(slot, "1D") for slot in active)]
         terms += [
             f"if({slot} < size(_names) AND {slot} NOT IN ({', '.join(['-1', *active])}), {term(slot, '0D')}, NULL)"
             for slot in range(len(self._numeric), TOP_CONTRIBUTIONS)
         ]
-        largest = f"slice(sort_array(array_compact({_array(terms)})), 1, {TOP_CONTRIBUTIONS})"
-        return f"""transform({largest}, term -> struct(
+        amount = "_coefficients[_best][term.slot] * term.value"
+        ranked = f"""sort_array(transform(array_compact({_array(terms)}),
+            term -> struct(-abs({amount}) AS rank, term.slot AS slot, {amount} AS amount)))"""
+        return f"""transform(slice({ranked}, 1, {TOP_CONTRIBUTIONS}), term -> struct(
             _names[term.slot] AS feature_name,
             term.amount AS contribution,
             if(term.amount >= 0, 'supports', 'pulls against') AS direction))"""
 
 
+def entries_of(scored: DataFrame, name: str) -> DataFrame:
+    """One row per entry of ``problems``, ``warnings`` or ``contributions``, with its fields and ``place``."""
+    # An inner explode would add a filter on the list, into which Spark copies the whole scoring formula.
+    exploded = scored.selectExpr("*", f"posexplode_outer({name})").where("pos IS NOT NULL")
+    return exploded.selectExpr(f"* EXCEPT ({name}, pos, col)", "pos + 1 AS place", "col.*")
+
+
 def ranked_classes(scored: DataFrame) -> DataFrame:
     """One row per scored request and ``class_name``, with its ``probability`` and its ``place`` from 1."""
     entries = "transform(probabilities, (chance, k) -> struct(-chance AS rank, k, classes[k] AS name, chance))"
@@ -199,5 +215,5 @@ def ranked_classes(scored: DataFrame) -> DataFrame:
     )
 
 
-def _in_feature_order(kind: str) -> str:
-    return f"transform(preprocessing.{kind}_features, name -> get(filter(inputs.{kind}, own -> own.name = name), 0))"
+def _array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"

@@ -6,61 +6,93 @@ Random draws hash the row key with the seed, so they do not depend on how rows a
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from fairfold.functions.columns import named, quoted
+from fairfold.functions.columns import column, constant, named, quoted
 from fairfold.functions.formulas import equal_block, share_of
 from fairfold.operators.lookup import Lookup
-from fairfold.operators.ordering import DEFAULT_SEED, number_rows, shuffle_rows
+from fairfold.operators.ordering import DEFAULT_SEED, Key, number_rows, shuffle_rows
 from fairfold.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class OrderedSplit:
-    """Rows with their ``row_pos`` (from 0), ``segment`` ('early' or 'late') and ``validation_fold``."""
+    """Rows in source order, cut at the keys with which each validation block and the late segment begin.
 
-    rows: DataFrame
-    early_rows: int
-    late_rows: int
-    fold_starts: tuple[int, ...]
+    Only the keys are sorted. A row finds its part by comparing its key with the cuts, and is never moved.
+    ``starts`` has the positions, from 0, of those cuts.
+    """
+
+    source: DataFrame
+    order: Sequence[str]
+    n_rows: int
+    starts: tuple[int, ...]
+    cuts: Sequence[Row]
+
+    @property
+    def fold_starts(self) -> tuple[int, ...]:
+        return self.starts[:-1]
 
     @property
     def early(self) -> DataFrame:
-        return self.rows.where(f"row_pos < {self.early_rows}")
+        return self.source.where(~self._reaches(-1))
 
     @property
     def late(self) -> DataFrame:
-        return self.rows.where(f"row_pos >= {self.early_rows}")
+        return self.source.where(self._reaches(-1))
 
     def fold_training(self) -> DataFrame:
         """Each early row once per fold that trains on it, with that fold as ``fit_no``."""
-        n_folds = len(self.fold_starts)
-        return self.rows.where(f"row_pos < {self.fold_starts[-1]}").selectExpr(
-            "*", f"explode(sequence(coalesce(validation_fold, 0) + 1, {n_folds})) AS fit_no"
-        )
+        later_folds = F.sequence(self._part() + 1, F.lit(len(self.fold_starts)))
+        return self.source.where(~self._reaches(-2)).withColumn("fit_no", F.explode(later_folds))
 
     def fold_validation(self) -> DataFrame:
         """The rows of the validation blocks, with their fold as ``fit_no``."""
-        return self.early.where(f"row_pos >= {self.fold_starts[0]}").selectExpr("*", "validation_fold AS fit_no")
+        return self.early.where(self._reaches(0)).withColumn("fit_no", self._part())
+
+    def design(self) -> DataFrame:
+        """Each key with its ``row_pos`` (from 0), ``segment`` ('early' or 'late') and ``validation_fold``."""
+        keys = self.source.select(*map(quoted, self.order))
+        return (
+            number_rows(keys, list(map(quoted, self.order)))
+            .withColumn("part", self._part())
+            .selectExpr(*map(quoted, self.order), "rank_no - 1 AS row_pos", *self._part_names())
+        )
 
     def summary(self) -> DataFrame:
         """Bounds, size and mean ``target`` of both segments and of each validation block."""
-        slices = "explode(array_compact(array(segment, concat('fold_', validation_fold)))) AS slice_name"
+        parts = self.source.groupBy(self._part().alias("part")).agg(*named(size="count(*)", positives="sum(target)"))
         return (
-            self.rows.selectExpr("row_pos", "target", slices)
+            parts.selectExpr("*", *self._part_names())
+            .selectExpr("*", "explode(array_compact(array(segment, concat('fold_', validation_fold)))) AS slice_name")
+            .withColumn("start", F.get(constant([0, *self.starts], "array<bigint>"), "part"))
             .groupBy("slice_name")
             .agg(
                 *named(
-                    start_row="min(row_pos)",
-                    end_row="max(row_pos)",
-                    n_rows="count(*)",
-                    positive_rate="avg(target)",
-                    train_rows="if(startswith(slice_name, 'fold_'), min(row_pos), NULL)",
+                    start_row="min(start)",
+                    end_row="max(start + size) - 1",
+                    n_rows="sum(size)",
+                    positive_rate="sum(positives) / sum(size)",
+                    train_rows="if(startswith(slice_name, 'fold_'), min(start), NULL)",
                 )
             )
         )
 
+    def _reaches(self, cut_no: int) -> Column:
+        return _at_or_after(self.order, self.cuts[cut_no])
+
+    def _part(self) -> Column:
+        """0 in the first training window, then the number of the block, and one more for late rows."""
+        return _cuts_reached(self.order, self.cuts)
+
+    def _part_names(self) -> list[str]:
+        is_early = f"part < {len(self.cuts)}"
+        return [
+            f"if({is_early}, 'early', 'late') AS segment",
+            f"if({is_early}, nullif(part, 0), NULL) AS validation_fold",
+        ]
+
 
 def split_in_order(
     rows: DataFrame,
@@ -71,6 +103,8 @@ def split_in_order(
 ) -> OrderedSplit:
     """Cut rows into an early and a late segment, with expanding validation folds inside the early one.
 
+    ``order`` names columns without nulls that together tell the rows apart.
+
     The first fold trains on ``min_train_rows`` rows, by default half of the early ones. The other early rows
     form near-equal blocks, and each fold validates on one block and trains on everything before it.
     """
@@ -86,15 +120,10 @@ def split_in_order(
     if min(window, size, n_rows - early_rows) < 1:
         raise ValueError(f"{n_rows} rows leave a segment, the first training window or a validation block empty")
 
-    block = equal_block(f"(rank_no - {window})", f"{early_rows - window}L", n_folds)
-    positioned = number_rows(stored, [quoted(name) for name in order]).selectExpr(
-        *map(quoted, rows.columns),
-        "rank_no - 1 AS row_pos",
-        f"if(rank_no <= {early_rows}, 'early', 'late') AS segment",
-        f"if(rank_no > {window} AND rank_no <= {early_rows}, {block}, NULL) AS validation_fold",
-    )
-    starts = tuple(window + fold * size + min(fold, larger) for fold in range(n_folds))
-    return OrderedSplit(materialize(positioned), early_rows, n_rows - early_rows, starts)
+    starts = tuple(window + fold * size + min(fold, larger) for fold in range(n_folds + 1))
+    key = [quoted(name) for name in order]
+    cuts = number_rows(stored, key).where((F.col("rank_no") - 1).isin(*starts)).select("rank_no", F.struct(*key))
+    return OrderedSplit(stored, order, n_rows, starts, [cut for _, cut in sorted(cuts.collect())])
 
 
 def consecutive_blocks(rows: DataFrame, key: str, n_blocks: int) -> DataFrame:
@@ -103,16 +132,15 @@ def consecutive_blocks(rows: DataFrame, key: str, n_blocks: int) -> DataFrame:
     first_keys = (
         number_rows(stored.select(key).distinct(), [quoted(key)])
         .groupBy(F.expr(equal_block("rank_no", "n_rows", n_blocks)))
-        .agg(F.min(key).alias("first_key"))
-        .collect()
+        .agg(F.min(quoted(key)).alias("first_key"))
+        .select("first_key")
     )
-    passed = [(F.col(key) >= block.first_key).cast("int") for block in first_keys]
-    return stored.withColumn("block_no", sum(passed, F.lit(0)))
+    return stored.withColumn("block_no", _cuts_reached([key], first_keys.collect()))
 
 
 def stratified_holdout(
     rows: DataFrame,
-    key: str,
+    key: Key,
     label: str,
     test_share: float | Column = 0.25,
     *,
@@ -132,7 +160,7 @@ def stratified_holdout(
 
 
 def stratified_folds(
-    rows: DataFrame, key: str, label: str, *, n_folds: int = 5, n_repeats: int = 1, seed: int = DEFAULT_SEED
+    rows: DataFrame, key: Key, label: str, *, n_folds: int = 5, n_repeats: int = 1, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Give every row, once per ``repeat_no``, the ``fold_no`` that holds it out, and its ``class_rows``.
 
@@ -146,7 +174,7 @@ def stratified_folds(
 
 def three_way_split(
     rows: DataFrame,
-    key: str,
+    key: Key,
     test_share: float = 0.20,
     validation_share: float = 0.25,
     *,
@@ -172,9 +200,20 @@ def three_way_split(
     )
 
 
+def _at_or_after(order: Sequence[str], cut: Sequence) -> Column:
+    """Whether a row's key, compared column by column, is not before the cut. Scans can push this down."""
+    if len(order) == 1:
+        return column(order[0]) >= cut[0]
+    return (column(order[0]) > cut[0]) | (column(order[0]) == cut[0]) & _at_or_after(order[1:], cut[1:])
+
+
+def _cuts_reached(order: Sequence[str], cuts: Sequence[Row]) -> Column:
+    return sum((_at_or_after(order, cut).cast("int") for cut in cuts), F.lit(0))
+
+
 def _deal(
     rows: DataFrame,
-    key: str,
+    key: Key,
     label: str,
     test_share: float | Column,
     n_folds: int,

@@ -95,7 +95,7 @@ def campaign_prepare(
 def ordered_split(spark: SparkSession, data_dir: str, *, train_fraction: float = 0.75, n_folds: int = 4) -> DataFrame:
     """Freeze the time-ordered design: early and late contacts, and expanding folds inside the early ones."""
     contacts = CAMPAIGN_CONTACTS.read(spark, data_dir, *CONTACT_KEY)
-    return split_in_order(contacts, CONTACT_KEY, train_fraction, n_folds).rows
+    return split_in_order(contacts, CONTACT_KEY, train_fraction, n_folds).design()
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,10 +122,12 @@ def fold_safe_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     split = split_calls(spark, data_dir, features)
     encoder = features.fit(split.fold_training())
     n_indicators = {fit_no: width - len(features.numeric) for fit_no, width in encoder.widths.items()}
-    return encoder.transform(split.fold_training().unionByName(split.fold_validation())).select(
+    training = split.fold_training().selectExpr("*", "'train' AS fold_role")
+    validation = split.fold_validation().selectExpr("*", "'validation' AS fold_role")
+    return encoder.transform(training.unionByName(validation)).select(
         *named(fold_no="fit_no"),
         "contact_id",
-        *named(fold_role="if(fit_no = validation_fold, 'validation', 'train')"),
+        "fold_role",
         "numeric_values",
         per_fit(n_indicators, "int").alias("indicator_count"),
         *named(active_indicators="array_remove(indicators, -1)"),

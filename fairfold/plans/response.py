@@ -28,6 +28,7 @@ from fairfold.plans.ingest import ingest
 from fairfold.plans.inputs import UNKNOWN
 from fairfold.session import concurrently
 from fairfold.sources.results import latest_run, publish
+from fairfold.sources.tables import CALL_COLUMNS, CAMPAIGN_CONTACTS
 
 __all__ = [
     "forward_validation",
@@ -58,7 +59,7 @@ BALANCED_LOGISTIC: Candidates = {"Balanced logistic regression C=1.0": Logistic(
 
 def _evaluate(spark: SparkSession, data_dir: str, candidates: Candidates, seed: int) -> FoldEvaluation:
     features = pre_call_features()
-    return evaluate_folds(split_calls(spark, data_dir, features), CONTACT_KEY, features, candidates, seed)
+    return evaluate_folds(split_calls(spark, data_dir, features), features, candidates, seed)
 
 
 def _saved_model(spark: SparkSession, model_dir: str) -> Fitted:
@@ -70,7 +71,7 @@ def _early_model(spark: SparkSession, data_dir: str, model_dir: str | None = Non
     saved = _saved_model(spark, model_dir) if model_dir else None
     features = saved.problem.features if saved else pre_call_features()
     split = split_calls(spark, data_dir, features)
-    return saved or fit_candidates(split.early, response_problem(features), BALANCED_LOGISTIC), split
+    return saved or fit_candidates(split.early, response_problem(CONTACT_KEY, features), BALANCED_LOGISTIC), split
 
 
 def forward_validation(
@@ -94,7 +95,7 @@ def forward_validation(
     split = split_calls(
         spark, data_dir, features, train_fraction=train_fraction, n_folds=n_folds, min_train_rows=min_train_rows
     )
-    study = validate_forward(split, CONTACT_KEY, features, candidates, seed)
+    study = validate_forward(split, features, candidates, seed)
     with publish(spark, "forward_validation", output_dir) as run:
         study.fitted.save(run.section("model"))
         run.write_all(
@@ -162,7 +163,7 @@ def campaign_response_report(
     with publish(spark, "campaign_response_report", output_dir) as run:
         calls = ingest(run.section("ingest"), data_dir, "campaign_zip", files)
         split = split_in_order(prepare_calls(calls, key, features), key)
-        study = validate_forward(split, key, features, candidates, seed)
+        study = validate_forward(split, features, candidates, seed)
 
         early = study.folds.pooled_scores.drop("fold_no").withColumn("design", F.lit("Early pooled OOF"))
         late = study.late_scores.withColumn("design", F.lit("Late stress test"))
@@ -192,8 +193,8 @@ def logistic_binary(spark: SparkSession, data_dir: str, *, penalties: Sequence[f
     features = pre_call_features()
     split = split_calls(spark, data_dir, features)
     candidates = {str(c): Logistic(c, balanced=True) for c in penalties}
-    fitted = fit_candidates(split.early, response_problem(features), candidates)
-    scores = response_scores(fitted, split.late, CONTACT_KEY)
+    fitted = fit_candidates(split.early, response_problem(CONTACT_KEY, features), candidates)
+    scores = response_scores(fitted, split.late)
     return scores.selectExpr("double(model_name) AS c", "contact_id", "target", "score")
 
 
@@ -205,7 +206,7 @@ def leakage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     split = split_calls(spark, data_dir, leaky)
 
     def summarize(name: str) -> DataFrame:
-        return evaluate_folds(split, CONTACT_KEY, feature_sets[name], BALANCED_LOGISTIC).metrics.agg(
+        return evaluate_folds(split, feature_sets[name], BALANCED_LOGISTIC).metrics.agg(
             F.lit(name).alias("feature_set"),
             F.lit(len(feature_sets[name].columns)).alias("feature_count"),
             *named(
@@ -242,9 +243,9 @@ def calling_list(
     if model_dir:
         fitted = _saved_model(spark, model_dir)
         calls = CAMPAIGN_CONTACTS.read(spark, data_dir, *CALL_COLUMNS)
-        contacts = prepare_calls(calls, CONTACT_KEY, fitted.problem.features).withColumn("row_pos", F.col("contact_id"))
+        contacts = prepare_calls(calls, CONTACT_KEY, fitted.problem.features)
     else:
         fitted, split = _early_model(spark, data_dir)
         contacts = split.late
-    scores = response_scores(fitted, contacts, CONTACT_KEY).select("model_name", "contact_id", "score")
+    scores = response_scores(fitted, contacts).select("model_name", "contact_id", "score")
     return ranking.flag_budget(scores, CONTACT_KEY, ["model_name"], share).drop("n_rows")

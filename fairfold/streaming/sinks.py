@@ -11,8 +11,14 @@ from fairfold.sources import filesystem
 from fairfold.sources.results import MARKER
 from fairfold.sources.scratch import materialize
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Unless the session says otherwise, state is kept on disk, and only its changes are uploaded with each batch.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 # A merged table is rewritten as a whole once it consists of this many parts.
 MAX_PARTS = 16
 
@@ -26,14 +32,15 @@ def catch_up(stream: DataFrame, folder: str, process: Callable[[DataFrame, int],
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
     )
-    if settings.get(STATE_STORE_SETTING, None):
+    # A query keeps the settings that it was started with, so the session's own are put back at once.
+    unset = [name for name in STATE_DEFAULTS if settings.get(name, None) is None]
+    try:
+        for name in unset:
+            settings.set(name, STATE_DEFAULTS[name])
         query = writer.start()
-    else:
-        settings.set(STATE_STORE_SETTING, ROCKSDB)
-        try:
-            query = writer.start()
-        finally:
-            settings.unset(STATE_STORE_SETTING)
+    finally:
+        for name in unset:
+            settings.unset(name)
     query.awaitTermination()
 
 

@@ -58,8 +58,9 @@ def test_oversized_summary_is_refused_rather_than_cut(spark):
 
 
 def test_expanding_folds_train_on_everything_before_their_block(spark):
-    split = splits.split_in_order(spark.range(27).selectExpr("id * 7 AS call"), ["call"], min_train_rows=8)
-    assert (split.early_rows, split.late_rows, split.fold_starts) == (20, 7, (8, 11, 14, 17))
+    rows = spark.range(27).selectExpr("id AS row_pos", "id div 5 AS file", "id % 5 * 7 AS line")
+    split = splits.split_in_order(rows, ["file", "line"], min_train_rows=8)
+    assert (split.early.count(), split.late.count(), split.fold_starts) == (20, 7, (8, 11, 14, 17))
     training, validation = (
         side.toPandas().groupby("fit_no").row_pos.agg(sorted)
         for side in (split.fold_training(), split.fold_validation())
