@@ -90,13 +90,12 @@ class PortableModels:
             edges |= {"below": f"{lows[name]} - _numeric[{i}].step", "above": f"{highs[name]} + _numeric[{i}].step"}
             cases += [case(f"{feature}-{edge}", {name: value}) for edge, value in edges.items()]
 
-        combinations = self._models.table
-        for j in self._categorical:
-            combinations = combinations.selectExpr("*", f"explode(map_keys(_levels_{j})) AS _option_{j}")
-        combination = case("categories", medians | {name: f"_option_{j}" for j, name in self._categorical.items()})
-        return self._models.table.selectExpr("model_id", f"inline({_array(cases)})").union(
-            combinations.selectExpr("model_id", f"inline(array({combination}))")
-        )
+        options = {name: f"map_keys(_levels_{j})" for j, name in self._categorical.items()}
+        combinations = self._models.table.selectExpr("model_id", f"{case('categories', medians | options)} AS cells")
+        combinations = combinations.select("model_id", "cells.*")
+        for feature in self.format.categorical:
+            combinations = combinations.withColumn(feature, F.explode(quoted(feature)))
+        return self._models.table.selectExpr("model_id", f"inline({_array(cases)})").union(combinations)
 
     def _model_columns(self) -> dict[str, str]:
         """A model laid out for scoring. Plain columns keep the generated code small enough to be compiled."""
