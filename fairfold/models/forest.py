@@ -138,10 +138,12 @@ class ForestModels:
         depth = self.readings[forest_no][name]
         own = [no for no, grove in enumerate(self.groves) if (grove.fit_no, grove.forest_no) == (fit_no, forest_no)]
         threshold = F.get(constant(self.binnings[fit_no].thresholds, "array<double>"), "cell")
+        per_class = {f"class_{label}": f"counts[{label}]" for label in range(self.n_classes)}
         splits = F.expr(f"feature >= 0 AND node_no < {1 << depth}")
         return (
             self.branches.where(F.col("grove_no").isin(own))
-            .selectExpr("tree_no", "inline(arrays_zip(node_no, feature, cell, counts))")
+            .select("*", *named(**per_class))
+            .selectExpr("tree_no", f"inline(arrays_zip(node_no, feature, cell, {', '.join(per_class)}))")
             .where(f"feature != {OPEN} AND node_no < {2 << depth}")
             .select(
                 "tree_no",
@@ -150,9 +152,9 @@ class ForestModels:
                 F.when(splits, threshold).alias("threshold"),
                 *named(
                     node_depth="length(bin(node_no)) - 1",
-                    class_rows=f"slice(counts, 1, {self.n_classes})",
-                    n_rows="aggregate(class_rows, 0L, (total, rows) -> total + rows)",
-                    gini="1 - aggregate(class_rows, 0D, (total, rows) -> total + pow(rows, 2)) / pow(n_rows, 2)",
+                    class_rows=f"array({', '.join(per_class)})",
+                    n_rows=" + ".join(per_class),
+                    gini=" - ".join(["1", *(f"pow({name} / n_rows, 2)" for name in per_class)]),
                     label=argmax("class_rows"),
                 ),
             )
@@ -225,6 +227,7 @@ class ForestModels:
             branches.where(f"branch != {CROWN}").withColumn("_cell", own_cell),
             vote,
             extended_schema(encoded, "_forest_no int, _votes array<bigint>", ENCODED),
+            tile_scale=8,
         )
 
 

@@ -35,12 +35,13 @@ BRANCH_BYTES = 128 * 2**20
 ROW_OVERHEAD_BYTES = 24
 # Trees are grown in waves whose crowns together have at most about this many nodes.
 WAVE_NODES = 2**22
-# A task grows at most this many pairs of tree and row, which bounds its output, and this many at a time.
-GROVE_ROWS = 2**24
+# A task grows at most this many leaves, and works on about this many pairs of tree and row at a time.
+GROVE_LEAVES = 2**23
 STEP_ROWS = 2**16
 GROVES_PER_CORE = 2
 
-# One row per tree and branch. The crown of a tree, if it has one, is stored as branch 0.
+# One row per tree and branch, with one list entry per node; ``counts`` has a list per class, then one of rows.
+# The crown of a tree, if it has one, is stored as branch 0.
 BRANCH_SCHEMA = """grove_no int, tree_no int, branch bigint,
     node_no array<bigint>, feature array<int>, cell array<int>, counts array<array<bigint>>"""
 CROWN, ROOT = 0, 1
@@ -140,11 +141,12 @@ def read_nodes(branches: pa.Table) -> Iterator[Nodes]:
     """The nodes in each row of a branch table."""
     for tree_no, *fields, counts in zip(*branches.select(["tree_no", "node_no", "feature", "cell", "counts"]).columns):
         node_no, feature, cell = (own.values.to_numpy() for own in fields)
-        yield Nodes(tree_no.as_py() << NODE_BITS | node_no, feature, cell, matrix(counts.values))
+        yield Nodes(tree_no.as_py() << NODE_BITS | node_no, feature, cell, matrix(counts.values).T)
 
 
 def _branch_table(grove_no: int, branch: int, nodes: Nodes) -> pa.Table:
     tree_nos, sizes = np.unique(nodes.key >> NODE_BITS, return_counts=True)
+    counts = [list_array(own.T) for own in np.split(nodes.counts, sizes.cumsum()[:-1])]
     return pa.table(
         {
             "grove_no": np.full(len(sizes), grove_no, np.int32),
@@ -153,7 +155,7 @@ def _branch_table(grove_no: int, branch: int, nodes: Nodes) -> pa.Table:
             "node_no": ragged_array(sizes, pa.array(nodes.key & NODE_MASK)),
             "feature": ragged_array(sizes, pa.array(nodes.feature, pa.int32())),
             "cell": ragged_array(sizes, pa.array(nodes.cell, pa.int32())),
-            "counts": ragged_array(sizes, list_array(nodes.counts)),
+            "counts": ragged_array(np.full(len(sizes), nodes.counts.shape[1]), pa.concat_arrays(counts)),
         }
     )
 
@@ -169,7 +171,7 @@ def _cut_into_groves(
     fair_share = sum(map(cost, forests)) / (GROVES_PER_CORE * n_cores)
     groves = []
     for forest, rules in forests.items():
-        wanted = max(round(cost(forest) / fair_share), math.ceil(cost(forest) / GROVE_ROWS))
+        wanted = max(round(cost(forest) / fair_share), math.ceil(cost(forest) / rules.min_leaf / GROVE_LEAVES))
         n_groves = forest.n_trees if sizes[forest.fit_no] > branch_rows else min(wanted, forest.n_trees)
         for trees in np.array_split(np.arange(forest.n_trees), n_groves):
             groves.append((replace(forest, first_tree=int(trees[0]), n_trees=len(trees)), rules))

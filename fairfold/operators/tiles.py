@@ -21,18 +21,21 @@ def meet(
     residents: DataFrame,
     compare: Callable[[int, pa.Table, pa.Table], pa.Table],
     schema: StructType,
+    tile_scale: int = 1,
 ) -> DataFrame:
     """Bring each visitor to the residents of every cell that it lists, and union what ``compare`` returns.
 
     Residents have a ``_cell`` number, and the caller keeps each cell's residents few. Visitors have the array
-    ``_cells``. A cell with many visitors is split into tiles that each get a copy of its residents.
+    ``_cells``. A cell with many visitors is split into tiles that each get a copy of its residents; a
+    ``tile_scale`` above 1 makes the tiles larger, for visits that cost little next to that copy.
     ``compare`` receives the cell, a tile's visitors (at least one) and the cell's residents (perhaps none).
     """
     stored = materialize(visitors)
     visits = stored.selectExpr("* EXCEPT (_cells)", "explode(_cells) AS _cell")
     keys = ["_cell"]
-    if stored.count() > TILE_VISITORS:
-        tiles = Lookup(visits.groupBy("_cell").agg(*named(_tiles=f"ceil(count(*) / {TILE_VISITORS})")), keys)
+    per_tile = tile_scale * TILE_VISITORS
+    if stored.count() > per_tile:
+        tiles = Lookup(visits.groupBy("_cell").agg(*named(_tiles=f"ceil(count(*) / {per_tile})")), keys)
         visits = tiles.attach(visits).selectExpr("* EXCEPT (_tiles)", "pmod(xxhash64(*), _tiles) AS _tile")
         residents = tiles.attach(residents).selectExpr(
             "* EXCEPT (_tiles)", "explode(sequence(0L, _tiles - 1)) AS _tile"

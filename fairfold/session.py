@@ -12,6 +12,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 6
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -28,9 +29,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks that a wide step should be able to keep busy."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """The number of tasks that a wide step should keep busy. Spark's default of 200 suits no single machine."""
+    partitions = spark.conf.get(SHUFFLE_SETTING, "1") if is_local(spark) else spark.conf.get(SHUFFLE_SETTING)
+    return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

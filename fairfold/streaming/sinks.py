@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fairfold.operators.lookup import local_table
+from fairfold.session import SHUFFLE_SETTING, shuffle_width
 from fairfold.sources import filesystem
 from fairfold.sources.results import MARKER
 from fairfold.sources.scratch import materialize
@@ -33,10 +34,11 @@ def catch_up(stream: DataFrame, folder: str, process: Callable[[DataFrame, int],
         .trigger(availableNow=True)
     )
     # A query keeps the settings that it was started with, so the session's own are put back at once.
-    unset = [name for name in STATE_DEFAULTS if settings.get(name, None) is None]
+    defaults = {**STATE_DEFAULTS, SHUFFLE_SETTING: str(shuffle_width(stream.sparkSession))}
+    unset = [name for name in defaults if settings.get(name, None) is None]
     try:
         for name in unset:
-            settings.set(name, STATE_DEFAULTS[name])
+            settings.set(name, defaults[name])
         query = writer.start()
     finally:
         for name in unset:
