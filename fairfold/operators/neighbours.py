@@ -5,128 +5,52 @@ bounds the distance of its k-th neighbour. It then visits only the cells whose b
 so the result is exact. No pair of rows is emitted: each visit returns at most k neighbours.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairfold.functions.columns import named, per_fit, quoted
-from fairfold.operators.batches import (
-    closest,
-    extended_schema,
-    matrix,
-    ragged_array,
-    split_by,
-    squared_distances,
-    sums_by_label,
-    with_columns,
-)
-from fairfold.operators.lookup import collect_small
+from fairfold.functions.columns import constant, named, quoted
+from fairfold.operators.batches import extended_schema, matrix, ragged_array, split_by, squared_distances, with_columns
 from fairfold.operators.ordering import DEFAULT_SEED, random_fraction
+from fairfold.operators.pivots import ROUNDING, choose_pivots
 from fairfold.operators.tiles import meet
 from fairfold.sources.scratch import materialize
 
 CELL_ROWS = 4096
-ROWS_SAMPLED_PER_PIVOT = 64
-# Bounds the sample from which pivots are drawn, and so the pivots that every task receives.
-MAX_SAMPLED_VALUES = 2**24
-PIVOT_STEPS = 5
-# Allowance, relative to the squared spread of the rows, for rounding in the matrix products.
-ROUNDING = 1e-9
+# An approximate search tries these reaches on about this many queries.
+REACHES = (0.1, 0.2, 0.3, 0.5, 1.0)
+PILOT_QUERIES = 500
 # Distances that differ by less than this share differ only by rounding, and are ties.
 TIE_TOLERANCE = 1e-10
 
 NEIGHBOURS_TYPE = "array<struct<distance double, row_id bigint, label int>>"
-NEIGHBOURS_FIELD = f"neighbours {NEIGHBOURS_TYPE}"
-
-
-@dataclass(frozen=True)
-class _Pivots:
-    """One fit's pivots. Pivot i owns ``n_cells[i]`` cells from ``first_cell[i]``; a crowded one owns several."""
-
-    points: np.ndarray
-    first_cell: np.ndarray
-    n_cells: np.ndarray
-
-    def home_cells(self, points: np.ndarray, salts: np.ndarray) -> np.ndarray:
-        pivot = closest(points, self.points)
-        return self.first_cell[pivot] + salts % self.n_cells[pivot]
-
-    def cells_in_reach(self, points: np.ndarray, home_cell: int, radius: np.ndarray) -> pa.ListArray:
-        """The other cells whose pivot's bisector with the home pivot is at most ``radius`` from the point."""
-        home = np.searchsorted(self.first_cell, home_cell, side="right") - 1
-        gaps = np.maximum(np.linalg.norm(self.points - self.points[home], axis=1), np.finfo(float).tiny)
-        reached = []
-        for piece, squares in squared_distances(points, self.points):
-            allowed = 2 * radius[piece, None] * gaps + ROUNDING * squares.max(axis=1, keepdims=True)
-            query, pivot = np.nonzero(squares - squares[:, [home]] <= allowed)
-            reached.append((query + piece.start, pivot))
-        query, pivot = map(np.concatenate, zip(*reached))
-        sizes = self.n_cells[pivot]
-        cells = np.arange(sizes.sum()) + (self.first_cell[pivot] - np.cumsum(sizes) + sizes).repeat(sizes)
-        is_other = cells != home_cell
-        return ragged_array(
-            np.bincount(query.repeat(sizes)[is_other], minlength=len(points)), pa.array(cells[is_other])
-        )
+_SEARCH_STATE = ("point", "neighbours", "_radius", "_home")
 
 
 def nearest_neighbours(
-    queries: DataFrame, training: DataFrame, k: int, *, reach: float = 1.0, cell_rows: int = CELL_ROWS
+    queries: DataFrame, training: DataFrame, k: int, *, recall: float = 1.0, cell_rows: int = CELL_ROWS
 ) -> DataFrame:
     """Replace each query's ``point`` by ``neighbours``: its k nearest ``(distance, row_id, label)``, in order.
 
     Both sides have ``fit_no`` and ``point``, and only rows of one fit meet. Training rows also have ``row_id``,
     which breaks ties, and ``label``. The queries' other columns pass through and must tell them apart.
 
-    A ``reach`` below 1 makes the search approximate: a cell is skipped unless its border lies within that
-    share of the bound. In many dimensions a neighbour is rarely straight across a border, so little is lost.
+    A ``recall`` below 1 asks for only that share of the true neighbours. A cell is then skipped unless its border
+    lies within a share of the bound, the *reach*, which is measured on a sample of the queries. In many
+    dimensions a neighbour is rarely straight across a border, so a small reach loses little.
     """
-    if k < 1 or not 0 < reach <= 1:
-        raise ValueError("k must be at least 1, and reach must lie in (0, 1]")
-    candidates = materialize(_without_surplus_copies(training, k))
-    pivots = _choose_pivots(candidates, cell_rows)
-    residents = _with_home_cell(candidates, pivots)
-    at_home = _with_home_cell(queries.where(F.col("fit_no").isin(list(pivots))), pivots)
-
-    def search_home(cell: int, visitors: pa.Table, present: pa.Table) -> pa.Table:
-        points = matrix(visitors["point"])
-        neighbours, radius = _search(points, present, k, np.full(len(points), np.inf))
-        cells = pivots[visitors["fit_no"][0].as_py()].cells_in_reach(points, cell, reach * radius)
-        return with_columns(visitors, neighbours=neighbours, _radius=radius, _cells=cells)
-
-    def search_away(cell: int, visitors: pa.Table, present: pa.Table) -> pa.Table:
-        neighbours, _ = _search(matrix(visitors["point"]), present, k, visitors["_radius"].to_numpy())
-        return with_columns(visitors.drop_columns(["point", "_radius"]), neighbours=neighbours)
-
-    @F.arrow_udf(NEIGHBOURS_TYPE)
-    def best_of(lists: pa.Array) -> pa.Array:
-        query = np.arange(len(lists)).repeat(lists.value_lengths())
-        return _first_k(k, len(lists), query, *map(np.asarray, lists.flatten().flatten()))[0]
-
-    passed = [quoted(name) for name in queries.columns if name != "point"]
-    first = meet(
-        at_home.selectExpr("* EXCEPT (_cell)", "array(_cell) AS _cells"),
-        residents,
-        search_home,
-        extended_schema(queries, f"{NEIGHBOURS_FIELD}, _radius double, _cells array<bigint>"),
-    )
-    if all(own.n_cells.sum() == 1 for own in pivots.values()):
-        return first.select(*passed, "neighbours")
-
-    first = materialize(first)
-    travellers = first.where("size(_cells) > 0").drop("neighbours")
-    second = meet(travellers, residents, search_away, extended_schema(queries, NEIGHBOURS_FIELD, ["point"]))
-    return (
-        first.select(*passed, "neighbours")
-        .unionByName(second.where("size(neighbours) > 0"))
-        .groupBy(*passed)
-        .agg(*named(neighbours="flatten(collect_list(neighbours))"))
-        .withColumn("neighbours", best_of("neighbours"))
-    )
+    if k < 1 or not 0 < recall <= 1:
+        raise ValueError("k must be at least 1, and recall must lie in (0, 1]")
+    search = _Search(training, k, cell_rows)
+    found = search.at_home(queries)
+    if search.has_borders:
+        found = materialize(found)
+        reach = 1.0 if recall == 1 else search.reach_for(found, recall)
+        found = search.across_borders(found.withColumn("_reach", F.lit(reach)))
+    return found.select(*(quoted(name) for name in queries.columns if name != "point"), "neighbours")
 
 
 def with_vote(found: DataFrame) -> DataFrame:
@@ -136,6 +60,90 @@ def with_vote(found: DataFrame) -> DataFrame:
     return found.selectExpr("*", f"{winner}.label AS predicted", f"size(neighbours) - {winner}.others AS votes")
 
 
+class _Search:
+    """The training rows in their cells, and the two phases of a search among them."""
+
+    def __init__(self, training: DataFrame, k: int, cell_rows: int):
+        candidates = materialize(_without_surplus_copies(training, k))
+        self.k = k
+        self.pivots = choose_pivots(candidates, cell_rows)
+        self.has_borders = any(own.n_cells.sum() > 1 for own in self.pivots.values())
+        self.residents = self._with_home_cell(candidates)
+
+    def at_home(self, queries: DataFrame) -> DataFrame:
+        """Add the ``neighbours`` in the query's own cell ``_home``, and the ``_radius`` that they bound."""
+        k = self.k
+
+        def visit(cell: int, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+            neighbours, radius = _nearest_in(residents, matrix(visitors["point"]), k, np.full(len(visitors), np.inf))
+            return with_columns(visitors, neighbours=neighbours, _radius=radius, _home=np.full(len(visitors), cell))
+
+        placed = self._with_home_cell(queries.where(F.col("fit_no").isin(list(self.pivots))))
+        schema = extended_schema(queries, f"neighbours {NEIGHBOURS_TYPE}, _radius double, _home bigint")
+        return meet(placed.selectExpr("* EXCEPT (_cell)", "array(_cell) AS _cells"), self.residents, visit, schema)
+
+    def across_borders(self, found: DataFrame) -> DataFrame:
+        """Improve on :meth:`at_home` with the cells whose border lies within ``_reach`` times the radius."""
+        k, pivots = self.k, self.pivots
+
+        def plan_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for home, own in split_by(batch, "_home"):
+                    bound = own["_reach"].to_numpy() * own["_radius"].to_numpy()
+                    cells = pivots[own["fit_no"][0].as_py()].cells_in_reach(matrix(own["point"]), home, bound)
+                    yield with_columns(own, _cells=cells)
+
+        def visit(cell: int, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+            neighbours, _ = _nearest_in(residents, matrix(visitors["point"]), k, visitors["_radius"].to_numpy())
+            return with_columns(visitors.select(identity), neighbours=neighbours)
+
+        @F.arrow_udf(NEIGHBOURS_TYPE)
+        def best_of(lists: pa.Array) -> pa.Array:
+            query = np.arange(len(lists)).repeat(lists.value_lengths())
+            return _first_k(k, len(lists), query, *map(np.asarray, lists.flatten().flatten()))[0]
+
+        identity = [name for name in found.columns if name not in _SEARCH_STATE]
+        asking = found.drop("neighbours")
+        travellers = asking.mapInArrow(plan_visits, extended_schema(asking, "_cells array<bigint>"))
+        schema = extended_schema(found, f"neighbours {NEIGHBOURS_TYPE}", _SEARCH_STATE)
+        return (
+            meet(travellers.where("size(_cells) > 0"), self.residents, visit, schema)
+            .where("size(neighbours) > 0")
+            .unionByName(found.select(*map(quoted, identity), "neighbours"))
+            .groupBy(*map(quoted, identity))
+            .agg(*named(neighbours="flatten(collect_list(neighbours))"))
+            .withColumn("neighbours", best_of("neighbours"))
+        )
+
+    def reach_for(self, found: DataFrame, recall: float) -> float:
+        """The smallest reach that gives a sample of the queries the wanted share of their exact neighbours."""
+        share = PILOT_QUERIES / max(found.count(), 1)
+        if share >= 1:
+            return 1.0
+        identity = [name for name in found.columns if name not in _SEARCH_STATE]
+        pilot = found.where(f"{random_fraction(DEFAULT_SEED, 'reach', *identity)} < double({share})")
+        exact_radius = F.min(F.array_max("neighbours.distance")).over(Window.partitionBy(*map(quoted, identity)))
+        recalls = (
+            self.across_borders(pilot.withColumn("_reach", F.explode(constant(REACHES, "array<double>"))))
+            .withColumn("_radius", exact_radius)
+            .groupBy("_reach")
+            .agg(F.expr("avg(size(filter(neighbours.distance, apart -> apart <= _radius)) / size(neighbours))"))
+        )
+        return min((reach for reach, reached in recalls.collect() if reached >= recall), default=1.0)
+
+    def _with_home_cell(self, rows: DataFrame) -> DataFrame:
+        pivots = self.pivots
+
+        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for fit_no, own in split_by(batch, "fit_no"):
+                    cells = pivots[fit_no].home_cells(matrix(own["point"]), own["_salt"].to_numpy())
+                    yield with_columns(own.drop_columns("_salt"), _cell=cells)
+
+        salted = rows.selectExpr("*", "xxhash64(* EXCEPT (point)) AS _salt")
+        return salted.mapInArrow(assign, extended_schema(rows, "_cell bigint"))
+
+
 def _without_surplus_copies(training: DataFrame, k: int) -> DataFrame:
     """Of equal points only the first k can be anyone's neighbours. Spark applies this limit before the shuffle."""
     copy_no = "row_number() OVER (PARTITION BY xxhash64(point), fit_no, point ORDER BY row_id)"
@@ -143,45 +151,7 @@ def _without_surplus_copies(training: DataFrame, k: int) -> DataFrame:
     return numbered.where(f"copy_no <= {k}").drop("copy_no")
 
 
-def _choose_pivots(training: DataFrame, cell_rows: int) -> dict[int, _Pivots]:
-    """Spread pivots over a bounded sample of each fit. They affect only the cost of the exact search."""
-    fits = collect_small(training.groupBy("fit_no").agg(*named(n_rows="count(*)", width="max(size(point))")), "fits")
-    sizes = {fit.fit_no: fit.n_rows for fit in fits}
-    wanted = {}
-    for fit in fits:
-        affordable = max(1, MAX_SAMPLED_VALUES // (ROWS_SAMPLED_PER_PIVOT * fit.width * len(fits)))
-        wanted[fit.fit_no] = min(math.ceil(fit.n_rows / cell_rows), affordable)
-    shares = {fit_no: ROWS_SAMPLED_PER_PIVOT * wanted[fit_no] / sizes[fit_no] for fit_no in sizes}
-    drawn = training.selectExpr("fit_no", "point", f"{random_fraction(DEFAULT_SEED, 'pivots', 'row_id')} AS draw")
-    sample = drawn.where(F.col("draw") < per_fit(shares, "double")).toArrow().sort_by("draw")
-
-    pivots, cells_so_far = {}, 0
-    for fit_no, rows in split_by(sample, "fit_no"):
-        points = matrix(rows["point"])
-        centres = points[: wanted[fit_no]]
-        for _ in range(PIVOT_STEPS):
-            counts, sums = sums_by_label(closest(points, centres), points, len(centres))
-            centres, counts = sums[counts > 0] / counts[counts > 0, None], counts[counts > 0]
-        n_cells = np.ceil(counts / len(points) * sizes[fit_no] / (2 * cell_rows)).astype(np.int64)
-        pivots[fit_no] = _Pivots(centres, cells_so_far + np.cumsum(n_cells) - n_cells, n_cells)
-        cells_so_far += n_cells.sum()
-    return pivots
-
-
-def _with_home_cell(rows: DataFrame, pivots: dict[int, _Pivots]) -> DataFrame:
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for fit_no, own in split_by(batch, "fit_no"):
-                cells = pivots[fit_no].home_cells(matrix(own["point"]), own["_salt"].to_numpy())
-                yield with_columns(own.drop_columns("_salt"), _cell=cells)
-
-    identity = ", ".join(quoted(name) for name in rows.columns if name != "point")
-    return rows.selectExpr("*", f"xxhash64({identity}) AS _salt").mapInArrow(
-        assign, extended_schema(rows, "_cell bigint")
-    )
-
-
-def _search(points: np.ndarray, residents: pa.Table, k: int, radius: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
+def _nearest_in(residents: pa.Table, points: np.ndarray, k: int, radius: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
     """:func:`_first_k` of the residents within each point's radius.
 
     A matrix product draws up a shortlist, whose distances are then computed exactly.

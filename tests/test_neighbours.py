@@ -1,8 +1,8 @@
 import numpy as np
 import pytest
 
+from fairfold.operators import neighbours
 from fairfold.operators.lookup import local_table
-from fairfold.operators.neighbours import nearest_neighbours
 from fairfold.plans import digits
 from fairfold.sources.results import latest_run
 from tests import brute_force
@@ -17,7 +17,7 @@ def search(spark, queries, training, k, **options):
     known = local_table(spark, known, "fit_no int, row_id bigint, label int, point array<double>")
     return [
         [entry.row_id for entry in row.neighbours]
-        for row in sorted(nearest_neighbours(asked, known, k, **options).collect())
+        for row in sorted(neighbours.nearest_neighbours(asked, known, k, **options).collect())
     ]
 
 
@@ -57,6 +57,7 @@ def test_unlabelled_digits_take_the_vote_of_their_neighbours(spark, data_dir, im
 
 def test_approximate_search_finds_most_true_neighbours(spark, data_dir, images, monkeypatch):
     monkeypatch.setattr(digits, "SMALL_CELL_ROWS", 32)
+    monkeypatch.setattr(neighbours, "PILOT_QUERIES", 60)
     known, unknown, training, queries = images
     apart = brute_force.distances(queries, training)
     found = digits.approx_neighbours(spark, data_dir).toPandas()
