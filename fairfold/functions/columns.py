@@ -4,8 +4,11 @@ import json
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
+
+NESTED_TYPES = (ArrayType, MapType, StructType, VariantType)
 
 
 def quoted(name: str) -> str:
@@ -34,6 +37,12 @@ def per_fit(values: Mapping[int, Any], data_type: str) -> Column:
     return F.get(constant(by_position, f"array<{data_type}>"), "fit_no")
 
 
+def row_salt(rows: DataFrame) -> str:
+    """SQL for a hash of a row's plain columns. It spreads rows that share a key, the same way on every attempt."""
+    plain = [quoted(field.name) for field in rows.schema if not isinstance(field.dataType, NESTED_TYPES)]
+    return f"xxhash64({', '.join(plain)})"
+
+
 def utc_day(timestamp: str) -> Column:
     """The UTC date of an instant, whatever the session's time zone."""
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({quoted(timestamp)}) / 86400)))")

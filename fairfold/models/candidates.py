@@ -1,6 +1,5 @@
 """Fitting named candidates together with their preprocessing, for one fit or for all folds at once."""
 
-import importlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -13,6 +12,10 @@ from pyspark.sql.types import IntegralType
 from fairfold.functions.columns import column, quoted
 from fairfold.functions.vectors import argmax
 from fairfold.models.base import Models, Recipe, TrainingSet
+from fairfold.models.forest import ForestModels
+from fairfold.models.knn import NeighbourModels
+from fairfold.models.logistic import LinearModels
+from fairfold.models.mllib import SparkModels
 from fairfold.operators.cleaning import require_columns
 from fairfold.operators.encoding import ENCODED, ColumnEncoder, FeatureRoles, VectorEncoder, VectorFeatures
 from fairfold.operators.lookup import collect_small
@@ -23,6 +26,8 @@ from fairfold.sources.scratch import materialize
 
 Candidates = Mapping[str, Recipe]
 
+SAVED_KINDS = (ColumnEncoder, VectorEncoder, LinearModels, ForestModels, NeighbourModels, SparkModels)
+
 
 @dataclass(frozen=True)
 class Problem:
@@ -87,17 +92,15 @@ class Fitted:
             "label": self.problem.label,
             "classes": list(self.problem.classes),
             "parameters": self.parameters,
-            "parts": [[name, type(part).__module__, type(part).__name__] for name, part in parts.items()],
+            "parts": [[name, type(part).__name__] for name, part in parts.items()],
         }
         run.write_json("model.json", index)
 
     @classmethod
-    def load(cls, run: Run) -> "Fitted":
-        index = run.read_json("model.json")
-        encoder, *families = (
-            getattr(importlib.import_module(module), kind).load(run.section(name))
-            for name, module, kind in index["parts"]
-        )
+    def load(cls, run: Run, own_kinds: Sequence[type] = ()) -> "Fitted":
+        """Read what :meth:`save` wrote. ``own_kinds`` are the caller's classes of models, if any were used."""
+        index, kinds = run.read_json("model.json"), {kind.__name__: kind for kind in (*SAVED_KINDS, *own_kinds)}
+        encoder, *families = (kinds[kind].load(run.section(name)) for name, kind in index["parts"])
         problem = Problem(tuple(index["key"]), index["label"], encoder.roles, tuple(index["classes"]))
         return cls(problem, encoder, families, index["parameters"])
 

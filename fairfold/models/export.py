@@ -28,6 +28,8 @@ CASE_TOLERANCE = 1e-10
 def portable_artifact(fitted: Fitted, model_format: ModelFormat, training_rows: int) -> Document:
     """The JSON form of a single fitted softmax regression. Medians and most frequent levels are its defaults."""
     (weights,) = fitted.families[0].weights[0].values()
+    # Centring changes no probability, and gives the first of two classes coefficients that explain it.
+    weights = weights - weights.mean(axis=0)
     numbers = dict(zip(model_format.numeric, fitted.encoder.entries(0, list(model_format.numeric))))
     texts = dict(zip(model_format.categorical, fitted.encoder.entries(0, list(model_format.categorical))))
     options = dict(zip(texts, fitted.encoder.level_lists(0)))

@@ -134,9 +134,8 @@ class ForestModels:
         ``feature`` (the input's position) and ``threshold`` are null at leaves. ``class_rows`` counts the
         resampled training rows that reach the node, ``gini`` is their impurity and ``label`` their majority.
         """
-        forest_no = next(number for number, depths in enumerate(self.readings) if name in depths)
-        depth = self.readings[forest_no][name]
-        own = [no for no, grove in enumerate(self.groves) if (grove.fit_no, grove.forest_no) == (fit_no, forest_no)]
+        own = self._grove_numbers(name, fit_no)
+        depth = self.readings[self.groves[own[0]].forest_no][name]
         threshold = F.get(constant(self.binnings[fit_no].thresholds, "array<double>"), "cell")
         per_class = {f"class_{label}": f"counts[{label}]" for label in range(self.n_classes)}
         splits = F.expr(f"feature >= 0 AND node_no < {1 << depth}")
@@ -162,10 +161,14 @@ class ForestModels:
 
     def importances(self, name: str, fit_no: int = 0) -> DataFrame:
         """Each input's share of the impurity that a tree's splits remove, averaged over the trees that split."""
+        class_weights = self.groves[self._grove_numbers(name, fit_no)[0]].class_weights
+        masses = [f"class_rows[{label}] * double({weight})" for label, weight in enumerate(class_weights)]
+        mass, squares = " + ".join(masses), " + ".join(f"pow({own}, 2)" for own in masses)
         # A node adds its impurity to its own split and takes it from its parent's.
-        terms = "stack(2, node_no, feature, n_rows * gini, node_no div 2, NULL, -n_rows * gini)"
+        terms = "stack(2, node_no, feature, impurity, node_no div 2, NULL, -impurity)"
         gains = (
             self.nodes(name, fit_no)
+            .withColumn("impurity", F.expr(f"{mass} - ({squares}) / ({mass})"))
             .selectExpr("tree_no", f"{terms} AS (node_no, feature, gain)")
             .groupBy("tree_no", "node_no")
             .agg(*named(feature="max(feature)", gain="greatest(sum(gain), 0)"))
@@ -202,6 +205,10 @@ class ForestModels:
             run.read("branches"),
         )
 
+    def _grove_numbers(self, name: str, fit_no: int) -> list[int]:
+        forest_no = next(number for number, depths in enumerate(self.readings) if name in depths)
+        return [no for no, grove in enumerate(self.groves) if (grove.fit_no, grove.forest_no) == (fit_no, forest_no)]
+
     def _votes(self, encoded: DataFrame, numbers: range) -> DataFrame:
         """Per row and grove of one wave, the summed leaf shares at each depth at which its forest is read."""
         branches = self.branches.where(f"grove_no >= {numbers.start} AND grove_no < {numbers.stop}")

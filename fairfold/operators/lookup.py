@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fairfold.errors import TooLargeError
-from fairfold.functions.columns import quoted
+from fairfold.functions.columns import quoted, row_salt
 from fairfold.sources.scratch import materialize, stored_bytes
 
 MAX_COLLECTED_ROWS = 100_000
@@ -58,7 +58,7 @@ class Lookup:
         if self.is_broadcast:
             table = F.broadcast(table)
         else:
-            rows = rows.selectExpr("*", f"int(pmod(xxhash64(*), {SALTS})) AS _salt")
+            rows = rows.selectExpr("*", f"int(pmod({row_salt(rows)}, {SALTS})) AS _salt")
             table = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _lookup_salt")
             matches.append("_salt = _lookup_salt")
         joined = rows.join(table, F.expr(" AND ".join(matches) or "true"), how)

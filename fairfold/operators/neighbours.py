@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairfold.functions.columns import constant, named, quoted
+from fairfold.functions.columns import constant, named, quoted, row_salt
 from fairfold.operators.batches import extended_schema, matrix, ragged_array, split_by, squared_distances, with_columns
 from fairfold.operators.ordering import DEFAULT_SEED, random_fraction
 from fairfold.operators.pivots import ROUNDING, choose_pivots
@@ -140,7 +140,7 @@ class _Search:
                     cells = pivots[fit_no].home_cells(matrix(own["point"]), own["_salt"].to_numpy())
                     yield with_columns(own.drop_columns("_salt"), _cell=cells)
 
-        salted = rows.selectExpr("*", "xxhash64(* EXCEPT (point)) AS _salt")
+        salted = rows.selectExpr("*", f"{row_salt(rows)} AS _salt")
         return salted.mapInArrow(assign, extended_schema(rows, "_cell bigint"))
 
 

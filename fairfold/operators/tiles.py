@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from fairfold.functions.columns import named
+from fairfold.functions.columns import named, row_salt
 from fairfold.operators.lookup import Lookup
 from fairfold.session import shuffle_width
 from fairfold.sources.scratch import materialize
@@ -36,7 +36,7 @@ def meet(
     per_tile = tile_scale * TILE_VISITORS
     if stored.count() > per_tile:
         tiles = Lookup(visits.groupBy("_cell").agg(*named(_tiles=f"ceil(count(*) / {per_tile})")), keys)
-        visits = tiles.attach(visits).selectExpr("* EXCEPT (_tiles)", "pmod(xxhash64(*), _tiles) AS _tile")
+        visits = tiles.attach(visits).selectExpr("* EXCEPT (_tiles)", f"pmod({row_salt(visits)}, _tiles) AS _tile")
         residents = tiles.attach(residents).selectExpr(
             "* EXCEPT (_tiles)", "explode(sequence(0L, _tiles - 1)) AS _tile"
         )

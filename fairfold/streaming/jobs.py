@@ -14,6 +14,7 @@ from fairfold.session import concurrently
 from fairfold.sources.deliveries import LEDGER_SCHEMA, LINE_SCHEMA, load_deliveries
 from fairfold.sources.results import output_folder
 from fairfold.sources.tables import CAMPAIGN_CONTACTS, CONTACT_SCORES, SCORE_REQUESTS, SOURCE_FILES, ddl
+from fairfold.streaming.repeats import first_arrivals
 from fairfold.streaming.sinks import IncrementalTable, catch_up
 
 __all__ = ["stream_file_ingest", "stream_score_upsert", "stream_input_monitor", "stream_threshold_metrics"]
@@ -56,7 +57,7 @@ def stream_file_ingest(
         # The ledger goes last, so it never lists a file whose records are not there yet.
         tables["ledger"].add(delivery.ledger, batch_no)
 
-    catch_up(SOURCE_FILES.stream(spark, data_dir, files_per_batch).dropDuplicates(["file_id"]), folder, load)
+    catch_up(first_arrivals(SOURCE_FILES.stream(spark, data_dir, files_per_batch), ["file_id"]), folder, load)
     return tables["ledger"].read()
 
 
@@ -101,7 +102,7 @@ def stream_input_monitor(
             n_warned="if(warning_count > 0, 1L, 0L)",
         ),
     )
-    catch_up(tallies.dropDuplicates(["request_id"]).drop("request_id"), folder, daily.add)
+    catch_up(first_arrivals(tallies, ["request_id"]).drop("request_id"), folder, daily.add)
     return daily.read().withColumn("warned_share", F.try_divide("n_warned", "n_scored"))
 
 
@@ -115,13 +116,12 @@ def stream_threshold_metrics(
         CONTACT_SCORES.stream(spark, data_dir, files_per_batch)
         .dropna(subset="score")
         .select("contact_id", "model_name", "score", utc_day("scored_at").alias("score_day"))
-        .dropDuplicates(["contact_id", "model_name"])
     )
     calls = with_target(CAMPAIGN_CONTACTS.stream(spark, data_dir, files_per_batch))
-    outcomes = calls.select("contact_id", "target").dropDuplicates(["contact_id"])
+    outcomes = first_arrivals(calls.select("contact_id", "target"), ["contact_id"])
 
     def count(matched: DataFrame, batch_no: int) -> None:
         daily.add(threshold_counts(matched, key), batch_no)
 
-    catch_up(scores.join(outcomes, "contact_id"), folder, count)
+    catch_up(first_arrivals(scores, ["contact_id", "model_name"]).join(outcomes, "contact_id"), folder, count)
     return with_balanced_accuracy(daily.read())
