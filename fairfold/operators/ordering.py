@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fairfold.functions.columns import named, quoted
+from fairfold.operators.lookup import Lookup
 from fairfold.session import shuffle_width
 from fairfold.sources.scratch import materialize, stored_bytes
 
 Key = str | Sequence[str]
 
 DEFAULT_SEED = 42
+ROW_COUNT = {"rows": "1"}
 # A table that is no larger than this on disk is sorted faster than it is cut.
 ONE_SLICE_BYTES = 2 * 2**20
 SLICES_PER_TASK = 4
@@ -26,26 +28,28 @@ KEYS_SAMPLED_PER_SLICE = 16
 
 
 def running_totals(
-    rows: DataFrame, order: Sequence[str], sums: Mapping[str, str], by: Sequence[str] = ()
+    rows: DataFrame, order: Sequence[str], sums: Mapping[
+        str, str
+    ], by: Sequence[str] = (), only_ranks: str | None = None
 ) -> DataFrame:
     """Add ``<name>_so_far`` (this row included) and ``<name>_total`` for each formula in ``sums``.
 
     ``order`` lists ascending SQL formulas that together tell the rows of a group apart.
+
+    ``only_ranks`` is a formula of ``rows_total`` for an array of ranks, and needs ``ROW_COUNT`` among the sums.
+    Only the rows at those ranks are returned, and only the slices that hold them are shuffled and sorted.
     """
     stored = materialize(rows)
     if stored_bytes(stored) > ONE_SLICE_BYTES:
-        return _scan(_range_slices(stored, [*map(quoted, by), *order]), order, sums, by)
-    group = f"{_partition_by(by)} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING"
-    return stored.selectExpr(
-        "*",
-        *(f"sum({formula}) OVER ({group} AND CURRENT ROW) AS {name}_so_far" for name, formula in sums.items()),
-        *(f"sum({formula}) OVER ({group} AND UNBOUNDED FOLLOWING) AS {name}_total" for name, formula in sums.items()),
-    )
+        scanned = _scan(_range_slices(stored, [*map(quoted, by), *order]), order, sums, by, only_ranks)
+    else:
+        scanned = _scan_whole(stored, order, sums, by)
+    return scanned.where(f"array_contains({only_ranks}, rows_so_far)") if only_ranks else scanned
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add ``rank_no``, from 1 within each group, and the group's size ``n_rows``."""
-    return _as_ranks(running_totals(rows, order, {"rows": "1"}, by))
+    return _as_ranks(running_totals(rows, order, ROW_COUNT, by))
 
 
 def shuffle_rows(rows: DataFrame, key: Key, seed: int, purpose: str, by: Sequence[str] = ()) -> DataFrame:
@@ -55,7 +59,7 @@ def shuffle_rows(rows: DataFrame, key: Key, seed: int, purpose: str, by: Sequenc
     # Draws are uniform, so their leading bits cut even slices without a look at the data.
     bits = _slice_count(rows).bit_length() - 1
     sliced = rows.selectExpr("*", f"int(shiftright({draw}, {64 - bits})) AS _slice")
-    return _as_ranks(_scan(sliced, [draw, *map(quoted, key)], {"rows": "1"}, by))
+    return _as_ranks(_scan(sliced, [draw, *map(quoted, key)], ROW_COUNT, by))
 
 
 def random_draw(seed: int, purpose: str, *columns: str) -> str:
@@ -111,7 +115,18 @@ def _range_slices(rows: DataFrame, sort_key: Sequence[str]) -> DataFrame:
     return located.drop("_key", "_cuts")
 
 
-def _scan(sliced: DataFrame, order: Sequence[str], sums: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+def _scan_whole(rows: DataFrame, order: Sequence[str], sums: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    group = f"{_partition_by(by)} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING"
+    return rows.selectExpr(
+        "*",
+        *(f"sum({formula}) OVER ({group} AND CURRENT ROW) AS {name}_so_far" for name, formula in sums.items()),
+        *(f"sum({formula}) OVER ({group} AND UNBOUNDED FOLLOWING) AS {name}_total" for name, formula in sums.items()),
+    )
+
+
+def _scan(
+    sliced: DataFrame, order: Sequence[str], sums: Mapping[str, str], by: Sequence[str], only_ranks: str | None = None
+) -> DataFrame:
     """Run the window within slices. Each slice is led by one extra row that carries the earlier totals."""
     groups = [quoted(name) for name in by]
     weighted = sliced.selectExpr("*", *(f"{formula} AS _{name}" for name, formula in sums.items()))
@@ -123,13 +138,16 @@ def _scan(sliced: DataFrame, order: Sequence[str], sums: Mapping[str, str], by:
         weighted.groupBy("_slice", *groups)
         .agg(*named(**{f"_{name}_in_slice": f"sum(_{name})" for name in sums}))
         .selectExpr(
-            "_slice",
-            *groups,
+            "*",
             "true AS _is_carry",
             *(f"coalesce(sum(_{name}_in_slice) OVER ({earlier}), 0) AS _{name}" for name in sums),
             *(f"sum(_{name}_in_slice) OVER ({whole}) AS _{name}_total" for name in sums),
         )
     )
+    if only_ranks:
+        holds_a_rank = f"exists({only_ranks}, rank -> rank > _rows AND rank <= _rows + _rows_in_slice)"
+        carries = materialize(carries.selectExpr("*", "_rows_total AS rows_total").where(holds_a_rank))
+        weighted = Lookup(carries.select("_slice", *groups), ["_slice", *by]).attach(weighted)
 
     within = f"""{_partition_by(['_slice', *by])}
         ORDER BY _is_carry NULLS LAST, {', '.join(order)} ROWS UNBOUNDED PRECEDING"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fairfold.functions.columns import constant, named, quoted
 from fairfold.functions.formulas import equal_block, nan_to_null, share_of, threshold_class
 from fairfold.operators.lookup import Lookup
-from fairfold.operators.ordering import locate, number_rows, running_totals
+from fairfold.operators.ordering import ROW_COUNT, locate, number_rows, running_totals
 from fairfold.sources.scratch import materialize
 
 # Calling capacities that are reported, as shares of all scored rows, and the one that decisions use.
@@ -60,8 +60,9 @@ def budget_table(
     """Responders reached and lift per budget share, beside the ranking's ``n_rows`` and ``base_rate``."""
     _check_shares(shares)
     budgets = F.explode(constant(sorted(set(shares)), "array<double>")).alias("budget_share")
+    last_ranks = f"array({', '.join(share_of('rows_total', share) for share in shares)})"
     last_called = (
-        _responders_by_rank(scored, tie_break, by)
+        _responders_by_rank(scored, tie_break, by, last_ranks)
         .select("*", budgets)
         .where(f"rows_so_far = {share_of('rows_total', 'budget_share')}")
     )
@@ -224,9 +225,11 @@ def _present(scored: DataFrame) -> DataFrame:
     return scored.where("score IS NOT NULL AND NOT isnan(score)")
 
 
-def _responders_by_rank(scored: DataFrame, tie_break: Sequence[str], by: Sequence[str]) -> DataFrame:
+def _responders_by_rank(
+    scored: DataFrame, tie_break: Sequence[str], by: Sequence[str], only_ranks: str | None = None
+) -> DataFrame:
     narrow = _null_for_nan(scored).select(*by, *tie_break, "score", "target")
-    return running_totals(narrow, _best_first(tie_break), {"rows": "1", "responders": "target"}, by)
+    return running_totals(narrow, _best_first(tie_break), {**ROW_COUNT, "responders": "target"}, by, only_ranks)
 
 
 def _score_steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fairfold.functions.columns import column, constant, named, quoted
-from fairfold.functions.formulas import equal_block, share_of
+from fairfold.functions.formulas import share_of
 from fairfold.operators.lookup import Lookup
-from fairfold.operators.ordering import DEFAULT_SEED, Key, number_rows, shuffle_rows
+from fairfold.operators.ordering import DEFAULT_SEED, ROW_COUNT, Key, number_rows, running_totals, shuffle_rows
 from fairfold.sources.scratch import materialize
 
 
@@ -26,7 +26,6 @@ class OrderedSplit:
 
     source: DataFrame
     order: Sequence[str]
-    n_rows: int
     starts: tuple[int, ...]
     cuts: Sequence[Row]
 
@@ -121,21 +120,17 @@ def split_in_order(
         raise ValueError(f"{n_rows} rows leave a segment, the first training window or a validation block empty")
 
     starts = tuple(window + fold * size + min(fold, larger) for fold in range(n_folds + 1))
-    key = [quoted(name) for name in order]
-    cuts = number_rows(stored, key).where((F.col("rank_no") - 1).isin(*starts)).select("rank_no", F.struct(*key))
-    return OrderedSplit(stored, order, n_rows, starts, [cut for _, cut in sorted(cuts.collect())])
+    cuts = _keys_at(stored, order, f"array({', '.join(f'{start + 1}L' for start in starts)})")
+    return OrderedSplit(stored, order, starts, cuts)
 
 
 def consecutive_blocks(rows: DataFrame, key: str, n_blocks: int) -> DataFrame:
     """Add ``block_no``: the near-equal block, from 1, of the row's key among the sorted distinct keys."""
     stored = materialize(rows)
-    first_keys = (
-        number_rows(stored.select(key).distinct(), [quoted(key)])
-        .groupBy(F.expr(equal_block("rank_no", "n_rows", n_blocks)))
-        .agg(F.min(quoted(key)).alias("first_key"))
-        .select("first_key")
-    )
-    return stored.withColumn("block_no", _cuts_reached([key], first_keys.collect()))
+    first_rank = f"before * (rows_total div {n_blocks}) + least(before, rows_total % {n_blocks}) + 1"
+    first_ranks = f"transform(sequence(0, {n_blocks - 1}), before -> {first_rank})"
+    cuts = _keys_at(stored.select(quoted(key)).distinct(), [key], first_ranks)
+    return stored.withColumn("block_no", _cuts_reached([key], cuts))
 
 
 def stratified_holdout(
@@ -200,6 +195,13 @@ def three_way_split(
     )
 
 
+def _keys_at(rows: DataFrame, order: Sequence[str], ranks: str) -> list[Row]:
+    """The keys at a few ranks, in order."""
+    key = [quoted(name) for name in order]
+    found = running_totals(rows, key, ROW_COUNT, only_ranks=ranks).select("rows_so_far", F.struct(*key))
+    return [cut for _, cut in sorted(found.collect())]
+
+
 def _at_or_after(order: Sequence[str], cut: Sequence) -> Column:
     """Whether a row's key, compared column by column, is not before the cut. Scans can push this down."""
     if len(order) == 1:

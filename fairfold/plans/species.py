@@ -12,7 +12,7 @@ from fairfold.models.forest import Forest
 from fairfold.models.importance import macro_f1, permutation_importance
 from fairfold.models.knn import Neighbours
 from fairfold.models.logistic import Logistic
-from fairfold.models.selection import holdout_scores, repeated_fold_scores, select_and_evaluate
+from fairfold.models.selection import TIE_DECIMALS, holdout_scores, repeated_fold_scores, select_and_evaluate
 from fairfold.operators import metrics, profiling
 from fairfold.operators.cleaning import count_missing
 from fairfold.operators.encoding import FeatureRoles
@@ -149,8 +149,8 @@ def repeated_cv_summary(
                 n_splits=str(n_folds),
                 n_repeats=str(n_repeats),
                 n_folds="int(count(*))",
-                mean_value="avg(value)",
-                std_value="stddev_samp(value)",
+                mean_value=f"round(avg(value), {TIE_DECIMALS})",
+                std_value=f"round(stddev_samp(value), {TIE_DECIMALS})",
             )
         )
         return run.write("summary", summary)

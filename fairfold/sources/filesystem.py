@@ -1,7 +1,10 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from fairfold.errors import VerificationError
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -28,6 +31,10 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
     stream = filesystem.open(location)
     try:
         return bytes(stream.readAllBytes())
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+            raise VerificationError(f"{path} was changed after it was written") from error
+        raise
     finally:
         stream.close()
 

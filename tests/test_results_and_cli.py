@@ -3,8 +3,9 @@ from types import SimpleNamespace
 import pytest
 
 from fairfold import cli
+from fairfold.errors import VerificationError
 from fairfold.jobs import JOBS
-from fairfold.sources.results import latest_run, publish
+from fairfold.sources.results import Run, latest_run, publish
 from fairfold.sources.scratch import materialize, shared_folder
 
 
@@ -23,6 +24,14 @@ def test_stopped_run_leaves_the_last_published_one_in_place(spark, tmp_path):
     assert latest_run(spark, str(tmp_path)).read("numbers").count() == 3
 
 
+def test_file_edited_in_place_fails_verification(spark, tmp_path):
+    run = Run(spark, str(tmp_path))
+    run.write_json("note.json", [1])
+    (tmp_path / "note.json").write_text("[2]")
+    with pytest.raises(VerificationError):
+        run.read_json("note.json")
+
+
 def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 
