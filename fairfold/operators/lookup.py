@@ -43,6 +43,7 @@ class Lookup:
 
     The table is stored and measured once. If it is small it is broadcast and the rows stay where they are.
     Otherwise each of its rows is copied to ``SALTS`` salts, over which the rows of a hot key spread.
+    With no key columns, the table must have a single row, which every row receives.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str]):

@@ -52,12 +52,9 @@ class OrderedSplit:
 
     def design(self) -> DataFrame:
         """Each key with its ``row_pos`` (from 0), ``segment`` ('early' or 'late') and ``validation_fold``."""
-        keys = self.source.select(*map(quoted, self.order))
-        return (
-            number_rows(keys, list(map(quoted, self.order)))
-            .withColumn("part", self._part())
-            .selectExpr(*map(quoted, self.order), "rank_no - 1 AS row_pos", *self._part_names())
-        )
+        key = list(map(quoted, self.order))
+        numbered = number_rows(self.source, key).select(*key, *named(row_pos="rank_no - 1"), self._part().alias("part"))
+        return numbered.selectExpr(*key, "row_pos", *self._part_names())
 
     def summary(self) -> DataFrame:
         """Bounds, size and mean ``target`` of both segments and of each validation block."""

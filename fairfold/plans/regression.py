@@ -74,9 +74,8 @@ def _coefficient_table(spark: SparkSession, data_dir: str, dataset: str, fit: Li
         "dataset string, feature_no int, coefficient double, place int, intercept double",
     )
     magnitude = F.abs("coefficient").alias("absolute_coefficient")
-    return Catalog(spark, data_dir).name_features(table).select(
-        "feature_no", "feature_name", "coefficient", magnitude, "place", "intercept"
-    )
+    with_names = Catalog(spark, data_dir).name_features(table)
+    return with_names.select("feature_no", "feature_name", "coefficient", magnitude, "place", "intercept")
 
 
 def linear_coefficients(spark: SparkSession, data_dir: str, *, dataset: str = DATASET) -> DataFrame:

@@ -65,7 +65,7 @@ class Run:
 
 def output_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
     """``output_dir``, or a new folder for the job under the session's checkpoint folder."""
-    return output_dir.rstrip("/") if output_dir else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    return str(output_dir).rstrip("/") if output_dir else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
 @contextmanager

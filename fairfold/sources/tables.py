@@ -40,8 +40,9 @@ class Table:
         """The table's files as they arrive, read with the declared schema."""
         # The file source takes folders and patterns only; as a pattern, the path may also be a single file.
         pattern = f"{data_dir}/{{{self.name}}}.parquet"
-        reader = spark.readStream.schema(ddl(self.columns)).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(pattern)
+        # By default, a file that is dated a week before the newest one would be skipped.
+        reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        return reader.schema(ddl(self.columns)).parquet(pattern)
 
 
 CALL_COLUMNS = {

@@ -1,7 +1,5 @@
 """Ingest, scoring and monitoring as streams, built from the same operators as the batch jobs."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,33 +8,17 @@ from fairfold.operators.ranking import threshold_counts, with_balanced_accuracy
 from fairfold.plans.ingest import LAYOUTS
 from fairfold.plans.inputs import with_target
 from fairfold.plans.portable import stored_models
-from fairfold.session import concurrently
-from fairfold.sources.deliveries import LEDGER_SCHEMA, LINE_SCHEMA, load_deliveries
+from fairfold.sources.deliveries import load_deliveries
 from fairfold.sources.results import output_folder
-from fairfold.sources.tables import CAMPAIGN_CONTACTS, CONTACT_SCORES, SCORE_REQUESTS, SOURCE_FILES, ddl
+from fairfold.sources.tables import CAMPAIGN_CONTACTS, CONTACT_SCORES, SCORE_REQUESTS, SOURCE_FILES
+from fairfold.streaming import tables
 from fairfold.streaming.repeats import first_arrivals
-from fairfold.streaming.sinks import IncrementalTable, catch_up
+from fairfold.streaming.sinks import MicroBatch, catch_up
 
 __all__ = ["stream_file_ingest", "stream_score_upsert", "stream_input_monitor", "stream_threshold_metrics"]
 
 FILES_PER_BATCH = 1000
 
-LATEST_SCHEMA = """bird_id bigint, requested_at timestamp, request_id bigint, model_id bigint,
-    predicted_species string, probability double, warning_count int"""
-MONITOR_SCHEMA = """request_day date, model_id bigint,
-    n_requests bigint, n_no_model bigint, n_bad_input bigint, n_scored bigint, n_warned bigint"""
-CONFUSION_SCHEMA = """model_name string, score_day date,
-    true_positives bigint, false_positives bigint, false_negatives bigint, true_negatives bigint"""
-
-
-def _summed_by(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    return lambda rows: rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in key))
-
-
-def _latest_per_bird(predictions: DataFrame) -> DataFrame:
-    fields = "requested_at, request_id, model_id, predicted_species, probability, warning_count"
-    return predictions.groupBy("bird_id").agg(*named(latest=f"max(struct({fields}))")).select("bird_id", "latest.*")
-
 
 def stream_file_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
@@ -45,20 +27,18 @@ def stream_file_ingest(
 
     Good records are appended to one table per kind of file, and everything else to ``quarantine``.
     """
-    folder = output_folder(spark, "stream_file_ingest", output_dir)
-    schemas = {kind: f"file_id bigint, row_no bigint, {ddl(layout.columns)}" for kind, layout in LAYOUTS.items()}
-    schemas |= {"quarantine": LINE_SCHEMA, "ledger": LEDGER_SCHEMA}
-    tables = {name: IncrementalTable(spark, f"{folder}/{name}", schema) for name, schema in schemas.items()}
 
-    def load(files: DataFrame, batch_no: int) -> None:
+    def load(files: DataFrame, batch: MicroBatch) -> None:
         delivery = load_deliveries(files, LAYOUTS)
-        contents = {**delivery.records, "quarantine": delivery.quarantine}
-        concurrently(spark, lambda name: tables[name].add(contents[name], batch_no), contents)
+        for kind, records in delivery.records.items():
+            tables.RECORDS[kind].add(records, batch)
+        tables.REJECTED_LINES.add(delivery.quarantine, batch)
         # The ledger goes last, so it never lists a file whose records are not there yet.
-        tables["ledger"].add(delivery.ledger, batch_no)
+        tables.FILE_LEDGER.add(delivery.ledger, batch)
 
+    folder = output_folder(spark, "stream_file_ingest", output_dir)
     catch_up(first_arrivals(SOURCE_FILES.stream(spark, data_dir, files_per_batch), ["file_id"]), folder, load)
-    return tables["ledger"].read()
+    return tables.FILE_LEDGER.read(spark, folder)
 
 
 def stream_score_upsert(
@@ -68,29 +48,24 @@ def stream_score_upsert(
 
     Taking the newest request per bird is unaffected by repeats and arrival order, so the stream has no state.
     """
-    folder = output_folder(spark, "stream_score_upsert", output_dir)
-    latest = IncrementalTable(spark, f"{folder}/latest", LATEST_SCHEMA, _latest_per_bird)
-    rejected_schema = "request_id bigint, model_id bigint, status string"
-    quarantine = IncrementalTable(spark, f"{folder}/quarantine", rejected_schema, lambda rows: rows.distinct())
 
-    def upsert(scored: DataFrame, batch_no: int) -> None:
-        latest.add(scored.where("status = 'ok' AND bird_id IS NOT NULL").drop("status"), batch_no)
-        quarantine.add(scored.where("status != 'ok'").select("request_id", "model_id", "status"), batch_no)
+    def upsert(scored: DataFrame, batch: MicroBatch) -> None:
+        tables.LATEST_PREDICTIONS.add(scored.where("status = 'ok' AND bird_id IS NOT NULL").drop("status"), batch)
+        tables.REJECTED_REQUESTS.add(scored.where("status != 'ok'").select("request_id", "model_id", "status"), batch)
 
     scored = stored_models(spark, data_dir).score(SCORE_REQUESTS.stream(spark, data_dir, files_per_batch))
     columns = ["bird_id", "requested_at", "request_id", "model_id", "status", "probability", "warning_count"]
+    folder = output_folder(spark, "stream_score_upsert", output_dir)
     catch_up(scored.selectExpr(*columns, "predicted AS predicted_species"), folder, upsert)
-    return latest.read().drop("requested_at")
+    return tables.LATEST_PREDICTIONS.read(spark, folder).drop("requested_at")
 
 
 def stream_input_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep ``daily`` counts, per model, of requests that are rejected or fall outside the training range."""
-    folder, key = output_folder(spark, "stream_input_monitor", output_dir), ["request_day", "model_id"]
-    daily = IncrementalTable(spark, f"{folder}/daily", MONITOR_SCHEMA, _summed_by(key))
-    requests = SCORE_REQUESTS.stream(spark, data_dir, files_per_batch)
-    tallies = stored_models(spark, data_dir).score(requests).select(
+    scored = stored_models(spark, data_dir).score(SCORE_REQUESTS.stream(spark, data_dir, files_per_batch))
+    tallies = scored.select(
         "request_id",
         utc_day("requested_at").alias("request_day"),
         "model_id",
@@ -102,26 +77,26 @@ def stream_input_monitor(
             n_warned="if(warning_count > 0, 1L, 0L)",
         ),
     )
-    catch_up(first_arrivals(tallies, ["request_id"]).drop("request_id"), folder, daily.add)
-    return daily.read().withColumn("warned_share", F.try_divide("n_warned", "n_scored"))
+    folder = output_folder(spark, "stream_input_monitor", output_dir)
+    catch_up(first_arrivals(tallies, ["request_id"]).drop("request_id"), folder, tables.DAILY_REQUESTS.add)
+    return tables.DAILY_REQUESTS.read(spark, folder).withColumn("warned_share", F.try_divide("n_warned", "n_scored"))
 
 
 def stream_threshold_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Match scores with call outcomes, whichever comes first, and keep each model's ``daily`` confusion counts."""
-    folder, key = output_folder(spark, "stream_threshold_metrics", output_dir), ["model_name", "score_day"]
-    daily = IncrementalTable(spark, f"{folder}/daily", CONFUSION_SCHEMA, _summed_by(key))
+
+    def count(matched: DataFrame, batch: MicroBatch) -> None:
+        tables.DAILY_CONFUSION.add(threshold_counts(matched, ["model_name", "score_day"]), batch)
+
     scores = (
         CONTACT_SCORES.stream(spark, data_dir, files_per_batch)
         .dropna(subset="score")
         .select("contact_id", "model_name", "score", utc_day("scored_at").alias("score_day"))
     )
-    calls = with_target(CAMPAIGN_CONTACTS.stream(spark, data_dir, files_per_batch))
-    outcomes = first_arrivals(calls.select("contact_id", "target"), ["contact_id"])
-
-    def count(matched: DataFrame, batch_no: int) -> None:
-        daily.add(threshold_counts(matched, key), batch_no)
-
-    catch_up(first_arrivals(scores, ["contact_id", "model_name"]).join(outcomes, "contact_id"), folder, count)
-    return with_balanced_accuracy(daily.read())
+    outcomes = with_target(CAMPAIGN_CONTACTS.stream(spark, data_dir, files_per_batch)).select("contact_id", "target")
+    matched = first_arrivals(scores, CONTACT_SCORES.key).join(first_arrivals(outcomes, ["contact_id"]), "contact_id")
+    folder = output_folder(spark, "stream_threshold_metrics", output_dir)
+    catch_up(matched, folder, count)
+    return with_balanced_accuracy(tables.DAILY_CONFUSION.read(spark, folder))

@@ -15,6 +15,7 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     A streaming ``dropDuplicates`` combines nothing before its shuffle, so a row with very many copies would flood
     one task. Copies are therefore first dropped within each Arrow batch, where they are read.
     """
+    key = list(key)
 
     def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -22,4 +23,4 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
             first = keys.group_by(key, use_threads=False).aggregate([("position", "min")])
             yield batch.take(first["position_min"].to_numpy())
 
-    return stream.mapInArrow(without_copies, stream.schema.toNullable()).dropDuplicates(list(key))
+    return stream.mapInArrow(without_copies, stream.schema.toNullable()).dropDuplicates(key)

@@ -24,22 +24,30 @@ STATE_DEFAULTS = {
 MAX_PARTS = 16
 
 
-def catch_up(stream: DataFrame, folder: str, process: Callable[[DataFrame, int], None]) -> None:
-    """Pass every micro-batch that is due to ``process``, with its number, keeping a checkpoint in ``folder``."""
+@dataclass(frozen=True)
+class MicroBatch:
+    """The output folder of a stream, and the number of one of its batches."""
+
+    folder: str
+    number: int
+
+
+def catch_up(stream: DataFrame, folder: str, process: Callable[[DataFrame, MicroBatch], None]) -> None:
+    """Pass the rows of every micro-batch that is due to ``process``, keeping a checkpoint in ``folder``."""
+
+    def handle(rows: DataFrame, number: int) -> None:
+        # Storing the rows runs the stateful steps exactly once, however often ``process`` reads them.
+        process(materialize(rows), MicroBatch(folder, number))
+
     settings = stream.sparkSession.conf
-    writer = (
-        # Storing the batch runs its stateful steps exactly once, however often ``process`` reads it.
-        stream.writeStream.foreachBatch(lambda batch, batch_no: process(materialize(batch), batch_no))
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
-    )
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint")
     # A query keeps the settings that it was started with, so the session's own are put back at once.
     defaults = {**STATE_DEFAULTS, SHUFFLE_SETTING: str(shuffle_width(stream.sparkSession))}
     unset = [name for name in defaults if settings.get(name, None) is None]
     try:
         for name in unset:
             settings.set(name, defaults[name])
-        query = writer.start()
+        query = writer.trigger(availableNow=True).start()
     finally:
         for name in unset:
             settings.unset(name)
@@ -54,36 +62,34 @@ class IncrementalTable:
     batch writes only its own rows, and readers merge the parts.
     """
 
-    spark: SparkSession
-    folder: str
+    name: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
 
-    def add(self, rows: DataFrame, batch_no: int) -> None:
-        name = f"{self.folder}/batch-{batch_no:012d}"
-        if filesystem.glob(self.spark, f"{name}-*/{MARKER}"):
+    def add(self, rows: DataFrame, batch: MicroBatch) -> None:
+        spark, prefix = rows.sparkSession, f"{batch.folder}/{self.name}/batch-{batch.number:012d}"
+        if filesystem.glob(spark, f"{prefix}-*/{MARKER}"):
             return
-        parts = self._current_parts() if self.merge else []
+        parts = self._current_parts(spark, batch.folder) if self.merge else []
         is_whole = len(parts) >= MAX_PARTS
         if is_whole:
-            rows = rows.unionByName(self._scan(parts))
-        part = f"{name}-{uuid.uuid4().hex[:8]}-{'whole' if is_whole else 'changes'}"
+            rows = rows.unionByName(spark.read.schema(self.schema).parquet(*parts))
+        part = f"{prefix}-{uuid.uuid4().hex[:8]}-{'whole' if is_whole else 'changes'}"
         (self.merge(rows) if self.merge else rows).write.parquet(part)
-        filesystem.write_bytes(self.spark, f"{part}/{MARKER}", b"")
+        filesystem.write_bytes(spark, f"{part}/{MARKER}", b"")
 
-    def read(self) -> DataFrame:
-        parts = self._current_parts()
+    def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        """The table as of the last complete batch of the stream that writes to ``output_dir``."""
+        parts = self._current_parts(spark, output_dir)
         if not parts:
-            return local_table(self.spark, [], self.schema)
-        return self.merge(self._scan(parts)) if self.merge and len(parts) > 1 else self._scan(parts)
+            return local_table(spark, [], self.schema)
+        rows = spark.read.schema(self.schema).parquet(*parts)
+        return self.merge(rows) if self.merge and len(parts) > 1 else rows
 
-    def _current_parts(self) -> list[str]:
+    def _current_parts(self, spark: SparkSession, output_dir: str) -> list[str]:
         parts = []
-        for marker in reversed(filesystem.glob(self.spark, f"{self.folder}/batch-*/{MARKER}")):
+        for marker in reversed(filesystem.glob(spark, f"{output_dir}/{self.name}/batch-*/{MARKER}")):
             parts.append(marker.removesuffix(f"/{MARKER}"))
             if parts[-1].endswith("-whole"):
                 break
         return parts
-
-    def _scan(self, parts: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*parts)

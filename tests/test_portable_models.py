@@ -83,6 +83,7 @@ def exported(spark, data_dir, tmp_path_factory):
 
 
 def test_validation_names_the_first_fault(spark, models):
+    # The damaged artifacts below are made up for the test.
     sound = models[max(models)]
 
     def changed(path: str, value) -> str:
@@ -251,6 +252,7 @@ def test_refit_verifies_the_export_and_no_older_model(spark, data_dir, models, e
     ],
 )
 def test_altered_export_is_refused(spark, exported, tmp_path, changes, is_signed, message):
+    # The tampering below is made up for the test.
     (source,) = Path(exported[0]).glob("run-*")
     files = {file.name: file.read_bytes() for file in source.glob("*.json")}
     files["cases.json"] = json.dumps(json.loads(files["cases.json"]) | changes).encode()

@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fairfold.streaming import jobs, sinks
+from fairfold.plans import portable
+from fairfold.streaming import jobs, sinks, tables
 from tests.support import assert_same_rows
 
 N_PARTS = 3
@@ -19,49 +20,53 @@ STREAMS = [
 ]
 
 
-def arrive(data_dir, folder, tables, part_no):
-    """Add one of several random, overlapping parts of each table to its folder."""
-    for name in tables:
+def arrive(data_dir, folder, inputs, part_no):
+    """Add one of several random, overlapping parts of each table, each dated a month before the last."""
+    for name in inputs:
         table = pq.read_table(f"{data_dir}/{name}.parquet")
         order = random.Random(name).sample(range(len(table)), len(table))
-        (folder / f"{name}.parquet").mkdir(exist_ok=True)
-        pq.write_table(
-            table.take(order[part_no::N_PARTS] + order[:5]), folder / f"{name}.parquet" / f"{part_no}.parquet"
-        )
+        file = folder / f"{name}.parquet" / f"{part_no}.parquet"
+        file.parent.mkdir(exist_ok=True)
+        pq.write_table(table.take(order[part_no::N_PARTS] + order[:5]), file)
+        os.utime(file, (0, file.stat().st_mtime - part_no * 30 * 86400))
 
 
-@pytest.mark.parametrize("job, tables", STREAMS)
-def test_stream_resumes_after_a_crash(spark, small_data_dir, tmp_path, monkeypatch, job, tables):
+@pytest.mark.parametrize("job, inputs", STREAMS)
+def test_stream_resumes_after_a_crash(spark, small_data_dir, tmp_path, monkeypatch, job, inputs):
     os.symlink(f"{small_data_dir}/model_artifacts.parquet", tmp_path / "model_artifacts.parquet")
     monkeypatch.setattr(sinks, "MAX_PARTS", 2)
     add = sinks.IncrementalTable.add
 
-    def add_and_crash(table, rows, batch_no):
-        add(table, rows, batch_no)
-        if batch_no == 1:
+    def add_and_crash(table, rows, batch):
+        add(table, rows, batch)
+        if batch.number == 1:
             raise OSError("stopped after writing, before the checkpoint")
 
     def run():
         return job(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
 
-    arrive(small_data_dir, tmp_path, tables, 0)
-    arrive(small_data_dir, tmp_path, tables, 1)
+    arrive(small_data_dir, tmp_path, inputs, 0)
+    arrive(small_data_dir, tmp_path, inputs, 1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after writing"):
         patch.setattr(sinks.IncrementalTable, "add", add_and_crash)
         run()
-    arrive(small_data_dir, tmp_path, tables, 2)
+    arrive(small_data_dir, tmp_path, inputs, 2)
     resumed = run()
     assert_same_rows(resumed, job(spark, small_data_dir))
 
     if job is jobs.stream_file_ingest:
         for kind, n_records in resumed.groupBy("file_kind").sum("good_records").collect():
-            assert sinks.IncrementalTable(spark, f"{tmp_path}/out/{kind}", "row_no bigint").read().count() == n_records
+            assert tables.RECORDS[kind].read(spark, f"{tmp_path}/out").count() == n_records
+    if job is jobs.stream_score_upsert:
+        rejected = portable.batch_score(spark, small_data_dir).where("status != 'ok'")
+        quarantine = tables.REJECTED_REQUESTS.read(spark, f"{tmp_path}/out")
+        assert_same_rows(quarantine, rejected.select(quarantine.columns))
 
 
 def test_unfinished_batch_is_invisible_and_written_again(spark, tmp_path):
-    table = sinks.IncrementalTable(spark, str(tmp_path), "id bigint")
-    spark.range(9).write.parquet(f"{tmp_path}/batch-000000000000-crashed-changes")
-    assert table.read().count() == 0
-    table.add(spark.range(2), 0)
-    table.add(spark.range(2), 0)
-    assert table.read().count() == 2
+    table, batch = sinks.IncrementalTable("numbers", "id bigint"), sinks.MicroBatch(str(tmp_path), 0)
+    spark.range(9).write.parquet(f"{tmp_path}/numbers/batch-000000000000-crashed-changes")
+    assert table.read(spark, batch.folder).count() == 0
+    table.add(spark.range(2), batch)
+    table.add(spark.range(2), batch)
+    assert table.read(spark, batch.folder).count() == 2
