@@ -30,15 +30,16 @@ __all__ = [
 ]
 
 
-def _feature_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = MATRIX_SAMPLES.read(spark, data_dir).selectExpr("* EXCEPT (features)", "posexplode(features)")
+def _feature_cells(samples: DataFrame) -> DataFrame:
+    cells = samples.selectExpr("* EXCEPT (features)", "posexplode(features)")
     return cells.selectExpr("* EXCEPT (pos, col)", "pos + 1 AS feature_no", "col AS feature_value")
 
 
 def feature_matrix_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the numeric matrices as one row per sample and named feature, with class names."""
     catalog = Catalog(spark, data_dir)
-    return catalog.name_features(catalog.name_classes(_feature_cells(spark, data_dir))).select(
+    samples = catalog.name_classes(MATRIX_SAMPLES.read(spark, data_dir))
+    return catalog.name_features(_feature_cells(samples)).select(
         "sample_id", "feature_no", "dataset", "feature_name", "feature_value", "class_name", "outcome"
     )
 
@@ -92,8 +93,8 @@ def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize every feature of every matrix by count, mean, deviation, extremes and exact quartiles."""
-    by = ["dataset", "feature_no"]
-    described = profiling.describe(_feature_cells(spark, data_dir), "feature_value", by).drop("n_missing")
+    by, cells = ["dataset", "feature_no"], _feature_cells(MATRIX_SAMPLES.read(spark, data_dir))
+    described = profiling.describe(cells, "feature_value", by).drop("n_missing")
     return Catalog(spark, data_dir).name_features(described).select(*by, "feature_name", *described.columns[len(by) :])
 
 

@@ -132,7 +132,7 @@ def pooled_oof_metrics(
     candidates: Candidates = RESPONSE_CANDIDATES,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Pool the best candidate's validation scores over all folds and judge them as one ranking.
+    """Pool the best candidate's validation scores over all folds and measure them as one ranking.
 
     Writes ``pooled_scores`` and ``pooled_metrics``.
     """

@@ -81,7 +81,7 @@ def test_fold_metrics_of_all_default_candidates(spark, small_data_dir, tmp_path)
             assert (row.average_precision, row.ap_lift, row.roc_auc) == (row.validation_positive_rate, 1, 0.5)
 
 
-def test_pooled_scores_are_judged_as_one_ranking(spark, small_data_dir, tmp_path):
+def test_pooled_scores_are_measured_as_one_ranking(spark, small_data_dir, tmp_path):
     report = response.pooled_oof_metrics(spark, small_data_dir, str(tmp_path), candidates=LINEAR_ONLY).collect()
     pooled = latest_run(spark, str(tmp_path)).read("pooled_scores").toPandas()
     assert len(report) == 5 and pooled.contact_id.is_unique and set(pooled.fold_no) == {1, 2, 3, 4}
