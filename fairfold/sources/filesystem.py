@@ -1,5 +1,7 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -39,6 +41,18 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def read_chunks(spark: SparkSession, path: str, start: int, size: int) -> Iterator[bytes]:
+    """The content of a file from byte ``start`` on, ``size`` bytes at a time."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.open(location)
+    try:
+        stream.seek(start)
+        while chunk := bytes(stream.readNBytes(size)):
+            yield chunk
+    finally:
+        stream.close()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create one small file. It appears under its name only when it is complete, and replaces nothing."""
     filesystem, location = _locate(spark, path)
@@ -61,3 +75,9 @@ def create_until_exit(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application created."""
+    filesystem, location = _locate(spark, path)
+    filesystem.delete(location, True)

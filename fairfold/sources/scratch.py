@@ -13,6 +13,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _folders: dict[tuple[str, str], str] = {}
 _paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scratch_paths: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _scratch_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession) -> str:
     """This application's own folder for intermediate tables. It is removed when the application ends."""
     parent = shared_folder(spark)
     owner = spark.sparkContext.applicationId, parent
@@ -38,22 +39,36 @@ def _scratch_folder(spark: SparkSession) -> str:
     return _folders[owner]
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return them from there."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _paths[stored] = path
     return stored
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, unless they have just been stored.
 
     A written table outlives any executor, and later passes read only the columns that they need.
     """
     if rows in _paths:
         return rows
-    return store(rows, f"{_scratch_folder(rows.sparkSession)}/{uuid.uuid4().hex}")
+    path = f"{scratch_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
+    _scratch_paths.add(path)
+    return store(rows, path, compression)
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialize` wrote and nothing will read again. Others are left alone."""
+    for table in tables:
+        _remove(table.sparkSession, _paths.get(table))
+
+
+def _remove(spark: SparkSession, path: str | None) -> None:
+    if path in _scratch_paths:
+        _scratch_paths.discard(path)
+        filesystem.remove(spark, path)
 
 
 def stored_bytes(stored: DataFrame) -> int:
