@@ -2,16 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fairfold.llm.bpe import Vocabulary, corpus_tokenizer, general_tokenizer
+from fairfold.llm.collision_search import nearest_neighbours
 from fairfold.llm.de_bruijn import remove_repeated_words
 from fairfold.llm.jaccard_join import JaccardJoin
+from fairfold.llm.language_id import fit_language_models, identify_languages
+from fairfold.llm.main_text import extract_main_text
+from fairfold.llm.mixing import mix_sources
+from fairfold.llm.projection_forest import near_duplicate_vectors
 from fairfold.llm.suffix_dedup import remove_repeated_bytes
-from fairfold.sources.tables import Table
+from fairfold.llm.training_shards import write_training_shards
+from fairfold.sources.tables import WEB_PAGES, Table
 
 DOCUMENTS = Table(
     "documents",
     {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
     key=("doc_id",),
 )
+EMBEDDINGS = Table("embeddings", {"vec_id": "bigint", "embedding": "array<float>"}, key=("vec_id",))
 N_REMOVED = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed"
 
 
@@ -35,3 +43,53 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what goes and what stays when 13-word sequences of earlier documents are removed."""
     cleaned = remove_repeated_words(DOCUMENTS.read(spark, data_dir, "text"))
     return cleaned.selectExpr("doc_id", "n_words", N_REMOVED, "sha2(kept, 256) AS kept_sha256")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors by cosine, among all, of every vector whose id is divisible by 50."""
+    vectors = EMBEDDINGS.read(spark, data_dir)
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors whose cosine is 0.95 or more, and mark the first of each group as kept."""
+    return near_duplicate_vectors(EMBEDDINGS.read(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language with models that have not seen the third marked ``held_out``."""
+    is_held_out = "nvl(crc32(string(doc_id)) % 3 = 1, false) AS held_out"
+    docs = DOCUMENTS.read(spark, data_dir, "text", "lang").selectExpr("*", is_held_out)
+    judged = identify_languages(docs, fit_language_models(docs.where("NOT held_out")))
+    return judged.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    extracted = extract_main_text(WEB_PAGES.read(spark, data_dir))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A shuffled mix as large as the corpus, in which each source weighs the square root of its characters."""
+    return mix_sources(DOCUMENTS.read(spark, data_dir))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Encode and decode every document, and give the digests of its ids and of the decoded text."""
+    docs = DOCUMENTS.read(spark, data_dir, "text")
+    encoded = corpus_tokenizer(docs, Vocabulary.load(tokenizer_file)).encode(docs, round_trip=True)
+    return encoded.selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(btrim(to_json(token_ids), '[]'), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def training_shards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Write the corpus as binary shards of 2,048-token sequences in training order, and return their index."""
+    tokenizer = general_tokenizer(spark, Vocabulary.load(tokenizer_file))
+    return write_training_shards(DOCUMENTS.read(spark, data_dir, "text"), tokenizer, output_dir).index()
