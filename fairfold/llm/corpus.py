@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +20,9 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 @dataclass(frozen=True)
 class Blocks:
-    """The distinct documents that have an id and a text, dealt by hash into ``count`` blocks of similar size.
+    """Distinct rows with a ``text``, dealt by hash into ``count`` blocks of similar size, numbered in ``block``.
 
-    ``rows`` has ``block``, ``doc_id``, ``text`` and ``text_key``, which tells apart texts that share an id.
-    Copies of one text under many ids are spread like any other documents.
+    Copies of one text under many ids are spread like any other rows.
     """
 
     rows: DataFrame
@@ -31,14 +30,18 @@ class Blocks:
     n_tasks: int
 
     @classmethod
-    def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
-        spark = docs.sparkSession
-        rows = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").na.drop()
+    def deal(cls, rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
+        spark = rows.sparkSession
         count = max(math.ceil(corpus_bytes(rows) / block_bytes), spark.sparkContext.defaultParallelism)
         n_tasks = min(count, shuffle_width(spark))
-        dealt = rows.selectExpr("*", f"int(pmod(xxhash64(doc_id, text), {count})) AS block")
-        distinct = dealt.repartitionById(n_tasks, "block").distinct()
-        return cls(distinct.selectExpr("*", "xxhash64(text) AS text_key"), count, n_tasks)
+        dealt = rows.selectExpr("*", f"int(pmod(xxhash64(*), {count})) AS block")
+        return cls(dealt.repartitionById(n_tasks, "block").distinct(), count, n_tasks)
+
+    @classmethod
+    def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
+        """The documents that have a ``doc_id`` and a ``text``. ``text_key`` tells apart texts that share an id."""
+        blocks = cls.deal(docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").na.drop(), block_bytes)
+        return replace(blocks, rows=blocks.rows.selectExpr("*", "xxhash64(text) AS text_key"))
 
 
 def corpus_bytes(docs: DataFrame) -> int:

@@ -5,7 +5,7 @@ One transform cannot span a corpus, so the text is dealt out such that equal win
 1. Every window of ``min_length`` bytes picks an *anchor*, a substring chosen by the window's content alone.
 2. A census counts the anchors. A window whose anchor occurs once cannot be repeated. Each other anchor gets a
    *home*, a short section of one of the documents that hold it, so neighbouring windows travel as one *piece*.
-   The windows of a very common anchor are their own homes, which spreads them over all shards.
+   A very common anchor would crowd its home, so its windows go through a second census as anchors of their own.
 3. Equal pieces are entered once. Each shard transforms its pieces, finds the suffixes that share ``min_length``
    bytes, and reports the earliest document of every window.
 """
@@ -35,6 +35,8 @@ SHARD_BYTES = 8 * 2**20
 TRANSFORM_BYTES = 2**17
 MAX_LENGTH = 2**15
 NO_DOCUMENT = np.iinfo(np.int64).max
+PIECE = "doc_id bigint, text_key bigint, start int, end int, home bigint, content binary"
+IS_CROWDED = "home IS NULL AND content IS NOT NULL"
 
 
 class Stretches(NamedTuple):
@@ -60,25 +62,17 @@ def remove_repeated_bytes(
     """
     if not LANE <= min_length <= MAX_LENGTH:
         raise ValueError(f"min_length must be from {LANE} to {MAX_LENGTH}")
-    pieces = settle(
-        census(
-            Blocks.of(docs, block_bytes),
-            partial(_anchors, min_length),
-            partial(_pieces, min_length, CROWDED_ANCHOR),
-            "doc_id bigint, text_key bigint, start int, end int, home bigint, content binary",
-        )
-    )
-    place = "doc_id", "text_key"
-    windows = (
-        pieces.where("home IS NULL AND content IS NOT NULL")
-        .selectExpr("*", f"explode(sequence(0, end - start - {min_length})) AS skip")
-        .selectExpr(*place, "start + skip AS start", f"substring(content, skip + 1, {min_length}) AS content")
-        .selectExpr("*", "xxhash64(content) AS home")
-    )
-    probes = pieces.where("home IS NOT NULL").select(windows.columns).unionByName(windows)
-
-    probed_bytes = f"sum(if(home IS NULL, (end - start - {min_length - 1}L) * {min_length}, end - start))"
-    volume = pieces.where("content IS NOT NULL").selectExpr(probed_bytes).first()[0] or 0
+    cut_out = partial(_pieces, min_length, CROWDED_ANCHOR)
+    pieces = settle(census(Blocks.of(docs, block_bytes), partial(_anchors, min_length), cut_out, PIECE))
+    stored, place = [pieces], ("doc_id", "text_key")
+    crowded = pieces.where(IS_CROWDED).selectExpr(*place, "start", "content AS text")
+    if not crowded.isEmpty():
+        stored.append(settle(census(Blocks.deal(crowded, block_bytes), partial(_windows, min_length), cut_out, PIECE)))
+        pieces = pieces.where(f"NOT ({IS_CROWDED})").union(stored[-1])
+    # What is still crowded is a single window, whose copies all become one entry.
+    probes = pieces.where("content IS NOT NULL").withColumn("home", F.coalesce("home", F.xxhash64("content")))
+
+    volume = probes.selectExpr("sum(end - start)").first()[0] or 0
     n_shards = max(math.ceil(volume / SHARD_BYTES), 4 * shuffle_width(docs.sparkSession))
     entries = (
         probes.groupBy("home", "content")
@@ -95,7 +89,7 @@ def remove_repeated_bytes(
         .selectExpr(*place, "start + skip AS start", "start + skip + length AS end")
         .unionByName(pieces.where("content IS NULL").select(*place, "start", "end"))
     )
-    release(pieces)
+    release(*stored)
     return cut_spans(docs, spans, partial(_cut, whole_characters), f"kept binary, removed {SPANS}")
 
 
@@ -125,13 +119,24 @@ def _anchors(min_length: int, block: pa.Table) -> Features:
     stops = np.minimum(np.append(starts, n_windows)[1:], texts.bounds[rows + 1] - min_length + 1)
     starts = np.maximum(starts, texts.bounds[rows])
     rows, starts, stops, anchors = (column[starts < stops] for column in (rows, starts, stops, anchors))
-    sections = (anchors - texts.bounds[rows]) // SECTION_BYTES
+    return _features(block, texts, Stretches(rows, starts, stops - starts), anchors, min_length - choices + 1)
+
+
+def _windows(min_length: int, block: pa.Table) -> Features:
+    """Every window as its own anchor."""
+    texts = Texts(block["text"])
+    n_windows = np.diff(texts.bounds) - min_length + 1
+    starts = ranges(texts.bounds[:-1], n_windows)
+    return _features(block, texts, Stretches(row_numbers(n_windows), starts, np.ones_like(starts)), starts, min_length)
+
+
+def _features(block: pa.Table, texts: Texts, stretches: Stretches, anchors: np.ndarray, length: int) -> Features:
+    """The anchors, each marked with its section. A row with a ``start`` is the part of its document from there on."""
+    origins = texts.bounds[:-1] - (block["start"].to_numpy() if "start" in block.column_names else 0)
+    sections = (anchors - origins[stretches.rows]) // SECTION_BYTES
     document_marks = mix(block["doc_id"].to_numpy() ^ block["text_key"].to_numpy()).astype(np.uint32)
-    return Features(
-        hashes=texts.hashes(anchors, anchors + min_length - choices + 1),
-        details=(texts, Stretches(rows, starts, stops - starts)),
-        marks=document_marks[rows] + sections.astype(np.uint32),
-    )
+    marks = document_marks[stretches.rows] + sections.astype(np.uint32)
+    return Features(texts.hashes(anchors, anchors + length), (texts, origins, stretches), marks)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -146,9 +151,9 @@ def _pieces(min_length: int, crowd: int, block: pa.Table, anchors: Features, ans
     """Cut out the windows whose anchors are repeated.
 
     A piece with a crowded anchor has no home. If an earlier document of this block has the very same piece, it has
-    no content either: it is a repeat as a whole, and only the earlier one needs to be split into windows.
+    no content either: it is a repeat as a whole, and only the earlier one needs a second census.
     """
-    texts, stretches = anchors.details
+    texts, origins, stretches = anchors.details
     repeated = np.flatnonzero(answer.counts > 1)
     homes = np.where(answer.counts[repeated] > crowd, -1 - repeated, answer.marks[repeated])
     firsts, lengths = runs(repeated - np.arange(len(repeated)), stretches.rows[repeated], homes)
@@ -164,14 +169,16 @@ def _pieces(min_length: int, crowd: int, block: pa.Table, anchors: Features, ans
     np.minimum.at(earliest, codes, doc_ids[crowded])
     is_later_copy = np.zeros(len(rows), bool)
     is_later_copy[crowded] = doc_ids[crowded] > earliest[codes]
+    # Neighbouring later copies become one row.
+    heads, lengths = runs(rows, firsts - np.arange(len(rows)), is_later_copy, np.cumsum(~is_later_copy))
     return pa.table(
         {
-            "doc_id": doc_ids,
-            "text_key": block["text_key"].take(rows),
-            "start": (starts - texts.bounds[rows]).astype(np.int32),
-            "end": (ends - texts.bounds[rows]).astype(np.int32),
-            "home": pa.array(homes, mask=crowded),
-            "content": contents.take(pa.array(np.arange(len(rows)), mask=is_later_copy)),
+            "doc_id": doc_ids[heads],
+            "text_key": block["text_key"].take(rows[heads]),
+            "start": (starts - origins[rows])[heads].astype(np.int32),
+            "end": (ends - origins[rows])[heads + lengths - 1].astype(np.int32),
+            "home": pa.array(homes[heads], mask=crowded[heads]),
+            "content": contents.take(pa.array(heads, mask=is_later_copy[heads])),
         }
     )
 
