@@ -51,5 +51,7 @@ JOBS: dict[str, Job] = {name: getattr(topic, name) for topic in TOPICS for name
 def equivalent_sql(job: Job) -> str | None:
     """The DuckDB query that states a job's result over views named like the tables, if there is one."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -41,15 +41,16 @@ def local_table(spark: SparkSession, records: Sequence[Sequence[Any]], schema: s
 class Lookup:
     """A table with one row per key, to be joined to rows in which a single key may be very common.
 
-    The table is stored and measured once. If it is small it is broadcast and the rows stay where they are.
-    Otherwise each of its rows is copied to ``SALTS`` salts, over which the rows of a hot key spread.
-    With no key columns, the table must have a single row, which every row receives.
+    The table is stored, unless it is part of the plan, and measured once. If it is small it is broadcast and the rows
+    stay where they are. Otherwise each of its rows is copied to ``SALTS`` salts, over which the rows of a hot key
+    spread. With no key columns, the table must have a single row, which every row receives.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str]):
         self.on = list(on)
-        self.table = materialize(table)
-        self.is_broadcast = stored_bytes(self.table) <= MAX_BROADCAST_BYTES
+        self.table = table if table.isLocal() else materialize(table)
+        n_bytes = table.toArrow().nbytes if table.isLocal() else stored_bytes(self.table)
+        self.is_broadcast = n_bytes <= MAX_BROADCAST_BYTES
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the table's other columns to ``rows``. A null key matches a null key."""

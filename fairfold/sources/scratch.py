@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _folders: dict[tuple[str, str], str] = {}
 _paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scratch_paths: set[str] = set()
+_scoped_paths: ContextVar[list[str]] = ContextVar("scoped_paths")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,6 +60,7 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
         return rows
     path = f"{scratch_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
     _scratch_paths.add(path)
+    _scoped_paths.get([]).append(path)
     return store(rows, path, compression)
 
 
@@ -65,6 +70,28 @@ def release(*tables: DataFrame) -> None:
         _remove(table.sparkSession, _paths.get(table))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """When the block ends, :func:`release` every table that this thread materialized within it.
+
+    The block is given a function that exempts one such table and returns it.
+    """
+
+    def keep(table: DataFrame) -> DataFrame:
+        paths.remove(_paths[table])
+        outer_paths.append(_paths[table])
+        return table
+
+    outer_paths = _scoped_paths.get([])
+    token = _scoped_paths.set(paths := [])
+    try:
+        yield keep
+    finally:
+        _scoped_paths.reset(token)
+        for path in paths:
+            _remove(spark, path)
+
+
 def _remove(spark: SparkSession, path: str | None) -> None:
     if path in _scratch_paths:
         _scratch_paths.discard(path)
