@@ -1,14 +1,18 @@
 """Gini trees and random forests whose nodes live in a table.
 
-A fully grown forest has about as many nodes as its data has rows, so it is never brought to one process, as
-it would be by MLlib. Growth follows PLANET (Panda et al., 2009). While a node has more rows than fit one
-partition, the rows stay where they are and only their class counts are shuffled; these nodes are a tree's
-*crown*. The rows under each smaller node are then shuffled to one task, which grows that *branch*. Scoring
-sends rows down the crown in the same way, to meet their branches.
+A tree grows in one of two ways, which ``max_samples`` chooses and the size of the data does not:
+
+- With a bound, the rows are dealt into pools of that size and each tree learns from one pool, inside one task. The
+  rows are shuffled once for all trees, and the forest's size is bounded too.
+- Without one, the tree learns from all rows, as in PLANET (Panda et al., 2009). Its large nodes, the *crown*, are split
+  from shuffled counts. The rows under each smaller node are then shuffled to one task, which grows that *branch*.
+
+Inside a task, every threshold is tried. Forests of a checked size are sent to the rows that they score; for larger
+ones, rows are sent down the crowns to meet their branches.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
@@ -20,10 +24,9 @@ from pyspark.sql import functions as F
 from fairfold.functions.columns import constant, named, quoted
 from fairfold.functions.vectors import argmax
 from fairfold.models.base import TrainingSet
-from fairfold.models.binning import Binning, learn_binnings
-from fairfold.models.forest_growth import CROWN, Grove, Wave, grow_forests, read_nodes
-from fairfold.models.tree_nodes import NODE_BITS, NODE_MASK, OPEN, Nodes, Rules, descend, merge
-from fairfold.operators.batches import extended_schema, list_array, with_columns
+from fairfold.models.forest_growth import CROWN, ROOT, Grove, Wave, grow_forests, read_nodes
+from fairfold.models.tree_nodes import NODE_BITS, NODE_MASK, OPEN, Inputs, Nodes, Rules, column_values, descend, merge
+from fairfold.operators.batches import Batch, extended_schema, list_array, split_by, spread, with_columns
 from fairfold.operators.encoding import ENCODED
 from fairfold.operators.lookup import local_table
 from fairfold.operators.tiles import meet
@@ -31,6 +34,9 @@ from fairfold.sources.results import Run
 from fairfold.sources.scratch import materialize
 
 MAX_DEPTH = 30
+MAX_SAMPLES = 50_000
+MAX_BROADCAST_NODES = 2**21
+VOTE_FIELDS = "_forest_no int, _votes array<bigint>"
 # Leaf shares are summed as integers in this unit, so the sum does not depend on the order of the tasks.
 VOTE_UNIT = 2**40
 
@@ -40,7 +46,9 @@ class Forest:
     """Bootstrapped trees whose class shares are averaged.
 
     Each split tries the square root, or the given share, of the inputs. ``inputs`` restricts the trees to some
-    positions of the encoded row. Thresholds are taken from quantiles of each numeric input.
+    positions of the encoded row. ``max_samples`` bounds the labelled rows that one tree learns from, up to the chance
+    variation of a hash. Different trees get different rows, so the forest sees up to ``n_trees`` times as many. With
+    ``None``, every tree learns from all rows, at the cost of one shuffled copy of them per tree.
     """
 
     n_trees: int = 300
@@ -50,17 +58,20 @@ class Forest:
     bootstrap: bool = True
     balanced: bool = False
     inputs: tuple[int, ...] | None = None
+    max_samples: int | None = MAX_SAMPLES
 
     def __post_init__(self) -> None:
         if min(self.n_trees, self.min_leaf) < 1 or not 1 <= self.max_depth <= MAX_DEPTH:
             raise ValueError(f"a forest needs a tree, a row per leaf and a depth from 1 to {MAX_DEPTH}")
         if self.max_features != "sqrt" and not 0 < self.max_features <= 1:
             raise ValueError("max_features must be 'sqrt' or a share in (0, 1]")
+        if self.max_samples is not None and self.max_samples < 1:
+            raise ValueError("max_samples must be positive or None")
 
     @classmethod
     def single_tree(cls, max_depth: int = MAX_DEPTH, inputs: tuple[int, ...] | None = None) -> "Forest":
         """One greedy tree that sees every row and tries every input."""
-        return cls(n_trees=1, max_depth=max_depth, max_features=1.0, bootstrap=False, inputs=inputs)
+        return cls(n_trees=1, max_depth=max_depth, max_features=1.0, bootstrap=False, inputs=inputs, max_samples=None)
 
     @classmethod
     def fit_all(cls, recipes: Mapping[str, "Forest"], training: TrainingSet) -> "ForestModels":
@@ -69,18 +80,20 @@ class Forest:
         for name, recipe in recipes.items():
             readings.setdefault(replace(recipe, max_depth=MAX_DEPTH), {})[name] = recipe.max_depth
 
-        binnings, forests = learn_binnings(training), {}
-        for fit_no, binning in sorted(binnings.items()):
+        inputs, forests = {}, {}
+        for fit_no, level_counts in sorted(training.level_counts.items()):
+            inputs[fit_no] = Inputs(training.widths[fit_no] - sum(level_counts), list(level_counts))
             for forest_no, (recipe, depths) in enumerate(readings.items()):
-                rules = replace(recipe, max_depth=max(depths.values()))._rules(training, fit_no, binning)
-                forests[Grove(fit_no, forest_no, 0, recipe.n_trees, tuple(rules.class_weights))] = rules
-        return ForestModels(list(readings.values()), binnings, *grow_forests(training, forests))
+                rules = replace(recipe, max_depth=max(depths.values()))._rules(training, fit_no, inputs[fit_no])
+                forest = Grove(fit_no, forest_no, 0, recipe.n_trees, tuple(rules.class_weights), recipe.max_samples)
+                forests[forest] = rules
+        return ForestModels(list(readings.values()), inputs, *grow_forests(training, forests))
 
-    def _rules(self, training: TrainingSet, fit_no: int, binning: Binning) -> Rules:
+    def _rules(self, training: TrainingSet, fit_no: int, inputs: Inputs) -> Rules:
         usable = np.arange(training.widths[fit_no]) if self.inputs is None else np.array(self.inputs)
         n_tried = math.sqrt(len(usable)) if self.max_features == "sqrt" else self.max_features * len(usable)
         return Rules(
-            binning=binning,
+            inputs=inputs,
             usable=usable,
             n_tried=max(1, int(n_tried)),
             class_weights=training.class_weights(fit_no, self.balanced),
@@ -96,9 +109,9 @@ class ForestModels:
     """Fitted forests. ``readings`` has, per grown forest, the depth at which each candidate reads it."""
 
     readings: Sequence[Mapping[str, int]]
-    binnings: Mapping[int, Binning]
+    inputs: Mapping[int, Inputs]
     groves: Sequence[Grove]
-    waves: Sequence[range]
+    waves: Sequence[Sequence[int]]
     branches: DataFrame
 
     @property
@@ -112,18 +125,18 @@ class ForestModels:
         def tally(votes: DataFrame) -> DataFrame:
             return votes.groupBy(*passed, "_forest_no").agg(*named(_votes=f"array({', '.join(sums)})"))
 
-        if len(self.waves) == 1:
-            votes = self._votes(encoded, self.waves[0])
+        if (self.branches.selectExpr("sum(size(feature))").first()[0] or 0) <= MAX_BROADCAST_NODES:
+            votes = self._votes_in_place(encoded)
         else:
             stored = materialize(encoded)
-            votes = reduce(DataFrame.union, (materialize(tally(self._votes(stored, wave))) for wave in self.waves))
+            per_wave = (materialize(tally(self._votes_at_branches(stored, wave))) for wave in self.waves)
+            votes = tally(reduce(DataFrame.union, per_wave))
 
         names = F.get(constant([list(depths) for depths in self.readings], "array<array<string>>"), "_forest_no")
         own = [f"_votes[_reading * {self.n_classes} + {label}]" for label in range(self.n_classes)]
         shares = [f"coalesce(try_divide({vote}, _all_votes), 1 / {self.n_classes})" for vote in own]
         return (
-            tally(votes)
-            .select("*", F.posexplode(names).alias("_reading", "model_name"))
+            votes.select("*", F.posexplode(names).alias("_reading", "model_name"))
             .withColumn("_all_votes", F.expr(" + ".join(own)))
             .selectExpr(*passed, "model_name", f"array({', '.join(shares)}) AS probabilities")
         )
@@ -136,13 +149,13 @@ class ForestModels:
         """
         own = self._grove_numbers(name, fit_no)
         depth = self.readings[self.groves[own[0]].forest_no][name]
-        threshold = F.get(constant(self.binnings[fit_no].thresholds, "array<double>"), "cell")
+        threshold = F.expr(f"if(feature < {self.inputs[fit_no].n_numeric}, threshold, 0)")
         per_class = {f"class_{label}": f"counts[{label}]" for label in range(self.n_classes)}
         splits = F.expr(f"feature >= 0 AND node_no < {1 << depth}")
         return (
             self.branches.where(F.col("grove_no").isin(own))
             .select("*", *named(**per_class))
-            .selectExpr("tree_no", f"inline(arrays_zip(node_no, feature, cell, {', '.join(per_class)}))")
+            .selectExpr("tree_no", f"inline(arrays_zip(node_no, feature, threshold, {', '.join(per_class)}))")
             .where(f"feature != {OPEN} AND node_no < {2 << depth}")
             .select(
                 "tree_no",
@@ -179,7 +192,7 @@ class ForestModels:
         share = F.try_divide("gain", F.sum("gain").over(Window.partitionBy("tree_no"))).alias("share")
         summed = dict(gains.select("feature", share).dropna().groupBy("feature").sum("share").collect())
         total = math.fsum(summed.values()) or 1.0
-        shares = [summed.get(feature, 0.0) / total for feature in range(len(self.binnings[fit_no].column))]
+        shares = [summed.get(feature, 0.0) / total for feature in range(len(self.inputs[fit_no].column))]
         ranked = sorted(enumerate(shares), key=lambda entry: -entry[1])
         records = [(*entry, place) for place, entry in enumerate(ranked, start=1)]
         return local_table(self.branches.sparkSession, records, "feature int, importance double, place int")
@@ -187,9 +200,9 @@ class ForestModels:
     def save(self, run: Run) -> None:
         layout = {
             "readings": [list(depths.items()) for depths in self.readings],
-            "binnings": [[fit_no, own.edges, own.level_counts] for fit_no, own in self.binnings.items()],
+            "inputs": [[fit_no, own.n_numeric, own.level_counts] for fit_no, own in self.inputs.items()],
             "groves": [asdict(grove) for grove in self.groves],
-            "waves": [[wave.start, wave.stop] for wave in self.waves],
+            "waves": self.waves,
         }
         run.write_json("layout.json", layout)
         run.write("branches", self.branches)
@@ -199,9 +212,9 @@ class ForestModels:
         layout = run.read_json("layout.json")
         return cls(
             [dict(depths) for depths in layout["readings"]],
-            {fit_no: Binning(edges, level_counts) for fit_no, edges, level_counts in layout["binnings"]},
+            {fit_no: Inputs(n_numeric, level_counts) for fit_no, n_numeric, level_counts in layout["inputs"]},
             [Grove(**grove) for grove in layout["groves"]],
-            [range(*wave) for wave in layout["waves"]],
+            layout["waves"],
             run.read("branches"),
         )
 
@@ -209,35 +222,64 @@ class ForestModels:
         forest_no = next(number for number, depths in enumerate(self.readings) if name in depths)
         return [no for no, grove in enumerate(self.groves) if (grove.fit_no, grove.forest_no) == (fit_no, forest_no)]
 
-    def _votes(self, encoded: DataFrame, numbers: range) -> DataFrame:
-        """Per row and grove of one wave, the summed leaf shares at each depth at which its forest is read."""
-        branches = self.branches.where(f"grove_no >= {numbers.start} AND grove_no < {numbers.stop}")
+    def _votes_in_place(self, encoded: DataFrame) -> DataFrame:
+        """Per row and forest, the summed leaf shares at each depth at which the forest is read."""
+        stored, groves, inputs, readings = self.branches.toArrow(), self.groves, self.inputs, self.readings
+        parts = {(grove.fit_no, grove.forest_no): {} for grove in groves}
+        for grove_no, nodes in zip(stored["grove_no"].to_pylist(), read_nodes(stored)):
+            by_tree = parts[groves[grove_no].fit_no, groves[grove_no].forest_no]
+            by_tree.setdefault(nodes.key[0] >> NODE_BITS, []).append(nodes)
+        trees = {forest: list(map(_assemble, by_tree.values())) for forest, by_tree in parts.items()}
+
+        def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for fit_no, rows in (item for batch in batches for item in split_by(batch, "fit_no")):
+                for grove in groves:
+                    if grove.fit_no == fit_no and grove.first_tree == 0:
+                        own = trees[fit_no, grove.forest_no]
+                        yield _with_votes(rows, own, ROOT, grove, inputs[fit_no], readings[grove.forest_no])
+
+        return spread(encoded).mapInArrow(vote, extended_schema(encoded, VOTE_FIELDS, ENCODED))
+
+    def _votes_at_branches(self, encoded: DataFrame, numbers: Sequence[int]) -> DataFrame:
+        """Like :meth:`_votes_in_place`, per grove of one wave."""
+        branches = self.branches.where(F.col("grove_no").isin(list(numbers)))
         stored_crowns = branches.where(f"branch = {CROWN}").toArrow()
         crowns = dict(zip(stored_crowns["grove_no"].to_pylist(), read_nodes(stored_crowns)))
-        wave, readings = Wave({no: self.groves[no] for no in numbers}, self.binnings, crowns), self.readings
+        wave, readings = Wave({no: self.groves[no] for no in numbers}, self.inputs, crowns), self.readings
 
         def vote(cell: int, rows: pa.Table, present: pa.Table) -> pa.Table:
             grove_no, branch = divmod(cell, 1 << NODE_BITS)
-            grove = wave.groves[grove_no]
-            binning, depths = wave.binnings[grove.fit_no], np.array(list(readings[grove.forest_no].values()))
-            codes = binning.unpack(rows["_codes"])
-            votes = np.zeros((len(rows), len(depths) * len(grove.class_weights)), np.int64)
-            for tree in _with_ancestors(read_nodes(present), crowns.get(grove_no), branch):
-                leaves = descend(tree, binning, codes, np.searchsorted(tree.key & NODE_MASK, branch))
-                votes += _shares_by_depth(tree, depths, grove.class_weights).take(leaves, axis=0)
-            forest_nos = np.full(len(rows), grove.forest_no, np.int32)
-            return with_columns(rows.drop_columns("_codes"), _forest_no=forest_nos, _votes=list_array(votes))
+            grove, trees = wave.groves[grove_no], _with_ancestors(read_nodes(present), crowns.get(grove_no), branch)
+            return _with_votes(rows, trees, branch, grove, wave.inputs[grove.fit_no], readings[grove.forest_no])
 
         own_cell = F.expr(f"shiftleft(bigint(grove_no), {NODE_BITS}) + branch")
         return meet(
             wave.route(encoded),
             branches.where(f"branch != {CROWN}").withColumn("_cell", own_cell),
             vote,
-            extended_schema(encoded, "_forest_no int, _votes array<bigint>", ENCODED),
+            extended_schema(encoded, VOTE_FIELDS, ENCODED),
             tile_scale=8,
         )
 
 
+def _with_votes(
+    rows: Batch, trees: Iterable[Nodes], branch: int, grove: Grove, inputs: Inputs, reading: Mapping[str, int]
+) -> Batch:
+    """Replace the encoded columns by ``VOTE_FIELDS``, for rows that enter the trees at the node ``branch``."""
+    values, depths = column_values(rows), np.array(list(reading.values()))
+    votes = np.zeros((len(rows), len(depths) * len(grove.class_weights)), np.int64)
+    for tree in trees:
+        leaves = descend(tree, inputs, values, np.searchsorted(tree.key & NODE_MASK, branch))
+        votes += _shares_by_depth(tree, depths, grove.class_weights).take(leaves, axis=0)
+    forest_nos = np.full(len(rows), grove.forest_no, np.int32)
+    return with_columns(rows.drop_columns(ENCODED), _forest_no=forest_nos, _votes=list_array(votes))
+
+
+def _assemble(parts: Sequence[Nodes]) -> Nodes:
+    """One tree from its crown and the branches that decide the crown's open nodes."""
+    return merge(part.take(part.feature != OPEN) for part in parts) if len(parts) > 1 else parts[0]
+
+
 def _with_ancestors(branches: Iterator[Nodes], crown: Nodes | None, branch: int) -> Iterator[Nodes]:
     """Complete a branch by its path through the crown. A leaf of the crown has only that path."""
     if crown is None:
@@ -249,7 +291,8 @@ def _with_ancestors(branches: Iterator[Nodes], crown: Nodes | None, branch: int)
 def _shares_by_depth(tree: Nodes, depths: np.ndarray, class_weights: Sequence[float]) -> np.ndarray:
     """For each node, the class shares that a row ending there gets if the tree is cut off at each depth."""
     weighted = tree.counts[:, :-1] * np.array(class_weights)
-    shares = np.rint(weighted / weighted.sum(axis=1, keepdims=True) * VOTE_UNIT).astype(np.int64)
+    totals = np.maximum(weighted.sum(axis=1, keepdims=True), np.finfo(float).tiny)
+    shares = np.rint(weighted / totals * VOTE_UNIT).astype(np.int64)
     node_no = tree.key & NODE_MASK
     levels_below_cut = np.maximum(np.frexp(node_no)[1][:, None] - 1 - depths, 0)
     return shares[np.searchsorted(node_no, node_no[:, None] >> levels_below_cut)].reshape(len(shares), -1)

@@ -1,61 +1,52 @@
-"""The Spark jobs that grow forests: crowns from shuffled counts, and branches from shuffled rows."""
+"""The Spark jobs that grow forests: trees from pools of bounded size, and branches under the crowns of large trees."""
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairfold.functions.columns import named
+from fairfold.functions.columns import per_fit
 from fairfold.models.base import TrainingSet
-from fairfold.models.binning import Binning
-from fairfold.models.tree_nodes import (
-    NODE_BITS,
-    NODE_MASK,
-    OPEN,
-    Nodes,
-    Rules,
-    count_cells,
-    descend,
-    grow,
-    merge,
-    split,
-)
+from fairfold.models.tree_crowns import Seedling, grow_crowns
+from fairfold.models.tree_nodes import NODE_BITS, NODE_MASK, OPEN, Inputs, Nodes, Rules, Sample, column_values, descend
 from fairfold.operators.batches import extended_schema, list_array, matrix, ragged_array, split_by, with_columns
-from fairfold.operators.encoding import ENCODED
-from fairfold.session import shuffle_width
+from fairfold.operators.ordering import random_draw
+from fairfold.session import concurrently, shuffle_width
 from fairfold.sources.scratch import materialize
 
-# A node is grown by one task once its rows take no more than a usual partition.
-BRANCH_BYTES = 128 * 2**20
-ROW_OVERHEAD_BYTES = 24
-# Trees are grown in waves whose crowns together have at most about this many nodes.
+# Under a crown, one task grows a node that has at most half of the tree's rows, and at most this many bytes of them.
+BRANCH_BYTES = 64 * 2**20
+ROW_OVERHEAD_BYTES = 64
+# Trees with crowns are grown in waves whose crowns together have at most about this many nodes.
 WAVE_NODES = 2**22
-# A task grows at most this many leaves, and works on about this many pairs of tree and row at a time.
-GROVE_LEAVES = 2**23
-STEP_ROWS = 2**16
-GROVES_PER_CORE = 2
+# A task holds at most this many leaves, and works on about this many pairs of tree and row at a time.
+GROVE_LEAVES = 2**22
+STEP_ROWS = 2**17
+TASKS_PER_CORE = 3
 
 # One row per tree and branch, with one list entry per node; ``counts`` has a list per class, then one of rows.
 # The crown of a tree, if it has one, is stored as branch 0.
 BRANCH_SCHEMA = """grove_no int, tree_no int, branch bigint,
-    node_no array<bigint>, feature array<int>, cell array<int>, counts array<array<bigint>>"""
+    node_no array<bigint>, feature array<int>, threshold array<double>, counts array<array<bigint>>"""
 CROWN, ROOT = 0, 1
 
 
 @dataclass(frozen=True)
 class Grove:
-    """Consecutive trees of one forest that share their tasks. A tree with a crown is a grove of its own."""
+    """Consecutive trees of one forest that fit one task together. A tree without ``max_samples`` stands alone."""
 
     fit_no: int
     forest_no: int
     first_tree: int
     n_trees: int
     class_weights: Sequence[float]
+    max_samples: int | None
 
     def keys(self, node_no: int) -> np.ndarray:
         """The key of one node in each of the trees."""
@@ -67,81 +58,66 @@ class Wave:
     """Groves, by number, whose crowns are together small enough to be sent to every task."""
 
     groves: Mapping[int, Grove]
-    binnings: Mapping[int, Binning]
+    inputs: Mapping[int, Inputs]
     crowns: Mapping[int, Nodes] = field(default_factory=dict)
 
     def rows_of(self, encoded: DataFrame) -> DataFrame:
         return encoded.where(F.col("fit_no").isin(sorted({grove.fit_no for grove in self.groves.values()})))
 
-    def by_fit(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Binning, list[int]]]:
-        """Each batch's rows of one fit, with that fit's binning and groves."""
-        for batch in batches:
-            for fit_no, rows in split_by(batch, "fit_no"):
-                yield rows, self.binnings[fit_no], [no for no, grove in self.groves.items() if grove.fit_no == fit_no]
-
     def route(self, encoded: DataFrame, rules: Sequence[Rules] | None = None) -> DataFrame:
-        """Replace the encoded columns by ``_codes`` and ``_cells``: ``grove_no << 32 | branch`` for each grove.
+        """Add ``_cells``: ``grove_no << 32 | branch`` for each grove.
 
         For training, pass the groves' ``rules``: a row then goes only to open branches of trees that drew it.
         """
 
         def send_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows, binning, grove_nos in self.by_fit(batches):
-                codes = binning.codes(rows)
-                branches = np.full((len(rows), len(grove_nos)), ROOT)
+            for fit_no, rows in (item for batch in batches for item in split_by(batch, "fit_no")):
+                grove_nos = [no for no, grove in self.groves.items() if grove.fit_no == fit_no]
+                values, branches = column_values(rows), np.full((len(rows), len(grove_nos)), ROOT)
                 is_sent = np.ones(branches.shape, bool)
                 for position, grove_no in enumerate(grove_nos):
                     if crown := self.crowns.get(grove_no):
-                        reached = descend(crown, binning, codes)
+                        reached = descend(crown, self.inputs[fit_no], values)
                         branches[:, position] = crown.key[reached] & NODE_MASK
                         if rules:
                             (draws,) = rules[grove_no].draws(crown.key[:1], rows["row_id"].to_numpy())
                             is_sent[:, position] = (draws > 0) & (crown.feature[reached] == OPEN)
                 cells = (np.array(grove_nos) << NODE_BITS | branches)[is_sent]
-                yield with_columns(
-                    rows.drop_columns(ENCODED),
-                    _codes=binning.pack(codes),
-                    _cells=ragged_array(is_sent.sum(axis=1), pa.array(cells)),
-                )
+                yield with_columns(rows, _cells=ragged_array(is_sent.sum(axis=1), pa.array(cells)))
 
-        schema = extended_schema(encoded, "_codes binary, _cells array<bigint>", ENCODED)
-        return self.rows_of(encoded).mapInArrow(send_down, schema)
+        return self.rows_of(encoded).mapInArrow(send_down, extended_schema(encoded, "_cells array<bigint>"))
 
 
 def grow_forests(
     training: TrainingSet, forests: Mapping[Grove, Rules]
-) -> tuple[Sequence[Grove], list[range], DataFrame]:
+) -> tuple[Sequence[Grove], list[Sequence[int]], DataFrame]:
     """Grow whole forests. Returns the groves that they were cut into, the waves of those, and the branches."""
-    spark, sizes = training.rows.sparkSession, training.sizes
-    binnings = {forest.fit_no: own.binning for forest, own in forests.items()}
-    branch_rows = BRANCH_BYTES // (max(binning.row_bytes for binning in binnings.values()) + ROW_OVERHEAD_BYTES)
-    groves, rules = zip(*_cut_into_groves(forests, sizes, branch_rows, spark.sparkContext.defaultParallelism))
-
+    inputs = {forest.fit_no: own.inputs for forest, own in forests.items()}
+    groves, rules = zip(*_cut_into_groves(forests, training.sizes))
+    branch_rows = BRANCH_BYTES // (8 * rules[0].inputs.n_columns + ROW_OVERHEAD_BYTES)
     # Each level of a crown has fewer inner nodes than its rows would fill branches.
-    branches_per_tree = max(sizes.values()) / branch_rows
-    wave_size = max(1, int(WAVE_NODES / (2 * max(own.max_depth for own in rules) * branches_per_tree)))
-    waves = [range(first, min(first + wave_size, len(groves))) for first in range(0, len(groves), wave_size)]
-
-    tables = []
-    for numbers in waves:
-        large = {no: groves[no] for no in numbers if sizes[groves[no].fit_no] > branch_rows}
-        crowns = _grow_crowns(training.rows, Wave(large, binnings), rules, branch_rows)
-        n_tasks = min(len(numbers) * math.ceil(branches_per_tree), max(len(numbers), 16 * shuffle_width(spark)))
-        table = _grow_branches(
-            training.rows, Wave({no: groves[no] for no in numbers}, binnings, crowns), rules, n_tasks
-        )
-        if crowns:
-            stored = pa.concat_tables(_branch_table(grove_no, CROWN, crown) for grove_no, crown in crowns.items())
-            table = table.union(spark.createDataFrame(stored, BRANCH_SCHEMA))
-        tables.append(materialize(table))
-    return groves, waves, reduce(DataFrame.union, tables)
+    crown_nodes = 2 * max(own.max_depth for own in rules) * math.ceil(max(training.sizes.values()) / branch_rows)
+
+    waves = []
+    for max_samples in dict.fromkeys(grove.max_samples for grove in groves):
+        numbers = [no for no, grove in enumerate(groves) if grove.max_samples == max_samples]
+        waves += [numbers] if max_samples else batched(numbers, max(1, WAVE_NODES // crown_nodes))
+
+    def grow_wave(numbers: Sequence[int]) -> DataFrame:
+        wave = Wave({no: groves[no] for no in numbers}, inputs)
+        if max_samples := groves[numbers[0]].max_samples:
+            return materialize(_grow_from_pools(training, wave, rules, max_samples))
+        return materialize(_grow_under_crowns(training, wave, rules, branch_rows))
+
+    return groves, waves, reduce(DataFrame.union, concurrently(training.rows.sparkSession, grow_wave, waves))
 
 
 def read_nodes(branches: pa.Table) -> Iterator[Nodes]:
     """The nodes in each row of a branch table."""
-    for tree_no, *fields, counts in zip(*branches.select(["tree_no", "node_no", "feature", "cell", "counts"]).columns):
-        node_no, feature, cell = (own.values.to_numpy() for own in fields)
-        yield Nodes(tree_no.as_py() << NODE_BITS | node_no, feature, cell, matrix(counts.values).T)
+    columns = branches.select(["tree_no", "node_no", "feature", "threshold", "counts"]).columns
+    for tree_no, *fields, counts in zip(*columns):
+        node_no, feature, threshold = (own.values.to_numpy() for own in fields)
+        yield Nodes(tree_no.as_py() << NODE_BITS | node_no, feature, threshold, matrix(counts.values).T)
 
 
 def _branch_table(grove_no: int, branch: int, nodes: Nodes) -> pa.Table:
@@ -154,106 +130,83 @@ def _branch_table(grove_no: int, branch: int, nodes: Nodes) -> pa.Table:
             "branch": np.full(len(sizes), branch),
             "node_no": ragged_array(sizes, pa.array(nodes.key & NODE_MASK)),
             "feature": ragged_array(sizes, pa.array(nodes.feature, pa.int32())),
-            "cell": ragged_array(sizes, pa.array(nodes.cell, pa.int32())),
+            "threshold": ragged_array(sizes, pa.array(nodes.threshold)),
             "counts": ragged_array(np.full(len(sizes), nodes.counts.shape[1]), pa.concat_arrays(counts)),
         }
     )
 
 
-def _cut_into_groves(
-    forests: Mapping[Grove, Rules], sizes: Mapping[int, int], branch_rows: int, n_cores: int
-) -> list[tuple[Grove, Rules]]:
-    """Groves of similar cost, the most costly first."""
-
-    def cost(grove: Grove) -> int:
-        return grove.n_trees * sizes[grove.fit_no]
-
-    fair_share = sum(map(cost, forests)) / (GROVES_PER_CORE * n_cores)
-    groves = []
+def _cut_into_groves(forests: Mapping[Grove, Rules], sizes: Mapping[int, int]) -> Iterator[tuple[Grove, Rules]]:
     for forest, rules in forests.items():
-        wanted = max(round(cost(forest) / fair_share), math.ceil(cost(forest) / rules.min_leaf / GROVE_LEAVES))
-        n_groves = forest.n_trees if sizes[forest.fit_no] > branch_rows else min(wanted, forest.n_trees)
-        for trees in np.array_split(np.arange(forest.n_trees), n_groves):
-            groves.append((replace(forest, first_tree=int(trees[0]), n_trees=len(trees)), rules))
-    return sorted(groves, key=lambda entry: -cost(entry[0]))
-
-
-def _grow_crowns(rows: DataFrame, wave: Wave, rules: Sequence[Rules], branch_rows: int) -> dict[int, Nodes]:
-    """Split all nodes that are too large for one task, with one pass over the rows per level."""
-
-    def decide(cells: pa.Table) -> pa.Table:
-        grove_no, occupied = cells["grove_no"][0].as_py(), matrix(cells["counts"])
-        counts = np.zeros((occupied.shape[1], 1, rules[grove_no].binning.n_cells))
-        counts[:, 0, cells["cell"].to_numpy()] = occupied.T
-        return _branch_table(grove_no, CROWN, merge(split(rules[grove_no], cells["key"].to_numpy()[:1], counts)))
-
-    # Until it has been counted, a root is only known to be large.
-    crowns = {
-        no: Nodes(grove.keys(ROOT), np.array([OPEN]), np.array([0]), np.zeros((1, len(grove.class_weights) + 1), int))
-        for no, grove in wave.groves.items()
-    }
-    frontiers = {no: crown.key for no, crown in crowns.items()}
-    while frontiers:
-        growing = Wave({no: wave.groves[no] for no in frontiers}, wave.binnings, crowns)
-        counted = _count_frontiers(rows, growing, rules, frontiers)
-        decided = counted.groupBy("grove_no", "key").applyInArrow(decide, BRANCH_SCHEMA).toArrow()
-        frontiers = {}
-        for grove_no, own in split_by(decided, "grove_no"):
-            level = merge(read_nodes(own))
-            crowns[grove_no] = merge([level, crowns[grove_no]])
-            if len(still_large := level.key[(level.feature == OPEN) & (level.counts[:, -1] > branch_rows)]):
-                frontiers[grove_no] = still_large
-    return crowns
-
-
-def _count_frontiers(
-    rows: DataFrame, wave: Wave, rules: Sequence[Rules], frontiers: Mapping[int, np.ndarray]
-) -> DataFrame:
-    """The counts in every occupied cell of the given nodes, summed over all partitions."""
-
-    def count(grove_no: int, batch: pa.RecordBatch, codes: np.ndarray) -> Iterator[pa.RecordBatch]:
-        crown, own, labels = wave.crowns[grove_no], rules[grove_no], batch["label"].to_numpy()
-        reached = crown.key[descend(crown, own.binning, codes)]
-        (draws,) = own.draws(crown.key[:1], batch["row_id"].to_numpy())
-        for keys in own.pieces(np.intersect1d(reached, frontiers[grove_no])):
-            at = np.flatnonzero((draws > 0) & np.isin(reached, keys))
-            counts = count_cells(own, len(keys), np.searchsorted(keys, reached[at]), codes[at], labels[at], draws[at])
-            node, cell = np.nonzero(counts[-1])
-            columns = [np.full(len(node), grove_no), keys[node], cell, list_array(counts[:, node, cell].T)]
-            yield pa.record_batch(columns, ["grove_no", "key", "cell", "counts"])
-
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, binning, grove_nos in wave.by_fit(batches):
-            codes = binning.codes(batch)
-            for grove_no in grove_nos:
-                yield from count(grove_no, batch, codes)
-
-    sums = ", ".join(f"sum(counts[{position}])" for position in range(len(rules[0].class_weights) + 1))
+        tree_rows = min(forest.max_samples, sizes[forest.fit_no]) if forest.max_samples else math.inf
+        for trees in batched(range(forest.n_trees), max(1, int(GROVE_LEAVES * rules.min_leaf / tree_rows))):
+            yield replace(forest, first_tree=trees[0], n_trees=len(trees)), rules
+
+
+def _grow(sample: Sample, rules: Rules, grove_no: int, branch: int, keys: np.ndarray) -> Iterator[pa.Table]:
+    for some in batched(keys, math.ceil(STEP_ROWS / len(sample.labels))):
+        nodes = sample.grow(rules, np.array(some))
+        yield _branch_table(grove_no, branch, nodes.take(nodes.counts[:, -1] > 0))
+
+
+def _sample(rows: pa.Table) -> Sample:
+    return Sample(column_values(rows), rows["label"].to_numpy(), rows["row_id"].to_numpy())
+
+
+def _grow_from_pools(training: TrainingSet, wave: Wave, rules: Sequence[Rules], max_samples: int) -> DataFrame:
+    """Deal each fit's rows into disjoint pools, and the trees of all its forests to the pools in turn.
+
+    A row is thus shuffled once, however many trees there are. Only while there are too few pools to keep the cores busy
+    is a pool copied, for several tasks to share its trees.
+    """
+    n_pools = {fit_no: math.ceil(size / max_samples) for fit_no, size in training.sizes.items()}
+    n_trees = max(grove.first_tree + grove.n_trees for grove in wave.groves.values())
+    pools = [(fit_no, pool) for fit_no, count in n_pools.items() for pool in range(min(count, n_trees))]
+    n_copies = math.ceil(TASKS_PER_CORE * training.rows.sparkSession.sparkContext.defaultParallelism / len(pools))
+    # A task grows the trees whose number leaves the remainder ``turn`` when divided by the fit's number of turns.
+    turns = [(fit_no, pool + copy * n_pools[fit_no]) for copy in range(n_copies) for fit_no, pool in pools]
+    turns = [(fit_no, turn) for fit_no, turn in turns if turn < n_trees]
+    tasks_by_pool = {fit_no: [[] for _ in range(min(count, n_trees))] for fit_no, count in n_pools.items()}
+    for task, (fit_no, turn) in enumerate(turns):
+        tasks_by_pool[fit_no][turn % n_pools[fit_no]].append(task)
+
+    def grow_trees(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
+        (fit_no, turn), sample, tables = turns[key[0].as_py()], _sample(pool), []
+        for grove_no, grove in wave.groves.items():
+            roots = grove.keys(ROOT)
+            is_own = (grove.fit_no == fit_no) & ((roots >> NODE_BITS) % (n_copies * n_pools[fit_no]) == turn)
+            tables += _grow(sample, rules[grove_no], grove_no, ROOT, roots[is_own])
+        return pa.concat_tables(tables)
+
+    pool = F.pmod(F.expr(random_draw(training.seed, "pool", "row_id")), per_fit(n_pools, "bigint")).cast("int")
     return (
-        wave.rows_of(rows)
-        .mapInArrow(count_partition, "grove_no bigint, key bigint, cell bigint, counts array<double>")
-        .groupBy("grove_no", "key", "cell")
-        .agg(*named(counts=f"array({sums})"))
+        training.rows.withColumn("_task", F.explode(F.get(per_fit(tasks_by_pool, "array<array<int>>"), pool)))
+        .repartitionById(len(turns), "_task")
+        .groupBy("_task")
+        .applyInArrow(grow_trees, BRANCH_SCHEMA)
     )
 
 
-def _grow_branches(rows: DataFrame, wave: Wave, rules: Sequence[Rules], n_tasks: int) -> DataFrame:
-    """Shuffle the rows of each branch to one task and grow it there. Branches are dealt to the tasks in turn."""
+def _grow_under_crowns(training: TrainingSet, wave: Wave, rules: Sequence[Rules], branch_rows: int) -> DataFrame:
+    """Split the large nodes where their rows are, then shuffle the rows of each branch to one task and grow it."""
+    spark, sizes = training.rows.sparkSession, training.sizes
+    seedlings = {
+        no: Seedling(grove.fit_no, grove.keys(ROOT).item(), rules[no], min(branch_rows, sizes[grove.fit_no] // 2))
+        for no, grove in wave.groves.items()
+    }
+    crowns = grow_crowns(wave.rows_of(training.rows), seedlings)
 
-    def grow_branch(key: tuple[pa.Scalar, ...], own: pa.Table) -> pa.Table:
-        grove_no, branch = divmod(key[-1].as_py(), 1 << NODE_BITS)
-        sample = rules[grove_no].binning.unpack(own["_codes"]), own["label"].to_numpy(), own["row_id"].to_numpy()
-        roots = wave.groves[grove_no].keys(branch)
-        steps = np.array_split(roots, min(len(roots), math.ceil(len(roots) * len(own) / STEP_ROWS)))
-        nodes = merge(grow(rules[grove_no], some, *sample) for some in steps)
-        return _branch_table(grove_no, branch, nodes.take(nodes.counts[:, -1] > 0))
+    def grow_branch(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        no, branch = divmod(key[0].as_py(), 1 << NODE_BITS)
+        return pa.concat_tables(_grow(_sample(rows), rules[no], no, branch, wave.groves[no].keys(branch)))
 
-    turn = f"shiftright(_cell, {NODE_BITS}) + ((_cell & {NODE_MASK}) - {ROOT}) * {len(wave.groves)}"
+    stored_crowns = pa.concat_tables(_branch_table(grove_no, CROWN, crown) for grove_no, crown in crowns.items())
     return (
-        wave.route(rows, rules)
-        .selectExpr("row_id", "label", "_codes", "explode(_cells) AS _cell")
-        .withColumn("_task", F.expr(f"int(pmod({turn}, {n_tasks}))"))
-        .repartitionById(n_tasks, "_task")
-        .groupBy("_task", "_cell")
+        replace(wave, crowns=crowns)
+        .route(training.rows, rules)
+        .selectExpr("* EXCEPT (_cells)", "explode(_cells) AS _cell")
+        .repartition(shuffle_width(spark), "_cell")
+        .groupBy("_cell")
         .applyInArrow(grow_branch, BRANCH_SCHEMA)
+        .union(spark.createDataFrame(stored_crowns, BRANCH_SCHEMA))
     )

@@ -1,47 +1,71 @@
-"""The arithmetic that tree tasks share: class counts per cell, the best Gini split, and the walk to a leaf.
+"""The arithmetic that tree tasks share: the best Gini cut, the growth of a branch, and the walk to a leaf.
 
 A node's key is ``tree_no << 32 | node_no``; the root has ``node_no`` 1, and node i has the children 2i and
-2i + 1. All randomness is a hash of the seed with a row id or a node key, so a tree is the same wherever, and in
-however many pieces, it is grown.
+2i + 1. All randomness is a hash of the seed with a row id or a node key, so a tree is the same wherever it is grown.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from fairfold.models.binning import Binning
+from fairfold.operators.batches import Batch, matrix, random_hashes
+from fairfold.operators.encoding import ENCODED
 
 NODE_BITS = 32
 NODE_MASK = (1 << NODE_BITS) - 1
 # Values of ``feature`` for nodes without a split: a leaf, and a node that may still get one.
 LEAF, OPEN = -1, -2
-# Counting proceeds in pieces that suit the processor's cache: so many pairs of node and cell, and so many rows.
-PIECE_CELLS = 2**19
-PIECE_ROWS = 2**11
+# A cut stands nearly midway between two values. Exactly midway, rounding would decide the side of a third one there.
+CUT_POSITION = 0.499_999
+DRAW_BITS = 4
+# A row's draws are summed with this on top, so that one sum counts both the draws and the rows.
+ROW_UNIT = 2**26
 
-_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(16)])
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(2**DRAW_BITS - 1)])
+
+
+class Inputs:
+    """How the inputs of one fit read a row of :func:`column_values`: first the numbers, then one per level.
+
+    A split on input i sends a row right if its value in ``column[i]`` is above the threshold and at most ``ceiling[i]``.
+    """
+
+    def __init__(self, n_numeric: int, level_counts: list[int]):
+        self.n_numeric, self.level_counts = n_numeric, level_counts
+        self.n_columns = n_numeric + len(level_counts)
+        self.column = np.repeat(np.arange(self.n_columns), [1] * n_numeric + level_counts)
+        self.ceiling = np.append(np.full(n_numeric, np.inf), np.arange(sum(level_counts)))
 
 
 class Nodes(NamedTuple):
-    """Tree nodes, each with the input and cell at which it splits. ``counts``: draws per class, then rows."""
+    """Tree nodes, each with the input and threshold at which it splits. ``counts``: draws per class, then rows."""
 
     key: np.ndarray
     feature: np.ndarray
-    cell: np.ndarray
+    threshold: np.ndarray
     counts: np.ndarray
 
     def take(self, positions: np.ndarray) -> "Nodes":
         return Nodes(*(field[positions] for field in self))
 
 
+class Cells(NamedTuple):
+    """Ranges of one column's values, in the order of node and value. ``counts`` has a row per class, then of rows."""
+
+    node: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    counts: np.ndarray
+
+
 @dataclass(frozen=True)
 class Rules:
     """How the trees of one forest grow."""
 
-    binning: Binning
+    inputs: Inputs
     usable: np.ndarray
     n_tried: int
     class_weights: np.ndarray
@@ -53,95 +77,115 @@ class Rules:
     def draws(self, keys: np.ndarray, row_ids: np.ndarray) -> np.ndarray:
         """How often each key's tree draws each row: Poisson(1), the bootstrap of a distributed table."""
         if not self.bootstrap:
-            return np.ones((len(keys), len(row_ids)))
-        hashes = _hash(_hash(_hash(np.array([~self.seed])), keys >> NODE_BITS)[:, None], _hash(row_ids))
-        return np.searchsorted(_POISSON_CDF, (hashes >> np.uint64(11)) / 2**53).astype(float)
-
-    def feature_order(self, keys: np.ndarray) -> np.ndarray:
-        """The usable inputs in the random order in which each node tries them."""
-        return self.usable[_hash(_hash(_hash(np.array([self.seed])), keys)[:, None], self.usable).argsort(axis=1)]
-
-    def pieces(self, nodes: np.ndarray) -> list[np.ndarray]:
-        """Cut a list of nodes into pieces whose counts are small enough to hold at once."""
-        size = max(1, PIECE_CELLS // self.binning.n_cells)
-        return np.array_split(nodes, math.ceil(len(nodes) / size)) if len(nodes) else []
+            return np.ones((len(keys), len(row_ids)), np.int64)
+        hashes = random_hashes(~self.seed, keys >> NODE_BITS, row_ids)
+        return np.searchsorted(_POISSON_CDF, (hashes >> np.uint64(11)) / 2**53)
 
     def unsplit(self, keys: np.ndarray, counts: np.ndarray) -> Nodes:
         """New nodes: leaves if they are pure, too small or too deep, and otherwise open."""
         is_mixed = np.count_nonzero(counts[:, :-1], axis=1) > 1
         is_open = is_mixed & (counts[:, -1] >= 2 * self.min_leaf) & (keys & NODE_MASK < 1 << self.max_depth)
-        return Nodes(keys, np.where(is_open, OPEN, LEAF), np.zeros_like(keys), counts.astype(np.int64))
+        return Nodes(keys, np.where(is_open, OPEN, LEAF), np.zeros(len(keys)), counts)
+
+
+def column_values(rows: Batch) -> np.ndarray:
+    """Encoded rows as a matrix: their numbers, then for each category the number of its indicator, or -1."""
+    return np.hstack([matrix(rows[name]) for name in ENCODED], dtype=np.float64)
 
 
-def count_cells(
-    rules: Rules, n_nodes: int, node: np.ndarray, codes: np.ndarray, labels: np.ndarray, draws: np.ndarray
-) -> np.ndarray:
-    """The counts of the given rows, indexed by class (and last, plain rows), node and cell."""
-    n_classes, size = len(rules.class_weights), n_nodes * rules.binning.n_cells
-    counts = np.zeros((n_classes + 1) * size)
-    for start in range(0, len(node), PIECE_ROWS):
-        piece = slice(start, start + PIECE_ROWS)
-        cells = codes[piece] + node[piece, None] * rules.binning.n_cells
-        np.add.at(counts[-size:], cells.ravel(), 1.0)
-        cells += labels[piece, None] * np.int64(size)
-        np.add.at(counts, cells.ravel(), draws[piece].repeat(codes.shape[1]))
-    return counts.reshape(n_classes + 1, n_nodes, -1)
+def child_keys(keys: np.ndarray) -> np.ndarray:
+    """The left and then the right child of each node."""
+    return ((keys + (keys & NODE_MASK))[:, None] + [0, 1]).ravel()
 
 
-def split(rules: Rules, keys: np.ndarray, counts: np.ndarray) -> tuple[Nodes, Nodes]:
-    """Decide nodes from their :func:`count_cells`. Returns them, and all left and then all right children.
+def split(rules: Rules, nodes: Nodes, cells_of: Callable[[int, np.ndarray], Cells]) -> None:
+    """Decide the open nodes in place. ``cells_of`` counts a column for the nodes that a mask selects.
 
-    A node tries a random subset of the inputs, and further subsets until one of them allows a split.
+    A node tries a random subset of the inputs. If none of them allows a split, it takes the next input that does.
     """
-    totals = counts[:, :, : rules.binning.leading_cells].sum(axis=2)
-    nodes = rules.unsplit(keys, totals.T)
-    order, right = rules.feature_order(keys), np.zeros_like(totals)
-    for start in range(0, len(rules.usable), rules.n_tried):
+    order = rules.usable[random_hashes(rules.seed, nodes.key, rules.usable).argsort(axis=1)]
+    scores, thresholds = np.zeros((2, len(order), len(rules.inputs.column)))
+    for is_first_try, features in ((True, order[:, : rules.n_tried]), (False, order[:, rules.n_tried :])):
         waiting = np.flatnonzero(nodes.feature == OPEN)
-        if not len(waiting):
+        features = features[waiting]
+        if not features.size:
             break
-        best = _best_cuts(rules, counts, totals, waiting, order[waiting, start : start + rules.n_tried])
-        decided, nodes.feature[decided], nodes.cell[decided], right[:, decided] = best
+        asks = np.zeros((rules.inputs.n_columns, len(order)), bool)
+        asks[rules.inputs.column[features], waiting[:, None]] = True
+        for column in np.flatnonzero(asks.any(axis=1)):
+            node, feature, *cuts = _best_cuts(rules, column, cells_of(column, asks[column]), nodes.counts.T)
+            scores[node, feature], thresholds[node, feature] = cuts
+        tried = scores[waiting[:, None], features]
+        chosen = features[np.arange(len(waiting)), (tried if is_first_try else tried > 0).argmax(axis=1)]
+        found = tried.any(axis=1)
+        nodes.feature[waiting[found]] = chosen[found]
+        nodes.threshold[waiting[found]] = thresholds[waiting[found], chosen[found]]
     nodes.feature[nodes.feature == OPEN] = LEAF
 
-    is_inner = nodes.feature >= 0
-    left_keys = (keys + (keys & NODE_MASK))[is_inner]
-    sides = np.hstack([(totals - right)[:, is_inner], right[:, is_inner]])
-    return nodes, rules.unsplit(np.append(left_keys, left_keys + 1), sides.T)
-
-
-def grow(rules: Rules, roots: np.ndarray, codes: np.ndarray, labels: np.ndarray, row_ids: np.ndarray) -> Nodes:
-    """The subtrees under some root keys, each grown from its tree's resample of the given rows."""
-    resamples = rules.draws(roots, row_ids)
-    node, row = np.nonzero(resamples)
-    draws = resamples[node, row]
-    pending = [(roots, count_cells(rules, len(roots), node, codes[row], labels[row], draws), node, row, draws)]
-    finished = []
-    while pending:
-        keys, counts, node, row, draws = pending.pop()
-        parents, children = split(rules, keys, counts)
-        finished += [parents, children.take(children.feature == LEAF)]
-        inner, still_open = np.flatnonzero(parents.feature >= 0), np.flatnonzero(children.feature == OPEN)
-        if not len(still_open):
-            continue
-        exits = np.append(inner, inner + len(keys))
-        exit_taken = node + _goes_right(rules.binning, parents, node, codes, row) * len(keys)
-
-        # Only the smaller child's rows are counted. What remains of the parent's counts is the sibling's.
-        is_right_smaller = children.counts[len(inner) :, -1] < children.counts[: len(inner), -1]
-        smaller = np.arange(len(inner)) + is_right_smaller * len(inner)
-        at, node = _arrivals(exit_taken, exits[smaller], len(keys))
-        of_smaller = count_cells(rules, len(inner), node, codes.take(row[at], axis=0), labels[row[at]], draws[at])
-
-        for piece in rules.pieces(still_open):
-            is_smaller = smaller[piece % len(inner)] == piece
-            piece = np.append(piece[~is_smaller], piece[is_smaller])
-            n_larger, own = np.sum(~is_smaller), of_smaller.take(piece % len(inner), axis=1)
-            of_parents = counts.take(inner[piece[:n_larger] % len(inner)], axis=1)
-            np.subtract(of_parents, own[:, :n_larger], out=own[:, :n_larger])
-            at, node = _arrivals(exit_taken, exits[piece], len(keys))
-            pending.append((children.key[piece], own, node, row.take(at), draws.take(at)))
-    return merge(finished)
+
+class Sample:
+    """The rows that one task grows branches from. Every distinct value of a column is a possible cut."""
+
+    def __init__(self, values: np.ndarray, labels: np.ndarray, row_ids: np.ndarray):
+        self.values, self.labels, self.row_ids = values, labels.astype(np.int64), row_ids
+        self.distinct, ranks = zip(*(np.unique(column, return_inverse=True) for column in values.T))
+        self.ranks = [own.astype(np.min_scalar_type(own.max())) for own in ranks]
+
+    def grow(self, rules: Rules, keys: np.ndarray) -> Nodes:
+        """The subtrees under some keys, level by level, each from its tree's resample of the rows."""
+        resamples = rules.draws(keys, self.row_ids)
+        node, row = np.nonzero(resamples)
+        draws, levels = resamples[node, row], []
+        while len(keys):
+            level = _Level(self, len(keys), len(rules.class_weights), node, row, draws)
+            levels.append(nodes := rules.unsplit(keys, level.totals().T))
+            split(rules, nodes, level.cells)
+            is_inner = nodes.feature >= 0
+            going = np.flatnonzero(is_inner[node])
+            node, row, draws = node[going], row[going], draws[going]
+            node = (2 * np.cumsum(is_inner) - 2)[node] + _goes_right(rules.inputs, nodes, node, self.values, row)
+            keys = child_keys(keys[is_inner])
+        return merge(levels)
+
+
+class _Level:
+    """Counts for the nodes of one level, from an entry for each node and row that its tree drew."""
+
+    def __init__(self, sample: Sample, n_nodes: int, n_classes: int, node: np.ndarray, row: np.ndarray, draws):
+        self.sample, self.n_nodes, self.n_classes = sample, n_nodes, n_classes
+        self.node, self.row, self.draws, self.labels = node, row, draws, sample.labels[row]
+
+    def totals(self) -> np.ndarray:
+        return class_counts(self.node, self.n_nodes, self.labels, self.n_classes, self.draws)
+
+    def cells(self, column: int, asks: np.ndarray) -> Cells:
+        """Few values are counted in a table, and many by sorting."""
+        at, values, asking = np.flatnonzero(asks[self.node]), self.sample.distinct[column], np.flatnonzero(asks)
+        cell = ((np.cumsum(asks) - 1) * len(values))[self.node[at]] + self.sample.ranks[column][self.row[at]]
+        if len(asking) * len(values) <= len(at):
+            counts = class_counts(cell, len(asking) * len(values), self.labels[at], self.n_classes, self.draws[at])
+            occupied = np.flatnonzero(counts[-1])
+            counts = counts.take(occupied, axis=1)
+        else:
+            label_bits = self.n_classes.bit_length()
+            entries = np.sort((cell << label_bits | self.labels[at]) << DRAW_BITS | self.draws[at])
+            cell = entries >> label_bits + DRAW_BITS
+            is_new = np.append(True, cell[1:] != cell[:-1])
+            occupied = cell[is_new]
+            labels, draws = entries >> DRAW_BITS & 2**label_bits - 1, entries & 2**DRAW_BITS - 1
+            counts = class_counts(np.cumsum(is_new) - 1, len(occupied), labels, self.n_classes, draws)
+        node = occupied // len(values)
+        own_values = values[occupied - node * len(values)]
+        return Cells(asking[node], own_values, own_values, counts)
+
+
+def class_counts(group: np.ndarray, n_groups: int, labels: np.ndarray, n_classes: int, draws: np.ndarray) -> np.ndarray:
+    """A column per group: its draws of each class, and then its rows."""
+    sums = np.bincount(labels * n_groups + group, draws + float(ROW_UNIT), (n_classes + 1) * n_groups)
+    counts = sums.astype(np.int64).reshape(n_classes + 1, n_groups)
+    counts[-1] = counts.sum(axis=0) // ROW_UNIT
+    counts[:-1] &= ROW_UNIT - 1
+    return counts
 
 
 def merge(parts: Iterable[Nodes]) -> Nodes:
@@ -150,67 +194,51 @@ def merge(parts: Iterable[Nodes]) -> Nodes:
     return joined.take(np.unique(joined.key, return_index=True)[1])
 
 
-def descend(tree: Nodes, binning: Binning, codes: np.ndarray, start: int = 0) -> np.ndarray:
+def descend(tree: Nodes, inputs: Inputs, values: np.ndarray, start: int = 0) -> np.ndarray:
     """For each row, the position in ``tree`` of the unsplit node that it reaches from position ``start``."""
     first_child = np.searchsorted(tree.key, tree.key + (tree.key & NODE_MASK))
-    reached = np.full(len(codes), start)
-    row = np.arange(len(codes) if tree.feature[start] >= 0 else 0)
+    reached = np.full(len(values), start)
+    row = np.arange(len(values) if tree.feature[start] >= 0 else 0)
     node = reached[row]
     while len(row):
-        reached[row] = node = first_child.take(node) + _goes_right(binning, tree, node, codes, row)
+        reached[row] = node = first_child.take(node) + _goes_right(inputs, tree, node, values, row)
         goes_on = np.flatnonzero(tree.feature.take(node) >= 0)
         row, node = row.take(goes_on), node.take(goes_on)
     return reached
 
 
-def _goes_right(binning: Binning, nodes: Nodes, node: np.ndarray, codes: np.ndarray, row: np.ndarray) -> np.ndarray:
-    code = codes.take(row * codes.shape[1] + binning.column.take(nodes.feature, mode="clip").take(node))
-    return (code >= nodes.cell.take(node)) & (code <= binning.last.take(nodes.feature, mode="clip").take(node))
+def _goes_right(inputs: Inputs, nodes: Nodes, node: np.ndarray, values: np.ndarray, row: np.ndarray) -> np.ndarray:
+    feature = nodes.feature.take(node)
+    value = values.take(row * values.shape[1] + inputs.column.take(feature))
+    return (value > nodes.threshold.take(node)) & (value <= inputs.ceiling.take(feature))
 
 
-def _arrivals(exit_taken: np.ndarray, wanted: np.ndarray, n_parents: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that took one of the wanted exits, and for each of them that exit's position."""
-    position = np.full(2 * n_parents, -1)
-    position[wanted] = np.arange(len(wanted))
-    at = np.flatnonzero((position >= 0).take(exit_taken))
-    return at, position.take(exit_taken.take(at))
+def _best_cuts(rules: Rules, column: int, cells: Cells, totals: np.ndarray) -> tuple:
+    """The nodes and inputs of one column's cells, with the score and the threshold of their best cut."""
+    whole = totals.take(cells.node, axis=1)
+    if column >= rules.inputs.n_numeric:
+        known = cells.low >= 0
+        scores, levels = _purity(rules, cells.counts, whole)[known], cells.low[known]
+        return cells.node[known], rules.inputs.n_numeric + levels.astype(np.int64), scores, levels - 0.5
 
+    starts = np.flatnonzero(np.diff(cells.node, prepend=-1))
+    steps = cells.counts.copy()
+    steps[:, starts[1:]] -= whole[:, starts[:-1]]
+    scores = _purity(rules, np.cumsum(steps, axis=1), whole)
+    best = np.maximum.reduceat(scores, starts)
+    winners = np.flatnonzero(scores == best.repeat(np.diff(starts, append=len(scores))))
+    at = winners[np.searchsorted(winners, starts)]
+    below, above = cells.high[at], cells.low.take(at + 1, mode="clip")
+    between = below * (1 - CUT_POSITION) + above * CUT_POSITION
+    return cells.node[at], column, best, np.where((below <= between) & (between < above), between, below)
 
-def _best_cuts(rules: Rules, counts: np.ndarray, totals: np.ndarray, nodes: np.ndarray, features: np.ndarray) -> tuple:
-    """Those of ``nodes`` that their row of ``features`` can split, with the best input, cell and right counts."""
-    binning, slot_node, slot_feature = rules.binning, nodes.repeat(features.shape[1]), features.ravel()
-    sizes = (binning.last - binning.first + 1)[slot_feature]
-    ends = np.cumsum(sizes)
-    cells = np.arange(ends[-1]) + (slot_node * binning.n_cells + binning.last[slot_feature] + 1 - ends).repeat(sizes)
-    occupied = np.flatnonzero(counts[-1].take(cells) > 0)
-    cells, ends = cells.take(occupied), np.searchsorted(occupied, ends)
-    sizes = np.diff(ends, prepend=0)
-    node = slot_node.repeat(sizes)
 
-    before = np.zeros((len(counts), len(cells) + 1))
-    np.cumsum(counts.reshape(len(counts), -1).take(cells, axis=1), axis=1, out=before[:, 1:])
-    right = before.take(ends, axis=1).repeat(sizes, axis=1) - before[:, :-1]
-    left = totals.take(slot_node, axis=1).repeat(sizes, axis=1) - right
+def _purity(rules: Rules, side: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Higher for less Gini impurity after taking ``side`` from ``whole``, and 0 if that leaves too few rows."""
 
-    def purity(side: np.ndarray) -> np.ndarray:
-        weighted = side[:-1] * rules.class_weights[:, None]
+    def of(counts: np.ndarray) -> np.ndarray:
+        weighted = counts[:-1] * rules.class_weights[:, None]
         return (weighted * weighted).sum(axis=0) / np.maximum(weighted.sum(axis=0), np.finfo(float).tiny)
 
-    scores = (purity(left) + purity(right)) * (np.minimum(left[-1], right[-1]) >= rules.min_leaf)
-    best = np.full(totals.shape[1], np.finfo(float).tiny)
-    np.maximum.at(best, node, scores)
-    winners = np.flatnonzero(scores == best.take(node))
-    at = winners[np.diff(node[winners], prepend=-1) > 0]
-
-    # A cut may stand anywhere in the empty cells below it; the middle generalizes best.
-    slot = np.searchsorted(ends, at, side="right")
-    cut = np.where(at > (ends - sizes)[slot], (cells[at - 1] + cells[at]) // 2 + 1, cells[at])
-    return node[at], slot_feature[slot], cut % binning.n_cells, right[:, at]
-
-
-def _hash(state: np.ndarray, values: np.ndarray | int = 1) -> np.ndarray:
-    """Output number ``values`` of the SplitMix64 generator started at ``state``."""
-    mixed = state.astype(np.uint64) + np.atleast_1d(values).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ (mixed >> np.uint64(31))
+    rest = whole - side
+    return (of(side) + of(rest)) * (np.minimum(side[-1], rest[-1]) >= rules.min_leaf)

@@ -88,6 +88,19 @@ def sums_by_label(labels: np.ndarray, points: np.ndarray, n_labels: int) -> tupl
     return np.bincount(labels, minlength=n_labels), sums.reshape(n_labels, width)
 
 
+def random_hashes(seed: int, streams: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """A matrix of uniform 64-bit draws, one per stream and item, that are the same on every attempt."""
+    return _split_mix(_split_mix(_split_mix(np.array([seed])), streams)[:, None], _split_mix(items))
+
+
+def _split_mix(state: np.ndarray, values: np.ndarray | int = 1) -> np.ndarray:
+    """Output number ``values`` of the SplitMix64 generator started at ``state``."""
+    mixed = state.astype(np.uint64) + np.atleast_1d(values).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ (mixed >> np.uint64(31))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scanned table that has too few splits. Large tables are left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

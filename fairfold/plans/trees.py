@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fairfold.functions.columns import named
 from fairfold.models.candidates import Candidates, Fitted, Problem, fit_candidates
 from fairfold.models.ensembles import vote_and_stack
-from fairfold.models.forest import MAX_DEPTH, Forest
+from fairfold.models.forest import MAX_DEPTH, MAX_SAMPLES, Forest
 from fairfold.models.paths import walk_tree
 from fairfold.models.selection import fold_sides, holdout_scores, select_and_evaluate
 from fairfold.operators import metrics
@@ -90,21 +90,36 @@ def decision_paths(
 
 
 def random_forest(
-    spark: SparkSession, data_dir: str, *, dataset: str = "tumours", n_trees: int = 300, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    dataset: str = "tumours",
+    n_trees: int = 300,
+    max_samples: int = MAX_SAMPLES,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Fit a random forest on a two-class dataset and give each unlabelled sample its probability of class 1."""
+    """Fit a random forest on a two-class dataset and give each unlabelled sample its probability of class 1.
+
+    Each tree learns from its own share of the labelled samples, about ``max_samples`` at most.
+    """
     samples = dataset_samples(spark, data_dir, dataset)
     problem = replace(CLASSES, classes=(0, 1))
-    fitted = fit_candidates(samples, problem, {MODEL: Forest(n_trees)}, seed)
+    fitted = fit_candidates(samples, problem, {MODEL: Forest(n_trees, max_samples=max_samples)}, seed)
     predictions = fitted.predict(samples.where("class_code IS NULL"))
     return predictions.selectExpr("sample_id", "probabilities[1] AS probability", "predicted AS predicted_code")
 
 
 def impurity_importance(
-    spark: SparkSession, data_dir: str, *, dataset: str = "tumours", n_trees: int = 300, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    dataset: str = "tumours",
+    n_trees: int = 300,
+    max_samples: int = MAX_SAMPLES,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Rank a dataset's features by how much impurity they remove in a random forest."""
-    fitted = fit_candidates(dataset_samples(spark, data_dir, dataset), CLASSES, {MODEL: Forest(n_trees)}, seed)
+    """Rank a dataset's features by how much impurity they remove in the forest of ``random_forest``."""
+    fitted = fit_candidates(dataset_samples(spark, data_dir, dataset), CLASSES, {MODEL: Forest(n_trees, max_samples=max_samples)}, seed)
     ranked = _ranked_importances(fitted, MODEL, Catalog(spark, data_dir), dataset)
     return ranked.withColumn("in_top_10", F.col("place") <= TOP_FEATURES)
 
@@ -135,6 +150,7 @@ def _tree_study(
         holdout_predictions=predictions,
         class_report=catalog.name_classes(metrics.class_report(predictions, ["dataset"])),
         confusion_matrix=catalog.name_classes(confusion, "predicted", "predicted_name"),
+        importances=importances,
         top_features=importances.where(f"place <= {TOP_FEATURES}"),
     )
     return leaderboard.drop("weighted_f1")
@@ -145,7 +161,7 @@ def tumour_tree_study(
 ) -> DataFrame:
     """Choose a tree or forest for the tumours by cross-validated balanced accuracy, and test it once.
 
-    Writes the ``design``, the ``leaderboard``, and the winner's holdout results and ``top_features``.
+    Writes the ``design``, the ``leaderboard``, and the winner's holdout results, ``importances`` and ``top_features``.
     """
     with publish(spark, "tumour_tree_study", output_dir) as run:
         return _tree_study(run, data_dir, "tumours", (2, 3, 4, 5, None), "balanced_accuracy", n_trees, seed)
@@ -156,7 +172,7 @@ def flower_tree_study(
 ) -> DataFrame:
     """Choose a tree or forest for the three flower classes by cross-validated accuracy, and test it once.
 
-    Writes the ``design``, the ``leaderboard``, and the winner's holdout results and ``top_features``.
+    Writes the ``design``, the ``leaderboard``, and the winner's holdout results, ``importances`` and ``top_features``.
     """
     with publish(spark, "flower_tree_study", output_dir) as run:
         leaderboard = _tree_study(run, data_dir, "flowers", (1, 2, 3, 4, 5, None), "accuracy", n_trees, seed)

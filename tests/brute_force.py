@@ -87,24 +87,40 @@ def ridge(training: np.ndarray, outcomes: np.ndarray, alpha: float) -> np.ndarra
     return np.linalg.lstsq(stacked, np.append(outcomes - outcomes.mean(), np.zeros(training.shape[1])))[0]
 
 
+def balanced_logistic_scores(training: np.ndarray, targets: np.ndarray, queries: np.ndarray, c: float) -> np.ndarray:
+    """Scores at the optimum of the class-weighted objective, reached by many small steps."""
+    training, queries = (np.column_stack([side, np.ones(len(side))]) for side in (training, queries))
+    row_weights = len(targets) / (2 * np.bincount(targets)[targets])
+    penalty = np.diag([1.0] * (training.shape[1] - 1) + [0.0])
+    weights, step = np.zeros(training.shape[1]), np.linalg.inv(c * (training.T * row_weights) @ training / 4 + penalty)
+    for _ in range(500):
+        errors = 1 / (1 + np.exp(-training @ weights)) - targets
+        weights -= step @ (c * training.T @ (row_weights * errors) + penalty @ weights)
+    return 1 / (1 + np.exp(-queries @ weights))
+
+
 def principal_directions(standardized: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     _, singular, directions = np.linalg.svd(standardized, full_matrices=False)
     signs = [np.sign(direction[np.abs(direction).argmax()]) for direction in directions[:2]]
     return directions[:2].T * signs, singular[:2] ** 2 / np.sum(singular**2)
 
 
-def tree_shares(values, labels, queries, depth: int, n_tried: int | None = None, random=None, gains=None) -> np.ndarray:
-    """Class shares for the queries from a greedy Gini tree that tries every threshold. ``labels`` is one-hot."""
+def tree_shares(values, labels, queries, depth, n_tried=None, random=None, gains=None, min_leaf=1) -> np.ndarray:
+    """Class shares for the queries from a greedy Gini tree that tries every threshold.
+
+    ``labels`` is one-hot, times each row's weight.
+    """
 
     def impurity(counts: np.ndarray) -> np.ndarray:
         return counts.sum(axis=-1) - (counts**2).sum(axis=-1) / counts.sum(axis=-1)
 
     totals, best = labels.sum(axis=0), None
-    if depth and np.count_nonzero(totals) > 1:
+    if depth and np.count_nonzero(totals) > 1 and len(values) >= 2 * min_leaf:
         for feature in random.permutation(values.shape[1])[:n_tried] if n_tried else range(values.shape[1]):
             order = values[:, feature].argsort()
             ordered, left = values[order, feature], labels[order].cumsum(axis=0)[:-1]
             costs = np.where(ordered[1:] > ordered[:-1], impurity(left) + impurity(totals - left), np.inf)
+            costs[: min_leaf - 1] = costs[len(values) - min_leaf :] = np.inf
             if costs.min() < (best[0] if best else np.inf):
                 best = costs.min(), feature, ordered[costs.argmin() : costs.argmin() + 2].mean()
     shares = np.tile(totals / totals.sum(), (len(queries), 1))
@@ -114,5 +130,7 @@ def tree_shares(values, labels, queries, depth: int, n_tried: int | None = None,
             gains[feature] += impurity(totals) - cost
         for side in (np.less_equal, np.greater):
             own, asked = side(values[:, feature], threshold), side(queries[:, feature], threshold)
-            shares[asked] = tree_shares(values[own], labels[own], queries[asked], depth - 1, n_tried, random, gains)
+            shares[asked] = tree_shares(
+                values[own], labels[own], queries[asked], depth - 1, n_tried, random, gains, min_leaf
+            )
     return shares

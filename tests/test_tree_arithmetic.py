@@ -1,18 +1,15 @@
 """Properties of the split search on arbitrary small inputs. These tests need no session."""
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fairfold.models.binning import Binning
-from fairfold.models.tree_nodes import LEAF, Rules, descend, grow
-from fairfold.operators.batches import list_array
+from fairfold.models.tree_nodes import LEAF, Inputs, Rules, Sample, descend
 
 N_VALUES, N_LEVELS = 6, 3
 CLASS_WEIGHTS = np.array([1.0, 2.5, 0.5])
-BINNING = Binning([list(range(N_VALUES))] * 2, [N_LEVELS])
+INPUTS = Inputs(2, [N_LEVELS])
 
 VALUES = st.integers(0, N_VALUES - 1)
 TABLES = st.lists(st.tuples(VALUES, VALUES, st.integers(0, N_LEVELS - 1), st.integers(0, 2)), min_size=1, max_size=40)
@@ -21,12 +18,10 @@ repeatable = settings(deadline=None, derandomize=True, database=None)
 
 def grown(table: np.ndarray, min_leaf: int, max_depth: int, n_tried: int):
     """A tree on rows of two numbers, a level and a class, and the position of each row's leaf."""
-    codes = BINNING.codes(
-        pa.table({"numeric_values": list_array(table[:, :2]), "indicators": list_array(table[:, 2:3])})
-    )
-    rules = Rules(BINNING, np.arange(2 + N_LEVELS), n_tried, CLASS_WEIGHTS, min_leaf, max_depth, False, 0)
-    tree = grow(rules, np.array([1]), codes, table[:, 3], np.arange(len(table)))
-    return tree, descend(tree, BINNING, codes)
+    values = table[:, :3].astype(float)
+    rules = Rules(INPUTS, np.arange(2 + N_LEVELS), n_tried, CLASS_WEIGHTS, min_leaf, max_depth, False, 0)
+    tree = Sample(values, table[:, 3], np.arange(len(table))).grow(rules, np.array([1]))
+    return tree, descend(tree, INPUTS, values)
 
 
 def impurity(labels: np.ndarray, groups: np.ndarray) -> float:

@@ -1,11 +1,13 @@
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from fairfold.models import forest_growth
+from fairfold.models import forest, forest_growth
 from fairfold.models.candidates import Problem, fit_candidates
 from fairfold.models.forest import Forest
-from fairfold.operators.encoding import FeatureRoles
+from fairfold.operators.batches import list_array
+from fairfold.operators.encoding import FeatureRoles, VectorFeatures
 from fairfold.plans import trees
 from fairfold.sources.results import latest_run
 from tests import brute_force
@@ -37,8 +39,8 @@ def noisy(spark):
 
 def test_forest_is_the_same_when_no_task_may_hold_a_tree(spark, noisy, monkeypatch, request):
     candidates = {
-        "deep": Forest(3, max_depth=7, min_leaf=2, balanced=True),
-        "stump": Forest(3, max_depth=1, min_leaf=2, balanced=True),
+        "deep": Forest(3, max_depth=7, min_leaf=2, balanced=True, max_samples=None),
+        "stump": Forest(3, max_depth=1, min_leaf=2, balanced=True, max_samples=None),
     }
 
     def outcome(rows):
@@ -48,9 +50,12 @@ def test_forest_is_the_same_when_no_task_may_hold_a_tree(spark, noisy, monkeypat
             table.collect() for table in (models.nodes("deep"), models.importances("deep"), fitted.predict(rows))
         ]
 
+    # At two decimals, the sketch of a large node tells all values apart.
+    noisy = noisy.selectExpr("* EXCEPT (y)", "round(y, 2) AS y")
     _, in_one_task = outcome(noisy)
+    monkeypatch.setattr(forest, "MAX_BROADCAST_NODES", 0)
     monkeypatch.setattr(forest_growth, "BRANCH_BYTES", 2000)
-    monkeypatch.setattr(forest_growth, "WAVE_NODES", 200)
+    monkeypatch.setattr(forest_growth, "WAVE_NODES", 500)
     request.getfixturevalue("as_if_large")
     models, distributed = outcome(noisy.repartition(5))
     assert len(models.waves) == 2 and models.branches.where("branch > 1").count() > 6
@@ -58,6 +63,38 @@ def test_forest_is_the_same_when_no_task_may_hold_a_tree(spark, noisy, monkeypat
         assert_same_rows(found, wanted, tolerance=1e-12)
 
 
+def vector_rows(spark, values, labels):
+    columns = {"id": np.arange(len(values)), "features": list_array(values), "label": labels.astype(int)}
+    return spark.createDataFrame(pa.table(columns)), Problem("id", "label", VectorFeatures())
+
+
+def test_shallow_tree_finds_a_rare_class_in_the_tails(spark):
+    values = np.random.default_rng(0).standard_normal((60_000, 30))
+    rows, problem = vector_rows(spark, values, (values[:, :5] > 2.512).any(axis=1))
+    leaves = fit_candidates(rows, problem, {"m": Forest.single_tree(5)}).families[0].nodes("m").where("feature IS NULL")
+    assert leaves.selectExpr("sum(array_max(class_rows)) / sum(n_rows)").first()[0] > 0.999
+
+
+def test_large_node_is_split_inside_a_cell_of_its_parent(spark):
+    values = np.append(np.arange(100.0), 1e9 + np.arange(300) * 1e-3)[:, None]
+    rows, problem = vector_rows(spark, values, np.arange(400) // 100 % 2)
+    fitted = fit_candidates(rows, problem, {"m": Forest.single_tree()})
+    assert fitted.predict(rows).where("predicted != actual").isEmpty()
+
+
+def test_trees_learn_from_disjoint_pools_of_bounded_size(spark, noisy, monkeypatch):
+    candidates = {"m": Forest(8, bootstrap=False, max_samples=90)}
+    fitted = fit_candidates(noisy, PROBLEM, candidates)
+    sizes = [row.n_rows for row in fitted.families[0].nodes("m").where("node_no = 1").orderBy("tree_no").collect()]
+    assert sizes[:4] == sizes[4:] and sum(sizes[:4]) == 360 and max(sizes) < 120
+
+    in_place = fitted.predict(noisy).collect()
+    monkeypatch.setattr(forest, "MAX_BROADCAST_NODES", 0)
+    monkeypatch.setattr(forest_growth, "TASKS_PER_CORE", 1)
+    monkeypatch.setattr(forest_growth, "GROVE_LEAVES", 300)
+    assert_same_rows(fit_candidates(noisy.repartition(3), PROBLEM, candidates).predict(noisy), in_place, tolerance=0)
+
+
 def test_forest_is_grown_until_leaves_are_pure_or_too_small(spark, noisy):
     rows = noisy.where("id % 3 > 0")
     models = fit_candidates(
@@ -110,6 +147,9 @@ def test_paths_lead_from_the_root_to_the_majority_of_a_leaf(spark, data_dir):
     assert len(leaves) == len(flowers)
     for _, leaf in leaves.groupby("node_no"):
         assert set(leaf.predicted_class) == {classes[int(leaf.class_code.mode().min())]}
+    known, (_, values, labels) = leaves.dropna(subset="class_code"), labelled(data_dir, "flowers")
+    exact = brute_force.tree_shares(values, labels, values, 3).argmax(axis=1) == labels.argmax(axis=1)
+    assert np.mean(known.predicted_class.map(classes.index) == known.class_code) > exact.mean() - 0.02
 
 
 def test_forest_agrees_with_one_that_tries_every_threshold(spark, data_dir):
