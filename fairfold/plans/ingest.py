@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairfold.sources.bulky_rows import first_places, only_at, with_place
 from fairfold.sources.deliveries import CsvLayout, check_integrity, load_deliveries, require_intact, scan_folder
 from fairfold.sources.results import Run, publish
 from fairfold.sources.scratch import materialize
@@ -29,15 +30,18 @@ LAYOUTS = {
 }
 
 
+def distinct_files(spark: SparkSession, data_dir: str, file_kind: str) -> DataFrame:
+    """Each delivered file of one kind once, without moving any payload."""
+    files = with_place(SOURCE_FILES.scan(spark, data_dir)).where(F.col("file_kind") == file_kind)
+    return only_at(files, first_places(files, SOURCE_FILES.key))
+
+
 def ingest(run: Run, data_dir: str, file_kind: str, files: str | None = None) -> DataFrame:
     """Write the ``records``, ``quarantine`` and ``ledger`` of one kind of file, and return the records.
 
     The files come from the ``source_files`` table or, if given, from the folder or pattern ``files``.
     """
-    if files:
-        delivered = scan_folder(run.spark, files, file_kind)
-    else:
-        delivered = SOURCE_FILES.read(run.spark, data_dir).where(F.col("file_kind") == file_kind)
+    delivered = scan_folder(run.spark, files, file_kind) if files else distinct_files(run.spark, data_dir, file_kind)
     delivery = load_deliveries(delivered, {file_kind: LAYOUTS[file_kind]})
     written = run.write_all(records=delivery.records[file_kind], quarantine=delivery.quarantine, ledger=delivery.ledger)
     return written["records"]

@@ -1,29 +1,24 @@
 """Delivered files: integrity checks, nested archives and the CSV records inside them.
 
 Files are rows of ``file_id``, ``file_kind``, ``file_name``, ``payload``, ``min_bytes`` and ``expected_sha256``.
-Only unpacking and splitting into cells happen in Python, as a stream, so a task never holds a file's records
-at once. Checks, typing and bookkeeping are Spark expressions.
+Only unpacking and splitting into cells happen in Python, block by block, so a task never holds a large file's
+records at once. Checks, typing and bookkeeping are Spark expressions.
 """
 
-import csv
-import io
-import lzma
-import zipfile
-import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fairfold.errors import VerificationError
 from fairfold.functions.columns import named, quoted
+from fairfold.operators.batches import spread
 from fairfold.operators.cleaning import require_columns
-from fairfold.operators.lookup import arrow_table
+from fairfold.operators.lookup import Lookup
 from fairfold.operators.ordering import number_rows
+from fairfold.sources.csv_cells import file_line, split_file
 from fairfold.sources.scratch import materialize
 
 # Cell texts that stand for a missing value.
@@ -32,22 +27,11 @@ MISSING_CELLS = ("", "NA")
 DECIMAL_NUMBER = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)\s*$"
 LINES_PER_BATCH = 10_000
 
+ORIGIN = {"file_id": pa.int64(), "file_kind": pa.string()}
 LINE_SCHEMA = "file_id bigint, file_kind string, row_no bigint, reason string, detail string, cells array<string>"
 LEDGER_SCHEMA = """file_id bigint, file_kind string, status string, missing_columns string,
     good_records bigint, bad_records bigint"""
 
-_UNREADABLE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    KeyError,
-    ValueError,
-    EOFError,
-    OSError,
-    RuntimeError,
-    OverflowError,
-)
-
 
 @dataclass(frozen=True)
 class CsvLayout:
@@ -78,7 +62,7 @@ class Delivery:
 def scan_folder(spark: SparkSession, path: str, file_kind: str, min_bytes: int | None = None) -> DataFrame:
     """The non-empty files under a path or pattern as deliveries, numbered in the order of their names."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.join(number_rows(files.select("path"), ["path"]), "path").select(
+    return Lookup(number_rows(files.select("path"), ["path"]), ["path"]).attach(files).select(
         *named(file_id="rank_no", file_name="path", payload="content", expected_sha256="string(NULL)"),
         F.lit(file_kind).alias("file_kind"),
         F.lit(min_bytes).cast("bigint").alias("min_bytes"),
@@ -128,25 +112,26 @@ def load_deliveries(files: DataFrame, layouts: Mapping[str, CsvLayout]) -> Deliv
 
     ``row_no`` numbers a file's records from 0, bad ones included; in the quarantine it is null for a whole file.
     """
-    verified = check_integrity(files).select("file_id", "file_kind", "status", "payload")
-    line_schema = StructType.fromDDL(LINE_SCHEMA)
+    verified = check_integrity(spread(files)).select("file_id", "file_kind", "status", "payload")
 
     def split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(2**31 - 1)
-        lines = (
-            (file["file_id"], file["file_kind"], *line)
-            for batch in batches
-            for file in batch.to_pylist()
-            for line in _lines(file["payload"], file["status"], layouts.get(file["file_kind"]))
-        )
-        for some in batched(lines, LINES_PER_BATCH):
-            yield from arrow_table(some, line_schema).to_batches()
+        held, n_held = [], 0
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            for lines in _lines(file["payload"], file["status"], layouts.get(file["file_kind"])):
+                origin = [pa.repeat(pa.scalar(file[name], kind), len(lines)) for name, kind in ORIGIN.items()]
+                held.append(pa.record_batch([*origin, *lines.columns], [*ORIGIN, *lines.column_names]))
+                n_held += len(lines)
+                if n_held >= LINES_PER_BATCH:
+                    yield pa.concat_batches(held)
+                    held, n_held = [], 0
+        if held:
+            yield pa.concat_batches(held)
 
     unreadable_numbers = F.coalesce(
         *(F.when(F.col("file_kind") == kind, F.expr(_unreadable_numbers(layout))) for kind, layout in layouts.items())
     )
     lines = materialize(
-        verified.mapInArrow(split_files, line_schema)
+        verified.mapInArrow(split_files, LINE_SCHEMA)
         .withColumn("unreadable", F.when(F.expr("reason IS NULL"), unreadable_numbers))
         .withColumns(
             {
@@ -200,36 +185,9 @@ def _unreadable_numbers(layout: CsvLayout) -> str:
     return f"concat_ws(', ', {', '.join(failures)})"
 
 
-def _open_text(payload: bytes, layout: CsvLayout) -> io.TextIOWrapper:
-    stream = io.BytesIO(payload)
-    for member in layout.members:
-        stream = zipfile.ZipFile(io.BytesIO(stream.read())).open(member)
-    return io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
-
-
-def _lines(payload: bytes | None, status: str, layout: CsvLayout | None) -> Iterator[tuple]:
-    """``(row_no, reason, detail, cells)`` for the file as a whole and then, if it is usable, for each record."""
-    if status != "ok" or layout is None:
-        yield (None, status, None, None) if status != "ok" else (None, "unreadable", "unknown kind of file", None)
-        return
-    try:
-        # Damage anywhere rejects the whole file, so it is read to its end before any record is passed on.
-        text = _open_text(payload, layout)
-        while text.read(2**20):
-            pass
-    except _UNREADABLE as error:
-        yield None, "unreadable", f"{type(error).__name__}: {error}", None
-        return
-
-    records = filter(None, csv.reader(_open_text(payload, layout), delimiter=layout.separator))
-    header = next(records, [])
-    if missing := sorted(set(layout.header) - set(header)):
-        yield None, "missing_columns", ", ".join(missing), None
-        return
-    yield None, None, None, None
-    positions = [header.index(name) for name in layout.header]
-    for row_no, record in enumerate(records):
-        if len(record) == len(header):
-            yield row_no, None, None, [record[position] for position in positions]
-        else:
-            yield row_no, "field_count", f"{len(record)} fields instead of {len(header)}", record
+def _lines(payload: bytes | None, status: str, layout: CsvLayout | None) -> Iterable[pa.RecordBatch]:
+    if status != "ok":
+        return [file_line(status)]
+    if layout is None:
+        return [file_line("unreadable", "unknown kind of file")]
+    return split_file(payload, layout.members, layout.separator, layout.header)

@@ -85,6 +85,16 @@ CAMPAIGN_CONTACTS = Table(
     key=("contact_id",),
     repeats=True,
 )
+PLANNED_CONTACTS = Table(
+    "planned_contacts",
+    {
+        "contact_id": "bigint",
+        "loaded_at": "timestamp",
+        **{name: sql_type for name, sql_type in CALL_COLUMNS.items() if name not in ("duration", "y")},
+    },
+    key=("contact_id",),
+    repeats=True,
+)
 CONTACT_SCORES = Table(
     "contact_scores",
     {"contact_id": "bigint", "model_name": "string", "scored_at": "timestamp", "score": "double"},

@@ -1,16 +1,20 @@
 """Ingest, scoring and monitoring as streams, built from the same operators as the batch jobs."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairfold.functions.columns import named, utc_day
+from fairfold.operators.lookup import collect_small
 from fairfold.operators.ranking import threshold_counts, with_balanced_accuracy
 from fairfold.plans.ingest import LAYOUTS
 from fairfold.plans.inputs import with_target
 from fairfold.plans.portable import stored_models
+from fairfold.sources.bulky_rows import PLACE, only_at, with_place
 from fairfold.sources.deliveries import load_deliveries
 from fairfold.sources.results import output_folder
-from fairfold.sources.tables import CAMPAIGN_CONTACTS, CONTACT_SCORES, SCORE_REQUESTS, SOURCE_FILES
+from fairfold.sources.tables import CAMPAIGN_CONTACTS, CONTACT_SCORES, SCORE_REQUESTS, SOURCE_FILES, ddl
 from fairfold.streaming import tables
 from fairfold.streaming.repeats import first_arrivals
 from fairfold.streaming.sinks import MicroBatch, catch_up
@@ -25,11 +29,16 @@ def stream_file_ingest(
 ) -> DataFrame:
     """Verify and load each delivered file once, however often it arrives, and return the ``ledger``.
 
-    Good records are appended to one table per kind of file, and everything else to ``quarantine``.
+    Good records are appended to one table per kind of file, and everything else to ``quarantine``. Only ids pass
+    through the stream's state; the payloads of new ids are then read where they are stored.
     """
 
-    def load(files: DataFrame, batch: MicroBatch) -> None:
-        delivery = load_deliveries(files, LAYOUTS)
+    def load(new: DataFrame, batch: MicroBatch) -> None:
+        stored_in = collect_small(new.select(PLACE[0]).distinct(), "files in a batch", files_per_batch)
+        if not stored_in:
+            return
+        arrived = spark.read.schema(ddl(SOURCE_FILES.columns)).parquet(*(unquote(path) for (path,) in stored_in))
+        delivery = load_deliveries(only_at(with_place(arrived), new), LAYOUTS)
         for kind, records in delivery.records.items():
             tables.RECORDS[kind].add(records, batch)
         tables.REJECTED_LINES.add(delivery.quarantine, batch)
@@ -37,7 +46,8 @@ def stream_file_ingest(
         tables.FILE_LEDGER.add(delivery.ledger, batch)
 
     folder = output_folder(spark, "stream_file_ingest", output_dir)
-    catch_up(first_arrivals(SOURCE_FILES.stream(spark, data_dir, files_per_batch), ["file_id"]), folder, load)
+    ids = with_place(SOURCE_FILES.stream(spark, data_dir, files_per_batch)).select("file_id", *PLACE)
+    catch_up(first_arrivals(ids, ["file_id"]), folder, load)
     return tables.FILE_LEDGER.read(spark, folder)
 
 

@@ -3,14 +3,16 @@
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fairfold.operators.lookup import local_table
 from fairfold.session import SHUFFLE_SETTING, shuffle_width
 from fairfold.sources import filesystem
 from fairfold.sources.results import MARKER
-from fairfold.sources.scratch import materialize
+from fairfold.sources.scratch import materialize, scratch_scope
 
 # Unless the session says otherwise, state is kept on disk, and only its changes are uploaded with each batch.
 STATE_DEFAULTS = {
@@ -20,7 +22,7 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# A merged table is rewritten as a whole once it consists of this many parts.
+# A merged table is cut into buckets by its key. A batch that touches a bucket of this many parts rewrites it as one.
 MAX_PARTS = 16
 
 
@@ -37,7 +39,8 @@ def catch_up(stream: DataFrame, folder: str, process: Callable[[DataFrame, Micro
 
     def handle(rows: DataFrame, number: int) -> None:
         # Storing the rows runs the stateful steps exactly once, however often ``process`` reads them.
-        process(materialize(rows), MicroBatch(folder, number))
+        with scratch_scope(rows.sparkSession):
+            process(materialize(rows), MicroBatch(folder, number))
 
     settings = stream.sparkSession.conf
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint")
@@ -58,38 +61,53 @@ def catch_up(stream: DataFrame, folder: str, process: Callable[[DataFrame, Micro
 class IncrementalTable:
     """A Parquet table that grows by one marked folder per micro-batch, so a replayed batch changes nothing.
 
-    With ``merge``, which must reduce any mix of old and new rows to one row per key, adding is an upsert: a
-    batch writes only its own rows, and readers merge the parts.
+    With ``merge``, which must reduce any mix of old and new rows to one row per ``key``, adding is an upsert. A batch
+    writes only its own rows, as one more part of each bucket that it touches. Readers merge only the buckets that have
+    several parts.
     """
 
     name: str
     schema: str
-    merge: Callable[[DataFrame], DataFrame] | None = None
+    key: tuple[str, ...] = ()
+    merge: Callable[[DataFrame, tuple[str, ...]], DataFrame] | None = None
+    n_buckets: int = 1
 
     def add(self, rows: DataFrame, batch: MicroBatch) -> None:
         spark, prefix = rows.sparkSession, f"{batch.folder}/{self.name}/batch-{batch.number:012d}"
         if filesystem.glob(spark, f"{prefix}-*/{MARKER}"):
             return
-        parts = self._current_parts(spark, batch.folder) if self.merge else []
-        is_whole = len(parts) >= MAX_PARTS
-        if is_whole:
-            rows = rows.unionByName(spark.read.schema(self.schema).parquet(*parts))
-        part = f"{prefix}-{uuid.uuid4().hex[:8]}-{'whole' if is_whole else 'changes'}"
-        (self.merge(rows) if self.merge else rows).write.parquet(part)
-        filesystem.write_bytes(spark, f"{part}/{MARKER}", b"")
+        bucket, rewritten = F.pmod(F.xxhash64(F.lit(0), *self.key), self.n_buckets), []
+        if self.merge:
+            parts = self._current_parts(spark, batch.folder)
+            if full := [number for number, own in parts.items() if len(own) >= MAX_PARTS]:
+                rewritten = [number for (number,) in rows.where(bucket.isin(full)).select(bucket).distinct().collect()]
+                rows = rows.unionByName(self._scan(spark, [parts[number] for number in rewritten]))
+            rows = self.merge(rows, self.key)
+        part = F.concat(bucket.cast("string"), F.when(bucket.isin(rewritten), "-whole").otherwise("-changes"))
+        folder = f"{prefix}-{uuid.uuid4().hex[:8]}"
+        rows.withColumn("part", part).write.partitionBy("part").parquet(folder)
+        filesystem.write_bytes(spark, f"{folder}/{MARKER}", b"")
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The table as of the last complete batch of the stream that writes to ``output_dir``."""
-        parts = self._current_parts(spark, output_dir)
-        if not parts:
+        buckets = list(self._current_parts(spark, output_dir).values())
+        unmerged = [parts for parts in buckets if self.merge and len(parts) > 1]
+        rows = self._scan(spark, [parts for parts in buckets if parts not in unmerged])
+        return rows.unionByName(self.merge(self._scan(spark, unmerged), self.key)) if unmerged else rows
+
+    def _scan(self, spark: SparkSession, buckets: list[list[str]]) -> DataFrame:
+        if not buckets:
             return local_table(spark, [], self.schema)
-        rows = spark.read.schema(self.schema).parquet(*parts)
-        return self.merge(rows) if self.merge and len(parts) > 1 else rows
-
-    def _current_parts(self, spark: SparkSession, output_dir: str) -> list[str]:
-        parts = []
-        for marker in reversed(filesystem.glob(spark, f"{output_dir}/{self.name}/batch-*/{MARKER}")):
-            parts.append(marker.removesuffix(f"/{MARKER}"))
-            if parts[-1].endswith("-whole"):
-                break
+        return spark.read.schema(self.schema).parquet(*chain(*buckets))
+
+    def _current_parts(self, spark: SparkSession, output_dir: str) -> dict[int, list[str]]:
+        """For each bucket, its last whole part and the changes since."""
+        batches = f"{output_dir}/{self.name}/batch-*"
+        complete = {marker.removesuffix(f"/{MARKER}") for marker in filesystem.glob(spark, f"{batches}/{MARKER}")}
+        parts: dict[int, list[str]] = {}
+        for path in filesystem.glob(spark, f"{batches}/part=*"):
+            batch, _, name = path.rpartition("/part=")
+            bucket, kind = name.split("-")
+            if batch in complete:
+                parts[int(bucket)] = [path] if kind == "whole" else [*parts.get(int(bucket), []), path]
         return parts

@@ -1,7 +1,5 @@
 """The tables that the streams keep current. Read one with ``LATEST_PREDICTIONS.read(spark, output_dir)``."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +10,13 @@ from fairfold.sources.tables import ddl
 from fairfold.streaming.sinks import IncrementalTable
 
 
-def _summed_by(*key: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda rows: rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in key))
+def _summed(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in key))
 
 
-def _latest_per_bird(predictions: DataFrame) -> DataFrame:
+def _latest(predictions: DataFrame, key: tuple[str, ...]) -> DataFrame:
     fields = "requested_at, request_id, model_id, predicted_species, probability, warning_count"
-    return predictions.groupBy("bird_id").agg(*named(latest=f"max(struct({fields}))")).select("bird_id", "latest.*")
+    return predictions.groupBy(*key).agg(*named(latest=f"max(struct({fields}))")).select(*key, "latest.*")
 
 
 RECORDS = {
@@ -32,21 +30,29 @@ LATEST_PREDICTIONS = IncrementalTable(
     "latest",
     """bird_id bigint, requested_at timestamp, request_id bigint, model_id bigint,
     predicted_species string, probability double, warning_count int""",
-    merge=_latest_per_bird,
+    key=("bird_id",),
+    merge=_latest,
+    n_buckets=16,
 )
 REJECTED_REQUESTS = IncrementalTable(
-    "quarantine", "request_id bigint, model_id bigint, status string", merge=lambda rows: rows.distinct()
+    "quarantine",
+    "request_id bigint, model_id bigint, status string",
+    key=("request_id",),
+    merge=lambda rows, key: rows.distinct(),
+    n_buckets=16,
 )
 
 DAILY_REQUESTS = IncrementalTable(
     "daily",
     """request_day date, model_id bigint,
     n_requests bigint, n_no_model bigint, n_bad_input bigint, n_scored bigint, n_warned bigint""",
-    merge=_summed_by("request_day", "model_id"),
+    key=("request_day", "model_id"),
+    merge=_summed,
 )
 DAILY_CONFUSION = IncrementalTable(
     "daily",
     """model_name string, score_day date,
     true_positives bigint, false_positives bigint, false_negatives bigint, true_negatives bigint""",
-    merge=_summed_by("model_name", "score_day"),
+    key=("model_name", "score_day"),
+    merge=_summed,
 )

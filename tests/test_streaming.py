@@ -8,6 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fairfold.plans import portable
+from fairfold.sources import filesystem
+from fairfold.sources.scratch import scratch_folder
 from fairfold.streaming import jobs, sinks, tables
 from tests.support import assert_same_rows
 
@@ -65,8 +67,24 @@ def test_stream_resumes_after_a_crash(spark, small_data_dir, tmp_path, monkeypat
 
 def test_unfinished_batch_is_invisible_and_written_again(spark, tmp_path):
     table, batch = sinks.IncrementalTable("numbers", "id bigint"), sinks.MicroBatch(str(tmp_path), 0)
-    spark.range(9).write.parquet(f"{tmp_path}/numbers/batch-000000000000-crashed-changes")
+    spark.range(9).write.parquet(f"{tmp_path}/numbers/batch-000000000000-crashed/part=0-changes")
     assert table.read(spark, batch.folder).count() == 0
     table.add(spark.range(2), batch)
     table.add(spark.range(2), batch)
     assert table.read(spark, batch.folder).count() == 2
+
+
+def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_PARTS", 1)
+    table = sinks.IncrementalTable("numbers", "id bigint", ("id",), lambda rows, key: rows.distinct(), n_buckets=8)
+    table.add(spark.range(800), sinks.MicroBatch(str(tmp_path), 0))
+    table.add(spark.range(800, 801), sinks.MicroBatch(str(tmp_path), 1))
+    (rewritten,) = tmp_path.glob("numbers/batch-*1-*/part=*")
+    assert 50 < spark.read.parquet(str(rewritten)).count() < 150
+    assert_same_rows(table.read(spark, str(tmp_path)), spark.range(801))
+
+
+def test_batches_leave_no_scratch_tables(spark, small_data_dir):
+    before = filesystem.glob(spark, f"{scratch_folder(spark)}/*")
+    jobs.stream_file_ingest(spark, small_data_dir)
+    assert filesystem.glob(spark, f"{scratch_folder(spark)}/*") == before
