@@ -1,6 +1,6 @@
 """Expressions on ``array<double>`` columns."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairfold.functions.columns import quoted
@@ -11,6 +11,15 @@ def affine(values: Column, slopes: Column, offset: Column) -> Column:
     return F.aggregate(F.zip_with(values, slopes, lambda x, slope: x * slope), offset, lambda total, term: total + term)
 
 
+def with_softmax(rows: DataFrame, logits: str, n_classes: int) -> DataFrame:
+    """Replace an array of logits by its ``probabilities``. Measured from the top logit, no exponent overflows."""
+    weights = [f"exp({quoted(logits)}[{k}] - array_max({quoted(logits)}))" for k in range(n_classes)]
+    shares = ", ".join(f"{weight} / _total_weight" for weight in weights)
+    return rows.selectExpr("*", f"{' + '.join(weights)} AS _total_weight").selectExpr(
+        f"* EXCEPT ({quoted(logits)}, _total_weight)", f"array({shares}) AS probabilities"
+    )
+
+
 def polynomial_terms(features: str) -> Column:
     """The features, then each product of feature i and feature j for i up to j, ordered by i and then j."""
     values = quoted(features)

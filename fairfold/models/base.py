@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame
 from fairfold.functions.columns import per_fit
 from fairfold.sources.results import Run
 
-PREDICTION_FIELDS = "model_name string, probabilities array<double>"
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -48,7 +46,7 @@ class Models(Protocol):
     """The fitted candidates of one family, for all fits."""
 
     def predict(self, encoded: DataFrame) -> DataFrame:
-        """Replace the encoded columns by ``PREDICTION_FIELDS``, with one row per input row and candidate.
+        """Replace the encoded columns by ``model_name`` and ``probabilities``, in a row per input row and candidate.
 
         The other columns, ``fit_no`` among them, are passed through and must tell the rows apart.
         """

@@ -1,10 +1,12 @@
 """Fitting named candidates together with their preprocessing, for one fit or for all folds at once."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
+from pyspark.ml.param import Params
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -71,8 +73,11 @@ class Fitted:
     def predict_encoded(self, encoded: DataFrame) -> DataFrame:
         """One row per encoded row and candidate, with ``model_name``, ``probabilities`` and ``predicted``."""
         scored = concurrently(encoded.sparkSession, lambda family: family.predict(encoded), self.families)
-        predicted = F.get(self.problem.class_labels(), F.expr(argmax("probabilities")))
-        return reduce(DataFrame.unionByName, scored).withColumn("predicted", predicted)
+        return self.with_predicted(reduce(DataFrame.unionByName, scored))
+
+    def with_predicted(self, scored: DataFrame) -> DataFrame:
+        """Add the first class with the highest of the ``probabilities`` as ``predicted``."""
+        return scored.withColumn("predicted", F.get(self.problem.class_labels(), F.expr(argmax("probabilities"))))
 
     def predict(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Encode and score raw rows, each by the models of its ``fit_no``."""
@@ -139,5 +144,16 @@ def fit_candidates(training: DataFrame, problem: Problem, candidates: Candidates
     return Fitted(problem, encoder, families, {name: repr(recipe) for name, recipe in candidates.items()})
 
 
+def describe_recipe(recipe: Recipe) -> dict:
+    """A candidate's family and settings as JSON values."""
+
+    def plain(value: object) -> object:
+        if isinstance(value, Params):
+            return {type(value).__name__: {param.name: own for param, own in value.extractParamMap().items()}}
+        return repr(value)
+
+    return {"family": type(recipe).__name__, **json.loads(json.dumps(vars(recipe), default=plain))}
+
+
 def _with_fit_no(rows: DataFrame) -> DataFrame:
     return rows if "fit_no" in rows.columns else rows.withColumn("fit_no", F.lit(0))

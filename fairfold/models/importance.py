@@ -6,8 +6,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from fairfold.functions.columns import quoted
+from fairfold.functions.vectors import with_softmax
 from fairfold.models.candidates import Fitted
+from fairfold.models.logistic import LinearModels
 from fairfold.models.selection import TIE_DECIMALS
+from fairfold.operators.encoding import ENCODED
 from fairfold.operators.lookup import local_table
 from fairfold.operators.metrics import classification_summary
 from fairfold.operators.ordering import DEFAULT_SEED, shuffle_rows
@@ -42,8 +45,8 @@ def permutation_importance(
     if n_repeats < 1 or len(fitted.parameters) != 1:
         raise ValueError("permutation importance needs at least one repeat and exactly one fitted candidate")
     encoded = materialize(fitted.encode(rows))
-    variants = _variants(encoded, fitted, n_repeats, seed)
-    measured = metric(fitted.predict_encoded(variants), ["shuffled", "repeat_no"]).collect()
+    predict = _predict_from_terms if isinstance(fitted.families[0], LinearModels) else _predict_variants
+    measured = metric(predict(encoded, fitted, n_repeats, seed), ["shuffled", "repeat_no"]).collect()
     values = {(shuffled, repeat_no): value for shuffled, repeat_no, value in measured}
 
     n_rows, baseline = encoded.count(), values[UNSHUFFLED, 0]
@@ -62,34 +65,54 @@ def permutation_importance(
     )
 
 
-def _variants(encoded: DataFrame, fitted: Fitted, n_repeats: int, seed: int) -> DataFrame:
-    """The rows unchanged, and once per repeat and feature with that feature taken from a random donor.
+def _with_donors(rows: DataFrame, fitted: Fitted, donated: Sequence[str], n_repeats: int, seed: int) -> DataFrame:
+    """Each row once per ``repeat_no`` and ``shuffled`` feature, with some columns of a random row as ``donor_<name>``.
 
     Two independent random rankings, joined on rank, pair the rows by a uniform permutation of the whole table.
-    Encoding works column by column, so swapping an encoded entry equals swapping the raw cell.
     """
-    key, roles = fitted.problem.key_columns, fitted.problem.features
-    repeated = encoded.selectExpr("*", f"explode(sequence(0, {n_repeats})) AS repeat_no")
-    ranked = shuffle_rows(repeated, key, seed, "permutation", ["repeat_no"])
+    repeated = rows.selectExpr("*", f"explode(sequence(0, {n_repeats})) AS repeat_no")
+    ranked = shuffle_rows(repeated, fitted.problem.key_columns, seed, "permutation", ["repeat_no"])
     own = ranked.where("repeat_no = 0").drop("repeat_no")
-    donors = ranked.where("repeat_no > 0").selectExpr(
-        "repeat_no", "rank_no", "numeric_values AS donor_numeric_values", "indicators AS donor_indicators"
+    gifts = (f"{name} AS donor_{name}" for name in donated)
+    donors = ranked.where("repeat_no > 0").selectExpr("repeat_no", "rank_no", *gifts)
+    # The join's output grows by the number of features, so its tasks must not be merged by input size.
+    own, donors = (side.repartition(shuffle_width(rows.sparkSession), "rank_no") for side in (own, donors))
+    n_features = len(fitted.problem.features.columns)
+    return own.join(donors, "rank_no").selectExpr("*", f"explode(sequence(0, {n_features - 1})) AS shuffled")
+
+
+def _unshuffled(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"{UNSHUFFLED} AS shuffled", "0 AS repeat_no")
+
+
+def _predict_from_terms(encoded: DataFrame, fitted: Fitted, n_repeats: int, seed: int) -> DataFrame:
+    """A linear model is evaluated once per row. Shuffling a feature only exchanges that feature's term."""
+    (models,), (name,) = fitted.families, fitted.parameters
+    key = map(quoted, fitted.problem.key_columns)
+    scored = materialize(encoded.select(*key, "actual", models.logits(name), models.terms(name).alias("terms")))
+    logits = (f"_logits[{k}] + (donor_terms[{k}][shuffled] - terms[{k}][shuffled])" for k in range(models.n_classes))
+    variants = _with_donors(scored, fitted, ["terms"], n_repeats, seed).selectExpr(
+        "actual", "shuffled", "repeat_no", f"array({', '.join(logits)}) AS _logits"
     )
+    everything = variants.unionByName(_unshuffled(scored).select(variants.columns))
+    return fitted.with_predicted(with_softmax(everything, "_logits", models.n_classes))
+
+
+def _predict_variants(encoded: DataFrame, fitted: Fitted, n_repeats: int, seed: int) -> DataFrame:
+    """Score every variant anew. Encoding works column by column, so swapping an entry equals swapping the raw cell."""
+    roles = fitted.problem.features
 
     def swapped(array: str, first: int, size: int) -> str:
         entries = [f"if(shuffled = {first + at}, donor_{array}[{at}], {array}[{at}])" for at in range(size)]
         return f"array({', '.join(entries)}) AS {array}" if entries else array
 
-    # The join's output grows by the number of features, so its tasks must not be merged by input size.
-    own, donors = (side.repartition(shuffle_width(encoded.sparkSession), "rank_no") for side in (own, donors))
-    paired = own.join(donors, "rank_no")
-    variants = paired.selectExpr("*", f"explode(sequence(0, {len(roles.columns) - 1})) AS shuffled").selectExpr(
+    variants = _with_donors(encoded, fitted, ENCODED, n_repeats, seed).selectExpr(
         "fit_no",
-        *map(quoted, key),
+        *map(quoted, fitted.problem.key_columns),
         "actual",
         "shuffled",
         "repeat_no",
         swapped("numeric_values", 0, len(roles.numeric)),
         swapped("indicators", len(roles.numeric), len(roles.categorical)),
     )
-    return variants.unionByName(encoded.selectExpr("*", f"{UNSHUFFLED} AS shuffled", "0 AS repeat_no"))
+    return fitted.predict_encoded(variants.unionByName(_unshuffled(encoded)))

@@ -5,30 +5,28 @@ of them, and Newton's method needs about ten passes in total, where one MLlib fi
 It also ends at the optimum to near machine precision, which lets a refit vouch for a published model.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from fairfold.models.base import PREDICTION_FIELDS, TrainingSet
+from fairfold.errors import TooLargeError
+from fairfold.functions.columns import per_fit
+from fairfold.functions.vectors import affine, with_softmax
+from fairfold.models.base import TrainingSet
 from fairfold.models.mllib import SparkEstimator
-from fairfold.operators.batches import (
-    Batch,
-    extended_schema,
-    list_array,
-    matrix,
-    repeated_passes,
-    split_by,
-    with_columns,
-)
+from fairfold.operators.batches import Batch, matrix, repeated_passes, split_by
 from fairfold.operators.encoding import ENCODED
 from fairfold.sources.results import Run
 
-# The Hessian grows with the square of the parameters. Wider models go to MLlib's L-BFGS, one by one.
-MAX_NEWTON_PARAMETERS = 384
+# The Hessian grows with the square of the parameters; with this many, it takes 128 MB in every task.
+MAX_NEWTON_PARAMETERS = 4096
+MAX_LBFGS_STEPS = 5000
 MAX_PASSES = 100
 # Convergence is quadratic, so a last step of this size leaves an error of about its square.
 LAST_STEP = 1e-6
@@ -42,22 +40,41 @@ class LinearModels:
 
     weights: Mapping[int, Mapping[str, np.ndarray]]
 
+    @property
+    def names(self) -> list[str]:
+        return list(next(iter(self.weights.values())))
+
+    @property
+    def n_classes(self) -> int:
+        return len(next(iter(self.weights.values()))[self.names[0]])
+
     def predict(self, encoded: DataFrame) -> DataFrame:
-        weights = self.weights
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for fit_no, rows in split_by(batch, "fit_no"):
-                    inputs = [np.ascontiguousarray(matrix(rows[name]).T) for name in ENCODED]
-                    for name, model in weights[fit_no].items():
-                        probabilities = np.exp(_log_softmax(_logits(model, *inputs)))
-                        yield with_columns(
-                            rows.drop_columns(ENCODED),
-                            model_name=pa.repeat(name, len(rows)),
-                            probabilities=list_array(probabilities.T),
-                        )
-
-        return encoded.mapInArrow(score, extended_schema(encoded, PREDICTION_FIELDS, ENCODED))
+        scores = F.array(*(F.struct(F.lit(name).alias("model_name"), self.logits(name)) for name in self.names))
+        return with_softmax(encoded.select("*", F.inline_outer(scores)).drop(*ENCODED), "_logits", self.n_classes)
+
+    def logits(self, name: str) -> Column:
+        """A candidate's ``_logits``, added up feature by feature so that equal rows get exactly equal scores."""
+
+        def logit(class_no: int) -> Column:
+            weights = self._of_class(name, class_no)
+            slopes = F.slice(weights, 1, F.size("numeric_values"))
+            numeric = affine(F.col("numeric_values"), slopes, F.element_at(weights, -1))
+            return F.aggregate("indicators", numeric, lambda total, level: total + _level_term(weights, level))
+
+        return F.array(*map(logit, range(self.n_classes))).alias("_logits")
+
+    def terms(self, name: str) -> Column:
+        """For each class, what each raw feature of a row adds to a candidate's logit."""
+
+        def of_class(class_no: int) -> Column:
+            weights = self._of_class(name, class_no)
+            numeric = F.transform("numeric_values", lambda value, at: value * F.get(weights, at))
+            return F.concat(numeric, F.transform("indicators", lambda level: _level_term(weights, level)))
+
+        return F.array(*map(of_class, range(self.n_classes)))
+
+    def _of_class(self, name: str, class_no: int) -> Column:
+        return per_fit({fit_no: own[name][class_no].tolist() for fit_no, own in self.weights.items()}, "array<double>")
 
     def save(self, run: Run) -> None:
         as_lists = {
@@ -98,14 +115,19 @@ class Logistic:
     """Minimizes ``c`` times the summed log loss plus half the squared coefficients; intercepts are free.
 
     Two classes share one row of coefficients. More classes have one row each, joined by a softmax.
+
+    The 'newton' ``solver`` fits all candidates and folds in shared passes, and refuses a model whose Hessian is too
+    large. 'lbfgs' fits one model at a time with MLlib, on sparse vectors of any width. Either fails if it does not
+    converge.
     """
 
     c: float = 1.0
     balanced: bool = False
+    solver: Literal["newton", "lbfgs"] = "newton"
 
     def __post_init__(self) -> None:
-        if not self.c > 0:
-            raise ValueError("c must be positive")
+        if not self.c > 0 or self.solver not in ("newton", "lbfgs"):
+            raise ValueError("c must be positive, and the solver 'newton' or 'lbfgs'")
 
     @classmethod
     def fit_all(cls, recipes: Mapping[str, "Logistic"], training: TrainingSet) -> LinearModels:
@@ -117,23 +139,27 @@ class Logistic:
             for name, recipe in recipes.items()
         }
         for (fit_no, name), search in searches.items():
-            if search.n_parameters > MAX_NEWTON_PARAMETERS:
-                search.finish(recipes[name]._fit_wide(training, fit_no, search.free))
+            if recipes[name].solver == "lbfgs" and not search.is_done:
+                search.finish(recipes[name]._fit_by_lbfgs(training, fit_no, search.free))
+            elif search.n_parameters > MAX_NEWTON_PARAMETERS:
+                raise TooLargeError(f"{name} has {search.n_parameters} parameters; give it solver='lbfgs'")
         _run_newton(searches, training)
         return LinearModels(
             {fit_no: {name: searches[fit_no, name].weights for name in recipes} for fit_no in training.widths}
         )
 
-    def _fit_wide(self, training: TrainingSet, fit_no: int, free: np.ndarray) -> np.ndarray:
+    def _fit_by_lbfgs(self, training: TrainingSet, fit_no: int, free: np.ndarray) -> np.ndarray:
         is_binary = training.n_classes == 2
         estimator = LogisticRegression(
             regParam=1 / (self.c * training.sizes[fit_no]),
             standardization=False,
             family="binomial" if is_binary else "multinomial",
-            maxIter=1000,
+            maxIter=MAX_LBFGS_STEPS,
             tol=1e-10,
         )
         model = SparkEstimator(estimator, self.balanced).fit(training, fit_no)
+        if model.summary.totalIterations >= MAX_LBFGS_STEPS:
+            raise ArithmeticError(f"logistic regression did not converge in {MAX_LBFGS_STEPS} steps")
         rows = np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()])
         return rows if is_binary else rows[free]
 
@@ -218,15 +244,8 @@ def _design(rows: Batch, width: int) -> np.ndarray:
     return inputs
 
 
-def _logits(model: np.ndarray, numeric: np.ndarray, indicators: np.ndarray) -> np.ndarray:
-    """Class logits, added up feature by feature so that equal rows get exactly equal scores."""
-    logits = np.repeat(model[:, -1:], numeric.shape[1], axis=1)
-    for coefficients, values in zip(model.T, numeric):
-        logits += coefficients[:, None] * values
-    by_indicator = np.column_stack([model[:, len(numeric) : -1], np.zeros(len(model))])
-    for active in indicators:
-        logits += by_indicator.take(active, axis=1)
-    return logits
+def _level_term(weights: Column, indicator: Column) -> Column:
+    return F.when(indicator >= 0, F.get(weights, F.size("numeric_values") + indicator)).otherwise(0.0)
 
 
 def _log_softmax(logits: np.ndarray) -> np.ndarray:

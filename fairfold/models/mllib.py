@@ -1,16 +1,17 @@
 """Any MLlib classifier with class probabilities as a candidate."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairfold.functions.columns import constant, quoted
-from fairfold.models.base import TrainingSet, with_dense_features
+from fairfold.models.base import TrainingSet
 from fairfold.operators.encoding import ENCODED
 from fairfold.session import concurrently
 from fairfold.sources.results import Run
@@ -27,10 +28,10 @@ class SparkEstimator:
     def fit_all(cls, recipes: Mapping[str, "SparkEstimator"], training: TrainingSet) -> "SparkModels":
         keys = [(fit_no, name) for fit_no in training.widths for name in recipes]
         models = concurrently(training.rows.sparkSession, lambda key: recipes[key[1]].fit(training, key[0]), keys)
-        return SparkModels(dict(zip(keys, models)), training.widths, training.n_classes)
+        return SparkModels(dict(zip(keys, models)), _shapes(training), training.n_classes)
 
     def fit(self, training: TrainingSet, fit_no: int) -> Model:
-        rows = _vectors(training.rows, training.widths, fit_no)
+        rows = _vectors(training.rows, _shapes(training), fit_no)
         estimator = self.estimator.copy().setFeaturesCol("_features").setLabelCol("label")
         if self.balanced:
             weights = constant(training.class_weights(fit_no, balanced=True).tolist(), "array<double>")
@@ -42,10 +43,10 @@ class SparkEstimator:
 
 @dataclass(frozen=True)
 class SparkModels:
-    """One MLlib model per fit and candidate."""
+    """One MLlib model per fit and candidate. ``shapes`` has each fit's numbers of numeric inputs and indicators."""
 
     models: Mapping[tuple[int, str], Model]
-    widths: Mapping[int, int]
+    shapes: Mapping[int, Sequence[int]]
     n_classes: int
 
     def predict(self, encoded: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ class SparkModels:
         # A fit that saw none of the last classes returns a shorter vector.
         padded = F.concat(vector_to_array("_chances"), F.array_repeat(F.lit(0.0), self.n_classes))
         scored = (
-            model.transform(_vectors(encoded, self.widths, fit_no)).select(
+            model.transform(_vectors(encoded, self.shapes, fit_no)).select(
                 *passed, F.lit(name).alias("model_name"), F.slice(padded, 1, self.n_classes).alias("probabilities")
             )
             for (fit_no, name), model in self.models.items()
@@ -61,7 +62,7 @@ class SparkModels:
         return reduce(DataFrame.unionByName, scored)
 
     def save(self, run: Run) -> None:
-        index = {"keys": list(self.models), "widths": list(self.widths.items()), "n_classes": self.n_classes}
+        index = {"keys": list(self.models), "shapes": list(self.shapes.items()), "n_classes": self.n_classes}
         run.write_json("index.json", index)
         PipelineModel(list(self.models.values())).save(run.path("models"))
 
@@ -69,9 +70,21 @@ class SparkModels:
     def load(cls, run: Run) -> "SparkModels":
         index = run.read_json("index.json")
         models = PipelineModel.load(run.path("models")).stages
-        return cls(dict(zip(map(tuple, index["keys"]), models)), dict(index["widths"]), index["n_classes"])
+        return cls(dict(zip(map(tuple, index["keys"]), models)), dict(index["shapes"]), index["n_classes"])
 
 
-def _vectors(encoded: DataFrame, widths: Mapping[int, int], fit_no: int) -> DataFrame:
-    dense = with_dense_features(encoded.where(F.col("fit_no") == fit_no), widths, "_features")
-    return dense.withColumn("_features", array_to_vector("_features"))
+def _shapes(training: TrainingSet) -> dict[int, tuple[int, int]]:
+    return {no: (training.widths[no] - sum(levels), sum(levels)) for no, levels in training.level_counts.items()}
+
+
+def _vectors(encoded: DataFrame, shapes: Mapping[int, Sequence[int]], fit_no: int) -> DataFrame:
+    """One fit's rows with ``_features``. Indicators stay sparse, so a row's size does not grow with the levels."""
+    n_numeric, n_indicators = shapes[fit_no]
+    numbers = array_to_vector("numeric_values").alias("_numbers", metadata={"ml_attr": {"num_attrs": n_numeric}})
+    rows = encoded.where(F.col("fit_no") == fit_no).select("*", numbers)
+    if not n_indicators:
+        return rows.withColumnRenamed("_numbers", "_features")
+    one_hot = CountVectorizerModel.from_vocabulary(list(map(str, range(n_indicators))), "indicators", "_levels")
+    rows = one_hot.transform(rows.withColumn("indicators", F.col("indicators").cast("array<string>")))
+    parts = ["_numbers", "_levels"] if n_numeric else ["_levels"]
+    return VectorAssembler(inputCols=parts, outputCol="_features").transform(rows)

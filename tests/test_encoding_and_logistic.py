@@ -1,9 +1,11 @@
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegression
 
-from fairfold.errors import LeakageError, MissingColumnsError
+from fairfold.errors import LeakageError, MissingColumnsError, TooLargeError
 from fairfold.models import logistic
 from fairfold.models.candidates import Fitted, Problem, fit_candidates
 from fairfold.models.forest import Forest
@@ -95,13 +97,21 @@ def test_weighted_binary_fit_agrees_with_mllib(spark, shapes, monkeypatch):
 
 
 @pytest.mark.parametrize("label", ["label", "int(label > 0)"])
-def test_wide_models_reach_the_same_optimum(spark, shapes, monkeypatch, label):
+def test_both_solvers_reach_the_same_optimum(spark, shapes, label):
     rows, problem = shapes.selectExpr("id", "x", "colour", f"{label} AS label"), Problem("id", "label", ROLES)
-    newton = probabilities(fit_candidates(rows, problem, {"m": Logistic()}), rows)
-    monkeypatch.setattr(logistic, "MAX_NEWTON_PARAMETERS", 1)
-    np.testing.assert_allclose(
-        probabilities(fit_candidates(rows, problem, {"m": Logistic()}), rows)["m"], newton["m"], atol=1e-4
-    )
+    candidates = {solver: Logistic(solver=solver) for solver in ("newton", "lbfgs")}
+    found = probabilities(fit_candidates(rows, problem, candidates), rows)
+    np.testing.assert_allclose(found["lbfgs"], found["newton"], atol=1e-4)
+
+
+def test_width_never_picks_the_solver_and_scoring_needs_no_python(spark, shapes, monkeypatch, capsys):
+    monkeypatch.delattr(Logistic, "_fit_by_lbfgs")
+    rows, problem = shapes.selectExpr("id", "x", "string(id % 200) AS colour", "label"), Problem("id", "label", ROLES)
+    fit_candidates(rows, problem, {"m": Logistic()}).predict(rows).explain()
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+    monkeypatch.setattr(logistic, "MAX_NEWTON_PARAMETERS", 600)
+    with pytest.raises(TooLargeError, match="606 parameters.*lbfgs"):
+        fit_candidates(rows, problem, {"m": Logistic()})
 
 
 def test_baselines_and_fits_that_lack_a_class(spark, shapes):

@@ -51,7 +51,10 @@ def test_repeated_folds_are_summarized_with_the_sample_deviation(spark, small_da
         assert row[5:] == pytest.approx((scores[row.metric_name].mean(), scores[row.metric_name].std(ddof=1)))
 
 
-def test_island_alone_is_a_poor_feature_set(spark, small_data_dir):
-    scores = species.feature_ablation(spark, small_data_dir).toPandas().set_index("feature_set")
+def test_island_alone_is_a_poor_feature_set(spark, small_data_dir, tmp_path):
+    scores = species.feature_ablation(spark, small_data_dir, str(tmp_path)).toPandas().set_index("feature_set")
+    for name, own in latest_run(spark, str(tmp_path)).read("holdout_predictions").toPandas().groupby("feature_set"):
+        expected = len(own), np.mean(own.actual == own.predicted), brute_force.macro_f1(own.actual, own.predicted)
+        assert tuple(scores.loc[name, ["test_rows", "accuracy", "macro_f1"]]) == pytest.approx(expected)
     assert scores.test_rows.nunique() == 1
     assert scores.accuracy["Island only"] + 0.1 < scores.accuracy[["Morphology only", "Full feature set"]].min()
