@@ -1,11 +1,14 @@
 """K-means with many starts and several cluster counts, all sharing their passes over the rows.
 
 MLlib runs one start per fit, so a sweep of 140 starts would read the table thousands of times. Here the starts
-are seeded by k-means++ and settled on a sample of bounded size, and then refined on all rows together.
+are seeded by k-means++ and refined by Lloyd's steps, both on all rows, with one pass per step for all of them.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from operator import itemgetter
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +22,19 @@ from fairfold.operators.batches import (
     closest,
     matrix,
     ragged_array,
+    random_hashes,
     repeated_passes,
     sums_by_label,
 )
 from fairfold.operators.lookup import local_table
 from fairfold.operators.metrics import adjusted_rand
-from fairfold.operators.ordering import DEFAULT_SEED, random_fraction
-from fairfold.operators.silhouette import estimate_silhouette
+from fairfold.operators.ordering import DEFAULT_SEED
+from fairfold.operators.silhouette import estimate_silhouette, silhouette
 from fairfold.sources.scratch import materialize
 
-SEED_SAMPLE_ROWS = 4096
-MAX_STEPS = 300
+SilhouetteMethod = Literal["sampled", "exact"]
+
+MAX_STEPS = 1000
 # A start stops once a step lowers its inertia by less than this share; the best start goes on to the second.
 START_TOLERANCE = 1e-4
 FINAL_TOLERANCE = 5e-6
@@ -76,7 +81,7 @@ def best_kmeans(
     if n_starts < 1 or min(ks) < 1:
         raise ValueError("k-means needs at least one start and one cluster")
     with repeated_passes(rows.selectExpr(f"bigint({quoted(key)}) AS key", f"{quoted(point)} AS point")) as passes:
-        settled = _refine(passes, _seed_starts(passes.rows, ks, n_starts, seed), START_TOLERANCE)
+        settled = _refine(passes, _seed_starts(passes, ks, n_starts, seed), START_TOLERANCE)
         best = {}
         for (k, _), clustering in sorted(settled.items()):
             if k not in best or clustering.inertia < best[k].inertia * (1 - 1e-12):
@@ -118,13 +123,25 @@ def centre_table(spark: SparkSession, clusterings: Mapping[int, Clustering]) ->
 
 
 def sweep_clusters(
-    rows: DataFrame, key: str, point: str, label: str, ks: Sequence[int], n_starts: int = 20, seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    key: str,
+    point: str,
+    label: str,
+    ks: Sequence[int],
+    n_starts: int = 20,
+    seed: int = DEFAULT_SEED,
+    silhouette_method: SilhouetteMethod = "sampled",
 ) -> ClusterSweep:
-    """Select the k with the highest silhouette, ties to the smaller. Only then is ``label`` looked at."""
+    """Select the k with the highest silhouette, ties to the smaller. Only then is ``label`` looked at.
+
+    The 'exact' silhouette takes all distances. The 'sampled' one scores enough random rows against all rows to be
+    within 0.01 of it, so it may select another k where two are that close.
+    """
+    measure = {"exact": silhouette, "sampled": partial(estimate_silhouette, seed=seed)}[silhouette_method]
     clusterings = best_kmeans(rows, key, point, ks, n_starts, seed)
     narrow = rows.select(*named(row_id=quoted(key), point=quoted(point), actual=quoted(label)))
     members = materialize(assign_clusters(narrow, "point", clusterings).withColumnRenamed("cluster_no", "cluster"))
-    scores = dict(estimate_silhouette(members, ["k"], seed=seed).select("k", "model_silhouette").collect())
+    scores = dict(measure(members, ["k"]).select("k", "model_silhouette").collect())
     selected_k = max(sorted(scores), key=lambda k: -np.inf if scores[k] is None else scores[k])
 
     labelled = members.where(f"k = {selected_k} AND actual IS NOT NULL").withColumnRenamed("cluster", "predicted")
@@ -160,50 +177,32 @@ def _refine(passes: Reducer, starts: Mapping, tolerance: float) -> dict:
 
     for _ in range(MAX_STEPS):
         if not moving:
-            break
+            return found
         for start, tally in passes.reduce(summarize, merge).items():
             found[start] = Clustering.of(moving.pop(start), *tally)
             if not found[start].has_settled(tolerance):
                 moving[start] = found[start].centres
-    return found
-
-
-def _seed_starts(rows: DataFrame, ks: Sequence[int], n_starts: int, seed: int) -> dict[tuple[int, int], np.ndarray]:
-    """The first centres of each k and start, from a sample that is the same however the rows are stored."""
-    n_tasks = min(n_starts, rows.sparkSession.sparkContext.defaultParallelism)
-
-    def settle(sample: pa.Table) -> pa.Table:
-        sample = sample.sort_by("key")
-        points, keys = matrix(sample["point"]), sample["key"].to_numpy()
-        starts = []
-        for start in range(sample["task"][0].as_py(), n_starts, n_tasks):
-            for k in ks:
-                centres = _spread_seeds(points, k, np.random.default_rng([seed % 2**64, k, start]))
-                for _ in range(MAX_STEPS):
-                    clustering = Clustering.of(centres, *_tally(points, keys, centres))
-                    centres = clustering.centres
-                    if clustering.has_settled(FINAL_TOLERANCE):
-                        break
-                starts.append({"k": k, "start": start, "centres": centres.tolist()})
-        return pa.Table.from_pylist(starts)
-
-    share = SEED_SAMPLE_ROWS / max(rows.count(), 1)
-    starts = (
-        rows.where(f"{random_fraction(seed, 'k-means', 'key')} < double({share})")
-        .selectExpr("*", f"explode(sequence(0, {n_tasks - 1})) AS task")
-        .repartitionById(n_tasks, "task")
-        .groupBy("task")
-        .applyInArrow(settle, "k bigint, start bigint, centres array<array<double>>")
-    )
-    return {(row.k, row.start): np.array(row.centres) for row in starts.collect()}
-
-
-def _spread_seeds(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++ (Arthur and Vassilvitskii, 2007). Fewer than k distinct points give fewer seeds."""
-    seeds, squares = [points[random.integers(len(points))]], np.inf
-    while len(seeds) < k:
-        squares = np.minimum(squares, np.square(points - seeds[-1]).sum(axis=1))
-        if not squares.any():
-            break
-        seeds.append(points[random.choice(len(points), p=squares / squares.sum())])
-    return np.array(seeds)
+    raise ArithmeticError(f"k-means did not settle in {MAX_STEPS} steps")
+
+
+def _seed_starts(passes: Reducer, ks: Sequence[int], n_starts: int, seed: int) -> dict[tuple[int, int], np.ndarray]:
+    """k-means++ (Arthur and Vassilvitskii, 2007) on all rows. Fewer than k distinct points give fewer seeds.
+
+    Each pass gives every start one more seed. The rows race with hashed exponential times, at speeds that are their
+    squared distances from the seeds so far, so the winner has the right chance however the rows are stored.
+    """
+    seeds = {start: [] for start in range(n_starts)}
+
+    def race(batch: pa.RecordBatch):
+        points, keys = matrix(batch["point"]), batch["key"].to_numpy()
+        for start, own in seeds.items():
+            speeds = np.min([np.square(points - point).sum(axis=1) for point in own] or [np.ones(len(keys))], axis=0)
+            if len(runners := np.flatnonzero(speeds)):
+                (draws,) = random_hashes(seed, np.array([len(own) * n_starts + start]), keys[runners])
+                times = -np.log1p((draws >> np.uint64(11)) / -(2**53)) / speeds[runners]
+                yield start, (times.min(), points[runners[times.argmin()]].copy())
+
+    for _ in range(max(ks)):
+        for start, (_, point) in passes.reduce(race, partial(min, key=itemgetter(0))).items():
+            seeds[start].append(point)
+    return {(k, start): np.array(own[:k]) for k in ks for start, own in seeds.items() if own}

@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairfold.models.kmeans import ClusterSweep, assign_clusters, best_kmeans, centre_table, sweep_clusters
+from fairfold.models.kmeans import (
+    ClusterSweep,
+    SilhouetteMethod,
+    assign_clusters,
+    best_kmeans,
+    centre_table,
+    sweep_clusters,
+)
 from fairfold.models.linear import principal_components
 from fairfold.operators import metrics
 from fairfold.operators.ordering import DEFAULT_SEED
@@ -30,8 +37,8 @@ class _Points:
         self._scaler = Scaler.fit(samples, "features", ["dataset"])
         self.rows = materialize(self._scaler.transform(samples, "features", "point"))
 
-    def sweep(self, ks: Sequence[int], seed: int) -> ClusterSweep:
-        return sweep_clusters(self.rows, "sample_id", "point", "class_code", ks, N_STARTS, seed)
+    def sweep(self, ks: Sequence[int], seed: int, silhouette: SilhouetteMethod = "sampled") -> ClusterSweep:
+        return sweep_clusters(self.rows, "sample_id", "point", "class_code", ks, N_STARTS, seed, silhouette)
 
     def in_original_units(self, centres: DataFrame) -> DataFrame:
         """Add each standardized ``centre`` as ``features``."""
@@ -74,15 +81,17 @@ def wine_cluster_study(
     output_dir: str | None = None,
     *,
     ks: Sequence[int] = CLUSTER_COUNTS,
+    silhouette: SilhouetteMethod = "sampled",
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Choose a cluster count by silhouette without labels, and only then compare with the known classes.
 
+    The 'sampled' ``silhouette`` is within 0.01 of the 'exact' one, whose work grows with the square of the rows.
     Writes the ``sweep`` and all ``assignments``, and for the chosen clustering its ``profile``, its rows and
     centres on two principal components, and the table of ``classes_by_cluster``.
     """
     points, catalog = _Points(spark, data_dir, DATASET), Catalog(spark, data_dir)
-    sweep = points.sweep(ks, seed)
+    sweep = points.sweep(ks, seed, silhouette)
     selected = {sweep.selected_k: sweep.clusterings[sweep.selected_k]}
     members = materialize(assign_clusters(points.rows, "point", selected).drop("point"))
     centres = points.in_original_units(centre_table(spark, selected))

@@ -83,8 +83,7 @@ def test_silhouette_of_singletons_equal_points_and_a_lone_cluster(spark):
     assert_same_rows(silhouette.silhouette(members, ["name"]), expected)
 
 
-def test_kmeans_refines_sampled_starts_on_all_rows(spark, data_dir, wine_points, monkeypatch, tmp_path):
-    monkeypatch.setattr(kmeans, "SEED_SAMPLE_ROWS", 60)
+def test_kmeans_reaches_the_best_inertia(spark, data_dir, wine_points, tmp_path):
     rows, points = wine_points
     found = wines.kmeans(spark, data_dir, str(tmp_path)).toPandas().set_index("sample_id").loc[rows.index]
     clusters = found.cluster_no.to_numpy()
@@ -98,6 +97,28 @@ def test_kmeans_refines_sampled_starts_on_all_rows(spark, data_dir, wine_points,
     ) and centres.inertia[0] < 1.001 * best_inertia(points, 3)
 
 
+def test_one_far_row_among_many_is_found_however_they_are_partitioned(spark):
+    rows = spark.range(100_000).selectExpr("id", "array(if(id = 77777, 1e6, id % 2 * 50 + sin(id))) AS point")
+    for stored in (rows, rows.repartition(7)):
+        assert kmeans.best_kmeans(stored, "id", "point", [3], n_starts=1)[3].sizes.tolist() == [50_000, 49_999, 1]
+
+
+def test_kmeans_that_does_not_settle_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        kmeans.best_kmeans(spark.range(50).selectExpr("id", "array(sin(id)) AS point"), "id", "point", [2])
+
+
+def test_sampled_and_exact_silhouettes_select_alike(spark):
+    rows = spark.range(9000).selectExpr("id", "id % 3 AS label", "array(label * 9 + sin(id), cos(id * id)) AS point")
+    sampled, exact = (
+        kmeans.sweep_clusters(rows, "id", "point", "label", [2, 3], n_starts=2, silhouette_method=method)
+        for method in ("sampled", "exact")
+    )
+    assert sampled.selected_k == exact.selected_k == 3
+    assert_same_rows(sampled.summary, exact.summary, tolerance=0.01)
+
+
 def test_kmeans_with_fewer_distinct_points_than_clusters(spark):
     found = kmeans.best_kmeans(
         spark.range(9).selectExpr("id", "array(id % 2 * 0.1D) AS point"), "id", "point", [3], n_starts=2
