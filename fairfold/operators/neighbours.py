@@ -5,22 +5,20 @@ bounds the distance of its k-th neighbour. It then visits only the cells whose b
 so the result is exact. No pair of rows is emitted: each visit returns at most k neighbours.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairfold.functions.columns import constant, named, quoted, row_salt
-from fairfold.operators.batches import extended_schema, matrix, ragged_array, split_by, squared_distances, with_columns
+from fairfold.functions.columns import constant, named, quoted
+from fairfold.operators.batches import extended_schema, matrix, ragged_array, squared_distances, with_columns
 from fairfold.operators.ordering import DEFAULT_SEED, random_fraction
-from fairfold.operators.pivots import ROUNDING, choose_pivots
+from fairfold.operators.pivots import ROUNDING, PivotTree
 from fairfold.operators.tiles import meet
 from fairfold.sources.scratch import materialize
 
 CELL_ROWS = 4096
-# An approximate search tries these reaches on about this many queries.
+# An approximate search tries these reaches on about this many queries, or on all if there are fewer.
 REACHES = (0.1, 0.2, 0.3, 0.5, 1.0)
 PILOT_QUERIES = 500
 # Distances that differ by less than this share differ only by rounding, and are ties.
@@ -50,7 +48,8 @@ def nearest_neighbours(
         found = materialize(found)
         reach = 1.0 if recall == 1 else search.reach_for(found, recall)
         found = search.across_borders(found.withColumn("_reach", F.lit(reach)))
-    return found.select(*(quoted(name) for name in queries.columns if name != "point"), "neighbours")
+    passed = (quoted(name) for name in queries.columns if name != "point")
+    return found.select(*passed, "neighbours").where("size(neighbours) > 0")
 
 
 def with_vote(found: DataFrame) -> DataFrame:
@@ -64,11 +63,10 @@ class _Search:
     """The training rows in their cells, and the two phases of a search among them."""
 
     def __init__(self, training: DataFrame, k: int, cell_rows: int):
-        candidates = materialize(_without_surplus_copies(training, k))
         self.k = k
-        self.pivots = choose_pivots(candidates, cell_rows)
-        self.has_borders = any(own.n_cells.sum() > 1 for own in self.pivots.values())
-        self.residents = self._with_home_cell(candidates)
+        self.cells = PivotTree(materialize(_without_surplus_copies(training, k)), cell_rows)
+        self.has_borders = bool(self.cells.levels)
+        self.residents = self.cells.residents
 
     def at_home(self, queries: DataFrame) -> DataFrame:
         """Add the ``neighbours`` in the query's own cell ``_home``, and the ``_radius`` that they bound."""
@@ -78,20 +76,13 @@ class _Search:
             neighbours, radius = _nearest_in(residents, matrix(visitors["point"]), k, np.full(len(visitors), np.inf))
             return with_columns(visitors, neighbours=neighbours, _radius=radius, _home=np.full(len(visitors), cell))
 
-        placed = self._with_home_cell(queries.where(F.col("fit_no").isin(list(self.pivots))))
+        placed = self.cells.home_cells(queries)
         schema = extended_schema(queries, f"neighbours {NEIGHBOURS_TYPE}, _radius double, _home bigint")
         return meet(placed.selectExpr("* EXCEPT (_cell)", "array(_cell) AS _cells"), self.residents, visit, schema)
 
     def across_borders(self, found: DataFrame) -> DataFrame:
         """Improve on :meth:`at_home` with the cells whose border lies within ``_reach`` times the radius."""
-        k, pivots = self.k, self.pivots
-
-        def plan_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for home, own in split_by(batch, "_home"):
-                    bound = own["_reach"].to_numpy() * own["_radius"].to_numpy()
-                    cells = pivots[own["fit_no"][0].as_py()].cells_in_reach(matrix(own["point"]), home, bound)
-                    yield with_columns(own, _cells=cells)
+        k = self.k
 
         def visit(cell: int, visitors: pa.Table, residents: pa.Table) -> pa.Table:
             neighbours, _ = _nearest_in(residents, matrix(visitors["point"]), k, visitors["_radius"].to_numpy())
@@ -103,11 +94,10 @@ class _Search:
             return _first_k(k, len(lists), query, *map(np.asarray, lists.flatten().flatten()))[0]
 
         identity = [name for name in found.columns if name not in _SEARCH_STATE]
-        asking = found.drop("neighbours")
-        travellers = asking.mapInArrow(plan_visits, extended_schema(asking, "_cells array<bigint>"))
+        visits = self.visits(found).selectExpr("* EXCEPT (_cell)", "array(_cell) AS _cells")
         schema = extended_schema(found, f"neighbours {NEIGHBOURS_TYPE}", _SEARCH_STATE)
         return (
-            meet(travellers.where("size(_cells) > 0"), self.residents, visit, schema)
+            meet(visits, self.residents, visit, schema)
             .where("size(neighbours) > 0")
             .unionByName(found.select(*map(quoted, identity), "neighbours"))
             .groupBy(*map(quoted, identity))
@@ -115,11 +105,14 @@ class _Search:
             .withColumn("neighbours", best_of("neighbours"))
         )
 
+    def visits(self, found: DataFrame) -> DataFrame:
+        """Each query once per other ``_cell`` within its reach."""
+        asking = found.selectExpr("* EXCEPT (neighbours)", "_reach * _radius AS _bound")
+        return self.cells.cells_in_reach(asking).where("_cell != _home").drop("_bound")
+
     def reach_for(self, found: DataFrame, recall: float) -> float:
         """The smallest reach that gives a sample of the queries the wanted share of their exact neighbours."""
         share = PILOT_QUERIES / max(found.count(), 1)
-        if share >= 1:
-            return 1.0
         identity = [name for name in found.columns if name not in _SEARCH_STATE]
         pilot = found.where(f"{random_fraction(DEFAULT_SEED, 'reach', *identity)} < double({share})")
         exact_radius = F.min(F.array_max("neighbours.distance")).over(Window.partitionBy(*map(quoted, identity)))
@@ -131,18 +124,6 @@ class _Search:
         )
         return min((reach for reach, reached in recalls.collect() if reached >= recall), default=1.0)
 
-    def _with_home_cell(self, rows: DataFrame) -> DataFrame:
-        pivots = self.pivots
-
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for fit_no, own in split_by(batch, "fit_no"):
-                    cells = pivots[fit_no].home_cells(matrix(own["point"]), own["_salt"].to_numpy())
-                    yield with_columns(own.drop_columns("_salt"), _cell=cells)
-
-        salted = rows.selectExpr("*", f"{row_salt(rows)} AS _salt")
-        return salted.mapInArrow(assign, extended_schema(rows, "_cell bigint"))
-
 
 def _without_surplus_copies(training: DataFrame, k: int) -> DataFrame:
     """Of equal points only the first k can be anyone's neighbours. Spark applies this limit before the shuffle."""

@@ -1,77 +1,126 @@
-"""Partitioning points around pivots, so that a search can tell which partitions may hold a neighbour."""
+"""Partitioning points around pivots, so that a search can tell which partitions may hold a neighbour.
 
-import math
+A fit's rows start as one cell. Level by level, each crowded cell gets pivots of its own, learned by one task from a
+bounded sample of that cell, and its rows move to the cell of their nearest pivot. The pivots are kept in tables, and no
+training point leaves the executors.
+"""
+
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fairfold.functions.columns import named, per_fit
-from fairfold.operators.batches import closest, matrix, ragged_array, split_by, squared_distances, sums_by_label
-from fairfold.operators.lookup import collect_small
+from fairfold.operators.batches import Batch, closest, list_array, matrix, split_by, squared_distances, sums_by_label
+from fairfold.operators.lookup import MAX_BROADCAST_BYTES, Lookup
 from fairfold.operators.ordering import DEFAULT_SEED, random_fraction
+from fairfold.operators.tiles import meet
+from fairfold.sources.scratch import materialize, stored_bytes
 
+# The children of cell c are numbered from c * FAN_OUT. A cell that is not split has only the first.
+FAN_OUT = 256
+MAX_LEVELS = 6
+# Cells vary in size, so below the first level only those with this many times the wanted rows count as crowded.
+CROWDING = 4
 ROWS_SAMPLED_PER_PIVOT = 32
-# Bounds the sample from which pivots are drawn, and so the pivots that every task receives.
-MAX_SAMPLED_VALUES = 2**24
 LLOYD_STEPS = 5
 # Allowance, relative to the squared spread of the points, for rounding in the matrix products.
 ROUNDING = 1e-9
 
+# Takes the rows of one cell and its pivots, and returns pairs of positions: which row goes to which pivot.
+Choice = Callable[[Batch, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
-class Pivots:
-    """One fit's pivots. Pivot i owns ``n_cells[i]`` cells from ``first_cell[i]``; a crowded one owns several."""
-
-    points: np.ndarray
-    first_cell: np.ndarray
-    n_cells: np.ndarray
-
-    def home_cells(self, points: np.ndarray, salts: np.ndarray) -> np.ndarray:
-        """For each point, one of the cells of its nearest pivot."""
-        pivot = closest(points, self.points)
-        return self.first_cell[pivot] + salts % self.n_cells[pivot]
-
-    def cells_in_reach(self, points: np.ndarray, home_cell: int, radius: np.ndarray) -> pa.ListArray:
-        """The other cells whose pivot's bisector with the home pivot is at most ``radius`` from the point."""
-        home = np.searchsorted(self.first_cell, home_cell, side="right") - 1
-        gaps = np.maximum(np.linalg.norm(self.points - self.points[home], axis=1), np.finfo(float).tiny)
-        reached = []
-        for piece, squares in squared_distances(points, self.points):
-            allowed = 2 * radius[piece, None] * gaps + ROUNDING * squares.max(axis=1, keepdims=True)
-            query, pivot = np.nonzero(squares - squares[:, [home]] <= allowed)
-            reached.append((query + piece.start, pivot))
-        query, pivot = map(np.concatenate, zip(*reached))
-
-        sizes = self.n_cells[pivot]
-        cells = np.arange(sizes.sum()) + (self.first_cell[pivot] - np.cumsum(sizes) + sizes).repeat(sizes)
-        is_other = cells != home_cell
-        lengths = np.bincount(query.repeat(sizes)[is_other], minlength=len(points))
-        return ragged_array(lengths, pa.array(cells[is_other]))
-
-
-def choose_pivots(training: DataFrame, cell_rows: int) -> dict[int, Pivots]:
-    """Spread pivots over a bounded sample of each fit, for cells of about ``cell_rows`` rows."""
-    sizes = training.groupBy("fit_no").agg(*named(n_rows="count(*)", width="max(size(point))"))
-    fits = {fit.fit_no: fit for fit in collect_small(sizes, "fits")}
-    wanted = {}
-    for fit_no, fit in fits.items():
-        affordable = max(1, MAX_SAMPLED_VALUES // (ROWS_SAMPLED_PER_PIVOT * fit.width * len(fits)))
-        wanted[fit_no] = min(math.ceil(fit.n_rows / cell_rows), affordable)
-    shares = {fit_no: ROWS_SAMPLED_PER_PIVOT * wanted[fit_no] / fit.n_rows for fit_no, fit in fits.items()}
-    drawn = training.selectExpr("fit_no", "point", f"{random_fraction(DEFAULT_SEED, 'pivots', 'row_id')} AS draw")
-    sample = drawn.where(F.col("draw") < per_fit(shares, "double")).toArrow().sort_by("draw")
-
-    pivots, cells_so_far = {}, 0
-    for fit_no, rows in split_by(sample, "fit_no"):
-        points = matrix(rows["point"])
-        centres = points[: wanted[fit_no]]
+class _Level:
+    """The ``pivots`` of each ``_cell`` that one level splits; also ``in_memory`` if the table is measured to be small."""
+
+    table: DataFrame
+    in_memory: dict[int, np.ndarray] | None
+
+    def descend(self, rows: DataFrame, choose: Choice) -> DataFrame:
+        """Each row once per child of its ``_cell`` that ``choose`` picks."""
+        in_memory, fan_out = self.in_memory, FAN_OUT
+
+        def to_children(cell: int, own: Batch, pivots: np.ndarray | None) -> Batch:
+            row, child = (np.arange(len(own)), np.zeros(len(own), np.int64)) if pivots is None else choose(own, pivots)
+            return own.take(row).append_column("_cell", pa.array(cell * fan_out + child))
+
+        def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for cell, own in (item for batch in batches for item in split_by(batch, "_cell")):
+                yield to_children(cell, own.drop_columns("_cell"), in_memory.get(cell))
+
+        def at_pivots(cell: int, own: pa.Table, stored: pa.Table) -> pa.Table:
+            return to_children(cell, own, matrix(stored["pivots"][0].values) if len(stored) else None)
+
+        if in_memory is not None:
+            return rows.mapInArrow(in_place, rows.schema.toNullable())
+        visitors = rows.selectExpr("* EXCEPT (_cell)", "array(_cell) AS _cells")
+        return meet(visitors, self.table, at_pivots, rows.schema.toNullable())
+
+
+class PivotTree:
+    """Cells of about ``cell_rows`` training rows. ``residents`` are those rows with their ``_cell``."""
+
+    def __init__(self, training: DataFrame, cell_rows: int):
+        self.levels: list[_Level] = []
+        self.residents = self.home_cells(training)
+        for depth in range(MAX_LEVELS):
+            sizes = self.residents.groupBy("_cell").count()
+            crowded = Lookup(sizes.where(f"count > {cell_rows * (CROWDING if depth else 1)}"), ["_cell"])
+            if crowded.table.isEmpty():
+                break
+            self.levels.append(_learn_level(crowded.attach(self.residents), cell_rows))
+            self.residents = materialize(self.levels[-1].descend(self.residents, _nearest))
+
+    def home_cells(self, rows: DataFrame) -> DataFrame:
+        """Add the ``_cell`` in which each row's ``point`` lies."""
+        return self._descend(rows, _nearest)
+
+    def cells_in_reach(self, rows: DataFrame) -> DataFrame:
+        """Each row once per ``_cell`` that no border at any level puts further than ``_bound`` from its ``point``."""
+        return self._descend(rows, _within_bound)
+
+    def _descend(self, rows: DataFrame, choose: Choice) -> DataFrame:
+        rows = rows.selectExpr("*", "bigint(fit_no) AS _cell")
+        for level in self.levels:
+            rows = level.descend(rows, choose)
+        return rows
+
+
+def _learn_level(crowded_rows: DataFrame, cell_rows: int) -> _Level:
+    def learn(sample: pa.Table) -> pa.Table:
+        points = matrix(sample.sort_by("draw")["point"])
+        centres = points[: sample["n_pivots"][0].as_py()]
         for _ in range(LLOYD_STEPS):
             counts, sums = sums_by_label(closest(points, centres), points, len(centres))
-            centres, counts = sums[counts > 0] / counts[counts > 0, None], counts[counts > 0]
-        n_cells = np.ceil(counts / len(points) * fits[fit_no].n_rows / (2 * cell_rows)).astype(np.int64)
-        pivots[fit_no] = Pivots(centres, cells_so_far + np.cumsum(n_cells) - n_cells, n_cells)
-        cells_so_far += n_cells.sum()
-    return pivots
+            centres = sums[counts > 0] / counts[counts > 0, None]
+        pivots = pa.ListArray.from_arrays([0, len(centres)], list_array(centres))
+        return pa.table({"_cell": sample["_cell"][:1], "pivots": pivots})
+
+    draw = random_fraction(DEFAULT_SEED, "pivots", "_cell", "row_id")
+    table = materialize(
+        crowded_rows.selectExpr("*", f"least(ceil(count / {cell_rows}), {FAN_OUT}) AS n_pivots", f"{draw} AS draw")
+        .where(f"draw < {ROWS_SAMPLED_PER_PIVOT} * n_pivots / count")
+        .groupBy("_cell")
+        .applyInArrow(learn, "_cell bigint, pivots array<array<double>>")
+    )
+    if stored_bytes(table) > MAX_BROADCAST_BYTES:
+        return _Level(table, None)
+    return _Level(table, {cell: np.array(pivots) for cell, pivots in table.collect()})
+
+
+def _nearest(rows: Batch, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.arange(len(rows)), closest(matrix(rows["point"]), pivots)
+
+
+def _within_bound(rows: Batch, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pivots whose bisector with a row's nearest pivot is at most ``_bound`` from the row."""
+    gaps = np.array([np.linalg.norm(pivots - pivot, axis=1) for pivot in pivots]).clip(np.finfo(float).tiny)
+    bounds, reached = rows["_bound"].to_numpy(), []
+    for piece, squares in squared_distances(matrix(rows["point"]), pivots):
+        allowed = 2 * bounds[piece, None] * gaps[squares.argmin(axis=1)] + ROUNDING * squares.max(axis=1, keepdims=True)
+        row, pivot = np.nonzero(squares - squares.min(axis=1, keepdims=True) <= allowed)
+        reached.append((row + piece.start, pivot))
+    return tuple(map(np.concatenate, zip(*reached)))

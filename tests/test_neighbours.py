@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from fairfold.operators import neighbours
+from fairfold.operators import neighbours, pivots
 from fairfold.operators.lookup import local_table
 from fairfold.plans import digits
 from fairfold.sources.results import latest_run
@@ -41,6 +41,28 @@ def test_search_across_many_cells_is_exact_with_ties_copies_and_outliers(spark,
     assert search(spark, queries, training, k, cell_rows=10) == brute_force.nearest(queries, training, k)[0].tolist()
 
 
+def test_search_through_several_levels_of_stored_pivots_is_exact(spark, monkeypatch):
+    monkeypatch.setattr(pivots, "FAN_OUT", 5)
+    monkeypatch.setattr(pivots, "MAX_BROADCAST_BYTES", 0)
+    training, queries = np.split(np.random.default_rng(4).standard_normal((700, 3)), [600])
+    assert search(spark, queries, training, 4, cell_rows=15) == brute_force.nearest(queries, training, 4)[0].tolist()
+
+
+def test_cells_visited_stay_level_as_the_training_set_grows(spark, monkeypatch):
+    monkeypatch.setattr(pivots, "FAN_OUT", 32)
+
+    def points(n_rows: int, seed: int):
+        axes = ", ".join(f"xxhash64(id, {seed}, {axis}) / 1e19" for axis in range(3))
+        return spark.range(n_rows).selectExpr("0 AS fit_no", "id AS row_id", "0 AS label", f"array({axes}) AS point")
+
+    def cells_per_query(n_rows: int) -> float:
+        index = neighbours._Search(points(n_rows, 0), k=5, cell_rows=100)
+        assert index.residents.groupBy("_cell").count().where("count > 400").isEmpty()
+        return 1 + index.visits(index.at_home(points(500, 1)).selectExpr("*", "0.5D AS _reach")).count() / 500
+
+    assert cells_per_query(30_000) < 1.4 * cells_per_query(3000)
+
+
 def test_fewer_training_rows_than_neighbours(spark):
     assert search(spark, np.array([[0.0]]), np.array([[2.0], [1.0]]), 5) == [[1, 0]]
     assert search(spark, np.array([[0.0]]), np.empty((0, 1)), 5) == []
