@@ -11,7 +11,7 @@ from fairfold.operators.profiling import class_baselines
 from fairfold.operators.splits import OrderedSplit, split_in_order
 from fairfold.plans.inputs import NEVER_CALLED, UNKNOWN, with_target
 from fairfold.sources.results import publish
-from fairfold.sources.tables import CALL_COLUMNS, CAMPAIGN_CONTACTS
+from fairfold.sources.tables import CALL_COLUMNS, CAMPAIGN_CONTACTS, Table
 
 __all__ = [
     "campaign_prepare",
@@ -67,6 +67,14 @@ def prepare_calls(calls: DataFrame, key: Sequence[str], features: FeatureRoles)
     return cleaned.select(*key, *features.columns, "target")
 
 
+def prepare_contacts(spark: SparkSession, data_dir: str, table: Table, features: FeatureRoles) -> DataFrame:
+    """The key and features of contacts that need not have been called. No other column has to exist."""
+    sources = ["pdays" if name.startswith("pdays_") else name for name in features.columns]
+    cleaned = normalize_missing(table.read(spark, data_dir, *sources), UNKNOWN)
+    derived = split_sentinel(cleaned, "pdays", NEVER_CALLED) if "pdays" in sources else cleaned
+    return derived.select(*CONTACT_KEY, *features.columns)
+
+
 def split_calls(spark: SparkSession, data_dir: str, features: FeatureRoles, **design: float | None) -> OrderedSplit:
     """The prepared calls in source order. ``design`` is passed on to :func:`split_in_order`."""
     calls = CAMPAIGN_CONTACTS.read(spark, data_dir, *CALL_COLUMNS)

@@ -1,13 +1,14 @@
 """Response models for the campaign: chosen on early calls, and measured once on the late ones."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairfold.functions.columns import named
-from fairfold.models.candidates import Candidates, Fitted, fit_candidates
+from fairfold.models.candidates import Candidates, Fitted, describe_recipe, fit_candidates
 from fairfold.models.forest import Forest
 from fairfold.models.forward import FoldEvaluation, evaluate_folds, response_problem, response_scores, validate_forward
 from fairfold.models.importance import average_precision, permutation_importance
@@ -22,13 +23,14 @@ from fairfold.plans.campaign import (
     NUMERIC_FEATURES,
     pre_call_features,
     prepare_calls,
+    prepare_contacts,
     split_calls,
 )
 from fairfold.plans.ingest import ingest
 from fairfold.plans.inputs import UNKNOWN
 from fairfold.session import concurrently
 from fairfold.sources.results import latest_run, publish
-from fairfold.sources.tables import CALL_COLUMNS, CAMPAIGN_CONTACTS
+from fairfold.sources.tables import PLANNED_CONTACTS
 
 __all__ = [
     "forward_validation",
@@ -62,6 +64,17 @@ def _evaluate(spark: SparkSession, data_dir: str, candidates: Candidates, seed:
     return evaluate_folds(split_calls(spark, data_dir, features), features, candidates, seed)
 
 
+def _settings(candidates: Candidates, seed: int) -> dict:
+    """What a reader needs to know about a study besides its data: all candidates, and the rules for choosing."""
+    return {
+        "candidates": {name: describe_recipe(recipe) for name, recipe in candidates.items()},
+        "selection_metric": "mean average precision over the folds",
+        "budget_shares": list(ranking.BUDGET_SHARES),
+        "primary_budget_share": ranking.PRIMARY_BUDGET,
+        "seed": seed,
+    }
+
+
 def _saved_model(spark: SparkSession, model_dir: str) -> Fitted:
     return Fitted.load(latest_run(spark, model_dir).section("model"))
 
@@ -89,7 +102,8 @@ def forward_validation(
 ) -> DataFrame:
     """Choose a response model on early calls only, refit it, and measure it once on the late calls.
 
-    Writes ``leaderboard``, ``fold_metrics``, ``late_scores``, ``late_budgets`` and the refitted ``model``.
+    Writes ``leaderboard``, ``fold_metrics``, ``late_scores``, ``late_budgets``, the refitted ``model``, and
+    ``settings.json`` with every candidate's parameters and the budget policy.
     """
     features = pre_call_features(numeric, categorical)
     split = split_calls(
@@ -98,6 +112,7 @@ def forward_validation(
     study = validate_forward(split, features, candidates, seed)
     with publish(spark, "forward_validation", output_dir) as run:
         study.fitted.save(run.section("model"))
+        run.write_json("settings.json", _settings(candidates, seed))
         run.write_all(
             leaderboard=study.summary,
             fold_metrics=study.folds.metrics,
@@ -164,6 +179,7 @@ def campaign_response_report(
         calls = ingest(run.section("ingest"), data_dir, "campaign_zip", files)
         split = split_in_order(prepare_calls(calls, key, features), key)
         study = validate_forward(split, features, candidates, seed)
+        run.write_json("settings.json", _settings(candidates, seed))
 
         early = study.folds.pooled_scores.drop("fold_no").withColumn("design", F.lit("Early pooled OOF"))
         late = study.late_scores.withColumn("design", F.lit("Late stress test"))
@@ -233,19 +249,20 @@ def response_permutation_importance(
 
 
 def calling_list(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, share: float = ranking.PRIMARY_BUDGET
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    table: str = PLANNED_CONTACTS.name,
+    share: float = ranking.PRIMARY_BUDGET,
 ) -> DataFrame:
-    """Put a response model to work: rank contacts by its score and mark those inside the calling budget.
+    """Put a response model to work: rank the contacts that may be called, and mark those inside the budget.
 
-    With ``model_dir``, the output of a ``forward_validation`` run, its winner ranks all contacts of a new table.
-    Without it, a class-weighted logistic model is fitted on the early calls and ranks the late ones.
+    The contacts come from ``table``, which needs only the columns that the model reads. ``model_dir`` names the output
+    of a ``forward_validation`` run whose winner is to rank them. Without it, a class-weighted logistic model is fitted
+    on the early calls.
     """
-    if model_dir:
-        fitted = _saved_model(spark, model_dir)
-        calls = CAMPAIGN_CONTACTS.read(spark, data_dir, *CALL_COLUMNS)
-        contacts = prepare_calls(calls, CONTACT_KEY, fitted.problem.features)
-    else:
-        fitted, split = _early_model(spark, data_dir)
-        contacts = split.late
-    scores = response_scores(fitted, contacts).select("model_name", "contact_id", "score")
+    fitted = _saved_model(spark, model_dir) if model_dir else _early_model(spark, data_dir)[0]
+    contacts = prepare_contacts(spark, data_dir, replace(PLANNED_CONTACTS, name=table), fitted.problem.features)
+    scores = fitted.predict(contacts).selectExpr("model_name", "contact_id", "probabilities[1] AS score")
     return ranking.flag_budget(scores, CONTACT_KEY, ["model_name"], share).drop("n_rows")

@@ -9,7 +9,7 @@ from fairfold.models.logistic import Baseline, Logistic
 from fairfold.plans import campaign, response
 from fairfold.sources.results import latest_run
 from tests import brute_force
-from tests.support import assert_same_rows, records, write_like
+from tests.support import assert_same_rows, frame, records, write_like
 
 FEW_CANDIDATES = {
     "majority": Baseline(),
@@ -30,6 +30,18 @@ def validated(spark, small_data_dir, tmp_path_factory):
     return folder, response.forward_validation(spark, small_data_dir, folder, candidates=FEW_CANDIDATES)
 
 
+def prepared_calls(spark, data_dir):
+    durations = frame(data_dir, "campaign_contacts")[["contact_id", "duration"]].drop_duplicates()
+    return campaign.campaign_prepare(spark, data_dir).toPandas().merge(durations).sort_values("contact_id")
+
+
+def encoded(training, asked, numeric=campaign.NUMERIC_FEATURES):
+    """The training rows' inputs and targets, and the inputs of the rows that are asked about."""
+    features = numeric, campaign.CATEGORICAL_FEATURES
+    known, unknown = (brute_force.encode(training, rows, *features) for rows in (training, asked))
+    return known, training.target.to_numpy(), unknown
+
+
 def test_late_metrics_follow_from_the_written_scores(spark, validated):
     board, run = validated[1].toPandas(), latest_run(spark, validated[0])
     (winner,) = board[board.selected].itertuples()
@@ -44,6 +56,8 @@ def test_late_metrics_follow_from_the_written_scores(spark, validated):
     assert winner.late_auc == pytest.approx(brute_force.roc_auc(scores.target, scores.score))
     assert winner.late_balanced_accuracy == pytest.approx(np.mean(recalls))
     assert winner.top_10_lift == pytest.approx(top_rate / scores.target.mean())
+    settings = run.read_json("settings.json")
+    assert (settings["candidates"]["forest"]["min_leaf"], settings["primary_budget_share"]) == (20, 0.1)
 
 
 def test_late_labels_duration_and_row_order_do_not_affect_selection(spark, small_data_dir, validated, tmp_path):
@@ -102,25 +116,24 @@ def test_report_runs_from_archives_to_budgets(spark, data_dir, tmp_path):
 
 
 def test_logistic_scores_are_those_of_the_weighted_optimum(spark, small_data_dir):
-    calls = campaign.campaign_prepare(spark, small_data_dir).toPandas().sort_values("contact_id")
-    early, late = calls[: int(0.75 * len(calls))], calls[int(0.75 * len(calls)) :]
-    known, asked = (
-        np.column_stack(
-            [
-                brute_force.encode(early, side, campaign.NUMERIC_FEATURES, campaign.CATEGORICAL_FEATURES),
-                np.ones(len(side)),
-            ]
-        )
-        for side in (early, late)
-    )
-    row_weights = (len(early) / (2 * early.target.map(early.target.value_counts()))).to_numpy()
-    penalty = np.diag([1.0] * (known.shape[1] - 1) + [0.0])
+    calls = prepared_calls(spark, small_data_dir)
+    sides = encoded(calls[: int(0.75 * len(calls))], calls[int(0.75 * len(calls)) :])
     for c, scores in response.logistic_binary(spark, small_data_dir).toPandas().sort_values("contact_id").groupby("c"):
-        weights, step = np.zeros(known.shape[1]), np.linalg.inv(c * (known.T * row_weights) @ known / 4 + penalty)
-        for _ in range(500):
-            errors = 1 / (1 + np.exp(-known @ weights)) - early.target.to_numpy()
-            weights -= step @ (c * known.T @ (row_weights * errors) + penalty @ weights)
-        np.testing.assert_allclose(scores.score, 1 / (1 + np.exp(-asked @ weights)), atol=1e-6)
+        np.testing.assert_allclose(scores.score, brute_force.balanced_logistic_scores(*sides, c), atol=1e-6)
+
+
+def test_weighted_forests_rank_like_an_independent_fit_even_from_pools(spark, data_dir):
+    candidates = {str(bound): Forest(50, min_leaf=50, balanced=True, max_samples=bound) for bound in (50_000, 5000)}
+    last_folds = response.forward_fold_metrics(spark, data_dir, candidates=candidates).where("fold_no = 4").collect()
+    calls, (n_train, n_asked) = prepared_calls(spark, data_dir), last_folds[0][2:4]
+    known, targets, asked = encoded(calls[:n_train], block := calls[n_train : n_train + n_asked])
+    random, scores = np.random.default_rng(0), 0
+    for draws in random.poisson(size=(50, n_train)):
+        labels = (np.eye(2)[targets] / np.bincount(targets) * draws[:, None])[draws > 0]
+        n_tried = math.isqrt(known.shape[1])
+        scores += brute_force.tree_shares(known[draws > 0], labels, asked, 30, n_tried, random, min_leaf=50)[:, 1]
+    independent = brute_force.roc_auc(block.target, scores)
+    assert independent > 0.6 and [row.roc_auc for row in last_folds] == pytest.approx([independent] * 2, abs=0.02)
 
 
 def test_duration_inflates_validation_scores(spark, small_data_dir):
@@ -128,6 +141,15 @@ def test_duration_inflates_validation_scores(spark, small_data_dir):
     assert (honest.feature_count, leaky.feature_count) == (20, 21) and honest.validation_rows == leaky.validation_rows
     assert leaky.ap_mean > honest.ap_mean + 0.05
 
+    calls = prepared_calls(spark, small_data_dir)
+    n_early = int(0.75 * len(calls))
+    for row, numeric in ((honest, campaign.NUMERIC_FEATURES), (leaky, [*campaign.NUMERIC_FEATURES, "duration"])):
+        precisions = []
+        for block in np.array_split(np.arange(n_early // 2, n_early), 4):
+            scores = brute_force.balanced_logistic_scores(*encoded(calls[: block[0]], calls.iloc[block], numeric), 1)
+            precisions.append(brute_force.average_precision(calls.target.iloc[block], scores))
+        assert (row.ap_mean, row.ap_std) == pytest.approx((np.mean(precisions), np.std(precisions)), abs=0.002)
+
 
 def test_saved_winner_gives_no_importance_to_a_constant_feature(spark, small_data_dir, validated, tmp_path):
     calls = [call | {"age": 40, "job": None} for call in records(small_data_dir, "campaign_contacts")]
@@ -140,8 +162,21 @@ def test_saved_winner_gives_no_importance_to_a_constant_feature(spark, small_dat
     assert table.importance_mean.max() > 0
 
 
-def test_saved_winner_ranks_a_whole_table(spark, small_data_dir, validated):
-    listed = response.calling_list(spark, small_data_dir, model_dir=validated[0]).toPandas().sort_values("rank_no")
+def test_default_model_ranks_the_planned_contacts(spark, small_data_dir):
+    planned = frame(small_data_dir, "planned_contacts").drop_duplicates("contact_id").sort_values("contact_id")
+    planned = planned.replace("unknown", None).assign(
+        pdays_was_999=planned.pdays == 999, pdays_clean=planned.pdays.where(planned.pdays != 999)
+    )
+    calls = prepared_calls(spark, small_data_dir)
+    expected = brute_force.balanced_logistic_scores(*encoded(calls[: int(0.75 * len(calls))], planned), 1)
+    listed = response.calling_list(spark, small_data_dir).toPandas().sort_values("contact_id")
+    np.testing.assert_allclose(listed.score, expected, atol=1e-5)
+
+
+def test_saved_winner_ranks_contacts_without_outcome_or_duration(spark, small_data_dir, validated, tmp_path):
+    calls = spark.read.parquet(f"{small_data_dir}/campaign_contacts.parquet")
+    calls.drop("y", "duration").write.parquet(f"{tmp_path}/planned_contacts.parquet")
+    listed = response.calling_list(spark, str(tmp_path), model_dir=validated[0]).toPandas().sort_values("rank_no")
     late = latest_run(spark, validated[0]).read("late_scores").toPandas()
     assert listed.set_index("contact_id").score[late.contact_id].tolist() == late.score.tolist()
     assert listed.score.is_monotonic_decreasing and listed.in_budget.sum() == math.ceil(0.1 * len(listed))
