@@ -1,24 +1,33 @@
-"""Publishing a fitted softmax regression as portable JSON, with expected cases and provenance."""
+"""Publishing a fitted softmax regression as portable JSON, with expected cases and provenance.
+
+An export has ``model.json``, ``cases.json`` and ``provenance.json``. There is a case for every combination of levels, so
+the cases themselves are the table ``cases``, with one JSON object per line, and ``cases.json`` holds its digest.
+"""
 
 import hashlib
 import json
+from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import fairfold
-from fairfold.errors import VerificationError
-from fairfold.functions.json_documents import text_differences
+from fairfold.errors import MissingColumnsError, VerificationError
+from fairfold.functions.columns import quoted
+from fairfold.functions.json_documents import json_differences
 from fairfold.models.candidates import Fitted
 from fairfold.operators.artifacts import SCHEMA_VERSION, ModelFormat, validate_artifacts
-from fairfold.operators.lookup import collect_small, local_table
+from fairfold.operators.digests import rows_digest
+from fairfold.operators.lookup import local_table
 from fairfold.operators.profiling import CONTROL_PADDING
-from fairfold.operators.scoring import PortableModels
+from fairfold.operators.scoring import TOP_CONTRIBUTIONS, PortableModels
 from fairfold.sources.results import Run
 
 Document = dict[str, Any]
 
 MODEL_FILE, CASES_FILE, PROVENANCE_FILE = "model.json", "cases.json", "provenance.json"
+CASES_TABLE = "cases"
 # An export with fewer expected cases does not cover the edges of its inputs.
 MIN_CASES = 42
 # How closely another scorer must reproduce the expected numbers.
@@ -78,31 +87,39 @@ def artifact_table(spark: SparkSession, artifact: Document) -> DataFrame:
     return local_table(spark, [(None, json.dumps(artifact))], "model_id bigint, artifact string")
 
 
-def expected_cases(spark: SparkSession, artifact: Document, model_format: ModelFormat) -> Document:
-    """The artifact's boundary scenarios with the results that any other scorer must reproduce."""
-    table = artifact_table(spark, artifact)
-    models = PortableModels(table, model_format)
-    expected = """struct(predicted, map_from_arrays(classes, probabilities) AS probabilities, logits,
-        warnings.message AS warnings, contributions)"""
-    scored = models.score(models.scenarios()).selectExpr(
-        "scenario", f"struct({', '.join(model_format.inputs)}) AS input", f"{expected} AS expected"
-    )
-    cases = sorted(collect_small(scored, "expected cases"), key=lambda case: (case.scenario, case.input))
-    if not cases:
+def write_export(
+    run: Run,
+    artifact: Document,
+    model_format: ModelFormat,
+    origin: Document,
+    own_cases: Sequence[Mapping[str, Any]] = (),
+    top_n: int = TOP_CONTRIBUTIONS,
+) -> None:
+    """Write the model, its expected cases, and a provenance record of their digests and the data's ``origin``.
+
+    The cases are the model's boundary scenarios, the caller's ``own_cases`` (a valid value for every input), and as
+    many more as it takes to make ``MIN_CASES``. Each is explained by its ``top_n`` contributions.
+    """
+    table = artifact_table(run.spark, artifact)
+    models = PortableModels(table, model_format, top_n)
+    requests = models.scenarios().unionByName(_requests(run.spark, model_format, "own", own_cases))
+    first_cases = requests.limit(MIN_CASES + len(own_cases)).collect()
+    if len(first_cases) == len(own_cases):
         raise VerificationError(f"the model is not portable: {validate_artifacts(table, model_format).first().status}")
-    return {
-        **_identity(artifact),
-        "tolerance": CASE_TOLERANCE,
-        "cases": [case.asDict(recursive=True) for case in cases],
-    }
-
-
-def write_export(run: Run, artifact: Document, cases: Document) -> None:
-    """Write the model, its cases, and a provenance record with the digests of both files as stored."""
+    if own_cases and (bad := models.score(requests).where("status != 'ok'").first()):
+        raise ValueError(f"an expected case cannot be scored: {bad.problems[0].message}")
+    if len(first_cases) < MIN_CASES:
+        taken = [{name: case[name] for name in model_format.inputs} for case in first_cases]
+        requests = requests.unionByName(_requests(run.spark, model_format, "filler", _fillers(artifact, taken)))
+    scored = models.score(requests).select(F.to_json(F.struct("scenario", _input(model_format), _expected())))
+    scored.write.text(run.path(CASES_TABLE))
+
+    summary = {"tolerance": CASE_TOLERANCE, "top_n": top_n, "cases": rows_digest(_case_lines(run))}
     run.write_json(MODEL_FILE, artifact)
-    run.write_json(CASES_FILE, cases)
+    run.write_json(CASES_FILE, _identity(artifact) | summary)
     provenance = {
         **_identity(artifact),
+        **origin,
         "training_rows": artifact["training_rows"],
         "sha256": _stored_digests(run),
         "versions": {"fairfold": fairfold.__version__, "spark": run.spark.version},
@@ -111,25 +128,72 @@ def write_export(run: Run, artifact: Document, cases: Document) -> None:
 
 
 def read_export(run: Run) -> tuple[Document, Document]:
-    """The model and cases of an export, after checking that the three files vouch for each other."""
+    """The model and provenance of an export, after checking that all its parts vouch for each other."""
     provenance = run.read_json(PROVENANCE_FILE)
     for name, digest in _stored_digests(run).items():
         if provenance.get("sha256", {}).get(name) != digest:
             raise VerificationError(f"{name} does not match the digest in {PROVENANCE_FILE}")
-    artifact, cases = run.read_json(MODEL_FILE), run.read_json(CASES_FILE)
+    artifact, summary = run.read_json(MODEL_FILE), run.read_json(CASES_FILE)
     wanted = {**_identity(artifact), "schema_version": SCHEMA_VERSION}
-    if any(_identity(document) != wanted for document in (artifact, cases, provenance)):
+    if any(_identity(document) != wanted for document in (artifact, summary, provenance)):
         raise VerificationError("the exported files disagree on schema version or artifact id")
-    if len(cases["cases"]) < MIN_CASES:
+    if summary["cases"]["n_rows"] < MIN_CASES:
         raise VerificationError(f"the export has fewer than {MIN_CASES} expected cases")
-    return artifact, cases
+    if rows_digest(_case_lines(run)) != summary["cases"]:
+        raise VerificationError(f"the expected cases do not match the digest in {CASES_FILE}")
+    return artifact, provenance
+
+
+def require_same_cases(run: Run, refit: Document, model_format: ModelFormat) -> None:
+    """Fail, naming one place, if a refitted model does not reproduce every expected case of an export."""
+    models = PortableModels(artifact_table(run.spark, refit), model_format, run.read_json(CASES_FILE)["top_n"])
+    case = F.from_json("value", f"scenario string, input struct<{_input_schema(model_format)}>, expected string")
+    cases = _case_lines(run).select(case.alias("case"))
+    requests = cases.selectExpr("bigint(NULL) AS model_id", "case.scenario", "case.input.*", "case.expected AS exported")
+    differences = F.inline(json_differences("exported", F.to_json(_expected())))
+    if stale := models.score(requests).select("scenario", differences).first():
+        raise VerificationError(f"the expected case {stale.scenario} is stale at {stale.json_path}: {stale.reason}")
+
+
+def _case_lines(run: Run) -> DataFrame:
+    return run.spark.read.text(run.path(CASES_TABLE))
 
 
-def require_same_cases(exported: Document, refitted: Document) -> None:
-    """Fail, naming the first place, if a refit's expected cases differ from the exported ones."""
-    differences = text_differences(json.dumps(exported), json.dumps(refitted))
-    if differences:
-        raise VerificationError("the expected cases are stale at {json_path}: {reason}".format(**differences[0]))
+def _input(model_format: ModelFormat) -> Column:
+    return F.struct(*map(quoted, model_format.inputs)).alias("input")
+
+
+def _expected() -> Column:
+    return F.expr(
+        """struct(predicted, map_from_arrays(classes, probabilities) AS probabilities, logits,
+        warnings.message AS warnings, contributions) AS expected"""
+    )
+
+
+def _input_schema(model_format: ModelFormat) -> str:
+    types = dict.fromkeys(model_format.numeric, "double") | dict.fromkeys(model_format.categorical, "string")
+    return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in types.items())
+
+
+def _requests(spark: SparkSession, model_format: ModelFormat, kind: str, cases: Sequence[Mapping]) -> DataFrame:
+    records = []
+    for number, case in enumerate(cases, start=1):
+        if missing := set(model_format.inputs) - set(case):
+            raise MissingColumnsError(f"expected case {number}", missing)
+        numbers = [float(case[name]) for name in model_format.numeric]
+        records.append((None, f"{kind}-{number}", *numbers, *(str(case[name]) for name in model_format.categorical)))
+    return local_table(spark, records, f"model_id bigint, scenario string, {_input_schema(model_format)}")
+
+
+def _fillers(artifact: Document, taken: Sequence[Mapping]) -> list[Document]:
+    """New inputs that make up ``MIN_CASES``: the defaults, with all measurements raised by one step after another."""
+    inputs = artifact["inputs"]
+    levels = {own["name"]: own["default"] for own in inputs["categorical"]}
+    raised = (
+        {own["name"]: own["default"] + steps * own["step"] for own in inputs["numeric"]} | levels
+        for steps in range(1, MIN_CASES + 1)
+    )
+    return [case for case in raised if case not in taken][: MIN_CASES - len(taken)]
 
 
 def _identity(document: Document) -> Document:

@@ -27,11 +27,13 @@ OUT_OF_RANGE = "%s (%s) is outside the observed training range of %s to %s."
 class PortableModels:
     """The valid models among ``artifacts`` (``model_id``, ``artifact``), ready to score requests.
 
-    A request has a ``model_id`` and one column per input of the format.
+    A request has a ``model_id`` and one column per input of the format. It is explained by ``top_n`` contributions.
     """
 
-    def __init__(self, artifacts: DataFrame, model_format: ModelFormat):
-        self.format = model_format
+    def __init__(self, artifacts: DataFrame, model_format: ModelFormat, top_n: int = TOP_CONTRIBUTIONS):
+        if top_n < 1:
+            raise ValueError("top_n must be at least 1")
+        self.format, self.top_n = model_format, top_n
         self._numeric = dict(enumerate(map(quoted, model_format.numeric)))
         self._categorical = dict(enumerate(map(quoted, model_format.categorical)))
         self._classes = range(model_format.n_classes)
@@ -188,12 +190,12 @@ class PortableModels:
         terms = [*(term(i, f"_value_{i}") for i in self._numeric), *(term(slot, "1D") for slot in active)]
         terms += [
             f"if({slot} < size(_names) AND {slot} NOT IN ({', '.join(['-1', *active])}), {term(slot, '0D')}, NULL)"
-            for slot in range(len(self._numeric), TOP_CONTRIBUTIONS)
+            for slot in range(len(self._numeric), self.top_n)
         ]
         amount = "_coefficients[_best][term.slot] * term.value"
         ranked = f"""sort_array(transform(array_compact({_array(terms)}),
             term -> struct(-abs({amount}) AS rank, term.slot AS slot, {amount} AS amount)))"""
-        return f"""transform(slice({ranked}, 1, {TOP_CONTRIBUTIONS}), term -> struct(
+        return f"""transform(slice({ranked}, 1, {self.top_n}), term -> struct(
             _names[term.slot] AS feature_name,
             term.amount AS contribution,
             if(term.amount >= 0, 'supports', 'pulls against') AS direction))"""

@@ -1,24 +1,43 @@
 """Portable species models: export, verification, and scoring with explanations."""
 
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairfold.errors import VerificationError
 from fairfold.functions.columns import constant, named
+from fairfold.functions.formulas import is_finite
 from fairfold.models import export
 from fairfold.models.candidates import fit_candidates
 from fairfold.operators.artifacts import ARTIFACT_SCHEMA, ModelFormat, compare_with_artifact, validate_artifacts
+from fairfold.operators.cleaning import as_categories, drop_incomplete
+from fairfold.operators.digests import rows_digest, sorted_text_digest
 from fairfold.operators.lookup import local_table
-from fairfold.operators.scoring import PortableModels, entries_of, ranked_classes
+from fairfold.operators.scoring import TOP_CONTRIBUTIONS, PortableModels, entries_of, ranked_classes
+from fairfold.plans.ingest import LAYOUTS, distinct_files, ingest
 from fairfold.plans.inputs import complete_specimens
 from fairfold.plans.species import SOFTMAX, SPECIES
 from fairfold.session import side_by_side
-from fairfold.sources.results import latest_run, publish
+from fairfold.sources import filesystem
+from fairfold.sources.deliveries import load_deliveries
+from fairfold.sources.results import Run, latest_run, publish
 from fairfold.sources.scratch import materialize
-from fairfold.sources.tables import BIRD_CATEGORIES, MEASUREMENTS, MODEL_ARTIFACTS, SCORE_REQUESTS
+from fairfold.sources.tables import (
+    BIRD_CATEGORIES,
+    BIRD_COLUMNS,
+    MEASUREMENTS,
+    MODEL_ARTIFACTS,
+    SCORE_REQUESTS,
+    SOURCE_FILES,
+)
 
 __all__ = [
     "model_export",
     "model_refit_verify",
+    "export_provenance",
     "artifact_validation",
     "batch_score",
     "input_validation",
@@ -41,34 +60,57 @@ SPECIES_FORMAT = ModelFormat(
     categorical={"island": {"label": "Island"}, "sex": {"label": "Sex"}, "survey_year": {"label": "Survey year"}},
 )
 
+OwnCases = str | Sequence[Mapping]
+
+SURVEY = "survey_csv"
 VERIFICATION_SCHEMA = """origin string, model_id bigint, same_rows boolean, same_layout boolean,
     statistic_gap double, coefficient_gap double, verified boolean"""
 
 
-def stored_models(spark: SparkSession, data_dir: str) -> PortableModels:
+def stored_models(spark: SparkSession, data_dir: str, top_n: int = TOP_CONTRIBUTIONS) -> PortableModels:
     """The valid models of the ``model_artifacts`` table."""
-    return PortableModels(MODEL_ARTIFACTS.read(spark, data_dir, "artifact"), SPECIES_FORMAT)
+    return PortableModels(MODEL_ARTIFACTS.read(spark, data_dir, "artifact"), SPECIES_FORMAT, top_n)
 
 
-def _scored_requests(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+def _scored_requests(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, top_n: int = TOP_CONTRIBUTIONS
+) -> DataFrame:
     requests = SCORE_REQUESTS.read(spark, data_dir, "model_id", *SPECIES_FORMAT.inputs)
-    return stored_models(spark, models_dir or data_dir).score(requests)
+    return stored_models(spark, models_dir or data_dir, top_n).score(requests)
+
+
+def _fit(birds: DataFrame, key: tuple[str, ...] = ("specimen_id",)) -> export.Document:
+    """The artifact of a fresh fit on complete records."""
+    fitted = fit_candidates(birds, replace(SPECIES, key=key), SOFTMAX)
+    return export.portable_artifact(fitted, SPECIES_FORMAT, birds.count())
 
 
-def _fit(spark: SparkSession, data_dir: str) -> tuple[export.Document, export.Document]:
-    """The artifact and expected cases of a fresh fit on all complete specimens."""
-    specimens = complete_specimens(spark, data_dir)
-    artifact = export.portable_artifact(fit_candidates(specimens, SPECIES, SOFTMAX), SPECIES_FORMAT, specimens.count())
-    return artifact, export.expected_cases(spark, artifact, SPECIES_FORMAT)
+def _own_cases(spark: SparkSession, cases: OwnCases) -> Sequence[Mapping]:
+    return json.loads(filesystem.read_bytes(spark, cases)) if isinstance(cases, str) else cases
 
 
-def model_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit the species classifier and publish ``model.json``, ``cases.json`` and ``provenance.json``.
+def _export_specimens(run: Run, data_dir: str, cases: OwnCases, top_n: int) -> None:
+    birds = complete_specimens(run.spark, data_dir)
+    artifact, digest = side_by_side(run.spark, lambda: _fit(birds), lambda: rows_digest(birds.select(*BIRD_COLUMNS)))
+    origin = {"data_sha256": digest["sha256"]}
+    export.write_export(run, artifact, SPECIES_FORMAT, origin, _own_cases(run.spark, cases), top_n)
+
+
+def model_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cases: OwnCases = (),
+    top_n: int = TOP_CONTRIBUTIONS,
+) -> DataFrame:
+    """Fit the species classifier and publish it with expected cases and the digest of its training rows.
 
-    Returns the model file as read back, with one row per class and encoded feature.
+    ``cases`` are further inputs to be recorded with their results, as a list or a JSON file of objects. Returns the
+    model file as read back, with one row per class and encoded feature.
     """
     with publish(spark, "model_export", output_dir) as run:
-        export.write_export(run, *_fit(spark, data_dir))
+        _export_specimens(run, data_dir, cases, top_n)
     model = spark.range(1).select(F.inline(F.array(constant(run.read_json(export.MODEL_FILE), ARTIFACT_SCHEMA))))
     return (
         model.selectExpr("*", "posexplode(classes) AS (class_no, class_name)")
@@ -93,33 +135,85 @@ def model_refit_verify(
     output_dir: str | None = None,
     *,
     export_dir: str | None = None,
+    cases: OwnCases = (),
     offline: bool = False,
 ) -> DataFrame:
     """Check an exported model against its provenance, and it and all stored models against a fresh refit.
 
-    ``export_dir`` names the output of a ``model_export`` run; without it a model is exported first. Altered
-    files and stale expected cases are errors. ``offline`` stops before the refit. Writes the ``report``.
+    ``export_dir`` names the output of a ``model_export`` run; without it a model is exported first, with the
+    caller's own ``cases``. Altered files and stale expected cases are errors. ``offline`` stops before the refit.
+    Writes the ``report``.
     """
     with publish(spark, "model_refit_verify", output_dir) as run:
         folder = latest_run(spark, export_dir) if export_dir else run.section("export")
 
         def read() -> tuple[export.Document, export.Document]:
             if not export_dir:
-                export.write_export(folder, *_fit(spark, data_dir))
+                _export_specimens(folder, data_dir, cases, TOP_CONTRIBUTIONS)
             return export.read_export(folder)
 
         if offline:
             read()
             return run.write("report", local_table(spark, [("exported", *[None] * 5, True)], VERIFICATION_SCHEMA))
 
-        (artifact, cases), (refit, refit_cases) = side_by_side(spark, read, lambda: _fit(spark, data_dir))
-        export.require_same_cases(cases, refit_cases)
+        (artifact, _), refit = side_by_side(spark, read, lambda: _fit(complete_specimens(spark, data_dir)))
+        export.require_same_cases(folder, refit, SPECIES_FORMAT)
         exported = export.artifact_table(spark, artifact).select(F.lit("exported").alias("origin"), "*")
         stored = MODEL_ARTIFACTS.read(spark, data_dir, "artifact").select(F.lit("stored").alias("origin"), "*")
         validated = materialize(validate_artifacts(exported.union(stored), SPECIES_FORMAT))
         return run.write("report", compare_with_artifact(validated, refit))
 
 
+def export_provenance(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cases: OwnCases = (),
+    top_n: int = TOP_CONTRIBUTIONS,
+    check: bool = False,
+) -> DataFrame:
+    """Release the species model from verified survey deliveries, and list the ``sources`` that it learned from.
+
+    The model names the digest of all its sources. With ``check``, nothing is fitted or published: the job fails if the
+    newest release in ``output_dir`` was altered, or if today's deliveries are no longer its sources.
+    """
+    if check:
+        if not output_dir:
+            raise ValueError("check needs the output folder of a release")
+        return _check_release(latest_run(spark, output_dir), data_dir)
+    with publish(spark, "export_provenance", output_dir) as run:
+        birds, sources, totals = _survey_sources(ingest(run.section("ingest"), data_dir, SURVEY), data_dir)
+        listed = run.write("sources", sources)
+        origin = totals | {"sources": rows_digest(listed)}
+        artifact = _fit(birds, ("file_id", "row_no")) | totals
+        export.write_export(run, artifact, SPECIES_FORMAT, origin, _own_cases(spark, cases), top_n)
+    return listed
+
+
+def _survey_sources(records: DataFrame, data_dir: str) -> tuple[DataFrame, DataFrame, export.Document]:
+    """The training records, the files that gave them, and those files' ``training_rows`` and ``data_sha256``."""
+    complete = drop_incomplete(records, list(BIRD_COLUMNS)).where(" AND ".join(map(is_finite, MEASUREMENTS)))
+    files = SOURCE_FILES.scan(records.sparkSession, data_dir).where(F.col("file_kind") == SURVEY)
+    digests = files.selectExpr("file_id", "file_name", "sha2(payload, 256) AS source_sha256").distinct()
+    sources = materialize(digests.join(complete.groupBy("file_id").agg(*named(file_rows="count(*)")), "file_id"))
+    totals = {"training_rows": complete.count(), "data_sha256": sorted_text_digest(sources.select("source_sha256"))}
+    listed = sources.withColumn("training_rows", F.lit(totals["training_rows"]).cast("bigint"))
+    listed = listed.withColumn("data_sha256", F.lit(totals["data_sha256"]))
+    return as_categories(complete, ["survey_year"]), listed, totals
+
+
+def _check_release(run: Run, data_dir: str) -> DataFrame:
+    (artifact, provenance), listed = export.read_export(run), run.read("sources")
+    if rows_digest(listed) != provenance["sources"]:
+        raise VerificationError(f"the list of sources does not match the digest in {export.PROVENANCE_FILE}")
+    delivery = load_deliveries(distinct_files(run.spark, data_dir, SURVEY), {SURVEY: LAYOUTS[SURVEY]})
+    *_, totals = _survey_sources(delivery.records[SURVEY], data_dir)
+    if any(document.get(name) != value for document in (artifact, provenance) for name, value in totals.items()):
+        raise VerificationError("the delivered files are not the sources of the released model")
+    return listed
+
+
 def artifact_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each stored model's version, feature order, numbers and matrix shape before it may score."""
     validated = validate_artifacts(MODEL_ARTIFACTS.read(spark, data_dir, "artifact"), SPECIES_FORMAT)
@@ -171,9 +265,9 @@ def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.selectExpr("request_id", "class_name AS species", "probability", "place")
 
 
-def logit_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each scored request by the five encoded features that move its species' logit most."""
-    return entries_of(_scored_requests(spark, data_dir), "contributions").selectExpr(
+def logit_contributions(spark: SparkSession, data_dir: str, *, top_n: int = TOP_CONTRIBUTIONS) -> DataFrame:
+    """Explain each scored request by the ``top_n`` encoded features that move its species' logit most."""
+    return entries_of(_scored_requests(spark, data_dir, top_n=top_n), "contributions").selectExpr(
         "request_id", "place", "predicted AS predicted_species", "feature_name", "contribution", "direction"
     )
 

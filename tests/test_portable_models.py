@@ -234,6 +234,17 @@ def test_exported_file_scores_like_the_fitted_model(spark, data_dir, exported):
     )
 
 
+def test_incomplete_specimens_are_scored_with_their_gaps_filled(spark, data_dir, exported):
+    birds = frame(data_dir, "specimens").sort_values("specimen_id")
+    birds["survey_year"] = birds.survey_year.map("{:.0f}".format, na_action="ignore")
+    inputs = brute_force.encode(birds.dropna(), birds[birds.isna().any(axis=1)], MEASUREMENTS, BIRD_CATEGORIES)
+    classifier = latest_run(spark, exported[0]).read_json(export.MODEL_FILE)["classifier"]
+    expected = brute_force.softmax(inputs @ np.transpose(classifier["coefficients"]) + classifier["intercepts"])
+    found = species.logistic_multinomial(spark, data_dir).where("NOT was_training").toPandas()
+    assert len(expected) > 100
+    np.testing.assert_allclose(found.pivot(index="specimen_id", columns="class_name", values="probability"), expected)
+
+
 def test_refit_verifies_the_export_and_no_older_model(spark, data_dir, models, exported):
     report = portable.model_refit_verify(spark, data_dir, export_dir=exported[0]).collect()
     assert [tuple(row) for row in report if row.verified is not False] == [
@@ -248,7 +259,8 @@ def test_refit_verifies_the_export_and_no_older_model(spark, data_dir, models, e
     [
         ({"tolerance": 1}, False, "digest"),
         ({"artifact_id": "other"}, True, "disagree"),
-        ({"cases": []}, True, "fewer than 42"),
+        ({"cases": {"n_rows": 41}}, True, "fewer than 42"),
+        ({}, True, "cases do not match"),
     ],
 )
 def test_altered_export_is_refused(spark, exported, tmp_path, changes, is_signed, message):
@@ -262,6 +274,8 @@ def test_altered_export_is_refused(spark, exported, tmp_path, changes, is_signed
         files["provenance.json"] = json.dumps(provenance).encode()
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
+    lines = b"".join(part.read_bytes() for part in source.glob("cases/part-*"))
+    (tmp_path / "cases").write_bytes(lines.replace(b"supports", b"pulls against", 0 if changes else 1))
     with pytest.raises(VerificationError, match=message):
         export.read_export(Run(spark, str(tmp_path)))
 
