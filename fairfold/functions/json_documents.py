@@ -22,14 +22,20 @@ _UNREADABLE = (TypeError, ValueError, RecursionError)
 def parse_document(document: str | Column) -> Column:
     """The document as a variant, or null unless it is valid JSON.
 
-    Of a repeated key the last value stays. A number too large for a double becomes a string.
+    Of a repeated key the last value stays. Python sees only the documents that Spark's own parser turns down.
     """
+    text = F.col(document) if isinstance(document, str) else document
+    # The parser stops after one value. Only if nothing trails the document does its checksum come out as the second.
+    checksum = F.md5(text)
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), checksum, F.lit('"]'))).cast("array<variant>")
+    whole = F.filter(F.array(items), lambda own: (F.size(own) == 2) & (F.get(own, 1).cast("string") == checksum))
+    parsed = F.get(F.get(whole, 0), 0)
 
     @F.pandas_udf("string")
     def tidy(texts: pd.Series) -> pd.Series:
-        return texts.map(_tidy_text)
+        return texts.map(_tidy_text, na_action="ignore")
 
-    return F.try_parse_json(tidy(document))
+    return F.coalesce(parsed, F.try_parse_json(tidy(F.when(parsed.isNull(), text))))
 
 
 def member(value: str, path: str, sql_type: str = "variant") -> str:

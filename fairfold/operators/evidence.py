@@ -15,6 +15,7 @@ from fairfold.functions.json_documents import as_number, as_text, is_object, mem
 
 MANIFEST_VERSION = 1
 PAGE_PATH = "report.html"
+NOTEBOOK_SUFFIX = ".ipynb"
 # The caption that notebook exporters give a figure that has none.
 PLACEHOLDER_ALT = "no description has been provided for this image"
 # The length, in hexadecimal digits, of each digest that a report must state.
@@ -136,6 +137,29 @@ def require_verified(report: DataFrame) -> None:
         raise VerificationError(f"bundle {bad.bundle_id} does not match its manifest: {bad.status}")
 
 
+def public_paths(bundles: DataFrame, report: DataFrame) -> DataFrame:
+    """Per bundle of a verification ``report``, 'published' or the first reason against it as ``status``.
+
+    A published bundle also has its ``page_path``, and as ``file_paths`` the page and each listed figure once.
+    """
+    listed = f"transform({_assets()}, asset -> {as_text(member('asset', 'path'))})"
+    status = f"""CASE WHEN status != 'ok' THEN 'unverified'
+                      WHEN written IS NULL THEN 'no_asset_list'
+                      WHEN exists(written, path -> array_contains(split(path, '/'), '..')) THEN 'unsafe_path'
+                      WHEN exists(stored, path -> endswith(path, '{NOTEBOOK_SUFFIX}')) THEN 'notebook'
+                      ELSE 'published' END"""
+    page = as_text(member("document", "artifact.path"))
+    return (
+        _parsed(bundles)
+        .selectExpr("bundle_id", f"concat(array({page}), {listed}) AS written")
+        .selectExpr("*", f"array_distinct(transform(written, path -> {_resolved('path')})) AS stored")
+        .join(report, "bundle_id")
+        .selectExpr("bundle_id", f"{status} AS status", "stored")
+        .selectExpr("bundle_id", "status", "if(status = 'published', stored, NULL) AS file_paths")
+        .selectExpr("*", "file_paths[0] AS page_path")
+    )
+
+
 def _parsed(bundles: DataFrame) -> DataFrame:
     return bundles.select("bundle_id", parse_document("manifest").alias("document"))
 

@@ -1,12 +1,17 @@
 """Publishing executed reports as checkable bundles, and auditing what was published earlier."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairfold.errors import VerificationError
 from fairfold.functions import html, json_documents
+from fairfold.functions.columns import named
 from fairfold.operators import evidence
 from fairfold.operators.comparison import compare_documents
-from fairfold.sources.results import publish
+from fairfold.sources import filesystem
+from fairfold.sources.results import output_folder, publish
 from fairfold.sources.scratch import materialize
 from fairfold.sources.tables import EVIDENCE_BUNDLES, EVIDENCE_FILES, REPORT_PAGES, WEB_PAGES
 
@@ -15,12 +20,18 @@ __all__ = [
     "html_extract_images",
     "evidence_build",
     "evidence_verify",
+    "evidence_publish",
     "manifest_asset_audit",
     "file_manifest",
     "canonical_json",
     "tolerance_diff",
 ]
 
+BUILD_RECORD_VERSION = 1
+MANIFEST_PATH, BUILD_RECORD_PATH = "manifest.json", "build.json"
+# Stands for a build that comes from no commit.
+NO_COMMIT = "0" * 40
+
 
 def html_strip_head_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove script blocks from the head of every report and web page, leaving the body alone."""
@@ -87,6 +98,44 @@ def evidence_verify(
     return report
 
 
+def evidence_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, commit: str = NO_COMMIT, deploy: bool = False
+) -> DataFrame:
+    """Assemble the public copy of every verified bundle: page, figures and manifest, never a notebook or other file.
+
+    The output folder must be empty and outside the input. It gets the ``report``, and the tables ``files``,
+    ``manifests`` and ``build_records``, each of ``bundle_id``, ``file_path`` and ``payload``. A build record names the
+    ``commit`` that made the copy, and whether it is to be deployed.
+    """
+    if not re.fullmatch("[0-9a-f]{40}", commit):
+        raise ValueError("commit must be 40 lower-case hexadecimal digits")
+    folder = output_folder(spark, "evidence_publish", output_dir)
+    if filesystem.is_within(spark, folder, data_dir) or not filesystem.is_vacant(spark, folder):
+        raise ValueError("the output folder must be empty and must not lie inside the input")
+
+    bundles, files = EVIDENCE_BUNDLES.read(spark, data_dir, "manifest"), EVIDENCE_FILES.read(spark, data_dir)
+    decided = materialize(evidence.public_paths(bundles, evidence.verify_bundles(bundles, files)))
+    public = decided.where("status = 'published'")
+    wanted = public.selectExpr("bundle_id", "explode(file_paths) AS file_path")
+    build_record = f"""to_json(struct(
+        '{commit}' AS commit, {bool(deploy)} AS deploy, '{MANIFEST_PATH}' AS manifest_path, page_path,
+        {BUILD_RECORD_VERSION} AS schema_version))"""
+
+    def as_files(rows: DataFrame, path: str, text: str) -> DataFrame:
+        return rows.selectExpr("bundle_id", f"'{path}' AS file_path", f"binary({text}) AS payload")
+
+    with publish(spark, "evidence_publish", folder) as run:
+        copied = run.write_all(
+            files=files.join(wanted, ["bundle_id", "file_path"], "left_semi"),
+            manifests=as_files(bundles.join(public, "bundle_id", "left_semi"), MANIFEST_PATH, "manifest"),
+            build_records=as_files(public, BUILD_RECORD_PATH, build_record),
+        )["files"]
+        if not copied.where(F.col("file_path").endswith(evidence.NOTEBOOK_SUFFIX)).isEmpty():
+            raise VerificationError("a notebook was about to be published")
+        sizes = copied.groupBy("bundle_id").agg(*named(file_count="int(count(*))", total_bytes="sum(length(payload))"))
+        return run.write("report", decided.drop("file_paths").join(sizes, "bundle_id", "left"))
+
+
 def manifest_asset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every figure that a manifest lists: safe path, presence, digest, size and meaningful alt text."""
     return evidence.audit_assets(

@@ -1,5 +1,6 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
+import os
 from collections.abc import Iterator
 
 from py4j.protocol import Py4JJavaError
@@ -19,6 +20,24 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path is a folder or lies inside it, however the two are spelled."""
+
+    def full_name(name: str) -> str:
+        filesystem, location = _locate(spark, name)
+        address = filesystem.makeQualified(location).toUri()
+        own_path = os.path.realpath(address.getPath()) if address.getScheme() == "file" else address.getPath()
+        return f"{address.getScheme()}://{address.getAuthority() or ''}{own_path.rstrip('/')}/"
+
+    return full_name(path).startswith(full_name(folder))
+
+
+def is_vacant(spark: SparkSession, path: str) -> bool:
+    """Whether a path does not exist or is an empty folder."""
+    filesystem, location = _locate(spark, path)
+    return not filesystem.exists(location) or not len(filesystem.listStatus(location))
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files under a path."""
     filesystem, location = _locate(spark, path)

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from fairfold.errors import VerificationError
+from fairfold.functions import json_documents
 from fairfold.functions.json_documents import text_differences
 from fairfold.plans import evidence
 from fairfold.sources.results import latest_run
@@ -207,3 +208,51 @@ def test_only_bundles_with_unequal_documents_differ(spark, data_dir):
         index="bundle_id", columns="document_name", values="sha256"
     )
     assert differing and differing <= set(digests.index[digests.committed_metrics != digests.rebuilt_metrics])
+
+
+def test_every_difference_of_every_bundle_is_listed(spark, data_dir):
+    expected = [
+        (bundle["bundle_id"], *difference.values())
+        for bundle in records(data_dir, "evidence_bundles")
+        for difference in text_differences(bundle["committed_metrics"], bundle["rebuilt_metrics"])
+    ]
+    assert_same_rows(evidence.tolerance_diff(spark, data_dir), expected)
+
+
+def test_only_odd_documents_reach_python(spark, monkeypatch):
+    monkeypatch.setattr(json_documents, "_tidy_text", '"seen by Python"'.format)
+    sound, odd = [' {"a":[1]}', "null", "[]"], ['{"a":1,"a":2}', "{} x", '{},"x"] y', "1,2", "", "{"]
+    texts = spark.createDataFrame([(text,) for text in [*sound, *odd, None]], "text string")
+    parsed = texts.select(json_documents.parse_document("text").alias("parsed")).selectExpr("to_json(parsed)")
+    assert [text for (text,) in parsed.collect()] == [*map(str.strip, sound), *['"seen by Python"'] * len(odd), None]
+
+
+def test_only_the_listed_files_of_safe_bundles_are_published(spark, data_dir, tmp_path):
+    manifests = [
+        manifest(claim("a/f.png"), claim("a/f.png", path="a//f.png"), claim("empty"), path="./r.html"),
+        manifest(),
+        manifest(claim("lost")),
+        manifest() | {"artifact": claim("r.html")},
+        manifest(claim("n.ipynb", path="a/../n.ipynb")),
+        manifest(claim("n.ipynb")),
+    ]
+    folder, out = write_bundles(data_dir, tmp_path / "in", manifests), str(tmp_path / "out")
+    refusals = enumerate(["unverified", "no_asset_list", "unsafe_path", "notebook"], start=2)
+    expected = [(0, "published", "r.html", 3, 10), (1, "published", "r.html", 1, 4)]
+    expected += [(bundle_id, status, None, None, None) for bundle_id, status in refusals]
+    assert_same_rows(evidence.evidence_publish(spark, folder, out, commit="e" * 40, deploy=True), expected)
+
+    run = latest_run(spark, out)
+    copied = [(0, "a/f.png"), (0, "empty"), (0, "r.html"), (1, "r.html")]
+    assert_same_rows(run.read("files"), [(bundle_id, path, FILES[path]) for bundle_id, path in copied])
+    unchanged = [(bundle_id, "manifest.json", json.dumps(manifests[bundle_id]).encode()) for bundle_id in (0, 1)]
+    assert_same_rows(run.read("manifests"), unchanged)
+    record = {"commit": "e" * 40, "deploy": True, "manifest_path": "manifest.json", "page_path": "r.html"}
+    written = [json.loads(row.payload) for row in run.read("build_records").collect()]
+    assert written == [record | {"schema_version": 1}] * 2
+
+    for unfit in (out, f"file:{tmp_path}/other/../in/public"):
+        with pytest.raises(ValueError, match="output folder"):
+            evidence.evidence_publish(spark, folder, unfit)
+    with pytest.raises(ValueError, match="commit"):
+        evidence.evidence_publish(spark, folder, commit="E" * 40)
