@@ -30,14 +30,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = settle(links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low"))
     while True:
         ends = edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
-        nodes = settle(
-            ends.groupBy("node").agg(F.expr("least(node, min(other)) AS component"), F.max("other").alias("highest"))
-        )
+        extremes = F.expr("least(node, min(other)) AS component"), F.max("other").alias("highest")
+        nodes = settle(ends.groupBy("node").agg(*extremes), like=edges)
         if nodes.where("component < node AND component < highest").isEmpty():
             release(edges)
             return nodes.select("node", "component")
         lifted = edges.join(nodes, F.expr("low = node")).selectExpr("high", "component AS low")
-        lowest = settle(lifted.groupBy("high").agg(F.min("low").alias("lowest")))
+        lowest = settle(lifted.groupBy("high").agg(F.min("low").alias("lowest")), like=edges)
         relinked = lifted.join(lowest, "high").selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
-        used, edges = edges, settle(relinked.distinct())
+        used, edges = edges, settle(relinked.distinct(), like=edges)
         release(used, nodes, lowest)

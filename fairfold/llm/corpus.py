@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
 from fairfold.session import shuffle_width
-from fairfold.sources.scratch import materialize
+from fairfold.sources.scratch import materialize, stored_bytes
 
 BLOCK_BYTES = 8 * 2**20
 # What a row weighs besides its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 64
+FILE_BYTES = 8 * 2**20
+TINY_FILES_PER_FILE = 16
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -65,8 +67,15 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Store a step as a compact table in the shared folder, and free the shuffles that led to it."""
+def settle(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Store a step as a compact table in the shared folder, and free the shuffles that led to it.
+
+    ``like`` is a stored table of about the same size or more. If that is small, the rows are gathered into few files:
+    a tiny file for every shuffle partition would cost more to write and open than the step itself.
+    """
+    n_files = math.inf if like is None else stored_bytes(like) // FILE_BYTES + 1
+    if n_files * TINY_FILES_PER_FILE <= shuffle_width(rows.sparkSession):
+        rows = rows.repartition(n_files)
     with short_lived_shuffles(rows.sparkSession):
         return materialize(rows, compression="zstd")
 

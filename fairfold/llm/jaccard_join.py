@@ -19,7 +19,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairfold.llm.arrays import bounds_of, ranges, row_numbers, runs
@@ -29,7 +29,7 @@ from fairfold.llm.corpus import BLOCK_BYTES, Blocks, in_groups, settle, with_fin
 from fairfold.llm.signature_tree import similar_sets
 from fairfold.llm.texts import Texts, window_hashes
 from fairfold.operators.batches import ragged_array
-from fairfold.sources.scratch import release
+from fairfold.sources.scratch import release, scratch_scope
 
 # On average a slice holds no more sets, and no more shingles, than this. A tile has one or two slices.
 SLICE_SETS = 256
@@ -49,7 +49,6 @@ class JaccardJoin:
     def __init__(self, docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_bytes: int = BLOCK_BYTES):
         if not 0 < threshold <= 1 or shingle_words < 1:
             raise ValueError("threshold must be in (0, 1] and shingle_words at least 1")
-        self.docs = docs
         self.threshold = Fraction(threshold).limit_denominator(10**6)
         self.profiles = settle(
             census(
@@ -61,7 +60,7 @@ class JaccardJoin:
         )
         self.linkable = self.profiles.where("set_id IS NOT NULL")
         same_in_all = (F.first(name).alias(name) for name in ("size", "shared", "n_rare"))
-        self.sets = settle(self.linkable.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *same_in_all))
+        self.sets = self._settle(self.linkable.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *same_in_all))
         self.members = self._circle_members()
 
     def copies(self) -> DataFrame:
@@ -73,27 +72,11 @@ class JaccardJoin:
     def pairs(self) -> DataFrame:
         """Every link ``a < b`` between documents that are not :meth:`copies`.
 
-        A group of near copies has quadratically many links; :meth:`groups` does not need to list them.
+        A group of near copies has quadratically many links; :meth:`components` does not need to list them.
         """
         tiles = self._packed_tiles().unionByName(self._all_tiles(self._crowded().withColumn("in_core", F.lit(False))))
         return self._search(tiles, only_spanning=False).distinct()
 
-    def groups(self) -> DataFrame:
-        """Every row, with ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that its links reach.
-
-        Both are null for a row without an id.
-        """
-        findings = self.profiles.join(self.components(), F.expr("doc_id = node"), "left")
-        doc_id = F.col("doc_id").cast("bigint")
-        return with_findings(
-            self.docs,
-            findings.select("doc_id", "text_key", "size", "component"),
-            lambda found: F.struct(
-                F.when(doc_id.isNotNull(), F.coalesce(found["size"], F.lit(0))).alias("n_shingles"),
-                F.coalesce(found["component"], doc_id).alias("component_id"),
-            ),
-        )
-
     def components(self) -> DataFrame:
         """Each linked document as ``node``, with the smallest id that it reaches as ``component``.
 
@@ -106,7 +89,7 @@ class JaccardJoin:
         )
         tiles = self._packed_tiles().unionByName(_tiles(neighbouring, "home, child"))
         links = self._search(tiles, only_spanning=True)
-        components = connected_components(links.union(self.copies()))
+        components = connected_components(self._settle(links.union(self.copies())))
         if self._crowded().isEmpty():
             return components
 
@@ -114,26 +97,29 @@ class JaccardJoin:
         labelled = labelled.withColumn("label", F.coalesce("component", "doc_id"))
         shares = labelled.groupBy(*CIRCLE, "label").count()
         largest = F.expr("max(struct(count, label)).label AS core")
-        cores = settle(shares.groupBy(*CIRCLE).agg(largest, F.count("*").alias("n_labels")).where("n_labels > 1"))
+        cores = self._settle(shares.groupBy(*CIRCLE).agg(largest, F.count("*").alias("parts")).where("parts > 1"))
         if cores.isEmpty():
             return components
-        divided = settle(labelled.join(cores, CIRCLE).withColumn("in_core", F.expr("label = core")))
-        bridges = settle(self._search(self._all_tiles(divided), only_spanning=True))
+        divided = self._settle(labelled.join(cores, CIRCLE).withColumn("in_core", F.expr("label = core")))
+        bridges = self._settle(self._search(self._all_tiles(divided), only_spanning=True))
         return components if bridges.isEmpty() else connected_components(bridges.union(components))
 
+    def _settle(self, rows: DataFrame) -> DataFrame:
+        return settle(rows, like=self.profiles)
+
     def _circle_members(self) -> DataFrame:
         """One row per set and circle of at least two sets. A pair meets in the size class of its smaller set."""
         rare = self.sets.selectExpr("set_id", "doc_id", "size", "explode(slice(shared, 1, n_rare)) AS shingle")
         holders = rare.groupBy("shingle").agg(F.min("doc_id").alias("home"), F.count("*").alias("n_sets"))
-        homes = settle(holders.where("n_sets > 1").drop("n_sets"))
+        homes = self._settle(holders.where("n_sets > 1").drop("n_sets"))
         smallest_partner = f"greatest(size * {self.threshold.numerator} div {self.threshold.denominator}, 1)"
         classes = f"sequence({_size_class(smallest_partner)}, {_size_class('size')})"
         joined = rare.join(homes, "shingle").drop("shingle").distinct()
-        members = settle(joined.selectExpr("set_id", "doc_id", "home", f"explode({classes}) AS size_class"))
+        members = self._settle(joined.selectExpr("set_id", "doc_id", "home", f"explode({classes}) AS size_class"))
         release(homes)
-        sizes = settle(members.groupBy(*CIRCLE).agg(F.count("*").alias("n_sets")).where("n_sets > 1"))
+        sizes = self._settle(members.groupBy(*CIRCLE).agg(F.count("*").alias("n_sets")).where("n_sets > 1"))
         capacity = f"greatest(2, least({SLICE_SETS}, shiftright({SLICE_SHINGLES}L, int(2 * size_class))))"
-        return settle(
+        return self._settle(
             members.join(sizes, CIRCLE)
             .selectExpr("*", "doc_id AS label", f"{capacity} AS capacity")
             .selectExpr("*", "ceil(n_sets / capacity) AS n_slices")
@@ -151,7 +137,7 @@ class JaccardJoin:
 
     def _all_tiles(self, members: DataFrame) -> DataFrame:
         """Tiles in which any two sets of a circle meet, unless both are ``in_core``."""
-        slices = settle(
+        slices = self._settle(
             members.groupBy(*CIRCLE).agg(
                 F.expr("ceil(count_if(NOT in_core) / max(capacity)) AS n_outer"),
                 F.expr("ceil(count_if(in_core) / max(capacity)) AS n_inner"),
@@ -172,6 +158,27 @@ class JaccardJoin:
         )
 
 
+def group_near_duplicates(
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Every row, with ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that its links reach.
+
+    Links are those of :class:`JaccardJoin`. Both new columns are null for a row without an id, and repeated rows get
+    equal results.
+    """
+    with scratch_scope(docs.sparkSession) as keep:
+        join = JaccardJoin(docs, threshold, shingle_words, block_bytes)
+        labelled = join.profiles.join(join.components(), F.expr("doc_id = node"), "left")
+        findings = keep(settle(labelled.select("doc_id", "text_key", "size", "component"), like=join.profiles))
+
+    def columns(found: Column) -> Column:
+        doc_id = F.col("doc_id").cast("bigint")
+        n_shingles = F.when(doc_id.isNotNull(), F.coalesce(found["size"], F.lit(0)))
+        return F.struct(n_shingles.alias("n_shingles"), F.coalesce(found["component"], doc_id).alias("component_id"))
+
+    return with_findings(docs, findings, columns)
+
+
 def _size_class(size: str) -> str:
     """SQL for the smallest ``c`` with ``size < 4 ** c``."""
     return f"(length(bin({size})) + 1) div 2"

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairfold.llm.bpe import Vocabulary, corpus_tokenizer, general_tokenizer
 from fairfold.llm.collision_search import nearest_neighbours
 from fairfold.llm.de_bruijn import remove_repeated_words
-from fairfold.llm.jaccard_join import JaccardJoin
+from fairfold.llm.jaccard_join import group_near_duplicates
 from fairfold.llm.language_id import fit_language_models, identify_languages
 from fairfold.llm.main_text import extract_main_text
 from fairfold.llm.mixing import mix_sources
@@ -25,7 +25,7 @@ N_REMOVED = "aggregate(removed, 0L, (total, span) -> total + span.end - span.sta
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more."""
-    return JaccardJoin(DOCUMENTS.read(spark, data_dir, "text")).groups().drop("text")
+    return group_near_duplicates(DOCUMENTS.read(spark, data_dir, "text")).drop("text")
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

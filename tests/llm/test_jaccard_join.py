@@ -6,7 +6,7 @@ import pytest
 
 from fairfold.llm import jaccard_join
 from fairfold.llm.components import connected_components
-from fairfold.llm.jaccard_join import JaccardJoin
+from fairfold.llm.jaccard_join import JaccardJoin, group_near_duplicates
 from tests.llm.corpora import DOCUMENTS, smallest_reachable, tangled_corpus, with_clashing_columns
 
 
@@ -32,7 +32,8 @@ def test_groups_and_pairs_match_brute_force(spark, monkeypatch, percent, width,
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS))
     join = JaccardJoin(docs, percent / 100, width, block_bytes=60_000)
     expected = Counter([(doc_id, len(members), components[doc_id]) for doc_id, members in sets] + [(None,) * 3] * 2)
-    assert Counter(map(tuple, join.groups().select("doc_id", "n_shingles", "component_id").collect())) == expected
+    groups = group_near_duplicates(docs, percent / 100, width, block_bytes=60_000)
+    assert Counter(map(tuple, groups.select("doc_id", "n_shingles", "component_id").collect())) == expected
     assert sorted(map(tuple, join.pairs().collect())) == sorted(links)
     assert set(map(tuple, join.copies().collect())) == copies
 
@@ -40,12 +41,12 @@ def test_groups_and_pairs_match_brute_force(spark, monkeypatch, percent, width,
 def test_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(104)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:84])), (3, " ".join(words[21:]))]
-    found = JaccardJoin(spark.createDataFrame(rows, DOCUMENTS)).groups().drop("text")
+    found = group_near_duplicates(spark.createDataFrame(rows, DOCUMENTS)).drop("text")
     assert sorted(map(tuple, found.collect())) == [(1, 100, 1), (2, 80, 1), (3, 79, 3)]
 
 
 def test_an_empty_table_has_no_groups(spark):
-    assert JaccardJoin(spark.createDataFrame([], DOCUMENTS)).groups().collect() == []
+    assert group_near_duplicates(spark.createDataFrame([], DOCUMENTS)).collect() == []
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):
