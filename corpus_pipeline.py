@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fairfold.llm.bpe import Vocabulary, corpus_tokenizer
 from fairfold.llm.corpus import settle
-from fairfold.llm.jaccard_join import JaccardJoin
+from fairfold.llm.jaccard_join import group_near_duplicates
 from fairfold.llm.jobs import DOCUMENTS
 from fairfold.llm.language_id import fit_language_models, identify_languages
 from fairfold.llm.mixing import mix_sources
@@ -35,7 +35,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts without words are groups of their own. Of rows that share an id, the first in sort order stays, and rows
     without an id, which cannot be compared, stay once each.
     """
-    firsts = JaccardJoin(docs.select(COLUMNS)).groups().where("doc_id <=> component_id")
+    firsts = group_near_duplicates(docs.select(COLUMNS)).where("doc_id <=> component_id").select(COLUMNS)
+    # The ids alone tell whether the texts need another shuffle.
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return firsts
     identity = F.col("doc_id"), F.when(F.isnull("doc_id"), F.xxhash64(F.to_json(F.struct(COLUMNS))))
     return firsts.groupBy(*identity).agg(F.min(F.struct(COLUMNS)).alias("first")).select("first.*")
 
