@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairfold.functions.columns import named
 from fairfold.llm.arrays import mix, row_numbers, runs
 from fairfold.llm.components import connected_components, local_components
 from fairfold.llm.corpus import in_groups, settle
@@ -22,7 +23,7 @@ from fairfold.operators.batches import list_array, matrix, split_by, spread
 from fairfold.operators.lookup import Lookup
 from fairfold.operators.ordering import DEFAULT_SEED
 from fairfold.session import shuffle_width
-from fairfold.sources.scratch import release
+from fairfold.sources.scratch import scratch_scope
 
 # Vectors spill within this many standard deviations of the gap that a plane's normal sees between a linked pair.
 SPILL = 0.25
@@ -54,19 +55,18 @@ def near_duplicate_vectors(
         raise ValueError("threshold and miss_rate must be between 0 and 1, and leaf_size positive")
     vectors = checked_vectors(rows)
     usable = vectors.where("embedding IS NOT NULL")
-    points = settle(usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n_copies")))
-    places = _grow_forest(points, math.sqrt(2 - 2 * threshold), miss_rate, leaf_size, seed)
-    links = settle(_compare_leaves(points, places, threshold))
-    release(places)
-
-    components = connected_components(links.selectExpr("vec_id AS a", "root AS b").distinct())
-    totals = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    findings = settle(
-        points.join(totals, "vec_id", "left")
-        .join(components, F.expr("vec_id = node"), "left")
-        .selectExpr("embedding", "coalesce(n_links, 0) + n_copies - 1 AS n_links", "nvl(component, vec_id) AS root")
-    )
-    return usable.join(findings, "embedding").unionByName(vectors.where("embedding IS NULL"), True).selectExpr(
+    with scratch_scope(rows.sparkSession) as keep:
+        points = settle(usable.groupBy("embedding").agg(*named(vec_id="min(vec_id)", n_copies="count(*)")))
+        places = _grow_forest(points, math.sqrt(2 - 2 * threshold), miss_rate, leaf_size, seed)
+        links = settle(_compare_leaves(points, places, threshold), like=points)
+        components = connected_components(links.selectExpr("vec_id AS a", "root AS b"))
+        totals = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+        labelled = points.join(totals, "vec_id", "left").join(components, F.expr("vec_id = node"), "left")
+        results = named(n_links="nvl(n_links, 0) + n_copies - 1", root="nvl(component, vec_id)")
+        findings = keep(settle(labelled.select("embedding", *results), like=points))
+    unusable = vectors.where("embedding IS NULL")
+    joined = usable.join(findings, "embedding").unionByName(unusable, allowMissingColumns=True)
+    return joined.selectExpr(
         "vec_id", "nvl(n_links, 0) AS n_links", "nvl(root, vec_id) AS component_id", "vec_id = component_id AS kept"
     )
 
@@ -86,7 +86,7 @@ def _grow_forest(points: DataFrame, radius: float, miss_rate: float, leaf_size:
         deeper = _descend(nodes.attach(spread(members)).selectExpr("*", *plan), SPILL * radius, seed)
         unsplit = nodes.attach(places, "left").where("centre IS NULL").select("vec_id", "node")
         places = settle(unsplit.unionByName(deeper))
-        crowded = settle(places.groupBy("node").count().where(f"count > {SLICE_VECTORS}"))
+        crowded = settle(places.groupBy("node").count().where(f"count > {SLICE_VECTORS}"), like=points)
         if crowded.isEmpty():
             break
         members = settle(places.join(crowded, "node", "left_semi").join(points.drop("n_copies"), "vec_id"))
