@@ -1,6 +1,7 @@
 """NumPy building blocks for hashes, runs and rows of unequal length."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
@@ -51,6 +52,15 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(changes))
 
 
+def distinct_in_rows(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each of consecutive rows, in order, and the number of the row of each."""
+    values, rows = values.copy(), row_numbers(lengths)
+    for start, end in pairwise(bounds_of(lengths).tolist()):
+        values[start:end].sort()
+    firsts, _ = runs(rows, values)
+    return values[firsts], rows[firsts]
+
+
 def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that weigh at most ``limit``, or hold a single heavier item."""
     bounds, start = bounds_of(weights), 0

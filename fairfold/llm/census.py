@@ -10,23 +10,27 @@ about one feature in 3,000 is confused with another. Counts may thus be too high
 occurrences of a feature get the same answer.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from operator import attrgetter
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from fairfold.llm.arrays import SortedHashes, runs
+from fairfold.llm.arrays import SortedHashes, portions, runs
 from fairfold.llm.corpus import Blocks
 from fairfold.llm.texts import byte_strings
 
 MAX_COUNT = 2**16 - 1
+# A block is read in portions, whose working arrays stay in the processor's cache and reuse their memory.
+PORTION_BYTES = 2**19
 PARCEL = "block int, bucket int, keys binary, counts binary, marks binary"
 
 
 class Features(NamedTuple):
-    """The occurrences in a block: a 64-bit hash and maybe a 32-bit mark each, and what else is known of them."""
+    """The occurrences in some rows: a 64-bit hash and maybe a 32-bit mark each, and what else is known of them."""
 
     hashes: np.ndarray
     details: Any
@@ -45,38 +49,49 @@ def census(
     find: Callable[[pa.Table], Features],
     conclude: Callable[[pa.Table, Features, Answer], pa.Table],
     schema: str,
+    counted: Callable[[Features], np.ndarray] = attrgetter("hashes"),
 ) -> DataFrame:
-    """Count the features that ``find`` sees in all blocks, and return what ``conclude`` makes of each block."""
+    """Count the features that ``find`` sees in all rows, and return what ``conclude`` makes of the same rows.
+
+    Both are given a few rows at a time. ``counted`` picks the hashes that add to the counts, if there are no marks.
+    """
     n_buckets = blocks.count
 
-    def keys_of(features: Features) -> np.ndarray:
-        return (features.hashes >> 32) * n_buckets >> 32 << 32 | features.hashes & 0xFFFFFFFF
+    def keys_of(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> 32) * n_buckets >> 32 << 32 | hashes & 0xFFFFFFFF
 
     def report(block: pa.Table) -> pa.Table:
-        features = find(block)
-        keys, marks = keys_of(features), features.marks
-        if marks is None:
+        keys, marks = zip(*((keys_of(counted(found)), found.marks) for found in map(find, _portions(block))))
+        keys = np.concatenate(keys)
+        if marks[0] is None:
             keys.sort()
-            starts, counts = runs(keys)
+            (starts, counts), marks = runs(keys), None
         else:
             order = np.argsort(keys)
             keys = keys[order]
             starts, counts = runs(keys)
-            marks = np.minimum.reduceat(marks[order], starts)
+            marks = np.minimum.reduceat(np.concatenate(marks)[order], starts)
         return _pack(np.full(len(starts), block["block"][0].as_py(), np.int32), keys[starts], counts, marks)
 
     def hear(block: pa.Table, parcels: pa.Table) -> pa.Table:
-        features = find(block)
         _, keys, counts, marks = _unpack(parcels)
-        at = SortedHashes(keys).find(keys_of(features))
-        marks = None if features.marks is None else np.append(marks, np.uint32(0))[at]
-        return conclude(block, features, Answer(np.append(counts, np.uint16(1))[at], marks))
+        repeated, counts, marks = SortedHashes(keys), np.append(counts, np.uint16(1)), np.append(marks, np.uint32(0))
+        results = []
+        for rows in _portions(block):
+            found = find(rows)
+            at = repeated.find(keys_of(found.hashes))
+            results.append(conclude(rows, found, Answer(counts[at], None if found.marks is None else marks[at])))
+        return pa.concat_tables(results)
 
     reports = blocks.rows.groupBy("block").applyInArrow(report, PARCEL).repartitionById(blocks.n_tasks, "bucket")
     answers = reports.groupBy("bucket").applyInArrow(_answer, PARCEL).repartitionById(blocks.n_tasks, "block")
     return blocks.rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(hear, schema)
 
 
+def _portions(block: pa.Table) -> Iterator[pa.Table]:
+    return (block[part] for part in portions(pc.binary_length(block["text"]).to_numpy(), PORTION_BYTES))
+
+
 def _answer(parcels: pa.Table) -> pa.Table:
     """Add up one bucket, and address each repeated feature to the blocks that reported it."""
     senders, keys, counts, marks = _unpack(parcels)

@@ -3,8 +3,8 @@
 Every window of ``k`` words is an edge from the node of its first ``k - 1`` words to the node of its last, so a
 document is a walk through the graph.
 
-1. A census finds the repeated edges. Only they enter the graph, and each document's runs of them are its *walks*.
-   Walks also end at landmark nodes, picked by hash, so that near copies consist mostly of equal walks.
+1. A census finds the edges that several documents have. Only they enter the graph, and a document's runs of them are
+   its *walks*. Walks also end at landmark nodes, picked by hash, so near copies consist mostly of equal walks.
 2. A node is a *junction* unless all walks enter and leave it alike. Joining the junctions to the distinct walks
    cuts them into *unitigs*: paths without a branch, which every document that touches them follows to the end.
 3. A unitig's *source* is its earliest place in the corpus. Unitigs that follow each other both in a walk and at
@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairfold.llm.arrays import mix, ranges, row_numbers, runs
+from fairfold.functions.columns import named
+from fairfold.llm.arrays import distinct_in_rows, mix, ranges, row_numbers, runs
 from fairfold.llm.census import Answer, Features, census
 from fairfold.llm.corpus import BLOCK_BYTES, Blocks, digest, settle
 from fairfold.llm.spans import SPANS, Span, cut_spans, outside
@@ -52,17 +53,18 @@ def repeated_spans(docs: DataFrame, k: int = 13, block_bytes: int = BLOCK_BYTES)
     if k < 2:
         raise ValueError("k must be at least 2")
     schema = "doc_id bigint, text_key bigint, start int, phrase string"
-    found = census(Blocks.of(docs, block_bytes), partial(_edges, k), partial(_walks, k), schema)
+    found = census(Blocks.of(docs, block_bytes), partial(_edges, k), partial(_walks, k), schema, _once_per_document)
     places = settle(found.selectExpr("*", f"{digest('phrase')} AS walk"))
-    origin = F.expr("min(struct(doc_id, start)) AS origin")
-    walks = settle(places.groupBy("walk").agg(origin, F.first("phrase").alias("phrase")))
+    holders = named(origin="min(struct(doc_id, start))", last_doc="max(doc_id)", phrase="first(phrase)")
+    walks = settle(places.groupBy("walk").agg(*holders))
     unitigs = _unitigs(walks, k)
     sources = settle(
         unitigs.groupBy("first_edge", "path_hash").agg(
             F.expr("min(struct(origin.doc_id, origin.start + skip AS start, walk, skip)) AS source")
         )
     )
-    verified = _verify(_chain(unitigs.join(sources, ["first_edge", "path_hash"]), k), walks)
+    repeated = unitigs.join(sources, ["first_edge", "path_hash"]).where("source.doc_id < last_doc")
+    verified = _verify(_chain(repeated, k), walks)
     spans = settle(
         places.drop("phrase")
         .join(verified, "walk")
@@ -91,6 +93,11 @@ def _edges(k: int, block: pa.Table) -> Features:
     return Features(mix(tails) + word_hashes[firsts + k - 1], (texts, words, n_edges, firsts, leaves_landmark))
 
 
+def _once_per_document(edges: Features) -> np.ndarray:
+    _, _, n_edges, *_ = edges.details
+    return distinct_in_rows(edges.hashes, n_edges)[0]
+
+
 def _walks(k: int, block: pa.Table, edges: Features, answer: Answer) -> pa.Table:
     texts, words, n_edges, firsts, leaves_landmark = edges.details
     repeated = np.flatnonzero(answer.counts > 1)
@@ -110,7 +117,7 @@ def _walks(k: int, block: pa.Table, edges: Features, answer: Answer) -> pa.Table
 
 def _unitigs(walks: DataFrame, k: int) -> DataFrame:
     """Cut the distinct walks at the junctions. A unitig starts ``skip`` edges into its walk and has ``n_edges``."""
-    spelled = walks.selectExpr("walk", "origin", WORDS).selectExpr("*", f"size(words) - {k - 1} AS length")
+    spelled = walks.selectExpr("walk", WORDS).selectExpr("*", f"size(words) - {k - 1} AS length")
     visits = spelled.selectExpr("*", "explode(sequence(0, length)) AS skip").selectExpr(
         "walk",
         "skip",
@@ -129,12 +136,13 @@ def _unitigs(walks: DataFrame, k: int) -> DataFrame:
     between_cuts = "arrays_zip(array_prepend(cuts, 0), array_append(cuts, length))"
     unitigs = settle(
         walks.join(cuts, "walk", "left")
-        .selectExpr("walk", "origin", WORDS, "coalesce(cuts, array()) AS cuts")
+        .selectExpr("walk", "origin", "last_doc", WORDS, "coalesce(cuts, array()) AS cuts")
         .selectExpr("*", f"size(words) - {k - 1} AS length")
-        .selectExpr("walk", "origin", "words", f"inline({between_cuts}) AS (skip, stop)")
+        .selectExpr("walk", "origin", "last_doc", "words", f"inline({between_cuts}) AS (skip, stop)")
         .selectExpr(
             "walk",
             "origin",
+            "last_doc",
             "skip",
             "stop - skip AS n_edges",
             f"xxhash64(slice(words, skip + 1, {k})) AS first_edge",

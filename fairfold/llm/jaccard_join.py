@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairfold.llm.arrays import bounds_of, ranges, row_numbers, runs
+from fairfold.llm.arrays import bounds_of, distinct_in_rows, ranges
 from fairfold.llm.census import Answer, Features, census
 from fairfold.llm.components import connected_components, local_components
 from fairfold.llm.corpus import BLOCK_BYTES, Blocks, in_groups, settle, with_findings
@@ -198,12 +198,7 @@ def _shingles(width: int, block: pa.Table) -> Features:
     padded = np.zeros(padded_bounds[-1], np.uint64)
     padded[ranges(padded_bounds[:-1], n_words)] = texts.hashes(words.starts, words.ends)
     counts = np.maximum(n_words - width + 1, np.sign(n_words))
-    hashes = window_hashes(padded, width)[ranges(padded_bounds[:-1], counts)]
-    for start, end in pairwise(bounds_of(counts).tolist()):
-        hashes[start:end].sort()
-    rows = row_numbers(counts)
-    distinct, _ = runs(rows, hashes)
-    return Features(hashes[distinct], rows[distinct])
+    return Features(*distinct_in_rows(window_hashes(padded, width)[ranges(padded_bounds[:-1], counts)], counts))
 
 
 def _profiles(threshold: Fraction, block: pa.Table, shingles: Features, answer: Answer) -> pa.Table:

@@ -150,7 +150,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 def _pieces(min_length: int, crowd: int, block: pa.Table, anchors: Features, answer: Answer) -> pa.Table:
     """Cut out the windows whose anchors are repeated.
 
-    A piece with a crowded anchor has no home. If an earlier document of this block has the very same piece, it has
+    A piece with a crowded anchor has no home. If an earlier one of these documents has the very same piece, it has
     no content either: it is a repeat as a whole, and only the earlier one needs a second census.
     """
     texts, origins, stretches = anchors.details

@@ -111,16 +111,18 @@ class _Search:
         return self.cells.cells_in_reach(asking).where("_cell != _home").drop("_bound")
 
     def reach_for(self, found: DataFrame, recall: float) -> float:
-        """The smallest reach that gives a sample of the queries the wanted share of their exact neighbours."""
+        """The smallest reach whose recall on a sample of the queries is a standard error above the wanted one."""
         share = PILOT_QUERIES / max(found.count(), 1)
         identity = [name for name in found.columns if name not in _SEARCH_STATE]
         pilot = found.where(f"{random_fraction(DEFAULT_SEED, 'reach', *identity)} < double({share})")
         exact_radius = F.min(F.array_max("neighbours.distance")).over(Window.partitionBy(*map(quoted, identity)))
+        found_share = "size(filter(neighbours.distance, apart -> apart <= _radius)) / size(neighbours)"
         recalls = (
             self.across_borders(pilot.withColumn("_reach", F.explode(constant(REACHES, "array<double>"))))
             .withColumn("_radius", exact_radius)
+            .where("size(neighbours) > 0")
             .groupBy("_reach")
-            .agg(F.expr("avg(size(filter(neighbours.distance, apart -> apart <= _radius)) / size(neighbours))"))
+            .agg(F.expr(f"avg({found_share}) - stddev_pop({found_share}) / sqrt(count(*))"))
         )
         return min((reach for reach, reached in recalls.collect() if reached >= recall), default=1.0)
 
