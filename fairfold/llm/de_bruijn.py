@@ -156,9 +156,10 @@ def _unitigs(walks: DataFrame, k: int) -> DataFrame:
 def _chain(unitigs: DataFrame, k: int) -> DataFrame:
     """Merge the unitigs of a walk that also follow each other at their source. No walk outgrows one document."""
     along = "OVER (PARTITION BY walk ORDER BY skip)"
+    follows = f"diagonal <=> lag(diagonal) {along} AND skip <=> lag(skip + n_edges) {along}"
     return (
         unitigs.selectExpr("walk", "skip", "n_edges", "source", "struct(source.walk, source.skip - skip) AS diagonal")
-        .selectExpr("*", f"int(NOT diagonal <=> lag(diagonal) {along}) AS breaks")
+        .selectExpr("*", f"int(NOT ({follows})) AS breaks")
         .selectExpr("*", f"sum(breaks) {along} AS span_no")
         .groupBy("walk", "span_no")
         .agg(
