@@ -119,7 +119,8 @@ def impurity_importance(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Rank a dataset's features by how much impurity they remove in the forest of ``random_forest``."""
-    fitted = fit_candidates(dataset_samples(spark, data_dir, dataset), CLASSES, {MODEL: Forest(n_trees, max_samples=max_samples)}, seed)
+    forest = Forest(n_trees, max_samples=max_samples)
+    fitted = fit_candidates(dataset_samples(spark, data_dir, dataset), CLASSES, {MODEL: forest}, seed)
     ranked = _ranked_importances(fitted, MODEL, Catalog(spark, data_dir), dataset)
     return ranked.withColumn("in_top_10", F.col("place") <= TOP_FEATURES)
 
