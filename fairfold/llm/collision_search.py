@@ -6,6 +6,7 @@ every shard in blocks.
 """
 
 import math
+from collections.abc import Iterable
 from statistics import NormalDist
 
 import numpy as np
@@ -20,6 +21,9 @@ from fairfold.session import shuffle_width
 
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 8192
+# The collision counters of so many queries stay in the processor's cache.
+QUERIES_AT_ONCE = 96
+N_PAGES = 128
 # Windows reach this many times the search radius to either side of the query.
 HALF_WIDTH = 1.2
 FIRST_RADIUS = 0.25
@@ -27,7 +31,11 @@ FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.flo
 
 
 class CollisionIndex:
-    """For each of many random directions, the vectors of one shard sorted by their projection on it."""
+    """For each of many random directions, the vectors of one shard sorted by their projection on it.
+
+    Each sorted array is cut into pages, and a bitmap holds the vectors before each page. The vectors in a window are
+    then the difference of two bitmaps, however wide it is. Windows are rounded outward, so no collision is lost.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, n_projections: int, recall: float, seed: int):
         self.ids = ids
@@ -35,41 +43,77 @@ class CollisionIndex:
         self.directions = np.random.default_rng(seed).standard_normal((n_projections, vectors.shape[1]))
         projections = self.directions @ (self.vectors.T / self.lengths)
         order = np.argsort(projections, axis=1)
-        # The arrays are laid end to end, too far apart for any window to reach the next, so one search serves all.
-        spacing = 2 * (np.linalg.norm(self.directions, axis=1).max() + 4 * HALF_WIDTH)
-        self.shifts = spacing * np.arange(n_projections)
-        self.positions = (np.take_along_axis(projections, order, axis=1) + self.shifts[:, None]).ravel()
-        self.members = order.ravel()
+        self.positions = np.take_along_axis(projections, order, axis=1)
+        self.page_size = math.ceil(len(ids) / N_PAGES)
+        self.before_page = np.zeros((n_projections, N_PAGES + 1, math.ceil(len(ids) / 8)), np.uint8)
+        next_pages = np.arange(len(ids)) // self.page_size + 1
+        for bitmaps, members in zip(self.before_page, order):
+            np.add.at(bitmaps, (next_pages, members >> 3), (1 << (members & 7)).astype(np.uint8))
+        for page in range(N_PAGES):
+            self.before_page[:, page + 1] |= self.before_page[:, page]
         self.threshold = collision_threshold(n_projections, recall)
 
-    def search(self, query_id: int, query: np.ndarray, length: float, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and cosines of the ``k`` nearest verified vectors.
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
+        """Rows of ``FOUND``: for each query, the ``k`` nearest of the vectors that were verified.
 
-        Virtual rehashing widens the windows around the query, counting only the entries that they gain, until the
-        radius covers the k-th distance found. No two directions are further apart than 2, so by then all are verified.
+        Virtual rehashing widens the windows around a query until the radius covers the k-th distance found. No two
+        directions are further apart than 2, so by then all are verified.
         """
-        centres = self.directions @ query / length + self.shifts
-        lows = highs = np.searchsorted(self.positions, centres).tolist()
-        collisions = np.zeros(len(self.ids), np.int64)
-        is_open = self.ids != query_id
-        ids, scores, radius = self.ids[:0], np.empty(0), FIRST_RADIUS
-        while True:
-            reach = HALF_WIDTH * radius
-            wider_lows, wider_highs = np.searchsorted(self.positions, [centres - reach, centres + reach]).tolist()
-            gained = [self.members[start:end] for start, end in zip(wider_lows + highs, lows + wider_highs)]
-            collisions += np.bincount(np.concatenate(gained), minlength=len(collisions))
-            lows, highs = wider_lows, wider_highs
-
-            frequent = np.flatnonzero(is_open & (collisions >= (self.threshold if radius < 2 else 0)))
-            is_open[frequent] = False
-            cosines = (self.vectors[frequent] * query).sum(axis=1) / (self.lengths[frequent] * length)
-            ids, scores = np.append(ids, self.ids[frequent]), np.append(scores, cosines)
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            kth_distance = math.sqrt(np.clip(2 - 2 * scores[-1], 0, 4)) if len(ids) == k else 2
-            if kth_distance <= radius:
-                return ids, scores
-            radius = min(2 * radius, radius + FIRST_RADIUS * 2, kth_distance)
+        queries, lengths = rescaled(queries)
+        centres = self.directions @ (queries.T / lengths)
+        is_open = self.ids != query_ids[:, None]
+        ids, scores = [self.ids[:0]] * len(queries), [np.empty(0)] * len(queries)
+        active, radii = np.arange(len(queries)), np.full(len(queries), FIRST_RADIUS)
+        while len(active):
+            frequent = (self._frequent(centres[:, active], HALF_WIDTH * radii) | (radii >= 2)[:, None]) & is_open[active]
+            is_open[active] &= ~frequent
+            for query, new in zip(active, map(np.flatnonzero, frequent)):
+                cosines = np.einsum("ij,j->i", self.vectors[new], queries[query]) / (self.lengths[new] * lengths[query])
+                verified = np.append(ids[query], self.ids[new]), np.append(scores[query], cosines)
+                ids[query], scores[query] = _best(*verified, k)
+            kth_scores = np.array([scores[query][-1] if len(scores[query]) == k else -1 for query in active])
+            kth_distances = np.sqrt(np.clip(2 - 2 * kth_scores, 0, 4))
+            wider = np.minimum.reduce([2 * radii, radii + FIRST_RADIUS * 2, kth_distances])
+            active, radii = active[kth_distances > radii], wider[kth_distances > radii]
+        owners = np.repeat(query_ids, list(map(len, ids)))
+        return pa.table([owners, np.concatenate(ids), np.concatenate(scores)], schema=FOUND)
+
+    def _frequent(self, centres: np.ndarray, reaches: np.ndarray) -> np.ndarray:
+        """For each query and vector, whether the vector is in at least ``threshold`` of the query's windows."""
+
+        def window(positions: np.ndarray, before_page: np.ndarray, centre: np.ndarray) -> np.ndarray:
+            lows, highs = np.searchsorted(positions, [centre - reaches, centre + reaches])
+            return before_page[-(-highs // self.page_size)] ^ before_page[lows // self.page_size]
+
+        windows = map(window, self.positions, self.before_page, centres)
+        bitmaps = often_set(windows, (len(reaches), self.before_page.shape[2]), self.threshold)
+        return np.unpackbits(bitmaps, axis=1, count=len(self.ids), bitorder="little").view(bool)
+
+
+def often_set(bitmaps: Iterable[np.ndarray], shape: tuple[int, ...], threshold: int) -> np.ndarray:
+    """The bits that are set in at least ``threshold`` of the byte arrays.
+
+    Every bit has a binary counter whose digits lie in separate arrays, so one operation advances many counters. They
+    start ``threshold`` short of overflowing, and the overflow is the answer.
+    """
+    n_digits = threshold.bit_length()
+    start = 2**n_digits - threshold
+    *digits, overflow = (np.full(shape, 0xFF * (start >> place & 1), np.uint8) for place in range(n_digits + 1))
+    for carry in bitmaps:
+        for digit in digits:
+            added, carry = carry, digit & carry
+            digit ^= added
+        overflow |= carry
+    return overflow
+
+
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` highest scores with their ids, in order. Ties go to the smaller id."""
+    if len(scores) > k:
+        contending = scores >= np.partition(scores, -k)[-k]
+        ids, scores = ids[contending], scores[contending]
+    best = np.lexsort((ids, -scores))[:k]
+    return ids[best], scores[best]
 
 
 def collision_threshold(n_projections: int, recall: float) -> int:
@@ -115,10 +159,8 @@ def nearest_neighbours(
         if not len(shard) or not len(block):
             return FOUND.empty_table()
         index = CollisionIndex(shard["vec_id"].to_numpy(), matrix(shard["embedding"]), n_projections, recall, seed)
-        query_ids = block["vec_id"].to_numpy()
-        ids, scores = zip(*(index.search(*query, k) for query in zip(query_ids, *rescaled(matrix(block["embedding"])))))
-        owners = np.repeat(query_ids, [len(found) for found in ids])
-        return pa.table([owners, np.concatenate(ids), np.concatenate(scores)], schema=FOUND)
+        parts = (block.slice(start, QUERIES_AT_ONCE) for start in range(0, len(block), QUERIES_AT_ONCE))
+        return pa.concat_tables(index.search(part["vec_id"].to_numpy(), matrix(part["embedding"]), k) for part in parts)
 
     shards = in_tiles(vectors, f"pmod(xxhash64(vec_id), {n_shards})", f"explode(sequence(0L, {n_blocks - 1}))")
     blocks = in_tiles(queries, f"explode(sequence(0L, {n_shards - 1}))", f"pmod(xxhash64(vec_id), {n_blocks})")

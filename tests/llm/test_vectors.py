@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from fairfold.llm import collision_search, projection_forest
-from fairfold.llm.collision_search import nearest_neighbours
+from fairfold.llm.collision_search import nearest_neighbours, often_set
 from fairfold.llm.projection_forest import near_duplicate_vectors
 from tests.llm.corpora import smallest_reachable, with_clashing_columns
 
@@ -21,6 +21,21 @@ def cosines(points: np.ndarray) -> np.ndarray:
     return units @ units.T - 9 * np.eye(len(points))
 
 
+@pytest.mark.parametrize("threshold", [0, 1, 7, 8, 9, 20, 21])
+def test_bit_counters_agree_with_plain_sums(threshold):
+    bits = np.random.default_rng(0).random((20, 3, 400)) < np.linspace(0, 1, 400)
+    found = often_set(np.packbits(bits, axis=2), (3, 50), threshold)
+    assert np.array_equal(np.unpackbits(found, axis=1), bits.sum(axis=0) >= threshold)
+
+
+def test_a_crowd_of_copies_gives_its_smallest_ids(spark):
+    points = np.random.default_rng(2).standard_normal((900, 37))
+    points[::3] = points[0]
+    vectors = table(spark, enumerate(points.tolist()))
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 6")).orderBy("rank").collect()
+    assert [row.vec_id for row in found] == [0, 3, 9, 12, 15]
+
+
 def test_search_reaches_its_recall_with_exact_scores(spark, monkeypatch):
     monkeypatch.setattr(collision_search, "BLOCK_QUERIES", 30)
     points = np.random.default_rng(0).standard_normal((4000, 48))
