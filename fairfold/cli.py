@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from types import UnionType
 from typing import Any, Literal, get_args, get_origin
 
@@ -16,15 +16,15 @@ from fairfold.sources.results import publish
 SHOWN_ROWS = 20
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS, program: str = "fairfold") -> int:
     """Run one job and show the start of its result. Bad input and failed checks give exit status 1."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs, program).parse_args(arguments))
     name, data_dir, output_dir = options.pop("job"), options.pop("input"), options.pop("output")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("fairfold").setLevel(logging.INFO)
     spark = build_session(options.pop("master"), dict(options.pop("conf")))
 
-    job = JOBS[name]
+    job = jobs[name]
     try:
         if "output_dir" in inspect.signature(job).parameters:
             result = job(spark, data_dir, output_dir, **options)
@@ -40,16 +40,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job], program: str) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--input", required=True, help="folder that holds the input tables")
     shared.add_argument("--output", help="folder that receives the results")
     shared.add_argument("--master", help="Spark master; by default spark-submit decides")
     shared.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark setting")
 
-    parser = argparse.ArgumentParser(prog="fairfold", description="Run one job over a folder of tables.")
+    parser = argparse.ArgumentParser(prog=program, description="Run one job over a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job).replace("``", "")
         summary = purpose.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, parents=[shared], help=summary, description=purpose), job)
