@@ -65,7 +65,8 @@ class CollisionIndex:
         ids, scores = [self.ids[:0]] * len(queries), [np.empty(0)] * len(queries)
         active, radii = np.arange(len(queries)), np.full(len(queries), FIRST_RADIUS)
         while len(active):
-            frequent = (self._frequent(centres[:, active], HALF_WIDTH * radii) | (radii >= 2)[:, None]) & is_open[active]
+            frequent = self._frequent(centres[:, active], HALF_WIDTH * radii) | (radii >= 2)[:, None]
+            frequent &= is_open[active]
             is_open[active] &= ~frequent
             for query, new in zip(active, map(np.flatnonzero, frequent)):
                 cosines = np.einsum("ij,j->i", self.vectors[new], queries[query]) / (self.lengths[new] * lengths[query])

@@ -1,4 +1,4 @@
-"""The operators applied to whole tables, with their production parameters."""
+"""The operators applied to whole tables. The defaults are the production parameters."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,10 +8,11 @@ from fairfold.llm.de_bruijn import remove_repeated_words
 from fairfold.llm.jaccard_join import group_near_duplicates
 from fairfold.llm.language_id import fit_language_models, identify_languages
 from fairfold.llm.main_text import extract_main_text
-from fairfold.llm.mixing import mix_sources
+from fairfold.llm.mixing import mix_sources, repetition_rates
 from fairfold.llm.projection_forest import near_duplicate_vectors
 from fairfold.llm.suffix_dedup import remove_repeated_bytes
 from fairfold.llm.training_shards import write_training_shards
+from fairfold.operators.ordering import DEFAULT_SEED
 from fairfold.sources.tables import WEB_PAGES, Table
 
 DOCUMENTS = Table(
@@ -23,14 +24,16 @@ EMBEDDINGS = Table("embeddings", {"vec_id": "bigint", "embedding": "array<float>
 N_REMOVED = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed"
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more."""
-    return group_near_duplicates(DOCUMENTS.read(spark, data_dir, "text")).drop("text")
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.8, shingle_words: int = 5
+) -> DataFrame:
+    """Group the documents whose sets of word shingles have a Jaccard similarity of ``threshold`` or more."""
+    return group_near_duplicates(DOCUMENTS.read(spark, data_dir, "text"), threshold, shingle_words).drop("text")
 
 
-def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, what goes and what stays when 50-byte strings of earlier documents are removed."""
-    return remove_repeated_bytes(DOCUMENTS.read(spark, data_dir, "text")).selectExpr(
+def repeated_bytes(spark: SparkSession, data_dir: str, *, min_length: int = 50) -> DataFrame:
+    """Per document, what goes and what stays when ``min_length`` bytes that an earlier document has are removed."""
+    return remove_repeated_bytes(DOCUMENTS.read(spark, data_dir, "text"), min_length).selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
         N_REMOVED,
@@ -39,21 +42,21 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, what goes and what stays when 13-word sequences of earlier documents are removed."""
-    cleaned = remove_repeated_words(DOCUMENTS.read(spark, data_dir, "text"))
+def repeated_words(spark: SparkSession, data_dir: str, *, k: int = 13) -> DataFrame:
+    """Per document, what goes and what stays when ``k`` words in a row that an earlier document has are removed."""
+    cleaned = remove_repeated_words(DOCUMENTS.read(spark, data_dir, "text"), k)
     return cleaned.selectExpr("doc_id", "n_words", N_REMOVED, "sha2(kept, 256) AS kept_sha256")
 
 
-def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five nearest vectors by cosine, among all, of every vector whose id is divisible by 50."""
+def embedding_neighbours(spark: SparkSession, data_dir: str, *, k: int = 5, recall: float = 0.95) -> DataFrame:
+    """The ``k`` nearest vectors by cosine, among all, of every vector whose id is divisible by 50."""
     vectors = EMBEDDINGS.read(spark, data_dir)
-    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k, recall)
 
 
-def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the vectors whose cosine is 0.95 or more, and mark the first of each group as kept."""
-    return near_duplicate_vectors(EMBEDDINGS.read(spark, data_dir))
+def embedding_duplicates(spark: SparkSession, data_dir: str, *, threshold: float = 0.95) -> DataFrame:
+    """Group the vectors whose cosine is ``threshold`` or more, and mark the first of each group as kept."""
+    return near_duplicate_vectors(EMBEDDINGS.read(spark, data_dir), threshold)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +73,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A shuffled mix as large as the corpus, in which each source weighs the square root of its characters."""
-    return mix_sources(DOCUMENTS.read(spark, data_dir))
+def source_mix(spark: SparkSession, data_dir: str, *, temperature: float = 2.0, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A shuffled mix as large as the corpus, in which small sources count for more.
+
+    Each source weighs its characters to the power ``1 / temperature``.
+    """
+    docs = DOCUMENTS.read(spark, data_dir)
+    return mix_sources(docs, repetition_rates(docs, temperature=temperature), seed)
 
 
-def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+def token_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode every document, and give the digests of its ids and of the decoded text."""
     docs = DOCUMENTS.read(spark, data_dir, "text")
     encoded = corpus_tokenizer(docs, Vocabulary.load(tokenizer_file)).encode(docs, round_trip=True)
@@ -88,8 +95,31 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | N
 
 
 def training_shards(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    tokenizer_file: str | None = None,
+    sequence_length: int = 2048,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Write the corpus as binary shards of 2,048-token sequences in training order, and return their index."""
-    tokenizer = general_tokenizer(spark, Vocabulary.load(tokenizer_file))
-    return write_training_shards(DOCUMENTS.read(spark, data_dir, "text"), tokenizer, output_dir).index()
+    """Write the corpus as binary shards of token sequences in training order, and return their index."""
+    docs, tokenizer = DOCUMENTS.read(spark, data_dir, "text"), general_tokenizer(spark, Vocabulary.load(tokenizer_file))
+    return write_training_shards(docs, tokenizer, output_dir, sequence_length, seed=seed).index()
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        page_texts,
+        document_languages,
+        near_duplicate_groups,
+        repeated_bytes,
+        repeated_words,
+        embedding_duplicates,
+        embedding_neighbours,
+        source_mix,
+        token_round_trip,
+        training_shards,
+    )
+}
