@@ -3,7 +3,8 @@
 Most shingles or substrings of a corpus occur once, and proving that is the bulk of any exact deduplication. Here
 it costs about four shuffled bytes per feature: each block sends its distinct features, packed into arrays, to
 the buckets that count them, and hears back only about the repeated ones. A feature that is in every document
-is sent once per block.
+is sent once per block. The arrays get shorter as blocks get more numerous, so a corpus of many terabytes wants
+larger blocks; at worst a feature costs one shuffled row.
 
 A feature is known by its bucket and 32 more bits. There are as many buckets as blocks, so at any corpus size
 about one feature in 3,000 is confused with another. Counts may thus be too high, but never too low, and all
