@@ -1,9 +1,9 @@
 """Near-duplicate embeddings, found in the leaves of a forest of random-projection trees with spill.
 
 Equal vectors are entered once. Every tree halves the others again and again by random hyperplanes through their
-centre, and a vector close to a plane goes to both sides. Leaves that stay crowded are split further around centres
-of their own. All vectors of a leaf are then compared exactly, in tiles of bounded size. A pair counts only in the
-first leaf that it shares, so links are counted, and components built, without ever listing the pairs.
+centre, and a vector close to a plane goes to both sides. Pairs near the centre are parted more often, so their vectors
+enter more trees. All vectors of a leaf, however crowded, are then compared exactly, in tiles of bounded size. A pair
+counts only in the first leaf that it shares, so links are counted, and components built, without listing the pairs.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairfold.functions.columns import named
-from fairfold.llm.arrays import mix, row_numbers, runs
+from fairfold.llm.arrays import bounds_of, mix, row_numbers, runs
 from fairfold.llm.components import connected_components, local_components
 from fairfold.llm.corpus import in_groups, settle
 from fairfold.llm.vectors import checked_vectors, rescaled, unit_rows
@@ -27,13 +27,11 @@ from fairfold.sources.scratch import scratch_scope
 
 # Vectors spill within this many standard deviations of the gap that a plane's normal sees between a linked pair.
 SPILL = 0.25
-# With that spill, a plane parts a linked pair with this probability times their distance over the node's spread.
+# With that spill, a plane parts a linked pair with this probability times their gap over their distance from the centre.
 PARTING_CHANCE = 0.158
 N_DIRECTIONS = 1024
-# A larger leaf is split further if it can be, and otherwise compared in slices of this size.
+# A larger leaf is compared in slices of this size, each with every other.
 SLICE_VECTORS = 1024
-LEVELS_PER_REFINEMENT = 3
-MAX_REFINEMENTS = 12
 ROUTED_VALUES = 2**20
 BIN_ROWS = 8192
 LINKS = "vec_id bigint, n_links bigint, root bigint"
@@ -75,23 +73,14 @@ def _grow_forest(points: DataFrame, radius: float, miss_rate: float, leaf_size:
     """One row for each ``vec_id`` and ``node`` that is a leaf with it. Vectors of one length share a root."""
     members = points.selectExpr("vec_id", "embedding", "bigint(size(embedding)) AS node")
     places = members.drop("embedding")
-    levels = f"ceil(log2(n_points / {leaf_size}))"
-    together = f"pow(1 - {PARTING_CHANCE * radius} / spread, levels)"
-    plan = f"{levels} AS levels", f"ceil({math.log(miss_rate)} / log1p(-{together})) AS n_trees"
-    for _ in range(1 + MAX_REFINEMENTS):
-        # A node that is no wider than a link holds near copies, which a split could only part.
-        nodes = Lookup(_centres(members).where(f"n_points > {leaf_size} AND spread > {radius}"), ["node"])
-        if nodes.table.isEmpty():
-            break
-        deeper = _descend(nodes.attach(spread(members)).selectExpr("*", *plan), SPILL * radius, seed)
-        unsplit = nodes.attach(places, "left").where("centre IS NULL").select("vec_id", "node")
-        places = settle(unsplit.unionByName(deeper))
-        crowded = settle(places.groupBy("node").count().where(f"count > {SLICE_VECTORS}"), like=points)
-        if crowded.isEmpty():
-            break
-        members = settle(places.join(crowded, "node", "left_semi").join(points.drop("n_copies"), "vec_id"))
-        plan = f"{LEVELS_PER_REFINEMENT} AS levels", "1 AS n_trees"
-    return places
+    # A node that is no wider than a link holds near copies, which a split could only part.
+    nodes = Lookup(_centres(members).where(f"n_points > {leaf_size} AND spread > {radius}"), ["node"])
+    if nodes.table.isEmpty():
+        return places
+    levels = f"ceil(log2(n_points / {leaf_size})) AS levels"
+    leaves = _descend(nodes.attach(spread(members)).selectExpr("*", levels), radius, miss_rate, seed)
+    unsplit = nodes.attach(places, "left").where("centre IS NULL").select("vec_id", "node")
+    return settle(unsplit.unionByName(leaves))
 
 
 def _centres(members: DataFrame) -> DataFrame:
@@ -116,14 +105,27 @@ def _centres(members: DataFrame) -> DataFrame:
     )
 
 
-def _descend(members: DataFrame, margin: float, seed: int) -> DataFrame:
-    """Route the members of each node down ``n_trees`` subtrees of ``levels`` levels. A node's id picks its plane."""
+def _trees_needed(distances: np.ndarray, levels: int, radius: float, miss_rate: float) -> np.ndarray:
+    """The trees in which a vector at each distance from the centre finds its links to vectors no farther out."""
+    # The partner that is easiest to part from a vector lies a little nearer to the centre.
+    parted = PARTING_CHANCE * radius / np.sqrt(np.maximum(distances, radius) ** 2 - radius**2 / 3)
+    return np.ceil(math.log(miss_rate) / np.log1p(-((1 - parted) ** levels))).astype(np.int64)
 
-    def route(node: int, rows: pa.RecordBatch, directions: np.ndarray) -> pa.RecordBatch:
-        n_trees = rows["n_trees"][0].as_py()
-        centred = (unit_rows(matrix(rows["embedding"])) - matrix(rows["centre"][:1])).astype(np.float32)
-        owners = np.repeat(np.arange(len(rows)), n_trees)
-        nodes = np.tile(mix(mix(np.array([node])) + np.arange(n_trees, dtype=np.uint64)), len(rows))
+
+def _descend(members: DataFrame, radius: float, miss_rate: float, seed: int) -> DataFrame:
+    """Route the members of each node down as many trees of ``levels`` levels as they need. A node's id picks its plane.
+
+    Vectors within ``radius`` of the centre can be linked across it, where most planes part them, so they also stay
+    together in the node itself, as one more leaf.
+    """
+    margin = SPILL * radius
+
+    def route(
+        node: int, rows: pa.RecordBatch, centred: np.ndarray, n_trees: np.ndarray, directions: np.ndarray
+    ) -> pa.RecordBatch:
+        owners = row_numbers(n_trees)
+        trees = np.arange(len(owners)) - bounds_of(n_trees)[owners]
+        nodes = mix(mix(np.array([node])) + trees.astype(np.uint64))
         for _ in range(rows["levels"][0].as_py()):
             heights = np.einsum("ij,ij->i", centred[owners], directions[nodes % N_DIRECTIONS])
             below, above = heights < margin, heights >= -margin
@@ -137,8 +139,14 @@ def _descend(members: DataFrame, margin: float, seed: int) -> DataFrame:
             width = len(rows["centre"][0])
             if directions.shape[1] != width:
                 directions = np.random.default_rng(seed).standard_normal((N_DIRECTIONS, width), np.float32)
-            step = max(ROUTED_VALUES // (width * rows["n_trees"][0].as_py()), 1)
-            yield from (route(node, rows.slice(start, step), directions) for start in range(0, len(rows), step))
+            centred = (unit_rows(matrix(rows["embedding"])) - matrix(rows["centre"][:1])).astype(np.float32)
+            distances = np.linalg.norm(centred, axis=1).astype(np.float64)
+            n_trees = _trees_needed(distances, rows["levels"][0].as_py(), radius, miss_rate)
+            central = rows["vec_id"].filter(distances < radius)
+            yield pa.record_batch({"vec_id": central, "node": np.full(len(central), node, np.int64)})
+            step = max(ROUTED_VALUES // (width * int(n_trees.max())), 1)
+            for part in (slice(start, start + step) for start in range(0, len(rows), step)):
+                yield route(node, rows[part], centred[part], n_trees[part], directions)
 
     return members.mapInArrow(task, "vec_id bigint, node bigint")
 

@@ -68,6 +68,25 @@ def test_duplicates_match_brute_force(spark, monkeypatch, slice_vectors):
     assert sorted(map(tuple, found)) == [(n, linked[n].sum(), roots[n], roots[n] == n) for n in range(1500)]
 
 
+def test_crowded_leaves_keep_the_miss_rate(spark, monkeypatch):
+    monkeypatch.setattr(projection_forest, "SLICE_VECTORS", 60)
+    points = np.random.default_rng(3).standard_normal((3000, 16))
+    points[:1000] = np.eye(16)[0] + 0.11 * points[:1000]
+    n_links = (cosines(points) >= 0.95).sum(axis=1)
+    found = near_duplicate_vectors(table(spark, enumerate(points.tolist())), leaf_size=48).orderBy("vec_id").collect()
+    missed = n_links - [row.n_links for row in found]
+    assert missed.min() == 0 and missed.sum() <= 1e-4 * n_links.sum()
+
+
+def test_a_cluster_around_the_centre_keeps_the_miss_rate(spark):
+    points = np.random.default_rng(4).standard_normal((3000, 8))
+    points[:2400] = np.eye(8)[0] + 0.09 * points[:2400]
+    n_links = (cosines(points) >= 0.95).sum(axis=1)
+    found = near_duplicate_vectors(table(spark, enumerate(points.tolist()))).orderBy("vec_id").collect()
+    missed = n_links - [row.n_links for row in found]
+    assert missed.min() == 0 and missed.sum() <= 1e-4 * n_links.sum()
+
+
 def test_duplicates_among_odd_rows(spark):
     usable = [(3, [1.0, 0.0]), (3, [1.0, 0.0]), (2, [5e200, 1e199]), (4, [1.0, -0.0]), (5, [1.0, 0.0, 0.0])]
     found = near_duplicate_vectors(table(spark, [*usable, *UNUSABLE, (200, [0.0, 0.0]), (None, [1.0, 0.0])])).collect()
