@@ -8,24 +8,28 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from fairfold.functions.columns import named
+from fairfold.llm.corpus import settle
 from fairfold.llm.html_blocks import HEADINGS, Label, parse
 from fairfold.llm.texts import byte_strings, text_portions
-from fairfold.llm.wrappers import GROUP, VARIES, Slot, Term, align, from_plain, generalize, page_expression
+from fairfold.llm.wrappers import GROUP, VARIES, Slot, Term, align, from_plain, generalize, map_slots, page_expression
 from fairfold.operators.batches import spread
 from fairfold.operators.lookup import Lookup
+from fairfold.sources.scratch import materialize
 
 HOST = r"lower(regexp_extract(nvl(string(url), ''), '^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)'))"
-WRAPPER_ROWS = pa.schema({"host": pa.string(), "shape": pa.int64(), "wrapper": pa.string()})
-WRAPPER_COLUMNS = "host string, shape bigint, wrapper string"
+WRAPPER_ROWS = pa.schema({"host": pa.string(), "shape": pa.int64(), "wrapper": pa.string(), "whole": pa.bool_()})
+WRAPPER_COLUMNS = "host string, shape bigint, wrapper string, whole boolean"
+PLACED_SLOTS = pa.list_(pa.list_(pa.int64()))
 PORTION_BYTES = 2**22
 HELD_SHAPES = 2000
 # A host's shapes are aligned in this many parts, and then the parts with each other.
 SALTS = 64
-# A wrapper does not grow beyond this. What it lacks of a page is judged by that page alone.
+# A wrapper that would grow beyond this is held as an outline and a table of slots, which is counted over all pages.
 MAX_TERMS = 1000
 # A text that is the same on this many pages, and never different, belongs to the template.
 TEMPLATE_PAGES = 4
@@ -53,6 +57,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     No page is shuffled. Pages of equal shape differ only in their slots, which add up in any order, so each task sums
     them first. The shapes of a host are then aligned in the order of their hashes, in salted parts, which spreads a
     large host over the cluster and makes the wrapper independent of the input's order.
+
+    If a host's layouts do not fit into ``MAX_TERMS`` terms, its row is only an outline to align pages with. Every slot
+    of every page, in the outline or not, is then summed into a further row, with ``host/place`` as its ``host``.
     """
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,13 +70,17 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
                 key = host, xxh3_64_intdigest(page.pattern()) >> 1
                 held[key] = generalize(held[key], page) if key in held else page
                 if len(held) >= HELD_SHAPES:
-                    yield _wrapper_rows(held.items())
+                    yield _wrapper_rows((*key, term, True) for key, term in held.items())
                     held = {}
-        yield _wrapper_rows(held.items())
+        yield _wrapper_rows((*key, term, True) for key, term in held.items())
 
     rows = spread(pages.selectExpr(f"{HOST} AS host", "string(html) AS html").where("html != ''"))
     shapes = _merge(rows.mapInArrow(summarize, WRAPPER_COLUMNS), "shape")
-    return _merge(_merge(shapes, f"shape % {SALTS}"), "0L").drop("shape")
+    merged = materialize(_merge(_merge(shapes, f"shape % {SALTS}"), "0L"))
+    wrappers, outlines = merged.select("host", "wrapper"), merged.where("NOT whole").select("host", "wrapper")
+    if outlines.isEmpty():
+        return wrappers
+    return wrappers.unionByName(settle(_slot_totals(Lookup(outlines, ["host"]).attach(rows))))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -86,25 +97,26 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
 
     @F.arrow_udf("string")
-    def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for htmls, sources in batches:
-            coded = sources.fill_null("null").dictionary_encode()
-            order = pc.sort_indices(coded.indices)
-            texts = []
-            for code, rows in groupby(zip(coded.indices.take(order).to_pylist(), order.to_pylist()), itemgetter(0)):
-                plain = json.loads(coded.dictionary[code].as_py())
-                wrapper = plain and from_plain(plain)
-                texts += [main_text(html, wrapper) for html in _decoded(htmls.take([row for _, row in rows]))]
-            yield pa.array(texts, pa.string()).take(pc.sort_indices(order))
-
-    by_host = Lookup(infer_wrappers(pages) if wrappers is None else wrappers, ["host"])
+    def extract(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for htmls, sources, totals in batches:
+            texts = [""] * len(htmls)
+            for row, html, wrapper in _by_wrapper(htmls, sources):
+                slots = {place: Slot(*slot) for place, slot in json.loads(totals[row].as_py() or "[]")}
+                texts[row] = main_text(html, wrapper, slots)
+            yield pa.array(texts, pa.string())
+
+    wrappers = infer_wrappers(pages) if wrappers is None else wrappers
+    by_host = Lookup(wrappers.where("host NOT LIKE '%/%'"), ["host"])
     rows = by_host.attach(spread(pages.drop("text")).selectExpr("struct(*) AS row", f"{HOST} AS host"), "left")
-    return rows.select("row.*", extract(F.col("row.html").cast("string"), "wrapper").alias("text"))
+    rows = _with_totals(rows, wrappers.where("host LIKE '%/%'"))
+    return rows.select("row.*", extract(F.col("row.html").cast("string"), "wrapper", "totals").alias("text"))
 
 
-def main_text(html: str, wrapper: Term | None = None) -> str:
-    """The main text of one page."""
+def main_text(html: str, wrapper: Term | None = None, slots: dict[int, Slot] | None = None) -> str:
+    """The main text of one page. A ``wrapper`` that is an outline comes with the host's ``slots`` by their place."""
     page, texts = page_expression(parse(html))
+    if slots:
+        wrapper = map_slots(page, wrapper, slots.get)
     path = [_survey(page, wrapper)]
     while inner := _dominant_part(path[-1]):
         path.append(inner)
@@ -117,28 +129,95 @@ def _decoded(column: pa.Array) -> Iterator[str]:
     return (html.decode(errors="replace") for portion in portions for html in byte_strings(portion))
 
 
-def _wrapper_rows(wrappers: Iterable[tuple[tuple[str, int], Term]]) -> pa.RecordBatch:
-    rows = [{"host": host, "shape": shape, "wrapper": json.dumps(term.to_plain())} for (host, shape), term in wrappers]
+def _by_wrapper(htmls: pa.Array, sources: pa.Array) -> Iterator[tuple[int, str, Term | None]]:
+    """The number, page and wrapper of each row, in an order in which each wrapper is read only once."""
+    coded = sources.fill_null("null").dictionary_encode()
+    order = pc.sort_indices(coded.indices)
+    for code, group in groupby(zip(coded.indices.take(order).to_pylist(), order.to_pylist()), itemgetter(0)):
+        plain, rows = json.loads(coded.dictionary[code].as_py()), [row for _, row in group]
+        wrapper = plain and from_plain(plain)
+        yield from ((row, html, wrapper) for row, html in zip(rows, _decoded(htmls.take(rows))))
+
+
+def _placed_slots(html: Column) -> Column:
+    """For each slot of a page, its place by the outline in ``wrapper``, followed by the fields of the ``Slot``."""
+
+    def slots_of(html: str, outline: Term) -> list[list[int]]:
+        slots = {}
+        map_slots(page_expression(parse(html))[0], outline, slots.setdefault)
+        return [[place, *slot] for place, slot in slots.items()]
+
+    @F.arrow_udf("array<array<bigint>>")
+    def locate(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for htmls, sources in batches:
+            found = {row: pa.array([slots_of(*page)], PLACED_SLOTS) for row, *page in _by_wrapper(htmls, sources)}
+            yield pa.concat_arrays([found[row] for row in range(len(htmls))])
+
+    return locate(html, "wrapper")
+
+
+def _slot_totals(pages: DataFrame) -> DataFrame:
+    """From pages with their outline, one row per ``host/place`` with the sum of all their slots there, as JSON."""
+    slots = pages.select("host", F.explode(_placed_slots(F.col("html"))).alias("slot"))
+    checksum = f"if(min(slot[4]) = max(slot[4]), min(slot[4]), {VARIES})"
+    total = f"to_json(array(sum(slot[1]), sum(slot[2]), sum(slot[3]), {checksum}))"
+    totals = slots.groupBy("host", *named(place="slot[0]")).agg(*named(wrapper=total))
+    return totals.selectExpr("concat(host, '/', place) AS host", "wrapper")
+
+
+def _with_totals(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    """Add ``totals``, a page's places with the host's slots there, as JSON. It is null unless there is an outline."""
+    without = rows.selectExpr("*", "string(NULL) AS totals")
+    if slots.isEmpty():
+        return without
+    hosts = Lookup(slots.selectExpr("substring_index(host, '/', 1) AS host").distinct(), ["host"])
+    placed = (
+        hosts.attach(rows, "left_semi")
+        .withColumn("places", _placed_slots(F.col("row.html").cast("string")))
+        .withColumn("places", F.expr("transform(places, slot -> slot[0])"))
+        .withColumn("layout", F.xxhash64("places"))
+    )
+    layouts = (
+        placed.select("host", "layout", "places")
+        .distinct()
+        .selectExpr("host", "layout", "explode(places) AS place")
+        .join(slots.selectExpr("host AS key", "wrapper AS slot"), F.expr("key = concat(host, '/', place)"))
+        .groupBy("host", "layout")
+        .agg(*named(totals="concat('[', listagg(concat('[', place, ',', slot, ']'), ','), ']')"))
+    )
+    filled = placed.drop("places").join(layouts, ["host", "layout"], "left")
+    return hosts.attach(without, "left_anti").unionByName(filled.drop("layout"))
+
+
+def _wrapper_rows(wrappers: Iterable[tuple[str, int, Term, bool]]) -> pa.RecordBatch:
+    rows = [
+        {"host": host, "shape": shape, "wrapper": json.dumps(term.to_plain()), "whole": whole}
+        for host, shape, term, whole in wrappers
+    ]
     return pa.RecordBatch.from_pylist(rows, WRAPPER_ROWS)
 
 
 def _merge(wrappers: DataFrame, part: str) -> DataFrame:
-    """Align the wrappers of each host and ``part``, a formula of ``shape``, one after another as they stream by."""
+    """Align the wrappers of each host and ``part``, a formula of ``shape``, one after another as they stream by.
+
+    A result that lacks any of them is not ``whole``, and serves only as an outline.
+    """
 
     def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        held = {}
+        held = []
         for key, group in groupby(rows, itemgetter("host", "part")):
-            terms = (from_plain(json.loads(row["wrapper"])) for row in group)
-            held[key] = next(terms)
-            for term in terms:
-                merged = generalize(held[key], term)
-                if _size(merged) <= max(MAX_TERMS, _size(held[key])):
-                    held[key] = merged
+            terms = ((from_plain(json.loads(row["wrapper"])), row["whole"]) for row in group)
+            wrapper, whole = next(terms)
+            for term, term_is_whole in terms:
+                merged = generalize(wrapper, term)
+                fits = _size(merged) <= max(MAX_TERMS, _size(wrapper))
+                wrapper, whole = merged if fits else wrapper, whole and term_is_whole and fits
+            held.append((*key, wrapper, whole))
             if len(held) >= HELD_SHAPES:
-                yield _wrapper_rows(held.items())
-                held = {}
-        yield _wrapper_rows(held.items())
+                yield _wrapper_rows(held)
+                held = []
+        yield _wrapper_rows(held)
 
     parts = wrappers.selectExpr("*", f"{part} AS part").repartition("host", "part")
     return parts.sortWithinPartitions("host", "part", "shape").mapInArrow(merge_sorted, WRAPPER_COLUMNS)

@@ -5,12 +5,15 @@ it with one page after another. Texts that differ become slots, stretches that o
 stretches that follow themselves become repeated. There are no alternatives.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from difflib import SequenceMatcher
 from itertools import batched
 from typing import NamedTuple
 from zlib import crc32
 
+from xxhash import xxh3_64_intdigest
+
 from fairfold.llm.html_blocks import Element, Label, Text
 
 TEXT = Label("#text")
@@ -99,6 +102,26 @@ def generalize(left: Term, right: Term, same_page: bool = False) -> Term:
     return Term(left.label, tuple(parts), optional, repeated)
 
 
+def map_slots(term: Term, outline: Term | None, change: Callable[[int, Slot], Slot], place: int = 0) -> Term:
+    """A page's expression with ``change(place, slot)`` for each slot.
+
+    A ``place`` is a hash of the path to a slot, and the same on all pages that have it. Each step of the path is a
+    position in ``outline`` or, for a term that the outline lacks, its label and its rank among like siblings.
+    """
+    if term.slot:
+        return term._replace(slot=change(place, term.slot))
+    parts, position, ranks = [], 0, Counter()
+    for own, known in align(term.parts, outline.parts if outline else ()):
+        if known:
+            position += 1
+        else:
+            ranks[own.label] += 1
+        if own:
+            step = position if known else (*own.label, ranks[own.label])
+            parts.append(map_slots(own, known, change, xxh3_64_intdigest(ascii((place, step)).encode()) >> 1))
+    return term._replace(parts=tuple(parts))
+
+
 def _fold(terms: list[Term]) -> tuple[Term, ...]:
     """Turn each stretch of up to ``MAX_PERIOD`` terms that directly follows itself into one repeated term."""
     for period in range(1, MAX_PERIOD + 1):

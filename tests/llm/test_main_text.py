@@ -79,3 +79,23 @@ def test_the_wrapper_of_a_host_finds_what_markup_does_not_tell(spark):
     assert wrappers == dict(infer_wrappers(pages.repartition(9)).collect())
     assert "(<div u><h4>#text</h4><p>#text</p></div>)*" in from_plain(json.loads(wrappers["a.example.org"])).pattern()
     assert extract_main_text(pages.where("false")).collect() == []
+
+
+def test_every_page_counts_when_a_host_has_too_many_layouts_for_one_expression(spark):
+    rng = random.Random(1)
+
+    def page(layout: str, n_words: int) -> tuple[str, str, str]:
+        html, text = unmarked_page(rng, 1, n_words)
+        # Empty containers with names of their own make every page a large shape that no other page has.
+        filler = "".join(f"<div class={''.join(rng.choices('xyz', k=16))}></div>" for _ in range(600))
+        return "//a.example.org", f"<div class={layout}>{html}</div>{filler}", text
+
+    rows = [page(layout, n_words) for layout in ("one", "two", "three") for n_words in (90, 90, 90, 90, 2)]
+    rows += [("//a.example.org", None, ""), ("//b.example.org", "<p>plain", "plain")]
+    wrappers = infer_wrappers(spark.createDataFrame(rows, PAGES))
+    rows += [page("two", 2), ("//a.example.org", "<p>unseen", "unseen")]
+    pages = with_clashing_columns(spark.createDataFrame(rows, PAGES)).selectExpr("*", "text AS wanted")
+
+    found = extract_main_text(pages, wrappers).collect()
+    assert len(found) == len(rows)
+    assert [row.text for row in found] == [row.wanted for row in found]
