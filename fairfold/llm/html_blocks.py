@@ -6,8 +6,6 @@ from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
-MAX_DEPTH = 64
-
 # HTML elements by the part that they play.
 INLINE = frozenset(
     """a abbr acronym area b base bdi bdo big cite code col data del dfn em embed font i img input ins kbd label link
@@ -91,8 +89,8 @@ def parse(html: str) -> Element:
 class _TreeBuilder:
     def __init__(self):
         self.open = [Element(Label("html"))]
-        # Start tags beyond MAX_DEPTH only end a line, and so must their end tags.
-        self.too_deep = Counter()
+        # The open elements by tag, so that a stray end tag costs no search through a deep page.
+        self.n_open = Counter()
         self.parts: list[str] = []
         self.link_chars = 0
         self.in_link = False
@@ -133,25 +131,24 @@ class _TreeBuilder:
     def _open_block(self, label: Label) -> None:
         ended = IMPLIED_ENDS.get(label.tag, ())
         while (current := self.open[-1].label.tag) == "p" or current in ended or current in HEADINGS:
-            self.open.pop()
-        if len(self.open) > MAX_DEPTH:
-            self.too_deep[label.tag] += 1
-        else:
-            self.open[-1].children.append(element := Element(label))
-            self.open.append(element)
+            self._pop()
+        self.open[-1].children.append(element := Element(label))
+        self.open.append(element)
+        self.n_open[label.tag] += 1
 
     def _close_block(self, tag: str) -> None:
         if not self.widget:
             self.end_text()
-        if self.too_deep.get(tag):
-            self.too_deep[tag] -= 1
-            return
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].label.tag == tag:
-                self.end_text()
-                del self.open[depth:]
-                self.in_link, self.widget = False, None
-                return
+        if self.n_open[tag]:
+            self.end_text()
+            while self._pop() != tag:
+                pass
+            self.in_link, self.widget = False, None
+
+    def _pop(self) -> str:
+        tag = self.open.pop().label.tag
+        self.n_open[tag] -= 1
+        return tag
 
 
 def _label(tag: str, attributes: str) -> Label:

@@ -16,7 +16,18 @@ from fairfold.functions.columns import named
 from fairfold.llm.corpus import settle
 from fairfold.llm.html_blocks import HEADINGS, Label, parse
 from fairfold.llm.texts import byte_strings, text_portions
-from fairfold.llm.wrappers import GROUP, VARIES, Slot, Term, align, from_plain, generalize, map_slots, page_expression
+from fairfold.llm.wrappers import (
+    GROUP,
+    VARIES,
+    Slot,
+    Term,
+    align,
+    any_depth,
+    from_plain,
+    generalize,
+    map_slots,
+    page_expression,
+)
 from fairfold.operators.batches import spread
 from fairfold.operators.lookup import Lookup
 from fairfold.sources.scratch import materialize
@@ -112,6 +123,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     return rows.select("row.*", extract(F.col("row.html").cast("string"), "wrapper", "totals").alias("text"))
 
 
+@any_depth
 def main_text(html: str, wrapper: Term | None = None, slots: dict[int, Slot] | None = None) -> str:
     """The main text of one page. A ``wrapper`` that is an outline comes with the host's ``slots`` by their place."""
     page, texts = page_expression(parse(html))
@@ -120,6 +132,10 @@ def main_text(html: str, wrapper: Term | None = None, slots: dict[int, Slot] | N
     path = [_survey(page, wrapper)]
     while inner := _dominant_part(path[-1]):
         path.append(inner)
+    for depth, (outer, inner) in enumerate(pairwise(path)):
+        if _runs_on(outer, inner) and path[-1].weight <= DOMINANT_SHARE * outer.weight:
+            del path[depth + 1 :]
+            break
     numbers = _content(path[-1], drop_constants=any(_varying_slots(path[-1])))
     return "\n".join(texts[number] for number in sorted([*_titles(path), *numbers]))
 
@@ -224,7 +240,7 @@ def _merge(wrappers: DataFrame, part: str) -> DataFrame:
 
 
 def _size(term: Term) -> int:
-    return 1 + sum(map(_size, term.parts))
+    return len(term.walk())
 
 
 def _survey(term: Term, known: Term | None) -> Region:
@@ -270,6 +286,15 @@ def _dominant_part(region: Region) -> Region | None:
     return best if best and _weight_within_parent(best) > DOMINANT_SHARE * region.weight else None
 
 
+def _runs_on(outer: Region, inner: Region) -> bool:
+    """Whether a container's own prose goes on in a like one within it, as it does when their end tags are missing."""
+    return (
+        outer.label == inner.label
+        and [part.label for part in outer.parts] == [part.label for part in inner.parts]
+        and any(part.weight and part.label.tag in PROSE for part in outer.parts)
+    )
+
+
 def _titles(path: list[Region]) -> list[int]:
     """The texts of a top heading that stands just beside the main region."""
     beside = [part for outer, _ in list(pairwise(path))[-1:] for part in outer.parts if part.label.tag == "h1"]
@@ -277,24 +302,26 @@ def _titles(path: list[Region]) -> list[int]:
 
 
 def _varying_slots(region: Region) -> Iterator[bool]:
-    if region.slot:
-        yield region.slot.checksum == VARIES
-    for part in region.parts:
-        if not part.label.furniture:
-            yield from _varying_slots(part)
+    pending = [region]
+    while pending:
+        region = pending.pop()
+        if region.slot:
+            yield region.slot.checksum == VARIES
+        pending += [part for part in region.parts if not part.label.furniture]
 
 
 def _content(region: Region, drop_constants: bool) -> list[int]:
-    """The numbers of the texts in a region that belong to the article."""
-    numbers = []
-    for part in region.parts:
-        if part.slot:
-            is_link_list = 2 * part.slot.link_chars > part.slot.n_chars and region.label.tag not in PROSE
-            if not is_link_list and not (drop_constants and _is_constant(part.slot)):
-                numbers += part.texts
-        elif part.label.tag == "header" and region.label.tag == "article":
-            headings = [inner for inner in part.parts if inner.label.tag in HEADINGS]
-            numbers += _content(part._replace(parts=headings), drop_constants)
-        elif not part.label.furniture:
-            numbers += _content(part, drop_constants)
+    """The numbers of the texts in a region that belong to the article, in any order."""
+    numbers, pending = [], [region]
+    while pending:
+        region = pending.pop()
+        for part in region.parts:
+            if part.slot:
+                is_link_list = 2 * part.slot.link_chars > part.slot.n_chars and region.label.tag not in PROSE
+                if not is_link_list and not (drop_constants and _is_constant(part.slot)):
+                    numbers += part.texts
+            elif part.label.tag == "header" and region.label.tag == "article":
+                pending.append(part._replace(parts=[inner for inner in part.parts if inner.label.tag in HEADINGS]))
+            elif not part.label.furniture:
+                pending.append(part)
     return numbers

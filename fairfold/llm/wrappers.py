@@ -5,9 +5,11 @@ it with one page after another. Texts that differ become slots, stretches that o
 stretches that follow themselves become repeated. There are no alternatives.
 """
 
+import sys
 from collections import Counter
 from collections.abc import Callable, Sequence
 from difflib import SequenceMatcher
+from functools import wraps
 from itertools import batched
 from typing import NamedTuple
 from zlib import crc32
@@ -44,22 +46,64 @@ class Term(NamedTuple):
 
     def pattern(self) -> str:
         """The expression in the usual notation, such as ``<ul>(<li>#text</li>)+</ul>``."""
-        tag, names, furniture = self.label
-        body = "".join([part.pattern() for part in self.parts])
-        if tag != GROUP:
-            body = tag if self.slot else f"<{tag}{' ' * bool(names)}{names}{'!' * furniture}>{body}</{tag}>"
-        return f"({body}){' ?+*'[self.optional + 2 * self.repeated]}" if self.optional or self.repeated else body
+        pieces, pending = [], [self]
+        while pending:
+            term = pending.pop()
+            if isinstance(term, str):
+                pieces.append(term)
+                continue
+            tag, names, furniture = term.label
+            if term.optional or term.repeated:
+                pieces.append("(")
+                pending.append(f"){' ?+*'[term.optional + 2 * term.repeated]}")
+            if term.slot:
+                pieces.append(tag)
+            elif tag != GROUP:
+                pieces.append(f"<{tag}{' ' * bool(names)}{names}{'!' * furniture}>")
+                pending.append(f"</{tag}>")
+            pending += reversed(term.parts)
+        return "".join(pieces)
+
+    def walk(self) -> list["Term"]:
+        """This term and all within it, level by level."""
+        terms = [self]
+        for term in terms:
+            terms += term.parts
+        return terms
 
     def to_plain(self) -> list:
-        """The expression as JSON values."""
-        return [self.label, [part.to_plain() for part in self.parts], self.optional, self.repeated, self.slot]
+        """The expression as JSON values. The list is flat, because JSON readers limit the depth."""
+        return [[term.label, len(term.parts), term.optional, term.repeated, term.slot] for term in self.walk()]
 
 
 def from_plain(plain: list) -> Term:
-    label, parts, optional, repeated, slot = plain
-    return Term(Label(*label), tuple(map(from_plain, parts)), optional, repeated, slot and Slot(*slot))
+    built, used = [], 0
+    for label, n_parts, optional, repeated, slot in reversed(plain):
+        parts = tuple(reversed(built[used : used + n_parts]))
+        built.append(Term(Label(*label), parts, optional, repeated, slot and Slot(*slot)))
+        used += n_parts
+    return built[-1]
+
+
+def any_depth(function: Callable) -> Callable:
+    """Lift the recursion limit while ``function`` runs, so that it can follow a tree as deep as it is.
+
+    Frames of direct calls are on the heap. Recursion through ``map`` or a generator would still use up the C stack.
+    """
+
+    @wraps(function)
+    def unlimited(*args, **kwargs):
+        limit = sys.getrecursionlimit()
+        sys.setrecursionlimit(2**30)
+        try:
+            return function(*args, **kwargs)
+        finally:
+            sys.setrecursionlimit(limit)
 
+    return unlimited
 
+
+@any_depth
 def page_expression(page: Element) -> tuple[Term, list[str]]:
     """The wrapper of a single page, and the page's texts in order."""
     texts = []
@@ -86,8 +130,13 @@ def align(left: Sequence[Term], right: Sequence[Term]) -> list[tuple[Term | None
     return pairs
 
 
-def generalize(left: Term, right: Term, same_page: bool = False) -> Term:
+@any_depth
+def generalize(left: Term, right: Term) -> Term:
     """An expression that matches whatever either of two expressions with the same label matches."""
+    return _generalize(left, right, same_page=False)
+
+
+def _generalize(left: Term, right: Term, same_page: bool) -> Term:
     optional, repeated = left.optional or right.optional, left.repeated or right.repeated
     if left.slot:
         a, b = left.slot, right.slot
@@ -96,18 +145,23 @@ def generalize(left: Term, right: Term, same_page: bool = False) -> Term:
         slot = Slot(n_pages, a.n_chars + b.n_chars, a.link_chars + b.link_chars, checksum)
         return Term(TEXT, (), optional, repeated, slot, left.texts + right.texts if same_page else ())
     parts = [
-        generalize(a, b, same_page) if a and b else (a or b)._replace(optional=True)
+        _generalize(a, b, same_page) if a and b else (a or b)._replace(optional=True)
         for a, b in align(left.parts, right.parts)
     ]
     return Term(left.label, tuple(parts), optional, repeated)
 
 
-def map_slots(term: Term, outline: Term | None, change: Callable[[int, Slot], Slot], place: int = 0) -> Term:
+@any_depth
+def map_slots(page: Term, outline: Term | None, change: Callable[[int, Slot], Slot]) -> Term:
     """A page's expression with ``change(place, slot)`` for each slot.
 
     A ``place`` is a hash of the path to a slot, and the same on all pages that have it. Each step of the path is a
     position in ``outline`` or, for a term that the outline lacks, its label and its rank among like siblings.
     """
+    return _map_slots(page, outline, change, 0)
+
+
+def _map_slots(term: Term, outline: Term | None, change: Callable[[int, Slot], Slot], place: int) -> Term:
     if term.slot:
         return term._replace(slot=change(place, term.slot))
     parts, position, ranks = [], 0, Counter()
@@ -118,7 +172,7 @@ def map_slots(term: Term, outline: Term | None, change: Callable[[int, Slot], Sl
             ranks[own.label] += 1
         if own:
             step = position if known else (*own.label, ranks[own.label])
-            parts.append(map_slots(own, known, change, xxh3_64_intdigest(ascii((place, step)).encode()) >> 1))
+            parts.append(_map_slots(own, known, change, xxh3_64_intdigest(ascii((place, step)).encode()) >> 1))
     return term._replace(parts=tuple(parts))
 
 
@@ -151,4 +205,4 @@ def _unite(units: list[Term]) -> Term:
     if len(units) == 1:
         return units[0]
     middle = len(units) // 2
-    return generalize(_unite(units[:middle]), _unite(units[middle:]), same_page=True)
+    return _generalize(_unite(units[:middle]), _unite(units[middle:]), same_page=True)

@@ -99,3 +99,17 @@ def test_every_page_counts_when_a_host_has_too_many_layouts_for_one_expression(s
     found = extract_main_text(pages, wrappers).collect()
     assert len(found) == len(rows)
     assert [row.text for row in found] == [row.wanted for row in found]
+
+
+@pytest.mark.parametrize("depth", [64, 20_000])
+def test_deep_pages_keep_their_labels_and_their_prose(depth):
+    menu = "<nav><a href=x>a long menu</a></nav>"
+    assert main_text("<div>" * depth + f"{menu}<article><p>A</p></article><footer>f</footer>") == "A"
+    assert main_text("<div><p>line</p>" * depth + menu).split("\n") == ["line"] * depth
+
+
+def test_deep_pages_share_a_wrapper(spark):
+    rng = random.Random(2)
+    made = [unmarked_page(rng, 1, n_words) for n_words in (90, 90, 90, 90, 2)]
+    pages = spark.createDataFrame([("//a.example.org", "<div>" * 3000 + html, text) for html, text in made], PAGES)
+    assert sorted(row.text for row in extract_main_text(pages).collect()) == sorted(text for _, text in made)
