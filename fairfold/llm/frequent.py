@@ -33,7 +33,7 @@ def summed(counts: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
 
 
 def most_frequent(counts: DataFrame, limit: int, by: Sequence[str] = ()) -> pa.Table:
-    """At most ``limit`` rows of a stored table: those of the highest ``count``, with equal room for each group.
+    """At most ``limit`` rows of each group of a stored table: those of the highest ``count``.
 
     The cut-off comes from a histogram with eight levels per doubling of the count, so nothing is sorted, and rows
     with equal counts stay or go together.
@@ -41,11 +41,10 @@ def most_frequent(counts: DataFrame, limit: int, by: Sequence[str] = ()) -> pa.T
     group = f"xxhash64({', '.join([*by, '0'])})"
     level = "int(8 * log2(count))"
     histogram = collect_small(counts.groupBy(F.expr(group), F.expr(level)).count(), "levels of counts")
-    room = limit // max(len({row[0] for row in histogram}), 1)
     taken, lowest = Counter(), {}
     for key, height, size in sorted(histogram, reverse=True):
         taken[key] += size
-        if taken[key] <= room:
+        if taken[key] <= limit:
             lowest[key] = height
     cut_offs = ", ".join(f"{key}L, {height}" for key, height in lowest.items())
     return counts.where(f"{level} >= try_element_at(map({cut_offs}), {group})" if lowest else "false").toArrow()

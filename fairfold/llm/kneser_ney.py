@@ -110,11 +110,11 @@ class CharacterModel:
         return result
 
 
-def estimate_models(counts: DataFrame, max_ngrams: int) -> dict[int, CharacterModel]:
+def estimate_models(counts: DataFrame, max_ngrams: int | None = None) -> dict[int, CharacterModel]:
     """A model for each ``model`` number in a table of ``ngram`` and ``count``.
 
     Full n-grams count their occurrences, and shorter ones the different symbols that precede them. All are used for
-    the estimates; of those, the models keep the most frequent, at most ``max_ngrams`` together.
+    the estimates and all are kept, unless ``max_ngrams`` limits each model to that many of its most frequent.
     """
 
     def last(symbols: str) -> str:
@@ -129,9 +129,9 @@ def estimate_models(counts: DataFrame, max_ngrams: int) -> dict[int, CharacterMo
     # A context has at most one row per symbol.
     context = f"PARTITION BY model, order, shiftrightunsigned(ngram, {SYMBOL_BITS})"
     estimates = settle(adjusted.selectExpr("*", f"(weight - {DISCOUNT}D) / sum(weight) OVER ({context}) AS share"))
-    kept = most_frequent(estimates, max_ngrams, by=["model"]).sort_by("ngram")
+    kept = estimates.toArrow() if max_ngrams is None else most_frequent(estimates, max_ngrams, by=["model"])
     release(estimates)
     return {
         model: CharacterModel(rows["order"].to_numpy(), rows["ngram"].to_numpy().view("u8"), rows["share"].to_numpy())
-        for model, rows in split_by(kept, "model")
+        for model, rows in split_by(kept.sort_by("ngram"), "model")
     }

@@ -71,14 +71,16 @@ class LanguageModels:
 
 
 def fit_language_models(
-    labelled: DataFrame, reject_rate: float = 0.001, margin_bits: float = 0.5, max_ngrams: int = 2**21
+    labelled: DataFrame, reject_rate: float = 0.001, margin_bits: float = 0.5, max_ngrams: int | None = None
 ) -> LanguageModels:
     """Learn from the whole ``text`` of every row that has a ``lang``. Repeated rows count each time.
 
     For calibration, trial models are fitted without a tenth of the texts and then measured on that tenth. A language's
     tolerance is ``margin_bits`` more than what accepts all but ``reject_rate`` of its texts; one with no text in the
-    tenth rejects nothing. Trial and final models together hold at most ``max_ngrams`` n-grams, which bounds what is
-    collected and sent to the tasks. Without any labelled letter, no language is learned.
+    tenth rejects nothing. Without any labelled letter, no language is learned.
+
+    The models keep every n-gram, and are collected and sent to the tasks. Where that takes too much memory,
+    ``max_ngrams`` bounds each model on its own, whatever the number of languages.
     """
     rows = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").na.drop()
     names = sorted(row.lang for row in collect_small(rows.select("lang").distinct(), "languages", MAX_LANGUAGES))

@@ -69,3 +69,14 @@ def test_ties_and_tables_without_labels(spark):
     nothing = fit_language_models(docs.where("false"))
     assert identify_languages(docs, nothing).select("lang_pred", "rejected").first() == ("und", False)
     assert identify_languages(docs.where("false"), nothing).collect() == []
+
+
+def test_a_model_keeps_its_ngrams_however_many_languages_there_are(spark):
+    def sizes(rows: list[tuple[str, str]], **options) -> set[int]:
+        fitted = fit_language_models(spark.createDataFrame(rows, "text string, lang string"), **options)
+        return {sum(len(costs) - 1 for _, costs, _, _ in model.levels) for model in fitted.models}
+
+    text = sentence(random.Random(1), "aa", 200)
+    padded, rows = f"   {text} ", [(text, lang) for lang in "abcde"]
+    n_ngrams = len({padded[end - order : end] for end in range(4, len(padded) + 1) for order in range(1, 5)})
+    assert sizes(rows) == sizes(rows, max_ngrams=n_ngrams) == {n_ngrams}
