@@ -1,6 +1,6 @@
 """JSON documents of no fixed shape: strict parsing, the canonical form, and differences.
 
-Spark's JSON readers accept trailing text, reject repeated keys and cannot walk to an unknown depth, so three
+Spark's JSON readers accept trailing text, reject repeated keys and cannot walk to an unknown depth, so
 small Python helpers do those parts on Arrow batches.
 """
 
@@ -10,12 +10,17 @@ from collections.abc import Iterator
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 # Two numbers agree if they differ by no more than this.
 TOLERANCE = 1e-8
 
+NODE_FIELDS = "position int, last int, path string, json_path string, kind string, value string"
+
 _UNREADABLE = (TypeError, ValueError, RecursionError)
 
 
@@ -71,6 +76,22 @@ def canonical_json(document: str | Column) -> Column:
     return canonicalize(document)
 
 
+def json_nodes(document: str | Column) -> Column:
+    """An array of ``NODE_FIELDS`` with every value of a document, or one node of ``kind`` 'unreadable'.
+
+    Nodes are numbered in document order, and those within a node reach from its ``position`` to its ``last``. ``path``
+    quotes keys and so is unique, unlike ``json_path``. An object's ``value`` is its keys, and an array's its length.
+    """
+    sql_type = DataType.fromDDL(f"array<struct<{NODE_FIELDS}>>")
+    arrow_type = to_arrow_type(sql_type)
+
+    @F.arrow_udf(sql_type)
+    def flatten(texts: pa.Array) -> pa.Array:
+        return pa.array([_nodes(text) for text in texts.to_pylist()], arrow_type)
+
+    return flatten(document)
+
+
 def json_differences(left: str | Column, right: str | Column, tolerance: float = TOLERANCE) -> Column:
     """An array of ``(json_path, reason)`` for the outermost places where two documents differ."""
 
@@ -114,6 +135,31 @@ def _canonical_text(text: str | None) -> str | None:
         return None
 
 
+def _nodes(text: str | None) -> list[tuple]:
+    nodes = []
+
+    def visit(item: Any, path: str, json_path: str) -> None:
+        position = len(nodes)
+        nodes.append(None)
+        value = item
+        if isinstance(item, dict):
+            value = sorted(item)
+            for key, inner in item.items():
+                printable = key.encode(errors="backslashreplace").decode()
+                visit(inner, path + json.dumps(key), f"{json_path}.{printable}")
+        elif isinstance(item, list):
+            value = len(item)
+            for index, inner in enumerate(item):
+                visit(inner, f"{path}[{index}]", f"{json_path}[{index}]")
+        nodes[position] = position, len(nodes) - 1, path, json_path, type(item).__name__, json.dumps(value)
+
+    try:
+        visit(json.loads(text, parse_int=float, parse_constant=_reject), "$", "$")
+    except _UNREADABLE:
+        return [(0, 0, "$", "$", "unreadable", None)]
+    return nodes
+
+
 def _walk(left: Any, right: Any, path: str, tolerance: float) -> Iterator[tuple[str, str]]:
     match left, right:
         case dict(), dict() if left.keys() != right.keys():

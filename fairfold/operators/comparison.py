@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fairfold.functions.columns import named, quoted
 from fairfold.functions.formulas import nan_to_null
-from fairfold.functions.json_documents import TOLERANCE, json_differences
+from fairfold.functions.json_documents import TOLERANCE, json_nodes
 
 
 def compare_values(
@@ -46,5 +46,37 @@ def compare_values(
 def compare_documents(
     rows: DataFrame, key: Sequence[str], left: str, right: str, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """One row, with ``json_path`` and ``reason``, per place where two JSON columns of a row differ."""
-    return rows.select(*key, F.inline(json_differences(left, right, tolerance)))
+    """One row, with ``json_path`` and ``reason``, per outermost place where two JSON columns of a row differ.
+
+    Both documents are flattened to one row per value, and one aggregation lines the sides up by path.
+    """
+    # The digests keep apart rows that share a key, and ``n_copies`` restores those that are equal throughout.
+    digests = [F.sha2(side, 256) for side in (left, right)]
+    pair = F.named_struct(F.lit("key"), F.struct(*key), F.lit("digests"), F.array(*digests))
+    documents = rows.select(pair.alias("pair"), F.posexplode(F.array(left, right)).alias("side", "document"))
+    aligned = (
+        documents.select("pair", "side", F.explode_outer(json_nodes("document")).alias("node"))
+        .groupBy("pair", "node.path")
+        .agg(
+            *named(
+                a="first(node) FILTER (WHERE side = 0)",
+                b="first(node) FILTER (WHERE side = 1)",
+                n_copies="int(count_if(side = 0))",
+            )
+        )
+    )
+    reason = f"""CASE WHEN 'unreadable' IN (a.kind, b.kind) THEN 'unreadable'
+                      WHEN a.kind != b.kind THEN 'type'
+                      WHEN a IS NULL OR b IS NULL OR a.value = b.value THEN NULL
+                      WHEN a.kind = 'dict' THEN 'keys'
+                      WHEN a.kind = 'list' THEN 'length'
+                      WHEN a.kind != 'float' THEN 'value'
+                      WHEN abs(double(a.value) - double(b.value)) > double('{tolerance}') THEN 'value' END"""
+    earlier = "PARTITION BY pair ORDER BY a.position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return (
+        aligned.select("pair", "a", "n_copies", *named(reason=reason))
+        .where("reason IS NOT NULL")
+        .select("*", *named(covered=f"max(a.last) OVER ({earlier})"))
+        .where("a.position > nvl(covered, -1)")
+        .selectExpr("pair.key.*", "inline(array_repeat(struct(a.json_path, reason), n_copies))")
+    )

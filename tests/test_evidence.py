@@ -10,6 +10,7 @@ import pytest
 from fairfold.errors import VerificationError
 from fairfold.functions import json_documents
 from fairfold.functions.json_documents import text_differences
+from fairfold.operators.comparison import compare_documents
 from fairfold.plans import evidence
 from fairfold.sources.results import latest_run
 from tests.support import assert_same_rows, records, write_like
@@ -202,6 +203,16 @@ def test_differences(left, right, expected):
     assert [tuple(found.values()) for found in text_differences(left, right)] == expected
 
 
+def test_spark_compares_flattened_documents(spark, monkeypatch):
+    texts = [None, "{", "null", "0", "-0", "1e-9", "1e999", "-1e999", '"0"', r'"\ud800"', "true", "[]", "[1]", "{}"]
+    texts += ['{"a.b": 1, "a": {"b": 2}}', '{"a": {"b": 1}, "a.b": 2}', '{"a": {"b": 3, "c": 0}, "a.b": [1]}']
+    rows = [(no % 3 or None, left, right) for no, left in enumerate(texts) for right in texts] * 2
+    expected = [(key, *found.values()) for key, *pair in rows for found in text_differences(*pair)]
+    monkeypatch.setattr(json_documents, "_walk", None)
+    pairs = spark.createDataFrame(rows, "id int, old string, new string")
+    assert_same_rows(compare_documents(pairs, ["id"], "old", "new"), expected)
+
+
 def test_only_bundles_with_unequal_documents_differ(spark, data_dir):
     differing = {row.bundle_id for row in evidence.tolerance_diff(spark, data_dir).collect()}
     digests = evidence.canonical_json(spark, data_dir).toPandas().pivot(
