@@ -1,7 +1,9 @@
 """Digests of whole tables that do not depend on the order of the rows."""
 
 import hashlib
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 # A row's SHA-256 is summed in pieces of so many hexadecimal digits, which no table is long enough to overflow.
@@ -17,8 +19,15 @@ def rows_digest(rows: DataFrame) -> dict[str, int | str]:
 
 
 def sorted_text_digest(texts: DataFrame) -> str:
-    """The SHA-256 of a column's texts, sorted and joined. Spark sorts them, and they are hashed as they stream by."""
+    """The SHA-256 of a column's texts, sorted and joined.
+
+    Spark sorts them and joins each batch into one chunk. A SHA-256 cannot be split, so the chunks are hashed in turn.
+    """
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"chunk": ["".join(batch[0].to_pylist()).encode()]}) for batch in batches)
+
     digest = hashlib.sha256()
-    for (text,) in texts.orderBy(texts.columns).toLocalIterator():
-        digest.update(text.encode())
+    for (chunk,) in texts.orderBy(texts.columns).mapInArrow(join, "chunk binary").toLocalIterator():
+        digest.update(chunk)
     return digest.hexdigest()

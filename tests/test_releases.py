@@ -9,7 +9,7 @@ import pytest
 
 from fairfold.errors import VerificationError
 from fairfold.models import export
-from fairfold.operators.digests import rows_digest
+from fairfold.operators.digests import rows_digest, sorted_text_digest
 from fairfold.plans import portable
 from fairfold.sources.results import Run, latest_run
 from fairfold.sources.tables import BIRD_CATEGORIES, MEASUREMENTS
@@ -70,3 +70,19 @@ def test_a_release_names_its_sources_and_notices_when_they_change(spark, data_di
     fewer = [file for file in files if file["file_id"] != sources[0][0]]
     with pytest.raises(VerificationError, match="not the sources"):
         portable.export_provenance(spark, write_like(data_dir, "source_files", fewer, tmp_path / "b"), out, check=True)
+
+
+def test_sorted_digests_are_fetched_in_chunks(spark, monkeypatch):
+    texts, fetched = spark.range(50_000).selectExpr("sha2(string(id), 256) AS text"), []
+    stream = type(texts).toLocalIterator
+
+    def recorded(rows):
+        for row in stream(rows):
+            fetched.append(len(row[0]))
+            yield row
+
+    monkeypatch.setattr(type(texts), "toLocalIterator", recorded)
+    joined = "".join(sorted(hashlib.sha256(b"%d" % number).hexdigest() for number in range(50_000)))
+    assert sorted_text_digest(texts) == hashlib.sha256(joined.encode()).hexdigest()
+    assert 1 < len(fetched) < 50
+    assert sorted_text_digest(texts.where("false")) == hashlib.sha256().hexdigest()
