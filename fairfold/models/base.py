@@ -8,24 +8,31 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from fairfold.functions.columns import per_fit
+from fairfold.operators.fit_codes import FitCodes
 from fairfold.sources.results import Run
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The encoded training rows of one or more fits.
+    """The training rows of one or more fits.
 
-    ``rows`` is a stored table of ``fit_no``, ``row_id``, ``label`` (a class number from 0), ``numeric_values``
-    and ``indicators``. The mappings give each fit's number of inputs, its levels per categorical feature, and
+    ``stored`` has each row once, with ``row_id``, ``label`` (a class number from 0) and the columns that ``codes``
+    encodes for each of its fits. The mappings give each fit's number of inputs, its levels per categorical feature, and
     its rows per class.
     """
 
-    rows: DataFrame
+    stored: DataFrame
+    codes: FitCodes
     widths: Mapping[int, int]
     level_counts: Mapping[int, Sequence[int]]
     class_rows: Mapping[int, np.ndarray]
     seed: int
 
+    @property
+    def rows(self) -> DataFrame:
+        """A view with one row per fit: ``row_id``, ``label``, ``fit_no``, ``numeric_values`` and ``indicators``."""
+        return self.codes.expand(self.stored)
+
     @property
     def n_classes(self) -> int:
         return len(next(iter(self.class_rows.values())))

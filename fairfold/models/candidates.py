@@ -19,7 +19,15 @@ from fairfold.models.knn import NeighbourModels
 from fairfold.models.logistic import LinearModels
 from fairfold.models.mllib import SparkModels
 from fairfold.operators.cleaning import require_columns
-from fairfold.operators.encoding import ENCODED, ColumnEncoder, FeatureRoles, VectorEncoder, VectorFeatures
+from fairfold.operators.encoding import (
+    ENCODED,
+    ColumnEncoder,
+    FeatureRoles,
+    VectorEncoder,
+    VectorFeatures,
+    with_fit_nos,
+)
+from fairfold.operators.fit_codes import once_per_fit
 from fairfold.operators.lookup import collect_small
 from fairfold.operators.ordering import DEFAULT_SEED
 from fairfold.session import concurrently, side_by_side
@@ -111,16 +119,16 @@ class Fitted:
 
 
 def fit_candidates(training: DataFrame, problem: Problem, candidates: Candidates, seed: int = DEFAULT_SEED) -> Fitted:
-    """Learn the preprocessing and fit every candidate, separately for each ``fit_no`` of the labelled rows.
+    """Learn the preprocessing and fit every candidate, separately for each fit of the labelled rows.
 
-    Rows without that column form the single fit 0.
+    A row lists its fits in ``fit_nos`` or names one ``fit_no``. Rows without either column form the single fit 0.
     """
     if not candidates:
         raise ValueError("at least one candidate is needed")
     require_columns(training, [*problem.key_columns, problem.label, *problem.features.columns], "the training table")
     spark = training.sparkSession
-    rows = _with_fit_no(training).where(column(problem.label).isNotNull())
-    sizes = rows.groupBy("fit_no", quoted(problem.label)).count()
+    rows = with_fit_nos(training).where(column(problem.label).isNotNull())
+    sizes = once_per_fit(rows).groupBy("fit_no", quoted(problem.label)).count()
     counts, encoder = side_by_side(
         spark, lambda: collect_small(sizes, "pairs of fit and class"), lambda: problem.features.fit(rows)
     )
@@ -132,10 +140,9 @@ def fit_candidates(training: DataFrame, problem: Problem, candidates: Candidates
         class_rows[fit_no][problem.classes.index(label)] = n_rows
 
     class_no = (F.array_position(problem.class_labels(), column(problem.label)) - 1).cast("int")
-    encoded = encoder.transform(rows).select(
-        "fit_no", problem.row_id(rows).alias("row_id"), class_no.alias("label"), *ENCODED
-    )
-    training_set = TrainingSet(materialize(encoded), encoder.widths, encoder.level_counts, class_rows, seed)
+    identity = "fit_nos", problem.row_id(rows).alias("row_id"), class_no.alias("label")
+    stored = materialize(rows.select(*identity, *problem.features.stored_columns()))
+    training_set = TrainingSet(stored, encoder.codes(), encoder.widths, encoder.level_counts, class_rows, seed)
 
     by_family: dict[type, dict[str, Recipe]] = {}
     for name, recipe in candidates.items():

@@ -37,7 +37,7 @@ def vote_and_stack(
     stored = materialize(split)
     train, test = stored.where("segment = 'train'"), stored.where("segment = 'test'")
     fold_training, fold_validation = fold_sides(train, n_folds)
-    training = fold_training.unionByName(train.withColumn("fit_no", F.lit(FULL_FIT)))
+    training = fold_training.withColumn("fit_nos", F.array_prepend("fit_nos", FULL_FIT))
     unseen = fold_validation.unionByName(test.withColumn("fit_no", F.lit(FULL_FIT)))
     predictions = materialize(fit_candidates(training, problem, members, seed).predict(unseen))
     out_of_fold, on_test = predictions.where(f"fit_no != {FULL_FIT}"), predictions.where(f"fit_no = {FULL_FIT}")

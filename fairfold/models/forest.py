@@ -7,8 +7,8 @@ A tree grows in one of two ways, which ``max_samples`` chooses and the size of t
 - Without one, the tree learns from all rows, as in PLANET (Panda et al., 2009). Its large nodes, the *crown*, are split
   from shuffled counts. The rows under each smaller node are then shuffled to one task, which grows that *branch*.
 
-Inside a task, every threshold is tried. Forests of a checked size are sent to the rows that they score; for larger
-ones, rows are sent down the crowns to meet their branches.
+Either way, a node gets the best of all thresholds. Forests of a checked size are sent to the rows that they score; for
+larger ones, rows are sent down the crowns to meet their branches.
 """
 
 import math

@@ -109,7 +109,7 @@ def grow_forests(
             return materialize(_grow_from_pools(training, wave, rules, max_samples))
         return materialize(_grow_under_crowns(training, wave, rules, branch_rows))
 
-    return groves, waves, reduce(DataFrame.union, concurrently(training.rows.sparkSession, grow_wave, waves))
+    return groves, waves, reduce(DataFrame.union, concurrently(training.stored.sparkSession, grow_wave, waves))
 
 
 def read_nodes(branches: pa.Table) -> Iterator[Nodes]:
@@ -162,7 +162,7 @@ def _grow_from_pools(training: TrainingSet, wave: Wave, rules: Sequence[Rules],
     n_pools = {fit_no: math.ceil(size / max_samples) for fit_no, size in training.sizes.items()}
     n_trees = max(grove.first_tree + grove.n_trees for grove in wave.groves.values())
     pools = [(fit_no, pool) for fit_no, count in n_pools.items() for pool in range(min(count, n_trees))]
-    n_copies = math.ceil(TASKS_PER_CORE * training.rows.sparkSession.sparkContext.defaultParallelism / len(pools))
+    n_copies = math.ceil(TASKS_PER_CORE * training.stored.sparkSession.sparkContext.defaultParallelism / len(pools))
     # A task grows the trees whose number leaves the remainder ``turn`` when divided by the fit's number of turns.
     turns = [(fit_no, pool + copy * n_pools[fit_no]) for copy in range(n_copies) for fit_no, pool in pools]
     turns = [(fit_no, turn) for fit_no, turn in turns if turn < n_trees]
@@ -189,12 +189,12 @@ def _grow_from_pools(training: TrainingSet, wave: Wave, rules: Sequence[Rules],
 
 def _grow_under_crowns(training: TrainingSet, wave: Wave, rules: Sequence[Rules], branch_rows: int) -> DataFrame:
     """Split the large nodes where their rows are, then shuffle the rows of each branch to one task and grow it."""
-    spark, sizes = training.rows.sparkSession, training.sizes
+    spark, sizes = training.stored.sparkSession, training.sizes
     seedlings = {
         no: Seedling(grove.fit_no, grove.keys(ROOT).item(), rules[no], min(branch_rows, sizes[grove.fit_no] // 2))
         for no, grove in wave.groves.items()
     }
-    crowns = grow_crowns(wave.rows_of(training.rows), seedlings)
+    crowns = grow_crowns(training, seedlings)
 
     def grow_branch(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         no, branch = divmod(key[0].as_py(), 1 << NODE_BITS)

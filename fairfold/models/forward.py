@@ -83,7 +83,7 @@ def evaluate_folds(
     split: OrderedSplit, features: FeatureRoles, candidates: Candidates, seed: int = DEFAULT_SEED
 ) -> FoldEvaluation:
     """Fit every candidate on every expanding fold, and measure how it ranks the block that follows."""
-    fitted = fit_candidates(split.fold_training(), response_problem(split.order, features), candidates, seed)
+    fitted = fit_candidates(split.fold_members(), response_problem(split.order, features), candidates, seed)
     scores = materialize(response_scores(fitted, split.fold_validation()))
     metrics = ranking.ranking_metrics(scores, ["model_name", "fold_no"]).select(
         "model_name",

@@ -1,12 +1,13 @@
 """Penalized logistic and softmax regression, and the baselines that ignore the features.
 
-A study fits many small models to the same rows. Each pass over the rows sums the gradient and Hessian of all
-of them, and Newton's method needs about ten passes in total, where one MLlib fit alone takes about a hundred.
-It also ends at the optimum to near machine precision, which lets a refit vouch for a published model.
+A study fits many models to the same rows. They share the passes of :mod:`fairfold.models.newton`, of which narrow
+models need about ten in total, where one MLlib fit alone takes about a hundred. The search also ends at the optimum to
+near machine precision, which lets a refit vouch for a published model.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 import numpy as np
@@ -15,19 +16,18 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairfold.errors import TooLargeError
 from fairfold.functions.columns import per_fit
 from fairfold.functions.vectors import affine, with_softmax
 from fairfold.models.base import TrainingSet
 from fairfold.models.mllib import SparkEstimator
-from fairfold.operators.batches import Batch, matrix, repeated_passes, split_by
+from fairfold.models.newton import Design, Question, head_inputs, minimize, run_searches
+from fairfold.operators.batches import extended_schema, list_array, split_by, with_columns
 from fairfold.operators.encoding import ENCODED
 from fairfold.sources.results import Run
 
-# The Hessian grows with the square of the parameters; with this many, it takes 128 MB in every task.
-MAX_NEWTON_PARAMETERS = 4096
+# Models with at most this many inputs are written into the plan; wider ones are applied by NumPy in the tasks.
+MAX_LITERAL_INPUTS = 4096
 MAX_LBFGS_STEPS = 5000
-MAX_PASSES = 100
 # Convergence is quadratic, so a last step of this size leaves an error of about its square.
 LAST_STEP = 1e-6
 # The logit of a class without training rows: its probability is exactly 0.
@@ -49,6 +49,10 @@ class LinearModels:
         return len(next(iter(self.weights.values()))[self.names[0]])
 
     def predict(self, encoded: DataFrame) -> DataFrame:
+        if max(own[self.names[0]].shape[1] for own in self.weights.values()) > MAX_LITERAL_INPUTS:
+            schema = extended_schema(encoded, "model_name string, _logits array<double>", ENCODED)
+            logits = encoded.mapInArrow(partial(_sparse_logits, self.weights), schema)
+            return with_softmax(logits, "_logits", self.n_classes)
         scores = F.array(*(F.struct(F.lit(name).alias("model_name"), self.logits(name)) for name in self.names))
         return with_softmax(encoded.select("*", F.inline_outer(scores)).drop(*ENCODED), "_logits", self.n_classes)
 
@@ -116,37 +120,40 @@ class Logistic:
 
     Two classes share one row of coefficients. More classes have one row each, joined by a softmax.
 
-    The 'newton' ``solver`` fits all candidates and folds in shared passes, and refuses a model whose Hessian is too
-    large. 'lbfgs' fits one model at a time with MLlib, on sparse vectors of any width. Either fails if it does not
-    converge.
+    The 'newton' ``solver`` fits all candidates and folds in shared passes, with any number of levels, and stops after a
+    step that moves no coefficient by ``tolerance``. 'lbfgs' fits one model at a time with MLlib. Either fails if it
+    does not converge.
     """
 
     c: float = 1.0
     balanced: bool = False
     solver: Literal["newton", "lbfgs"] = "newton"
+    tolerance: float = LAST_STEP
 
     def __post_init__(self) -> None:
-        if not self.c > 0 or self.solver not in ("newton", "lbfgs"):
-            raise ValueError("c must be positive, and the solver 'newton' or 'lbfgs'")
+        if not (self.c > 0 and self.tolerance > 0) or self.solver not in ("newton", "lbfgs"):
+            raise ValueError("c and tolerance must be positive, and the solver 'newton' or 'lbfgs'")
 
     @classmethod
     def fit_all(cls, recipes: Mapping[str, "Logistic"], training: TrainingSet) -> LinearModels:
-        searches = {
-            (fit_no, name): _Search(
-                recipe.c * training.class_weights(fit_no, recipe.balanced), training.class_rows[fit_no], width
-            )
-            for fit_no, width in training.widths.items()
-            for name, recipe in recipes.items()
-        }
-        for (fit_no, name), search in searches.items():
-            if recipes[name].solver == "lbfgs" and not search.is_done:
-                search.finish(recipes[name]._fit_by_lbfgs(training, fit_no, search.free))
-            elif search.n_parameters > MAX_NEWTON_PARAMETERS:
-                raise TooLargeError(f"{name} has {search.n_parameters} parameters; give it solver='lbfgs'")
-        _run_newton(searches, training)
-        return LinearModels(
-            {fit_no: {name: searches[fit_no, name].weights for name in recipes} for fit_no in training.widths}
-        )
+        searches, optima = {}, {}
+        for fit_no in training.widths:
+            for name, recipe in recipes.items():
+                start = recipe._start(training, fit_no)
+                if recipe.solver == "newton" or not len(start.free):
+                    searches[fit_no, name] = minimize(start, recipe.tolerance)
+                else:
+                    optima[fit_no, name] = np.where(start.weights > IMPOSSIBLE, 0, IMPOSSIBLE)
+                    optima[fit_no, name][start.free] = recipe._fit_by_lbfgs(training, fit_no, start.free)
+        optima |= run_searches(searches, training)
+        return LinearModels({fit_no: {name: optima[fit_no, name] for name in recipes} for fit_no in training.widths})
+
+    def _start(self, training: TrainingSet, fit_no: int) -> Question:
+        class_rows, width = training.class_rows[fit_no], training.widths[fit_no]
+        loss_weights, present = self.c * training.class_weights(fit_no, self.balanced), np.flatnonzero(class_rows)
+        free = present[1:] if len(class_rows) == 2 or len(present) == 1 else present
+        head = head_inputs(width, training.level_counts[fit_no], len(free))
+        return Question(_intercepts_only(loss_weights * class_rows, width), free, loss_weights, head)
 
     def _fit_by_lbfgs(self, training: TrainingSet, fit_no: int, free: np.ndarray) -> np.ndarray:
         is_binary = training.n_classes == 2
@@ -164,95 +171,19 @@ class Logistic:
         return rows if is_binary else rows[free]
 
 
-class _Search:
-    """Damped Newton iteration for one model. ``weights`` is the point to evaluate next, or the optimum."""
-
-    def __init__(self, loss_weights: np.ndarray, class_rows: np.ndarray, width: int):
-        present = np.flatnonzero(class_rows)
-        self.loss_weights = loss_weights
-        self.free = present[1:] if len(class_rows) == 2 or len(present) == 1 else present
-        self.n_parameters = len(self.free) * (width + 1)
-        self.weights = _intercepts_only(loss_weights * class_rows, width)
-        self.is_done = self.n_parameters == 0
-        self._objective = np.inf
-        self._step = np.zeros((len(self.free), width + 1))
-
-    def finish(self, free_rows: np.ndarray) -> None:
-        self.weights[self.weights[:, -1] > IMPOSSIBLE] = 0
-        self.weights[self.free] = free_rows
-        self.is_done = True
-
-    def update(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
-        point = self.weights[self.free]
-        is_penalized = np.ones_like(point)
-        is_penalized[:, -1] = 0
-        objective = loss + np.sum(is_penalized * point**2) / 2
-        if objective > self._objective * (1 + 1e-10):
-            self._step /= 2
-            self.weights[self.free] -= self._step
-            return
-        hessian = hessian + np.diag(is_penalized.ravel())
-        if len(self.free) > 1:
-            # Shifting all intercepts changes no probability; this term rules that direction out.
-            hessian += np.outer(1 - is_penalized, 1 - is_penalized)
-        self._objective = objective
-        self._step = -np.linalg.solve(hessian, (gradient + is_penalized * point).ravel()).reshape(point.shape)
-        self.weights[self.free] += self._step
-        self.is_done = np.abs(self._step).max() < LAST_STEP
-
-
-def _run_newton(searches: Mapping[tuple[int, str], _Search], training: TrainingSet) -> None:
-    widths = training.widths
-
-    def summarize(batch: pa.RecordBatch):
-        for fit_no, rows in split_by(batch, "fit_no"):
-            running = {key: search for key, search in searches.items() if key[0] == fit_no and not search.is_done}
-            inputs = _design(rows, widths[fit_no]) if running else None
-            for key, search in running.items():
-                yield key, _derivatives(search, inputs, rows["label"].to_numpy())
-
-    with repeated_passes(training.rows.drop("row_id")) as passes:
-        for _ in range(MAX_PASSES):
-            if all(search.is_done for search in searches.values()):
-                return
-            for key, derivatives in passes.reduce(summarize).items():
-                searches[key].update(*derivatives)
-    raise ArithmeticError(f"logistic regression did not converge in {MAX_PASSES} passes")
-
-
-def _derivatives(search: _Search, inputs: np.ndarray, labels: np.ndarray) -> tuple:
-    """The weighted log loss of a batch, with its gradient and Hessian for the free classes."""
-    log_probabilities = _log_softmax(search.weights @ inputs)
-    row_weights = search.loss_weights[labels]
-    loss = -row_weights @ log_probabilities[labels, np.arange(len(labels))]
-    chances = np.exp(log_probabilities[search.free])
-    gradient = ((chances - (labels == search.free[:, None])) * row_weights) @ inputs.T
-    hessian = np.empty((len(chances), len(inputs), len(chances), len(inputs)))
-    for a, b in zip(*np.triu_indices(len(chances))):
-        scaled = inputs * np.sqrt(row_weights * chances[a] * (1 - chances[a] if a == b else chances[b]))
-        hessian[a, :, b] = hessian[b, :, a] = (1 if a == b else -1) * (scaled @ scaled.T)
-    return loss, gradient, hessian.reshape(gradient.size, gradient.size)
-
-
-def _design(rows: Batch, width: int) -> np.ndarray:
-    """One column per row: its numeric values, its 0/1 indicators and a 1 for the intercept."""
-    numeric, indicators = (matrix(rows[name]) for name in ENCODED)
-    inputs = np.zeros((width + 1, len(rows)))
-    inputs[: numeric.shape[1]] = numeric.T
-    inputs[np.where(indicators < 0, width, numeric.shape[1] + indicators).T, np.arange(len(rows))] = 1
-    inputs[width] = 1
-    return inputs
+def _sparse_logits(
+    models: Mapping[int, Mapping[str, np.ndarray]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for fit_no, rows in (item for batch in batches for item in split_by(batch, "fit_no")):
+        for name, weights in models[fit_no].items():
+            logits = list_array(Design(rows, weights.shape[1] - 1).times(weights).T)
+            yield with_columns(rows.drop_columns(ENCODED), model_name=pa.repeat(name, len(rows)), _logits=logits)
 
 
 def _level_term(weights: Column, indicator: Column) -> Column:
     return F.when(indicator >= 0, F.get(weights, F.size("numeric_values") + indicator)).otherwise(0.0)
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    shifted = logits - logits.max(axis=0)
-    return shifted - np.log(np.exp(shifted).sum(axis=0))
-
-
 def _intercepts_only(shares: np.ndarray, width: int) -> np.ndarray:
     """The model whose probabilities are proportional to ``shares`` for every row."""
     model = np.zeros((len(shares), width + 1))

@@ -27,7 +27,7 @@ class SparkEstimator:
     @classmethod
     def fit_all(cls, recipes: Mapping[str, "SparkEstimator"], training: TrainingSet) -> "SparkModels":
         keys = [(fit_no, name) for fit_no in training.widths for name in recipes]
-        models = concurrently(training.rows.sparkSession, lambda key: recipes[key[1]].fit(training, key[0]), keys)
+        models = concurrently(training.stored.sparkSession, lambda key: recipes[key[1]].fit(training, key[0]), keys)
         return SparkModels(dict(zip(keys, models)), _shapes(training), training.n_classes)
 
     def fit(self, training: TrainingSet, fit_no: int) -> Model:

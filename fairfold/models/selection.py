@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairfold.functions.columns import named
+from fairfold.functions.columns import named, quoted
 from fairfold.models.candidates import Candidates, Fitted, Problem, fit_candidates
 from fairfold.operators.lookup import local_table
 from fairfold.operators.metrics import classification_summary
@@ -33,12 +33,11 @@ class Selection:
     holdout_predictions: DataFrame
 
 
-def fold_sides(folded: DataFrame, n_folds: int, first_fit: str = "0") -> tuple[DataFrame, DataFrame]:
-    """The training rows and the validation rows of every fold, with ``first_fit`` + fold as ``fit_no``."""
-    other_folds = f"array_remove(sequence({first_fit} + 1, {first_fit} + {n_folds}), {first_fit} + fold_no)"
+def fold_sides(folded: DataFrame, n_folds: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with the other folds as ``fit_nos``, for training, and with their own as ``fit_no``, for validation."""
     return (
-        folded.selectExpr("*", f"explode({other_folds}) AS fit_no"),
-        folded.selectExpr("*", f"{first_fit} + fold_no AS fit_no"),
+        folded.selectExpr("*", f"array_remove(sequence(1, {n_folds}), fold_no) AS fit_nos"),
+        folded.selectExpr("*", "fold_no AS fit_no"),
     )
 
 
@@ -59,8 +58,14 @@ def repeated_fold_scores(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Classification metrics per candidate, ``repeat_no`` and ``fold_no`` of repeated stratified folds."""
-    folded = stratified_folds(rows, problem.key, problem.label, n_folds=n_folds, n_repeats=n_repeats, seed=seed)
-    training, validation = fold_sides(materialize(folded), n_folds, f"(repeat_no - 1) * {n_folds}")
+    key, fit_no = list(map(quoted, problem.key_columns)), f"(repeat_no - 1) * {n_folds} + fold_no AS fit_no"
+    # Only keys and labels are dealt into folds. The features are stored once, with the folds of all repeats.
+    labels = rows.select(*key, quoted(problem.label))
+    folded = stratified_folds(labels, problem.key, problem.label, n_folds=n_folds, n_repeats=n_repeats, seed=seed)
+    folds = folded.groupBy(*key).agg(*named(_folds=f"collect_list(struct(repeat_no, fold_no, {fit_no}))"))
+    stored = materialize(rows.drop("repeat_no", "fold_no").join(folds, problem.key_columns))
+    training = stored.selectExpr("*", f"array_except(sequence(1, {n_folds * n_repeats}), _folds.fit_no) AS fit_nos")
+    validation = stored.selectExpr("* EXCEPT (_folds)", "inline(_folds)")
     predictions = fit_candidates(training, problem, candidates, seed).predict(validation, ["repeat_no", "fold_no"])
     return classification_summary(predictions, ["model_name", "repeat_no", "fold_no"])
 

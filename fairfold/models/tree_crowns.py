@@ -1,22 +1,23 @@
 """The large nodes of trees that learn from all rows. The rows stay where they are, and only counts are shuffled.
 
-Each level takes two passes for all trees together. The first counts the new nodes and picks one row of each as its
-*anchor*. The second sketches every column of all rows of a node: a value falls in a cell by the sign, the exponent and
-the leading bits of its offset from the anchor, as in DDSketch (Masson et al., 2019). Such cells need no sample, add
-up in any order and resolve tails as well as the bulk. Each node draws them anew around its own anchor, whose value has
-a cell to itself, so any node with two different rows can be split.
+Every pass advances the search of :mod:`fairfold.models.tree_cuts` in all undecided nodes of all trees. A node usually
+takes two or three passes, and its children begin in the next one, whatever the other nodes are doing.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fairfold.functions.columns import named
+from fairfold.models.base import TrainingSet
+from fairfold.models.tree_cuts import Judge, Range, Search, ordered_bits
 from fairfold.models.tree_nodes import (
+    LEAF,
     OPEN,
     Cells,
     Nodes,
@@ -26,13 +27,15 @@ from fairfold.models.tree_nodes import (
     column_values,
     descend,
     merge,
-    split,
 )
-from fairfold.operators.batches import Batch, Reducer, list_array, matrix, random_hashes, repeated_passes, split_by
+from fairfold.operators.batches import Batch, list_array, matrix, repeated_passes
+from fairfold.operators.fit_codes import FitCodes
 
-# A cell is at most 1/256 as wide as it is far from the anchor.
-DROPPED_BITS = 52 - 8
 BATCHES_AT_ONCE = 16
+# A pass counts at most this many ranges, which bounds what is sent to the tasks and collected. Others wait their turn.
+RANGES_PER_PASS = 2**17
+RANGES_PER_GROUP = 64
+COUNTED = "tree bigint, key bigint, range bigint, cell bigint, low double, high double, counts array<bigint>"
 
 # A tree's number among the seedlings, and the key of one of its nodes.
 Place = tuple[int, int]
@@ -47,122 +50,134 @@ class Seedling:
     rules: Rules
     branch_rows: int
 
+    def node(self, key: int, counts: np.ndarray) -> Nodes:
+        return self.rules.unsplit(np.array([key]), counts[None])
 
-def grow_crowns(rows: DataFrame, seedlings: Mapping[int, Seedling]) -> dict[int, Nodes]:
+    def is_large(self, node: Nodes) -> bool:
+        return node.feature[0] == OPEN and node.counts[0, -1] > self.branch_rows
+
+
+def grow_crowns(training: TrainingSet, seedlings: Mapping[int, Seedling]) -> dict[int, Nodes]:
     """The top of each tree, down to its leaves or to open nodes that are small enough for one task."""
-    if not seedlings:
-        return {}
-    crowns = {no: _uncounted(tree.rules, np.array([tree.root])) for no, tree in seedlings.items()}
-    frontier = [(no, tree.root) for no, tree in seedlings.items()]
-    with repeated_passes(rows) as passes:
-        while frontier:
-            anchors = {}
-            for (no, key), (counts, _, anchor) in _Pass(seedlings, crowns, frontier).count(passes).items():
-                node = seedlings[no].rules.unsplit(np.array([key]), counts[None])
-                at = np.searchsorted(crowns[no].key, key)
-                crowns[no].feature[at], crowns[no].counts[at] = node.feature[0], counts
-                if node.feature[0] == OPEN and counts[-1] > seedlings[no].branch_rows:
-                    anchors[no, key] = anchor
-            frontier = []
-            for no, key, feature, threshold in _Pass(seedlings, crowns, list(anchors)).split(passes.rows, anchors):
-                at = np.searchsorted(crowns[no].key, key)
-                crowns[no].feature[at], crowns[no].threshold[at] = feature, threshold
-                frontier += [(no, child) for child in child_keys(np.array([key])).tolist() if feature >= 0]
-            for no, keys in _keys_by_tree(frontier).items():
-                crowns[no] = merge([crowns[no], _uncounted(seedlings[no].rules, keys)])
+    nothing = np.zeros(training.n_classes + 1, np.int64)
+    crowns = {no: tree.node(tree.root, nothing) for no, tree in seedlings.items()}
+    searches = {(no, tree.root): Search.begin(tree.rules) for no, tree in seedlings.items()}
+    with repeated_passes(training.stored) as passes:
+        while searches:
+            due = _due(searches)
+            findings, grown = _Pass(training.codes, seedlings, crowns, due).run(passes.rows), defaultdict(list)
+            for (no, key), counted in due.items():
+                tree, search = seedlings[no], searches.pop((no, key))
+                waiting = search._replace(ranges=search.ranges[len(counted.ranges) :])
+                parts = findings[no, key] or [Search(nothing, None, [])]
+                search = Judge(tree.rules, key).combine([waiting, *parts])
+                for node, next_search in _advance(tree, key, search):
+                    grown[no].append(node)
+                    if next_search:
+                        searches[no, node.key.item()] = next_search
+            crowns |= {no: merge([*nodes, crowns[no]]) for no, nodes in grown.items()}
     return crowns
 
 
+def _due(searches: Mapping[Place, Search]) -> dict[Place, Search]:
+    due, room = {}, RANGES_PER_PASS
+    for place, search in searches.items():
+        if room:
+            due[place] = search._replace(ranges=search.ranges[:room])
+            room -= len(due[place].ranges)
+    return due
+
+
+def _advance(tree: Seedling, key: int, search: Search) -> Iterator[tuple[Nodes, Search | None]]:
+    """A node as far as it is decided and then its children, each with the search that goes on in it, if any."""
+    node = tree.node(key, search.whole)
+    if not tree.is_large(node):
+        yield node, None
+    elif search.ranges:
+        yield node, search
+    elif not (cut := search.best):
+        yield node._replace(feature=np.array([LEAF])), None
+    else:
+        yield node._replace(feature=np.array([cut.feature]), threshold=np.array([cut.threshold])), None
+        for child in map(tree.node, child_keys(node.key), (cut.left, search.whole - cut.left)):
+            yield child, Search.begin(tree.rules, child.counts[0]) if tree.is_large(child) else None
+
+
+@dataclass(frozen=True)
 class _Pass:
-    """One reading of the rows that reach some nodes of the crowns."""
-
-    def __init__(self, seedlings: Mapping[int, Seedling], crowns: Mapping[int, Nodes], places: Sequence[Place]):
-        self.seedlings, self.crowns, self.keys = seedlings, crowns, _keys_by_tree(places)
-
-    def count(self, passes: Reducer) -> dict[Place, tuple]:
-        """For each node its counts, and the smallest hash of a row with that row's values."""
-
-        def summarize(batch: Batch) -> Iterator[tuple[Place, tuple]]:
-            for place, rules, values, labels, draws, row_ids in self._arrivals(batch):
-                counts = class_counts(np.zeros_like(labels), 1, labels, len(rules.class_weights), draws)
-                (hashes,) = random_hashes(rules.seed, np.array(place[1:]), row_ids)
-                yield place, (counts[:, 0], hashes.min(), values[hashes.argmin()].copy())
-
-        return passes.reduce(summarize, lambda a, b: (a[0] + b[0], *(a if a[1] <= b[1] else b)[1:]))
-
-    def split(self, rows: DataFrame, anchors: Mapping[Place, np.ndarray]) -> list[tuple]:
-        """For each node, its tree, key, input and threshold."""
-        if not anchors:
-            return []
-
-        def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for some in batched(batches, BATCHES_AT_ONCE):
-                for place, rules, values, labels, draws, _ in self._arrivals(pa.Table.from_batches(some)):
-                    columns = np.unique(rules.inputs.column[rules.usable]).tolist()
-                    yield pa.concat_batches(
-                        [_sketch(place, rules, no, values[:, no], anchors[place][no], labels, draws) for no in columns]
-                    )
-
-        def decide(sketches: pa.Table) -> pa.Table:
-            cells = {column: _cells(own) for column, own in split_by(sketches.sort_by("low"), "column")}
-            rules, totals = self.seedlings[sketches["tree"][0].as_py()].rules, cells[min(cells)].counts.sum(axis=1)
-            node = rules.unsplit(sketches["key"].to_numpy()[:1], totals[None])
-            split(rules, node, lambda column, _: cells[column])
-            return pa.table([sketches["tree"][:1], *node[:3]], ["tree", "key", "feature", "threshold"])
+    """One reading of the rows, which counts the cells of the ranges in ``searches``."""
+
+    codes: FitCodes
+    seedlings: Mapping[int, Seedling]
+    crowns: Mapping[int, Nodes]
+    searches: Mapping[Place, Search]
 
+    def run(self, rows: DataFrame) -> dict[Place, list[Search]]:
         n_counts = next(iter(self.crowns.values())).counts.shape[1]
         sums = ", ".join(f"sum(counts[{position}])" for position in range(n_counts))
-        schema = "tree bigint, key bigint, column bigint, cell bigint, low double, high double, counts array<bigint>"
-        return (
-            rows.mapInArrow(sketch, schema)
-            .groupBy("tree", "key", "column", "cell")
+        examined = (
+            rows.mapInArrow(self._count, COUNTED)
+            .groupBy("tree", "key", "range", "cell")
             .agg(*named(low="min(low)", high="max(high)", counts=f"array({sums})"))
-            .groupBy("tree", "key")
-            .applyInArrow(decide, "tree bigint, key bigint, feature bigint, threshold double")
-            .collect()
+            .selectExpr("*", f"range div {RANGES_PER_GROUP} AS part")
+            .groupBy("tree", "key", "part")
+            .applyInArrow(lambda cells: self._examine(cells), "tree bigint, key bigint, found binary")
         )
+        findings = defaultdict(list)
+        for no, key, found in examined.collect():
+            findings[no, key].append(Search.from_bytes(found))
+        return findings
+
+    def _count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, BATCHES_AT_ONCE):
+            for (no, key), values, labels, draws in self._arrivals(pa.Table.from_batches(some)):
+                ranges, n_classes = self.searches[no, key].ranges, len(self.seedlings[no].rules.class_weights)
+                *fields, counts = map(np.concatenate, zip(*_occupied_cells(ranges, values, labels, draws, n_classes)))
+                columns = np.full(len(counts), no), np.full(len(counts), key), *fields, list_array(counts)
+                yield pa.record_batch(list(columns), [field.split()[0] for field in COUNTED.split(",")])
+
+    def _examine(self, counted: pa.Table) -> pa.Table:
+        counted = counted.sort_by([("range", "ascending"), ("cell", "ascending")])
+        no, key = counted["tree"][0].as_py(), counted["key"][0].as_py()
+        search, judge = self.searches[no, key], Judge(self.seedlings[no].rules, key)
+        numbers, low, high = (counted[name].to_numpy() for name in ("range", "low", "high"))
+        counts, parts = matrix(counted["counts"]).T, [search._replace(ranges=[])]
+        for number in np.unique(numbers):
+            own = slice(*np.searchsorted(numbers, [number, number + 1]))
+            cells = Cells(numbers[own], low[own], high[own], counts[:, own])
+            parts.append(judge.examine(search.ranges[number], cells, search.whole))
+        return pa.table({"tree": [no], "key": [key], "found": [judge.combine(parts).to_bytes()]})
 
     def _arrivals(self, batch: Batch) -> Iterator[tuple]:
-        """For each node, its place and rules, and the values, labels, draws and ids of the drawn rows that reach it."""
-        for fit_no, rows in split_by(batch, "fit_no"):
+        """For each searched node, its place and the values, labels and draws of the drawn rows that reach it."""
+        searched = defaultdict(list)
+        for no, key in self.searches:
+            searched[no].append(key)
+        for fit_no, rows in self.codes.by_fit(batch, {self.seedlings[no].fit_no for no in searched}):
             values, labels, row_ids = column_values(rows), rows["label"].to_numpy(), rows["row_id"].to_numpy()
-            for no in (no for no in self.keys if self.seedlings[no].fit_no == fit_no):
+            for no in (no for no in searched if self.seedlings[no].fit_no == fit_no):
                 crown, rules = self.crowns[no], self.seedlings[no].rules
                 reached = crown.key[descend(crown, rules.inputs, values)]
                 (draws,) = rules.draws(crown.key[:1], row_ids)
-                wanted = np.flatnonzero((draws > 0) & np.isin(reached, self.keys[no]))
+                wanted = np.flatnonzero((draws > 0) & np.isin(reached, searched[no]))
                 wanted = wanted[np.argsort(reached[wanted])]
                 keys, starts = np.unique(reached[wanted], return_index=True)
                 for key, at in zip(keys.tolist(), np.split(wanted, starts[1:])):
-                    yield (no, key), rules, values[at], labels[at], draws[at], row_ids[at]
-
-
-def _sketch(
-    place: Place, rules: Rules, column: int, values: np.ndarray, anchor: float, labels: np.ndarray, draws: np.ndarray
-) -> pa.RecordBatch:
-    """The occupied cells of one column. Each level of a category is a cell."""
-    offsets = values - anchor
-    magnitudes = np.abs(offsets).view(np.int64) >> DROPPED_BITS * (column < rules.inputs.n_numeric)
-    cells, cell = np.unique(np.sign(offsets).astype(np.int64) * (magnitudes + 1), return_inverse=True)
-    low, high = np.full(len(cells), np.inf), np.full(len(cells), -np.inf)
-    np.minimum.at(low, cell, values)
-    np.maximum.at(high, cell, values)
-    counts = class_counts(cell, len(cells), labels, len(rules.class_weights), draws)
-    constants = {name: np.full(len(cells), value) for name, value in zip(("tree", "key", "column"), (*place, column))}
-    return pa.record_batch({**constants, "cell": cells, "low": low, "high": high, "counts": list_array(counts.T)})
-
-
-def _cells(sketch: pa.Table) -> Cells:
-    low, high = sketch["low"].to_numpy(), sketch["high"].to_numpy()
-    return Cells(np.zeros(len(sketch), np.int64), low, high, matrix(sketch["counts"]).T)
-
-
-def _uncounted(rules: Rules, keys: np.ndarray) -> Nodes:
-    return rules.unsplit(keys, np.zeros((len(keys), len(rules.class_weights) + 1), np.int64))
-
-
-def _keys_by_tree(places: Sequence[Place]) -> dict[int, np.ndarray]:
-    keys: dict[int, list[int]] = {}
-    for no, key in places:
-        keys.setdefault(no, []).append(key)
-    return {no: np.array(own) for no, own in keys.items()}
+                    yield (no, key), values[at], labels[at], draws[at]
+
+
+def _occupied_cells(
+    ranges: list[Range], values: np.ndarray, labels: np.ndarray, draws: np.ndarray, n_classes: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Column by column: the range, number, smallest value, largest value and counts of each cell that has a row."""
+    for column, own in groupby(enumerate(ranges), lambda entry: entry[1].column):
+        numbers, lows, highs, shifts = map(np.array, zip(*((number, *searched[1:4]) for number, searched in own)))
+        below = np.searchsorted(lows, values[:, column], "right") - 1
+        inside = np.flatnonzero((below >= 0) & ~(values[:, column] > highs[below]))
+        inside = inside[np.argsort(values[inside, column])]
+        ordered, within = values[inside, column], below[inside]
+        cells = ordered_bits(ordered) >> shifts[within]
+        is_first = np.ones(len(inside), bool)
+        is_first[1:] = (cells[1:] != cells[:-1]) | (within[1:] != within[:-1])
+        counts = class_counts(np.cumsum(is_first) - 1, int(is_first.sum()), labels[inside], n_classes, draws[inside])
+        yield numbers[within[is_first]], cells[is_first], ordered[is_first], ordered[np.roll(is_first, -1)], counts.T

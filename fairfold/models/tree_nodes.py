@@ -30,7 +30,8 @@ _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in ra
 class Inputs:
     """How the inputs of one fit read a row of :func:`column_values`: first the numbers, then one per level.
 
-    A split on input i sends a row right if its value in ``column[i]`` is above the threshold and at most ``ceiling[i]``.
+    A split on input i sends a row right if its value in ``column[i]`` is above the threshold and at most
+    ``ceiling[i]``.
     """
 
     def __init__(self, n_numeric: int, level_counts: list[int]):
@@ -81,6 +82,10 @@ class Rules:
         hashes = random_hashes(~self.seed, keys >> NODE_BITS, row_ids)
         return np.searchsorted(_POISSON_CDF, (hashes >> np.uint64(11)) / 2**53)
 
+    def input_order(self, keys: np.ndarray) -> np.ndarray:
+        """For each node, the usable inputs in the random order in which it tries them."""
+        return self.usable[random_hashes(self.seed, keys, self.usable).argsort(axis=1)]
+
     def unsplit(self, keys: np.ndarray, counts: np.ndarray) -> Nodes:
         """New nodes: leaves if they are pure, too small or too deep, and otherwise open."""
         is_mixed = np.count_nonzero(counts[:, :-1], axis=1) > 1
@@ -103,7 +108,7 @@ def split(rules: Rules, nodes: Nodes, cells_of: Callable[[int, np.ndarray], Cell
 
     A node tries a random subset of the inputs. If none of them allows a split, it takes the next input that does.
     """
-    order = rules.usable[random_hashes(rules.seed, nodes.key, rules.usable).argsort(axis=1)]
+    order = rules.input_order(nodes.key)
     scores, thresholds = np.zeros((2, len(order), len(rules.inputs.column)))
     for is_first_try, features in ((True, order[:, : rules.n_tried]), (False, order[:, rules.n_tried :])):
         waiting = np.flatnonzero(nodes.feature == OPEN)
@@ -218,27 +223,32 @@ def _best_cuts(rules: Rules, column: int, cells: Cells, totals: np.ndarray) -> t
     whole = totals.take(cells.node, axis=1)
     if column >= rules.inputs.n_numeric:
         known = cells.low >= 0
-        scores, levels = _purity(rules, cells.counts, whole)[known], cells.low[known]
+        scores, levels = purity(rules, cells.counts, whole)[known], cells.low[known]
         return cells.node[known], rules.inputs.n_numeric + levels.astype(np.int64), scores, levels - 0.5
 
     starts = np.flatnonzero(np.diff(cells.node, prepend=-1))
     steps = cells.counts.copy()
     steps[:, starts[1:]] -= whole[:, starts[:-1]]
-    scores = _purity(rules, np.cumsum(steps, axis=1), whole)
+    scores = purity(rules, np.cumsum(steps, axis=1), whole)
     best = np.maximum.reduceat(scores, starts)
     winners = np.flatnonzero(scores == best.repeat(np.diff(starts, append=len(scores))))
     at = winners[np.searchsorted(winners, starts)]
-    below, above = cells.high[at], cells.low.take(at + 1, mode="clip")
+    return cells.node[at], column, best, cut_between(cells.high[at], cells.low.take(at + 1, mode="clip"))
+
+
+def cut_between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """The threshold that parts two neighbouring values."""
     between = below * (1 - CUT_POSITION) + above * CUT_POSITION
-    return cells.node[at], column, best, np.where((below <= between) & (between < above), between, below)
+    return np.where((below <= between) & (between < above), between, below)
 
 
-def _purity(rules: Rules, side: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    """Higher for less Gini impurity after taking ``side`` from ``whole``, and 0 if that leaves too few rows."""
+def side_purity(rules: Rules, counts: np.ndarray) -> np.ndarray:
+    """The weight of some rows, less their total Gini impurity."""
+    weighted = counts[:-1] * rules.class_weights[:, None]
+    return (weighted * weighted).sum(axis=0) / np.maximum(weighted.sum(axis=0), np.finfo(float).tiny)
 
-    def of(counts: np.ndarray) -> np.ndarray:
-        weighted = counts[:-1] * rules.class_weights[:, None]
-        return (weighted * weighted).sum(axis=0) / np.maximum(weighted.sum(axis=0), np.finfo(float).tiny)
 
+def purity(rules: Rules, side: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Higher for less Gini impurity after taking ``side`` from ``whole``, and 0 if that leaves too few rows."""
     rest = whole - side
-    return (of(side) + of(rest)) * (np.minimum(side[-1], rest[-1]) >= rules.min_leaf)
+    return (side_purity(rules, side) + side_purity(rules, rest)) * (np.minimum(side[-1], rest[-1]) >= rules.min_leaf)

@@ -1,7 +1,8 @@
 """Model input that is learned from training rows only, for all fits of a study at once.
 
-Rows carry a ``fit_no``, a small non-negative number such as a fold. Every statistic is grouped by it, so
-nothing that a fit is measured on can reach its fill values, scaling or levels.
+A fit has a small non-negative number, such as a fold. Training rows list the fits that learn from them in ``fit_nos``,
+or name a single ``fit_no``, as all rows do that are to be encoded. Every statistic is kept per fit, so nothing that a
+fit is measured on can reach its fill values, scaling or levels.
 
 Encoded rows have ``numeric_values`` and ``indicators``. The latter has one entry per categorical feature: the
 number of its active 0/1 indicator, counted from 0 through all features' sorted levels, or -1 for a level that
@@ -11,6 +12,8 @@ the fit never saw.
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
+import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +21,14 @@ from fairfold.errors import LeakageError
 from fairfold.functions.columns import named, per_fit, quoted
 from fairfold.functions.formulas import nan_to_null
 from fairfold.operators.cleaning import require_columns
+from fairfold.operators.fit_codes import NO_LEVEL, FitCode, FitCodes, once_per_fit
 from fairfold.operators.lookup import Lookup, collect_small, local_table
-from fairfold.operators.ordering import number_rows
-from fairfold.operators.profiling import describe, stack_columns
+from fairfold.operators.ordering import number_rows, running_totals
+from fairfold.operators.profiling import stack_columns
 from fairfold.operators.scaling import Scaler
 from fairfold.session import side_by_side
 from fairfold.sources.results import Run
+from fairfold.sources.scratch import scratch_scope
 
 ENCODED = ("numeric_values", "indicators")
 # A feature with at most this many levels is looked up in a literal; one with more is joined.
@@ -62,9 +67,16 @@ class FeatureRoles:
         records = [(name, role) for role, names in asdict(self).items() for name in names]
         return local_table(spark, records, "feature_name string, role string")
 
+    def stored_columns(self) -> list[Column]:
+        """The features in the form that :mod:`fairfold.operators.fit_codes` stores, which suits every fit."""
+        numbers = (f"nvl(double({quoted(name)}), double('nan'))" for name in self.numeric)
+        keys = (_level_key(f"x'{name.encode().hex()}'", f"string({quoted(name)})") for name in self.categorical)
+        return _stored_columns(f"array({', '.join(numbers)})", f"array({', '.join(keys)})")
+
     def fit(self, training: DataFrame) -> "ColumnEncoder":
-        """Learn medians, scaling, most frequent levels and level lists per ``fit_no``."""
+        """Learn medians, scaling, most frequent levels and level lists per fit."""
         require_columns(training, self.columns, "the training table")
+        training = with_fit_nos(training)
         numbers, (texts, levels) = side_by_side(
             training.sparkSession,
             lambda: _numeric_statistics(training, self.numeric) if self.numeric else [],
@@ -156,6 +168,27 @@ class ColumnEncoder:
             ) AS indicators""",
         )
 
+    def codes(self) -> FitCodes:
+        """What tasks need in order to encode the :meth:`FeatureRoles.stored_columns` as :meth:`transform` would."""
+        if self.levels is not None:
+            level_key = _level_key("feature_name", "level_text")
+            levels = self.levels.selectExpr("fit_no", "feature_name", "level_no", f"{level_key} AS key").toArrow()
+
+        def code(fit_no: int) -> FitCode:
+            numbers, texts = self.entries(fit_no, self.roles.numeric), self.entries(fit_no, self.roles.categorical)
+            scaling = ([entry[name] for entry in numbers] for name in ("fill_number", "scaler_mean", "scaler_scale"))
+            if not texts:
+                return FitCode(*map(np.array, scaling))
+            own = levels.filter(pc.equal(levels["fit_no"], fit_no)).sort_by("key")
+            keys, firsts = own["key"].to_numpy(), {entry["feature_name"]: entry["first_indicator"] for entry in texts}
+            if len(np.union1d(keys, [NO_LEVEL])) <= len(keys):
+                raise ValueError("two levels have the same 64-bit hash; give one of the features another name")
+            indicators = own["level_no"].to_numpy() + [firsts[name] for name in own["feature_name"].to_pylist()]
+            fills = [entry["first_indicator"] + entry["fill_no"] if entry["level_count"] else -1 for entry in texts]
+            return FitCode(*map(np.array, scaling), keys, indicators.astype(np.int32), np.array(fills))
+
+        return FitCodes({fit_no: code(fit_no) for fit_no in self.widths})
+
     def save(self, run: Run) -> None:
         run.write_json("encoder.json", {"roles": asdict(self.roles), "statistics": list(self.statistics.values())})
         if self.levels is not None:
@@ -185,8 +218,12 @@ class VectorFeatures:
     def columns(self) -> list[str]:
         return [self.column]
 
+    def stored_columns(self) -> list[Column]:
+        return _stored_columns(quoted(self.column), "array()")
+
     def fit(self, training: DataFrame) -> "VectorEncoder":
         require_columns(training, self.columns, "the training table")
+        training = once_per_fit(with_fit_nos(training))
         sizes = training.groupBy("fit_no").agg(F.max(F.size(quoted(self.column))))
         widths, scaler = side_by_side(
             training.sparkSession,
@@ -215,6 +252,12 @@ class VectorEncoder:
             encoded = rows.selectExpr("*", f"CAST({quoted(self.roles.column)} AS array<double>) AS numeric_values")
         return encoded.selectExpr("*", "CAST(array() AS array<int>) AS indicators")
 
+    def codes(self) -> FitCodes:
+        if not self.scaler:
+            return FitCodes(dict.fromkeys(self.widths, FitCode()))
+        statistics = collect_small(self.scaler.statistics, "fits")
+        return FitCodes({row.fit_no: FitCode(np.nan, *map(np.array, zip(*row.scaling))) for row in statistics})
+
     def save(self, run: Run) -> None:
         run.write_json("encoder.json", {"roles": asdict(self.roles), "widths": list(self.widths.items())})
         if self.scaler:
@@ -227,33 +270,76 @@ class VectorEncoder:
         return cls(roles, dict(saved["widths"]), Scaler(run.read("scaling"), ["fit_no"]) if roles.standardize else None)
 
 
+def with_fit_nos(rows: DataFrame) -> DataFrame:
+    """Rows with the list of their fits: as given, or their one ``fit_no``, or else the single fit 0."""
+    if "fit_nos" in rows.columns:
+        return rows
+    return rows.selectExpr("*", f"array(int({'fit_no' if 'fit_no' in rows.columns else 0})) AS fit_nos").drop("fit_no")
+
+
+def _stored_columns(numbers: str, level_keys: str) -> list[Column]:
+    return named(numbers=f"CAST({numbers} AS array<double>)", level_keys=f"CAST({level_keys} AS array<bigint>)")
+
+
+def _level_key(feature_name: str, level: str) -> str:
+    return f"nvl2({level}, xxhash64({feature_name}, {level}), {NO_LEVEL})"
+
+
 def _numeric_statistics(training: DataFrame, names: Sequence[str]) -> list[dict]:
     """Fill value and scaling per fit and feature.
 
-    The moments after filling follow from those of the present values and the number of gaps, so one pass does.
+    A feature's distinct values are stored and sorted once, with a running count for every fit. The moments after
+    filling follow from those of the present values and the number of gaps, so one pass does.
     """
-    described = describe(stack_columns(training, names, "double", ["fit_no"]), "value", ["fit_no", "feature_name"])
+    fit_nos = [no for (no,) in collect_small(training.select(F.explode("fit_nos")).distinct(), "fits")]
+    if not fit_nos:
+        return []
+    values = stack_columns(training, names, "double", ["fit_nos"])
+    counted = values.groupBy("feature_name", "fit_nos", *named(x=nan_to_null("value"))).agg(*named(rows="count(*)"))
+    copies = {no: f"if(array_contains(fit_nos, {no}), rows, 0)" for no in fit_nos}
+    sums = {f"n_{no}": f"nvl2(x, {own}, 0)" for no, own in copies.items()}
+    sums |= {f"sum_{no}": f"if({own} > 0, x * rows, 0)" for no, own in copies.items()}
+    views = ", ".join(f"{no}, {own}, n_{no}_so_far, n_{no}_total, sum_{no}_total" for no, own in copies.items())
+    below, above = (f"min(x) FILTER (WHERE so_far > {rounded}((n - 1) / 2))" for rounded in ("floor", "ceil"))
     filled_share = "(n_missing / (n_rows + n_missing))"
-    variance = f"""pow(std_value, 2) * (n_rows - 1) / (n_rows + n_missing)
-        + pow(q50 - mean_value, 2) * {filled_share} * (1 - {filled_share})"""
-    statistics = described.select(
-        "fit_no",
-        "feature_name",
-        *named(
-            fill_number="coalesce(q50, 0)",
-            scaler_mean=f"coalesce(mean_value + (q50 - mean_value) * {filled_share}, 0)",
-            scaler_scale=f"if(min_value < max_value, sqrt({variance}), 1)",
-            observed_min="min_value",
-            observed_max="max_value",
-        ),
-    )
-    return [row.asDict() for row in collect_small(statistics, "pairs of fit and feature")]
+    variance = f"squares / (n_rows + n_missing) + pow(median - mean, 2) * {filled_share} * (1 - {filled_share})"
+    with scratch_scope(training.sparkSession):
+        statistics = (
+            running_totals(counted, ["x", "fit_nos"], sums, ["feature_name"])
+            .selectExpr("feature_name", "x", f"stack({len(fit_nos)}, {views}) AS (fit_no, copies, so_far, n, total)")
+            .where("copies > 0")
+            .groupBy("fit_no", "feature_name")
+            .agg(
+                *named(
+                    n_rows="max(n)",
+                    n_missing="sum(nvl2(x, 0, copies))",
+                    mean="if(min(x) = max(x), min(x), try_divide(max(total), max(n)))",
+                    squares="sum(copies * pow(x - try_divide(total, n), 2))",
+                    median=f"{below} + ({above} - {below}) / 2",
+                    observed_min="min(x)",
+                    observed_max="max(x)",
+                )
+            )
+            .select(
+                "fit_no",
+                "feature_name",
+                *named(
+                    fill_number="coalesce(median, 0)",
+                    scaler_mean=f"coalesce(mean + (median - mean) * {filled_share}, 0)",
+                    scaler_scale=f"if(observed_min < observed_max, sqrt({variance}), 1)",
+                ),
+                "observed_min",
+                "observed_max",
+            )
+        )
+        return [row.asDict() for row in collect_small(statistics, "pairs of fit and feature")]
 
 
 def _level_statistics(training: DataFrame, names: Sequence[str]) -> tuple[list[dict], DataFrame]:
     """Fill level and level count per fit and feature, and the table of all levels, numbered from 0."""
     by = ["fit_no", "feature_name"]
-    counts = stack_columns(training, names, "string", ["fit_no"]).groupBy(*by, "value").agg(*named(copies="count(*)"))
+    values = stack_columns(training, names, "string", ["fit_nos"]).groupBy("fit_nos", "feature_name", "value").count()
+    counts = once_per_fit(values).groupBy(*by, "value").agg(*named(copies="sum(count)"))
     levels = number_rows(counts, ["value IS NULL", "value"], by).select(
         *by, "copies", *named(level_text="value", level_no="int(rank_no - 1)")
     )
@@ -261,6 +347,7 @@ def _level_statistics(training: DataFrame, names: Sequence[str]) -> tuple[list[d
     statistics = levels.groupBy(*by).agg(
         *named(
             fill_level=f"(min(struct(-copies, level_text)) FILTER (WHERE {is_level})).level_text",
+            fill_no=f"(min(struct(-copies, level_no)) FILTER (WHERE {is_level})).level_no",
             level_count="int(count(level_text))",
             inline=f"""map_from_entries(collect_list(struct(level_text, level_no))
                 FILTER (WHERE {is_level} AND level_no < {MAX_INLINE_LEVELS}))""",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fairfold.functions.columns import column, constant, named, quoted
 from fairfold.functions.formulas import share_of
+from fairfold.operators.fit_codes import once_per_fit
 from fairfold.operators.lookup import Lookup
 from fairfold.operators.ordering import DEFAULT_SEED, ROW_COUNT, Key, number_rows, running_totals, shuffle_rows
 from fairfold.sources.scratch import materialize
@@ -41,10 +42,14 @@ class OrderedSplit:
     def late(self) -> DataFrame:
         return self.source.where(self._reaches(-1))
 
+    def fold_members(self) -> DataFrame:
+        """The early rows on which some fold trains, with those folds as ``fit_nos``."""
+        later_folds = F.sequence(self._part() + 1, F.lit(len(self.fold_starts)))
+        return self.source.where(~self._reaches(-2)).withColumn("fit_nos", later_folds)
+
     def fold_training(self) -> DataFrame:
         """Each early row once per fold that trains on it, with that fold as ``fit_no``."""
-        later_folds = F.sequence(self._part() + 1, F.lit(len(self.fold_starts)))
-        return self.source.where(~self._reaches(-2)).withColumn("fit_no", F.explode(later_folds))
+        return once_per_fit(self.fold_members())
 
     def fold_validation(self) -> DataFrame:
         """The rows of the validation blocks, with their fold as ``fit_no``."""

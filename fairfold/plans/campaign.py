@@ -120,7 +120,7 @@ def fold_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each fold's fill values, scaling and category levels from its training rows only."""
     features = pre_call_features()
-    encoder = features.fit(split_calls(spark, data_dir, features).fold_training())
+    encoder = features.fit(split_calls(spark, data_dir, features).fold_members())
     return encoder.statistics_table(spark).withColumnRenamed("fit_no", "fold_no")
 
 
@@ -128,7 +128,7 @@ def fold_safe_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each fold's filled, scaled and one-hot encoded input without leaking validation rows into it."""
     features = pre_call_features()
     split = split_calls(spark, data_dir, features)
-    encoder = features.fit(split.fold_training())
+    encoder = features.fit(split.fold_members())
     n_indicators = {fit_no: width - len(features.numeric) for fit_no, width in encoder.widths.items()}
     training = split.fold_training().selectExpr("*", "'train' AS fold_role")
     validation = split.fold_validation().selectExpr("*", "'validation' AS fold_role")

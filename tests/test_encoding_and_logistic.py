@@ -5,15 +5,17 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegression
 
-from fairfold.errors import LeakageError, MissingColumnsError, TooLargeError
-from fairfold.models import logistic
+from fairfold.errors import LeakageError, MissingColumnsError
+from fairfold.models import logistic, newton
 from fairfold.models.candidates import Fitted, Problem, fit_candidates
 from fairfold.models.forest import Forest
 from fairfold.models.knn import Neighbours
 from fairfold.models.logistic import Baseline, Logistic
 from fairfold.models.mllib import SparkEstimator
+from fairfold.models.selection import fold_sides
 from fairfold.operators import batches, encoding
 from fairfold.operators.encoding import FeatureRoles
+from fairfold.operators.fit_codes import once_per_fit
 from fairfold.operators.lookup import local_table
 from fairfold.plans import campaign
 from fairfold.sources.results import Run
@@ -109,9 +111,38 @@ def test_width_never_picks_the_solver_and_scoring_needs_no_python(spark, shapes,
     rows, problem = shapes.selectExpr("id", "x", "string(id % 200) AS colour", "label"), Problem("id", "label", ROLES)
     fit_candidates(rows, problem, {"m": Logistic()}).predict(rows).explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
-    monkeypatch.setattr(logistic, "MAX_NEWTON_PARAMETERS", 600)
-    with pytest.raises(TooLargeError, match="606 parameters.*lbfgs"):
-        fit_candidates(rows, problem, {"m": Logistic()})
+
+
+@pytest.mark.parametrize("label", ["label", "int(label > 0)"])
+def test_conjugate_gradients_and_sparse_scoring_give_what_the_dense_way_gives(spark, shapes, monkeypatch, label):
+    rows, problem = shapes.selectExpr("id", "x", "colour", f"{label} AS label"), Problem("id", "label", ROLES)
+    asked = rows.selectExpr("id", "x", "if(id % 9 = 0, 'unseen', colour) AS colour")
+    dense = probabilities(fit_candidates(rows, problem, {"m": Logistic()}), asked)
+    monkeypatch.setattr(newton, "HEAD_PARAMETERS", 3)
+    monkeypatch.setattr(logistic, "MAX_LITERAL_INPUTS", 0)
+    sparse = probabilities(fit_candidates(rows, problem, {"m": Logistic()}), asked)
+    np.testing.assert_allclose(sparse["m"], dense["m"], atol=1e-9)
+
+
+class Unfitted:
+    """A family of candidates that only hands back what it was given to learn from."""
+
+    @classmethod
+    def fit_all(cls, recipes, training):
+        return training
+
+
+def test_a_row_is_stored_once_and_encoded_for_each_of_its_folds(spark, shapes):
+    gappy = "if(id % 7 = 0, NULL, x) AS x", "if(id % 4 = 0, NULL, concat('c', id div 2)) AS colour"
+    rows = shapes.selectExpr("id", *gappy, "string(NULL) AS `it's`", "label", "int(id div 30 + 1) AS fold_no")
+    members, roles = fold_sides(rows, 10)[0], FeatureRoles(["x"], ["it's", "colour"])
+    fitted = fit_candidates(members, Problem("id", "label", roles), {"m": Unfitted()})
+    (training,) = fitted.families
+    assert training.stored.count() == 300 and training.sizes == dict.fromkeys(range(1, 11), 270)
+
+    copies = once_per_fit(members)
+    expected = roles.fit(copies).transform(copies).select("fit_no", "id", *encoding.ENCODED)
+    assert_same_rows(training.rows.select("fit_no", "row_id", *encoding.ENCODED), expected, tolerance=1e-12)
 
 
 def test_baselines_and_fits_that_lack_a_class(spark, shapes):

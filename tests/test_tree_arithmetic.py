@@ -5,7 +5,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fairfold.models.tree_nodes import LEAF, Inputs, Rules, Sample, descend
+from fairfold.models import tree_crowns, tree_cuts
+from fairfold.models.tree_cuts import Judge, Search
+from fairfold.models.tree_nodes import LEAF, Cells, Inputs, Rules, Sample, descend
 
 N_VALUES, N_LEVELS = 6, 3
 CLASS_WEIGHTS = np.array([1.0, 2.5, 0.5])
@@ -48,3 +50,55 @@ def test_leaves_count_their_rows_and_are_mixed_only_where_rows_are_equal(table):
         own = table[leaves == leaf]
         assert tree.counts[leaf].tolist() == [*np.bincount(own[:, 3], minlength=3), len(own)]
         assert len(set(own[:, 3])) == 1 or len(np.unique(own[:, :3], axis=0)) == 1
+
+
+def searched(rules: Rules, values: np.ndarray, labels: np.ndarray) -> tuple[Search, list[int]]:
+    """The finished search of the root, and the number of cells that each of its passes counted."""
+    (draws,) = rules.draws(np.array([1]), np.arange(len(labels)))
+    rows = values[draws > 0], labels[draws > 0], draws[draws > 0], len(rules.class_weights)
+    search, judge, n_cells = Search.begin(rules), Judge(rules, 1), []
+    while search.ranges:
+        numbers, _, low, high, counts = map(np.concatenate, zip(*tree_crowns._occupied_cells(search.ranges, *rows)))
+        parts = [search._replace(ranges=[])]
+        for number, own in enumerate(search.ranges):
+            at = numbers == number
+            parts.append(judge.examine(own, Cells(numbers[at], low[at], high[at], counts[at].T), search.whole))
+        search = judge.combine(parts)
+        n_cells.append(len(numbers))
+    return search, n_cells
+
+
+SCALES = [
+    lambda x: x,
+    lambda x: 1e9 + x * 1e-3,
+    lambda x: np.where(x < 0.5, -999, x),
+    lambda x: np.exp(x * 150) * np.sign(x),
+    lambda x: np.round(x) * 0.0,
+    lambda x: 1 + np.round(x * 3) * 2.0**-52,
+]
+
+
+@settings(repeatable, max_examples=150)
+@given(st.integers(0, 9999), st.tuples(*[st.sampled_from(SCALES)] * 2), st.sampled_from([1, 30]), st.integers(1, 5))
+def test_refining_cells_ends_at_the_cut_that_trying_every_threshold_gives(seed, scales, min_leaf, n_tried):
+    rng = np.random.default_rng(seed)
+    plain = rng.standard_normal((2, 300))
+    values = np.column_stack([*(scale(x) for scale, x in zip(scales, plain)), rng.integers(-1, N_LEVELS, 300)])
+    labels = np.digitize(rng.random(2) @ plain * (seed % 3) + rng.standard_normal(300), [-0.5, 1])
+    rules = Rules(INPUTS, np.arange(2 + N_LEVELS), n_tried, CLASS_WEIGHTS, min_leaf, 1, seed % 2 == 0, seed)
+    exact = Sample(values, labels, np.arange(300)).grow(rules, np.array([1]))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tree_cuts, "CELLS", 8)
+        patch.setattr(tree_cuts, "MAX_RANGES", 3)
+        search, _ = searched(rules, values, labels)
+    assert (search.best.feature, search.best.threshold) == (exact.feature[0], exact.threshold[0])
+    assert [search.whole.tolist(), search.best.left.tolist()] == exact.counts[:2].tolist()
+
+
+@pytest.mark.parametrize("signal", [0, 1])
+def test_a_large_node_is_settled_from_few_cells_even_if_it_is_all_noise(signal):
+    rng = np.random.default_rng(0)
+    values = rng.standard_normal((500_000, 2))
+    rules = Rules(Inputs(2, []), np.arange(2), 2, np.ones(2), 1, 1, False, 0)
+    _, n_cells = searched(rules, values, (signal * values[:, 1] > rng.standard_normal(500_000)).astype(int))
+    assert len(n_cells) <= 4 and sum(n_cells) < 0.05 * values.size

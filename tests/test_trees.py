@@ -3,7 +3,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from fairfold.models import forest, forest_growth
+from fairfold.models import forest, forest_growth, tree_crowns
 from fairfold.models.candidates import Problem, fit_candidates
 from fairfold.models.forest import Forest
 from fairfold.operators.batches import list_array
@@ -11,7 +11,7 @@ from fairfold.operators.encoding import FeatureRoles, VectorFeatures
 from fairfold.plans import trees
 from fairfold.sources.results import latest_run
 from tests import brute_force
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, write_like
 
 PROBLEM = Problem("id", "label", FeatureRoles(["x", "y"], ["colour"]))
 
@@ -50,8 +50,6 @@ def test_forest_is_the_same_when_no_task_may_hold_a_tree(spark, noisy, monkeypat
             table.collect() for table in (models.nodes("deep"), models.importances("deep"), fitted.predict(rows))
         ]
 
-    # At two decimals, the sketch of a large node tells all values apart.
-    noisy = noisy.selectExpr("* EXCEPT (y)", "round(y, 2) AS y")
     _, in_one_task = outcome(noisy)
     monkeypatch.setattr(forest, "MAX_BROADCAST_NODES", 0)
     monkeypatch.setattr(forest_growth, "BRANCH_BYTES", 2000)
@@ -75,6 +73,37 @@ def test_shallow_tree_finds_a_rare_class_in_the_tails(spark):
     assert leaves.selectExpr("sum(array_max(class_rows)) / sum(n_rows)").first()[0] > 0.999
 
 
+def test_jobs_cut_between_real_values_when_most_cells_hold_a_sentinel(spark, small_data_dir, tmp_path):
+    rng = np.random.default_rng(0)
+    values = rng.random((60_000, 30))
+    values[:, :5][rng.random((60_000, 5)) < 0.8] = -999
+    labels = (values[:, :5] > 0.5).any(axis=1).astype(int)
+    samples = (
+        {"sample_id": number, "dataset": "gaps", "features": features, "class_code": code}
+        for number, (features, code) in enumerate(zip(values, labels.tolist()))
+    )
+    catalog = {"dataset": "gaps", "task": "classification", "feature_names": list(map(str, range(30))), "class_names": [
+        "0", "1"
+    ]}
+    folder = write_like(small_data_dir, "matrix_samples", samples, tmp_path)
+    write_like(small_data_dir, "matrix_catalog", [catalog], tmp_path)
+
+    nodes = trees.decision_tree(spark, folder, dataset="gaps").collect()
+    assert all(node.gini == 0 if node.threshold is None else abs(node.threshold - 0.5) < 1e-3 for node in nodes)
+    leaves = trees.decision_paths(spark, folder, dataset="gaps").where("direction IS NULL").orderBy("sample_id")
+    exact = brute_force.tree_shares(values, np.eye(2)[labels], values, 3).argmax(axis=1)
+    assert leaves.toPandas().predicted_class.astype(int).tolist() == exact.tolist()
+
+
+def test_a_tree_on_all_rows_equals_the_one_that_a_single_task_grows(spark, noisy, monkeypatch):
+    monkeypatch.setattr(forest_growth, "BRANCH_BYTES", 2000)
+    monkeypatch.setattr(tree_crowns, "RANGES_PER_PASS", 14)
+    rows = noisy.selectExpr("* EXCEPT (y)", "if(id % 5 = 0, -1e300, 1e9 + y / 1000) AS y")
+    candidates = {name: Forest(1, 3, min_leaf=3, max_samples=bound) for name, bound in (("all", None), ("task", 999))}
+    models = fit_candidates(rows, PROBLEM, candidates).families[0]
+    assert_same_rows(models.nodes("all"), models.nodes("task"), tolerance=0)
+
+
 def test_large_node_is_split_inside_a_cell_of_its_parent(spark):
     values = np.append(np.arange(100.0), 1e9 + np.arange(300) * 1e-3)[:, None]
     rows, problem = vector_rows(spark, values, np.arange(400) // 100 % 2)
