@@ -24,7 +24,7 @@ SKETCH_CUTS = 2047
 SKETCH_ACCURACY = 10_000
 
 
-def _check_shares(shares: Sequence[float]) -> None:
+def check_shares(shares: Sequence[float]) -> None:
     if not shares or not all(0 < share <= 1 for share in shares):
         raise ValueError(f"budget shares must lie in (0, 1], got {list(shares)}")
 
@@ -46,7 +46,7 @@ def flag_budget(
     scored: DataFrame, tie_break: Sequence[str], by: Sequence[str] = (), share: float = PRIMARY_BUDGET
 ) -> DataFrame:
     """Rank the rows and add ``in_budget`` for the top share. The edge may cut through tied scores."""
-    _check_shares([share])
+    check_shares([share])
     in_budget = F.expr(f"rank_no <= {share_of('n_rows', share)}")
     return rank_by_score(scored, tie_break, by).withColumn("in_budget", in_budget)
 
@@ -58,7 +58,7 @@ def budget_table(
     shares: Sequence[float] = BUDGET_SHARES,
 ) -> DataFrame:
     """Responders reached and lift per budget share, beside the ranking's ``n_rows`` and ``base_rate``."""
-    _check_shares(shares)
+    check_shares(shares)
     budgets = F.explode(constant(sorted(set(shares)), "array<double>")).alias("budget_share")
     last_ranks = f"array({', '.join(share_of('rows_total', share) for share in shares)})"
     last_called = (
@@ -179,7 +179,7 @@ def approximate_ranking_metrics(
     so heavy ties stay exact, and a step between two cuts holds under 0.1% of the responders. That bounds the
     error of both areas by about 0.002 for any distribution of scores.
     """
-    _check_shares([share])
+    check_shares([share])
     present = materialize(_present(scored).select(*by, "score", "target"))
     levels = constant([cut / (SKETCH_CUTS - 1) for cut in range(SKETCH_CUTS)], "array<double>")
     sketches = Lookup(

@@ -7,13 +7,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairfold.errors import VerificationError
 from fairfold.functions.columns import named
 from fairfold.models.candidates import Candidates, Fitted, describe_recipe, fit_candidates
+from fairfold.models.effects import effect_table
 from fairfold.models.forest import Forest
 from fairfold.models.forward import FoldEvaluation, evaluate_folds, response_problem, response_scores, validate_forward
 from fairfold.models.importance import average_precision, permutation_importance
 from fairfold.models.logistic import Baseline, Logistic
 from fairfold.operators import profiling, ranking
+from fairfold.operators.comparison import compare_values
+from fairfold.operators.crossing import Crossing
 from fairfold.operators.ordering import DEFAULT_SEED
 from fairfold.operators.splits import OrderedSplit, split_in_order
 from fairfold.plans.campaign import (
@@ -29,8 +33,8 @@ from fairfold.plans.campaign import (
 from fairfold.plans.ingest import ingest
 from fairfold.plans.inputs import UNKNOWN
 from fairfold.session import concurrently
-from fairfold.sources.results import latest_run, publish
-from fairfold.sources.tables import PLANNED_CONTACTS
+from fairfold.sources.results import Run, latest_run, publish
+from fairfold.sources.tables import CALL_COLUMNS, CAMPAIGN_CONTACTS, PLANNED_CONTACTS
 
 __all__ = [
     "forward_validation",
@@ -38,9 +42,11 @@ __all__ = [
     "pooled_oof_metrics",
     "campaign_response_report",
     "logistic_binary",
+    "branch_effects_model",
     "leakage_comparison",
     "response_permutation_importance",
     "calling_list",
+    "campaign_call_plan",
 ]
 
 # The candidates that are compared by default, and the names under which they are reported.
@@ -57,6 +63,10 @@ RESPONSE_CANDIDATES: Candidates = {
     },
 }
 BALANCED_LOGISTIC: Candidates = {"Balanced logistic regression C=1.0": Logistic(balanced=True)}
+# What makes a segment of customers within a branch.
+BRANCH_SEGMENT = ("branch", "job", "education")
+# A saved model must give the scores that it gave before to within this.
+RELOAD_TOLERANCE = 1e-10
 
 
 def _evaluate(spark: SparkSession, data_dir: str, candidates: Candidates, seed: int) -> FoldEvaluation:
@@ -214,6 +224,43 @@ def logistic_binary(spark: SparkSession, data_dir: str, *, penalties: Sequence[f
     return scores.selectExpr("double(model_name) AS c", "contact_id", "target", "score")
 
 
+def branch_effects_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    segment: Sequence[str] = BRANCH_SEGMENT,
+    own_categories: Sequence[str] = (),
+    c: float = 1.0,
+    tolerance: float = 0.01,
+) -> DataFrame:
+    """Fit the response model with an effect for every branch and every segment within it, and list all effects.
+
+    Every level of the early calls gets its own coefficient, however rare; the penalty keeps those of small groups near
+    0. ``own_categories`` are further columns of the call table to be treated so, with any number of levels. The fit
+    ends after a Newton step below ``tolerance``. Writes the ``model``, its ``late_scores`` and the ``effects``.
+    """
+    plain = pre_call_features(NUMERIC_FEATURES, (*CATEGORICAL_FEATURES, "branch", *own_categories))
+    parts = pre_call_features((), segment).categorical
+    calls = CAMPAIGN_CONTACTS.read(spark, data_dir, *CALL_COLUMNS, "branch_id", *own_categories)
+    prepared = prepare_calls(calls.withColumn("branch", F.col("branch_id").cast("string")), CONTACT_KEY, plain)
+    split = split_in_order(prepared, CONTACT_KEY, n_folds=1)
+    crossing = Crossing.fit(split.early, "branch_segment", parts)
+    early, late = crossing.transform(split.early), crossing.transform(split.late)
+
+    name, features = "effects", replace(plain, categorical=(*plain.categorical, crossing.name))
+    recipe = Logistic(c, balanced=True, tolerance=tolerance)
+    fitted = fit_candidates(early, response_problem(CONTACT_KEY, features), {name: recipe})
+    with publish(spark, "branch_effects_model", output_dir) as run:
+        fitted.save(run.section("model"))
+        crossing.save(run.section("model"))
+        scores = run.write("late_scores", response_scores(fitted, late).drop("fold_no"))
+        areas = ranking.ranking_metrics(scores, ["model_name"]).first()
+        measured = {"late_ap": areas.average_precision, "late_auc": areas.roc_auc}
+        constants = {metric: F.lit(value).cast("double") for metric, value in measured.items()}
+        return run.write("effects", effect_table(fitted, name, early).withColumns(constants))
+
+
 def leakage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much the call's duration, which is known only afterwards, inflates validation scores."""
     honest = pre_call_features()
@@ -264,5 +311,49 @@ def calling_list(
     """
     fitted = _saved_model(spark, model_dir) if model_dir else _early_model(spark, data_dir)[0]
     contacts = prepare_contacts(spark, data_dir, replace(PLANNED_CONTACTS, name=table), fitted.problem.features)
+    return _rank_contacts(fitted, contacts, share)
+
+
+def campaign_call_plan(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    share: float = ranking.PRIMARY_BUDGET,
+    candidates: Candidates = RESPONSE_CANDIDATES,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Choose and save a response model, and plan the next calls from the saved copy alone.
+
+    Writes the ``model`` that wins the forward validation, and the ``call_plan``: all planned contacts by rank, with the
+    top ``share`` marked. Nothing is published unless the saved model reproduces its scores of the late calls. With
+    ``model_dir``, the output of an earlier run, nothing is fitted and only the planned contacts are read.
+    """
+    ranking.check_shares([share])
+    saved = _saved_model(spark, model_dir) if model_dir else None
+    contacts = prepare_contacts(
+        spark, data_dir, PLANNED_CONTACTS, saved.problem.features if saved else pre_call_features()
+    )
+    with publish(spark, "campaign_call_plan", output_dir) as run:
+        ranked = _rank_contacts(saved or _save_winner(run, data_dir, candidates, seed), contacts, share)
+        return run.write("call_plan", ranked.select("contact_id", "model_name", "score", "rank_no", "in_budget"))
+
+
+def _save_winner(run: Run, data_dir: str, candidates: Candidates, seed: int) -> Fitted:
+    """Write the refitted winner of a forward validation, and return it as read back."""
+    features = pre_call_features()
+    split = split_calls(run.spark, data_dir, features)
+    study = validate_forward(split, features, candidates, seed)
+    study.fitted.save(run.section("model"))
+    run.write_json("settings.json", _settings(candidates, seed) | {"winner": study.folds.winner})
+    saved = Fitted.load(run.section("model"))
+    scores = study.late_scores, response_scores(saved, split.late)
+    if changed := compare_values(*scores, CONTACT_KEY, "score", RELOAD_TOLERANCE).first():
+        raise VerificationError(f"the saved model does not reproduce the score of contact {changed.contact_id}")
+    return saved
+
+
+def _rank_contacts(fitted: Fitted, contacts: DataFrame, share: float) -> DataFrame:
     scores = fitted.predict(contacts).selectExpr("model_name", "contact_id", "probabilities[1] AS score")
     return ranking.flag_budget(scores, CONTACT_KEY, ["model_name"], share).drop("n_rows")

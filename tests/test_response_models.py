@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from fairfold.errors import LeakageError
+from fairfold.errors import LeakageError, MissingColumnsError
 from fairfold.models.forest import Forest
 from fairfold.models.logistic import Baseline, Logistic
 from fairfold.plans import campaign, response
@@ -180,3 +180,28 @@ def test_saved_winner_ranks_contacts_without_outcome_or_duration(spark, small_da
     late = latest_run(spark, validated[0]).read("late_scores").toPandas()
     assert listed.set_index("contact_id").score[late.contact_id].tolist() == late.score.tolist()
     assert listed.score.is_monotonic_decreasing and listed.in_budget.sum() == math.ceil(0.1 * len(listed))
+
+
+def test_calls_are_planned_from_the_saved_winner_alone(spark, small_data_dir, tmp_path):
+    only_forest, first = {"forest": FEW_CANDIDATES["forest"]}, str(tmp_path / "first")
+    plan = response.campaign_call_plan(spark, small_data_dir, first, candidates=only_forest).toPandas()
+    planned = records(small_data_dir, "planned_contacts")
+    assert sorted(plan.contact_id) == sorted({contact["contact_id"] for contact in planned})
+    plan = plan.sort_values(["score", "contact_id"], ascending=[False, True])
+    assert plan.rank_no.tolist() == list(range(1, len(plan) + 1)) and set(plan.model_name) == {"forest"}
+    assert plan.in_budget.tolist() == (plan.rank_no <= math.ceil(0.1 * len(plan))).tolist() and plan.score.notna().all()
+
+    # This folder has no calls, so nothing could be fitted.
+    folder = write_like(small_data_dir, "planned_contacts", planned[:40], tmp_path / "next")
+    later = response.campaign_call_plan(spark, folder, model_dir=first, share=0.5).toPandas()
+    assert later.score.tolist() == plan.set_index("contact_id").score[later.contact_id].tolist()
+    assert later.in_budget.sum() == math.ceil(len(later) / 2)
+
+
+def test_a_call_plan_checks_its_inputs_before_it_fits(spark, small_data_dir, tmp_path):
+    contacts = frame(small_data_dir, "planned_contacts").drop(columns=["pdays", "age", "loaded_at"])
+    contacts.to_parquet(tmp_path / "planned_contacts.parquet")
+    with pytest.raises(MissingColumnsError, match="age, pdays"):
+        response.campaign_call_plan(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="share"):
+        response.campaign_call_plan(spark, str(tmp_path), share=0)
