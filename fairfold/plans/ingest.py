@@ -1,15 +1,28 @@
 """Loading delivered files into typed tables, with everything that fails set aside."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairfold.sources.bulky_rows import first_places, only_at, with_place
-from fairfold.sources.deliveries import CsvLayout, check_integrity, load_deliveries, require_intact, scan_folder
+from fairfold.sources.bulky_rows import first_copies, with_place
+from fairfold.sources.csv_chunks import MAX_RECORD_BYTES
+from fairfold.sources.deliveries import (
+    CsvLayout,
+    check_integrity,
+    ledger_of,
+    load_deliveries,
+    quarantine_of,
+    read_lines,
+    require_intact,
+    scan_folder,
+)
+from fairfold.sources.inferred_types import InferredTables
 from fairfold.sources.results import Run, publish
 from fairfold.sources.scratch import materialize
 from fairfold.sources.tables import BIRD_COLUMNS, CALL_COLUMNS, SOURCE_FILES
 
-__all__ = ["payload_integrity", "campaign_archive_ingest", "survey_csv_ingest"]
+__all__ = ["payload_integrity", "campaign_archive_ingest", "survey_csv_ingest", "inferred_csv_ingest"]
 
 # The layout of each kind of delivered file: separator, header spellings and archive members.
 LAYOUTS = {
@@ -30,19 +43,21 @@ LAYOUTS = {
 }
 
 
-def distinct_files(spark: SparkSession, data_dir: str, file_kind: str) -> DataFrame:
-    """Each delivered file of one kind once, without moving any payload."""
-    files = with_place(SOURCE_FILES.scan(spark, data_dir)).where(F.col("file_kind") == file_kind)
-    return only_at(files, first_places(files, SOURCE_FILES.key))
+def distinct_files(spark: SparkSession, data_dir: str, file_kind: str | None = None) -> DataFrame:
+    """Each delivered file, or each of one kind, once, without moving any payload."""
+    files = with_place(SOURCE_FILES.scan(spark, data_dir))
+    return first_copies(files.where(F.col("file_kind") == file_kind) if file_kind else files, SOURCE_FILES.key)
 
 
-def ingest(run: Run, data_dir: str, file_kind: str, files: str | None = None) -> DataFrame:
+def ingest(
+    run: Run, data_dir: str, file_kind: str, files: str | None = None, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """Write the ``records``, ``quarantine`` and ``ledger`` of one kind of file, and return the records.
 
     The files come from the ``source_files`` table or, if given, from the folder or pattern ``files``.
     """
     delivered = scan_folder(run.spark, files, file_kind) if files else distinct_files(run.spark, data_dir, file_kind)
-    delivery = load_deliveries(delivered, {file_kind: LAYOUTS[file_kind]})
+    delivery = load_deliveries(delivered, {file_kind: LAYOUTS[file_kind]}, max_record_bytes)
     written = run.write_all(records=delivery.records[file_kind], quarantine=delivery.quarantine, ledger=delivery.ledger)
     return written["records"]
 
@@ -58,16 +73,66 @@ def payload_integrity(spark: SparkSession, data_dir: str, *, strict: bool = Fals
 
 
 def campaign_archive_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files: str | None = None,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
-    """Verify the nested campaign archives and load the calls inside them, keeping their source order."""
+    """Verify the nested campaign archives and load the calls inside them, keeping their source order.
+
+    ``files`` names a folder of archives, of any size, to be read in place of the table. A record of more than
+    ``max_record_bytes`` goes to the quarantine.
+    """
     with publish(spark, "campaign_archive_ingest", output_dir) as run:
-        return ingest(run, data_dir, "campaign_zip", files)
+        return ingest(run, data_dir, "campaign_zip", files, max_record_bytes)
 
 
 def survey_csv_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files: str | None = None,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
-    """Verify the CSV files of measured birds and load their records, incomplete ones too."""
+    """Verify the CSV files of measured birds and load their records, incomplete ones too.
+
+    ``files`` names a folder of CSV files, of any size, to be read in place of the table. A record of more than
+    ``max_record_bytes`` goes to the quarantine.
+    """
     with publish(spark, "survey_csv_ingest", output_dir) as run:
-        return ingest(run, data_dir, "survey_csv", files)
+        return ingest(run, data_dir, "survey_csv", files, max_record_bytes)
+
+
+def inferred_csv_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files: str | None = None,
+    separator: str | None = None,
+    members: Sequence[str] = LAYOUTS["campaign_zip"].members,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> DataFrame:
+    """Load CSV files whose columns nobody has declared, find each column's type from all its records, and profile them.
+
+    ``files`` names a folder to be read in place of the table; there, names that end in '.zip' are archives in which
+    ``members`` lead to the CSV. Without a ``separator``, archives have ';' and plain files ','. Writes each file's
+    ``schemas``, the typed ``records``, their ``profile``, the ``quarantine`` and the ``ledger``.
+    """
+    layouts = {
+        kind: CsvLayout(separator=separator or known.separator, members=known.members and tuple(members))
+        for kind, known in LAYOUTS.items()
+    }
+    if files:
+        kind = F.expr("if(endswith(lower(file_name), '.zip'), 'campaign_zip', file_kind)")
+        delivered = scan_folder(spark, files, "survey_csv").withColumn("file_kind", kind)
+    else:
+        delivered = distinct_files(spark, data_dir)
+    lines = read_lines(delivered, layouts, max_record_bytes)
+    found = InferredTables.of(lines)
+    with publish(spark, "inferred_csv_ingest", output_dir) as run:
+        written = run.write_all(**vars(found), quarantine=quarantine_of(lines), ledger=ledger_of(lines))
+        return run.write("profile", InferredTables(written["schemas"], written["records"]).profile())

@@ -25,14 +25,7 @@ from fairfold.sources import filesystem
 from fairfold.sources.deliveries import load_deliveries
 from fairfold.sources.results import Run, latest_run, publish
 from fairfold.sources.scratch import materialize
-from fairfold.sources.tables import (
-    BIRD_CATEGORIES,
-    BIRD_COLUMNS,
-    MEASUREMENTS,
-    MODEL_ARTIFACTS,
-    SCORE_REQUESTS,
-    SOURCE_FILES,
-)
+from fairfold.sources.tables import BIRD_CATEGORIES, BIRD_COLUMNS, MEASUREMENTS, MODEL_ARTIFACTS, SCORE_REQUESTS
 
 __all__ = [
     "model_export",
@@ -183,7 +176,8 @@ def export_provenance(
             raise ValueError("check needs the output folder of a release")
         return _check_release(latest_run(spark, output_dir), data_dir)
     with publish(spark, "export_provenance", output_dir) as run:
-        birds, sources, totals = _survey_sources(ingest(run.section("ingest"), data_dir, SURVEY), data_dir)
+        loaded = run.section("ingest")
+        birds, sources, totals = _survey_sources(ingest(loaded, data_dir, SURVEY), loaded.read("ledger"))
         listed = run.write("sources", sources)
         origin = totals | {"sources": rows_digest(listed)}
         artifact = _fit(birds, ("file_id", "row_no")) | totals
@@ -191,11 +185,10 @@ def export_provenance(
     return listed
 
 
-def _survey_sources(records: DataFrame, data_dir: str) -> tuple[DataFrame, DataFrame, export.Document]:
+def _survey_sources(records: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame, export.Document]:
     """The training records, the files that gave them, and those files' ``training_rows`` and ``data_sha256``."""
     complete = drop_incomplete(records, list(BIRD_COLUMNS)).where(" AND ".join(map(is_finite, MEASUREMENTS)))
-    files = SOURCE_FILES.scan(records.sparkSession, data_dir).where(F.col("file_kind") == SURVEY)
-    digests = files.selectExpr("file_id", "file_name", "sha2(payload, 256) AS source_sha256").distinct()
+    digests = ledger.selectExpr("file_id", "file_name", "sha256 AS source_sha256")
     sources = materialize(digests.join(complete.groupBy("file_id").agg(*named(file_rows="count(*)")), "file_id"))
     totals = {"training_rows": complete.count(), "data_sha256": sorted_text_digest(sources.select("source_sha256"))}
     listed = sources.withColumn("training_rows", F.lit(totals["training_rows"]).cast("bigint"))
@@ -208,7 +201,7 @@ def _check_release(run: Run, data_dir: str) -> DataFrame:
     if rows_digest(listed) != provenance["sources"]:
         raise VerificationError(f"the list of sources does not match the digest in {export.PROVENANCE_FILE}")
     delivery = load_deliveries(distinct_files(run.spark, data_dir, SURVEY), {SURVEY: LAYOUTS[SURVEY]})
-    *_, totals = _survey_sources(delivery.records[SURVEY], data_dir)
+    *_, totals = _survey_sources(delivery.records[SURVEY], delivery.ledger)
     if any(document.get(name) != value for document in (artifact, provenance) for name, value in totals.items()):
         raise VerificationError("the delivered files are not the sources of the released model")
     return listed

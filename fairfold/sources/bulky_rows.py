@@ -1,13 +1,22 @@
-"""Dropping repeated rows that are too large to shuffle, such as delivered files, by their place in storage."""
+"""Choosing among rows whose ``payload`` is too large to shuffle, such as delivered files, by their place in storage."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fairfold.operators.lookup import Lookup
+from fairfold.functions.columns import named, quoted
+from fairfold.operators.batches import extended_schema, split_by, with_columns
+from fairfold.operators.lookup import Lookup, local_table
+from fairfold.session import shuffle_width
+from fairfold.sources.loose_files import Storage
 
 PLACE = ["_stored_file", "_stored_row"]
+# Up to this many repeated keys are collected and broadcast, which spares a stored table.
+FEW_REPEATS = 10_000
+PAYLOADS_AT_ONCE = 16
 
 
 def with_place(scanned: DataFrame) -> DataFrame:
@@ -15,12 +24,58 @@ def with_place(scanned: DataFrame) -> DataFrame:
     return scanned.selectExpr("*", "_metadata.file_path AS _stored_file", "_metadata.row_index AS _stored_row")
 
 
-def first_places(placed: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The first place of each key. Only the key is read, and copies collapse before the shuffle."""
-    return placed.groupBy(*key).agg(F.min(F.struct(PLACE)).alias("first")).select("first.*")
+def first_copies(placed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row of each key. Only keys are shuffled, and their copies collapse before that."""
+    firsts = placed.groupBy(*key).agg(*named(_first=f"min(struct({', '.join(PLACE)}))", _copies="count(*)"))
+    repeats = firsts.where("_copies > 1").select(*key, *named(_file="_first._stored_file", _row="_first._stored_row"))
+    listed = repeats.limit(FEW_REPEATS + 1).collect()
+    if len(listed) > FEW_REPEATS:
+        return only_at(placed, firsts.select("_first.*"))
+    known = local_table(placed.sparkSession, listed, repeats.schema.toNullable().toDDL()).hint("broadcast")
+    is_first = "_row IS NULL OR _row = _stored_row AND _file = _stored_file"
+    return placed.join(known, list(key), "left").where(is_first).select(_own_columns(placed))
 
 
 def only_at(placed: DataFrame, places: DataFrame) -> DataFrame:
-    """The rows at the given places. The list of the other places goes to the rows, which stay where they are."""
-    surplus = placed.select(PLACE).join(places, PLACE, "left_anti").withColumn("_is_surplus", F.lit(True))
-    return Lookup(surplus, PLACE).attach(placed, "left").where("_is_surplus IS NULL").drop("_is_surplus", *PLACE)
+    """The rows at the given places. No payload is shuffled, however many places there are.
+
+    The places become bitmaps, which are broadcast if they are measured to be small. Otherwise the chosen rows go,
+    without their payloads, to one task per stored file, which reads just those payloads from it.
+    """
+    word, bit = "_stored_row div 64", "int(_stored_row % 64)"
+    masks = places.groupBy("_stored_file", *named(_word=word)).agg(*named(_mask=f"bit_or(shiftleft(1L, {bit}))"))
+    wanted = Lookup(masks, ["_stored_file", "_word"])
+    rows = placed.select("*", *named(_word=word))
+    if wanted.is_broadcast:
+        return wanted.attach(rows).where(f"getbit(_mask, {bit}) = 1").select(_own_columns(placed))
+
+    chosen = rows.drop("payload").join(wanted.table, wanted.on).where(f"getbit(_mask, {bit}) = 1")
+    by_file = chosen.repartition(shuffle_width(placed.sparkSession), "_stored_file").sortWithinPartitions(*PLACE)
+    return by_file.mapInArrow(_with_payloads, extended_schema(chosen, "payload binary")).select(_own_columns(placed))
+
+
+def _own_columns(placed: DataFrame) -> list[str]:
+    return [quoted(name) for name in placed.columns if name not in PLACE]
+
+
+def _with_payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    storage = Storage()
+    for uri, rows in (item for batch in batches for item in split_by(batch, "_stored_file")):
+        wanted = rows["_stored_row"].to_numpy()
+        with storage.open(uri) as file:
+            for first, payloads in _stored_payloads(ParquetFile(file), wanted):
+                start, end = np.searchsorted(wanted, [first, first + len(payloads)])
+                if start < end:
+                    own = payloads.take(wanted[start:end] - first).cast(pa.binary())
+                    yield with_columns(rows.take(np.arange(start, end)), payload=own)
+
+
+def _stored_payloads(file: ParquetFile, wanted: np.ndarray) -> Iterator[tuple[int, pa.Array]]:
+    """The payloads of the row groups that hold a wanted row, a few at a time, with the number of the first."""
+    sizes = [file.metadata.row_group(group).num_rows for group in range(file.num_row_groups)]
+    starts = np.cumsum([0, *sizes])
+    for group in np.unique(np.searchsorted(starts, wanted, "right") - 1).tolist():
+        first = starts[group]
+        for batch in file.iter_batches(PAYLOADS_AT_ONCE, [group], ["payload"], use_threads=False):
+            yield first, batch["payload"]
+            first += len(batch)

@@ -1,104 +1,80 @@
-"""Unpacking one delivered file and splitting it into cells, in bulk."""
+"""Where the records and cells of a stretch of CSV end, found in bulk, wherever in a file the stretch begins.
 
-import csv
-import io
-import lzma
-import zipfile
-import zlib
-from collections.abc import Iterator, Sequence
-from typing import BinaryIO
+A quote opens a field only at its start, and is plain text elsewhere. Within quotes, two quotes are one. Any of LF, CR
+and CRLF ends a record, and empty lines are skipped. So only runs of quotes matter: an even run changes nothing, an odd
+one after a delimiter switches between inside and outside, and any other odd one leaves the reader outside.
+"""
+
+from enum import IntEnum
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import csv as arrow_csv
-
-# A file is parsed in blocks of this size, which no record may exceed. One that fits a block is unpacked only once.
-BLOCK_BYTES = 32 * 2**20
-LINES = pa.schema({"row_no": pa.int64(), "reason": pa.string(), "detail": pa.string(), "cells": pa.list_(pa.string())})
-
-_UNREADABLE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    KeyError,
-    ValueError,
-    EOFError,
-    OSError,
-    RuntimeError,
-    OverflowError,
-)
-
-
-def file_line(reason: str | None = None, detail: str | None = None) -> pa.RecordBatch:
-    """The line that stands for a file as a whole."""
-    return pa.RecordBatch.from_pylist([{"reason": reason, "detail": detail}], LINES)
-
-
-def split_file(
-    payload: bytes, members: Sequence[str], separator: str, wanted: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    """``LINES`` for the file as a whole and then, if it is usable, for its records, with the ``wanted`` cells."""
-    csv.field_size_limit(2**31 - 1)
-    try:
-        # Damage anywhere rejects the whole file, so it is read to its end before any record is passed on.
-        text = io.TextIOWrapper(_unpacked(payload, members), encoding="utf-8-sig", newline="")
-        start = text.read(BLOCK_BYTES)
-        while text.read(BLOCK_BYTES):
-            pass
-    except _UNREADABLE as error:
-        yield file_line("unreadable", f"{type(error).__name__}: {error}")
-        return
-
-    header = _first_record(start, separator)
-    if missing := sorted(set(wanted) - set(header)):
-        yield file_line("missing_columns", ", ".join(missing))
-        return
-    yield file_line()
-    content = pa.BufferReader(start.encode()) if len(start) < BLOCK_BYTES else _unpacked(payload, members)
-    yield from _records(content, separator, len(header), [header.index(name) for name in wanted])
-
-
-def _unpacked(payload: bytes, members: Sequence[str]) -> BinaryIO:
-    stream = io.BytesIO(payload)
-    for member in members:
-        stream = zipfile.ZipFile(io.BytesIO(stream.read())).open(member)
-    return stream
-
-
-def _first_record(text: str, separator: str) -> list[str]:
-    return next(filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=separator)), [])
-
-
-def _records(content: BinaryIO, separator: str, width: int, positions: list[int]) -> Iterator[pa.RecordBatch]:
-    """Only a record with too many or too few fields passes through Python. The header is number -1."""
-    ragged: dict[int, str] = {}
-
-    def set_aside(record: arrow_csv.InvalidRow) -> str:
-        ragged[record.number - 2] = record.text
-        return "skip"
-
-    def ragged_lines(numbers: Sequence[int]) -> pa.RecordBatch:
-        cells = [_first_record(ragged.pop(number), separator) for number in numbers]
-        details = [f"{len(own)} fields instead of {width}" for own in cells]
-        return pa.record_batch([numbers, ["field_count"] * len(cells), details, cells], schema=LINES)
-
-    names = list(map(str, range(width)))
-    blocks = arrow_csv.open_csv(
-        content,
-        arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=BLOCK_BYTES),
-        arrow_csv.ParseOptions(delimiter=separator, newlines_in_values=True, invalid_row_handler=set_aside),
-        arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), check_utf8=False),
-    )
-    next_number = -1
-    for block in filter(len, blocks):
-        skipped = list(ragged)
-        numbers = np.setdiff1d(next_number + np.arange(len(block) + len(skipped)), skipped)[: len(block)]
-        next_number = numbers[-1] + 1
-        rows = np.flatnonzero(numbers >= 0)
-        by_column = pa.concat_arrays([block.column(position) for position in positions])
-        by_row = by_column.take((rows[:, None] + len(block) * np.arange(len(positions))).ravel())
-        cells = pa.ListArray.from_arrays(len(positions) * np.arange(len(rows) + 1, dtype=np.int32), by_row)
-        no_fault = pa.nulls(len(rows), pa.string())
-        yield pa.record_batch([numbers[rows], no_fault, no_fault, cells], schema=LINES)
-        yield ragged_lines([number for number in skipped if number < next_number])
-    yield ragged_lines(list(ragged))
+
+from fairfold.operators.batches import ragged_array
+
+LEAD_IN_BYTES = 2
+
+
+class State(IntEnum):
+    """All that a reader knows between two bytes. After a closing quote, it goes on as at the start of a field."""
+
+    LINE_START = 0
+    FIELD_START = 1
+    PLAIN = 2
+    QUOTED = 3
+
+
+def check_separator(separator: str) -> None:
+    if len(separator) != 1 or not separator.isascii() or separator in '"\r\n':
+        raise ValueError("the separator must be one ASCII character, and neither a quote nor a line break")
+
+
+class Scan:
+    """Some bytes as read from a given state, which two bytes put before them bring about."""
+
+    def __init__(self, content: bytes, separator: str, state: int = State.LINE_START):
+        lead_in = b"\n" + (b"\n", separator.encode(), b"\xff", b'"')[state]
+        self.data = np.frombuffer(lead_in + content, np.uint8)
+        self.is_break = (self.data == ord("\n")) | (self.data == ord("\r"))
+        self.is_delimiter = self.is_break | (self.data == ord(separator))
+        edges = np.flatnonzero(np.diff(self.data == ord('"'), append=False)) + 1
+        self.run_starts, self.run_lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+        self.opens_field, is_odd = self.is_delimiter[self.run_starts - 1], self.run_lengths & 1 == 1
+        switches = np.cumsum(is_odd & self.opens_field)
+        switches -= np.maximum.accumulate(switches * (is_odd & ~self.opens_field))
+        # Before each run, and then after the last one.
+        self.is_inside = np.append(False, switches & 1 == 1)
+
+    @property
+    def last_state(self) -> State:
+        if self.is_inside[-1]:
+            return State.QUOTED
+        if self.is_break[-1]:
+            return State.LINE_START
+        has_closed = self.data[-1] == ord('"') and (self.is_inside[-2] or self.opens_field[-1])
+        return State.FIELD_START if has_closed or self.is_delimiter[-1] else State.PLAIN
+
+    def record_ends(self) -> np.ndarray:
+        """The position in the content just after each line break that ends a record."""
+        breaks = self._outside(self.is_break)[1:]
+        return breaks[~self.is_break[breaks - 1]] + 1 - LEAD_IN_BYTES
+
+    def records(self) -> pa.ListArray:
+        """The cells of each record, for content that begins with one. The content's end also ends the last record."""
+        delimiters, is_syntax = self._outside(self.is_delimiter), self.data == ord('"')
+        quoted = np.where(self.is_inside[:-1], self.run_lengths, self.run_lengths - 1) // 2
+        n_kept = np.where(self.is_inside[:-1] | self.opens_field, quoted, self.run_lengths)
+        is_syntax[np.repeat(self.run_starts - np.cumsum(n_kept) + n_kept, n_kept) + np.arange(n_kept.sum())] = False
+        is_syntax[delimiters] = True
+
+        ends = delimiters[1:][~(self.is_break[delimiters[1:]] & self.is_break[delimiters[1:] - 1])]
+        is_last = self.is_break[ends]
+        if self.last_state != State.LINE_START:
+            ends, is_last = np.append(ends, len(self.data)), np.append(is_last, True)
+        offsets = np.append(0, ends - np.searchsorted(np.flatnonzero(is_syntax), ends)).astype(np.int32)
+        cells = pa.StringArray.from_buffers(len(ends), pa.py_buffer(offsets), pa.py_buffer(self.data[~is_syntax]))
+        return ragged_array(np.diff(np.flatnonzero(is_last), prepend=-1), cells)
+
+    def _outside(self, is_wanted: np.ndarray) -> np.ndarray:
+        positions = np.flatnonzero(is_wanted)
+        return positions[~self.is_inside[np.searchsorted(self.run_starts, positions)]]

@@ -1,14 +1,13 @@
 """Delivered files: integrity checks, nested archives and the CSV records inside them.
 
-Files are rows of ``file_id``, ``file_kind``, ``file_name``, ``payload``, ``min_bytes`` and ``expected_sha256``.
-Only unpacking and splitting into cells happen in Python, block by block, so a task never holds a large file's
-records at once. Checks, typing and bookkeeping are Spark expressions.
+Files are rows of ``file_id``, ``file_kind``, ``file_name``, ``min_bytes`` and ``expected_sha256``. They either carry
+their ``payload``, or name the ``uri`` where they lie and their ``listed_bytes``, and may then be of any size. Only
+unpacking and splitting into cells happen in Python. Checks, typing and bookkeeping are Spark expressions.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,18 +15,18 @@ from fairfold.errors import VerificationError
 from fairfold.functions.columns import named, quoted
 from fairfold.operators.batches import spread
 from fairfold.operators.cleaning import require_columns
-from fairfold.operators.lookup import Lookup
 from fairfold.operators.ordering import number_rows
-from fairfold.sources.csv_cells import file_line, split_file
+from fairfold.sources.csv_cells import check_separator
+from fairfold.sources.csv_chunks import MAX_RECORD_BYTES, split_files
+from fairfold.sources.loose_files import file_digest
 from fairfold.sources.scratch import materialize
 
 # Cell texts that stand for a missing value.
 MISSING_CELLS = ("", "NA")
 # What may be read as a double. A plain cast would also take Java literals such as 1d.
-DECIMAL_NUMBER = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)\s*$"
-LINES_PER_BATCH = 10_000
+DECIMAL_NUMBER = r"(?i)^\s*+[+-]?((\d++\.?+\d*+|\.\d++)(e[+-]?\d++)?|nan|inf|infinity)\s*+$"
 
-ORIGIN = {"file_id": pa.int64(), "file_kind": pa.string()}
+IS_GOOD_RECORD = "row_no IS NOT NULL AND reason IS NULL"
 LINE_SCHEMA = "file_id bigint, file_kind string, row_no bigint, reason string, detail string, cells array<string>"
 LEDGER_SCHEMA = """file_id bigint, file_kind string, status string, missing_columns string,
     good_records bigint, bad_records bigint"""
@@ -37,22 +36,29 @@ LEDGER_SCHEMA = """file_id bigint, file_kind string, status string, missing_colu
 class CsvLayout:
     """One kind of file: its columns' SQL types, their names in the header where those differ, and its wrapping.
 
-    ``members`` leads through nested ZIP archives to the CSV, and is empty for a plain file.
+    ``members`` leads through nested ZIP archives to the CSV, and is empty for a plain file. Without ``columns``, every
+    column is kept and none is required.
     """
 
-    columns: Mapping[str, str]
+    columns: Mapping[str, str] | None = None
     separator: str = ","
     header_names: Mapping[str, str] = field(default_factory=dict)
     members: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        check_separator(self.separator)
+
     @property
-    def header(self) -> list[str]:
-        return [self.header_names.get(name, name) for name in self.columns]
+    def header(self) -> list[str] | None:
+        return self.columns and [self.header_names.get(name, name) for name in self.columns]
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """Good ``records`` by kind of file, the ``quarantine`` of files and records, and a ``ledger`` of the files."""
+    """Good ``records`` by kind of file, the ``quarantine`` of files and records, and a ``ledger`` of the files.
+
+    The ledger has ``LEDGER_SCHEMA``, and then each file's ``file_name`` and, if it was hashed, its ``sha256``.
+    """
 
     records: Mapping[str, DataFrame]
     quarantine: DataFrame
@@ -60,39 +66,46 @@ class Delivery:
 
 
 def scan_folder(spark: SparkSession, path: str, file_kind: str, min_bytes: int | None = None) -> DataFrame:
-    """The non-empty files under a path or pattern as deliveries, numbered in the order of their names."""
+    """The non-empty files under a path or pattern as deliveries, numbered in the order of their names. None is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return Lookup(number_rows(files.select("path"), ["path"]), ["path"]).attach(files).select(
-        *named(file_id="rank_no", file_name="path", payload="content", expected_sha256="string(NULL)"),
+    listed = files.select(*named(file_name="path", uri="_metadata.file_path", listed_bytes="length"))
+    return materialize(number_rows(listed, ["file_name"])).select(
+        *named(file_id="rank_no", expected_sha256="string(NULL)"),
+        *listed.columns,
         F.lit(file_kind).alias("file_kind"),
         F.lit(min_bytes).cast("bigint").alias("min_bytes"),
     )
 
 
 def read_csv(spark: SparkSession, path: str, layout: CsvLayout, quoted_line_breaks: bool = False) -> DataFrame:
-    """Trusted CSV files that are too large to be payloads. They share one header, and a bad record is an error.
+    """Trusted CSV files, by Spark's own reader alone. They share one header, and a bad record is an error.
 
-    Unless cells may hold line breaks, each file is split among many tasks.
+    With ``quoted_line_breaks`` a file goes to one task. :func:`load_deliveries` splits those too, and checks them.
     """
     dialect = {"sep": layout.separator, "escape": '"', "multiLine": quoted_line_breaks}
     cells = spark.read.csv(path, header=True, enforceSchema=False, mode="FAILFAST", **dialect)
     require_columns(cells, layout.header, path)
     return cells.selectExpr(
         *(
-            f"CAST({_unless_missing(quoted(spelled))} AS {sql_type}) AS {quoted(name)}"
+            f"CAST({unless_missing(quoted(spelled))} AS {sql_type}) AS {quoted(name)}"
             for spelled, (name, sql_type) in zip(layout.header, layout.columns.items())
         )
     )
 
 
 def check_integrity(files: DataFrame) -> DataFrame:
-    """Add ``actual_bytes``, ``actual_sha256`` and ``status``. A null expectation skips its check."""
-    return files.select(
+    """Add ``actual_bytes``, ``actual_sha256`` and ``status``. A null expectation skips its check.
+
+    A file without a payload is hashed where it lies, and only if a digest is expected of it.
+    """
+    if "payload" in files.columns:
+        measures = F.octet_length("payload").cast("bigint"), F.sha2("payload", 256)
+    else:
+        measures = F.col("listed_bytes"), file_digest(F.expr("nvl2(expected_sha256, uri, NULL)"))["sha256"]
+    return files.withColumns(dict(zip(("actual_bytes", "actual_sha256"), measures))).select(
         "*",
         *named(
-            actual_bytes="bigint(octet_length(payload))",
-            actual_sha256="sha2(payload, 256)",
-            status="""CASE WHEN payload IS NULL THEN 'missing'
+            status="""CASE WHEN actual_bytes IS NULL THEN 'missing'
                            WHEN actual_bytes < min_bytes THEN 'too_small'
                            WHEN actual_sha256 != expected_sha256 THEN 'hash_changed'
                            ELSE 'ok' END""",
@@ -107,63 +120,73 @@ def require_intact(checked: DataFrame) -> None:
         raise VerificationError(f"file {bad.file_id} ({bad.file_name}) failed its integrity check: {bad.status}")
 
 
-def load_deliveries(files: DataFrame, layouts: Mapping[str, CsvLayout]) -> Delivery:
-    """Verify, unpack and type distinct files, each by the layout of its ``file_kind``.
+def read_lines(
+    files: DataFrame, layouts: Mapping[str, CsvLayout], max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
+    """Verify distinct files and split them into cells, each by the layout of its ``file_kind``.
 
-    ``row_no`` numbers a file's records from 0, bad ones included; in the quarantine it is null for a whole file.
+    ``row_no`` numbers a file's records from 0, bad ones included, and is null in the line of the file as a whole. No
+    content can fail this: a file that cannot be read has a ``reason``, and so has a record with the wrong number of
+    fields or with more than ``max_record_bytes``. A task needs about ten times that much memory for such a record.
     """
-    verified = check_integrity(spread(files)).select("file_id", "file_kind", "status", "payload")
-
-    def split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_held = [], 0
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            for lines in _lines(file["payload"], file["status"], layouts.get(file["file_kind"])):
-                origin = [pa.repeat(pa.scalar(file[name], kind), len(lines)) for name, kind in ORIGIN.items()]
-                held.append(pa.record_batch([*origin, *lines.columns], [*ORIGIN, *lines.column_names]))
-                n_held += len(lines)
-                if n_held >= LINES_PER_BATCH:
-                    yield pa.concat_batches(held)
-                    held, n_held = [], 0
-        if held:
-            yield pa.concat_batches(held)
+    return split_files(_verified(files), layouts, max_record_bytes)
 
+
+def load_deliveries(
+    files: DataFrame, layouts: Mapping[str, CsvLayout], max_record_bytes: int = MAX_RECORD_BYTES
+) -> Delivery:
+    """Type the records of :func:`read_lines` by their declared columns. One whose numbers do not read is bad too."""
     unreadable_numbers = F.coalesce(
         *(F.when(F.col("file_kind") == kind, F.expr(_unreadable_numbers(layout))) for kind, layout in layouts.items())
     )
-    lines = materialize(
-        verified.mapInArrow(split_files, LINE_SCHEMA)
-        .withColumn("unreadable", F.when(F.expr("reason IS NULL"), unreadable_numbers))
-        .withColumns(
-            {
-                "reason": F.expr("if(unreadable != '', 'bad_number', reason)"),
-                "detail": F.expr("if(unreadable != '', unreadable, detail)"),
-            }
-        )
-        .drop("unreadable")
-    )
 
-    good = lines.where("row_no IS NOT NULL AND reason IS NULL")
+    def check_numbers(lines: DataFrame) -> DataFrame:
+        verdict = {
+            "reason": F.expr("if(unreadable != '', 'bad_number', reason)"),
+            "detail": F.expr("if(unreadable != '', unreadable, detail)"),
+        }
+        checked = lines.withColumn("unreadable", F.when(F.expr(IS_GOOD_RECORD), unreadable_numbers))
+        return checked.withColumns(verdict).drop("unreadable")
+
+    lines = split_files(_verified(files), layouts, max_record_bytes, check_numbers)
+    good = lines.where(IS_GOOD_RECORD)
     records = {
         kind: good.where(F.col("file_kind") == kind).selectExpr("file_id", "row_no", *_typed_cells(layout))
         for kind, layout in layouts.items()
     }
-    ledger = lines.groupBy("file_id", "file_kind").agg(
+    return Delivery(records, quarantine_of(lines), ledger_of(lines))
+
+
+def quarantine_of(lines: DataFrame) -> DataFrame:
+    """The rejected files and bad records, in ``LINE_SCHEMA``."""
+    return lines.where("reason IS NOT NULL").drop("file_name", "sha256")
+
+
+def ledger_of(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file_id", "file_kind").agg(
         *named(
             status="coalesce(max(reason) FILTER (WHERE row_no IS NULL), 'loaded')",
             missing_columns="max(detail) FILTER (WHERE reason = 'missing_columns')",
-            good_records="count_if(row_no IS NOT NULL AND reason IS NULL)",
+            good_records=f"count_if({IS_GOOD_RECORD})",
             bad_records="count_if(row_no IS NOT NULL AND reason IS NOT NULL)",
+            file_name="max(file_name)",
+            sha256="max(sha256)",
         )
     )
-    return Delivery(records, lines.where("reason IS NOT NULL"), ledger)
 
 
-def _unless_missing(cell: str) -> str:
+def _verified(files: DataFrame) -> DataFrame:
+    content = "payload" if "payload" in files.columns else "uri"
+    checked = check_integrity(spread(files))
+    return checked.selectExpr("file_id", "file_kind", "file_name", "actual_sha256 AS sha256", "status", content)
+
+
+def unless_missing(cell: str) -> str:
     return f"if({cell} IN {MISSING_CELLS}, NULL, {cell})"
 
 
 def _cell(position: int) -> str:
-    return _unless_missing(f"cells[{position}]")
+    return unless_missing(f"cells[{position}]")
 
 
 def _typed_cells(layout: CsvLayout) -> list[str]:
@@ -183,11 +206,3 @@ def _unreadable_numbers(layout: CsvLayout) -> str:
         elif sql_type != "string":
             failures.append(f"if({cell} IS NOT NULL AND try_cast({cell} AS {sql_type}) IS NULL, '{name}', NULL)")
     return f"concat_ws(', ', {', '.join(failures)})"
-
-
-def _lines(payload: bytes | None, status: str, layout: CsvLayout | None) -> Iterable[pa.RecordBatch]:
-    if status != "ok":
-        return [file_line(status)]
-    if layout is None:
-        return [file_line("unreadable", "unknown kind of file")]
-    return split_file(payload, layout.members, layout.separator, layout.header)

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -20,6 +21,18 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """A path with its file system and with special characters escaped, so that it means the same on every machine."""
+    filesystem, location = _locate(spark, path)
+    address = filesystem.makeQualified(location).toUri()
+    return f"{address.getScheme()}://{address.getAuthority() or ''}{quote(address.getPath())}"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
 def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether a path is a folder or lies inside it, however the two are spelled."""
 

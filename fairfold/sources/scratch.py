@@ -13,6 +13,8 @@ from fairfold.session import is_local
 from fairfold.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Left alone, the Parquet writer looks at its buffers only every 100 to 10,000 rows.
+BULKY_ROWS = {"parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 16}
 
 _folders: dict[tuple[str, str], str] = {}
 _paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -43,15 +45,15 @@ def scratch_folder(spark: SparkSession) -> str:
     return _folders[owner]
 
 
-def store(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and return them from there."""
-    rows.write.parquet(path, compression=compression)
+def store(rows: DataFrame, path: str, compression: str | None = None, bulky: bool = False) -> DataFrame:
+    """Write ``rows`` as a new Parquet table and return them from there. ``bulky`` rows may take megabytes each."""
+    rows.write.options(**BULKY_ROWS if bulky else {}).parquet(path, compression=compression)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _paths[stored] = path
     return stored
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None, bulky: bool = False) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, unless they have just been stored.
 
     A written table outlives any executor, and later passes read only the columns that they need.
@@ -61,7 +63,7 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
     _scratch_paths.add(path)
     _scoped_paths.get([]).append(path)
-    return store(rows, path, compression)
+    return store(rows, path, compression, bulky)
 
 
 def release(*tables: DataFrame) -> None:

@@ -43,7 +43,7 @@ def stream_file_ingest(
             tables.RECORDS[kind].add(records, batch)
         tables.REJECTED_LINES.add(delivery.quarantine, batch)
         # The ledger goes last, so it never lists a file whose records are not there yet.
-        tables.FILE_LEDGER.add(delivery.ledger, batch)
+        tables.FILE_LEDGER.add(delivery.ledger.drop("file_name", "sha256"), batch)
 
     folder = output_folder(spark, "stream_file_ingest", output_dir)
     ids = with_place(SOURCE_FILES.stream(spark, data_dir, files_per_batch)).select("file_id", *PLACE)

@@ -4,12 +4,9 @@ import io
 import zipfile
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from fairfold.errors import MissingColumnsError, VerificationError
 from fairfold.plans import ingest
-from fairfold.sources import csv_cells
 from fairfold.sources.deliveries import CsvLayout, read_csv
 from fairfold.sources.results import latest_run
 from fairfold.sources.tables import SPECIMENS
@@ -141,25 +138,3 @@ def test_repeated_files_are_dropped_without_shuffling_a_payload(spark, data_dir,
     distinct.explain()
     assert " Exchange " not in capsys.readouterr().out
     assert sorted(row.file_id for row in distinct.collect()) == sorted(file["file_id"] for file in files)
-
-
-def bulk_and_single_records(text: str) -> tuple[list, list]:
-    lines = [line for batch in csv_cells.split_file(text.encode(), (), ";", ["b", "a"]) for line in batch.to_pylist()]
-    _, *records = filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=";"))
-    return (
-        sorted((line["row_no"], len(line["cells"]) if line["reason"] else line["cells"]) for line in lines[1:]),
-        [(number, record[::-1] if len(record) == 2 else len(record)) for number, record in enumerate(records)],
-    )
-
-
-@settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([";", '"', "\n", "\r\n", "\r", "é", " ", "x;y\n"])).map("".join))
-def test_bulk_parsing_equals_parsing_record_by_record(body):
-    bulk, single = bulk_and_single_records(f"\na;b\n{body}")
-    assert bulk == single
-
-
-def test_a_file_of_many_blocks_keeps_its_numbering(monkeypatch):
-    monkeypatch.setattr(csv_cells, "BLOCK_BYTES", 64)
-    bulk, single = bulk_and_single_records("a;b\n" + "".join(f'{n};"x\ny"\n' + "odd\n\n" * (n % 30) for n in range(99)))
-    assert bulk == single
