@@ -17,6 +17,7 @@ from fairfold.plans import (
     regression,
     response,
     score_logs,
+    site,
     snapshot,
     species,
     trees,
@@ -42,6 +43,7 @@ TOPICS = (
     snapshot,
     prediction_logs,
     evidence,
+    site,
     streams,
 )
 

@@ -1,8 +1,8 @@
 """Evidence bundles: static reports whose every file is listed, with its digest, in a manifest.
 
-``bundles`` have ``bundle_id`` and ``manifest``; ``files`` have ``bundle_id``, ``file_path`` and ``payload``.
-Payloads are hashed where they are read. Only digests are shuffled, keyed by bundle and path together, so a
-bundle with very many files does not end up in one task.
+``bundles`` have ``bundle_id`` and ``manifest``; ``files`` have ``bundle_id``, ``file_path`` and either ``payload``
+or its ``sha256`` and ``n_bytes``. Payloads are hashed where they are read. Only digests are shuffled, keyed by bundle
+and path together, so a bundle with very many files does not end up in one task.
 """
 
 from pyspark.sql import DataFrame
@@ -26,7 +26,9 @@ _SHAPE, _NOTEBOOK, _PAGE, _ASSET_LIST = -3, -2, -1, 0
 
 
 def file_digests(files: DataFrame) -> DataFrame:
-    """Replace ``payload`` by its ``sha256`` and ``n_bytes``; both are null for a null payload."""
+    """Replace ``payload``, if there is one, by its ``sha256`` and ``n_bytes``; both are null for a null payload."""
+    if "payload" not in files.columns:
+        return files
     return files.selectExpr(
         "* EXCEPT (payload)", "sha2(payload, 256) AS sha256", "bigint(octet_length(payload)) AS n_bytes"
     )
@@ -130,6 +132,26 @@ def verify_bundles(bundles: DataFrame, files: DataFrame, check_notebook: bool =
     )
 
 
+def published_claims(bundles: DataFrame) -> DataFrame:
+    """What the manifests say of their notebook, page and assets, in the form of :mod:`fairfold.operators.stock`.
+
+    An entry whose path is no text or leaves the bundle claims nothing, and a notebook's size is not claimed.
+    """
+    fixed = f"array({member('document', 'source.notebook')}, {member('document', 'artifact')})"
+    entries = _parsed(bundles).selectExpr("bundle_id", f"posexplode(concat({fixed}, nvl({_assets()}, array())))")
+    stated = entries.select(
+        "bundle_id",
+        *named(
+            path=as_text(member("col", "path")),
+            sha256=f"nvl({as_text(member('col', 'sha256'))}, '')",
+            n_bytes=f"if(pos > 0, nvl({as_number(member('col', 'bytes'))}, -1), NULL)",
+        ),
+    )
+    # Unlike a filter, this is not pushed down to where it would parse every manifest once more.
+    file_path = f"explode(array_compact(array({_resolved('path')})))"
+    return stated.select("bundle_id", *named(file_path=file_path), "sha256", "n_bytes")
+
+
 def require_verified(report: DataFrame) -> None:
     """Fail, naming the first such bundle, if :func:`verify_bundles` found a fault."""
     bad = report.where("status != 'ok'").orderBy("bundle_id").first()

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from fairfold.errors import VerificationError
 from fairfold.functions import html, json_documents
 from fairfold.functions.columns import named
-from fairfold.operators import evidence
+from fairfold.operators import evidence, stock
 from fairfold.operators.comparison import compare_documents
 from fairfold.sources import filesystem
-from fairfold.sources.results import output_folder, publish
+from fairfold.sources.bulky_rows import only_at, with_place
+from fairfold.sources.results import MARKER, Run, latest_run, output_folder, publish
 from fairfold.sources.scratch import materialize
 from fairfold.sources.tables import EVIDENCE_BUNDLES, EVIDENCE_FILES, REPORT_PAGES, WEB_PAGES
 
@@ -23,6 +24,7 @@ __all__ = [
     "evidence_publish",
     "manifest_asset_audit",
     "file_manifest",
+    "evidence_folder_stocktake",
     "canonical_json",
     "tolerance_diff",
 ]
@@ -84,13 +86,19 @@ def evidence_build(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def evidence_verify(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Hash every bundle's files anew and write a ``report`` of the first thing that no longer matches.
 
-    With ``strict``, the job fails after publishing the report if any bundle fails.
+    With ``folder``, the files are hashed where they lie, under ``<folder>/<bundle_id>``. With ``strict``, the job fails
+    after publishing the report if any bundle fails.
     """
-    bundles, files = EVIDENCE_BUNDLES.read(spark, data_dir, "manifest"), EVIDENCE_FILES.read(spark, data_dir)
+    bundles, files = EVIDENCE_BUNDLES.read(spark, data_dir, "manifest"), _digests(spark, data_dir, folder)
     with publish(spark, "evidence_verify", output_dir) as run:
         report = run.write("report", evidence.verify_bundles(bundles, files))
     if strict:
@@ -98,6 +106,16 @@ def evidence_verify(
     return report
 
 
+def release_folder(spark: SparkSession, job: str, data_dir: str, output_dir: str | None, commit: str) -> str:
+    """The output folder of a release, once it and the commit that the release will name are found acceptable."""
+    if not re.fullmatch("[0-9a-f]{40}", commit):
+        raise ValueError("commit must be 40 lower-case hexadecimal digits")
+    folder = output_folder(spark, job, output_dir)
+    if filesystem.is_within(spark, folder, data_dir) or not filesystem.is_vacant(spark, folder):
+        raise ValueError("the output folder must be empty and must not lie inside the input")
+    return folder
+
+
 def evidence_publish(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, commit: str = NO_COMMIT, deploy: bool = False
 ) -> DataFrame:
@@ -107,13 +125,9 @@ def evidence_publish(
     ``manifests`` and ``build_records``, each of ``bundle_id``, ``file_path`` and ``payload``. A build record names the
     ``commit`` that made the copy, and whether it is to be deployed.
     """
-    if not re.fullmatch("[0-9a-f]{40}", commit):
-        raise ValueError("commit must be 40 lower-case hexadecimal digits")
-    folder = output_folder(spark, "evidence_publish", output_dir)
-    if filesystem.is_within(spark, folder, data_dir) or not filesystem.is_vacant(spark, folder):
-        raise ValueError("the output folder must be empty and must not lie inside the input")
-
-    bundles, files = EVIDENCE_BUNDLES.read(spark, data_dir, "manifest"), EVIDENCE_FILES.read(spark, data_dir)
+    folder = release_folder(spark, "evidence_publish", data_dir, output_dir, commit)
+    bundles = EVIDENCE_BUNDLES.read(spark, data_dir, "manifest")
+    files = with_place(EVIDENCE_FILES.scan(spark, data_dir))
     decided = materialize(evidence.public_paths(bundles, evidence.verify_bundles(bundles, files)))
     public = decided.where("status = 'published'")
     wanted = public.selectExpr("bundle_id", "explode(file_paths) AS file_path")
@@ -126,7 +140,7 @@ def evidence_publish(
 
     with publish(spark, "evidence_publish", folder) as run:
         copied = run.write_all(
-            files=files.join(wanted, ["bundle_id", "file_path"], "left_semi"),
+            files=only_at(files, files.join(wanted, stock.FILE_KEY, "left_semi")),
             manifests=as_files(bundles.join(public, "bundle_id", "left_semi"), MANIFEST_PATH, "manifest"),
             build_records=as_files(public, BUILD_RECORD_PATH, build_record),
         )["files"]
@@ -143,9 +157,77 @@ def manifest_asset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take stock of the stored bundles: the SHA-256 and size of every file, listed in a manifest or not."""
-    return evidence.file_digests(EVIDENCE_FILES.read(spark, data_dir))
+def file_manifest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, folder: str | None = None
+) -> DataFrame:
+    """Record the SHA-256 and size of every file: those under ``folder``, such as a dataset, or else the stored ones.
+
+    Files of any size and name count. Writes them as the table ``files``, and as JSON ``manifests`` that
+    ``evidence_folder_stocktake`` can later hold the folder against.
+    """
+    with publish(spark, "file_manifest", _outside(spark, "file_manifest", output_dir, folder)) as run:
+        files = run.write("files", _digests(spark, data_dir, folder))
+        stock.write_manifests(files, run.path("manifests"))
+        return files
+
+
+def evidence_folder_stocktake(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    manifests: str | None = None,
+    check: bool = False,
+) -> DataFrame:
+    """Hash the files of a folder where they lie, and report which are unlisted, missing or changed.
+
+    Without a ``folder``, the stored payloads are first laid out as ``bundles``, and the rows that cannot be are listed
+    in ``skipped``. The files are held against ``manifests``, the output of an earlier stocktake or ``file_manifest``,
+    or else against what the input's bundles claim. Writes the ``report`` and fresh, verified ``manifests``. With
+    ``check`` nothing is written, and the job fails if any file was added, removed or altered.
+    """
+    if check and not (folder and manifests):
+        raise ValueError("check needs a folder and its manifests")
+    claims = _claims(spark, data_dir, manifests, required=not folder)
+    if check:
+        report = materialize(stock.compare_stock(stock.take_stock(spark, folder), claims))
+        stock.require_unchanged(report)
+        return report
+
+    job = "evidence_folder_stocktake"
+    with publish(spark, job, _outside(spark, job, output_dir, folder)) as run:
+        folder = folder or _lay_out(run, data_dir)
+        found = stock.take_stock(spark, folder)
+        stock.write_manifests(found, run.path("manifests"))
+        fresh = stock.read_manifests(spark, run.path("manifests"))
+        stock.require_unchanged(stock.compare_stock(stock.take_stock(spark, folder), fresh))
+        return run.write("report", stock.compare_stock(found, found.limit(0) if claims is None else claims))
+
+
+def _digests(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+    return stock.take_stock(spark, folder) if folder else evidence.file_digests(EVIDENCE_FILES.read(spark, data_dir))
+
+
+def _outside(spark: SparkSession, job: str, output_dir: str | None, folder: str | None) -> str:
+    output = output_folder(spark, job, output_dir)
+    if folder and filesystem.is_within(spark, output, folder):
+        raise ValueError("the output must not lie inside the folder that is hashed")
+    return output
+
+
+def _lay_out(run: Run, data_dir: str) -> str:
+    run.write("skipped", stock.lay_out(with_place(EVIDENCE_FILES.scan(run.spark, data_dir)), run.path("bundles")))
+    return run.path("bundles")
+
+
+def _claims(spark: SparkSession, data_dir: str, manifests: str | None, required: bool) -> DataFrame | None:
+    if manifests:
+        has_runs = filesystem.glob(spark, f"{manifests}/run-*/{MARKER}")
+        return stock.read_manifests(spark, latest_run(spark, manifests).path("manifests") if has_runs else manifests)
+    if required or filesystem.exists(spark, f"{data_dir}/{EVIDENCE_BUNDLES.name}.parquet"):
+        return evidence.published_claims(EVIDENCE_BUNDLES.read(spark, data_dir, "manifest"))
+    return None
 
 
 def canonical_json(spark: SparkSession, data_dir: str) -> DataFrame:
