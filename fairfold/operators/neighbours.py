@@ -2,7 +2,8 @@
 
 Training rows are partitioned around pivots (Lu et al., 2012). A query first searches its own cell, which
 bounds the distance of its k-th neighbour. It then visits only the cells whose border lies within that bound,
-so the result is exact. No pair of rows is emitted: each visit returns at most k neighbours.
+so the result is exact. Neighbouring cells are visited together, so a query is shuffled once per group of
+them. No pair of rows is emitted: each visit returns at most k neighbours.
 """
 
 import numpy as np
@@ -11,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairfold.functions.columns import constant, named, quoted
-from fairfold.operators.batches import extended_schema, matrix, ragged_array, squared_distances, with_columns
+from fairfold.operators.batches import extended_schema, matrix, ragged_array, split_by, squared_distances, with_columns
 from fairfold.operators.ordering import DEFAULT_SEED, random_fraction
-from fairfold.operators.pivots import ROUNDING, PivotTree
+from fairfold.operators.pivots import GROUP_CELLS, ROUNDING, PivotTree
 from fairfold.operators.tiles import meet
 from fairfold.sources.scratch import materialize
 
@@ -84,8 +85,17 @@ class _Search:
         """Improve on :meth:`at_home` with the cells whose border lies within ``_reach`` times the radius."""
         k = self.k
 
-        def visit(cell: int, visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            neighbours, _ = _nearest_in(residents, matrix(visitors["point"]), k, visitors["_radius"].to_numpy())
+        def visit(group: int, visitors: pa.Table, residents: pa.Table) -> pa.Table:
+            points, radius, members = matrix(visitors["point"]), visitors["_radius"].to_numpy(), visitors["_members"]
+            owners, entries = [], []
+            for member, cell in list(split_by(residents, "_member")) or [(0, residents)]:
+                asking = np.flatnonzero(members.to_numpy() >> member & 1)
+                found, _ = _nearest_in(cell, points[asking], k, radius[asking])
+                owners.append(asking.repeat(found.value_lengths()))
+                entries.append(found.flatten())
+            order = np.argsort(query := np.concatenate(owners))
+            fields = map(np.asarray, pa.concat_arrays(entries).take(order).flatten())
+            neighbours, _ = _first_k(k, len(visitors), query[order], *fields)
             return with_columns(visitors.select(identity), neighbours=neighbours)
 
         @F.arrow_udf(NEIGHBOURS_TYPE)
@@ -96,8 +106,11 @@ class _Search:
         identity = [name for name in found.columns if name not in _SEARCH_STATE]
         visits = self.visits(found).selectExpr("* EXCEPT (_cell)", "array(_cell) AS _cells")
         schema = extended_schema(found, f"neighbours {NEIGHBOURS_TYPE}", _SEARCH_STATE)
+        groups = self.residents.selectExpr(
+            "* EXCEPT (_cell)", f"_cell % {GROUP_CELLS} AS _member", f"_cell div {GROUP_CELLS} AS _cell"
+        )
         return (
-            meet(visits, self.residents, visit, schema)
+            meet(visits, groups, visit, schema)
             .where("size(neighbours) > 0")
             .unionByName(found.select(*map(quoted, identity), "neighbours"))
             .groupBy(*map(quoted, identity))
@@ -106,9 +119,11 @@ class _Search:
         )
 
     def visits(self, found: DataFrame) -> DataFrame:
-        """Each query once per other ``_cell`` within its reach."""
+        """Each query once per group, as ``_cell``, that has ``_members`` within its reach besides its home."""
         asking = found.selectExpr("* EXCEPT (neighbours)", "_reach * _radius AS _bound")
-        return self.cells.cells_in_reach(asking).where("_cell != _home").drop("_bound")
+        home = f"if(_home div {GROUP_CELLS} = _cell, shiftleft(1L, int(_home % {GROUP_CELLS})), 0)"
+        reached = self.cells.groups_in_reach(asking).withColumn("_members", F.expr(f"_members & ~{home}"))
+        return reached.where("_members != 0").drop("_bound")
 
     def reach_for(self, found: DataFrame, recall: float) -> float:
         """The smallest reach whose recall on a sample of the queries is a standard error above the wanted one."""

@@ -2,7 +2,8 @@
 
 A fit's rows start as one cell. Level by level, each crowded cell gets pivots of its own, learned by one task from a
 bounded sample of that cell, and its rows move to the cell of their nearest pivot. The pivots are kept in tables, and no
-training point leaves the executors.
+training point leaves the executors. Pivots that lie close together get consecutive numbers and form a *group*, so the
+cells within reach of a point fall into few groups.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,7 +13,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fairfold.operators.batches import Batch, closest, list_array, matrix, split_by, squared_distances, sums_by_label
+from fairfold.operators.batches import (
+    Batch,
+    closest,
+    extended_schema,
+    list_array,
+    matrix,
+    split_by,
+    squared_distances,
+    sums_by_label,
+    with_columns,
+)
 from fairfold.operators.lookup import MAX_BROADCAST_BYTES, Lookup
 from fairfold.operators.ordering import DEFAULT_SEED, random_fraction
 from fairfold.operators.tiles import meet
@@ -20,6 +31,7 @@ from fairfold.sources.scratch import materialize, stored_bytes
 
 # The children of cell c are numbered from c * FAN_OUT. A cell that is not split has only the first.
 FAN_OUT = 256
+GROUP_CELLS = 8
 MAX_LEVELS = 6
 # Cells vary in size, so below the first level only those with this many times the wanted rows count as crowded.
 CROWDING = 4
@@ -34,18 +46,28 @@ Choice = Callable[[Batch, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class _Level:
-    """The ``pivots`` of each ``_cell`` that one level splits; also ``in_memory`` if the table is measured to be small."""
+    """The ``pivots`` of each ``_cell`` that one level splits; also ``in_memory`` if measured to be small."""
 
     table: DataFrame
     in_memory: dict[int, np.ndarray] | None
 
-    def descend(self, rows: DataFrame, choose: Choice) -> DataFrame:
-        """Each row once per child of its ``_cell`` that ``choose`` picks."""
-        in_memory, fan_out = self.in_memory, FAN_OUT
+    def descend(self, rows: DataFrame, choose: Choice, by_group: bool = False) -> DataFrame:
+        """Each row once per child of its ``_cell`` that ``choose`` picks.
+
+        ``by_group`` gives it once per group of those instead, as ``_cell``, with a bit for each of them in
+        ``_members``.
+        """
+        in_memory, fan_out, group_cells = self.in_memory, FAN_OUT, GROUP_CELLS
+        schema = extended_schema(rows, "_members bigint") if by_group else rows.schema.toNullable()
 
         def to_children(cell: int, own: Batch, pivots: np.ndarray | None) -> Batch:
             row, child = (np.arange(len(own)), np.zeros(len(own), np.int64)) if pivots is None else choose(own, pivots)
-            return own.take(row).append_column("_cell", pa.array(cell * fan_out + child))
+            if not by_group:
+                return with_columns(own.take(row), _cell=cell * fan_out + child)
+            groups, members = np.divmod(cell * fan_out + child, group_cells)
+            firsts = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(groups, prepend=-1))
+            masks = np.bitwise_or.reduceat(1 << members, firsts)
+            return with_columns(own.take(row[firsts]), _cell=groups[firsts], _members=masks)
 
         def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for cell, own in (item for batch in batches for item in split_by(batch, "_cell")):
@@ -55,9 +77,9 @@ class _Level:
             return to_children(cell, own, matrix(stored["pivots"][0].values) if len(stored) else None)
 
         if in_memory is not None:
-            return rows.mapInArrow(in_place, rows.schema.toNullable())
+            return rows.mapInArrow(in_place, schema)
         visitors = rows.selectExpr("* EXCEPT (_cell)", "array(_cell) AS _cells")
-        return meet(visitors, self.table, at_pivots, rows.schema.toNullable())
+        return meet(visitors, self.table, at_pivots, schema)
 
 
 class PivotTree:
@@ -78,13 +100,17 @@ class PivotTree:
         """Add the ``_cell`` in which each row's ``point`` lies."""
         return self._descend(rows, _nearest)
 
-    def cells_in_reach(self, rows: DataFrame) -> DataFrame:
-        """Each row once per ``_cell`` that no border at any level puts further than ``_bound`` from its ``point``."""
-        return self._descend(rows, _within_bound)
+    def groups_in_reach(self, rows: DataFrame) -> DataFrame:
+        """The cells that no border at any level puts further than ``_bound`` from a row's ``point``.
+
+        Each row comes once per group of them: the number ``_cell`` is that of its cells divided by ``GROUP_CELLS``, and
+        ``_members`` has a bit for each remainder. The tree must have a level.
+        """
+        return self.levels[-1].descend(self._descend(rows, _within_bound, -1), _within_bound, by_group=True)
 
-    def _descend(self, rows: DataFrame, choose: Choice) -> DataFrame:
+    def _descend(self, rows: DataFrame, choose: Choice, n_levels: int | None = None) -> DataFrame:
         rows = rows.selectExpr("*", "bigint(fit_no) AS _cell")
-        for level in self.levels:
+        for level in self.levels[:n_levels]:
             rows = level.descend(rows, choose)
         return rows
 
@@ -96,7 +122,7 @@ def _learn_level(crowded_rows: DataFrame, cell_rows: int) -> _Level:
         for _ in range(LLOYD_STEPS):
             counts, sums = sums_by_label(closest(points, centres), points, len(centres))
             centres = sums[counts > 0] / counts[counts > 0, None]
-        pivots = pa.ListArray.from_arrays([0, len(centres)], list_array(centres))
+        pivots = pa.ListArray.from_arrays([0, len(centres)], list_array(_in_groups(centres)))
         return pa.table({"_cell": sample["_cell"][:1], "pivots": pivots})
 
     draw = random_fraction(DEFAULT_SEED, "pivots", "_cell", "row_id")
@@ -111,6 +137,16 @@ def _learn_level(crowded_rows: DataFrame, cell_rows: int) -> _Level:
     return _Level(table, {cell: np.array(pivots) for cell, pivots in table.collect()})
 
 
+def _in_groups(pivots: np.ndarray) -> np.ndarray:
+    """The pivots group by group. The outermost one that is left starts a group, and its nearest fill it."""
+    groups = []
+    while len(pivots):
+        outermost = pivots[np.linalg.norm(pivots - pivots.mean(axis=0), axis=1).argmax()]
+        group, pivots = np.split(pivots[np.linalg.norm(pivots - outermost, axis=1).argsort()], [GROUP_CELLS])
+        groups.append(group)
+    return np.concatenate(groups)
+
+
 def _nearest(rows: Batch, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(len(rows)), closest(matrix(rows["point"]), pivots)
 

@@ -55,12 +55,14 @@ def test_cells_visited_stay_level_as_the_training_set_grows(spark, monkeypatch):
         axes = ", ".join(f"xxhash64(id, {seed}, {axis}) / 1e19" for axis in range(3))
         return spark.range(n_rows).selectExpr("0 AS fit_no", "id AS row_id", "0 AS label", f"array({axes}) AS point")
 
-    def cells_per_query(n_rows: int) -> float:
+    def cells_and_rows_per_query(n_rows: int) -> tuple[float, float]:
         index = neighbours._Search(points(n_rows, 0), k=5, cell_rows=100)
         assert index.residents.groupBy("_cell").count().where("count > 400").isEmpty()
-        return 1 + index.visits(index.at_home(points(500, 1)).selectExpr("*", "0.5D AS _reach")).count() / 500
+        visits = index.visits(index.at_home(points(500, 1)).selectExpr("*", "0.5D AS _reach"))
+        return visits.selectExpr("1 + sum(bit_count(_members)) / 500", "1 + count(*) / 500").first()
 
-    assert cells_per_query(30_000) < 1.4 * cells_per_query(3000)
+    (many_cells, shuffled_rows), (few_cells, _) = map(cells_and_rows_per_query, (30_000, 3000))
+    assert shuffled_rows < many_cells < 1.4 * few_cells
 
 
 def test_fewer_training_rows_than_neighbours(spark):
