@@ -92,18 +92,8 @@ def json_nodes(document: str | Column) -> Column:
     return flatten(document)
 
 
-def json_differences(left: str | Column, right: str | Column, tolerance: float = TOLERANCE) -> Column:
-    """An array of ``(json_path, reason)`` for the outermost places where two documents differ."""
-
-    @F.pandas_udf("array<struct<json_path string, reason string>>")
-    def compare(lefts: pd.Series, rights: pd.Series) -> pd.Series:
-        return pd.Series([text_differences(*pair, tolerance) for pair in zip(lefts, rights)], dtype=object)
-
-    return compare(left, right)
-
-
 def text_differences(left: str | None, right: str | None, tolerance: float = TOLERANCE) -> list[dict[str, str]]:
-    """:func:`json_differences` for one pair of texts."""
+    """The ``json_path`` and ``reason`` of the outermost places where two small documents differ, without a session."""
     try:
         documents = [json.loads(text, parse_int=float, parse_constant=_reject) for text in (left, right)]
         found = [] if left == right else list(_walk(*documents, "$", tolerance))

@@ -1,7 +1,7 @@
 """Publishing a fitted softmax regression as portable JSON, with expected cases and provenance.
 
-An export has ``model.json``, ``cases.json`` and ``provenance.json``. There is a case for every combination of levels, so
-the cases themselves are the table ``cases``, with one JSON object per line, and ``cases.json`` holds its digest.
+An export has ``model.json``, ``cases.json`` and ``provenance.json``. There is a case for every combination of levels,
+so the cases themselves are the table ``cases``, with one JSON object per line, and ``cases.json`` holds its digest.
 """
 
 import hashlib
@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 import fairfold
 from fairfold.errors import MissingColumnsError, VerificationError
 from fairfold.functions.columns import quoted
-from fairfold.functions.json_documents import json_differences
 from fairfold.models.candidates import Fitted
 from fairfold.operators.artifacts import SCHEMA_VERSION, ModelFormat, validate_artifacts
+from fairfold.operators.comparison import compare_documents
 from fairfold.operators.digests import rows_digest
 from fairfold.operators.lookup import local_table
 from fairfold.operators.profiling import CONTROL_PADDING
 from fairfold.operators.scoring import TOP_CONTRIBUTIONS, PortableModels
 from fairfold.sources.results import Run
+from fairfold.sources.scratch import materialize
 
 Document = dict[str, Any]
 
@@ -149,9 +150,11 @@ def require_same_cases(run: Run, refit: Document, model_format: ModelFormat) ->
     models = PortableModels(artifact_table(run.spark, refit), model_format, run.read_json(CASES_FILE)["top_n"])
     case = F.from_json("value", f"scenario string, input struct<{_input_schema(model_format)}>, expected string")
     cases = _case_lines(run).select(case.alias("case"))
-    requests = cases.selectExpr("bigint(NULL) AS model_id", "case.scenario", "case.input.*", "case.expected AS exported")
-    differences = F.inline(json_differences("exported", F.to_json(_expected())))
-    if stale := models.score(requests).select("scenario", differences).first():
+    requests = cases.selectExpr(
+        "bigint(NULL) AS model_id", "case.scenario", "case.input.*", "case.expected AS exported"
+    )
+    rescored = models.score(requests).select("scenario", "exported", F.to_json(_expected()).alias("refitted"))
+    if stale := compare_documents(materialize(rescored), ["scenario"], "exported", "refitted").first():
         raise VerificationError(f"the expected case {stale.scenario} is stale at {stale.json_path}: {stale.reason}")
 
 

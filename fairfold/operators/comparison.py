@@ -48,7 +48,8 @@ def compare_documents(
 ) -> DataFrame:
     """One row, with ``json_path`` and ``reason``, per outermost place where two JSON columns of a row differ.
 
-    Both documents are flattened to one row per value, and one aggregation lines the sides up by path.
+    Both documents are flattened to one row per value, and one aggregation lines the sides up by path. Of documents
+    that are equal byte for byte only the root is shuffled, which tells whether they can be read.
     """
     # The digests keep apart rows that share a key, and ``n_copies`` restores those that are equal throughout.
     digests = [F.sha2(side, 256) for side in (left, right)]
@@ -56,6 +57,7 @@ def compare_documents(
     documents = rows.select(pair.alias("pair"), F.posexplode(F.array(left, right)).alias("side", "document"))
     aligned = (
         documents.select("pair", "side", F.explode_outer(json_nodes("document")).alias("node"))
+        .where("node.position = 0 OR NOT pair.digests[0] <=> pair.digests[1]")
         .groupBy("pair", "node.path")
         .agg(
             *named(

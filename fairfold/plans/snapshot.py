@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairfold.errors import VerificationError
 from fairfold.functions.json_documents import text_differences
+from fairfold.models.kmeans import SilhouetteMethod
 from fairfold.operators.lookup import local_table
 from fairfold.operators.ordering import DEFAULT_SEED
 from fairfold.plans.regression import choose_regression
@@ -33,13 +34,13 @@ SNAPSHOT_COLUMNS = {
 DECIMALS = {"silhouette": 3, "adjusted_rand_index": 3, "test_rmse": 2, "test_r2": 3}
 
 
-def _headline_results(spark: SparkSession, data_dir: str, seed: int) -> dict[str, Any]:
+def _headline_results(spark: SparkSession, data_dir: str, seed: int, silhouette: SilhouetteMethod) -> dict[str, Any]:
     clustering, regression = side_by_side(
         spark,
-        lambda: sweep_wines(spark, data_dir, seed=seed).summary.where("selected").first().asDict(),
-        lambda: choose_regression(spark, data_dir, seed=seed).leaderboard.where("selected").first().asDict(),
+        lambda: sweep_wines(spark, data_dir, seed=seed, silhouette=silhouette).summary.where("selected").first(),
+        lambda: choose_regression(spark, data_dir, seed=seed).leaderboard.where("selected").first(),
     )
-    measured = clustering | regression
+    measured = clustering.asDict() | regression.asDict()
     return {
         "schema_version": SNAPSHOT_VERSION,
         "random_state": seed,
@@ -55,16 +56,18 @@ def metrics_snapshot(
     output_dir: str | None = None,
     *,
     mode: Literal["write", "check", "both"] = "both",
+    silhouette: SilhouetteMethod = "sampled",
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Record the headline clustering and regression results in ``snapshot.json``, and check it by rebuilding.
 
     'write' only records. 'check' only compares with the snapshot in ``output_dir``, and fails if that is
-    missing or stale. 'both' records, rebuilds and reports the comparison as ``is_current``.
+    missing or stale. 'both' records, rebuilds and reports the comparison as ``is_current``. An 'exact' ``silhouette``
+    measures all distances instead of those of a sample; a snapshot must be checked in the way that it was written.
     """
 
     def build() -> dict[str, Any]:
-        return _headline_results(spark, data_dir, seed)
+        return _headline_results(spark, data_dir, seed, silhouette)
 
     def write() -> dict[str, Any]:
         with publish(spark, "metrics_snapshot", output_dir) as run:

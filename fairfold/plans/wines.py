@@ -46,10 +46,14 @@ class _Points:
 
 
 def sweep_wines(
-    spark: SparkSession, data_dir: str, ks: Sequence[int] = CLUSTER_COUNTS, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    ks: Sequence[int] = CLUSTER_COUNTS,
+    seed: int = DEFAULT_SEED,
+    silhouette: SilhouetteMethod = "sampled",
 ) -> ClusterSweep:
     """The sweep of :func:`wine_cluster_study` alone, without its reports."""
-    return _Points(spark, data_dir, DATASET).sweep(ks, seed)
+    return _Points(spark, data_dir, DATASET).sweep(ks, seed, silhouette)
 
 
 def kmeans(

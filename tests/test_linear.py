@@ -7,7 +7,7 @@ import pytest
 from fairfold.errors import VerificationError
 from fairfold.models.linear import RegressionData, Ridge
 from fairfold.operators.scaling import Scaler
-from fairfold.plans import matrices, regression, snapshot
+from fairfold.plans import matrices, regression, snapshot, wines
 from fairfold.sources.results import latest_run, publish
 from tests import brute_force
 from tests.support import assert_same_rows, records
@@ -104,3 +104,12 @@ def test_snapshot_is_current_until_it_is_missing_or_changed(spark, small_data_di
         run.write_json("snapshot.json", recorded | {"test_r2": 2.0})
     with pytest.raises(VerificationError, match=r"stale at \$\.test_r2$"):
         snapshot.metrics_snapshot(spark, small_data_dir, folder, mode="check")
+
+
+def test_snapshot_can_ask_for_the_exact_silhouette(spark, small_data_dir, monkeypatch):
+    def tell_method(*arguments):
+        raise LookupError(arguments[-1])
+
+    monkeypatch.setattr(wines, "sweep_clusters", tell_method)
+    with pytest.raises(LookupError, match="exact"):
+        snapshot.metrics_snapshot(spark, small_data_dir, mode="write", silhouette="exact")
