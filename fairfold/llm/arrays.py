@@ -61,6 +61,44 @@ def distinct_in_rows(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarra
     return values[firsts], rows[firsts]
 
 
+def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Integers that are not negative, such as hashes, in order, and where each of them was.
+
+    Sorting values is several times faster than sorting positions, so each position takes the place of its key's lowest
+    bits. The few keys that differ only in those bits are put right afterwards.
+    """
+    position_bits = len(keys).bit_length()
+    dropped_bits = max(0, int(keys.max(initial=0)).bit_length() + position_bits - 64)
+    tagged = keys.view(np.uint64) >> dropped_bits
+    tagged <<= position_bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & np.uint64(2**position_bits - 1)).view(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        corrected = np.argsort(ordered, kind="stable")
+        return ordered[corrected], order[corrected]
+    return ordered, order
+
+
+def factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some 64-bit keys in order, and the position of each key among them."""
+    ordered, order = sort_keys(keys)
+    is_first, codes = np.ones(len(keys), bool), np.empty(len(keys), np.int64)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    codes[order] = np.cumsum(is_first) - 1
+    return ordered.compress(is_first), codes
+
+
+def find_sorted(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The position of each key among sorted ``known`` ones, or -1."""
+    ordered, order = sort_keys(keys)
+    at, positions = np.searchsorted(known, ordered), np.full(len(keys), -1)
+    if len(known):
+        positions[order] = np.where(known.take(at, mode="clip") == ordered, at, -1)
+    return positions
+
+
 def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that weigh at most ``limit``, or hold a single heavier item."""
     bounds, start = bounds_of(weights), 0

@@ -1,14 +1,20 @@
 """The operators applied to whole tables. The defaults are the production parameters."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fairfold.llm.bpe import Vocabulary, corpus_tokenizer, general_tokenizer
 from fairfold.llm.collision_search import nearest_neighbours
 from fairfold.llm.de_bruijn import remove_repeated_words
+from fairfold.llm.hard_negatives import mine_hard_negatives
 from fairfold.llm.jaccard_join import group_near_duplicates
 from fairfold.llm.language_id import fit_language_models, identify_languages
 from fairfold.llm.main_text import extract_main_text
 from fairfold.llm.mixing import mix_sources, repetition_rates
+from fairfold.llm.periodic_runs import collapse_periodic_runs
+from fairfold.llm.perplexity import score_texts
+from fairfold.llm.pitman_yor import DISCOUNTS, fit_pitman_yor
 from fairfold.llm.projection_forest import near_duplicate_vectors
 from fairfold.llm.suffix_dedup import remove_repeated_bytes
 from fairfold.llm.training_shards import write_training_shards
@@ -67,6 +73,55 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
 
 
+def document_perplexities(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    discounts: Sequence[float] = DISCOUNTS,
+    burn_in: int = 2,
+    n_samples: int = 3,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Score every document with an n-gram model that has not seen the fifth marked ``held_out``.
+
+    The n-grams have as many words as there are ``discounts``.
+    """
+    is_held_out = "nvl(crc32(string(doc_id)) % 5 = 1, false) AS held_out"
+    docs = DOCUMENTS.read(spark, data_dir, "text").selectExpr("*", is_held_out)
+    model = fit_pitman_yor(docs.where("NOT held_out"), discounts, burn_in=burn_in, n_samples=n_samples, seed=seed)
+    counts = "n_tokens", "n_known", f"{model.lexicon.n_tokens}L AS train_tokens"
+    return score_texts(docs, model).selectExpr("doc_id", "held_out", *counts, "base_score", "score", "perplexity")
+
+
+def periodic_runs(spark: SparkSession, data_dir: str, *, min_repeats: int = 4, min_length: int = 6) -> DataFrame:
+    """Per document, how much of it is some words said over and over."""
+    return periodic_run_report(DOCUMENTS.read(spark, data_dir, "text"), min_repeats, min_length)
+
+
+def periodic_run_report(docs: DataFrame, min_repeats: int = 4, min_length: int = 6) -> DataFrame:
+    """Per document, its number of runs, the first of those with the most repeats, and digests of the full findings."""
+    has_more_repeats = "run.length * best.period > best.length * run.period"
+    lines = r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"
+    return (
+        collapse_periodic_runs(docs.select("doc_id", "text"), min_repeats, min_length)
+        .selectExpr("*", f"aggregate(runs, get(runs, 0), (best, run) -> if({has_more_repeats}, run, best)) AS top")
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "top.*",
+            "1000 * top.length div top.period AS exponent_milli",
+            f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, *, n_positives: int = 5, n_negatives: int = 3) -> DataFrame:
+    """Training triples for every labelled vector whose id is divisible by 50, mined from all vectors."""
+    vectors = EMBEDDINGS.read(spark, data_dir, "embedding", "label")
+    return mine_hard_negatives(vectors, vectors.where("vec_id % 50 = 0"), n_positives, n_negatives)
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     extracted = extract_main_text(WEB_PAGES.read(spark, data_dir))
@@ -116,8 +171,11 @@ JOBS = {
         near_duplicate_groups,
         repeated_bytes,
         repeated_words,
+        periodic_runs,
+        document_perplexities,
         embedding_duplicates,
         embedding_neighbours,
+        hard_negatives,
         source_mix,
         token_round_trip,
         training_shards,
