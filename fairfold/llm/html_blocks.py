@@ -15,6 +15,11 @@ INLINE = frozenset(
 BREAKS = frozenset({"br", "hr", "html", "head", "body"})
 RAW_TEXT = "script", "style", "title", "textarea", "noscript", "iframe", "noembed", "noframes"
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+BLOCKS = HEADINGS | frozenset(
+    """address article aside blockquote caption center colgroup dd details dialog dir div dl dt fieldset figcaption
+    figure footer form frameset header hgroup legend li main menu nav ol optgroup option p pre search section summary
+    table tbody td tfoot th thead tr ul""".split()
+)
 # Elements that stand within a line and whose content is never prose.
 WIDGETS = frozenset({"audio", "button", "canvas", "object", "select", "svg", "template", "video"})
 FURNITURE = frozenset({"aside", "dialog", "footer", "menu", "nav"})
@@ -30,13 +35,23 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
     "tbody": {"td", "th", "tr", "thead", "tbody"},
 }
-# Words by which a class, id or role marks page furniture.
+# Words by which a class, id or role marks page furniture. An article may also be about one of the second kind.
 FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog disqus footer gdpr masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar widget""".split()
+    """ad ads adsense advert advertisement adverts breadcrumb breadcrumbs comment comments contentinfo disqus footer
+    masthead nav navbar newsletter pager pagination popup promo replies sidebar signup sponsored subscribe toolbar
+    widget""".split()
+)
+TOPIC_WORDS = frozenset(
+    """advertising alert banner complementary consent cookie cookies dialog gdpr menu modal navigation notice related
+    reply share sharing social sponsor""".split()
+)
+# Words that say only where or what a part of a page is, as in "related-posts".
+LAYOUT_WORDS = frozenset(
+    """area articles bar block bottom box button buttons container content global icons inner item items js left links
+    list main media page panel post posts primary right section site slot stories this tools top wrap wrapper""".split()
 )
+# How surely markup calls an element furniture: not, by a word that may be its topic, by its name, or by what it is.
+UNMARKED, HINTED, NAMED, CERTAIN = range(4)
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 TOKEN = re.compile(
@@ -52,11 +67,11 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Label(NamedTuple):
-    """What makes two elements the same for a template, and whether markup calls them furniture (2) or suspect (1)."""
+    """What makes two elements the same for a template, and how surely markup calls them furniture."""
 
     tag: str
     names: str = ""
-    furniture: int = 0
+    furniture: int = UNMARKED
 
 
 class Text(NamedTuple):
@@ -73,7 +88,10 @@ class Element:
 
 
 def parse(html: str) -> Element:
-    """The page as a tree. Inline tags, scripts, styles and comments vanish, and missing end tags are supplied."""
+    """The page as a tree. Inline tags, scripts, styles and comments vanish, and missing end tags are supplied.
+
+    An unknown tag is inline, unless it is named as furniture or its content begins with a block.
+    """
     builder = _TreeBuilder()
     for text, _, slash, tag, attributes, bracket in TOKEN.findall(html):
         if not tag:
@@ -95,11 +113,15 @@ class _TreeBuilder:
         self.link_chars = 0
         self.in_link = False
         self.widget = None
+        # Unknown elements that have no content yet.
+        self.undecided: list[Label] = []
 
     def add_text(self, text: str) -> None:
         if text and not self.widget:
             self.parts.append(unescape(text))
             self.link_chars += self.in_link * len(self.parts[-1])
+            if self.undecided and not text.isspace():
+                self.undecided = []
 
     def end_text(self) -> None:
         if self.parts:
@@ -115,10 +137,15 @@ class _TreeBuilder:
             self.in_link |= tag == "a" and "href" in attributes.lower()
         elif tag in WIDGETS:
             self.widget = None if attributes.endswith("/") else tag
-        else:
+        elif tag in BREAKS:
             self.end_text()
-            if tag not in BREAKS:
-                self._open_block(_label(tag, attributes))
+        else:
+            self.undecided.append(_label(tag, attributes))
+            if tag in BLOCKS or self.undecided[-1].furniture >= NAMED:
+                self.end_text()
+                for label in self.undecided:
+                    self._open_block(label)
+                self.undecided = []
 
     def end(self, tag: str) -> None:
         if tag in INLINE:
@@ -126,7 +153,9 @@ class _TreeBuilder:
         elif tag == self.widget:
             self.widget = None
         elif tag not in WIDGETS and self.widget != "template":
-            self._close_block(tag)
+            self.undecided = []
+            if tag in BLOCKS or tag in BREAKS or self.n_open[tag]:
+                self._close_block(tag)
 
     def _open_block(self, label: Label) -> None:
         ended = IMPLIED_ENDS.get(label.tag, ())
@@ -152,12 +181,26 @@ class _TreeBuilder:
 
 
 def _label(tag: str, attributes: str) -> Label:
-    furniture = 2 if tag in FURNITURE else int(tag in SUSPECT)
-    if not attributes:
+    furniture = CERTAIN if tag in FURNITURE else NAMED if tag in SUSPECT else UNMARKED
+    if not attributes and tag in BLOCKS:
         return Label(tag, "", furniture)
     values = {name.lower(): value for name, value in ATTRIBUTE.findall(attributes)}
-    # Digits are left out, so that "post-17" and "post-18" are the same part of a template.
-    words = {word.lower() for name in ("class", "id", "role") for word in NAME_WORD.findall(values.get(name, ""))}
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower():
-        furniture = 2
-    return Label(tag, " ".join(sorted(words)), furniture or int(not FURNITURE_WORDS.isdisjoint(words)))
+        furniture = CERTAIN
+    all_words = set()
+    for kind in ("class", "id", "role", "tag"):
+        for name in [tag] * (tag not in BLOCKS) if kind == "tag" else values.get(kind, "").split():
+            # Digits are left out, so that "post-17" and "post-18" are the same part of a template.
+            all_words |= (words := {word.lower() for word in NAME_WORD.findall(name)})
+            furniture = max(furniture, _mark(tag, kind, words))
+    return Label(tag, " ".join(sorted(all_words)), furniture)
+
+
+def _mark(tag: str, kind: str, words: set[str]) -> int:
+    """What the words of one name say. An id is often made from the text of a heading, so it counts for less."""
+    if FURNITURE_WORDS.isdisjoint(words) and TOPIC_WORDS.isdisjoint(words):
+        return UNMARKED
+    has_topic = bool(words - FURNITURE_WORDS - TOPIC_WORDS - LAYOUT_WORDS)
+    if kind == "id":
+        return HINTED if has_topic or tag in HEADINGS else NAMED
+    return HINTED if has_topic and FURNITURE_WORDS.isdisjoint(words) else NAMED

@@ -1,6 +1,7 @@
 """The main text of web pages, read from the slots of a wrapper that is inferred from all pages of their host."""
 
 import json
+import re
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -14,7 +15,7 @@ from xxhash import xxh3_64_intdigest
 
 from fairfold.functions.columns import named
 from fairfold.llm.corpus import settle
-from fairfold.llm.html_blocks import HEADINGS, Label, parse
+from fairfold.llm.html_blocks import HEADINGS, HINTED, NAMED, Label, parse
 from fairfold.llm.texts import byte_strings, text_portions
 from fairfold.llm.wrappers import (
     GROUP,
@@ -42,11 +43,17 @@ HELD_SHAPES = 2000
 SALTS = 64
 # A wrapper that would grow beyond this is held as an outline and a table of slots, which is counted over all pages.
 MAX_TERMS = 1000
-# A text that is the same on this many pages, and never different, belongs to the template.
+# A text that is the same on this many different pages, and never different, belongs to the template.
 TEMPLATE_PAGES = 4
 DOMINANT_SHARE = 0.6
 # The parts of an article, as opposed to containers that may hold a whole one.
 PROSE = HEADINGS | {"#text", "p", "pre", "blockquote", "ul", "ol", "dl", "figure"}
+CELLS = {"caption", "td", "th"}
+# A place where more than this share of the text is links holds a list of links: in general, and within an article.
+LINK_SHARE, ARTICLE_LINK_SHARE = 0.5, 0.9
+# What an article's own header has besides its title and lead: the words that name it, and how it reads.
+CREDIT_WORDS = {"author", "byline", "date", "meta"}
+CREDIT = re.compile(r"(by|posted|published|updated)\b.{0,80}[^.!?]", re.IGNORECASE)
 
 
 class Region(NamedTuple):
@@ -65,9 +72,10 @@ class Region(NamedTuple):
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One row per ``host`` of the pages' ``url``, with the ``wrapper`` of all their ``html`` as JSON.
 
-    No page is shuffled. Pages of equal shape differ only in their slots, which add up in any order, so each task sums
-    them first. The shapes of a host are then aligned in the order of their hashes, in salted parts, which spreads a
-    large host over the cluster and makes the wrapper independent of the input's order.
+    Copies of a page count once, and only pages that have copies are shuffled. Pages of equal shape differ only in their
+    slots, which add up in any order, so each task sums them first. The shapes of a host are then aligned in the order
+    of their hashes, in salted parts, which spreads a large host over the cluster and makes the wrapper independent of
+    the input's order.
 
     If a host's layouts do not fit into ``MAX_TERMS`` terms, its row is only an outline to align pages with. Every slot
     of every page, in the outline or not, is then summed into a further row, with ``host/place`` as its ``host``.
@@ -85,7 +93,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
                     held = {}
         yield _wrapper_rows((*key, term, True) for key, term in held.items())
 
-    rows = spread(pages.selectExpr(f"{HOST} AS host", "string(html) AS html").where("html != ''"))
+    rows = _distinct_pages(spread(pages.selectExpr(f"{HOST} AS host", "string(html) AS html").where("html != ''")))
     shapes = _merge(rows.mapInArrow(summarize, WRAPPER_COLUMNS), "shape")
     merged = materialize(_merge(_merge(shapes, f"shape % {SALTS}"), "0L"))
     wrappers, outlines = merged.select("host", "wrapper"), merged.where("NOT whole").select("host", "wrapper")
@@ -99,12 +107,14 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     Each page is aligned with its host's wrapper, by default from :func:`infer_wrappers` on the same pages. The main
     region is found by following the slots that carry most of the host's prose. Within it, template text, lists of
-    links and marked furniture (menus, adverts, notices, forms, comments) are left out. Character references are
-    decoded, white space within a block becomes one space, and blocks are joined by a line feed, in page order.
+    links and marked furniture (menus, adverts, notices, forms, comments) are left out. The headings, prose and tables
+    of an ``article`` stay even if every page has the same. Character references are decoded, white space within a
+    block becomes one space, and blocks are joined by a line feed, in page order.
 
     A null or empty page gives the empty text, and pages of any size and depth are read whole. Pages without a ``url``
     form one host, and a page whose host has no wrapper is its own. Of equally heavy regions the first counts.
-    Repeated rows get equal results, and an empty table gives no rows.
+    Repeating a row changes no text, and an empty table gives no rows. A column ``text`` is replaced, and all others are
+    kept.
     """
 
     @F.arrow_udf("string")
@@ -136,8 +146,19 @@ def main_text(html: str, wrapper: Term | None = None, slots: dict[int, Slot] | N
         if _runs_on(outer, inner) and path[-1].weight <= DOMINANT_SHARE * outer.weight:
             del path[depth + 1 :]
             break
-    numbers = _content(path[-1], drop_constants=any(_varying_slots(path[-1])))
-    return "\n".join(texts[number] for number in sorted([*_titles(path), *numbers]))
+    drop_constants = any(_varying_slots(path[-1]))
+    numbers = {
+        number for region in (path[-1], *_companions(path)) for number in _content(region, texts, drop_constants)
+    }
+    return "\n".join(texts[number] for number in sorted(numbers.union(_titles(path, texts))))
+
+
+def _distinct_pages(pages: DataFrame) -> DataFrame:
+    keyed = pages.selectExpr("*", "xxhash64(host, html) AS page")
+    copied = Lookup(keyed.groupBy("page").count().where("count > 1").select("page"), ["page"])
+    if copied.table.isEmpty():
+        return pages
+    return copied.attach(keyed, "left_anti").union(copied.attach(keyed, "left_semi").distinct()).drop("page")
 
 
 def _decoded(column: pa.Array) -> Iterator[str]:
@@ -269,7 +290,7 @@ def _leads_to_article(region: Region) -> bool:
 
 
 def _weight_within_parent(region: Region) -> float:
-    return region.weight * (1, 0.0001, 0)[region.label.furniture] * (0.1 if _is_record(region) else 1)
+    return region.weight * (1, 0.0001, 0.0001, 0)[region.label.furniture] * (0.1 if _is_record(region) else 1)
 
 
 def _dominant_part(region: Region) -> Region | None:
@@ -295,10 +316,34 @@ def _runs_on(outer: Region, inner: Region) -> bool:
     )
 
 
-def _titles(path: list[Region]) -> list[int]:
+def _companions(path: list[Region]) -> Iterator[Region]:
+    """The prose beside a main region that is only one section of its article, or one part of the page's ``main``."""
+    in_main = False
+    for outer, inner in pairwise(path) if path[-1].label.tag != "article" else ():
+        in_main |= outer.label.tag == "main"
+        beside = (part for part in outer.parts if in_main or part.label.tag == inner.label.tag == "section")
+        yield outer._replace(parts=[part for part in beside if part is not inner and _reads_as_prose(part)])
+
+
+def _reads_as_prose(region: Region) -> bool:
+    """Whether the wrapper finds paragraphs or headings of the page's own here, and nothing like a list of comments."""
+    has_prose, pending = False, [(region, False)]
+    while pending:
+        region, in_prose = pending.pop()
+        if _is_record(region) and not in_prose:
+            return False
+        if slot := region.slot:
+            has_prose |= in_prose and not _is_constant(slot) and slot.link_chars <= LINK_SHARE * slot.n_chars
+        pending += [
+            (part, in_prose or region.label.tag in PROSE) for part in region.parts if part.label.furniture < NAMED
+        ]
+    return has_prose
+
+
+def _titles(path: list[Region], texts: list[str]) -> list[int]:
     """The texts of a top heading that stands just beside the main region."""
     beside = [part for outer, _ in list(pairwise(path))[-1:] for part in outer.parts if part.label.tag == "h1"]
-    return [number for heading in beside for number in _content(heading, drop_constants=True)]
+    return [number for heading in beside for number in _content(heading, texts, drop_constants=True)]
 
 
 def _varying_slots(region: Region) -> Iterator[bool]:
@@ -310,18 +355,43 @@ def _varying_slots(region: Region) -> Iterator[bool]:
         pending += [part for part in region.parts if not part.label.furniture]
 
 
-def _content(region: Region, drop_constants: bool) -> list[int]:
+def _content(main: Region, texts: list[str], drop_constants: bool) -> list[int]:
     """The numbers of the texts in a region that belong to the article, in any order."""
-    numbers, pending = [], [region]
+    in_article = main.label.tag == "article"
+    numbers, pending = [], [(main, not drop_constants, False)]
     while pending:
-        region = pending.pop()
-        for part in region.parts:
+        region, keeps_constants, in_header = pending.pop()
+        tag = region.label.tag
+        for part, following in pairwise([*region.parts, None]):
             if part.slot:
-                is_link_list = 2 * part.slot.link_chars > part.slot.n_chars and region.label.tag not in PROSE
-                if not is_link_list and not (drop_constants and _is_constant(part.slot)):
-                    numbers += part.texts
-            elif part.label.tag == "header" and region.label.tag == "article":
-                pending.append(part._replace(parts=[inner for inner in part.parts if inner.label.tag in HEADINGS]))
-            elif not part.label.furniture:
-                pending.append(part)
+                is_own = keeps_constants or in_article and region is main or not _is_constant(part.slot)
+                if is_own and not _is_link_list(part.slot, tag, in_article):
+                    may_be_credit = in_header and tag not in HEADINGS
+                    numbers += [
+                        number for number in part.texts if not (may_be_credit and CREDIT.fullmatch(texts[number]))
+                    ]
+            elif part.label.tag == "header" and tag in ("article", "section") and part.label.furniture == NAMED:
+                pending.append((part, keeps_constants, True))
+            elif not _is_furniture(part, in_header):
+                is_prose = in_article and (part.label.tag in PROSE or part.label.tag == "table")
+                pending.append((part, keeps_constants or is_prose or _introduces(part, following), in_header))
     return numbers
+
+
+def _is_link_list(slot: Slot, tag: str, in_article: bool) -> bool:
+    if tag in CELLS:
+        return slot.link_chars == slot.n_chars and not in_article
+    return tag not in PROSE and slot.link_chars > (ARTICLE_LINK_SHARE if in_article else LINK_SHARE) * slot.n_chars
+
+
+def _is_furniture(region: Region, in_header: bool) -> bool:
+    """Within the main region, a mere hint in a name counts only if the wrapper finds no prose there."""
+    tag, names, furniture = region.label
+    if in_header and (tag == "address" or not CREDIT_WORDS.isdisjoint(names.split())):
+        return True
+    return tag not in HEADINGS and not _reads_as_prose(region) if furniture == HINTED else bool(furniture)
+
+
+def _introduces(region: Region, following: Region | None) -> bool:
+    """Whether this is a subheading of the page's own prose, which belongs to it even if every page has the same."""
+    return region.label.tag in HEADINGS and region.label.tag != "h1" and bool(following) and _reads_as_prose(following)

@@ -8,19 +8,18 @@ stretches that follow themselves become repeated. There are no alternatives.
 import sys
 from collections import Counter
 from collections.abc import Callable, Sequence
-from difflib import SequenceMatcher
 from functools import wraps
 from itertools import batched
 from typing import NamedTuple
 from zlib import crc32
 
+import numpy as np
 from xxhash import xxh3_64_intdigest
 
 from fairfold.llm.html_blocks import Element, Label, Text
 
 TEXT = Label("#text")
 GROUP = "#group"
-MAX_PERIOD = 4
 VARIES = -1
 
 
@@ -119,14 +118,30 @@ def page_expression(page: Element) -> tuple[Term, list[str]]:
 
 
 def align(left: Sequence[Term], right: Sequence[Term]) -> list[tuple[Term | None, Term | None]]:
-    """Pair terms with equal labels, in order. At a mismatch, the terms up to the next match are paired with nothing."""
+    """Pair as many terms with equal labels as their order allows. The others are paired with nothing.
+
+    The table of common subsequences has one bit per pair of terms (Allison and Dix, 1986), so long lists are cheap too.
+    """
     left_labels, right_labels = [term.label for term in left], [term.label for term in right]
     if left_labels == right_labels:
         return list(zip(left, right))
-    pairs = []
-    for kind, start, end, other_start, other_end in SequenceMatcher(None, left_labels, right_labels).get_opcodes():
-        own, others = left[start:end], right[other_start:other_end]
-        pairs += zip(own, others) if kind == "equal" else [*((a, None) for a in own), *((None, b) for b in others)]
+    places = Counter()
+    for bit, label in enumerate(reversed(left_labels)):
+        places[label] |= 1 << bit
+    # Bit i of row j is set if the last j right terms match as well without the (i + 1)-th last left term as with it.
+    rows = [(1 << len(left)) - 1]
+    for label in reversed(right_labels):
+        matches = rows[-1] & places[label]
+        rows.append((rows[-1] + matches | rows[-1] - matches) & rows[0])
+
+    pairs, own, others = [], list(reversed(left)), list(reversed(right))
+    while own or others:
+        if own and others and own[-1].label == others[-1].label:
+            pairs.append((own.pop(), others.pop()))
+        elif own and rows[len(others)] >> (len(own) - 1) & 1:
+            pairs.append((own.pop(), None))
+        else:
+            pairs.append((None, others.pop()))
     return pairs
 
 
@@ -177,29 +192,33 @@ def _map_slots(term: Term, outline: Term | None, change: Callable[[int, Slot], S
 
 
 def _fold(terms: list[Term]) -> tuple[Term, ...]:
-    """Turn each stretch of up to ``MAX_PERIOD`` terms that directly follows itself into one repeated term."""
-    for period in range(1, MAX_PERIOD + 1):
-        if len(terms) < 2 * period:
-            break
-        labels, folded, start = [term.label for term in terms], [], 0
-        while start < len(terms):
-            end = start + period
-            while labels[end : end + period] == labels[start : start + period]:
-                end += period
-            if end == start + period:
-                folded.append(terms[start])
-                start += 1
-                continue
+    """Turn each stretch of terms that directly follows itself into one repeated term, the shortest stretches first."""
+    period, codes = 1, _label_codes(terms)
+    while 2 * period <= len(codes):
+        recurs, folded, done = (codes[period:] == codes[:-period]).tobytes() + b"\0", [], 0
+        while (start := recurs.find(b"\1" * period, done)) >= 0:
+            end = start + ((recurs.index(0, start) - start) // period + 1) * period
             units = terms[start:end]
             if period > 1:
                 group = Label(GROUP, " ".join(unit.label.tag for unit in units[:period]))
                 units = [Term(group, parts) for parts in batched(units, period)]
-            folded.append(_unite(units)._replace(repeated=True))
-            start = end
-        terms = folded
+            folded += [*terms[done:start], _unite(units)._replace(repeated=True)]
+            done = end
+        if done:
+            codes = _label_codes(terms := folded + terms[done:])
+        period += 1
     return tuple(terms)
 
 
+def _label_codes(terms: list[Term]) -> np.ndarray | tuple:
+    """A number for each term's label, or nothing if no label occurs twice."""
+    if len(terms) < 2:
+        return ()
+    numbers = {}
+    codes = [numbers.setdefault(term.label, len(numbers)) for term in terms]
+    return np.array(codes, np.int32) if len(numbers) < len(codes) else ()
+
+
 def _unite(units: list[Term]) -> Term:
     """Generalize the repeats of one page by halves, so that long lists cost no quadratic work."""
     if len(units) == 1:

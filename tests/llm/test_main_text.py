@@ -5,9 +5,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fairfold.llm.html_blocks import parse
+from fairfold.llm.html_blocks import Label, parse
 from fairfold.llm.main_text import extract_main_text, infer_wrappers, main_text
-from fairfold.llm.wrappers import from_plain, generalize, page_expression
+from fairfold.llm.wrappers import Term, align, from_plain, generalize, page_expression
 from tests.llm.corpora import prose, with_clashing_columns
 
 PAGES = "url string, html string, text string"
@@ -33,6 +33,56 @@ def test_single_pages(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<article><p>a</p><section id=related-work><h2>Related work</h2><p>b</section></article>", "a\nRelated work\nb"),
+        ("<article><h2 id=social-effects>Effects</h2><p>a</p><h2 id=notice>Notice</h2><p>b", "Effects\na\nNotice\nb"),
+        ("<article><p>a</p><div id=related-reading><p><a href=x>b</a></div><div class=related-posts><p>c</div>", "a"),
+        ("<article><header><h1>T</h1><p>The lead paragraph.</p><p class=date>May 1</header><p>a", "T\nThe lead paragraph.\na"),
+        ("<article><header><h1>By the sea</h1><p>By now it is known.</header><p>a", "By the sea\nBy now it is known.\na"),
+        ("<article><p>a</p><table><tr><td><a href=x>France</a></td><td>67</td></table></article>", "a\nFrance\n67"),
+        (f"<main><section class=intro><p>a</section><section class=body><p>{'b' * 90}</section></main>", f"a\n{'b' * 90}"),
+        ("<p>one <my-term>two</my-term> three</p><div><my-term>four</my-term> five</div>", "one two three\nfour five"),
+        ("<site-footer>a long line of small print</site-footer><my-story> <p>a</p><p>b</p></my-story>", "a\nb"),
+    ],
+    ids=range(9),
+)
+def test_nothing_of_the_article_is_lost(html, text):
+    assert main_text(html) == text
+
+
+@given(st.text("abc", max_size=30), st.text("abc", max_size=30))
+def test_alignment_pairs_a_longest_common_subsequence(left, right):
+    lengths = [0] * (len(right) + 1)
+    for tag in left:
+        above = list(lengths)
+        for at, other in enumerate(right):
+            lengths[at + 1] = above[at] + 1 if tag == other else max(above[at + 1], lengths[at])
+    pairs = align(*([Term(Label(tag)) for tag in side] for side in (left, right)))
+    assert sum(a == b for a, b in pairs) == sum(map(all, pairs)) == lengths[-1]
+    assert ["".join(pair[side].label.tag for pair in pairs if pair[side]) for side in (0, 1)] == [left, right]
+
+
+def test_long_lists_align_and_long_stretches_repeat():
+    terms = [Term(Label("pq"[number % 2])) for number in range(5000)]
+    assert sum(map(all, align([Term(Label("a")), *terms], [Term(Label("b")), *terms]))) == 5000
+    stretch = "".join(f"<div class={name * 2}>x</div>" for name in "abcdefghijklmnopqrstuvw")
+    ((group,), _) = page_expression(parse(stretch * 3))[0][1:3]
+    assert group.repeated and len(group.parts) == 23
+
+
+def test_headings_that_all_pages_share_stay_and_repeated_rows_change_nothing(spark):
+    rows = []
+    for host, tag in (("a", "article"), ("b", "div")):
+        page = f"<{tag}><h1>Dish %d</h1><div>Print</div><h2>Ingredients</h2><p>%d eggs</p></{tag}>"
+        rows += [(f"//{host}.example.org", page % (n, n), f"Dish {n}\nIngredients\n{n} eggs") for n in range(5)]
+    rows += [("//c.example.org", "<article><p>one</p><div>only here</div></article>", "one\nonly here")] * 4
+    rows += [("//c.example.org", "<article><p>two</p></article>", "two")]
+    found = extract_main_text(spark.createDataFrame(rows, PAGES).selectExpr("*", "text AS host")).collect()
+    assert sorted((row.text, row.host) for row in found) == sorted((text, text) for *_, text in rows)
+
+
 @given(st.lists(st.sampled_from(["<", ">", "</", "p", "div", "<li>", "<svg>", "<!--", " ", "=", '"', "&#", "<a href"])))
 def test_any_markup_gives_trimmed_lines(parts):
     text = main_text("".join(parts))
