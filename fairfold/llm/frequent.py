@@ -32,7 +32,12 @@ def summed(counts: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
         yield from total(held)
 
 
-def most_frequent(counts: DataFrame, limit: int, by: Sequence[str] = ()) -> pa.Table:
+def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """The :func:`frequent_rows`, collected."""
+    return frequent_rows(counts, limit).toArrow()
+
+
+def frequent_rows(counts: DataFrame, limit: int, by: Sequence[str] = ()) -> DataFrame:
     """At most ``limit`` rows of each group of a stored table: those of the highest ``count``.
 
     The cut-off comes from a histogram with eight levels per doubling of the count, so nothing is sorted, and rows
@@ -47,4 +52,4 @@ def most_frequent(counts: DataFrame, limit: int, by: Sequence[str] = ()) -> pa.T
         if taken[key] <= limit:
             lowest[key] = height
     cut_offs = ", ".join(f"{key}L, {height}" for key, height in lowest.items())
-    return counts.where(f"{level} >= try_element_at(map({cut_offs}), {group})" if lowest else "false").toArrow()
+    return counts.where(f"{level} >= try_element_at(map({cut_offs}), {group})" if lowest else "false")

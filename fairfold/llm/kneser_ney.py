@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from fairfold.llm.arrays import SortedHashes, bounds_of
 from fairfold.llm.corpus import settle
-from fairfold.llm.frequent import most_frequent, summed
+from fairfold.llm.frequent import frequent_rows, summed
 from fairfold.llm.texts import TextColumn, byte_strings, text_portions
 from fairfold.operators.batches import split_by, spread
-from fairfold.sources.scratch import release
 
 ORDER = 4
 SYMBOL_BITS = 16
@@ -110,8 +109,8 @@ class CharacterModel:
         return result
 
 
-def estimate_models(counts: DataFrame, max_ngrams: int | None = None) -> dict[int, CharacterModel]:
-    """A model for each ``model`` number in a table of ``ngram`` and ``count``.
+def estimate_shares(counts: DataFrame, max_ngrams: int | None = None) -> DataFrame:
+    """From a table of ``model``, ``ngram`` and ``count``, the stored ``share`` of each n-gram of every ``order``.
 
     Full n-grams count their occurrences, and shorter ones the different symbols that precede them. All are used for
     the estimates and all are kept, unless ``max_ngrams`` limits each model to that many of its most frequent.
@@ -129,8 +128,12 @@ def estimate_models(counts: DataFrame, max_ngrams: int | None = None) -> dict[in
     # A context has at most one row per symbol.
     context = f"PARTITION BY model, order, shiftrightunsigned(ngram, {SYMBOL_BITS})"
     estimates = settle(adjusted.selectExpr("*", f"(weight - {DISCOUNT}D) / sum(weight) OVER ({context}) AS share"))
-    kept = estimates.toArrow() if max_ngrams is None else most_frequent(estimates, max_ngrams, by=["model"])
-    release(estimates)
+    return estimates if max_ngrams is None else frequent_rows(estimates, max_ngrams, by=["model"])
+
+
+def read_models(shares: DataFrame) -> dict[int, CharacterModel]:
+    """Collect shares, of which the caller has measured that they fit into memory, as one model per ``model`` number."""
+    kept = shares.select("model", "order", "ngram", "share").toArrow()
     return {
         model: CharacterModel(rows["order"].to_numpy(), rows["ngram"].to_numpy().view("u8"), rows["share"].to_numpy())
         for model, rows in split_by(kept.sort_by("ngram"), "model")

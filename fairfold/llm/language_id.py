@@ -1,99 +1,141 @@
-"""Language identification by one character language model per language."""
+"""Language identification by one character language model per language.
 
-from collections.abc import Iterator
+The models are kept as a table, and broadcast in *parts* of a measured size. Usually there is one part. Otherwise the
+texts are read once per part and carry their sums along. A part may begin or end within a model: every prediction
+depends only on the single symbols and on the n-grams that have the same symbol second to last, so those form *slices*.
+"""
+
+import pickle
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairfold.llm.arrays import bounds_of
-from fairfold.llm.corpus import settle, with_fields
+from fairfold.functions.columns import constant, named
+from fairfold.llm.arrays import bounds_of, portions
+from fairfold.llm.corpus import settle, unused_name, with_fields
 from fairfold.llm.kneser_ney import (
     ORDER,
     PORTION_BYTES,
+    SYMBOL_BITS,
     Alphabet,
     CharacterModel,
     alphabet,
     count_ngrams,
-    estimate_models,
+    estimate_shares,
+    read_models,
     text_ngrams,
 )
-from fairfold.llm.texts import TextColumn, text_portions
-from fairfold.operators.batches import spread
+from fairfold.operators.batches import list_array, matrix, spread
 from fairfold.operators.lookup import collect_small
 from fairfold.sources.scratch import release
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 200
+MAX_TEXTS = 20_000
+# A part has at most this many n-grams, about 100 MB, unless a single slice has more.
+PART_NGRAMS = 2**21
+SLICES = 64
 CALIBRATION_PARTS = 10
 # In a text of this many symbols, chance spreads the cross-entropy as much as differences between long texts do.
 SHORT_TEXT = 200
 VERDICT = "lang_pred string, score double, cross_entropy double, n_symbols bigint, rejected boolean"
+SLICE_NO = f"model * {SLICES} + (shiftrightunsigned(ngram, {SYMBOL_BITS}) & {SLICES - 1})"
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """For each language its model, the usual cross-entropy of its texts, and how far above that a long text may be."""
+    """The ``shares`` of all models, numbered as the ``languages``, and the range of slices in each part.
+
+    Each language also has the usual cross-entropy of its texts, and how far above that a long text may be.
+    """
 
-    letters: Alphabet
     languages: list[str]
-    models: list[CharacterModel]
+    shares: DataFrame
+    parts: list[range]
     usual_bits: np.ndarray
     tolerances: np.ndarray
 
-    def judge(self, texts: TextColumn) -> pa.StructArray:
-        """The fields of ``VERDICT`` for each text."""
-        ngrams, n_symbols = text_ngrams(texts, self.letters)
-        chosen = np.full(len(texts), len(self.languages))
-        scores, entropies, rejected = np.zeros(len(texts)), np.full(len(texts), np.nan), n_symbols == 0
-        scored = np.flatnonzero(n_symbols)
-        if self.models and len(scored):
-            coded = pa.array(ngrams).dictionary_encode()
-            distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.int64)
-            starts = bounds_of(n_symbols)[scored]
-            bits = np.stack([np.add.reduceat(model.bits(distinct)[codes], starts) for model in self.models])
-            chosen[scored] = best = bits.argmin(axis=0)
-            entropies[scored] = bits.min(axis=0) / n_symbols[scored]
-            # Each symbol is part of ORDER n-grams, so their evidence is tempered by that much.
-            scores[scored] = 1 / np.exp2((bits.min(axis=0) - bits) / ORDER).sum(axis=0)
-            limits = self.usual_bits[best] + self.tolerances[best] * np.sqrt(1 + SHORT_TEXT / n_symbols[scored])
-            rejected[scored] = entropies[scored] > limits
-        verdicts = {
-            "lang_pred": pa.array([*self.languages, UNDETERMINED]).take(chosen),
-            "score": scores,
-            "cross_entropy": pa.array(entropies, mask=np.isnan(entropies)),
-            "n_symbols": n_symbols,
-            "rejected": rejected,
-        }
-        return pa.record_batch(verdicts).to_struct_array()
+    def broadcast(self, slices: range) -> Broadcast:
+        in_reach = f"model BETWEEN {slices.start // SLICES} AND {(slices.stop - 1) // SLICES}"
+        needed = self.shares.where(
+            f"{in_reach} AND (order = 1 OR {SLICE_NO} BETWEEN {slices.start} AND {slices.stop - 1})"
+        )
+        part = _Part(alphabet(), len(self.languages), slices, read_models(needed))
+        return self.shares.sparkSession.sparkContext.broadcast(cloudpickle.dumps(part))
+
+
+@dataclass(frozen=True)
+class _Part:
+    letters: Alphabet
+    n_languages: int
+    slices: range
+    models: Mapping[int, CharacterModel]
+
+    def measure(self, batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Add this part's bits to each text's sums per language, which are null at first. Also gives its symbols."""
+        for texts, sums in batches:
+            for rows in portions(np.asarray(pc.binary_length(texts).fill_null(0)), PORTION_BYTES):
+                ngrams, n_symbols = text_ngrams(texts[rows], self.letters)
+                bits = np.zeros((len(n_symbols), self.n_languages)) if sums.null_count else matrix(sums[rows]).copy()
+                coded, scored = pa.array(ngrams).dictionary_encode(), np.flatnonzero(n_symbols)
+                distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.int64)
+                for number, model in self.models.items():
+                    slice_nos = number * SLICES + (distinct >> SYMBOL_BITS) % SLICES
+                    costs = model.bits(distinct) * ((slice_nos >= self.slices.start) & (slice_nos < self.slices.stop))
+                    bits[scored, number] += np.add.reduceat(costs[codes], bounds_of(n_symbols)[scored])
+                yield bits, n_symbols
 
 
 def fit_language_models(
-    labelled: DataFrame, reject_rate: float = 0.001, margin_bits: float = 0.5, max_ngrams: int | None = None
+    labelled: DataFrame,
+    reject_rate: float = 0.001,
+    margin_bits: float = 0.5,
+    max_texts: int | None = MAX_TEXTS,
+    max_ngrams: int | None = None,
 ) -> LanguageModels:
-    """Learn from the whole ``text`` of every row that has a ``lang``. Repeated rows count each time.
+    """Learn from the whole ``text`` of rows that have a ``lang``. Repeated rows count each time.
+
+    Of a language with more than ``max_texts`` different texts, about that many are chosen by their hashes; with None,
+    all are. The models keep every n-gram of those texts, unless ``max_ngrams`` bounds each of them. The languages must
+    be few enough to be listed, 100,000 at most.
 
     For calibration, trial models are fitted without a tenth of the texts and then measured on that tenth. A language's
     tolerance is ``margin_bits`` more than what accepts all but ``reject_rate`` of its texts; one with no text in the
     tenth rejects nothing. Without any labelled letter, no language is learned.
-
-    The models keep every n-gram, and are collected and sent to the tasks. Where that takes too much memory,
-    ``max_ngrams`` bounds each model on its own, whatever the number of languages.
     """
     rows = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").na.drop()
-    names = sorted(row.lang for row in collect_small(rows.select("lang").distinct(), "languages", MAX_LANGUAGES))
-    numbers = (F.array_position(F.lit(names).cast("array<string>"), F.col("lang")) - 1).cast("int")
+    rows = rows.selectExpr("*", f"shiftrightunsigned(xxhash64(text), 11) / {2**53} AS draw")
+    sizes = rows.groupBy("lang").agg(*named(n_texts="count(DISTINCT draw)", first_draw="min(draw)"))
+    sizes = sorted(collect_small(sizes, "languages"))
+    names, last_draws = [row.lang for row in sizes], [max((max_texts or n) / n, first) for _, n, first in sizes]
+    rows = rows.withColumn(
+        "number", (F.array_position(constant(names, "array<string>"), F.col("lang")) - 1).cast("int")
+    )
+    rows = rows.where(F.col("draw") <= F.get(constant(last_draws, "array<double>"), "number"))
     is_trial_text = F.expr(f"pmod(xxhash64(text), {CALIBRATION_PARTS}) != 0")
 
     # Part and model 2n + 1 are language n's trial texts. Model 2n, the final one, also has the rest in part 2n.
-    counts = count_ngrams(rows.select((2 * numbers + is_trial_text.cast("int")).alias("part"), "text"))
-    fitted = estimate_models(counts.selectExpr("*", "explode(sequence(part & -2, part)) AS model"), max_ngrams)
+    counts = count_ngrams(rows.select((2 * F.col("number") + is_trial_text.cast("int")).alias("part"), "text"))
+    shares = estimate_shares(counts.selectExpr("*", "explode(sequence(part & -2, part)) AS model"), max_ngrams)
+    slice_sizes = shares.groupBy(*named(slice_no=SLICE_NO)).count().toArrow().sort_by("slice_no")
+    slice_nos, n_ngrams = (column.to_numpy() for column in slice_sizes.columns)
 
     def uncalibrated(trial: int) -> LanguageModels:
-        own = {name: fitted[2 * n + trial] for n, name in enumerate(names) if 2 * n + trial in fitted}
-        return LanguageModels(alphabet(), list(own), list(own.values()), np.zeros(len(own)), np.full(len(own), np.inf))
+        is_own = slice_nos // SLICES % 2 == trial
+        learned, positions = np.unique(slice_nos[is_own] // SLICES // 2, return_inverse=True)
+        renumbered = F.array_position(constant(learned.tolist(), "array<bigint>"), F.expr("model div 2")) - 1
+        own_shares = shares.where(f"model % 2 = {trial}").withColumn("model", renumbered)
+        own_slices = (positions * SLICES + slice_nos[is_own] % SLICES).tolist()
+        starts = [own_slices[part.start] for part in portions(n_ngrams[is_own], PART_NGRAMS)]
+        parts = [range(*ends) for ends in pairwise([0, *starts[1:], len(learned) * SLICES])]
+        limits = np.zeros(len(learned)), np.full(len(learned), np.inf)
+        return LanguageModels([names[number] for number in learned], own_shares, parts, *limits)
 
     final = uncalibrated(trial=0)
     trials = identify_languages(rows.where(~is_trial_text), uncalibrated(trial=1))
@@ -110,18 +152,57 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     The new columns are ``lang_pred``; ``score``, that language's probability among the learned ones;
     ``cross_entropy`` in bits; ``n_symbols``; and ``rejected``, for a text that fits even its best language worse than
-    calibration allows. Ties go to the first language in alphabetical order.
+    calibration allows. They replace any of the same names, and all others are kept. Ties go to the first language in
+    alphabetical order.
 
     A null text, or one without a letter, is ``und`` with score 0 and is rejected. If no language was learned, all other
     texts are ``und`` too, but not rejected. Only the text is read, so repeated rows get equal results, and an empty
     table gives no rows.
     """
+    rows, text, name = spread(docs), F.col("text").cast("string"), unused_name(docs, "_bits")
+    rows = rows.withColumn(name, F.lit(None).cast("array<double>"))
+    for part in map(models.broadcast, models.parts[:-1]):
 
-    @F.arrow_udf(VERDICT)
-    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (models.judge(portion) for texts in batches for portion in text_portions(texts, PORTION_BYTES))
+        @F.arrow_udf("array<double>")
+        def carry_on(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            return (list_array(bits) for bits, _ in pickle.loads(part.value).measure(batches))
 
-    return with_fields(spread(docs), judge(F.col("text").cast("string")))
+        used, rows = rows, settle(rows.withColumn(name, carry_on(text, name)))
+        release(used)
+        part.destroy()
+
+    last, limits = models.broadcast(models.parts[-1]), (models.languages, models.usual_bits, models.tolerances)
+
+    @F.arrow_udf(VERDICT)
+    def judge(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return (_verdicts(*measured, *limits) for measured in pickle.loads(last.value).measure(batches))
+
+    return with_fields(rows, judge(text, name)).drop(name)
+
+
+def _verdicts(
+    bits: np.ndarray, n_symbols: np.ndarray, languages: list[str], usual_bits: np.ndarray, tolerances: np.ndarray
+) -> pa.StructArray:
+    """The fields of ``VERDICT``, from each text's bits under each language."""
+    chosen = np.full(len(bits), len(languages))
+    scores, entropies, rejected = np.zeros(len(bits)), np.full(len(bits), np.nan), n_symbols == 0
+    scored = np.flatnonzero(n_symbols)
+    if languages and len(scored):
+        bits = bits[scored].T
+        chosen[scored] = best = bits.argmin(axis=0)
+        entropies[scored] = bits.min(axis=0) / n_symbols[scored]
+        # Each symbol is part of ORDER n-grams, so their evidence is tempered by that much.
+        scores[scored] = 1 / np.exp2((bits.min(axis=0) - bits) / ORDER).sum(axis=0)
+        limits = usual_bits[best] + tolerances[best] * np.sqrt(1 + SHORT_TEXT / n_symbols[scored])
+        rejected[scored] = entropies[scored] > limits
+    verdicts = {
+        "lang_pred": pa.array([*languages, UNDETERMINED]).take(chosen),
+        "score": scores,
+        "cross_entropy": pa.array(entropies, mask=np.isnan(entropies)),
+        "n_symbols": n_symbols,
+        "rejected": rejected,
+    }
+    return pa.record_batch(verdicts).to_struct_array()
 
 
 def _calibrate(trials: DataFrame, reject_rate: float) -> tuple[dict[str, float], dict[str, float]]:

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fairfold.llm.kneser_ney import DISCOUNT, alphabet, count_ngrams, estimate_models, text_ngrams
+from fairfold.llm import language_id
+from fairfold.llm.kneser_ney import DISCOUNT, alphabet, count_ngrams, estimate_shares, read_models, text_ngrams
 from fairfold.llm.language_id import fit_language_models, identify_languages
 from tests.llm.corpora import with_clashing_columns
 
@@ -29,13 +30,14 @@ def textbook_probability(ngrams: Counter, ngram: str) -> float:
     return (max(counts[ngram] - DISCOUNT, 0) + DISCOUNT * len(followers) * lower) / sum(followers)
 
 
-def test_probabilities_follow_the_textbook_and_sum_to_one(spark):
-    def ngrams_of(text: str) -> list[str]:
-        return [f"   {text} "[start : start + 4] for start in range(len(text) + 1)]
+def ngrams_of(text: str) -> list[str]:
+    return [f"   {text} "[start : start + 4] for start in range(len(text) + 1)]
+
 
+def test_probabilities_follow_the_textbook_and_sum_to_one(spark):
     texts = spark.createDataFrame([(0, "Abra,  cadabra 語語!"), (0, "barbara 7 abc")], "part int, text string")
     counts = count_ngrams(texts).withColumnRenamed("part", "model")
-    model, pruned = estimate_models(counts, 1000)[0], estimate_models(counts, 25)[0]
+    model, pruned = (read_models(estimate_shares(counts, bound))[0] for bound in (1000, 25))
     seen = Counter(ngrams_of("abra cadabra 語語") + ngrams_of("barbara abc"))
     ngrams, _ = text_ngrams(pa.array(["cabra z語語 ab"]), alphabet())
     expected = [-math.log2(textbook_probability(seen, ngram)) for ngram in ngrams_of("cabra z語語 ab")]
@@ -74,9 +76,46 @@ def test_ties_and_tables_without_labels(spark):
 def test_a_model_keeps_its_ngrams_however_many_languages_there_are(spark):
     def sizes(rows: list[tuple[str, str]], **options) -> set[int]:
         fitted = fit_language_models(spark.createDataFrame(rows, "text string, lang string"), **options)
-        return {sum(len(costs) - 1 for _, costs, _, _ in model.levels) for model in fitted.models}
+        models = read_models(fitted.shares).values()
+        return {sum(len(costs) - 1 for _, costs, _, _ in model.levels) for model in models}
 
     text = sentence(random.Random(1), "aa", 200)
     padded, rows = f"   {text} ", [(text, lang) for lang in "abcde"]
     n_ngrams = len({padded[end - order : end] for end in range(4, len(padded) + 1) for order in range(1, 5)})
     assert sizes(rows) == sizes(rows, max_ngrams=n_ngrams) == {n_ngrams}
+
+
+@pytest.mark.parametrize("part_ngrams", [10**6, 150])
+def test_verdicts_equal_those_of_a_plain_classifier_however_the_models_are_cut(spark, monkeypatch, part_ngrams):
+    monkeypatch.setattr(language_id, "PART_NGRAMS", part_ngrams)
+    rng = random.Random(2)
+    rows = [(sentence(rng, lang, 20), lang) for lang in SYLLABLES for _ in range(40)]
+    models = fit_language_models(spark.createDataFrame(rows, "text string, lang string"))
+    assert (len(models.parts) > 2) == (part_ngrams == 150)
+
+    seen = [Counter(ngram for text, own in rows if own == lang for ngram in ngrams_of(text)) for lang in SYLLABLES]
+    texts = ["k", "kl", "mil", "qqq zzz " * 9 + "q", *(sentence(rng, lang, 3) for lang in SYLLABLES)]
+    found = identify_languages(
+        spark.createDataFrame([(text, "mine") for text in texts], "text string, _bits string"), models
+    )
+    verdicts = found.collect()
+    assert {row.rejected for row in verdicts} == {True, False} and {row["_bits"] for row in verdicts} == {"mine"}
+    for row in verdicts:
+        bits = np.array(
+            [sum(-math.log2(textbook_probability(own, ngram)) for ngram in ngrams_of(row.text)) for own in seen]
+        )
+        best, n_symbols = bits.argmin(), len(row.text) + 1
+        limit = models.usual_bits[best] + models.tolerances[best] * math.sqrt(1 + 200 / n_symbols)
+        assert (row.lang_pred, row.rejected) == (list(SYLLABLES)[best], bits[best] / n_symbols > limit)
+        assert row.cross_entropy == pytest.approx(bits[best] / n_symbols)
+        assert row.score == pytest.approx(2 ** (-bits[best] / 4) / np.sum(2 ** (-bits / 4)))
+
+
+def test_hundreds_of_languages_each_learn_from_a_bounded_number_of_texts(spark):
+    rows = [(chr(0x4E00 + number) * 3, f"l{number}") for number in range(201)]
+    many = [(f"{'a' * (number % 50 + 1)} {number}", "big") for number in range(2000)] + rows[:1] * 500
+    models = fit_language_models(spark.createDataFrame(rows + many, "text string, lang string"), max_texts=100)
+    first_ngram = int.from_bytes("   a".encode("utf-16-be"))
+    assert 70 < models.shares.where(f"model = 0 AND ngram = {first_ngram}").first()["count"] < 130
+    found = identify_languages(spark.createDataFrame(rows, "text string, lang string"), models)
+    assert found.where("lang_pred = lang").count() == 201
