@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairfold.functions.columns import named
 from fairfold.operators.lookup import Lookup
 from fairfold.operators.ordering import DEFAULT_SEED, random_draw, random_fraction
 from fairfold.session import shuffle_width
@@ -16,6 +17,8 @@ from fairfold.sources.scratch import materialize
 MAX_LOT_RATE = 32
 # At that rate, the chance of more copies is far below what a double can tell from 0.
 MAX_LOT_COPIES = 128
+# Equal rows are counted, and dealt out again in stacks of this many.
+STACK_ROWS = 256
 
 
 def repetition_rates(
@@ -54,8 +57,9 @@ def mix_sources(docs: DataFrame, rates: DataFrame | None = None, seed: int = DEF
     inverse of the distribution at a hash of the seed, ``doc_id`` and ``text``, so no retry changes the mix.
 
     The null source is a source like any other. A row with a null id or text is drawn like any other, but a source
-    without any text has nothing to contribute and is left out. Texts are copied whole. Repeated rows all count and
-    all draw the same number. An empty table gives no rows.
+    without any text has nothing to contribute and is left out. Texts are copied whole. Repeated rows all count, and
+    each draws and is placed on its own. Should two keys tie, the rows' hashes and then ``copy_no`` decide. An empty
+    table gives no rows. The two new columns replace any of the same names, and all others are kept.
     """
     lots = (repetition_rates(docs) if rates is None else rates).where("rate > 0")
     lots = lots.selectExpr("source", f"ceil(rate / {MAX_LOT_RATE}) AS n_lots", "rate / n_lots AS mean")
@@ -73,7 +77,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame | None = None, seed: int = DEF
         "struct(*) AS row", "string(source) AS source", "xxhash64(bigint(doc_id), string(text)) AS identity"
     )
     drawn = (
-        distributions.attach(rows)
+        distributions.attach(_told_apart(rows))
         .selectExpr("*", "explode(sequence(0, n_lots - 1)) AS lot")
         .selectExpr("*", f"{random_fraction(seed, 'copies', 'identity', 'lot')} AS chance")
         .selectExpr("row", "identity", "lot", "n_lots", "size(filter(cumulative, sum -> sum <= chance)) AS n_copies")
@@ -83,4 +87,24 @@ def mix_sources(docs: DataFrame, rates: DataFrame | None = None, seed: int = DEF
     copies = drawn.selectExpr("*", "posexplode(array_repeat(true, n_copies)) AS (in_lot, is_copy)")
     numbered = copies.selectExpr("row", "identity", "in_lot * n_lots + lot AS copy_no")
     keyed = numbered.selectExpr("*", f"{random_draw(seed, 'order', 'identity', 'copy_no')} AS shuffle_key")
-    return keyed.select("row.*", "copy_no", "shuffle_key").orderBy("shuffle_key")
+    return keyed.orderBy("shuffle_key", "identity", "copy_no").select("row.*", "copy_no", "shuffle_key")
+
+
+def _told_apart(rows: DataFrame) -> DataFrame:
+    """Give the rows that share an ``identity`` one each, from all their columns and their number among equals.
+
+    Equal rows collapse to a count before the shuffle, so that no task has to number them all.
+    """
+    shared = Lookup(rows.groupBy("identity").count().where("count > 1").select("identity"), ["identity"])
+    if shared.table.isEmpty():
+        return rows
+    occurrences = (
+        shared.attach(rows, "left_semi")
+        .groupBy(*named(content="sha2(concat(to_json(row), string(row)), 256)"))
+        .agg(*named(row="first(row)", source="first(source)", n_equal="count(*)"))
+        .selectExpr("*", f"explode(sequence(0L, n_equal - 1, {STACK_ROWS})) AS first_no")
+        .repartition(shuffle_width(rows.sparkSession), "content", "first_no")
+        .selectExpr("*", f"explode(sequence(first_no, least(first_no + {STACK_ROWS}, n_equal) - 1)) AS number")
+        .selectExpr("row", "source", "xxhash64(content, number) AS identity")
+    )
+    return shared.attach(rows, "left_anti").union(occurrences)

@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from fairfold.llm.mixing import mix_sources, repetition_rates
 from tests.llm.corpora import with_clashing_columns
@@ -12,7 +13,9 @@ DOCUMENTS = "doc_id bigint, text string, source string"
 @pytest.fixture(scope="module")
 def docs(spark):
     source = "CASE WHEN id < 20000 THEN 'web' WHEN id < 25000 THEN NULL WHEN id < 25010 THEN 'rare' ELSE 'unwanted' END"
-    return with_clashing_columns(spark.range(26_000).selectExpr("id AS doc_id", "'word' AS text", f"{source} AS source"))
+    return with_clashing_columns(
+        spark.range(26_000).selectExpr("id AS doc_id", "'word' AS text", f"{source} AS source")
+    )
 
 
 def test_sources_reach_their_weights_with_poisson_counts(docs):
@@ -48,3 +51,32 @@ def test_odd_rows_and_empty_tables(spark):
     assert set(map(tuple, mixed.select("doc_id", "text", "source").distinct().collect())) == set(rows[:-1])
     assert mixed.columns == ["doc_id", "text", "source", "row", "copy_no", "shuffle_key"]
     assert mix_sources(docs.where("false")).collect() == []
+
+
+def test_the_mix_equals_a_plain_inversion_of_the_poisson_distribution(spark):
+    def hashed(*values: int | str) -> int:
+        state = 42
+        for value in values:
+            state = xxh64_intdigest(value if isinstance(value, str) else (value % 2**64).to_bytes(8, "little"), state)
+        return state
+
+    rates, expected = {"a": 0.4, "b": 3.5}, []
+    rows = [(doc_id, f"text {doc_id}", "ab"[doc_id % 2]) for doc_id in range(400)]
+    for doc_id, text, source in rows:
+        chance, copies = (hashed(7, "copies", hashed(doc_id, text), 0) >> 11) / 2**53, 0
+        while (chance := chance - math.exp(-rates[source]) * rates[source] ** copies / math.factorial(copies)) >= 0:
+            expected.append((hashed(7, "order", hashed(doc_id, text), copies) ^ 2**63, doc_id, copies))
+            copies += 1
+    mixed = mix_sources(
+        spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame(rates.items(), ["source", "rate"]), 7
+    )
+    assert mixed.select("doc_id", "copy_no").collect() == [line[1:] for line in sorted(expected)]
+
+
+def test_equal_rows_reach_their_target_and_are_spread_through_the_order(spark):
+    docs = spark.range(2000).selectExpr("greatest(id, 999) AS doc_id", "'word' AS text", "string(id < 1000) AS source")
+    for seed in (1, 2):
+        mixed = mix_sources(docs.selectExpr("*", "map(1, 2) AS identity"), seed=seed).collect()
+        places = [place for place, row in enumerate(mixed) if row.source == "true"]
+        assert len(places) == pytest.approx(1000, abs=120) and len({row.shuffle_key for row in mixed}) == len(mixed)
+        assert sum(place < 400 for place in places) == pytest.approx(200, abs=45) and mixed[0].identity == {1: 2}
