@@ -4,7 +4,10 @@
    with nothing. Documents with equal sets are represented by the first of them.
 2. Two linked sets share one of their rarest shingles (the prefix filter). So each set joins the *circle* of the
    first document that has such a shingle, within its size class, and any linked pair meets in some circle.
-3. Small circles are packed together into tiles, and crowded ones are cut into slices. In every tile, the dual
+3. Within a circle, a set can overlap others only by its shingles from the one that brought it there on. That bounds
+   the size of its partners. The smaller set of any link is a *hub*: one that could link with a set of its own size.
+   Pages that share a template but too little else are no hubs, and never meet each other.
+4. Small circles are packed together into tiles, and crowded ones are cut into slices. In every tile, the dual
    traversal of a signature tree finds the links.
 
 Shingles are compared by 64-bit hashes.
@@ -22,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fairfold.functions.columns import named
 from fairfold.llm.arrays import bounds_of, distinct_in_rows, ranges
 from fairfold.llm.census import Answer, Features, census
 from fairfold.llm.components import connected_components, local_components
@@ -109,18 +113,28 @@ class JaccardJoin:
 
     def _circle_members(self) -> DataFrame:
         """One row per set and circle of at least two sets. A pair meets in the size class of its smaller set."""
-        rare = self.sets.selectExpr("set_id", "doc_id", "size", "explode(slice(shared, 1, n_rare)) AS shingle")
+        rare = self.sets.selectExpr(
+            "set_id", "doc_id", "size", "size(shared) AS n_shared", "posexplode(slice(shared, 1, n_rare)) AS (rarer, shingle)"
+        )
         holders = rare.groupBy("shingle").agg(F.min("doc_id").alias("home"), F.count("*").alias("n_sets"))
         homes = self._settle(holders.where("n_sets > 1").drop("n_sets"))
         smallest_partner = f"greatest(size * {self.threshold.numerator} div {self.threshold.denominator}, 1)"
         classes = f"sequence({_size_class(smallest_partner)}, {_size_class('size')})"
-        joined = rare.join(homes, "shingle").drop("shingle").distinct()
-        members = self._settle(joined.selectExpr("set_id", "doc_id", "home", f"explode({classes}) AS size_class"))
+        parts, whole = self.threshold.as_integer_ratio()
+        largest_partner = f"max(n_shared - rarer) * {parts + whole}L div {parts} - size AS largest_partner"
+        joined = rare.join(homes, "shingle").groupBy("set_id", "doc_id", "size", "home").agg(F.expr(largest_partner))
+        members = self._settle(
+            joined.selectExpr("*", "size <= largest_partner AS is_hub", f"explode({classes}) AS size_class")
+        )
         release(homes)
-        sizes = self._settle(members.groupBy(*CIRCLE).agg(F.count("*").alias("n_sets")).where("n_sets > 1"))
+        circles = members.groupBy(*CIRCLE).agg(
+            *named(n_sets="count(*)", smallest_hub="min(size) FILTER (WHERE is_hub)")
+        )
+        sizes = self._settle(circles.where("n_sets > 1 AND smallest_hub IS NOT NULL"))
         capacity = f"greatest(2, least({SLICE_SETS}, shiftright({SLICE_SHINGLES}L, int(2 * size_class))))"
         return self._settle(
             members.join(sizes, CIRCLE)
+            .where("largest_partner >= smallest_hub")
             .selectExpr("*", "doc_id AS label", f"{capacity} AS capacity")
             .selectExpr("*", "ceil(n_sets / capacity) AS n_slices")
         )
@@ -136,16 +150,18 @@ class JaccardJoin:
         return _tiles(small, f"pmod(xxhash64(home), get(array({counts}), int(size_class)))")
 
     def _all_tiles(self, members: DataFrame) -> DataFrame:
-        """Tiles in which any two sets of a circle meet, unless both are ``in_core``."""
-        slices = self._settle(
-            members.groupBy(*CIRCLE).agg(
-                F.expr("ceil(count_if(NOT in_core) / max(capacity)) AS n_outer"),
-                F.expr("ceil(count_if(in_core) / max(capacity)) AS n_inner"),
-            )
-        )
-        own_slice = "if(in_core, n_outer, 0) + pmod(xxhash64(set_id), if(in_core, n_inner, n_outer))"
+        """Tiles in which any two sets of a circle meet, unless both are ``in_core`` or neither is a hub.
+
+        Those two properties are the bits of a set's kind, and each slice holds one kind: its number modulo 4.
+        """
+        members = members.selectExpr("*", "2 * int(in_core) + int(NOT is_hub) AS kind")
+        counts = ", ".join(f"int(ceil(count_if(kind = {kind}) / max(capacity)))" for kind in range(4))
+        slices = self._settle(members.groupBy(*CIRCLE).agg(*named(slices_of_kind=f"array({counts})")))
+        partners = "(n, other) -> transform(array_repeat(other, if((kind & other) = 0, n, 0)), (own, i) -> own + 4L * i)"
         meetings = members.join(slices, CIRCLE).selectExpr(
-            "*", f"{own_slice} AS slice", "explode(sequence(0, n_outer + if(in_core, 0, n_inner) - 1)) AS other"
+            "*",
+            "kind + 4 * pmod(xxhash64(set_id), slices_of_kind[kind]) AS slice",
+            f"explode(flatten(transform(slices_of_kind, {partners}))) AS other",
         )
         return _tiles(meetings, "home, least(slice, other), greatest(slice, other)")
 
@@ -164,7 +180,7 @@ def group_near_duplicates(
     """Every row, with ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that its links reach.
 
     Links are those of :class:`JaccardJoin`. Both new columns are null for a row without an id, and repeated rows get
-    equal results.
+    equal results. The new columns replace any of the same names, and all others are kept.
     """
     with scratch_scope(docs.sparkSession) as keep:
         join = JaccardJoin(docs, threshold, shingle_words, block_bytes)

@@ -45,6 +45,23 @@ def test_the_threshold_itself_links(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 100, 1), (2, 80, 1), (3, 79, 3)]
 
 
+def test_pages_of_one_template_meet_only_what_they_could_link_with(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SLICE_SETS", 16)
+    tile_rows, search = [], JaccardJoin._search
+
+    def counted(join, tiles, only_spanning):
+        tile_rows.append(tiles.count())
+        return search(join, tiles, only_spanning)
+
+    monkeypatch.setattr(JaccardJoin, "_search", counted)
+    template = " ".join(f"t{number}" for number in range(89))
+    # Any two pages have a similarity of 0.74, and each has one of 0.85 with the bare template.
+    rows = [(page, template + "".join(f" p{page}w{number}" for number in range(15))) for page in range(1000)]
+    docs = spark.createDataFrame([*rows, (1000, template)], DOCUMENTS).selectExpr("*", "'mine' AS size")
+    assert group_near_duplicates(docs).where("component_id = 0 AND size = 'mine'").count() == 1001
+    assert sum(tile_rows) < 6 * 1001
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert group_near_duplicates(spark.createDataFrame([], DOCUMENTS)).collect() == []
 
