@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by cosine, through collision counting.
 
 The method is that of Huang et al., "Query-aware locality-sensitive hashing for approximate nearest neighbor search"
-(2015). The vectors are dealt into shards of bounded size, each with an index of its own, and the queries visit
-every shard in blocks.
+(2015). The vectors are partitioned by direction into shards of bounded size, and each shard's index is built once. A
+query first searches the shard in which it lies. That gives a radius for all others: it visits only those whose border
+is within the radius, several neighbouring ones at a time, and never widens its windows beyond it.
 """
 
 import math
@@ -12,21 +13,27 @@ from statistics import NormalDist
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from fairfold.functions.columns import named
+from fairfold.llm.corpus import in_groups, settle
+from fairfold.llm.parcels import pack, unpack
 from fairfold.llm.vectors import checked_vectors, rescaled
 from fairfold.operators.batches import matrix
+from fairfold.operators.lookup import Lookup
 from fairfold.operators.ordering import DEFAULT_SEED
-from fairfold.session import shuffle_width
+from fairfold.operators.pivots import GROUP_CELLS, PivotTree
+from fairfold.operators.tiles import meet
 
-SHARD_VECTORS = 8192
-BLOCK_QUERIES = 8192
+SHARD_VECTORS = 4096
 # The collision counters of so many queries stay in the processor's cache.
 QUERIES_AT_ONCE = 96
 N_PAGES = 128
 # Windows reach this many times the search radius to either side of the query.
 HALF_WIDTH = 1.2
 FIRST_RADIUS = 0.25
+# A distance that is derived from a cosine near 1 may be off by about this much.
+RADIUS_ROUNDING = 1e-7
 FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -37,33 +44,40 @@ class CollisionIndex:
     then the difference of two bitmaps, however wide it is. Windows are rounded outward, so no collision is lost.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, n_projections: int, recall: float, seed: int):
-        self.ids = ids
+    def __init__(
+        self, ids: np.ndarray, vectors: np.ndarray, order: np.ndarray, firsts: np.ndarray, recall: float, seed: int
+    ):
+        """Take up what :meth:`sorted_projections` found."""
+        self.ids, self.firsts = ids, firsts
         self.vectors, self.lengths = rescaled(vectors)
-        self.directions = np.random.default_rng(seed).standard_normal((n_projections, vectors.shape[1]))
-        projections = self.directions @ (self.vectors.T / self.lengths)
-        order = np.argsort(projections, axis=1)
-        self.positions = np.take_along_axis(projections, order, axis=1)
-        self.page_size = math.ceil(len(ids) / N_PAGES)
-        self.before_page = np.zeros((n_projections, N_PAGES + 1, math.ceil(len(ids) / 8)), np.uint8)
-        next_pages = np.arange(len(ids)) // self.page_size + 1
+        self.directions = _directions(len(order), vectors.shape[1], seed)
+        self.before_page = np.zeros((len(order), firsts.shape[1] + 1, math.ceil(len(ids) / 8)), np.uint8)
+        next_pages = (np.arange(len(ids)) // math.ceil(len(ids) / N_PAGES) + 1) * self.before_page.shape[2]
         for bitmaps, members in zip(self.before_page, order):
-            np.add.at(bitmaps, (next_pages, members >> 3), (1 << (members & 7)).astype(np.uint8))
-        for page in range(N_PAGES):
+            np.add.at(bitmaps.ravel(), next_pages + (members >> 3), (1 << (members & 7)).astype(np.uint8))
+        for page in range(firsts.shape[1]):
             self.before_page[:, page + 1] |= self.before_page[:, page]
-        self.threshold = collision_threshold(n_projections, recall)
+        self.threshold = collision_threshold(len(order), recall)
+
+    @staticmethod
+    def sorted_projections(vectors: np.ndarray, n_projections: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each direction, the order of the vectors and the projection with which each page begins."""
+        vectors, lengths = rescaled(vectors)
+        projections = _directions(n_projections, vectors.shape[1], seed) @ (vectors.T / lengths)
+        order = np.argsort(projections, axis=1)
+        return order, np.take_along_axis(projections, order[:, :: math.ceil(len(vectors) / N_PAGES)], axis=1)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, bounds: np.ndarray, k: int) -> pa.Table:
         """Rows of ``FOUND``: for each query, the ``k`` nearest of the vectors that were verified.
 
-        Virtual rehashing widens the windows around a query until the radius covers the k-th distance found. No two
-        directions are further apart than 2, so by then all are verified.
+        Virtual rehashing widens the windows around a query until the radius covers the k-th distance found, or the
+        query's bound. No two directions are further apart than 2, so by then all are verified.
         """
         queries, lengths = rescaled(queries)
         centres = self.directions @ (queries.T / lengths)
         is_open = self.ids != query_ids[:, None]
         ids, scores = [self.ids[:0]] * len(queries), [np.empty(0)] * len(queries)
-        active, radii = np.arange(len(queries)), np.full(len(queries), FIRST_RADIUS)
+        active, radii = np.arange(len(queries)), np.where(bounds < 2, bounds, FIRST_RADIUS)
         while len(active):
             frequent = self._frequent(centres[:, active], HALF_WIDTH * radii) | (radii >= 2)[:, None]
             frequent &= is_open[active]
@@ -73,7 +87,7 @@ class CollisionIndex:
                 verified = np.append(ids[query], self.ids[new]), np.append(scores[query], cosines)
                 ids[query], scores[query] = _best(*verified, k)
             kth_scores = np.array([scores[query][-1] if len(scores[query]) == k else -1 for query in active])
-            kth_distances = np.sqrt(np.clip(2 - 2 * kth_scores, 0, 4))
+            kth_distances = np.minimum(np.sqrt(np.clip(2 - 2 * kth_scores, 0, 4)), bounds[active])
             wider = np.minimum.reduce([2 * radii, radii + FIRST_RADIUS * 2, kth_distances])
             active, radii = active[kth_distances > radii], wider[kth_distances > radii]
         owners = np.repeat(query_ids, list(map(len, ids)))
@@ -82,11 +96,11 @@ class CollisionIndex:
     def _frequent(self, centres: np.ndarray, reaches: np.ndarray) -> np.ndarray:
         """For each query and vector, whether the vector is in at least ``threshold`` of the query's windows."""
 
-        def window(positions: np.ndarray, before_page: np.ndarray, centre: np.ndarray) -> np.ndarray:
-            lows, highs = np.searchsorted(positions, [centre - reaches, centre + reaches])
-            return before_page[-(-highs // self.page_size)] ^ before_page[lows // self.page_size]
+        def window(firsts: np.ndarray, before_page: np.ndarray, centre: np.ndarray) -> np.ndarray:
+            lows, highs = np.searchsorted(firsts, [centre - reaches, centre + reaches])
+            return before_page[highs] ^ before_page[np.maximum(lows - 1, 0)]
 
-        windows = map(window, self.positions, self.before_page, centres)
+        windows = map(window, self.firsts, self.before_page, centres)
         bitmaps = often_set(windows, (len(reaches), self.before_page.shape[2]), self.threshold)
         return np.unpackbits(bitmaps, axis=1, count=len(self.ids), bitorder="little").view(bool)
 
@@ -108,6 +122,10 @@ def often_set(bitmaps: Iterable[np.ndarray], shape: tuple[int, ...], threshold:
     return overflow
 
 
+def _directions(n_projections: int, width: int, seed: int) -> np.ndarray:
+    return np.random.default_rng(seed).standard_normal((n_projections, width))
+
+
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` highest scores with their ids, in order. Ties go to the smaller id."""
     if len(scores) > k:
@@ -141,30 +159,78 @@ def nearest_neighbours(
     id, gets all candidates if there are no more than ``k``, and ties go to the smaller id.
 
     Rows without an id, and vectors that are null, empty, zero or not finite, take no part. Repeated ids count once.
-    Only vectors of equal length are compared. If either table is empty, so is the result.
+    Only vectors of equal length are compared. Other columns are ignored, whatever their names. If either table is
+    empty, so is the result.
     """
     if k < 1 or n_projections < 1 or not 0 < recall <= 1:
         raise ValueError("k and n_projections must be positive, and recall in (0, 1]")
-    spark = vectors.sparkSession
-    vectors, queries = (checked_vectors(rows).where("embedding IS NOT NULL") for rows in (vectors, queries))
-    n_shards = max(math.ceil(vectors.count() / SHARD_VECTORS), spark.sparkContext.defaultParallelism)
-    n_blocks = max(math.ceil(queries.count() / BLOCK_QUERIES), 1)
-
-    def in_tiles(rows: DataFrame, shard: str, block: str):
-        placed = rows.selectExpr("*", "size(embedding) AS width", f"{shard} AS shard", f"{block} AS block")
-        n_tasks = min(n_shards * n_blocks, shuffle_width(spark))
-        tiled = placed.selectExpr("*", f"int((block * {n_shards} + shard) % {n_tasks}) AS task")
-        return tiled.repartitionById(n_tasks, "task").groupBy("task", "shard", "block", "width")
-
-    def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return FOUND.empty_table()
-        index = CollisionIndex(shard["vec_id"].to_numpy(), matrix(shard["embedding"]), n_projections, recall, seed)
-        parts = (block.slice(start, QUERIES_AT_ONCE) for start in range(0, len(block), QUERIES_AT_ONCE))
-        return pa.concat_tables(index.search(part["vec_id"].to_numpy(), matrix(part["embedding"]), k) for part in parts)
-
-    shards = in_tiles(vectors, f"pmod(xxhash64(vec_id), {n_shards})", f"explode(sequence(0L, {n_blocks - 1}))")
-    blocks = in_tiles(queries, f"explode(sequence(0L, {n_shards - 1}))", f"pmod(xxhash64(vec_id), {n_blocks})")
-    found = shards.cogroup(blocks).applyInArrow(search_tile, "query_id bigint, vec_id bigint, score double")
-    rank = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    # Of equal vectors only the first few can be found, one of which may be the query.
+    copy_no = "row_number() OVER (PARTITION BY xxhash64(embedding), embedding ORDER BY vec_id) AS copy_no"
+    distinct = _usable(vectors).selectExpr("*", copy_no).where(f"copy_no <= {k + 1}")
+    shards = PivotTree(settle(_with_direction(distinct)), SHARD_VECTORS)
+
+    def build(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("row_id")
+        own = shard["row_id"].to_numpy(), matrix(shard["embedding"])
+        packed = pack([*own, *CollisionIndex.sorted_projections(own[1], n_projections, seed)])
+        return pa.table({"_cell": shard["_cell"][:1], "member": shard["member"][:1], "packed": [packed]})
+
+    def search(group: int, visitors: pa.Table, stored: pa.Table) -> pa.Table:
+        found = [FOUND.empty_table()]
+        for member, packed in zip(stored["member"].to_pylist(), stored["packed"]):
+            if asking := visitors.filter(visitors["_members"].to_numpy() >> member & 1 == 1).combine_chunks():
+                index = CollisionIndex(*unpack(packed.as_py()), recall, seed)
+                for some in asking.to_batches(QUERIES_AT_ONCE):
+                    ids, bounds = some["row_id"].to_numpy(), some["_bound"].to_numpy()
+                    found.append(index.search(ids, matrix(some["embedding"]), bounds, k))
+        return pa.concat_tables(found)
+
+    # A group of shards whose vectors no pivot can tell apart is dealt into parts by hash.
+    placed = shards.residents.selectExpr(
+        "row_id", "embedding", f"_cell div {GROUP_CELLS} AS group", f"_cell % {GROUP_CELLS} AS member"
+    )
+    parts = Lookup(
+        placed.groupBy("group").agg(*named(n_parts=f"ceil(count(*) / {4 * GROUP_CELLS * SHARD_VECTORS})")), ["group"]
+    )
+    dealt = parts.attach(placed).selectExpr("*", "xxhash64(group, pmod(xxhash64(row_id), n_parts)) AS _cell")
+    indexes = settle(
+        in_groups(dealt, "_cell", "member").applyInArrow(build, "_cell bigint, member bigint, packed binary")
+    )
+
+    def visit(visits: DataFrame) -> DataFrame:
+        cells = "transform(sequence(0L, n_parts - 1), part -> xxhash64(group, part)) AS _cells"
+        visitors = parts.attach(visits).selectExpr("row_id", "embedding", "_bound", "_members", cells)
+        return meet(visitors, indexes, search, from_arrow_schema(FOUND))
+
+    def best(found: DataFrame) -> DataFrame:
+        rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+        return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+
+    asked = shards.home_cells(_with_direction(_usable(queries))).withColumnRenamed("_cell", "home")
+    home_group, home_member = f"home div {GROUP_CELLS}", f"shiftleft(1L, int(home % {GROUP_CELLS}))"
+    at_home = best(visit(asked.select("*", *named(group=home_group, _members=home_member, _bound="2D"))))
+    if not shards.levels:
+        return at_home
+
+    at_home = settle(at_home)
+    last_places = at_home.where(f"rank = {k}").selectExpr("query_id AS row_id", "score")
+    radius = f"sqrt(greatest(2 - 2 * nvl(score, -1), 0)) + {RADIUS_ROUNDING}"
+    reached = shards.groups_in_reach(asked.join(last_places, "row_id", "left").select("*", *named(_bound=radius)))
+    elsewhere = f"_members & ~if(_cell = {home_group}, {home_member}, 0) AS _members"
+    visits = reached.selectExpr("* EXCEPT (_cell, _members)", "_cell AS group", elsewhere).where("_members != 0")
+    return best(at_home.drop("rank").union(visit(visits)))
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    return checked_vectors(rows).where("embedding IS NOT NULL")
+
+
+def _with_direction(rows: DataFrame) -> DataFrame:
+    """The rows as a :class:`PivotTree` takes them, with the unit vector as ``point`` and the length as ``fit_no``."""
+
+    def divided(vector: str, by: str) -> str:
+        return f"zip_with({vector}, array_repeat({by}, size({vector})), (x, by) -> x / by) AS point"
+
+    kept = "vec_id AS row_id", "size(embedding) AS fit_no", "embedding"
+    scaled = rows.selectExpr(*kept, divided("embedding", "greatest(array_max(embedding), -array_min(embedding))"))
+    return scaled.selectExpr("* EXCEPT (point)", divided("point", "sqrt(aggregate(point, 0D, (s, x) -> s + x * x))"))

@@ -37,7 +37,7 @@ def test_a_crowd_of_copies_gives_its_smallest_ids(spark):
 
 
 def test_search_reaches_its_recall_with_exact_scores(spark, monkeypatch):
-    monkeypatch.setattr(collision_search, "BLOCK_QUERIES", 30)
+    monkeypatch.setattr(collision_search, "SHARD_VECTORS", 150)
     points = np.random.default_rng(0).standard_normal((4000, 48))
     vectors, exact = table(spark, enumerate(points.tolist())), cosines(points)
     found = nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0")).orderBy("query_id", "rank").collect()
@@ -46,6 +46,23 @@ def test_search_reaches_its_recall_with_exact_scores(spark, monkeypatch):
     assert np.mean([row.vec_id in np.argsort(-exact[row.query_id])[:5] for row in found]) >= 0.95
 
 
+def test_queries_skip_the_shards_of_other_clusters(spark, monkeypatch):
+    monkeypatch.setattr(collision_search, "SHARD_VECTORS", 40)
+    n_visits, meet = [], collision_search.meet
+
+    def counted(visitors, *arguments):
+        n_visits.append(visitors.count())
+        return meet(visitors, *arguments)
+
+    monkeypatch.setattr(collision_search, "meet", counted)
+    rng = np.random.default_rng(5)
+    points = rng.standard_normal((40, 24))[rng.integers(40, size=4000)] + 0.1 * rng.standard_normal((4000, 24))
+    vectors, exact = table(spark, enumerate(points.tolist())), cosines(points)
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0")).collect()
+    assert np.mean([row.vec_id in np.argsort(-exact[row.query_id])[:5] for row in found]) >= 0.95
+    assert len(found) == 5 * 80 and sum(n_visits) < 3 * 80
+
+
 def test_search_with_ties_few_candidates_and_odd_rows(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (7, [3e200, 4e200]), (5, [3e200, 4e200]), (9, [-2.0, 0.0])]
     vectors = table(spark, [*usable, *UNUSABLE, (None, [1.0, 0.0]), (50, [1.0, 0.0, 0.0])])
