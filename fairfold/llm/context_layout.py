@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 
 from fairfold.functions.columns import named
 from fairfold.llm.arrays import bounds_of, factorize, mix, ranges, runs
+from fairfold.llm.menus import Crowded, context_keys, with_word
 from fairfold.llm.parcels import opened
-from fairfold.llm.restaurants import Crowded, context_keys, longer_contexts
+from fairfold.llm.texts import HASHED_AT_ONCE
 from fairfold.llm.word_ids import START
 
 # A context is crowded once it has been seen before this share of a shard's tokens.
@@ -102,18 +103,28 @@ class Layout:
 
         An n-gram whose whole context is crowded needs nothing of any shard, so its block decides where it is counted.
         """
+        pieces = np.split(grams, range(HASHED_AT_ONCE, grams.shape[1], HASHED_AT_ONCE), axis=1)
+        first_shards = bounds_of(self.spreads)
+        return tuple(map(np.concatenate, zip(*(self._route(piece, block, first_shards) for piece in pieces))))
+
+    def buckets(self, grams: np.ndarray) -> np.ndarray:
+        """The bucket that holds each n-gram's word in all crowded restaurants."""
+        return _remainder(grams[0], self.n_buckets)
+
+    def _route(self, grams: np.ndarray, block: int, first_shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         depths, places = np.zeros(grams.shape[1], np.int8), np.zeros(grams.shape[1], np.int64)
         salts, going = np.zeros(grams.shape[1], np.uint64), np.arange(grams.shape[1])
         for depth in range(1, len(grams)):
-            salts[going] = keys = longer_contexts(salts[going], grams[depth, going])
+            salts[going] = keys = with_word(salts[going], grams[depth, going])
             found = self.crowded.index.find(keys)
             crowded = np.flatnonzero(found >= 0)
             going = going[crowded]
             depths[going], places[going] = depth, found[crowded]
         salts[going] = mix(np.array([block]))
         turns = (salts >> 33).view(np.int64) * self.spreads[places] >> 31
-        return (bounds_of(self.spreads)[places] + turns) % self.n_shards, depths
+        return _remainder(first_shards[places] + turns, self.n_shards), depths
 
-    def buckets(self, grams: np.ndarray) -> np.ndarray:
-        """The bucket that holds each n-gram's word in all crowded restaurants."""
-        return grams[0] % self.n_buckets
+
+def _remainder(values: np.ndarray, divisor: int) -> np.ndarray:
+    """NumPy divides by a constant many times faster than it takes remainders."""
+    return (values - values // divisor * divisor).astype(np.int32)

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from fairfold.llm.arrays import bounds_of, runs
 from fairfold.session import shuffle_width
 
+# Starting a Python task costs as much as a light inbox does, so a task gets several once all cores have one.
+ADDRESSES_PER_TASK = 12
 PARCELS = "address int, sender int, kind string, size bigint, data binary"
 _SCHEMA = pa.schema(
     {"address": pa.int32(), "sender": pa.int32(), "kind": pa.string(), "size": pa.int64(), "data": pa.binary()}
@@ -129,7 +131,9 @@ def gather(
 
     ``more`` parcels get a shuffle of their own, so that two steps of a query can share the shuffle of the first ones.
     """
-    n_tasks = max(1, min(n_addresses, shuffle_width(parcels.sparkSession)))
+    cores = parcels.sparkSession.sparkContext.defaultParallelism
+    full_rounds = cores * math.ceil(n_addresses / (cores * ADDRESSES_PER_TASK))
+    n_tasks = max(1, min(n_addresses, full_rounds, shuffle_width(parcels.sparkSession)))
     grouped = parcels.repartitionById(n_tasks, "address").groupBy("address")
     if more is None:
         return grouped.applyInArrow(lambda rows: work(Inbox(rows)), schema)

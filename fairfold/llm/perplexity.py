@@ -18,6 +18,7 @@ from fairfold.functions.columns import named, quoted
 from fairfold.llm.arrays import bounds_of, factorize, row_numbers, runs
 from fairfold.llm.context_layout import Layout, ngrams, one_of_each
 from fairfold.llm.corpus import settle
+from fairfold.llm.menus import Menu, context_keys, shortened, with_word
 from fairfold.llm.parcels import (
     Inbox,
     Parcel,
@@ -31,8 +32,8 @@ from fairfold.llm.parcels import (
     sending_order,
 )
 from fairfold.llm.pitman_yor import BLOCK_BYTES_PER_SHARD_TOKEN, PitmanYorModel
-from fairfold.llm.restaurants import Franchise, Prior, Seating, context_keys
-from fairfold.llm.word_ids import NOTHING, TokenBlocks
+from fairfold.llm.restaurants import Prior, Seating
+from fairfold.llm.word_ids import TokenBlocks
 from fairfold.operators.batches import ragged_array
 from fairfold.operators.lookup import Lookup
 from fairfold.session import shuffle_width
@@ -110,7 +111,7 @@ class _Scorer:
     def loads(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (parcel for batch in batches for parcel in opened(batch)):
             shards, _ = self.layout.route(ngrams(*block.arrays, len(self.prior.discounts)), block.address)
-            yield pa.record_batch(pa.array(shards.astype(np.int32)).value_counts().flatten(), ["address", "load"])
+            yield pa.record_batch(pa.array(shards).value_counts().flatten(), ["address", "load"])
 
     def send_ngrams(self, wave: range, block: Parcel) -> Iterator[Parcel]:
         grams = ngrams(*block.arrays, len(self.prior.discounts))
@@ -125,9 +126,9 @@ class _Scorer:
 
     def answer(self, inbox: Inbox) -> Iterator[Parcel]:
         for questions in inbox.joined("questions"):
-            trunk, seatings = self._part(inbox, is_trunk=True)
-            base = np.full((len(self.totals), questions.shape[1]), self.prior.base)
-            chances = trunk.predict(questions, base, list(zip(seatings, self.totals)))
+            trunk, seatings = self._part(inbox)
+            chances = np.full((len(self.totals), questions.shape[1]), self.prior.base)
+            trunk.refine(self.prior, list(zip(seatings, self.totals)), questions, chances)
             yield from cut_up(inbox.shares("questions"), inbox.address, "answers", np.log(chances).astype(np.float32))
 
     def refine(self, inbox: Inbox) -> Iterator[Parcel]:
@@ -137,8 +138,9 @@ class _Scorer:
         questions, question_nos = _crowded_parts(grams, depths)
         answer_nos = one_of_each(sending_order(self.layout.buckets(questions)), questions.shape[1])
         chances = np.exp(*inbox.joined("answers"), dtype=np.float64).take(answer_nos[question_nos], axis=1)
-        branch, seatings = self._part(inbox, is_trunk=False)
-        chances = branch.predict(grams, chances, [(seating, branch.totals(seating)) for seating in seatings])
+        if inbox.shares("grams").size:
+            branch, seatings = self._part(inbox)
+            branch.refine(self.prior, [(own, branch.franchise.totals(own)) for own in seatings], grams, chances)
 
         senders, sizes = inbox.shares("occurrences")
         starts, _ = runs(row_numbers(sizes), texts)
@@ -146,21 +148,19 @@ class _Scorer:
         shares = senders, np.diff(np.searchsorted(starts, bounds_of(sizes)))
         yield from cut_up(shares, inbox.address, "costs", texts[starts], costs)
 
-    def _part(self, inbox: Inbox, is_trunk: bool) -> tuple[Franchise, list[Seating]]:
-        """A part of the model with its sampled seatings. Training may have left it empty."""
-        grams, *_ = inbox.joined("grams") or [np.zeros((len(self.prior.discounts), 0), np.int64)]
+    def _part(self, inbox: Inbox) -> tuple[Menu, list[Seating]]:
+        """A part of the model with its sampled seatings. Training may have left it with no dish, or none to seat."""
+        stored = inbox.joined("grams") or [np.zeros((len(self.prior.discounts), 0), np.int64)]
         samples = inbox.each("seating") or [np.zeros((2, 0), np.int64)] * len(self.totals)
-        part = Franchise(grams, self.prior, self.layout.crowded, is_trunk)
-        return part, [part.seated(*sample) for sample in samples]
+        return Menu(self.layout.crowded, *stored), [Seating(*sample) for sample in samples]
 
 
 def _crowded_parts(grams: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams when each ends with its longest crowded context, and the position of each among them."""
     contexts = context_keys(grams[: depths.max() + 1])[depths, np.arange(len(depths))]
-    keys, positions = factorize(contexts + grams[0].view(np.uint64))
+    keys, positions = factorize(with_word(contexts, grams[0]))
     chosen = one_of_each(positions, len(keys))
-    is_used = np.arange(len(grams))[:, None] <= depths[chosen]
-    return np.where(is_used, grams.take(chosen, axis=1), NOTHING), positions
+    return shortened(grams.take(chosen, axis=1), depths[chosen]), positions
 
 
 def _add_up(inbox: Inbox) -> pa.Table:

@@ -12,12 +12,14 @@ from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
 import numpy as np
+from numpy.random import Generator
 from pyspark.sql import DataFrame
 
 from fairfold.llm.context_layout import Layout, count_parts, distinct_ngrams, ngrams
 from fairfold.llm.corpus import settle
+from fairfold.llm.menus import Crowded, Menu
 from fairfold.llm.parcels import Inbox, Parcel, cut_up, deliver, forward, of_kind, opened, scatter, sending_order
-from fairfold.llm.restaurants import Crowded, Franchise, Prior, Seating
+from fairfold.llm.restaurants import Draw, Franchise, Prior, Seating
 from fairfold.llm.word_ids import Lexicon, TokenBlocks
 from fairfold.operators.batches import Reducer
 from fairfold.operators.ordering import DEFAULT_SEED
@@ -106,16 +108,16 @@ def fit_pitman_yor(
     sampler = _Sampler(prior, layout, seed)
     branches = settle(deliver(sampler.open_branch, n_shards, forward(of_kind(encoded, "ids"), sampler.send_ngrams)))
     release(encoded)
-    branch_grams = of_kind(branches, "grams")
     trunk = settle(deliver(sampler.open_trunk, n_buckets, of_kind(branches, "border")))
-    trunk_grams = of_kind(trunk, "grams")
+    branch_grams, trunk_grams = of_kind(branches, "grams"), of_kind(trunk, "grams")
+    branch_franchises, trunk_franchises = of_kind(branches, "franchise"), of_kind(trunk, "franchise")
 
     states = [(branches, trunk, _crowded_totals(trunk, layout))]
     for sweep in range(1, burn_in + n_samples + 1):
         branches, trunk, totals = states[-1]
-        old_trunk = trunk_grams.union(of_kind(trunk, "seating"))
+        old_trunk = trunk_franchises.union(of_kind(trunk, "seating"))
         offers = deliver(partial(sampler.offer, sweep, totals), n_buckets, old_trunk)
-        old_branches = branch_grams.union(of_kind(branches, "seating"))
+        old_branches = branch_franchises.union(of_kind(branches, "seating"))
         branches = settle(deliver(partial(sampler.reseat_branch, sweep), n_shards, old_branches.union(offers)))
         arrivals = old_trunk.union(of_kind(branches, "customers"))
         trunk = settle(deliver(partial(sampler.reseat_trunk, sweep, totals), n_buckets, arrivals))
@@ -124,16 +126,17 @@ def fit_pitman_yor(
         states.append((branches, trunk, _crowded_totals(trunk, layout)))
 
     def with_samples(grams: DataFrame, steps: Sequence[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.union, (of_kind(step, "seating") for step in steps), grams)
+        return settle(reduce(DataFrame.union, (of_kind(step, "seating") for step in steps), grams))
 
     branches, trunk, totals = zip(*states[-n_samples:])
     tables = with_samples(branch_grams, branches), with_samples(trunk_grams, trunk)
+    release(*states[0][:2], *branches, *trunk)
     return PitmanYorModel(prior, lexicon, layout, *tables, totals)
 
 
 @dataclass(frozen=True)
 class _Sampler:
-    """The work of the tasks. A ``seating`` parcel has the counts of a part's n-grams and the tables of its dishes."""
+    """The work of the tasks. A ``franchise`` parcel also says where its customers go to, or come from."""
 
     prior: Prior
     layout: Layout
@@ -145,55 +148,63 @@ class _Sampler:
 
     def open_branch(self, inbox: Inbox) -> Iterator[Parcel]:
         grams, positions = distinct_ngrams(*inbox.joined("occurrences"))
-        branch, counts = self._franchise(grams, is_trunk=False), np.bincount(positions)
-        seating, border = branch.seated(counts), branch.border_grams()
-        yield Parcel(inbox.address, 0, "grams", [grams])
-        yield Parcel(inbox.address, 0, "seating", [counts, seating.tables])
-        yield from scatter(
-            self.layout.buckets(border), inbox.address, "border", border, seating.customers[branch.border]
-        )
+        menu = Menu(self.layout.crowded, grams, counts := np.bincount(positions))
+        seating, border, sent = menu.franchise.at_single_tables(), menu.border_grams(), np.zeros_like(menu.border)
+        buckets, sent[menu.is_live] = self.layout.buckets(border), seating.customers[menu.franchise.border]
+        yield Parcel(inbox.address, 0, "grams", [grams, counts])
+        yield from scatter(buckets, inbox.address, "border", border, menu.guests[menu.border], sent)
+        if menu.is_live.any():
+            yield Parcel(inbox.address, 0, "franchise", [*menu.franchise, buckets[menu.is_live]])
+            yield Parcel(inbox.address, 0, "seating", seating)
 
     def open_trunk(self, inbox: Inbox) -> Iterator[Parcel]:
-        """A bucket remembers which of its n-grams each branch has on its border, so that only numbers travel later."""
-        borders, customers = inbox.joined("border")
+        """A bucket remembers which dishes each branch sends tables to, so that only numbers travel later."""
+        borders, guests, sent = inbox.joined("border")
         grams, positions = distinct_ngrams(borders)
-        trunk, counts = self._franchise(grams, is_trunk=True), np.bincount(positions, customers).astype(np.int64)
-        yield Parcel(inbox.address, 0, "grams", [grams, positions, inbox.shares("border")])
-        yield from _trunk_state(inbox.address, 0, trunk, counts, trunk.seated(counts))
+        menu = Menu(self.layout.crowded, grams)
+        dishes, live = menu.gram_dishes()[positions], np.flatnonzero(sent)
+        trunk, senders = _with_guests(menu.franchise, dishes, guests), np.repeat(*inbox.shares("border"))[live]
+        yield Parcel(inbox.address, 0, "grams", [grams])
+        yield Parcel(inbox.address, 0, "franchise", [*trunk, dishes[live], np.stack(np.unique_counts(senders))])
+        yield from _trunk_state(inbox.address, 0, trunk, _with_guests(trunk, dishes, sent).at_single_tables())
 
     def offer(self, sweep: int, totals: Seating, inbox: Inbox) -> Iterator[Parcel]:
-        grams, positions, shares = inbox.joined("grams")
-        trunk = self._franchise(grams, is_trunk=True)
-        draw = trunk.draw(trunk.seated(*inbox.joined("seating")), totals, (self.seed, sweep), inbox.address)
-        whole, chances = np.flatnonzero(trunk.is_whole), np.empty(grams.shape[1], np.float32)
-        chances[trunk.rows[whole]] = draw.chances[whole]
-        return cut_up(shares, inbox.address, "chances", chances[positions])
+        *fields, dishes, shares = inbox.joined("franchise")
+        draw, _ = self._trunk_draw(Franchise(*fields), sweep, totals, inbox)
+        return cut_up(shares, inbox.address, "chances", draw.chances[dishes].astype(np.float32))
 
     def reseat_branch(self, sweep: int, inbox: Inbox) -> Iterator[Parcel]:
-        branch, (counts, tables) = self._franchise(*inbox.joined("grams"), is_trunk=False), inbox.joined("seating")
-        buckets, at_border = self.layout.buckets(branch.border_grams()), np.empty(len(branch.border))
+        *fields, buckets = inbox.joined("franchise")
+        branch, at_border = Franchise(*fields), np.empty(len(buckets))
         (at_border[sending_order(buckets)],) = inbox.joined("chances")
-        old, seed = branch.seated(counts, tables), (self.seed, sweep)
-        draw = branch.draw(old, branch.totals(old), seed, inbox.address, at_border)
-        new = branch.reseated(counts, draw, seed, inbox.address)
-        yield Parcel(inbox.address, sweep, "seating", [counts, new.tables])
-        yield from scatter(buckets, inbox.address, "customers", new.customers[branch.border])
+        rng = np.random.default_rng([self.seed, sweep, 1, inbox.address])
+        draw = branch.draw(self.prior, Seating(*inbox.joined("seating")), at_border, rng)
+        seating = branch.reseated(self.prior, draw, rng)
+        yield Parcel(inbox.address, sweep, "seating", seating)
+        yield from scatter(buckets, inbox.address, "customers", seating.customers[branch.border])
 
     def reseat_trunk(self, sweep: int, totals: Seating, inbox: Inbox) -> Iterator[Parcel]:
-        """The seed gives the same chances again that :meth:`offer` sent to the branches."""
-        grams, positions, _ = inbox.joined("grams")
-        trunk, seed = self._franchise(grams, is_trunk=True), (self.seed, sweep)
-        draw = trunk.draw(trunk.seated(*inbox.joined("seating")), totals, seed, inbox.address)
-        counts = np.bincount(positions, *inbox.joined("customers")).astype(np.int64)
-        return _trunk_state(inbox.address, sweep, trunk, counts, trunk.reseated(counts, draw, seed, inbox.address))
+        *fields, dishes, _ = inbox.joined("franchise")
+        trunk = _with_guests(Franchise(*fields), dishes, *inbox.joined("customers"))
+        seating = trunk.reseated(self.prior, *self._trunk_draw(trunk, sweep, totals, inbox))
+        return _trunk_state(inbox.address, sweep, trunk, seating)
+
+    def _trunk_draw(self, trunk: Franchise, sweep: int, totals: Seating, inbox: Inbox) -> tuple[Draw, Generator]:
+        """The seed makes the draw by which the trunk is reseated the same that was offered to the branches."""
+        rng, common_rng = (np.random.default_rng([self.seed, sweep, *stream]) for stream in ((2, inbox.address), (3,)))
+        seating = Seating(*inbox.joined("seating"))
+        return trunk.draw(self.prior, seating, self.prior.base, rng, (totals, common_rng)), rng
+
 
-    def _franchise(self, grams: np.ndarray, is_trunk: bool) -> Franchise:
-        return Franchise(grams, self.prior, self.layout.crowded, is_trunk)
+def _with_guests(trunk: Franchise, dishes: np.ndarray, customers: np.ndarray | int = 0) -> Franchise:
+    guests = trunk.guests.copy()
+    np.add.at(guests, dishes, customers)
+    return trunk._replace(guests=guests)
 
 
-def _trunk_state(bucket: int, sweep: int, trunk: Franchise, counts: np.ndarray, seating: Seating) -> Iterator[Parcel]:
-    yield Parcel(bucket, sweep, "seating", [counts, seating.tables])
-    yield Parcel(bucket, sweep, "totals", [values.astype(np.int64) for values in trunk.totals(seating)])
+def _trunk_state(bucket: int, sweep: int, trunk: Franchise, seating: Seating) -> Iterator[Parcel]:
+    yield Parcel(bucket, sweep, "seating", seating)
+    yield Parcel(bucket, sweep, "totals", trunk.totals(seating))
 
 
 def _crowded_totals(trunk: DataFrame, layout: Layout) -> Seating:

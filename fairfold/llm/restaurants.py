@@ -8,18 +8,15 @@ A sweep of the blocked Gibbs sampler first goes down from the root. It draws how
 and the restaurant's distribution over its dishes. Given those, the dishes are independent. The sweep then goes back up
 and reseats all customers of each dish at once. The sampler is approximate in one respect, which lets all restaurants
 move together: the weight that no table holds is shared out exactly as the parent says, and not drawn around that.
-
-An n-gram is a column of word ids: the predicted word, then its context from the nearest word on.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-
-from fairfold.llm.arrays import SortedHashes, factorize, find_sorted, mix, sort_keys
-from fairfold.llm.word_ids import NOTHING
+from numpy.random import Generator
 
 # The generalized Stirling numbers are tabulated up to this many customers; their saddle-point form takes over beyond.
 TABULATED = 256
@@ -35,13 +32,6 @@ class Prior:
     base: float
 
 
-class Crowded:
-    """The contexts whose restaurants are spread over all tasks, in order from the root's 0: their keys and lengths."""
-
-    def __init__(self, keys: np.ndarray, depths: np.ndarray):
-        self.keys, self.depths, self.index = keys, depths, SortedHashes(keys)
-
-
 class Seating(NamedTuple):
     """The customers and tables of each dish or, as totals, of each restaurant."""
 
@@ -56,117 +46,78 @@ class Draw(NamedTuple):
     chances: np.ndarray
 
 
-def longer_contexts(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The keys of contexts with one more distant word. The empty context has the key 0."""
-    return mix(keys + words.view(np.uint64))
+class Franchise(NamedTuple):
+    """The dishes that a task reseats. They lie between ``bounds``, by the length of their context.
 
+    The dishes before them are the *border*: parents that are seated elsewhere. Every dish has a parent, a restaurant
+    and ``guests``, the customers that no table of this franchise sends. Every restaurant has the length of its context,
+    and its number of *lone* dishes, which are left out because they occur once and so always have one table.
+    """
 
-def context_keys(grams: np.ndarray) -> np.ndarray:
-    """For each n-gram, the keys of its contexts of length 0, 1, and so on."""
-    keys = np.zeros(grams.shape, np.uint64)
-    for depth in range(1, len(grams)):
-        keys[depth] = longer_contexts(keys[depth - 1], grams[depth])
-    return keys
+    bounds: np.ndarray
+    parents: np.ndarray
+    restaurants: np.ndarray
+    guests: np.ndarray
+    depths: np.ndarray
+    n_lone: np.ndarray
 
+    @property
+    def border(self) -> slice:
+        return slice(self.bounds[0])
 
-class Franchise:
-    """The dishes of some sorted, distinct n-grams, at every length of context.
+    @property
+    def levels(self) -> list[slice]:
+        return [slice(*ends) for ends in pairwise(self.bounds)]
 
-    A part of the *trunk* owns its dishes in the crowded restaurants, whose totals it must be told. A *branch* owns all
-    other restaurants that it has, and has them whole. Its ``border`` are the crowded dishes to which it sends
-    customers.
-    """
-
-    def __init__(self, grams: np.ndarray, prior: Prior, crowded: Crowded, is_trunk: bool):
-        self.grams, self.prior, self.is_trunk = grams, prior, is_trunk
-        self.depths, self.rows, self.parents, self.contexts, self.is_whole = map(np.concatenate, zip(*_dishes(grams)))
-        if is_trunk:
-            self.names, self.restaurants, depths = crowded.keys, crowded.index.find(self.contexts), crowded.depths
-            is_own = np.ones(len(self.rows), bool)
-        else:
-            self.names, self.restaurants = factorize(self.contexts)
-            depths = np.empty(len(self.names), np.int8)
-            depths[self.restaurants] = self.depths
-            is_own = (crowded.index.find(self.names) < 0)[self.restaurants]
-        self.discounts = np.array(prior.discounts)[depths]
-        self.levels = [np.flatnonzero(is_own & (self.depths == depth)) for depth in range(len(grams))]
-        has_customers = self.is_whole.copy()
-        for own in self.levels[1:]:
-            has_customers[self.parents[own]] = True
-        self.border = np.flatnonzero(has_customers & ~is_own)
-
-    def border_grams(self) -> np.ndarray:
-        """The border's dishes as n-grams that end with their crowded context."""
-        is_used = np.arange(len(self.grams))[:, None] <= self.depths[self.border]
-        return np.where(is_used, self.grams.take(self.rows[self.border], axis=1), NOTHING)
-
-    def seated(self, counts: np.ndarray, tables: np.ndarray | None = None) -> Seating:
-        """The seating with the given tables, by default one per dish, of n-grams that occur ``counts`` times."""
-        return self._upward(counts, lambda depth, own, customers: 1 if tables is None else tables[own])
+    def at_single_tables(self) -> Seating:
+        return self._upward(lambda depth, level, customers: 1)
 
     def totals(self, seating: Seating) -> Seating:
-        """The sums over the owned dishes of each restaurant."""
-        owned = seating.customers * (seating.tables > 0), seating.tables
-        return Seating(*(np.bincount(self.restaurants, values, len(self.names)) for values in owned))
+        own = slice(self.bounds[0], None)
+        sums = (np.bincount(self.restaurants[own], values[own], len(self.depths)) for values in seating)
+        return Seating(*(self.n_lone + values.astype(np.int64) for values in sums))
 
     def draw(
-        self, seating: Seating, totals: Seating, seed: Sequence[int], part: int, at_border: np.ndarray | float = 0.0
+        self,
+        prior: Prior,
+        seating: Seating,
+        at_border: np.ndarray | float,
+        rng: Generator,
+        shared: tuple[Seating, Generator] | None = None,
     ) -> Draw:
-        """Go down from the chances ``at_border``. All parts of the trunk draw the same openness."""
-        rng = np.random.default_rng([*seed, 1 + self.is_trunk, part])
-        shared_rng = np.random.default_rng(seed) if self.is_trunk else rng
-        openness = self.discounts * shared_rng.standard_gamma(self.prior.strength / self.discounts + totals.tables)
-        chances = np.full(len(self.rows) + 1, self.prior.base)
+        """Go down from the chances ``at_border``.
+
+        Restaurants that are ``shared`` with other tasks come with their totals, and a generator that all those have.
+        """
+        totals, common_rng = shared or (self.totals(seating), rng)
+        discounts = np.array(prior.discounts)[self.depths]
+        openness = discounts * common_rng.standard_gamma(prior.strength / discounts + totals.tables)
+        # The tables of a shared restaurant are so many that their weights add up to the mean.
+        sums = totals.customers - discounts * totals.tables if shared else rng.gamma(self.n_lone * (1 - discounts))
+        chances = np.zeros(len(self.parents))
         chances[self.border] = at_border
-        # The longest contexts are nobody's parent.
-        for own, discount in zip(self.levels[:-1], self.prior.discounts):
-            places = self.restaurants[own]
-            weights = rng.standard_gamma(seating.customers[own] - discount * seating.tables[own])
-            if self.is_trunk:
-                # The weights of a crowded restaurant are so many that they add up to their mean.
-                sums = totals.customers[places] - discount * totals.tables[places]
-            else:
-                sums = np.bincount(places, weights)[places]
-            chances[own] = (weights + openness[places] * chances[self.parents[own]]) / (sums + openness[places])
+        for level, discount in zip(self.levels, prior.discounts):
+            places = self.restaurants[level]
+            weights = rng.standard_gamma(seating.customers[level] - discount * seating.tables[level])
+            if not shared:
+                np.add.at(sums, places, weights)
+            chances[level] = (weights + openness[places] * chances[self.parents[level]]) / (sums + openness)[places]
         return Draw(openness, chances)
 
-    def reseated(self, counts: np.ndarray, draw: Draw, seed: Sequence[int], part: int) -> Seating:
+    def reseated(self, prior: Prior, draw: Draw, rng: Generator) -> Seating:
         """Go up from the longest contexts, and seat the customers of every dish anew."""
-        rng = np.random.default_rng([*seed, 3 + self.is_trunk, part])
-
-        def choose(depth: int, own: np.ndarray, customers: np.ndarray) -> np.ndarray:
-            tables, several = np.ones(len(own), np.int64), np.flatnonzero(customers > 1)
-            weights = draw.openness[self.restaurants[own[several]]] * draw.chances[self.parents[own[several]]]
-            tables[several] = draw_tables(rng, customers[several], weights, self.prior.discounts[depth])
-            return tables
-
-        return self._upward(counts, choose)
-
-    def predict(self, grams: np.ndarray, chances: np.ndarray, samples: Sequence[tuple[Seating, Seating]]) -> np.ndarray:
-        """Refine each sample's row of ``chances`` by the owned restaurants. A sample is a seating with its totals."""
-        own = np.concatenate(self.levels)
-        dish_keys, order = sort_keys(self.contexts[own] + self.grams[0, self.rows[own]].view(np.uint64))
-        asked = [keys for keys, level in zip(context_keys(grams), self.levels) if self.is_trunk or len(level)]
-        # An unowned restaurant has no customers here, and so passes its parent's chance on, as an unknown one does.
-        places = [find_sorted(keys, self.names) for keys in asked]
-        dishes = [np.append(order, -1)[find_sorted(keys + grams[0].view(np.uint64), dish_keys)] for keys in asked]
-        own_places, refined = self.restaurants[own], chances.astype(np.float64)
-        for row, (seating, totals) in zip(refined, samples):
-            sizes = self.prior.strength + totals.customers
-            shares = (seating.customers[own] - self.discounts[own_places] * seating.tables[own]) / sizes[own_places]
-            rests = (self.prior.strength + self.discounts * totals.tables) / sizes
-            shares, rests = np.append(shares, 0), np.append(rests, 1)
-            for dish, place in zip(dishes, places):
-                row *= rests[place]
-                row += shares[dish]
-        return refined
-
-    def _upward(self, counts: np.ndarray, choose: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> Seating:
-        customers, tables = counts[self.rows] * self.is_whole, np.zeros(len(self.rows), np.int64)
-        for depth, own in reversed(list(enumerate(self.levels))):
-            tables[own] = chosen = choose(depth, own, customers[own])
-            if depth:
-                np.add.at(customers, self.parents[own], chosen)
+
+        def choose(depth: int, level: slice, customers: np.ndarray) -> np.ndarray:
+            weights = draw.openness[self.restaurants[level]] * draw.chances[self.parents[level]]
+            return draw_tables(rng, customers, weights, prior.discounts[depth])
+
+        return self._upward(choose)
+
+    def _upward(self, choose: Callable[[int, slice, np.ndarray], np.ndarray | int]) -> Seating:
+        customers, tables = self.guests.copy(), np.zeros_like(self.guests)
+        for depth, level in reversed(list(enumerate(self.levels))):
+            tables[level] = choose(depth, level, customers[level])
+            np.add.at(customers, self.parents[level], tables[level])
         return Seating(customers, tables)
 
 
@@ -180,7 +131,7 @@ def log_stirling_numbers(discount: float, size: int) -> np.ndarray:
     return numbers
 
 
-def draw_tables(rng: np.random.Generator, customers: np.ndarray, weights: np.ndarray, discount: float) -> np.ndarray:
+def draw_tables(rng: Generator, customers: np.ndarray, weights: np.ndarray, discount: float) -> np.ndarray:
     """For each dish a number of tables ``t``, in proportion to its Stirling number times ``weight ** t``."""
     tables, log_weights = np.ones(len(customers), np.int64), np.log(np.maximum(weights, 1e-30))
     numbers = log_stirling_numbers(discount, min(TABULATED, customers.max(initial=1)))
@@ -196,7 +147,7 @@ def draw_tables(rng: np.random.Generator, customers: np.ndarray, weights: np.nda
 
 
 def _further_tables(
-    rng: np.random.Generator, later: np.ndarray, log_weights: np.ndarray, discount: float
+    rng: Generator, later: np.ndarray, log_weights: np.ndarray, discount: float
 ) -> np.ndarray:
     """The tables that many ``later`` customers open: a binomial with the saddle-point mean and variance.
 
@@ -211,20 +162,3 @@ def _further_tables(
     shortfall = later * np.exp(log_rest) / (1 + discount * np.expm1(log_rest))
     trials = np.clip(np.rint(mean**2 / np.maximum(shortfall, 1e-30)), np.ceil(mean), later)
     return rng.binomial(trials.astype(np.int64), mean / trials)
-
-
-def _dishes(grams: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-    """Per length of context, each dish's depth, first n-gram, parent and context, and whether it is that n-gram."""
-    levels, n_above, n_before = [], 1, 0
-    is_new, above = np.arange(grams.shape[1]) == 0, np.zeros(grams.shape[1], np.int64)
-    contexts = np.zeros(1, np.uint64)
-    for depth, words in enumerate(grams):
-        is_new[1:] |= words[1:] != words[:-1]
-        is_first = is_new & (words != NOTHING)
-        rows = np.flatnonzero(is_first)
-        parents = above[rows]
-        contexts = longer_contexts(contexts[parents], words[rows]) if depth else contexts[parents]
-        is_whole = grams[depth + 1, rows] == NOTHING if depth + 1 < len(grams) else np.ones(len(rows), bool)
-        levels.append((np.full(len(rows), depth, np.int8), rows, parents + (n_before - n_above), contexts, is_whole))
-        above, n_above, n_before = np.cumsum(is_first) - 1, len(rows), n_before + len(rows)
-    return levels

@@ -3,6 +3,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -11,10 +12,11 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
 from fairfold.llm import jobs
+from fairfold.llm.menus import Crowded, Menu
 from fairfold.llm.parcels import opened, pack, unpack
 from fairfold.llm.perplexity import score_texts
 from fairfold.llm.pitman_yor import DISCOUNTS, PitmanYorModel, fit_pitman_yor
-from fairfold.llm.restaurants import Crowded, Franchise, Prior, draw_tables, log_stirling_numbers
+from fairfold.llm.restaurants import Prior, draw_tables, log_stirling_numbers
 from fairfold.llm.word_ids import FIRST_WORD, START
 from fairfold.sources.results import publish
 from tests.llm.corpora import DOCUMENTS, with_clashing_columns
@@ -136,17 +138,15 @@ def test_blocked_sweeps_predict_as_the_textbook_sampler_does():
 
     grams, counts = np.unique(seen, axis=0, return_counts=True)
     no_context = Crowded(np.zeros(0, np.uint64), np.zeros(0, int))
-    franchise = Franchise(grams.T.copy(), Prior(DISCOUNTS, 1.0, 1 / (len(ids) + 1)), no_context, is_trunk=False)
-    seating, samples = franchise.seated(counts), []
-    for sweep in range(400):
-        draw = franchise.draw(seating, franchise.totals(seating), (0, sweep), 0)
-        seating = franchise.reseated(counts, draw, (0, sweep), 0)
-        samples.append((seating, franchise.totals(seating)))
-    base = np.full((400, len(asked)), franchise.prior.base)
-    found = franchise.predict(np.array(asked).T.copy(), base, samples).mean(axis=0)
-
-    # One customer at a time mixes slowly, so the textbook's means need far more sweeps.
-    errors = np.abs(found / TextbookSampler(seen, len(ids)).mean_chances(asked, 2400) - 1)
+    menu, prior = Menu(no_context, grams.T.copy(), counts), Prior(DISCOUNTS, 1.0, 1 / (len(ids) + 1))
+    seating, rng, samples = menu.franchise.at_single_tables(), np.random.default_rng(0), []
+    for _ in range(2400):
+        seating = menu.franchise.reseated(prior, menu.franchise.draw(prior, seating, prior.base, rng), rng)
+        samples.append((seating, menu.franchise.totals(seating)))
+    menu.refine(prior, samples, np.array(asked).T.copy(), chances := np.full((len(samples), len(asked)), prior.base))
+    found = chances.mean(axis=0)
+
+    errors = np.abs(found / TextbookSampler(seen, len(ids)).mean_chances(asked, len(samples)) - 1)
     assert errors.mean() < 0.03 and errors.max() < 0.15
 
 
@@ -185,17 +185,16 @@ def test_a_sharded_model_scores_as_the_textbook_sampler_does(spark, training, mo
 
 
 def test_every_table_of_every_sample_is_a_customer_of_the_parent(model):
-    def dishes(table, is_trunk: bool):
-        parcels = list(opened(table.toArrow()))
-        grams = {parcel.address: parcel.arrays[0] for parcel in parcels if parcel.kind == "grams"}
-        for address, sweep, _, stored in (parcel for parcel in parcels if parcel.kind == "seating"):
-            part = Franchise(grams[address], model.prior, model.layout.crowded, is_trunk)
-            seating = part.seated(*stored)
-            for dish in np.concatenate(part.levels):
-                gram = part.grams[: part.depths[dish] + 1, part.rows[dish]]
-                yield (sweep, *gram.tolist()), (seating.customers[dish], seating.tables[dish])
-
-    owned = [*dishes(model.branches, False), *dishes(model.trunk, True)]
+    def dishes(table):
+        parcels = {tuple(parcel[:3]): parcel.arrays for parcel in opened(table.toArrow())}
+        for address in {address for address, *_ in parcels}:
+            menu = Menu(model.layout.crowded, *parcels[address, 0, "grams"])
+            for sweep, dish in product(range(4, 8), menu.own):
+                gram, number = menu.grams[: menu.depths[dish] + 1, menu.rows[dish]], menu.dish_nos[dish]
+                sampled = (1, 1) if number < 0 else [values[number] for values in parcels[address, sweep, "seating"]]
+                yield (sweep, *gram.tolist()), sampled
+
+    owned = [*dishes(model.branches), *dishes(model.trunk)]
     seated, sent_up = dict(owned), Counter()
     assert len(seated) == len(owned)
     for dish, (customers, tables) in owned:
