@@ -131,7 +131,8 @@ class Tokenizer:
 
         The ids are those of the ``tokenizers`` library when it adds no special tokens: the spelling of one in a text
         does become its id. A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD. Rows are
-        encoded one by one, so ids, repeats and ties do not matter, and an empty table gives no rows.
+        encoded one by one, so ids, repeats and ties do not matter, and an empty table gives no rows. The new columns
+        replace any of the same names, and all others are kept.
         """
         encode, vocabulary = self.text_encoder(), self.vocabulary
 

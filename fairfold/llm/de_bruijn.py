@@ -40,7 +40,7 @@ def remove_repeated_words(docs: DataFrame, k: int = 13, block_bytes: int = BLOCK
 
     A null or blank text has no words, and texts of any length are searched whole. Rows that share an id take
     nothing from each other, so repeated rows get equal results. A row without an id neither loses nor removes
-    anything. An empty table gives no rows.
+    anything. An empty table gives no rows. The new columns replace any of the same names, and all others are kept.
     """
     return cut_spans(docs, repeated_spans(docs, k, block_bytes), _cut, f"n_words bigint, kept string, removed {SPANS}")
 

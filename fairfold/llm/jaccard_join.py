@@ -113,9 +113,8 @@ class JaccardJoin:
 
     def _circle_members(self) -> DataFrame:
         """One row per set and circle of at least two sets. A pair meets in the size class of its smaller set."""
-        rare = self.sets.selectExpr(
-            "set_id", "doc_id", "size", "size(shared) AS n_shared", "posexplode(slice(shared, 1, n_rare)) AS (rarer, shingle)"
-        )
+        rarest = "posexplode(slice(shared, 1, n_rare)) AS (rarer, shingle)"
+        rare = self.sets.selectExpr("set_id", "doc_id", "size", "size(shared) AS n_shared", rarest)
         holders = rare.groupBy("shingle").agg(F.min("doc_id").alias("home"), F.count("*").alias("n_sets"))
         homes = self._settle(holders.where("n_sets > 1").drop("n_sets"))
         smallest_partner = f"greatest(size * {self.threshold.numerator} div {self.threshold.denominator}, 1)"
@@ -157,7 +156,7 @@ class JaccardJoin:
         members = members.selectExpr("*", "2 * int(in_core) + int(NOT is_hub) AS kind")
         counts = ", ".join(f"int(ceil(count_if(kind = {kind}) / max(capacity)))" for kind in range(4))
         slices = self._settle(members.groupBy(*CIRCLE).agg(*named(slices_of_kind=f"array({counts})")))
-        partners = "(n, other) -> transform(array_repeat(other, if((kind & other) = 0, n, 0)), (own, i) -> own + 4L * i)"
+        partners = "(n, other) -> transform(array_repeat(0, if((kind & other) = 0, n, 0)), (_, i) -> other + 4L * i)"
         meetings = members.join(slices, CIRCLE).selectExpr(
             "*",
             "kind + 4 * pmod(xxhash64(set_id), slices_of_kind[kind]) AS slice",

@@ -47,7 +47,8 @@ def near_duplicate_vectors(
     about ``miss_rate`` of the pairs right at the threshold, and fewer of the closer ones.
 
     Vectors that are null, empty, zero or not finite link with nothing, nor do vectors of different lengths. Repeated
-    ids count once, rows without an id are left out, and an empty table gives no rows.
+    ids count once, rows without an id are left out, and an empty table gives no rows. Other columns are ignored,
+    whatever their names.
     """
     if not 0 < threshold < 1 or not 0 < miss_rate < 1 or leaf_size < 1:
         raise ValueError("threshold and miss_rate must be between 0 and 1, and leaf_size positive")

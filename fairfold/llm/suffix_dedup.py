@@ -58,7 +58,7 @@ def remove_repeated_bytes(
 
     A null text counts as empty, and texts of any length are searched whole. Rows that share an id take nothing from
     each other, so repeated rows get equal results. A row without an id neither loses nor removes anything. An
-    empty table gives no rows.
+    empty table gives no rows. The new columns replace any of the same names, and all others are kept.
     """
     if not LANE <= min_length <= MAX_LENGTH:
         raise ValueError(f"min_length must be from {LANE} to {MAX_LENGTH}")

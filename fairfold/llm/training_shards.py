@@ -94,7 +94,7 @@ def write_training_shards(
     ``shard_sequences`` slots becomes one file. The files do not depend on the order or partitions of the input.
 
     Null and empty texts add nothing. Repeated rows are packed as often as they occur, and a row without an id is
-    packed like any other. An empty table gives a run without shards.
+    packed like any other. An empty table gives a run without shards. Other columns are ignored, whatever their names.
     """
     if sequence_length < 1 or shard_sequences < 1:
         raise ValueError("sequence_length and shard_sequences must be positive")

@@ -93,3 +93,31 @@ def test_every_stage_takes_effect_among_odd_rows(spark, library_tokenizer):
 def test_an_empty_table_passes_through_the_pipeline(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_mix_of_the_sample_weighs_sources_by_the_root_of_their_size(spark, data_dir):
+    docs, mixed = frame(data_dir, "documents"), jobs.source_mix(spark, data_dir).toPandas()
+    sizes = docs.text.str.len().groupby(docs.source).sum()
+    expected = docs.source.value_counts() * sizes.sum() / np.sqrt(sizes) / np.sqrt(sizes).sum()
+    assert (mixed.source.value_counts().sub(expected, fill_value=0).abs() < 4 * np.sqrt(expected)).all()
+    assert len(mixed.merge(docs)) == len(mixed) and mixed.shuffle_key.is_monotonic_increasing
+
+
+def test_embedding_duplicates_of_the_sample(spark, data_dir):
+    vectors = frame(data_dir, "embeddings")
+    points, ids = np.stack(vectors.embedding).astype(float), vectors.vec_id.to_numpy()
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.95) & ~np.eye(len(ids), dtype=bool)
+    roots = smallest_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
+    expected = [(key, int(own.sum()), roots[key], roots[key] == key) for key, own in zip(ids.tolist(), linked)]
+    assert_same_rows(jobs.embedding_duplicates(spark, data_dir), expected)
+
+
+def test_the_pipeline_turns_the_sample_into_tokens_of_its_own_distinct_texts(spark, small_data_dir, library_tokenizer):
+    texts = {doc["doc_id"]: doc["text"] for doc in records(small_data_dir, "documents")}
+    encoded = corpus_pipeline.run(spark, small_data_dir).collect()
+    kept = {row.doc_id: library_tokenizer.decode(row.token_ids) for row in encoded}
+    assert 0.3 * len(texts) < len({texts[doc_id] for doc_id in kept}) == len(kept) < len(encoded)
+    for doc_id, text in kept.items():
+        original = iter(texts[doc_id])
+        assert all(character in original for character in text)

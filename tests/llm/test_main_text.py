@@ -22,7 +22,10 @@ PAGES = "url string, html string, text string"
         ("<article><p>story</p><aside>more</aside><form>mail</form><div id=comments><p>first!</p></div>", "story"),
         ("<article><header><h1>Title</h1><p>by me</p></header><p>go <button>x</button>on</p>", "Title\ngo on"),
         ("<form><div class='has-sidebar'><p>all of the page</p></div></form>", "all of the page"),
-        ("<div><p>some prose</p><ul><li>item<li>next</ul><ol><li><a href=x>link</a></ol></div>", "some prose\nitem\nnext"),
+        (
+            "<div><p>some prose</p><ul><li>item<li>next</ul><ol><li><a href=x>link</a></ol></div>",
+            "some prose\nitem\nnext",
+        ),
         ("<div>" * 5000 + "deep", "deep"),
         ("just text", "just text"),
         ("<nav>only a menu</nav>", ""),
@@ -36,13 +39,25 @@ def test_single_pages(html, text):
 @pytest.mark.parametrize(
     "html, text",
     [
-        ("<article><p>a</p><section id=related-work><h2>Related work</h2><p>b</section></article>", "a\nRelated work\nb"),
+        (
+            "<article><p>a</p><section id=related-work><h2>Related work</h2><p>b</section></article>",
+            "a\nRelated work\nb",
+        ),
         ("<article><h2 id=social-effects>Effects</h2><p>a</p><h2 id=notice>Notice</h2><p>b", "Effects\na\nNotice\nb"),
         ("<article><p>a</p><div id=related-reading><p><a href=x>b</a></div><div class=related-posts><p>c</div>", "a"),
-        ("<article><header><h1>T</h1><p>The lead paragraph.</p><p class=date>May 1</header><p>a", "T\nThe lead paragraph.\na"),
-        ("<article><header><h1>By the sea</h1><p>By now it is known.</header><p>a", "By the sea\nBy now it is known.\na"),
+        (
+            "<article><header><h1>T</h1><p>The lead paragraph.</p><p class=date>May 1</header><p>a",
+            "T\nThe lead paragraph.\na",
+        ),
+        (
+            "<article><header><h1>By the sea</h1><p>By now it is known.</header><p>a",
+            "By the sea\nBy now it is known.\na",
+        ),
         ("<article><p>a</p><table><tr><td><a href=x>France</a></td><td>67</td></table></article>", "a\nFrance\n67"),
-        (f"<main><section class=intro><p>a</section><section class=body><p>{'b' * 90}</section></main>", f"a\n{'b' * 90}"),
+        (
+            f"<main><section class=intro><p>a</section><section class=body><p>{'b' * 90}</section></main>",
+            f"a\n{'b' * 90}",
+        ),
         ("<p>one <my-term>two</my-term> three</p><div><my-term>four</my-term> five</div>", "one two three\nfour five"),
         ("<site-footer>a long line of small print</site-footer><my-story> <p>a</p><p>b</p></my-story>", "a\nb"),
     ],
