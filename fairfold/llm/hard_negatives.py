@@ -1,33 +1,34 @@
 """Hard negatives for contrastive training: rows of another label that score just below an anchor's positives.
 
-The candidates are partitioned by locality, and each part gets a cover tree, which is built once and stored. An anchor
-first searches only the most promising tree, which narrows its windows. It is then sent to just those trees whose root
-can still hold something better. The roots are listed on pages of bounded size, so no vector is broadcast.
+The candidates are partitioned by locality, and each part gets one cover tree for both positives and negatives. An
+anchor first searches only the most promising tree, which narrows its windows. It is then sent to just those trees whose
+root can still hold something better. The roots are listed on pages of bounded size, so no vector is broadcast.
 """
 
-import math
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fairfold.functions.columns import named
 from fairfold.llm.corpus import in_groups, settle
 from fairfold.llm.cover_tree import NO_SCORE, OVERFLOW, Balls, CoverTree, Queries
 from fairfold.llm.parcels import pack, unpack
+from fairfold.operators import tiles
 from fairfold.operators.batches import extended_schema, list_array, matrix, ragged_array, with_columns
 from fairfold.operators.lookup import Lookup
 from fairfold.operators.pivots import PivotTree
-from fairfold.operators.tiles import meet
 from fairfold.sources.scratch import scratch_scope
 
 TREE_ROWS = 8192
-PAGE_TREES = 1024
+PAGE_TREES = 512
 ANCHORS_AT_ONCE = 2048
-TREES = """_cell bigint, fit_no bigint, packed binary,
+TREES = """_cell bigint, fit_no int, packed binary, labels array<bigint>,
     centres array<double>, norms double, radii double, min_labels bigint, max_labels bigint"""
 FOUND = ["anchor_id", "window", "vec_id", "score"]
 
@@ -58,18 +59,18 @@ def mine_hard_negatives(
     if min(n_positives, n_negatives, scale, tree_rows - 1) < 1 or not 0 <= min_share <= max_share <= 1:
         raise ValueError("counts and scale must be positive, and the shares must be in order between 0 and 1")
     with scratch_scope(vectors.sparkSession) as keep:
-        candidates = _quantized(vectors, scale)
-        anchors = _quantized(anchors, scale).withColumnRenamed("row_id", "anchor_id")
+        anchors = settle(_quantized(anchors, scale).withColumnRenamed("row_id", "anchor_id"))
+        forest = _CoverForest(_quantized(vectors, scale), max(n_positives, n_negatives), tree_rows, anchors.count())
 
         any_score = anchors.selectExpr("*", f"array({NO_SCORE + 1}L) AS lows", f"array({OVERFLOW - 1}L) AS highs")
-        positives = _CoverForest(candidates, n_positives, True, tree_rows).search(any_score)
+        positives = settle(forest.search(any_score, n_positives, same_label=True))
 
         scores = positives.groupBy("anchor_id").agg(*named(scores="sort_array(collect_list(score), false)"))
         # An anchor with too few positives gets empty windows for the rest.
         lows = _per_positive(n_positives, f"-{_floor_of_share('-score', min_share)}", missing=1)
         highs = _per_positive(n_positives, _floor_of_share("score", max_share), missing=0)
         windowed = anchors.join(scores, "anchor_id").select(*anchors.columns, *named(lows=lows, highs=highs))
-        negatives = _CoverForest(candidates, n_negatives, False, tree_rows).search(settle(windowed, like=candidates))
+        negatives = forest.search(settle(windowed), n_negatives, same_label=False)
 
         pairs = positives.selectExpr(
             "anchor_id", "rank - 1 AS window", "vec_id AS positive_id", "score AS positive_score"
@@ -81,39 +82,45 @@ def mine_hard_negatives(
 
 
 class _CoverForest:
-    """Stored cover trees over all candidates, for finding the ``k`` best of an anchor's own label or of the others.
+    """Stored cover trees over all candidates, for searches of up to ``max_k`` rows by up to ``n_anchors`` anchors."""
 
-    Only rows with the same ``fit_no`` can meet: those of one length and, for the own label, of one group of labels.
-    """
-
-    def __init__(self, candidates: DataFrame, k: int, same_label: bool, tree_rows: int):
-        self.candidates, self.k, self.same_label = candidates, k, same_label
-        n_groups = max(1, math.ceil(candidates.count() / tree_rows)) if same_label else 1
-        self.fit_no = f"size(point) * {n_groups}L + pmod(label, {n_groups}) AS fit_no"
+    def __init__(self, candidates: DataFrame, max_k: int, tree_rows: int, n_anchors: int):
+        self.n_anchors = n_anchors
         # Of equal rows only the first few can be found, one of which may be the anchor. Spark applies this limit
         # before the shuffle too.
         copy_no = "row_number() OVER (PARTITION BY xxhash64(point), label, point ORDER BY row_id) AS copy_no"
-        distinct = candidates.selectExpr("*", self.fit_no, copy_no).where(f"copy_no <= {k + 1}").drop("copy_no")
-        placed = PivotTree(settle(distinct, like=candidates), tree_rows // 2).residents
+        distinct = candidates.selectExpr("*", copy_no).where(f"copy_no <= {max_k + 1}").drop("copy_no")
+        placed = PivotTree(settle(distinct), tree_rows // 2).residents
         sizes = Lookup(placed.groupBy("_cell").count(), ["_cell"])
         tree = f"xxhash64(_cell, pmod(xxhash64(row_id), ceil(count / {tree_rows}))) AS tree"
         self.trees = settle(in_groups(sizes.attach(placed).selectExpr("*", tree), "tree").applyInArrow(_plant, TREES))
+        self.n_trees = self.trees.count()
         pages = self.trees.groupBy("fit_no").agg(*named(n_pages=f"ceil(count(*) / {PAGE_TREES})"))
         self.pages = Lookup(pages, ["fit_no"])
 
-    def search(self, anchors: DataFrame) -> DataFrame:
-        """Stored rows of ``FOUND`` with their ``rank``, for anchors with equally many ``lows`` and ``highs``."""
-        anchors = anchors.selectExpr("*", self.fit_no)
+    def search(self, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
+        """Rows of ``FOUND`` with their ``rank``, for anchors with equally many ``lows`` and ``highs``."""
         # With one tree to search, there is no choice that narrower windows could help with.
-        if self.trees.count() > 1:
-            last_places = self._visit(anchors, only_best=True).where(f"rank = {self.k}").groupBy("anchor_id")
+        if self.n_trees > 1:
+            last_places = self._visit(anchors, k, same_label, only_best=True).where(f"rank = {k}").groupBy("anchor_id")
             floors = last_places.agg(*named(floors="map_from_entries(collect_list(struct(window, score)))"))
             lows = F.expr("transform(lows, (low, window) -> nvl(try_element_at(floors, bigint(window)), low))")
             anchors = anchors.join(floors, "anchor_id", "left").withColumn("lows", lows).drop("floors")
-        return settle(self._visit(anchors, only_best=False), like=self.candidates)
+        return self._visit(anchors, k, same_label, only_best=False)
+
+    def _meet(self, visitors: DataFrame, residents: DataFrame, compare: Callable, schema: StructType) -> DataFrame:
+        """:func:`fairfold.operators.tiles.meet`, without counting the visits if all anchors fit one tile."""
+        if self.n_anchors > tiles.TILE_VISITORS:
+            return tiles.meet(visitors, residents, compare, schema)
+        visits = visitors.selectExpr("* EXCEPT (_cells)", "explode(_cells) AS _cell")
+
+        def visit(key: tuple[pa.Scalar, ...], arrived: pa.Table, present: pa.Table) -> pa.Table:
+            return compare(key[0].as_py(), arrived.drop_columns("_cell"), present) if len(arrived) else pa.table({})
+
+        return in_groups(visits, "_cell").cogroup(in_groups(residents, "_cell")).applyInArrow(visit, schema)
 
-    def _visit(self, anchors: DataFrame, only_best: bool) -> DataFrame:
-        k, same_label = self.k, self.same_label
+    def _visit(self, anchors: DataFrame, k: int, same_label: bool, only_best: bool) -> DataFrame:
+        routes = extended_schema(anchors, "_cells array<bigint>")
 
         def choose_trees(page: int, visitors: pa.Table, roots: pa.Table) -> pa.Table:
             if not len(roots):
@@ -122,12 +129,14 @@ class _CoverForest:
             chosen = []
             for some in visitors.combine_chunks().to_batches(ANCHORS_AT_ONCE):
                 misses = balls.misses(_queries(some, same_label))
+                for own, labels in zip(misses.T, roots["labels"]) if same_label else ():
+                    own[~np.isin(some["label"], labels.values)] = np.inf
                 is_chosen = misses < np.inf
                 if only_best:
                     is_chosen &= np.arange(len(roots)) == misses.argmin(axis=1, keepdims=True)
                 trees = roots["tree"].combine_chunks().take(np.nonzero(is_chosen)[1])
                 chosen.append(with_columns(some, _cells=ragged_array(is_chosen.sum(axis=1), trees)))
-            return pa.Table.from_batches(chosen)
+            return pa.Table.from_batches(chosen).cast(to_arrow_schema(routes))
 
         def descend(cell: int, visitors: pa.Table, stored: pa.Table) -> pa.Table:
             tree = CoverTree(*unpack(stored["packed"][0].as_py()))
@@ -139,15 +148,15 @@ class _CoverForest:
         roots = roots.selectExpr("*", "xxhash64(fit_no, pmod(tree, n_pages)) AS _cell")
         all_pages = "transform(sequence(0L, n_pages - 1), page -> xxhash64(fit_no, page)) AS _cells"
         readers = self.pages.attach(anchors).selectExpr("* EXCEPT (n_pages)", all_pages)
-        routed = meet(readers, roots, choose_trees, extended_schema(anchors, "_cells array<bigint>"))
+        routed = self._meet(readers, roots, choose_trees, routes)
         schema = StructType.fromDDL(", ".join(f"{name} bigint" for name in FOUND))
-        found = meet(routed, self.trees.select("_cell", "packed"), descend, schema)
+        found = self._meet(routed, self.trees.select("_cell", "packed"), descend, schema)
         rank = "row_number() OVER (PARTITION BY anchor_id, window ORDER BY score DESC, vec_id) AS rank"
         return found.selectExpr("*", rank).where(f"rank <= {k}")
 
 
 def _quantized(rows: DataFrame, scale: int) -> DataFrame:
-    """One stored row per usable id: ``row_id``, a hash of its ``label``, and its whole numbers as ``point``."""
+    """Per usable ``row_id``: a hash of its ``label``, its whole numbers as ``point``, and how many as ``fit_no``."""
     scaled = rows.where("label IS NOT NULL").selectExpr(
         "bigint(vec_id) AS row_id",
         "xxhash64(string(label)) AS label",
@@ -155,7 +164,8 @@ def _quantized(rows: DataFrame, scale: int) -> DataFrame:
     )
     usable = scaled.where(f"row_id IS NOT NULL AND forall(point, x -> abs(x) < double({OVERFLOW}))")
     firsts = usable.groupBy("row_id").agg(*named(first="min(struct(point, label))"))
-    return settle(firsts.selectExpr("row_id", "first.label", "transform(first.point, x -> double(floor(x))) AS point"))
+    point = "transform(first.point, x -> double(floor(x)))"
+    return firsts.select("row_id", "first.label", *named(point=point, fit_no="size(first.point)"))
 
 
 def _floor_of_share(score: str, share: float) -> str:
@@ -174,6 +184,7 @@ def _plant(rows: pa.Table) -> pa.Table:
     tree = CoverTree.build(rows["row_id"].to_numpy(), rows["label"].to_numpy(), matrix(rows["point"]))
     root = tree.balls(slice(0, 1))
     stored = {"_cell": rows["tree"][:1], "fit_no": rows["fit_no"][:1], "packed": [pack(tree)]}
+    stored["labels"] = list_array(np.unique(tree.labels)[None])
     return pa.table(stored | root._replace(centres=list_array(root.centres))._asdict())
 
 
