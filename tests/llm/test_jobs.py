@@ -13,7 +13,7 @@ import corpus_pipeline
 from fairfold.jobs import equivalent_sql
 from fairfold.llm import jobs
 from fairfold.llm.corpus import settle
-from tests.llm.corpora import covered, prose, spans_of, with_clashing_columns
+from tests.llm.corpora import covered, prose, smallest_reachable, spans_of, with_clashing_columns
 from tests.support import assert_same_rows, frame, records
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
