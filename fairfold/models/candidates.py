@@ -7,7 +7,7 @@ from functools import reduce
 
 import numpy as np
 from pyspark.ml.param import Params
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -27,7 +27,7 @@ from fairfold.operators.encoding import (
     VectorFeatures,
     with_fit_nos,
 )
-from fairfold.operators.fit_codes import once_per_fit
+from fairfold.operators.fit_codes import FitCodes, once_per_fit
 from fairfold.operators.lookup import collect_small
 from fairfold.operators.ordering import DEFAULT_SEED
 from fairfold.session import concurrently, side_by_side
@@ -128,21 +128,17 @@ def fit_candidates(training: DataFrame, problem: Problem, candidates: Candidates
     require_columns(training, [*problem.key_columns, problem.label, *problem.features.columns], "the training table")
     spark = training.sparkSession
     rows = with_fit_nos(training).where(column(problem.label).isNotNull())
-    sizes = once_per_fit(rows).groupBy("fit_no", quoted(problem.label)).count()
-    counts, encoder = side_by_side(
-        spark, lambda: collect_small(sizes, "pairs of fit and class"), lambda: problem.features.fit(rows)
-    )
-    if not counts:
-        raise ValueError("there are no labelled training rows")
-    problem = replace(problem, classes=tuple(problem.classes or sorted({label for _, label, _ in counts})))
+
+    def learn_encoding() -> tuple[ColumnEncoder | VectorEncoder, FitCodes]:
+        encoder = problem.features.fit(rows)
+        return encoder, encoder.codes()
+
+    # What is stored suits every fit, so it need not wait for their statistics.
+    (problem, counts, stored), (encoder, codes) = side_by_side(spark, lambda: _stored(rows, problem), learn_encoding)
     class_rows = {fit_no: np.zeros(len(problem.classes), np.int64) for fit_no in encoder.widths}
     for fit_no, label, n_rows in counts:
         class_rows[fit_no][problem.classes.index(label)] = n_rows
-
-    class_no = (F.array_position(problem.class_labels(), column(problem.label)) - 1).cast("int")
-    identity = "fit_nos", problem.row_id(rows).alias("row_id"), class_no.alias("label")
-    stored = materialize(rows.select(*identity, *problem.features.stored_columns()))
-    training_set = TrainingSet(stored, encoder.codes(), encoder.widths, encoder.level_counts, class_rows, seed)
+    training_set = TrainingSet(stored, codes, encoder.widths, encoder.level_counts, class_rows, seed)
 
     by_family: dict[type, dict[str, Recipe]] = {}
     for name, recipe in candidates.items():
@@ -162,5 +158,18 @@ def describe_recipe(recipe: Recipe) -> dict:
     return {"family": type(recipe).__name__, **json.loads(json.dumps(vars(recipe), default=plain))}
 
 
+def _stored(rows: DataFrame, problem: Problem) -> tuple[Problem, list[Row], DataFrame]:
+    """The problem with its classes, the number of rows per fit and label, and the rows as a training set has them."""
+    counts = collect_small(
+        once_per_fit(rows).groupBy("fit_no", quoted(problem.label)).count(), "pairs of fit and class"
+    )
+    if not counts:
+        raise ValueError("there are no labelled training rows")
+    problem = replace(problem, classes=tuple(problem.classes or sorted({label for _, label, _ in counts})))
+    class_no = (F.array_position(problem.class_labels(), column(problem.label)) - 1).cast("int")
+    identity = "fit_nos", problem.row_id(rows).alias("row_id"), class_no.alias("label")
+    return problem, counts, materialize(rows.select(*identity, *problem.features.stored_columns()))
+
+
 def _with_fit_no(rows: DataFrame) -> DataFrame:
     return rows if "fit_no" in rows.columns else rows.withColumn("fit_no", F.lit(0))

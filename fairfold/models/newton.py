@@ -37,6 +37,7 @@ class Design:
         self.numbers, self.width = np.ascontiguousarray(numbers), width
         # A level that the fit has never seen gets a spare input beyond the intercept.
         self.active = np.ascontiguousarray(np.where(indicators < 0, width + 1, len(numbers) + indicators), np.int64)
+        self._dense: dict[bytes, np.ndarray] = {}
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """For each row of weights, its product with every encoded row. Equal rows get exactly equal products."""
@@ -57,12 +58,13 @@ class Design:
 
     def dense(self, head: np.ndarray) -> np.ndarray:
         """One row for each of some sorted inputs, which begin with the first numbers and end with the intercept."""
-        places, n_numbers = np.full(self.width + 2, -1), np.searchsorted(head, len(self.numbers))
-        places[head] = np.arange(len(head))
-        inputs = np.zeros((len(head), self.numbers.shape[1]))
-        inputs[places[self.active], np.arange(inputs.shape[1])] = 1
-        inputs[:n_numbers], inputs[-1] = self.numbers[:n_numbers], 1
-        return inputs
+        if head.tobytes() not in self._dense:
+            places, n_numbers = np.full(self.width + 2, -1), np.searchsorted(head, len(self.numbers))
+            places[head] = np.arange(len(head))
+            inputs = self._dense[head.tobytes()] = np.zeros((len(head), self.numbers.shape[1]))
+            inputs[places[self.active], np.arange(inputs.shape[1])] = 1
+            inputs[:n_numbers], inputs[-1] = self.numbers[:n_numbers], 1
+        return self._dense[head.tobytes()]
 
 
 class Question(NamedTuple):
@@ -78,7 +80,8 @@ class Question(NamedTuple):
     direction: np.ndarray | None = None
 
     def answer(self, design: Design, labels: np.ndarray) -> tuple:
-        logits = design.times(self.weights)
+        is_narrow = len(self.head) > design.width
+        logits = self.weights @ design.dense(self.head) if is_narrow else design.times(self.weights)
         logits -= logits.max(axis=0)
         log_chances, row_weights = logits - np.log(np.exp(logits).sum(axis=0)), self.loss_weights[labels]
         chances = np.exp(log_chances[self.free])
@@ -91,10 +94,11 @@ class Question(NamedTuple):
         for a, b in zip(*np.triu_indices(len(chances))):
             scaled = inputs * np.sqrt(row_weights * chances[a] * (1 - chances[a] if a == b else chances[b]))
             hessian[a, :, b] = hessian[b, :, a] = (1 if a == b else -1) * (scaled @ scaled.T)
+        errors = row_weights * (chances - (labels == self.free[:, None]))
         return (
             -row_weights @ log_chances[labels, np.arange(len(labels))],
-            design.summed(row_weights * (chances - (labels == self.free[:, None]))),
-            design.summed(row_weights * chances * (1 - chances), power=2),
+            errors @ inputs.T if is_narrow else design.summed(errors),
+            0.0 if is_narrow else design.summed(row_weights * chances * (1 - chances), power=2),
             hessian.reshape(len(chances) * len(inputs), -1),
         )
 
