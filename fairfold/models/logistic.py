@@ -20,6 +20,7 @@ from fairfold.functions.columns import per_fit
 from fairfold.functions.vectors import affine, with_softmax
 from fairfold.models.base import TrainingSet
 from fairfold.models.mllib import SparkEstimator
+from fairfold.models.nesting import finest_levels
 from fairfold.models.newton import Design, Question, head_inputs, minimize, run_searches
 from fairfold.operators.batches import extended_schema, list_array, split_by, with_columns
 from fairfold.operators.encoding import ENCODED
@@ -137,11 +138,12 @@ class Logistic:
     @classmethod
     def fit_all(cls, recipes: Mapping[str, "Logistic"], training: TrainingSet) -> LinearModels:
         searches, optima = {}, {}
-        for fit_no in training.widths:
+        for fit_no, width in training.widths.items():
+            finest = finest_levels(width, training.level_counts[fit_no])
             for name, recipe in recipes.items():
                 start = recipe._start(training, fit_no)
                 if recipe.solver == "newton" or not len(start.free):
-                    searches[fit_no, name] = minimize(start, recipe.tolerance)
+                    searches[fit_no, name] = minimize(start, recipe.tolerance, finest)
                 else:
                     optima[fit_no, name] = np.where(start.weights > IMPOSSIBLE, 0, IMPOSSIBLE)
                     optima[fit_no, name][start.free] = recipe._fit_by_lbfgs(training, fit_no, start.free)

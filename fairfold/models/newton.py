@@ -5,6 +5,9 @@ with the gradient, the Hessian's diagonal, and the whole Hessian of the *head*:
 categories with few levels. If the head is all there is, this gives the Newton step. Otherwise conjugate gradients find
 it, with a sparse Hessian-vector product per pass and the head's Hessian as the preconditioner. Either way a row costs
 the same however many levels there are, and what is summed is a few vectors as long as the model.
+
+A wide two-class model first asks which categories enclose its finest one. See :mod:`fairfold.models.nesting` for how
+that keeps the number of passes from growing with the rows.
 """
 
 from collections.abc import Callable, Generator, Iterator, Mapping, Sequence
@@ -14,7 +17,8 @@ from typing import NamedTuple
 import numpy as np
 
 from fairfold.models.base import TrainingSet
-from fairfold.operators.batches import Batch, matrix, repeated_passes
+from fairfold.models.nesting import Elimination, Nesting, Parents, agreed_parents, observed_parents
+from fairfold.operators.batches import Batch, add_fields, matrix, repeated_passes
 from fairfold.operators.encoding import ENCODED
 from fairfold.operators.fit_codes import FitCodes
 
@@ -103,7 +107,16 @@ class Question(NamedTuple):
         )
 
 
-Search = Generator[Question, tuple, np.ndarray]
+class NestingQuestion(NamedTuple):
+    """Asks which categories enclose the one with these ``levels``."""
+
+    levels: slice
+
+    def answer(self, design: Design, labels: np.ndarray) -> Parents:
+        return observed_parents(self.levels, design.active)
+
+
+Search = Generator[Question | NestingQuestion, tuple | Parents, np.ndarray]
 
 
 def head_inputs(width: int, level_counts: Sequence[int], n_free: int) -> np.ndarray:
@@ -116,11 +129,19 @@ def head_inputs(width: int, level_counts: Sequence[int], n_free: int) -> np.ndar
     return np.sort([*chosen, width])
 
 
-def minimize(start: Question, tolerance: float) -> Search:
-    """Damped Newton steps on the loss plus half the squared coefficients, up to one that is below ``tolerance``."""
-    weights, free, head = start.weights, start.free, start.head
+def minimize(start: Question, tolerance: float, finest: slice = slice(0, 0)) -> Search:
+    """Damped Newton steps on the loss plus half the squared coefficients, up to one that is below ``tolerance``.
+
+    ``finest`` are the inputs of the category with the most levels.
+    """
+    weights, free, head, nesting = start.weights, start.free, start.head, None
     if not len(free):
         return weights
+    if len(free) == 1 and finest.start < finest.stop and finest.start not in head:
+        parents = yield NestingQuestion(finest)
+        nesting = Nesting.of(finest, parents, intercept=head[-1])
+        head = nesting.lighter_head(head)
+        start = start._replace(head=head)
     penalty = np.ones((len(free), weights.shape[1]))
     penalty[:, -1] = 0
     # Shifting all intercepts changes no probability; the second term rules that direction out.
@@ -134,7 +155,7 @@ def minimize(start: Question, tolerance: float) -> Search:
             weights[free] -= step
             continue
         lowest, descent = objective, -(gradient + penalty * weights[free])
-        precondition = partial(_preconditioned, head, np.linalg.inv(hessian + head_penalty), diagonal + 1)
+        precondition = _preconditioner(head, hessian, head_penalty, diagonal, nesting)
         step = precondition(descent)
         if len(head) < weights.shape[1] and (size := np.vdot(descent, step)) > 0:
             first_size = first_size or size
@@ -157,17 +178,32 @@ def run_searches(searches: Mapping[Key, Search], training: TrainingSet) -> dict[
                     questions[key] = searches[key].send(answer)
                 except StopIteration as finished:
                     optima[key] = finished.value
-            answers = questions and passes.reduce(partial(_answers, training.codes, questions))
+            answers = questions and passes.reduce(partial(_answers, training.codes, training.widths, questions), merged)
     return optima
 
 
-def _answers(codes: FitCodes, questions: Mapping[Key, Question], batch: Batch) -> Iterator[tuple[Key, tuple]]:
-    widths = {fit_no: question.weights.shape[1] - 1 for (fit_no, _), question in questions.items()}
-    for fit_no, rows in codes.by_fit(batch, widths):
+def merged(left: tuple | Parents, right: tuple | Parents) -> tuple | Parents:
+    """The answer of two sets of rows together."""
+    return add_fields(left, right) if isinstance(left, tuple) else agreed_parents(left, right)
+
+
+def _answers(
+    codes: FitCodes, widths: Mapping[int, int], questions: Mapping[Key, Question | NestingQuestion], batch: Batch
+) -> Iterator[tuple[Key, tuple]]:
+    for fit_no, rows in codes.by_fit(batch, {fit_no for fit_no, _ in questions}):
         design, labels = Design(rows, widths[fit_no]), rows["label"].to_numpy()
         yield from ((key, question.answer(design, labels)) for key, question in questions.items() if key[0] == fit_no)
 
 
+def _preconditioner(
+    head: np.ndarray, hessian: np.ndarray, head_penalty: np.ndarray, diagonal: np.ndarray, nesting: Nesting | None
+) -> Callable[[np.ndarray], np.ndarray]:
+    if nesting is None:
+        return partial(_preconditioned, head, np.linalg.inv(hessian + head_penalty), diagonal + 1)
+    rest = Elimination(nesting, head, hessian, diagonal)
+    return partial(rest.solve, _preconditioner(head, rest.hessian, head_penalty, rest.diagonal, None))
+
+
 def _preconditioned(head: np.ndarray, inverse: np.ndarray, diagonal: np.ndarray, residual: np.ndarray) -> np.ndarray:
     """Divide by what is known of the Hessian. Over several classes, the optimal weights of each input sum to 0."""
     scaled = residual / diagonal
