@@ -17,12 +17,18 @@ from fairfold.sources.deliveries import (
     require_intact,
     scan_folder,
 )
-from fairfold.sources.inferred_types import InferredTables
+from fairfold.sources.inferred_types import InferredTables, combined_table
 from fairfold.sources.results import Run, publish
 from fairfold.sources.scratch import materialize
 from fairfold.sources.tables import BIRD_COLUMNS, CALL_COLUMNS, SOURCE_FILES
 
-__all__ = ["payload_integrity", "campaign_archive_ingest", "survey_csv_ingest", "inferred_csv_ingest"]
+__all__ = [
+    "payload_integrity",
+    "campaign_archive_ingest",
+    "survey_csv_ingest",
+    "inferred_csv_ingest",
+    "csv_dataset_ingest",
+]
 
 # The layout of each kind of delivered file: separator, header spellings and archive members.
 LAYOUTS = {
@@ -136,3 +142,29 @@ def inferred_csv_ingest(
     with publish(spark, "inferred_csv_ingest", output_dir) as run:
         written = run.write_all(**vars(found), quarantine=quarantine_of(lines), ledger=ledger_of(lines))
         return run.write("profile", InferredTables(written["schemas"], written["records"]).profile())
+
+
+def csv_dataset_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files: str | None = None,
+    file_kind: str = "survey_csv",
+    separator: str | None = None,
+    members: Sequence[str] = (),
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> DataFrame:
+    """Load the part files of one dataset as a single typed table, although nobody has declared its columns.
+
+    The parts are the deliveries of one ``file_kind``, or what lies in the folder ``files``. Their columns may differ in
+    number and order. ``separator`` and the archive ``members`` that lead to each CSV are by default those known for the
+    kind. Writes the ``records`` as an ordinary table, the ``quarantine`` and the ``ledger``.
+    """
+    known = LAYOUTS.get(file_kind, CsvLayout())
+    layout = CsvLayout(separator=separator or known.separator, members=tuple(members) or known.members)
+    delivered = scan_folder(spark, files, file_kind) if files else distinct_files(spark, data_dir, file_kind)
+    lines = read_lines(delivered, {file_kind: layout}, max_record_bytes)
+    with publish(spark, "csv_dataset_ingest", output_dir) as run:
+        written = run.write_all(records=combined_table(lines), quarantine=quarantine_of(lines), ledger=ledger_of(lines))
+        return written["records"]

@@ -3,17 +3,18 @@
 A column is 'bigint' if every cell is a whole number of 64 bits. Otherwise it is 'double' if every cell that is present
 is a number, then 'boolean' if every such cell is true or false, and else 'string', as is any column of a file without
 records. These are the types that pandas gives. What a stretch of records allows is three flags per column, which merge
-by AND, so the summary is taken wherever the records lie.
+by AND, so the summary is taken wherever the records lie, and also across the files that are parts of one dataset.
 """
 
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fairfold.functions.columns import named
-from fairfold.operators.lookup import Lookup, collect_small
+from fairfold.operators.lookup import Lookup, collect_small, local_table
 from fairfold.sources.deliveries import IS_GOOD_RECORD, unless_missing
 from fairfold.sources.scratch import materialize
 
@@ -24,6 +25,8 @@ TRUTH_VALUE = r"(?i)\A(true|false)\z"
 
 TYPES = ("bigint", "double", "boolean", "string")
 COLUMN_KEY = ["file_id", "column_no"]
+RECORD_KEY = ["file_id", "row_no"]
+IS_HEADER = "row_no IS NULL AND reason IS NULL"
 # Longer texts are told apart by their digests, so that they are not shuffled.
 SHORT_TEXT_BYTES = 64
 
@@ -43,23 +46,11 @@ class InferredTables:
     @classmethod
     def of(cls, lines: DataFrame) -> "InferredTables":
         """From the result of :func:`fairfold.sources.deliveries.read_lines`, for layouts without columns."""
-        good, headers = lines.where(IS_GOOD_RECORD), lines.where("row_no IS NULL AND reason IS NULL")
-        allowed = (
-            _by_column(good, "cells")
-            .selectExpr(*COLUMN_KEY, f"{unless_missing('col')} AS cell")
-            .groupBy(*COLUMN_KEY)
-            .agg(
-                *named(
-                    bigint=f"every(if(cell RLIKE r'{WHOLE_NUMBER}', try_cast(cell AS bigint) IS NOT NULL, false))",
-                    double=f"every(nvl(cell RLIKE r'{NUMBER}', true))",
-                    boolean=f"every(nvl(cell RLIKE r'{TRUTH_VALUE}', true))",
-                )
-            )
-        )
+        good, headers = lines.where(IS_GOOD_RECORD), lines.where(IS_HEADER)
         first_allowed = " ".join(f"WHEN `{name}` THEN '{name}'" for name in TYPES[:-1])
         schemas = materialize(
             _by_column(headers, "cells")
-            .join(allowed, COLUMN_KEY, "left")
+            .join(_allowed_types(good), COLUMN_KEY, "left")
             .select(*COLUMN_KEY, *named(column_name="col", column_type=f"CASE {first_allowed} ELSE 'string' END"))
         )
 
@@ -71,13 +62,12 @@ class InferredTables:
 
     def table(self, file_id: int) -> DataFrame:
         """One file as an ordinary table, after ``row_no``. A name that is taken gets '.1', '.2' and so on."""
-        is_own, taken, columns = F.col("file_id") == file_id, Counter(["row_no"]), []
-        for _, number, name, sql_type in sorted(collect_small(self.schemas.where(is_own), "columns")):
-            while repeats := taken[name.lower()]:
-                taken[name.lower()] += 1
-                name = f"{name}.{repeats}"
-            taken[name.lower()] += 1
-            columns.append(F.col("values")[number - 1][f"as_{sql_type}"].alias(name))
+        is_own = F.col("file_id") == file_id
+        fields = sorted(collect_small(self.schemas.where(is_own), "columns"))
+        columns = (
+            F.col("values")[field.column_no - 1][f"as_{field.column_type}"].alias(name)
+            for field, name in zip(fields, _unique_names((field.column_name for field in fields), ["row_no"]))
+        )
         return self.records.where(is_own).select("row_no", *columns)
 
     def profile(self) -> DataFrame:
@@ -105,5 +95,69 @@ class InferredTables:
         return self.schemas.join(summary, COLUMN_KEY, "left").na.fill(0, list(counts))
 
 
+def combined_table(lines: DataFrame) -> DataFrame:
+    """The good records of all files as one ordinary table: ``file_id``, ``row_no``, and every column of any header.
+
+    Columns are matched by their exact name, and a name that a header repeats by its occurrence. They come in the order
+    in which they first appear, and a name that is taken gets '.1', '.2' and so on. A column's type fits all records
+    of all files, with its cells missing in the files that lack it. Cells are read only once that type is known, so a
+    code such as '007' keeps its zeros if any file has a word there. Only the list of columns is collected.
+    """
+    good, matched = lines.where(IS_GOOD_RECORD), ["col", "copy_no"]
+    copy_no = "row_number() OVER (PARTITION BY file_id, col ORDER BY column_no) AS copy_no"
+    headers = _by_column(lines.where(IS_HEADER), "cells").selectExpr("*", copy_no)
+    places = materialize(headers.join(_allowed_types(good), COLUMN_KEY, "left"))
+    summary = places.groupBy(*matched).agg(
+        *named(
+            first="min(struct(file_id, column_no))",
+            n_rows="nvl(sum(n_rows), 0)",
+            n_rows_as_first="nvl(sum(n_rows) FILTER (WHERE column_no = 1), 0)",
+            **{name: f"nvl(every(`{name}`), true)" for name in TYPES[:-1]},
+        )
+    )
+    fields = sorted(collect_small(summary, "columns"), key=lambda field: field.first)
+    if not fields:
+        return good.select(RECORD_KEY)
+
+    numbers = [(field.col, field.copy_no, number) for number, field in enumerate(fields)]
+    numbered = places.join(local_table(lines.sparkSession, numbers, "col string, copy_no int, number int"), matched)
+    by_file = numbered.groupBy("file_id").agg(*named(own="map_from_entries(collect_list(struct(number, column_no)))"))
+    positions = f"transform(sequence(0, {len(fields) - 1}), number -> try_element_at(own, number) - 1) AS positions"
+    n_rows = sum(field.n_rows_as_first for field in fields)
+    columns = (
+        F.expr(unless_missing(f"get(cells, positions[{number}])")).cast(_common_type(field, n_rows)).alias(name)
+        for number, (field, name) in enumerate(zip(fields, _unique_names((field.col for field in fields), RECORD_KEY)))
+    )
+    return Lookup(by_file.selectExpr("file_id", positions), ["file_id"]).attach(good).select(*RECORD_KEY, *columns)
+
+
+def _allowed_types(records: DataFrame) -> DataFrame:
+    """Per file and column, its ``n_rows`` and, for each type but the string, whether all its cells fit."""
+    cells = _by_column(records, "cells").selectExpr(*COLUMN_KEY, f"{unless_missing('col')} AS cell")
+    return cells.groupBy(*COLUMN_KEY).agg(
+        *named(
+            n_rows="count(*)",
+            bigint=f"every(if(cell RLIKE r'{WHOLE_NUMBER}', try_cast(cell AS bigint) IS NOT NULL, false))",
+            double=f"every(nvl(cell RLIKE r'{NUMBER}', true))",
+            boolean=f"every(nvl(cell RLIKE r'{TRUTH_VALUE}', true))",
+        )
+    )
+
+
+def _common_type(field: Row, n_rows: int) -> str:
+    candidates = TYPES[:-1] if field.n_rows == n_rows else TYPES[1:-1]
+    return next((name for name in candidates if n_rows and field[name]), "string")
+
+
+def _unique_names(names: Iterable[str], reserved: Iterable[str]) -> Iterator[str]:
+    taken = Counter(reserved)
+    for name in names:
+        while repeats := taken[name.lower()]:
+            taken[name.lower()] += 1
+            name = f"{name}.{repeats}"
+        taken[name.lower()] += 1
+        yield name
+
+
 def _by_column(rows: DataFrame, cells: str) -> DataFrame:
     return rows.select("file_id", F.posexplode(cells)).selectExpr("file_id", "pos + 1 AS column_no", "col")
