@@ -23,6 +23,8 @@ CUT_POSITION = 0.499_999
 DRAW_BITS = 4
 # A row's draws are summed with this on top, so that one sum counts both the draws and the rows.
 ROW_UNIT = 2**26
+# A column with at most this many values is kept in histograms. This decides only the speed.
+NARROW_VALUES = 128
 
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(2**DRAW_BITS - 1)])
 
@@ -54,7 +56,7 @@ class Nodes(NamedTuple):
 
 
 class Cells(NamedTuple):
-    """Ranges of one column's values, in the order of node and value. ``counts`` has a row per class, then of rows."""
+    """Ranges of one column's values, node by node and rising. ``counts`` has a row per class, then one of rows."""
 
     node: np.ndarray
     low: np.ndarray
@@ -135,60 +137,138 @@ class Sample:
         self.values, self.labels, self.row_ids = values, labels.astype(np.int64), row_ids
         self.distinct, ranks = zip(*(np.unique(column, return_inverse=True) for column in values.T))
         self.ranks = [own.astype(np.min_scalar_type(own.max())) for own in ranks]
+        # The values of all narrow columns are numbered through, as the bins of one histogram.
+        narrow = [column for column, own in enumerate(self.distinct) if len(own) <= NARROW_VALUES]
+        starts = np.cumsum([0, *(len(self.distinct[column]) for column in narrow)]).tolist()
+        self.first_bins, self.n_bins = dict(zip(narrow, starts)), starts[-1]
+        self.bins = np.empty((len(values), len(narrow)), np.min_scalar_type(self.n_bins))
+        for own, (column, first_bin) in zip(self.bins.T, self.first_bins.items()):
+            own[:] = first_bin + ranks[column]
 
     def grow(self, rules: Rules, keys: np.ndarray) -> Nodes:
         """The subtrees under some keys, level by level, each from its tree's resample of the rows."""
         resamples = rules.draws(keys, self.row_ids)
         node, row = np.nonzero(resamples)
-        draws, levels = resamples[node, row], []
-        while len(keys):
-            level = _Level(self, len(keys), len(rules.class_weights), node, row, draws)
-            levels.append(nodes := rules.unsplit(keys, level.totals().T))
-            split(rules, nodes, level.cells)
-            is_inner = nodes.feature >= 0
-            going = np.flatnonzero(is_inner[node])
-            node, row, draws = node[going], row[going], draws[going]
-            node = (2 * np.cumsum(is_inner) - 2)[node] + _goes_right(rules.inputs, nodes, node, self.values, row)
-            keys = child_keys(keys[is_inner])
+        level, levels = _Level(self, rules, keys, _Entries(node, row, self.labels[row], resamples[node, row])), []
+        while len(level.nodes.key):
+            levels.append(level.nodes)
+            split(rules, level.nodes, level.cells)
+            level = level.children()
         return merge(levels)
 
 
+class _Entries(NamedTuple):
+    """One entry for each node and row that its tree drew."""
+
+    node: np.ndarray
+    row: np.ndarray
+    label: np.ndarray
+    draws: np.ndarray
+
+    def of(self, is_wanted: np.ndarray) -> "_Entries":
+        """The entries of the nodes that a mask selects, which are numbered anew."""
+        if is_wanted.all():
+            return self
+        at = np.flatnonzero(is_wanted.take(self.node))
+        return _Entries((np.cumsum(is_wanted) - 1).take(self.node.take(at)), *(own.take(at) for own in self[1:]))
+
+
 class _Level:
-    """Counts for the nodes of one level, from an entry for each node and row that its tree drew."""
+    """The nodes of one level, and their counts.
 
-    def __init__(self, sample: Sample, n_nodes: int, n_classes: int, node: np.ndarray, row: np.ndarray, draws):
-        self.sample, self.n_nodes, self.n_classes = sample, n_nodes, n_classes
-        self.node, self.row, self.draws, self.labels = node, row, draws, sample.labels[row]
+    A large node has a histogram of all narrow columns. Of two siblings only the smaller is counted, and the other is
+    what that leaves of their parent. A node is large if its histogram has no more numbers than its rows have in those
+    columns, which bounds the memory, nor more than twice what a split would read. Small nodes and wide columns are
+    counted when a split asks for them.
+    """
 
-    def totals(self) -> np.ndarray:
-        return class_counts(self.node, self.n_nodes, self.labels, self.n_classes, self.draws)
+    def __init__(
+        self, sample: Sample, rules: Rules, keys: np.ndarray, entries: _Entries, parents: "_Level | None" = None
+    ):
+        self.sample, self.rules, self.entries, self.n_classes = sample, rules, entries, len(rules.class_weights)
+        totals = class_counts(entries.node, len(keys), entries.label, self.n_classes, entries.draws)
+        self.nodes = rules.unsplit(keys, totals.T)
+        room = totals[-1] * min(len(sample.first_bins), 2 * rules.n_tried)
+        self.is_large = (room >= max(self.n_classes * sample.n_bins, 1)) & (self.nodes.feature == OPEN)
+        self.histogram_nos = np.cumsum(self.is_large) - 1
+        if self.is_large.any():
+            self.histograms = self._inherited(parents) if parents else self._counted(self.is_large)
+
+    def children(self) -> "_Level":
+        """The next level, once the nodes are split."""
+        is_inner = self.nodes.feature >= 0
+        inner, (node, *others) = self.nodes.take(is_inner), self.entries.of(is_inner)
+        child = 2 * node + _goes_right(self.rules.inputs, inner, node, self.sample.values, others[0])
+        return _Level(self.sample, self.rules, child_keys(inner.key), _Entries(child, *others), self)
 
     def cells(self, column: int, asks: np.ndarray) -> Cells:
+        """The values that the asking nodes have in one column."""
+        if column not in self.sample.first_bins or not (asks & self.is_large).any():
+            return self._cells_from_rows(column, asks)
+        large = self._cells_from_histograms(column, asks & self.is_large)
+        if not (small := asks & ~self.is_large).any():
+            return large
+        return Cells(*(np.concatenate(parts, axis=-1) for parts in zip(large, self._cells_from_rows(column, small))))
+
+    def _counted(self, is_wanted: np.ndarray) -> np.ndarray:
+        """Per selected node, class and bin, the draws plus ``ROW_UNIT`` times the rows."""
+        node, row, label, draws = self.entries.of(is_wanted)
+        shape = np.count_nonzero(is_wanted), self.n_classes, self.sample.n_bins
+        places = self.sample.bins.take(row, axis=0) + ((node * self.n_classes + label) * self.sample.n_bins)[:, None]
+        weights = (draws + float(ROW_UNIT)).repeat(places.shape[1])
+        return np.bincount(places.ravel(), weights, math.prod(shape)).reshape(shape)
+
+    def _inherited(self, parents: "_Level") -> np.ndarray:
+        rows, is_needed = self.nodes.counts[:, -1], self.is_large.reshape(-1, 2).any(axis=1)
+        is_smaller = np.column_stack([rows[::2] <= rows[1::2], rows[::2] > rows[1::2]]).ravel()
+        pairs, is_rest = np.flatnonzero(self.is_large) // 2, ~is_smaller[self.is_large]
+        histograms = self._counted(is_smaller & is_needed.repeat(2))[(np.cumsum(is_needed) - 1)[pairs]]
+        whole = parents.histograms[parents.histogram_nos[parents.nodes.feature >= 0][pairs[is_rest]]]
+        histograms[is_rest] = whole - histograms[is_rest]
+        return histograms
+
+    def _cells_from_histograms(self, column: int, asks: np.ndarray) -> Cells:
+        values, first_bin = self.sample.distinct[column], self.sample.first_bins[column]
+        sums = self.histograms[self.histogram_nos[asks], :, first_bin : first_bin + len(values)]
+        sums = sums.swapaxes(0, 1).reshape(self.n_classes, -1)
+        occupied = np.flatnonzero(sums.any(axis=0))
+        return _cells_at(occupied, asks, values, _unpacked(sums.take(occupied, axis=1)))
+
+    def _cells_from_rows(self, column: int, asks: np.ndarray) -> Cells:
         """Few values are counted in a table, and many by sorting."""
-        at, values, asking = np.flatnonzero(asks[self.node]), self.sample.distinct[column], np.flatnonzero(asks)
-        cell = ((np.cumsum(asks) - 1) * len(values))[self.node[at]] + self.sample.ranks[column][self.row[at]]
-        if len(asking) * len(values) <= len(at):
-            counts = class_counts(cell, len(asking) * len(values), self.labels[at], self.n_classes, self.draws[at])
+        (node, row, labels, draws), values = self.entries.of(asks), self.sample.distinct[column]
+        cell, n_cells = node * len(values) + self.sample.ranks[column].take(row), np.count_nonzero(asks) * len(values)
+        if n_cells <= len(cell):
+            counts = class_counts(cell, n_cells, labels, self.n_classes, draws)
             occupied = np.flatnonzero(counts[-1])
-            counts = counts.take(occupied, axis=1)
-        else:
-            label_bits = self.n_classes.bit_length()
-            entries = np.sort((cell << label_bits | self.labels[at]) << DRAW_BITS | self.draws[at])
-            cell = entries >> label_bits + DRAW_BITS
-            is_new = np.append(True, cell[1:] != cell[:-1])
-            occupied = cell[is_new]
-            labels, draws = entries >> DRAW_BITS & 2**label_bits - 1, entries & 2**DRAW_BITS - 1
-            counts = class_counts(np.cumsum(is_new) - 1, len(occupied), labels, self.n_classes, draws)
-        node = occupied // len(values)
-        own_values = values[occupied - node * len(values)]
-        return Cells(asking[node], own_values, own_values, counts)
+            return _cells_at(occupied, asks, values, counts.take(occupied, axis=1))
+        label_bits = self.n_classes.bit_length()
+        packed = np.sort((cell << label_bits | labels) << DRAW_BITS | draws)
+        cell = packed >> label_bits + DRAW_BITS
+        is_new = np.append(True, cell[1:] != cell[:-1])
+        occupied = cell[is_new]
+        labels, draws = packed >> DRAW_BITS & 2**label_bits - 1, packed & 2**DRAW_BITS - 1
+        counts = class_counts(np.cumsum(is_new) - 1, len(occupied), labels, self.n_classes, draws)
+        return _cells_at(occupied, asks, values, counts)
+
+
+def _cells_at(occupied: np.ndarray, asks: np.ndarray, values: np.ndarray, counts: np.ndarray) -> Cells:
+    """The cells at some positions of a table that has a row per asking node and a column per value."""
+    node = occupied // len(values)
+    own_values = values.take(occupied - node * len(values))
+    return Cells(np.flatnonzero(asks).take(node), own_values, own_values, counts)
 
 
 def class_counts(group: np.ndarray, n_groups: int, labels: np.ndarray, n_classes: int, draws: np.ndarray) -> np.ndarray:
     """A column per group: its draws of each class, and then its rows."""
-    sums = np.bincount(labels * n_groups + group, draws + float(ROW_UNIT), (n_classes + 1) * n_groups)
-    counts = sums.astype(np.int64).reshape(n_classes + 1, n_groups)
-    counts[-1] = counts.sum(axis=0) // ROW_UNIT
+    sums = np.bincount(labels * n_groups + group, draws + float(ROW_UNIT), n_classes * n_groups)
+    return _unpacked(sums.reshape(n_classes, n_groups))
+
+
+def _unpacked(sums: np.ndarray) -> np.ndarray:
+    counts = np.empty((len(sums) + 1, sums.shape[1]), np.int64)
+    counts[:-1] = sums
+    counts[-1] = counts[:-1].sum(axis=0) // ROW_UNIT
     counts[:-1] &= ROW_UNIT - 1
     return counts
 
@@ -213,9 +293,9 @@ def descend(tree: Nodes, inputs: Inputs, values: np.ndarray, start: int = 0) ->
 
 
 def _goes_right(inputs: Inputs, nodes: Nodes, node: np.ndarray, values: np.ndarray, row: np.ndarray) -> np.ndarray:
-    feature = nodes.feature.take(node)
-    value = values.take(row * values.shape[1] + inputs.column.take(feature))
-    return (value > nodes.threshold.take(node)) & (value <= inputs.ceiling.take(feature))
+    columns, ceilings = (own.take(nodes.feature, mode="clip") for own in (inputs.column, inputs.ceiling))
+    value = values.take(row * values.shape[1] + columns.take(node))
+    return (value > nodes.threshold.take(node)) & (value <= ceilings.take(node))
 
 
 def _best_cuts(rules: Rules, column: int, cells: Cells, totals: np.ndarray) -> tuple:

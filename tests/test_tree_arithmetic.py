@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fairfold.models import tree_crowns, tree_cuts
+from fairfold.models import tree_crowns, tree_cuts, tree_nodes
 from fairfold.models.tree_cuts import Judge, Search
 from fairfold.models.tree_nodes import LEAF, Cells, Inputs, Rules, Sample, descend
 
@@ -52,6 +52,22 @@ def test_leaves_count_their_rows_and_are_mixed_only_where_rows_are_equal(table):
         assert len(set(own[:, 3])) == 1 or len(np.unique(own[:, :3], axis=0)) == 1
 
 
+@pytest.mark.parametrize("min_leaf, n_tried", [(1, 1), (1, 7), (5, 3), (40, 7)])
+def test_inherited_histograms_give_the_trees_that_counting_every_node_gives(monkeypatch, min_leaf, n_tried):
+    random = np.random.default_rng(0)
+    numbers = [random.integers(0, 4, 3000), random.random(3000), random.integers(0, 100, 3000), np.ones(3000)]
+    values = np.column_stack([*numbers, random.integers(-1, N_LEVELS, 3000)])
+    labels = (values[:, 0] + (values[:, 2] > 30) + (values[:, 4] == 1) + (random.random(3000) < 0.2)) % 3
+    rules = Rules(Inputs(4, [N_LEVELS]), np.arange(7), n_tried, CLASS_WEIGHTS, min_leaf, 30, True, 0)
+    roots = np.arange(3) << tree_nodes.NODE_BITS | 1
+
+    inherited = Sample(values, labels, np.arange(3000))
+    monkeypatch.setattr(tree_nodes, "NARROW_VALUES", 0)
+    counted = Sample(values, labels, np.arange(3000))
+    assert list(inherited.first_bins) == [0, 2, 3, 4] and not counted.first_bins
+    np.testing.assert_equal(inherited.grow(rules, roots), counted.grow(rules, roots))
+
+
 def searched(rules: Rules, values: np.ndarray, labels: np.ndarray) -> tuple[Search, list[int]]:
     """The finished search of the root, and the number of cells that each of its passes counted."""
     (draws,) = rules.draws(np.array([1]), np.arange(len(labels)))
