@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from fairfold.functions.columns import column, quoted
+from fairfold.functions.columns import column, named, quoted
 from fairfold.functions.vectors import argmax
 from fairfold.models.base import Models, Recipe, TrainingSet
 from fairfold.models.forest import ForestModels
@@ -27,12 +27,12 @@ from fairfold.operators.encoding import (
     VectorFeatures,
     with_fit_nos,
 )
-from fairfold.operators.fit_codes import FitCodes, once_per_fit
+from fairfold.operators.fit_codes import FitCodes, Precoded, once_per_fit
 from fairfold.operators.lookup import collect_small
 from fairfold.operators.ordering import DEFAULT_SEED
 from fairfold.session import concurrently, side_by_side
 from fairfold.sources.results import Run
-from fairfold.sources.scratch import materialize
+from fairfold.sources.scratch import materialize, release
 
 Candidates = Mapping[str, Recipe]
 
@@ -129,12 +129,15 @@ def fit_candidates(training: DataFrame, problem: Problem, candidates: Candidates
     spark = training.sparkSession
     rows = with_fit_nos(training).where(column(problem.label).isNotNull())
 
-    def learn_encoding() -> tuple[ColumnEncoder | VectorEncoder, FitCodes]:
+    def learn_encoding() -> tuple[ColumnEncoder | VectorEncoder, FitCodes | None]:
         encoder = problem.features.fit(rows)
         return encoder, encoder.codes()
 
     # What is stored suits every fit, so it need not wait for their statistics.
     (problem, counts, stored), (encoder, codes) = side_by_side(spark, lambda: _stored(rows, problem), learn_encoding)
+    if codes is None:
+        release(stored)
+        stored, codes = _stored_per_fit(rows, problem, encoder), FitCodes(dict.fromkeys(encoder.widths, Precoded()))
     class_rows = {fit_no: np.zeros(len(problem.classes), np.int64) for fit_no in encoder.widths}
     for fit_no, label, n_rows in counts:
         class_rows[fit_no][problem.classes.index(label)] = n_rows
@@ -166,9 +169,19 @@ def _stored(rows: DataFrame, problem: Problem) -> tuple[Problem, list[Row], Data
     if not counts:
         raise ValueError("there are no labelled training rows")
     problem = replace(problem, classes=tuple(problem.classes or sorted({label for _, label, _ in counts})))
+    stored = rows.select("fit_nos", *_identity(rows, problem), *problem.features.stored_columns())
+    return problem, counts, materialize(stored)
+
+
+def _stored_per_fit(rows: DataFrame, problem: Problem, encoder: ColumnEncoder) -> DataFrame:
+    """The rows of a training set whose levels are too many to send to the tasks: once per fit, encoded by joins."""
+    encoded = named(fit_nos="array(fit_no)", numbers="numeric_values", level_keys="indicators")
+    return materialize(encoder.transform(once_per_fit(rows)).select(*_identity(rows, problem), *encoded))
+
+
+def _identity(rows: DataFrame, problem: Problem) -> list[Column]:
     class_no = (F.array_position(problem.class_labels(), column(problem.label)) - 1).cast("int")
-    identity = "fit_nos", problem.row_id(rows).alias("row_id"), class_no.alias("label")
-    return problem, counts, materialize(rows.select(*identity, *problem.features.stored_columns()))
+    return [problem.row_id(rows).alias("row_id"), class_no.alias("label")]
 
 
 def _with_fit_no(rows: DataFrame) -> DataFrame:

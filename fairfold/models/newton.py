@@ -83,6 +83,11 @@ class Question(NamedTuple):
     head: np.ndarray
     direction: np.ndarray | None = None
 
+    @property
+    def answer_bytes(self) -> int:
+        n_weights, n_head = len(self.free) * self.weights.shape[1], len(self.free) * len(self.head)
+        return 8 * (n_weights if self.direction is not None else 2 * n_weights + n_head**2)
+
     def answer(self, design: Design, labels: np.ndarray) -> tuple:
         is_narrow = len(self.head) > design.width
         logits = self.weights @ design.dense(self.head) if is_narrow else design.times(self.weights)
@@ -112,6 +117,11 @@ class NestingQuestion(NamedTuple):
 
     levels: slice
 
+    @property
+    def answer_bytes(self) -> int:
+        """Enough for four enclosing categories."""
+        return 16 * (self.levels.stop - self.levels.start)
+
     def answer(self, design: Design, labels: np.ndarray) -> Parents:
         return observed_parents(self.levels, design.active)
 
@@ -178,7 +188,9 @@ def run_searches(searches: Mapping[Key, Search], training: TrainingSet) -> dict[
                     questions[key] = searches[key].send(answer)
                 except StopIteration as finished:
                     optima[key] = finished.value
-            answers = questions and passes.reduce(partial(_answers, training.codes, training.widths, questions), merged)
+            answer_all = partial(_answers, training.codes, training.widths, questions)
+            n_bytes = sum(question.answer_bytes for question in questions.values())
+            answers = questions and passes.reduce(answer_all, merged, n_bytes)
     return optima
 
 

@@ -17,6 +17,8 @@ Summaries = Iterable[tuple[Hashable, Any]]
 
 # No task, and no final collect, merges the summaries of more partitions than this.
 FAN_IN = 32
+# Where the summaries of that many would take more than this, fewer are merged at a time, in a deeper tree.
+MERGED_BYTES = 128 * 2**20
 # Distance matrices are computed in pieces of this many entries, which stay in the processor's cache.
 PIECE_ENTRIES = 2**17
 
@@ -123,9 +125,15 @@ class Reducer:
         self.n_partitions = rows.rdd.getNumPartitions()
 
     def reduce(
-        self, summarize: Callable[[pa.RecordBatch], Summaries], merge: Callable[[Any, Any], Any] = add_fields
+        self,
+        summarize: Callable[[pa.RecordBatch], Summaries],
+        merge: Callable[[Any, Any], Any] = add_fields,
+        n_bytes: int = 0,
     ) -> dict:
-        """Run one pass. ``summarize`` yields ``(key, summary)`` pairs, and ``merge`` joins two of one key."""
+        """Run one pass. ``summarize`` yields ``(key, summary)`` pairs, and ``merge`` joins two of one key.
+
+        ``n_bytes`` is about the size of one whole set of summaries, and need be given only where that can be large.
+        """
 
         def fold(summaries: Summaries) -> dict:
             totals = {}
@@ -144,9 +152,11 @@ class Reducer:
             return rows.mapInArrow(task, "packed binary")
 
         partials, remaining = per_partition(self.rows, summarize), self.n_partitions
-        while remaining > FAN_IN:
-            remaining = math.ceil(remaining / FAN_IN)
-            partials = per_partition(partials.repartition(remaining), unpack)
+        fan_in = min(FAN_IN, max(MERGED_BYTES // max(n_bytes, 1), 2))
+        while remaining > fan_in:
+            remaining = math.ceil(remaining / fan_in)
+            dealt = partials.selectExpr("packed", f"spark_partition_id() % {remaining} AS merger")
+            partials = per_partition(dealt.repartitionById(remaining, "merger"), unpack)
         return fold(item for row in partials.collect() for item in pickle.loads(row.packed).items())
 
 

@@ -33,6 +33,8 @@ from fairfold.sources.scratch import scratch_scope
 ENCODED = ("numeric_values", "indicators")
 # A feature with at most this many levels is looked up in a literal; one with more is joined.
 MAX_INLINE_LEVELS = 256
+# The keys of at most this many levels, over all fits, are collected and sent to the tasks. More are joined.
+MAX_CODED_LEVELS = 2**20
 
 NUMERIC_FIELDS = "fill_number double, scaler_mean double, scaler_scale double"
 LEVEL_FIELDS = "fill_level string, level_count int"
@@ -168,8 +170,13 @@ class ColumnEncoder:
             ) AS indicators""",
         )
 
-    def codes(self) -> FitCodes:
-        """What tasks need in order to encode the :meth:`FeatureRoles.stored_columns` as :meth:`transform` would."""
+    def codes(self) -> FitCodes | None:
+        """What tasks need in order to encode the :meth:`FeatureRoles.stored_columns` as :meth:`transform` would.
+
+        None if there are too many levels to send, which leaves the joins of :meth:`transform`.
+        """
+        if sum(map(sum, self.level_counts.values())) > MAX_CODED_LEVELS:
+            return None
         if self.levels is not None:
             level_key = _level_key("feature_name", "level_text")
             levels = self.levels.selectExpr("fit_no", "feature_name", "level_no", f"{level_key} AS key").toArrow()

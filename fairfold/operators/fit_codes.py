@@ -36,11 +36,18 @@ class FitCode(NamedTuple):
         return values, np.where(level_keys == NO_LEVEL, self.fill_indicators, indicators).astype(np.int32)
 
 
+class Precoded:
+    """Stands in for a :class:`FitCode` where the stored rows already hold one fit's values and indicators."""
+
+    def encode(self, values: np.ndarray, indicators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return values, indicators.astype(np.int32)
+
+
 @dataclass(frozen=True)
 class FitCodes:
-    """The codes of all fits. Like the models themselves, they take a few bytes per fit and encoded feature."""
+    """The codes of all fits, which every task is sent. They take twelve bytes per fit and level."""
 
-    codes: Mapping[int, FitCode]
+    codes: Mapping[int, FitCode | Precoded]
 
     def by_fit(self, stored: Batch, wanted: Container[int] | None = None) -> Iterator[tuple[int, Batch]]:
         """Each fit, or each ``wanted`` one, with its rows of a batch as ``numeric_values`` and ``indicators``."""
