@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from fairfold.functions.columns import constant, named, quoted
 from fairfold.functions.vectors import argmax
 from fairfold.models.base import TrainingSet
-from fairfold.models.forest_growth import CROWN, ROOT, Grove, Wave, grow_forests, read_nodes
+from fairfold.models.forest_growth import CROWN, Grove, Wave, grow_forests, read_nodes
+from fairfold.models.tree_bitmaps import leaves_in_trees
 from fairfold.models.tree_nodes import NODE_BITS, NODE_MASK, OPEN, Inputs, Nodes, Rules, column_values, descend, merge
-from fairfold.operators.batches import Batch, extended_schema, list_array, split_by, spread, with_columns
+from fairfold.operators.batches import Batch, extended_schema, list_array, rebatched, split_by, spread, with_columns
 from fairfold.operators.encoding import ENCODED
 from fairfold.operators.lookup import local_table
 from fairfold.operators.tiles import meet
@@ -39,6 +40,8 @@ MAX_BROADCAST_NODES = 2**21
 VOTE_FIELDS = "_forest_no int, _votes array<bigint>"
 # Leaf shares are summed as integers in this unit, so the sum does not depend on the order of the tasks.
 VOTE_UNIT = 2**40
+# A task gathers this many bytes of rows before it sends them through the trees.
+SCORED_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -232,11 +235,13 @@ class ForestModels:
         trees = {forest: list(map(_assemble, by_tree.values())) for forest, by_tree in parts.items()}
 
         def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for fit_no, rows in (item for batch in batches for item in split_by(batch, "fit_no")):
+            gathered = rebatched(batches, SCORED_BYTES)
+            for fit_no, rows in (item for batch in gathered for item in split_by(batch, "fit_no")):
+                values = column_values(rows)
                 for grove in groves:
                     if grove.fit_no == fit_no and grove.first_tree == 0:
-                        own = trees[fit_no, grove.forest_no]
-                        yield _with_votes(rows, own, ROOT, grove, inputs[fit_no], readings[grove.forest_no])
+                        reached = leaves_in_trees(trees[fit_no, grove.forest_no], inputs[fit_no], values)
+                        yield _with_votes(rows, reached, grove, readings[grove.forest_no])
 
         return spread(encoded).mapInArrow(vote, extended_schema(encoded, VOTE_FIELDS, ENCODED))
 
@@ -250,7 +255,10 @@ class ForestModels:
         def vote(cell: int, rows: pa.Table, present: pa.Table) -> pa.Table:
             grove_no, branch = divmod(cell, 1 << NODE_BITS)
             grove, trees = wave.groves[grove_no], _with_ancestors(read_nodes(present), crowns.get(grove_no), branch)
-            return _with_votes(rows, trees, branch, grove, wave.inputs[grove.fit_no], readings[grove.forest_no])
+            inputs, values = wave.inputs[grove.fit_no], column_values(rows)
+            starts = ((tree, np.searchsorted(tree.key & NODE_MASK, branch)) for tree in trees)
+            reached = ((tree, descend(tree, inputs, values, start)) for tree, start in starts)
+            return _with_votes(rows, reached, grove, readings[grove.forest_no])
 
         own_cell = F.expr(f"shiftleft(bigint(grove_no), {NODE_BITS}) + branch")
         return meet(
@@ -263,13 +271,12 @@ class ForestModels:
 
 
 def _with_votes(
-    rows: Batch, trees: Iterable[Nodes], branch: int, grove: Grove, inputs: Inputs, reading: Mapping[str, int]
+    rows: Batch, reached: Iterable[tuple[Nodes, np.ndarray]], grove: Grove, reading: Mapping[str, int]
 ) -> Batch:
-    """Replace the encoded columns by ``VOTE_FIELDS``, for rows that enter the trees at the node ``branch``."""
-    values, depths = column_values(rows), np.array(list(reading.values()))
+    """Replace the encoded columns by ``VOTE_FIELDS``, given trees with the leaves that the rows reached in them."""
+    depths = np.array(list(reading.values()))
     votes = np.zeros((len(rows), len(depths) * len(grove.class_weights)), np.int64)
-    for tree in trees:
-        leaves = descend(tree, inputs, values, np.searchsorted(tree.key & NODE_MASK, branch))
+    for tree, leaves in reached:
         votes += _shares_by_depth(tree, depths, grove.class_weights).take(leaves, axis=0)
     forest_nos = np.full(len(rows), grove.forest_no, np.int32)
     return with_columns(rows.drop_columns(ENCODED), _forest_no=forest_nos, _votes=list_array(votes))

@@ -21,6 +21,7 @@ FAN_IN = 32
 MERGED_BYTES = 128 * 2**20
 # Distance matrices are computed in pieces of this many entries, which stay in the processor's cache.
 PIECE_ENTRIES = 2**17
+BATCH_BYTES = 4 * 2**20
 
 
 def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -57,6 +58,19 @@ def split_by(batch: Batch, name: str) -> Iterator[tuple[Any, Batch]]:
         yield value.as_py(), batch if len(values) == 1 else batch.filter(pc.equal(batch[name], value))
 
 
+def rebatched(pieces: Iterable[pa.RecordBatch], min_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows, with consecutive batches joined until they have ``min_bytes``."""
+    held, n_bytes = [], 0
+    for piece in pieces:
+        held.append(piece)
+        n_bytes += piece.get_total_buffer_size()
+        if n_bytes >= min_bytes:
+            yield pa.concat_batches(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def squared_distances(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Squared Euclidean distances to all ``others``, for one slice of ``points`` after another.
 

@@ -12,7 +12,7 @@ the fragments of records that cross a border are shuffled, to be put together.
 import codecs
 import io
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import BinaryIO, NamedTuple, Protocol
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fairfold.functions.columns import named
-from fairfold.operators.batches import ragged_array
+from fairfold.operators.batches import ragged_array, rebatched
 from fairfold.operators.lookup import Lookup
 from fairfold.session import shuffle_width
 from fairfold.sources.archives import UNREADABLE, open_member
@@ -39,7 +39,6 @@ MAX_RECORD_BYTES = 128 * 2**20
 # A header may have this many cells, and so many cells of a record with the wrong number are kept for review.
 MAX_CELLS = 2**20
 HEADER_READ_BYTES = 1024
-BATCH_BYTES = 4 * 2**20
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 # Every step passes rows of this one kind on, and fills the fields that it has.
@@ -135,7 +134,7 @@ class _Reader:
 
     def open_files(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage = Storage()
-        return _rebatched(piece for file in _rows(batches) for piece in self._open(file, storage))
+        return rebatched(piece for file in _rows(batches) for piece in self._open(file, storage))
 
     def summarize(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage = Storage()
@@ -154,7 +153,7 @@ class _Reader:
 
     def split_chunks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage = Storage()
-        return _rebatched(piece for chunk in _rows(batches) for piece in self._split(chunk, _content(chunk, storage)))
+        return rebatched(piece for chunk in _rows(batches) for piece in self._split(chunk, _content(chunk, storage)))
 
     def join(self, fragments: pa.Table) -> pa.Table:
         parts = fragments.sort_by("chunk_no").to_pylist()
@@ -301,15 +300,3 @@ def _lines(file: dict, row_nos: np.ndarray, **columns: pa.Array) -> pa.RecordBat
     columns["row_no"] = row_nos
     filled = [columns[field.name] if field.name in columns else pa.nulls(len(row_nos), field.type) for field in PIECES]
     return pa.record_batch(filled, schema=PIECES)
-
-
-def _rebatched(pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, n_bytes = [], 0
-    for piece in pieces:
-        held.append(piece)
-        n_bytes += piece.get_total_buffer_size()
-        if n_bytes >= BATCH_BYTES:
-            yield pa.concat_batches(held)
-            held, n_bytes = [], 0
-    if held:
-        yield pa.concat_batches(held)

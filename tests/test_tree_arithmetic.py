@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fairfold.models import tree_crowns, tree_cuts, tree_nodes
+from fairfold.models import tree_bitmaps, tree_crowns, tree_cuts, tree_nodes
 from fairfold.models.tree_cuts import Judge, Search
 from fairfold.models.tree_nodes import LEAF, Cells, Inputs, Rules, Sample, descend
 
@@ -68,6 +68,25 @@ def test_inherited_histograms_give_the_trees_that_counting_every_node_gives(monk
     np.testing.assert_equal(inherited.grow(rules, roots), counted.grow(rules, roots))
 
 
+@pytest.mark.parametrize("max_tree_nodes", [0, 40, tree_bitmaps.MAX_TREE_NODES])
+@pytest.mark.parametrize("n_rows", [0, 1, 64, 2500])
+def test_bitmaps_give_the_leaves_that_walking_each_tree_gives(monkeypatch, max_tree_nodes, n_rows):
+    random = np.random.default_rng(0)
+    tables = [np.column_stack([random.integers(0, n, 300) for n in (50, 4, N_LEVELS, 3)]) for _ in range(6)]
+    trees = [grown(table, 1, depth, 2)[0] for table, depth in zip([*tables, tables[0][:1]], (1, 2, 3, 5, 30, 30, 1))]
+    # Numbers right on the thresholds, beyond them all and missing, and a level that no tree has seen.
+    numbers = random.choice(np.concatenate([trees[4].threshold, range(50), [-np.inf, np.inf, np.nan]]), (n_rows, 2))
+    values = np.column_stack([numbers, random.integers(-1, N_LEVELS, n_rows)])
+    values[1000:1200] = values[:1]
+
+    monkeypatch.setattr(tree_bitmaps, "MAX_TREE_NODES", max_tree_nodes)
+    monkeypatch.setattr(tree_bitmaps, "TREES_AT_ONCE", 3)
+    reached = list(tree_bitmaps.leaves_in_trees(trees, INPUTS, values))
+    assert sorted(id(tree) for tree, _ in reached) == sorted(map(id, trees))
+    for tree, leaves in reached:
+        np.testing.assert_array_equal(leaves, descend(tree, INPUTS, values))
+
+
 def searched(rules: Rules, values: np.ndarray, labels: np.ndarray) -> tuple[Search, list[int]]:
     """The finished search of the root, and the number of cells that each of its passes counted."""
     (draws,) = rules.draws(np.array([1]), np.arange(len(labels)))
