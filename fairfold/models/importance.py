@@ -1,5 +1,6 @@
 """Permutation importance: how much a metric drops when one raw column is shuffled, without refitting."""
 
+import math
 import statistics
 from collections.abc import Callable, Sequence
 
@@ -16,18 +17,20 @@ from fairfold.operators.metrics import classification_summary
 from fairfold.operators.ordering import DEFAULT_SEED, shuffle_rows
 from fairfold.operators.ranking import ranking_metrics
 from fairfold.session import shuffle_width
-from fairfold.sources.scratch import materialize
+from fairfold.sources.scratch import materialize, scratch_scope
 
 # Takes predictions and grouping columns, and returns those columns and then the metric.
 Metric = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 UNSHUFFLED = -1
+# One task joins about this many rows to their donors.
+PAIRS_PER_TASK = 2**19
 
 
 def average_precision(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """The metric for models of a 0/1 target that are used to rank rows."""
     scored = predictions.selectExpr(*by, "actual AS target", "probabilities[1] AS score")
-    return ranking_metrics(scored, by).select(*by, "average_precision")
+    return ranking_metrics(scored, by, store=False).select(*by, "average_precision")
 
 
 def macro_f1(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -44,12 +47,14 @@ def permutation_importance(
     """
     if n_repeats < 1 or len(fitted.parameters) != 1:
         raise ValueError("permutation importance needs at least one repeat and exactly one fitted candidate")
-    encoded = materialize(fitted.encode(rows))
     predict = _predict_from_terms if isinstance(fitted.families[0], LinearModels) else _predict_variants
-    measured = metric(predict(encoded, fitted, n_repeats, seed), ["shuffled", "repeat_no"]).collect()
+    with scratch_scope(rows.sparkSession):
+        encoded = materialize(fitted.encode(rows))
+        n_rows = encoded.count()
+        measured = metric(predict(encoded, fitted, n_repeats, seed), ["shuffled", "repeat_no"]).collect()
     values = {(shuffled, repeat_no): value for shuffled, repeat_no, value in measured}
 
-    n_rows, baseline = encoded.count(), values[UNSHUFFLED, 0]
+    baseline = values[UNSHUFFLED, 0]
     drops = {
         name: [round(baseline - values[position, repeat + 1], TIE_DECIMALS) for repeat in range(n_repeats)]
         for position, name in enumerate(fitted.problem.features.columns)
@@ -76,9 +81,11 @@ def _with_donors(rows: DataFrame, fitted: Fitted, donated: Sequence[str], n_repe
     gifts = (f"{name} AS donor_{name}" for name in donated)
     donors = ranked.where("repeat_no > 0").selectExpr("repeat_no", "rank_no", *gifts)
     # The join's output grows by the number of features, so its tasks must not be merged by input size.
-    own, donors = (side.repartition(shuffle_width(rows.sparkSession), "rank_no") for side in (own, donors))
+    n_tasks = max(shuffle_width(rows.sparkSession), math.ceil(rows.count() * n_repeats / PAIRS_PER_TASK))
+    own, donors = (side.repartition(n_tasks, "rank_no") for side in (own, donors))
+    pairs = materialize(own.join(donors, "rank_no").drop("rank_no"))
     n_features = len(fitted.problem.features.columns)
-    return own.join(donors, "rank_no").selectExpr("*", f"explode(sequence(0, {n_features - 1})) AS shuffled")
+    return pairs.selectExpr("*", f"explode(sequence(0, {n_features - 1})) AS shuffled")
 
 
 def _unshuffled(rows: DataFrame) -> DataFrame:
@@ -89,9 +96,14 @@ def _predict_from_terms(encoded: DataFrame, fitted: Fitted, n_repeats: int, seed
     """A linear model is evaluated once per row. Shuffling a feature only exchanges that feature's term."""
     (models,), (name,) = fitted.families, fitted.parameters
     key = map(quoted, fitted.problem.key_columns)
-    scored = materialize(encoded.select(*key, "actual", models.logits(name), models.terms(name).alias("terms")))
-    logits = (f"_logits[{k}] + (donor_terms[{k}][shuffled] - terms[{k}][shuffled])" for k in range(models.n_classes))
-    variants = _with_donors(scored, fitted, ["terms"], n_repeats, seed).selectExpr(
+    # A class without coefficients, such as the first of two, has no terms to exchange.
+    classes = range(models.n_classes)
+    moving = {k: f"terms_{k}" for k in classes if any(own[name][k, :-1].any() for own in models.weights.values())}
+    terms = (models.terms(name)[k].alias(own) for k, own in moving.items())
+    scored = materialize(encoded.select(*key, "actual", models.logits(name), *terms))
+    shifts = {k: f" + (donor_{own}[shuffled] - {own}[shuffled])" for k, own in moving.items()}
+    logits = (f"_logits[{k}]{shifts.get(k, '')}" for k in classes)
+    variants = _with_donors(scored, fitted, list(moving.values()), n_repeats, seed).selectExpr(
         "actual", "shuffled", "repeat_no", f"array({', '.join(logits)}) AS _logits"
     )
     everything = variants.unionByName(_unshuffled(scored).select(variants.columns))
