@@ -26,7 +26,8 @@ def effect_table(fitted: Fitted, name: str, training: DataFrame) -> DataFrame:
     if roles.categorical:
         firsts = {entry["feature_name"]: entry["first_indicator"] for entry in encoder.entries(0, roles.categorical)}
         indicator = constant(firsts, "map<string, int>")[F.col("feature_name")] + F.col("level_no")
-        sizes = fitted.encode(training).selectExpr("explode(indicators) AS indicator").groupBy("indicator").count()
+        # A plain explode would add a filter for empty arrays, which encodes every row again.
+        sizes = fitted.encode(training).selectExpr("explode_outer(indicators) indicator").groupBy("indicator").count()
         levels = encoder.levels.withColumn("indicator", indicator).join(sizes, "indicator")
         features = features.union(
             levels.select(*named(feature_no=f"{len(numbers) + 1} + indicator"), "feature_name", "level_text", "count")
